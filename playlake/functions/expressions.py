@@ -1,0 +1,45 @@
+"""Small builders for Spark SQL expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``select`` or ``agg``, each named by its keyword."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def present(*columns: str) -> str:
+    """True where none of the columns is null."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
+def text(value: str) -> str:
+    """A string literal."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\u007B")
+    return f"'{escaped}'"
+
+
+def number(value: float) -> str:
+    """A double literal that keeps every digit of ``value``."""
+    return f"({float(value)!r}D)"
+
+
+def one_of(column: str, values: Iterable[str]) -> str:
+    """True where a text column equals one of the values, null where it is null."""
+    return f"{column} IN ({', '.join(map(text, values))})"
+
+
+def clipped(value: str, low: float, high: float) -> str:
+    """``value`` limited to a range; null stays null."""
+    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+
+
+def time_slot(timestamp: str, seconds: int) -> str:
+    """The number of the slot of this length, counted from 1970 UTC, that holds a timestamp."""
+    micros, length = f"unix_micros({timestamp})", seconds * 1_000_000
+    return f"(({micros} - pmod({micros}, {length}L)) div {length}L)"
