@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from playlake.functions.expressions import named, time_slot
 from playlake.functions.football import IS_IDENTIFIED
-from playlake.operators.sequences import Sequences, find_crowded
+from playlake.operators.sequences import Sequences
+from playlake.operators.skew import find_crowded
 from playlake.schemas import PLAY_KEY, PROCESSED, SOURCE_COLUMNS
 
 MATCH_WITHIN_SECONDS = 14 * 24 * 3600

@@ -8,7 +8,8 @@ from playlake.functions import football
 from playlake.functions.expressions import named, present
 from playlake.operators.copies import latest_plays, play_sequences
 from playlake.operators.order_stats import with_rank
-from playlake.operators.sequences import Sequences, find_crowded
+from playlake.operators.sequences import Sequences
+from playlake.operators.skew import find_crowded
 from playlake.sources import storage
 
 GAME_KEY = ("game_id", "season", "week", "home", "away")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from playlake.functions.expressions import named, present
 from playlake.functions.football import IS_SCRIMMAGE
 from playlake.operators.copies import latest_plays
-from playlake.operators.sequences import Sequences, find_crowded
+from playlake.operators.sequences import Sequences
+from playlake.operators.skew import find_crowded, look_up
 from playlake.sources import storage
 
 SEED = 2021
@@ -68,7 +69,7 @@ def bootstrap_intervals(
     sizes = games.groupBy(*team_season).agg(*named(games="count(*)"))
     stratum = f"pmod(xxhash64({seed:d}, game_id), ceil(games / {games_per_stratum:d}))"
     strata = (
-        games.join(sizes, team_season)
+        look_up(games, sizes, team_season, find_crowded(games, team_season))
         .groupBy(*team_season, "games", *named(stratum=stratum))
         .agg(*named(values="sort_array(collect_list(ypp))"))
         .selectExpr("*", f"xxhash64({seed:d}, team, season, stratum) AS seed")

@@ -8,7 +8,6 @@ and then mended at their borders. The results are the same either way.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -16,41 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.expressions import named
+from playlake.operators.skew import Crowded
 from playlake.sources import storage
 
-GROUP_ROWS_SETTING = "spark.playlake.maxGroupRows"
-GROUP_ROWS = 500_000
-
-_MAX_BLOCKS = 100_000
-_BROADCAST_KEYS = 100_000
-
-
-@dataclass(frozen=True)
-class Crowded:
-    """The key values that have too many rows for one task, and the blocks they need in all."""
-
-    keys: DataFrame
-    blocks: int
-
-
-def find_crowded(rows: DataFrame, key: Sequence[str], limit: int | None = None) -> Crowded | None:
-    """Count rows by key and return the keys above the limit, or None if there are none.
-
-    The limit defaults to the setting ``spark.playlake.maxGroupRows``. Only the key columns are
-    read, so it pays to count a stored table rather than something derived from it.
-    """
-    limit = limit or int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(GROUP_ROWS)))
-    counts, found = storage.checkpoint_with_totals(
-        rows.groupBy(*key).count().where(f"count > {limit:d}"), keys="count(*)", size="sum(count)"
-    )
-    if not found["keys"]:
-        return None
-    keys = counts.select(*key)
-    return Crowded(
-        F.broadcast(keys) if found["keys"] <= _BROADCAST_KEYS else keys,
-        min(math.ceil(found["size"] / limit), _MAX_BLOCKS),
-    )
-
 
 @dataclass(frozen=True)
 class Sequences:
@@ -71,14 +38,14 @@ class Sequences:
         """
         if crowded is None:
             return cls(tuple(group), tuple(order), rows, None)
-        key = crowded.keys.columns
         # Range borders come from a sample. The checkpoint fixes them for all later steps.
         split = storage.checkpoint(
-            rows.join(crowded.keys, key, "left_semi")
+            rows.join(crowded.values, crowded.key, "left_semi")
             .repartitionByRange(crowded.blocks, *group, *order)
             .withColumn("_block", F.spark_partition_id())
         )
-        return cls(tuple(group), tuple(order), rows.join(crowded.keys, key, "left_anti"), split)
+        ordinary = rows.join(crowded.values, crowded.key, "left_anti")
+        return cls(tuple(group), tuple(order), ordinary, split)
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""

@@ -9,7 +9,8 @@ from playlake.functions.expressions import named
 from playlake.functions.rounding import rounded_ratio
 from playlake.operators.copies import latest_plays
 from playlake.operators.order_stats import with_rank
-from playlake.operators.sequences import Sequences, find_crowded
+from playlake.operators.sequences import Sequences
+from playlake.operators.skew import find_crowded
 from playlake.sources import storage
 
 FORM_GAMES = 5
