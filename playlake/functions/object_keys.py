@@ -19,8 +19,13 @@ KEY_FILE_NAME = "substring_index(object_key, '/', -1)"
 UNSAFE_IN_PATH = re.compile(r"[%:\\\x00-\x1f]|(?:^|(?<=/))[._/]|/\Z")
 
 
+def key_for(season: int, week: int, team: str) -> str:
+    """The key of one pull."""
+    return f"raw/year={season}/week={week}/{team.replace(' ', '_')}_plays.json"
+
+
 def pull_key(team: str = "team") -> str:
-    """The key of the pull for the ``season`` and ``week`` columns and a team."""
+    """``key_for`` as an expression over the ``season`` and ``week`` columns and a team's."""
     return f"concat('raw/year=', season, '/week=', week, '/', replace({team}, ' ', '_'), '_plays.json')"
 
 

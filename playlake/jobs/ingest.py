@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from playlake.operators.ingest import OUTCOMES, files_to_land, request_outcomes
+from playlake.operators.ingest import OUTCOMES, files_to_land, pending_requests, request_outcomes
 from playlake.sources import landing, storage
-from playlake.sources.lake import Lake
+from playlake.sources.lake import Lake, store
+from playlake.sources.source_api import SourceApi
 
 log = logging.getLogger(__name__)
 
@@ -41,3 +42,9 @@ def ingest(lake: Lake, grid: DataFrame, responses: DataFrame, run_no: int = 1) -
         landing.land_files(files_to_land(outcomes, responses.where(f"run_no = {run_no:d}")), lake)
     log.info("Ingest run %d: %s; %d plays landed", run_no, tally, plays)
     return IngestRun(outcomes.drop("response_id"), tally, plays)
+
+
+def fetch_pending(lake: Lake, grid: DataFrame, source: SourceApi, run_no: int = 1) -> DataFrame:
+    """Ask the source for the requests that have no file yet; store and return its answers."""
+    pending = pending_requests(grid, landing.list_landed(grid.sparkSession, lake))
+    return store(source.fetch(pending, run_no), lake.path(f"api_responses/run-{run_no:d}"))

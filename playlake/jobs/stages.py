@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.jobs.aggregate import store_stats
 from playlake.jobs.convert import convert
-from playlake.jobs.ingest import ingest
+from playlake.jobs.ingest import fetch_pending, ingest
 from playlake.operators.game_stats import team_game_stats
 from playlake.operators.ingest import request_grid
 from playlake.operators.reports import league_averages
 from playlake.sources.lake import Lake, small_table
+from playlake.sources.source_api import SourceApi
 from playlake.sources.tables import read_api_responses, read_teams
 
 log = logging.getLogger(__name__)
@@ -57,9 +58,14 @@ class RunSummary:
 
 
 def run_stages(
-    spark: SparkSession, lake: Lake, data_dir: str, run_no: int = 1, skip: Collection[str] = ()
+    spark: SparkSession,
+    lake: Lake,
+    data_dir: str,
+    run_no: int = 1,
+    source: SourceApi | None = None,
+    skip: Collection[str] = (),
 ) -> RunSummary:
-    """Load a lake from the teams and the source's answers in ``data_dir``.
+    """Load a lake for the teams in ``data_dir``, from a live source or the answers logged there.
 
     Each stage reads what the one before has stored. So a stage still has something to work on
     when an earlier one fails, and all are tried. Running again after a stop gives the same tables
@@ -68,7 +74,11 @@ def run_stages(
 
     def land() -> None:
         grid = request_grid(read_teams(spark, data_dir))
-        ingest(lake, grid, read_api_responses(spark, data_dir), run_no)
+        if source is None:
+            responses = read_api_responses(spark, data_dir)
+        else:
+            responses = fetch_pending(lake, grid, source, run_no)
+        ingest(lake, grid, responses, run_no)
 
     def aggregate() -> int:
         rows = store_stats(team_game_stats(lake.read_processed(spark)), lake)

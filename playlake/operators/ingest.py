@@ -88,10 +88,11 @@ def files_to_land(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
 
     An answer that was logged twice comes twice; landing writes it once.
     """
-    successes = outcomes.where("outcome = 'success'").select("response_id", "object_key")
+    answer_key = ["response_id", *REQUEST_KEY]
+    successes = outcomes.where("outcome = 'success'").select(*answer_key, "object_key")
     return (
         responses.where("http_status = 200")
-        .join(successes, "response_id")
+        .join(successes, answer_key)
         .select("object_key", *named(content=on_one_line("payload")))
     )
 

@@ -90,9 +90,20 @@ def read_files(
 ) -> DataFrame:
     """The landed JSON files, of one season or week if given. Other folders are not even listed."""
     folders = [lake.path(folder) for folder in week_folders(spark, lake, season, week)]
-    if not folders:
-        return no_rows(spark, schemas.RAW_FILES)
-    return _as_files(spark.read.format("text").options(**_WHOLE_JSON_FILES).load(folders))
+    return read_paths(spark, folders) if folders else no_rows(spark, schemas.RAW_FILES)
+
+
+def read_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The JSON files at or below these paths of a landing area."""
+    return _as_files(spark.read.format("text").options(**_WHOLE_JSON_FILES).load(paths))
+
+
+def find_file(spark: SparkSession, lake: Lake, key: str) -> str | None:
+    """The path by which Spark reads the file with this key, or None if there is no such file."""
+    stored = UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found[0]):02X}", key)
+    if not storage.exists(spark, lake.path(stored)):
+        return None
+    return lake.path(re.sub(r"[][{}*?]", r"\\\g<0>", stored))
 
 
 def stream_files(
