@@ -89,7 +89,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
         spark.sql(args.sql).show(args.rows, truncate=False)
         return
     for number, report in reports.REPORTS.items():
-        print(f"{number}. {report.title}")
+        print(f"{number}. {report.__doc__}")
         report(stats).show(args.rows, truncate=False)
 
 

@@ -1,5 +1 @@
-"""Scalar and aggregate expressions shared by the operators.
-
-The helpers return Spark SQL text, so they compose with f-strings and fit ``where``,
-``selectExpr`` and ``spark.sql`` alike. All of them run inside the JVM.
-"""
+"""Column expressions shared by the operators. All are built-in functions that run in the JVM."""

@@ -1,8 +1,14 @@
-"""The rules of the game, as expressions over the columns of a play."""
+"""The rules of the game, as expressions over the columns of a play.
+
+Unless stated otherwise, an expression is null where a column that it needs is null.
+"""
 
 from __future__ import annotations
 
-from playlake.functions.expressions import one_of, present
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from playlake.functions.columns import present, translated
 
 BIG_PLAY_YARDS = 20
 
@@ -33,41 +39,107 @@ OFFENSIVE_TYPES = ("Rush", "Pass", "Sack", "Interception", "Fumble")
 TURNOVER_TYPES = ("Interception", "Fumble")
 SPECIAL_TEAMS_TYPES = ("Punt", "Field Goal", "Kickoff", "Extra Point")
 
-IS_IDENTIFIED = present("game_id", "play_id")
-IS_SCRIMMAGE = present("down", "distance")
 
-_PERCENT_BY_DOWN = " ".join(f"WHEN {down} THEN {pct}L" for down, pct in SUCCESS_PERCENT.items())
+def is_identified() -> Column:
+    """The row has both ids that name a play."""
+    return present("game_id", "play_id")
 
-# Never null: a play with unknown yards or an impossible down is no success.
-IS_SUCCESS = f"coalesce(100L * yards_gained >= distance * CASE down {_PERCENT_BY_DOWN} END, false)"
 
-# These are null where the yards, the type or the scoring flag is unknown.
-GAINS_DISTANCE = "yards_gained >= distance"
-IS_BIG_PLAY = f"yards_gained >= {BIG_PLAY_YARDS}"
-IS_TURNOVER = one_of("play_type", TURNOVER_TYPES)
-IS_RUSH_OR_PASS = one_of("play_type", ("Rush", *PASSING_TYPES))
+def is_scrimmage() -> Column:
+    """The play has a down and a distance, whatever its type."""
+    return present("down", "distance")
 
-# What a play earns its drive; a drive is worth the greatest value among its plays.
-POINTS_FOR_DRIVE = f"""CASE
-    WHEN scoring AND play_type IN ('Rush', 'Pass') THEN {TOUCHDOWN_POINTS}
-    WHEN scoring AND play_type = 'Field Goal' THEN {FIELD_GOAL_POINTS}
-    ELSE 0 END"""
 
-YARDS_OR_ZERO = "coalesce(yards_gained, 0)"
-SECONDS_LEFT_IN_PERIOD = "(60L * clock.minutes + clock.seconds)"
-OFFENSE_LEAD = "(bigint(offense_score) - defense_score)"
+def has_type(*play_types: str) -> Column:
+    """The play's type is exactly one of these."""
+    return F.col("play_type").isin(*play_types)
 
-# The play has a place in its game and a score that can be told apart by home and away.
-HAS_SCOREBOARD = (
-    present("drive_number", "play_number", "offense_score", "defense_score")
-    + " AND (offense = home OR offense = away)"
-)
 
-DISTANCE_BAND = """CASE
-    WHEN distance <= 3 THEN 'short'
-    WHEN distance <= 6 THEN 'medium'
-    WHEN distance <= 10 THEN 'long'
-    ELSE 'very_long' END"""
+def is_turnover() -> Column:
+    """The offense lost the ball by an interception or a fumble."""
+    return has_type(*TURNOVER_TYPES)
+
+
+def is_rush_or_pass() -> Column:
+    """The offense ran or dropped back to pass, so sacks and interceptions count."""
+    return has_type("Rush", *PASSING_TYPES)
+
+
+def has_regular_down() -> Column:
+    """The down is one that the rules allow."""
+    return F.col("down").between(1, 4)
+
+
+def is_on_field() -> Column:
+    """The ball lies between the goal lines."""
+    return F.col("yards_to_goal").between(1, 99)
+
+
+def is_success() -> Column:
+    """The play gained its down's share of the distance.
+
+    Never null: a play with unknown yards or an impossible down is no success.
+    """
+    needed = F.col("distance").cast("bigint") * translated(F.col("down"), SUCCESS_PERCENT)
+    return F.coalesce(F.col("yards_gained").cast("bigint") * 100 >= needed, F.lit(False))
+
+
+def gains_distance() -> Column:
+    """The play gained all the yards needed for a first down."""
+    return F.col("yards_gained") >= F.col("distance")
+
+
+def is_big_play(yards: int = BIG_PLAY_YARDS) -> Column:
+    """The play gained at least this many yards."""
+    return F.col("yards_gained") >= yards
+
+
+def yards_or_zero() -> Column:
+    """The yards gained, with unknown yards counting as none."""
+    return F.zeroifnull("yards_gained")
+
+
+def drive_points() -> Column:
+    """What a play earns its drive, 0 if nothing. A drive is worth its plays' greatest value."""
+    return (
+        F.when(F.col("scoring") & has_type("Rush", "Pass"), TOUCHDOWN_POINTS)
+        .when(F.col("scoring") & has_type("Field Goal"), FIELD_GOAL_POINTS)
+        .otherwise(0)
+    )
+
+
+def seconds_left_in_period() -> Column:
+    """The game clock in seconds."""
+    return F.col("clock.minutes").cast("bigint") * 60 + F.col("clock.seconds")
+
+
+def offense_is_home() -> Column:
+    """The team with the ball is named exactly as the home team is."""
+    return F.col("offense") == F.col("home")
+
+
+def offense_lead() -> Column:
+    """The points by which the offense leads before the play; negative if it trails."""
+    return F.col("offense_score").cast("bigint") - F.col("defense_score")
+
+
+def has_sided_score() -> Column:
+    """Both scores are known and can be told apart by home and away."""
+    is_a_side = offense_is_home() | (F.col("offense") == F.col("away"))
+    return present("offense_score", "defense_score") & is_a_side
+
+
+def distance_band() -> Column:
+    """The distance as ``short``, ``medium``, ``long`` or ``very_long``."""
+    distance = F.col("distance")
+    return (
+        F.when(distance <= 3, "short")
+        .when(distance <= 6, "medium")
+        .when(distance <= 10, "long")
+        .when(distance > 10, "very_long")
+    )
+
 
-# Tenths of the field, counted from the goal that the offense attacks.
-FIELD_ZONE = "int(yards_to_goal div 10)"
+def field_zone() -> Column:
+    """The tenth of the field that the ball lies in, counted from the goal under attack."""
+    return F.floor(F.col("yards_to_goal") / 10).cast("int")

@@ -4,72 +4,82 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# The parts of an ISO 8601 time.
 _DATE = r"(?:[0-9]{4}|[+-][0-9]{4,6})-[0-9]{2}-[0-9]{2}"
 _MINUTE = r"[T ][0-9]{2}:[0-9]{2}"
 _SECOND = r":[0-9]{2}(?:\.[0-9]+)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
 
-def _parse_to_the_end(column: str, schema: str) -> str:
-    """Parse the text as the member ``body`` of an object that closes with the member ``closed``.
-
-    On its own, ``from_json`` ignores what follows the first value and takes a lone object for an
-    array of one. Inside the envelope neither passes, and ``closed`` is only reached by valid text.
-    """
-    envelope = f"""concat('{{"body":', {column}, ',"closed":true}}')"""
-    return f"from_json({envelope}, '{schema}', {_STRICT})"
-
-
-def json_array(column: str, element_type: str) -> str:
+def json_array(text: Column, element_type: str) -> Column:
     """The elements of a JSON array, or null unless the whole text is an array of such elements.
 
     An ill-typed member of an element becomes null and leaves the rest of the element intact.
     """
-    parsed = _parse_to_the_end(column, f"body ARRAY<{element_type}>, closed BOOLEAN")
+    envelope = _parse_to_the_end(text, f"body ARRAY<{element_type}>, closed BOOLEAN")
     # The lambda binds the parsed value, so that the text is parsed once for both its uses.
-    return f"transform(array({parsed}), parsed -> if(parsed.closed, parsed.body, NULL))[0]"
+    return F.transform(F.array(envelope), lambda once: F.when(once["closed"], once["body"]))[0]
 
 
-def json_array_size(column: str) -> str:
+def json_array_size(text: Column) -> Column:
     """The length of a JSON array, found without building it; null for any other text."""
-    return f"if({_parse_to_the_end(column, 'closed BOOLEAN')}.closed, json_array_length({column}), NULL)"
+    is_valid = _parse_to_the_end(text, "closed BOOLEAN")["closed"]
+    return F.when(is_valid, F.json_array_length(text))
 
 
-def hide_non_text_members(column: str, members: Iterable[str]) -> str:
-    """Rename these members wherever they hold a boolean, an object or an array.
+def _parse_to_the_end(text: Column, schema: str) -> Column:
+    """Parse the text as the member ``body`` of an object that ends with the member ``closed``.
 
-    Spark would read such a value into a string column as its JSON text. Under another name it
-    is an unknown member, and the column is null as for any other ill-typed value.
+    On its own, ``from_json`` ignores what follows the first value and takes a lone object for an
+    array of one. Inside the envelope neither passes, and ``closed`` is only reached by valid text.
     """
-    closing_quote = rf""""(?=\s*:\s*[\[{{tf])(?<="(?:{"|".join(members)})")"""
-    return f"""regexp_replace({column}, r'{closing_quote}', '_"')"""
+    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
+    return F.from_json(envelope, schema, STRICT_JSON)
 
 
-def on_one_line(column: str) -> str:
+def without_non_text(text: Column, members: Iterable[str]) -> Column:
+    """JSON text in which these members are null wherever they held a boolean, object or array.
+
+    Spark would read such a value into a string column as its JSON text. It is moved to a member
+    named ``_`` instead, so that the column is null as for any other ill-typed value.
+    """
+    colon = rf':(?=\s*+[\[{{tf])(?<="(?:{"|".join(members)})"\s{{0,8}}:)'
+    return F.regexp_replace(text, colon, ':null,"_":')
+
+
+def on_one_line(text: Column) -> Column:
     """Valid JSON without its line breaks, which can only stand between values."""
-    return rf"regexp_replace({column}, r'[\r\n]\s*', '')"
+    has_breaks = text.contains("\n") | text.contains("\r")
+    return F.when(has_breaks, F.regexp_replace(text, r"[\r\n]\s*", "")).otherwise(text)
 
 
-def is_blank(column: str) -> str:
-    """True for text that holds nothing but white space."""
-    return rf"{column} NOT RLIKE r'\S'"
+def is_blank(text: Column) -> Column:
+    """The text holds nothing but white space."""
+    return ~text.rlike(r"\S")
 
 
-def is_empty_array(column: str) -> str:
-    """True for a JSON array without elements."""
+def is_empty_array(text: Column) -> Column:
+    """The text is a JSON array without elements."""
     space = r"[ \t\r\n]*"
-    return rf"{column} RLIKE r'^{space}\[{space}\]{space}\z'"
+    return text.rlike(rf"^{space}\[{space}\]{space}\z")
 
 
-def iso_timestamp(column: str) -> str:
+def iso_timestamp(text: Column) -> Column:
     """The instant that ISO 8601 text names, in UTC if it has no zone, whatever the session's."""
-    completed = rf"""CASE
-        WHEN {column} RLIKE r'^{_DATE}{_MINUTE}{_SECOND}{_ZONE}\z' THEN {column}
-        WHEN {column} RLIKE r'^{_DATE}{_MINUTE}{_SECOND}\z' THEN concat({column}, 'Z')
-        WHEN {column} RLIKE r'^{_DATE}{_MINUTE}{_ZONE}\z'
-            THEN regexp_replace({column}, r'{_MINUTE}', '$0:00')
-        WHEN {column} RLIKE r'^{_DATE}{_MINUTE}\z' THEN concat({column}, ':00Z')
-        WHEN {column} RLIKE r'^{_DATE}\z' THEN concat({column}, 'T00:00:00Z') END"""
-    return f"try_cast({completed} AS TIMESTAMP_LTZ)"
+
+    def consists_of(*parts: str) -> Column:
+        return text.rlike(rf"^{''.join(parts)}\z")
+
+    completed = (
+        F.when(consists_of(_DATE, _MINUTE, _SECOND, _ZONE), text)
+        .when(consists_of(_DATE, _MINUTE, _SECOND), F.concat(text, F.lit("Z")))
+        .when(consists_of(_DATE, _MINUTE, _ZONE), F.regexp_replace(text, _MINUTE, "$0:00"))
+        .when(consists_of(_DATE, _MINUTE), F.concat(text, F.lit(":00Z")))
+        .when(consists_of(_DATE), F.concat(text, F.lit("T00:00:00Z")))
+    )
+    return completed.try_cast("timestamp_ltz")

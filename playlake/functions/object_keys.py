@@ -1,48 +1,50 @@
-"""Keys of the landing area: ``raw/year=2024/week=3/Some_Team_plays.json``."""
+"""Keys of the landing area, such as ``raw/year=2024/week=3/Some_Team_plays.json``."""
 
 from __future__ import annotations
 
-import re
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-WEEK_FOLDER = r"raw/year=0*([0-9]{1,9})/week=0*([0-9]{1,9})"
+# The key of a pull, from its season, its week and its team with spaces written as underscores.
+_PULL_KEY = "raw/year=%d/week=%d/%s_plays.json"
 
-# Temporary files, markers and backups share the landing area but are no play files.
-IS_PLAY_FILE = rf"object_key RLIKE r'^{WEEK_FOLDER}/[^/]*\.json\z'"
-
-KEY_SEASON = rf"int(regexp_extract(object_key, r'^{WEEK_FOLDER}/', 1))"
-KEY_WEEK = rf"int(regexp_extract(object_key, r'^{WEEK_FOLDER}/', 2))"
-KEY_FILE_NAME = "substring_index(object_key, '/', -1)"
-
-# What a key may hold but a path may not: characters that Hadoop rejects, empty path segments,
-# and a leading dot or underscore, which would hide the file from Spark or climb out of the
-# folder. They are percent-encoded on storage, as is the percent sign itself.
-UNSAFE_IN_PATH = re.compile(r"[%:\\\x00-\x1f]|(?:^|(?<=/))[._/]|/\Z")
+WEEK_FOLDER = r"raw/year=(0*[0-9]{1,9})/week=(0*[0-9]{1,9})"
 
 
 def key_for(season: int, week: int, team: str) -> str:
     """The key of one pull."""
-    return f"raw/year={season}/week={week}/{team.replace(' ', '_')}_plays.json"
+    return _PULL_KEY % (season, week, team.replace(" ", "_"))
 
 
-def pull_key(team: str = "team") -> str:
-    """``key_for`` as an expression over the ``season`` and ``week`` columns and a team's."""
-    return f"concat('raw/year=', season, '/week=', week, '/', replace({team}, ' ', '_'), '_plays.json')"
+def pull_key(team: str) -> Column:
+    """``key_for`` over the ``season`` and ``week`` columns and the column of a team."""
+    return F.format_string(_PULL_KEY, "season", "week", team_in_key(team))
 
 
-def part_key(key: str, part: str) -> str:
-    """The key of a numbered part of a pull too large for one file; part 0 keeps the pull's key."""
-    stem = f"left({key}, length({key}) - length('.json'))"
-    return f"if({part} = 0, {key}, concat({stem}, format_string('.part-%08d.json', {part})))"
+def team_in_key(team: str) -> Column:
+    """A team's name as it is written in keys."""
+    return F.replace(team, F.lit(" "), F.lit("_"))
 
 
-def whole_key(key: str) -> str:
-    """The key of the pull that a part belongs to."""
-    return rf"regexp_replace({key}, r'\.part-[0-9]+\.json\z', '.json')"
+def is_play_file() -> Column:
+    """The ``object_key`` names plays, not one of the temporary files, markers and backups."""
+    return F.col("object_key").rlike(rf"^{WEEK_FOLDER}/[^/]*\.json\z")
+
 
+def key_parts() -> dict[str, Column]:
+    """The ``year``, ``week`` and ``file`` name in an ``object_key``, as text."""
+    return {
+        part: F.regexp_extract("object_key", rf"(?s)^{WEEK_FOLDER}/(.*)", group)
+        for group, part in enumerate(("year", "week", "file"), start=1)
+    }
 
-def key_of_path(uri: str) -> str:
-    """The key of a stored file, from the URI that Spark reports for it."""
-    relative = rf"regexp_extract({uri}, r'(?s)^.*/({WEEK_FOLDER}/.+)', 1)"
-    stored = f"url_decode(replace({relative}, '+', '%2B'))"
-    # A file put there by another tool may hold a percent sign that encodes nothing.
-    return f"coalesce(try_url_decode(replace({stored}, '+', '%2B')), {stored})"
+
+def part_key(key: Column, part: Column) -> Column:
+    """The key of a numbered part of a pull too large for one file; part 0 keeps the pull's key."""
+    numbered = F.regexp_replace(key, F.lit(r"\.json\z"), F.format_string(".part-%08d.json", part))
+    return F.when(part == 0, key).otherwise(numbered)
+
+
+def whole_key(key: Column) -> Column:
+    """The key of the pull that a part belongs to."""
+    return F.regexp_replace(key, r"\.part-[0-9]+\.json\z", ".json")

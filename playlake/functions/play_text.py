@@ -1,7 +1,12 @@
-"""Who did what, according to a play's description."""
+"""Who did what, according to a play's description. Each is null where the text does not say."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from playlake.functions.columns import translated
+
 # The phrase that follows the name of the player who starts a play, and what it makes the play.
 ACTIONS = {
     "carries for": "rush",
@@ -17,47 +22,48 @@ ACTIONS = {
     "misses the extra point": "missed_extra_point",
 }
 
-# A description without the officials' remark that may follow it. A remark credits nobody.
-ACCOUNT = r"trim(regexp_replace(play_text, r'(?s)\(Note:.*', ''))"
-
-_OPENING = rf"r'(?s)^(.+?) ({'|'.join(ACTIONS)})\b'"
+_OPENING = rf"^(.+?) ({'|'.join(ACTIONS)})\b"
 
 # A name runs to the next clause, which starts in lower case or with a number; ", Jr." does not.
 _NAME = r"(.+?)(?:, [-a-z0-9]|\z)"
 
 
-def actor(account: str) -> str:
-    """The player who starts the play; null if the text describes no player's action."""
-    return f"nullif(trim(regexp_extract({account}, {_OPENING}, 1)), '')"
+def account() -> Column:
+    """The ``play_text`` without the officials' remark that may follow it and credits nobody."""
+    return F.trim(F.substring_index("play_text", "(Note:", 1))
+
+
+def actor(text: Column) -> Column:
+    """The player who starts the play."""
+    return _extract(text, _OPENING)
 
 
-def action(account: str) -> str:
-    """One of the values of ``ACTIONS``, or null."""
-    cases = " ".join(f"WHEN '{phrase}' THEN '{name}'" for phrase, name in ACTIONS.items())
-    return f"CASE regexp_extract({account}, {_OPENING}, 2) {cases} END"
+def action(text: Column) -> Column:
+    """One of the values of ``ACTIONS``."""
+    return translated(_extract(text, _OPENING, group=2), ACTIONS)
 
 
-def target(account: str) -> str:
+def target(text: Column) -> Column:
     """The player that a pass was meant for."""
-    return _first_group(account, r" throws to(?:ward)? (.+?)(?: for -?[0-9]|, [-a-z0-9]|\z)")
+    return _extract(text, r" throws to(?:ward)? (.+?)(?: for -?[0-9]|, [-a-z0-9]|\z)")
 
 
-def defender(account: str) -> str:
+def defender(text: Column) -> Column:
     """The player credited with the tackle, sack, interception or fumble recovery."""
-    return _first_group(account, rf"(?:stopped|behind the line|picked off|taken) by {_NAME}")
+    return _extract(text, rf" by (?<=(?:stopped|behind the line|picked off|taken) by ){_NAME}")
 
 
-def returner(account: str) -> str:
+def returner(text: Column) -> Column:
     """The player who fielded a punt or a kickoff."""
-    punt = _first_group(account, rf"fielded by {_NAME}")
-    kickoff = _first_group(account, r"kicks off, (.+?) brings it back")
-    return f"coalesce({punt}, {kickoff})"
+    return F.coalesce(
+        _extract(text, rf"fielded by {_NAME}"), _extract(text, r"kicks off, (.+?) brings it back")
+    )
 
 
-def stated_yards(account: str) -> str:
-    """The yards in the text: the gain, the length of a punt or field goal, or a kickoff's return."""
-    return f"try_cast({_first_group(account, r'(-?[0-9]+) yards?')} AS INT)"
+def stated_yards(text: Column) -> Column:
+    """The gain, the length of a punt or field goal, or the return of a kickoff."""
+    return _extract(text, r"(-?[0-9]+) yards?").try_cast("int")
 
 
-def _first_group(account: str, pattern: str) -> str:
-    return f"nullif(trim(regexp_extract({account}, r'(?s){pattern}', 1)), '')"
+def _extract(text: Column, pattern: str, group: int = 1) -> Column:
+    return F.nullif(F.trim(F.regexp_extract(text, f"(?s){pattern}", group)), F.lit(""))

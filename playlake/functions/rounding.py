@@ -6,15 +6,21 @@ that lies on a tie changes from run to run. These expressions decide on whole nu
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def rounded_ratio(numerator: str, denominator: str, places: int) -> str:
-    """The quotient of two whole numbers, rounded; null if the denominator is 0."""
+
+def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
+    """The rounded quotient of two whole-number columns or SQL expressions; null when dividing by 0.
+
+    The quotient is cut off one digit after the last place, and that digit decides.
+    """
     scale = 10 ** (places + 1)
     truncated = f"(CAST({numerator} AS DECIMAL(28, 0)) * {scale}) div nullif({denominator}, 0)"
-    return f"round({truncated}, -1) / {scale}D"
+    return F.expr(f"round({truncated}, -1) / {scale}D")
 
 
-def rounded_mean(column: str, places: int) -> str:
+def rounded_mean(column: str, places: int) -> Column:
     """Aggregate: the rounded mean of a double column's non-null values, read to 12 decimals.
 
     Each value is split into whole millionths and whole millionths of the rest. Such sums are
@@ -25,4 +31,4 @@ def rounded_mean(column: str, places: int) -> str:
     rest = f"rint(({column} * 1e6 - {millionths}) * 1e6)"
     total = f"try_cast(sum({millionths}) AS BIGINT) * 1000000BD + try_cast(sum({rest}) AS BIGINT)"
     exact = rounded_ratio(total, f"count({column}) * 1000000000000BD", places)
-    return f"coalesce({exact}, round(try_divide(sum({column}), count({column})), {places}))"
+    return F.coalesce(exact, F.round(F.try_divide(F.sum(column), F.count(column)), places))

@@ -1,12 +1,14 @@
-"""Stage 3: store the team-game statistics, and open them for reports."""
+"""Stage 3: store the team-game statistics, and run the reports over them."""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlake.operators.previews import matching
+from playlake.frames import matching
+from playlake.operators.reports import REPORTS
 from playlake.sources.lake import Lake, write_table
 
 log = logging.getLogger(__name__)
@@ -18,20 +20,28 @@ STATS_VIEW = "stats"
 def store_stats(stats: DataFrame, lake: Lake) -> int:
     """Replace the statistics table and return its number of rows.
 
-    Rows are stored by season, week and team, which lets a filter on season skip most files.
+    Rows are stored by season, week and team, which lets a filter on season skip most files. The
+    game comes last in that order so that even one team's week can be split between tasks.
     """
-    tallies = write_table(
-        stats.orderBy(*STATS_ORDER), lake.stats, tallies={"plays": "coalesce(sum(plays), 0)"}
-    )
-    log.info("Aggregated %(plays)d scrimmage plays into %(rows)d team-games", tallies)
-    return tallies["rows"]
+    tallies = {"plays": F.zeroifnull(F.sum("plays"))}
+    written = write_table(stats.orderBy(*STATS_ORDER, "game_id"), lake.stats, tallies=tallies)
+    log.info("Aggregated %(plays)d scrimmage plays into %(rows)d team-games", written)
+    return written["rows"]
 
 
 def open_stats(
     spark: SparkSession, lake: Lake, team: str | None = None, season: int | None = None
 ) -> DataFrame:
-    """The stored statistics, of one offense or season if given; also offered to SQL as ``stats``."""
+    """The stored statistics, of one offense or season if given; SQL sees them as ``stats``."""
     stats = matching(lake.read_stats(spark), team=team, season=season)
     stats.createOrReplaceTempView(STATS_VIEW)
     log.info("Loaded %d team-games (team=%s, season=%s)", stats.count(), team, season)
     return stats
+
+
+def run_reports(
+    spark: SparkSession, lake: Lake, team: str | None = None, season: int | None = None
+) -> dict[int, DataFrame]:
+    """The six reports by number. The filters apply before any grouping or cut."""
+    stats = open_stats(spark, lake, team, season)
+    return {number: report(stats) for number, report in REPORTS.items()}

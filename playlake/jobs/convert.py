@@ -6,8 +6,10 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlake.operators import raw_plays
+from playlake.operators.raw_plays import convert_files
+from playlake.operators.raw_quality import grade_records, tally_grades
 from playlake.schemas import PROCESSED, WEEK_KEY
 from playlake.sources import landing, storage
 from playlake.sources.lake import Lake, store, write_table
@@ -15,7 +17,7 @@ from playlake.sources.lake import Lake, store, write_table
 log = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 5
-SAMPLE_COLUMNS = ("season", "week", "game_id", "offense", "defense", "play_type", "yards_gained", "ppa")
+SAMPLE_COLUMNS = (*WEEK_KEY, "game_id", "offense", "defense", "play_type", "yards_gained", "ppa")
 
 
 @dataclass(frozen=True)
@@ -37,39 +39,41 @@ def convert(spark: SparkSession, lake: Lake, season: int | None = None) -> Conve
 
 def store_converted(files: DataFrame, lake: Lake, season: int | None = None) -> Conversion:
     """``convert`` for files that are already rows."""
-    rows = raw_plays.convert_files(files).selectExpr(*PROCESSED, "is_unparsable")
+    rows = convert_files(files).select(*PROCESSED, "is_unparsable")
     path, partition_by = lake.processed, WEEK_KEY
     if season is not None:
         # Overwriting the season's folder also clears a week that no longer has any rows.
-        rows = rows.where(f"season = {season:d}").drop("season")
+        rows = rows.where(F.col("season") == season).drop("season")
         path, partition_by = f"{lake.processed}/season={season:d}", ("week",)
-    tallies = {"unparsable_files": "count_if(is_unparsable)"}
-    done = Conversion(**write_table(rows, path, partition_by, tallies=tallies, drop=["is_unparsable"]))
-    log.info("Converted %d rows into %s; %d unparsable files", done.rows, path, done.unparsable_files)
-    return done
+    tallies = {"unparsable_files": F.count_if("is_unparsable")}
+    written = write_table(rows, path, partition_by, tallies=tallies, drop=["is_unparsable"])
+    log.info("Converted %(rows)d rows; %(unparsable_files)d files were unparsable", written)
+    return Conversion(**written)
 
 
 def store_processed(plays: DataFrame, lake: Lake) -> int:
     """Replace the processed table with these plays and return their number."""
-    return write_table(plays.selectExpr(*PROCESSED), lake.processed, WEEK_KEY)["rows"]
+    return write_table(plays.select(*PROCESSED), lake.processed, WEEK_KEY)["rows"]
 
 
 def convert_with_quarantine(files: DataFrame, lake: Lake) -> DataFrame:
-    """Convert the usable records, set the others aside, and return the stored account of each file.
+    """Convert the usable records, set the others aside, and return the account of each file.
 
     Rejected records and unparsable files go to ``quarantine/records`` with their text and reason.
+    The files are parsed once, into a table that serves all three outputs.
     """
     spark = files.sparkSession
     work = storage.OwnFolder(spark, storage.shared_folder(spark), "graded")
     try:
-        graded = store(raw_plays.grade_records(files), work.path)
-        usable = store_processed(graded.where("grade IN ('clean', 'damaged')"), lake)
+        graded = store(grade_records(files), work.path)
+        usable = store_processed(graded.where(F.col("grade").isin("clean", "damaged")), lake)
+        unusable = graded.where(F.isnotnull("reason"))
         set_aside = write_table(
-            graded.where("reason IS NOT NULL").select("object_key", "element_no", "reason", "record"),
+            unusable.select("object_key", "element_no", "reason", "record"),
             lake.path("quarantine/records"),
-        )["rows"]
-        log.info("Converted %d records and quarantined %d", usable, set_aside)
-        return store(raw_plays.tally_grades(graded), lake.path("quarantine/files"))
+        )
+        log.info("Converted %d records and quarantined %d", usable, set_aside["rows"])
+        return store(tally_grades(graded), lake.path("quarantine/files"))
     finally:
         work.remove()
 
@@ -77,17 +81,17 @@ def convert_with_quarantine(files: DataFrame, lake: Lake) -> DataFrame:
 def verify(spark: SparkSession, lake: Lake) -> DataFrame:
     """Check the stored processed table's schema and return its row ``count`` by season and week.
 
-    Logs the total and a few sample rows. Raises ValueError if the files hold other columns or types.
+    Logs the total and a few sample rows. Raises ValueError if the files hold other columns.
     """
     processed = lake.read_processed(spark)
     counts, found = storage.checkpoint_with_totals(
-        processed.groupBy(*WEEK_KEY).count(), total="coalesce(sum(count), 0)"
+        processed.groupBy(*WEEK_KEY).count(), total=F.zeroifnull(F.sum("count"))
     )
     if found["total"]:
         stored = spark.read.parquet(lake.processed).dtypes
         if stored != list(PROCESSED.items()):
             raise ValueError(f"{lake.processed} has the columns {stored}, not {PROCESSED}.")
     log.info("%s holds %d rows in %d columns", lake.processed, found["total"], len(PROCESSED))
-    for row in processed.selectExpr(*SAMPLE_COLUMNS).take(SAMPLE_ROWS):
+    for row in processed.select(*SAMPLE_COLUMNS).take(SAMPLE_ROWS):
         log.info("Sample: %s", row.asDict())
     return counts.orderBy(*WEEK_KEY)

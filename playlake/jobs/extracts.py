@@ -6,12 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from playlake.operators import raw_plays, sampling, sketches
+from playlake.operators import raw_export, sampling, sketches
 from playlake.schemas import WEEK_KEY
 from playlake.sources import landing
 from playlake.sources.keyed_table import KeyedTable
 from playlake.sources.lake import Lake, store, write_table
-from playlake.sources.storage import cached
 
 log = logging.getLogger(__name__)
 
@@ -21,16 +20,17 @@ def export_raw_json(plays: DataFrame, lake: Lake) -> DataFrame:
 
     Like any landing, it leaves files that are already there as they are.
     """
-    written = landing.land_files(raw_plays.as_raw_files(plays), lake)
+    written = landing.land_files(raw_export.as_raw_files(plays), lake)
     log.info("Exported %d files to %s", written, lake.root)
-    return raw_plays.summarize_pulls(landing.read_files(plays.sparkSession, lake))
+    return raw_export.summarize_pulls(landing.read_files(plays.sparkSession, lake))
 
 
 def store_game_sample(plays: DataFrame, lake: Lake, one_in: int = 10) -> DataFrame:
     """Store every row of a repeatable sample of each season's games; return the games chosen."""
     games = store(sampling.sample_games(plays, one_in), lake.path("sample/games"))
-    chosen = plays.join(games, ["season", "game_id"], "left_semi").selectExpr(*plays.columns)
-    log.info("Sampled %(rows)d rows", write_table(chosen, lake.path("sample/plays"), WEEK_KEY))
+    chosen = plays.join(games, ["season", "game_id"], "left_semi").select(*plays.columns)
+    written = write_table(chosen, lake.path("sample/plays"), WEEK_KEY)
+    log.info("Sampled %(rows)d rows", written)
     return games
 
 
@@ -40,9 +40,9 @@ def store_weekly_sketches(plays: DataFrame, lake: Lake) -> DataFrame:
     ``plays`` must hold all rows of its weeks. The sketches of other weeks stay, so a new week
     costs a pass over that week alone.
     """
-    with cached(sketches.weekly_sketches(plays)) as weekly:
-        table = KeyedTable(
-            plays.sparkSession, lake.path("sketches"), dict(weekly.dtypes), WEEK_KEY, ["season"]
-        )
-        table.replace(weekly)
+    weekly = sketches.weekly_sketches(plays)
+    table = KeyedTable(
+        plays.sparkSession, lake.path("sketches"), dict(weekly.dtypes), WEEK_KEY, ["season"]
+    )
+    table.replace(weekly)
     return table.read()

@@ -6,9 +6,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named
-from playlake.functions.football import IS_IDENTIFIED
+from playlake.functions.football import is_identified
 from playlake.operators import copies
 from playlake.operators.game_stats import team_game_stats
 from playlake.operators.raw_plays import convert_files
@@ -19,10 +19,14 @@ from playlake.sources.storage import cached
 
 log = logging.getLogger(__name__)
 
+DEDUPLICATED = {"record_id": "bigint", **PROCESSED, "copies": "bigint"}
+MERGED_PLAYS = {**PROCESSED, "landed_at": "timestamp", "merge_action": "string"}
+CURRENT_STATS = {**TEAM_GAME_STATS, "refreshed": "boolean"}
+
 
 @dataclass(frozen=True)
 class Merge:
-    """How many plays a merge inserted and updated, and how many rows it rejected for lacking an id."""
+    """The plays that a merge inserted and updated, and the rows it rejected for lacking an id."""
 
     inserted: int
     updated: int
@@ -31,29 +35,28 @@ class Merge:
 
 def store_deduplicated(plays: DataFrame, lake: Lake) -> DataFrame:
     """Store the newest copy of each play by season and week, and return the rows read back."""
-    rows, path = copies.deduplicate(plays), lake.path("deduplicated")
-    written = write_table(rows, path, WEEK_KEY, tallies={"copies": "coalesce(sum(copies), 0)"})
+    path = lake.path("deduplicated")
+    newest = copies.deduplicate(plays.select("record_id", *PROCESSED))
+    written = write_table(newest, path, WEEK_KEY, tallies={"copies": F.zeroifnull(F.sum("copies"))})
     log.info(
         "Kept %d plays; removed %d further copies and %d rows lacking an id",
         written["rows"],
         written["copies"] - written["rows"],
         plays.count() - written["copies"],
     )
-    return read_table(plays.sparkSession, path, dict(rows.dtypes))
+    return read_table(plays.sparkSession, path, DEDUPLICATED)
 
 
 def merged_plays(spark: SparkSession, lake: Lake) -> KeyedTable:
     """One row per play, with when it landed and the ``merge_action`` that last wrote it."""
-    columns = {**PROCESSED, "landed_at": "timestamp", "merge_action": "string"}
-    return KeyedTable(spark, lake.path("merged_plays"), columns, PLAY_KEY, WEEK_KEY)
+    return KeyedTable(spark, lake.path("merged_plays"), MERGED_PLAYS, PLAY_KEY, WEEK_KEY)
 
 
 def seed_merged_plays(plays: DataFrame, lake: Lake) -> int:
     """Start ``merged_plays`` from the newest copy of each loaded play; return their number."""
-    carried = [column for column in PROCESSED if column not in PLAY_KEY]
-    newest = copies.latest_plays(plays, *carried, "landed_at")
+    newest = copies.deduplicate(plays.select("record_id", *PROCESSED, "landed_at"))
     table = merged_plays(plays.sparkSession, lake)
-    return table.overwrite(newest.selectExpr("*", "'kept' AS merge_action"))
+    return table.overwrite(newest.withColumn("merge_action", F.lit("kept")))
 
 
 def merge_raw_files(files: DataFrame, lake: Lake) -> Merge:
@@ -62,28 +65,27 @@ def merge_raw_files(files: DataFrame, lake: Lake) -> Merge:
     A stored play gives way only to a copy that landed strictly later, so merging the same files
     again changes nothing, and a merge that stopped midway is simply repeated.
     """
-    table = merged_plays(files.sparkSession, lake)
+    table, is_new = merged_plays(files.sparkSession, lake), F.col("is_new")
+    action = F.when(is_new, "inserted").otherwise("updated")
     with cached(copies.latest_landed(convert_files(files))) as incoming:
-        rejected = incoming.where(f"NOT ({IS_IDENTIFIED})").selectExpr("sum(copies)").first()[0]
-        newer = table.newer_than_stored(incoming.where(IS_IDENTIFIED), "landed_at")
-        action = "if(is_new, 'inserted', 'updated') AS merge_action"
-        with cached(newer.selectExpr("*", action)) as changes:
-            counts = changes.agg(*named(inserted="count_if(is_new)", updated="count_if(NOT is_new)"))
-            merge = Merge(*counts.first(), rejected=rejected or 0)
+        rejected = incoming.where(~is_identified()).agg(F.sum("copies")).first()[0] or 0
+        newer = table.newer_than_stored(incoming.where(is_identified()), "landed_at")
+        with cached(newer.withColumn("merge_action", action)) as changes:
+            inserted, updated = changes.agg(F.count_if(is_new), F.count_if(~is_new)).first()
             table.replace(changes)
+    merge = Merge(inserted, updated, rejected)
     log.info("Merged raw files into %s: %s", table.path, merge)
     return merge
 
 
 def current_stats(spark: SparkSession, lake: Lake) -> KeyedTable:
     """Team-game statistics over each play's newest copy, replaceable game by game."""
-    columns = {**TEAM_GAME_STATS, "refreshed": "boolean"}
-    return KeyedTable(spark, lake.path("stats/current"), columns, ["game_id"], WEEK_KEY)
+    return KeyedTable(spark, lake.path("stats/current"), CURRENT_STATS, ["game_id"], ["season"])
 
 
 def seed_current_stats(plays: DataFrame, lake: Lake) -> int:
     """Start ``current_stats`` from all plays loaded so far; return its number of rows."""
-    stats = team_game_stats(plays, deduplicate=True).selectExpr("*", "false AS refreshed")
+    stats = team_game_stats(plays, deduplicate=True).withColumn("refreshed", F.lit(False))
     return current_stats(plays.sparkSession, lake).overwrite(stats)
 
 
@@ -93,10 +95,9 @@ def refresh_stats(plays: DataFrame, arrivals: DataFrame, lake: Lake) -> int:
     Their team-games are replaced, also where none remain. Returns the number of games.
     """
     table = current_stats(plays.sparkSession, lake)
-    with cached(arrivals.where(IS_IDENTIFIED).select("game_id").distinct()) as games:
+    with cached(arrivals.where(is_identified()).select("game_id").distinct()) as games:
         touched = games.count()
         stats = team_game_stats(rows_with_keys(plays, games), deduplicate=True)
-        with cached(stats.selectExpr("*", "true AS refreshed")) as fresh:
-            table.replace(fresh, keys=games)
+        table.replace(stats.withColumn("refreshed", F.lit(True)), keys=games)
     log.info("Refreshed the statistics of %d games in %s", touched, table.path)
     return touched

@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playlake.operators.ingest import OUTCOMES, files_to_land, pending_requests, request_outcomes
 from playlake.sources import landing, storage
@@ -28,18 +29,20 @@ def ingest(lake: Lake, grid: DataFrame, responses: DataFrame, run_no: int = 1) -
     """Land the answers of one run for those requests of the grid that have no file yet.
 
     The landing area alone says what is done, so a later run takes up exactly the requests that
-    failed, were empty or were never reached. Failed requests do not fail the job.
+    failed, were empty or were never reached. Failed requests do not fail the job, but a file that
+    cannot be written does, so that a success always has its file.
     """
     landed = landing.list_landed(grid.sparkSession, lake)
     # The outcomes are fixed before any file is written, as writing changes what counts as landed.
     outcomes, tally = storage.checkpoint_with_totals(
         request_outcomes(grid, landed, responses, run_no),
-        **{outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES},
-        plays="coalesce(sum(plays_landed), 0)",
+        **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES},
+        plays=F.zeroifnull(F.sum("plays_landed")),
     )
     plays = tally.pop("plays")
     if tally["success"]:
-        landing.land_files(files_to_land(outcomes, responses.where(f"run_no = {run_no:d}")), lake)
+        this_run = responses.where(F.col("run_no") == run_no)
+        landing.land_files(files_to_land(outcomes, this_run), lake)
     log.info("Ingest run %d: %s; %d plays landed", run_no, tally, plays)
     return IngestRun(outcomes.drop("response_id"), tally, plays)
 

@@ -27,7 +27,7 @@ def read_pull_untyped(
 ) -> DataFrame | None:
     """The pull with the schema that Spark infers from it; None if it has not landed.
 
-    Reading it proves that the session reaches the storage, and shows members that are not declared.
+    Reading it proves that the session reaches the storage, and shows undeclared members.
     """
     path = _find(spark, lake, key_for(season, week, team))
     return None if path is None else spark.read.json(path, multiLine=True)

@@ -9,13 +9,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.frames import small_table
 from playlake.jobs.aggregate import store_stats
 from playlake.jobs.convert import convert
 from playlake.jobs.ingest import fetch_pending, ingest
 from playlake.operators.game_stats import team_game_stats
 from playlake.operators.ingest import request_grid
 from playlake.operators.reports import league_averages
-from playlake.sources.lake import Lake, small_table
+from playlake.sources.lake import Lake
 from playlake.sources.source_api import SourceApi
 from playlake.sources.tables import read_api_responses, read_teams
 
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 
 INGEST, CONVERT, AGGREGATE = "1-Ingest", "2-Convert", "3-Aggregate"
 
+SUMMARY = {"stage": "string", "status": "string", "row_count": "bigint", "error": "string"}
+
 
 @dataclass(frozen=True)
 class StageOutcome:
@@ -53,8 +56,9 @@ class RunSummary:
                 raise RuntimeError(f"{outcome.stage} failed: {outcome.error}")
 
     def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per stage."""
         rows = [(each.stage, each.status, each.row_count, each.error) for each in self.outcomes]
-        return small_table(spark, rows, "stage string, status string, row_count bigint, error string")
+        return small_table(spark, rows, SUMMARY)
 
 
 def run_stages(

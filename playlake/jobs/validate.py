@@ -3,37 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named
-from playlake.functions.json_text import is_blank, is_empty_array
-from playlake.functions.object_keys import IS_PLAY_FILE, KEY_FILE_NAME
+from playlake.functions import json_text, object_keys
 from playlake.operators.quality import load_profile
 from playlake.sources.lake import Lake, store, stored_bytes
 
 
 def validate(files: DataFrame, lake: Lake) -> DataFrame:
-    """Store and return the one-row report on a processed table and the files it was made from."""
-    spark = files.sparkSession
-    gave_rows = f"NOT ({is_blank('content')} OR {is_empty_array('content')})"
-    raw = (
-        files.where(IS_PLAY_FILE)
+    """Store and return the one-row report on a processed table and the files it was made from.
+
+    ``teams`` counts the file names that gave rows, and ``compression_ratio`` sets the bytes of the
+    play files against the real size of the table.
+    """
+    spark, content = files.sparkSession, F.col("content")
+    gave_rows = ~(json_text.is_blank(content) | json_text.is_empty_array(content))
+    teams, raw_bytes = (
+        files.where(object_keys.is_play_file())
         .agg(
-            *named(
-                teams=f"count(DISTINCT if({gave_rows}, {KEY_FILE_NAME}, NULL))",
-                size="coalesce(sum(octet_length(content)), 0)",
-            )
+            F.count_distinct(F.when(gave_rows, object_keys.key_parts()["file"])),
+            F.zeroifnull(F.sum(F.octet_length(content))),
         )
         .first()
     )
-    report = load_profile(lake.read_processed(spark)).selectExpr(
+    table_bytes = stored_bytes(spark, lake.processed)
+    report = load_profile(lake.read_processed(spark)).select(
         "total_plays",
         "stat_rows",
         "schema_columns",
         "seasons",
-        f"{raw.teams}L AS teams",
+        F.lit(teams).cast("bigint").alias("teams"),
         "rejected_records",
         "duplicate_records",
         "null_rate",
-        f"try_divide({raw.size}D, {stored_bytes(spark, lake.processed)}D) AS compression_ratio",
+        F.try_divide(F.lit(raw_bytes), F.lit(table_bytes)).alias("compression_ratio"),
     )
     return store(report, lake.path("reports/validation"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from playlake.functions.expressions import clipped, named
-from playlake.functions.football import IS_SUCCESS
+from playlake.functions.columns import aliased, clipped
+from playlake.functions.football import is_success
 from playlake.models import HELD_OUT_SEASON
 from playlake.models.linear import fit
-from playlake.operators.games import GAME_KEY, game_results, game_sides, home_edge
+from playlake.operators.games import game_results, game_sides, home_edge, home_margin
 from playlake.operators.skew import find_crowded, look_up
+from playlake.schemas import GAME_KEY, WEEK_KEY
 from playlake.sources import storage
 
 # A game loses this share of its weight with each new season.
@@ -18,12 +20,11 @@ SEASON_DECAY = 0.2
 # A team's strength is pulled towards 0 as if it had this many further, even games.
 PRIOR_GAMES = 6
 
-# What a game says about the home side's strength, each in units of about a point.
-_EVIDENCE = {
-    "points": clipped("margin", -35, 35),
-    "yards": clipped("4 * yards_edge", -35, 35),
-    "success": clipped("80 * success_edge", -35, 35),
-}
+# A rout says no more about strength than a win by this many points.
+LARGEST_EDGE = 35
+
+# What a game says about the home side, and about how many points a unit of it is worth.
+_EVIDENCE = {"points_edge": 1, "yards_edge": 4, "success_edge": 80}
 
 
 def forecast_margins(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFrame:
@@ -33,40 +34,48 @@ def forecast_margins(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFra
     rate over all earlier weeks. How differences in strength become a margin, and what playing at
     home is worth, is fitted on the seasons before.
     """
-    edges = {"yards_edge": home_edge("yards_gained"), "success_edge": home_edge(f"int({IS_SUCCESS})")}
-    games = storage.checkpoint(
-        game_results(plays.where(f"season <= {season:d}"), **edges).selectExpr(
-            "*", "bigint(home_points) - away_points AS margin"
-        )
-    )
-    sides = game_sides(games).selectExpr("*", "if(team = home, 1, -1) AS sign")
-    team_week = ["team", "season", "week"]
+    games = game_results(
+        plays.where(F.col("season") <= season),
+        yards_edge=home_edge(F.col("yards_gained")),
+        success_edge=home_edge(is_success().cast("int")),
+    ).withColumns({"margin": home_margin(), "points_edge": home_margin()})
+    sign = F.when(F.col("team") == F.col("home"), 1).otherwise(-1)
+    sides = game_sides(storage.checkpoint(games)).withColumn("sign", sign)
+
+    team_week = ["team", *WEEK_KEY]
+    strengths = _strength_before(sides, season)
     matchups = storage.checkpoint(
-        look_up(sides, _strength_before(sides, season), team_week, find_crowded(sides, team_week))
+        look_up(sides.drop(*_EVIDENCE), strengths, team_week, find_crowded(sides, team_week))
         .groupBy(*GAME_KEY, "margin")
-        .agg(*named(**{name: f"sum(sign * {name})" for name in _EVIDENCE}))
+        .agg(*(F.sum(F.col("sign") * F.col(kind)).alias(kind) for kind in _EVIDENCE))
     )
-    earlier = matchups.where(f"season < {season:d}").selectExpr("*", "margin AS label", "1 AS weight")
-    model = fit(earlier, list(_EVIDENCE), "gaussian", penalty=2000)
-    return matchups.where(f"season = {season:d}").selectExpr(
-        *GAME_KEY, "margin", f"round({model.value(list(_EVIDENCE))}, 6) AS predicted_margin"
+    features = [F.col(kind) for kind in _EVIDENCE]
+    earlier = matchups.where(F.col("season") < season).withColumns(
+        {"label": F.col("margin"), "weight": F.lit(1)}
+    )
+    predicted = fit(earlier, features, "gaussian", penalty=2000).value(features)
+    return matchups.where(F.col("season") == season).select(
+        *GAME_KEY, "margin", F.round(predicted, 6).alias("predicted_margin")
     )
 
 
 def _strength_before(sides: DataFrame, latest_season: int) -> DataFrame:
     """Each team's strength by every kind of evidence, before each week in which it played."""
-    weight = f"pow({1 - SEASON_DECAY}, least({latest_season:d}L - season, 100))"
-    earlier = """OVER (PARTITION BY team ORDER BY season, week
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    games = f"(sum({weight} * games) {earlier} + {weight} * {PRIOR_GAMES})"
-    weekly = {name: f"sum(sign * coalesce({value}, 0))" for name, value in _EVIDENCE.items()}
+    edges = {
+        kind: F.sum(F.col("sign") * clipped(F.col(kind) * worth, -LARGEST_EDGE, LARGEST_EDGE))
+        for kind, worth in _EVIDENCE.items()
+    }
+    age = F.least(latest_season - F.col("season").cast("bigint"), F.lit(100))
+    weight = F.pow(1 - SEASON_DECAY, age)
+    earlier = (
+        Window.partitionBy("team").orderBy(*WEEK_KEY).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    games = F.sum(weight * F.col("games")).over(earlier) + weight * PRIOR_GAMES
+    strengths = {
+        kind: F.zeroifnull(F.sum(weight * F.col(kind)).over(earlier) / games) for kind in _EVIDENCE
+    }
     return (
-        sides.groupBy("team", "season", "week")
-        .agg(*named(games="count(*)", **weekly))
-        .selectExpr(
-            "team",
-            "season",
-            "week",
-            *(f"coalesce(sum({weight} * {name}) {earlier} / {games}, 0) AS {name}" for name in _EVIDENCE),
-        )
+        sides.groupBy("team", *WEEK_KEY)
+        .agg(F.count("*").alias("games"), *aliased(edges))
+        .select("team", *WEEK_KEY, *aliased(strengths))
     )

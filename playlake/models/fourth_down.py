@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlake.functions import football, play_text
-from playlake.functions.expressions import named
 from playlake.models import win_probability
 from playlake.models.linear import as_cells, fit
 from playlake.operators.copies import latest_plays
-from playlake.operators.situations import FOURTH_DOWN_CHOICE, IS_FOURTH_DOWN_DECISION
+from playlake.operators.situations import fourth_down_choice, is_fourth_down_decision
 from playlake.operators.skew import find_crowded, look_up
-from playlake.schemas import PLAY_KEY
+from playlake.schemas import PLAY_KEY, WEEK_KEY
 from playlake.sources import storage
 
+# Among options that are equally good, the first is advised.
+OPTIONS = ("go", "punt", "field_goal")
+
 # Where the other team starts, in yards from the goal it attacks, after a score and a touchback.
 AFTER_KICKOFF = 75
 AFTER_TOUCHBACK = 80
@@ -24,9 +27,6 @@ FIELD_GOAL_RANGE = 45
 # Used if no description gives a punt's length.
 USUAL_PUNT_YARDS = 40.0
 
-_CONVERSION_FEATURES = ["ln(distance / 3)", "(least(distance, 30) - 3) / 10"]
-_KICK_FEATURES = ["(yards_to_goal - 20) / 10"]
-
 
 def advise(plays: DataFrame) -> DataFrame:
     """Each fourth-down decision with the chance of winning after each option, and the best one.
@@ -35,116 +35,118 @@ def advise(plays: DataFrame) -> DataFrame:
     ``season_wp_given_up`` its total for the team and season. All parts are learned from the plays:
     win probability, conversion and field-goal rates, and the length of punts.
     """
-    decisions = storage.checkpoint(_rate_options(plays))
-    team_season = ["team", "season"]
-    totals = decisions.groupBy(*team_season).agg(*named(season_wp_given_up="sum(wp_given_up)"))
+    decisions, team_season = storage.checkpoint(_rate_options(plays)), ["team", "season"]
+    totals = decisions.groupBy(*team_season).agg(F.sum("wp_given_up").alias("season_wp_given_up"))
     with_totals = look_up(decisions, totals, team_season, find_crowded(decisions, team_season))
-    return with_totals.selectExpr(*decisions.columns, "season_wp_given_up")
+    return with_totals.select(*decisions.columns, "season_wp_given_up")
 
 
 def cost_by_team(plays: DataFrame) -> DataFrame:
     """Per team and season: how often it followed the advice, and the wins that the rest cost it."""
+    went, should_go = F.col("choice") == "go", F.col("advice") == "go"
     return (
         _rate_options(plays)
         .groupBy("team", "season")
         .agg(
-            *named(
-                fourth_downs="count(*)",
-                followed_advice="count_if(choice = advice)",
-                too_cautious="count_if(advice = 'go' AND choice <> 'go')",
-                too_bold="count_if(advice <> 'go' AND choice = 'go')",
-                wp_given_up="sum(wp_given_up)",
-            )
+            F.count("*").alias("fourth_downs"),
+            F.count_if(F.col("choice") == F.col("advice")).alias("followed_advice"),
+            F.count_if(should_go & ~went).alias("too_cautious"),
+            F.count_if(went & ~should_go).alias("too_bold"),
+            F.sum("wp_given_up").alias("wp_given_up"),
         )
     )
 
 
 def _rate_options(plays: DataFrame) -> DataFrame:
+    decisions, punt_yards = _decisions(plays)
+    converts, hits = _conversion_chance(decisions), _field_goal_chance(decisions)
+    winning = win_probability.fit_win_model(win_probability.decided_plays(plays))
+
+    def chance_of_winning(_outcome: Column, state: Column) -> Column:
+        with_the_ball = winning.probability(win_probability.features(state))
+        return F.when(state["ball_lost"], 1 - with_the_ball).otherwise(with_the_ball)
+
+    after, choice = F.col("after"), F.col("choice")
+    can_kick = (F.col("yards_to_goal") <= FIELD_GOAL_RANGE) | (choice == "field_goal")
+    chances = {
+        "wp_go": converts * after["first_down"] + (1 - converts) * after["stopped"],
+        "wp_punt": after["punted"],
+        "wp_field_goal": F.when(can_kick, hits * after["kicked"] + (1 - hits) * after["missed"]),
+    }
+    best = F.greatest(*chances)
+    advice = F.coalesce(*(F.when(F.col(f"wp_{option}") == best, option) for option in OPTIONS))
+    chosen = F.coalesce(*(F.when(choice == option, F.col(f"wp_{option}")) for option in OPTIONS))
+    situation = ("team", "distance", "yards_to_goal", "state.lead", "state.minutes_left")
+    return (
+        decisions.withColumn("after", F.transform_values(_outcomes(punt_yards), chance_of_winning))
+        .withColumns(chances)
+        .select(*PLAY_KEY, *WEEK_KEY, *situation, *chances, choice)
+        .withColumns({"advice": advice, "wp_given_up": best - chosen})
+    )
+
+
+def _decisions(plays: DataFrame) -> tuple[DataFrame, int]:
+    """The fourth downs with their ``state``, ``choice`` and result, and the mean punt in yards."""
+    punt = F.when(football.has_type("Punt"), play_text.stated_yards(F.col("play_text")))
     decisions, found = storage.checkpoint_with_totals(
         latest_plays(
             plays,
-            "season",
-            "week",
-            "offense AS team",
+            *WEEK_KEY,
+            F.col("offense").alias("team"),
             "distance",
             "yards_to_goal",
-            f"{win_probability.STATE} AS state",
-            f"{FOURTH_DOWN_CHOICE} AS choice",
-            f"{football.GAINS_DISTANCE} AND NOT {football.IS_TURNOVER} AS converted",
             "scoring",
-            f"if(play_type = 'Punt', {play_text.stated_yards('play_text')}, NULL) AS punt_yards",
-            where=f"{IS_FOURTH_DOWN_DECISION} AND {football.OFFENSE_LEAD} IS NOT NULL",
+            win_probability.game_state().alias("state"),
+            fourth_down_choice().alias("choice"),
+            (football.gains_distance() & ~football.is_turnover()).alias("converted"),
+            punt.alias("punt"),
+            where=is_fourth_down_decision() & football.offense_lead().isNotNull(),
         ),
-        punt_yards="avg(if(punt_yards BETWEEN 0 AND 100, punt_yards, NULL))",
+        punt_yards=F.avg(F.when(F.col("punt").between(0, 100), F.col("punt"))),
     )
-    attempts = decisions.where("choice = 'go' AND converted IS NOT NULL")
-    kicks = decisions.where("choice = 'field_goal' AND scoring IS NOT NULL")
-    conversion = fit(as_cells(attempts, ["distance"], "converted"), _CONVERSION_FEATURES, "binomial")
-    kicking = fit(as_cells(kicks, ["yards_to_goal"], "scoring"), _KICK_FEATURES, "binomial")
-    winning = win_probability.fit_win_model(win_probability.decided_plays(plays))
+    return decisions, round(found["punt_yards"] or USUAL_PUNT_YARDS)
 
-    outcomes = _outcomes(round(found["punt_yards"] or USUAL_PUNT_YARDS))
-    chances = {
-        name: f"abs(int({name}.ball_lost) - {winning.probability(win_probability.features(name))})"
-        for name in outcomes
-    }
-    kept = [*PLAY_KEY, "season", "week", "team", "distance", "yards_to_goal"]
-    can_kick = f"yards_to_goal <= {FIELD_GOAL_RANGE} OR choice = 'field_goal'"
-    best = "greatest(wp_go, wp_punt, wp_field_goal)"
-    return (
-        decisions.select("*", *named(**outcomes))
-        .select(
-            *kept,
-            "state.lead",
-            "state.minutes_left",
-            "choice",
-            *named(
-                **chances,
-                converts=conversion.probability(_CONVERSION_FEATURES),
-                hits=kicking.probability(_KICK_FEATURES),
-            ),
-        )
-        .selectExpr(
-            *kept,
-            "lead",
-            "minutes_left",
-            "converts * first_down + (1 - converts) * stopped AS wp_go",
-            "punted AS wp_punt",
-            f"if({can_kick}, hits * field_goal + (1 - hits) * missed, NULL) AS wp_field_goal",
-            "choice",
-        )
-        .selectExpr(
-            "*",
-            f"CASE {best} WHEN wp_go THEN 'go' WHEN wp_punt THEN 'punt' ELSE 'field_goal' END AS advice",
-            f"""{best} - CASE choice WHEN 'go' THEN wp_go WHEN 'punt' THEN wp_punt ELSE wp_field_goal END
-                AS wp_given_up""",
-        )
-    )
+
+def _conversion_chance(decisions: DataFrame) -> Column:
+    features = [F.log(F.col("distance") / 3), (F.least("distance", F.lit(30)) - 3) / 10]
+    attempts = decisions.where("choice = 'go' AND converted IS NOT NULL")
+    cells = as_cells(attempts, ["distance"], F.col("converted"))
+    return fit(cells, features, "binomial").probability(features)
 
 
-def _outcomes(punt_yards: int) -> dict[str, str]:
-    """The state of the game after each way in which a fourth down can end."""
-    touchdown = _next_series(AFTER_KICKOFF, ball_lost=True, points=football.TOUCHDOWN_POINTS)
-    moved_chains = _next_series("yards_to_goal - distance", ball_lost=False)
-    landing_spot = f"if(yards_to_goal > {punt_yards}, 100 - yards_to_goal + {punt_yards}, {AFTER_TOUCHBACK})"
-    return {
-        "first_down": f"if(distance >= yards_to_goal, {touchdown}, {moved_chains})",
-        "stopped": _next_series("100 - yards_to_goal", ball_lost=True),
-        "punted": _next_series(landing_spot, ball_lost=True),
-        "field_goal": _next_series(AFTER_KICKOFF, ball_lost=True, points=football.FIELD_GOAL_POINTS),
-        "missed": _next_series(f"least(100 - yards_to_goal, {AFTER_TOUCHBACK})", ball_lost=True),
+def _field_goal_chance(decisions: DataFrame) -> Column:
+    features = [(F.col("yards_to_goal") - 20) / 10]
+    kicks = decisions.where("choice = 'field_goal' AND scoring IS NOT NULL")
+    cells = as_cells(kicks, ["yards_to_goal"], F.col("scoring"))
+    return fit(cells, features, "binomial").probability(features)
+
+
+def _outcomes(punt_yards: int) -> Column:
+    """A map from each way in which a fourth down can end to the state of the game after it."""
+    to_goal, kickoff = F.col("yards_to_goal"), F.lit(AFTER_KICKOFF)
+    touchdown = _next_series(kickoff, ball_lost=True, points=football.TOUCHDOWN_POINTS)
+    new_series = _next_series(to_goal - F.col("distance"), ball_lost=False)
+    after_punt = F.when(to_goal > punt_yards, 100 - to_goal + punt_yards).otherwise(AFTER_TOUCHBACK)
+    outcomes = {
+        "first_down": F.when(F.col("distance") >= to_goal, touchdown).otherwise(new_series),
+        "stopped": _next_series(100 - to_goal, ball_lost=True),
+        "punted": _next_series(after_punt, ball_lost=True),
+        "kicked": _next_series(kickoff, ball_lost=True, points=football.FIELD_GOAL_POINTS),
+        "missed": _next_series(F.least(100 - to_goal, F.lit(AFTER_TOUCHBACK)), ball_lost=True),
     }
+    return F.map_from_arrays(F.lit(list(outcomes)), F.array(*outcomes.values()))
 
 
-def _next_series(yards_to_goal: str | int, ball_lost: bool, points: int = 0) -> str:
+def _next_series(yards_to_goal: Column, ball_lost: bool, points: int = 0) -> Column:
     """A first down, as seen by the team that then has the ball."""
-    side = -1 if ball_lost else 1
-    return f"""struct(
-        {side} * (state.lead + {points}) AS lead,
-        state.minutes_left AS minutes_left,
-        1 AS down,
-        least(10, {yards_to_goal}) AS distance,
-        {yards_to_goal} AS yards_to_goal,
-        {side} * state.timeout_edge AS timeout_edge,
-        state.at_home <> {ball_lost} AS at_home,
-        {ball_lost} AS ball_lost)"""
+    state, side = F.col("state"), -1 if ball_lost else 1
+    return F.struct(
+        (side * (state["lead"] + points)).alias("lead"),
+        state["minutes_left"].alias("minutes_left"),
+        F.lit(1).alias("down"),
+        F.least(F.lit(10), yards_to_goal).alias("distance"),
+        yards_to_goal.alias("yards_to_goal"),
+        (side * state["timeout_edge"]).alias("timeout_edge"),
+        (state["at_home"] != ball_lost).alias("at_home"),
+        F.lit(ball_lost).alias("ball_lost"),
+    )

@@ -1,75 +1,87 @@
-"""Linear and logistic regression on features given as SQL, and scoring as SQL again."""
+"""Linear and logistic regression on features given as columns, and scoring as a column again."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Literal
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named, number
 from playlake.sources import storage
 
 # Keeps probabilities strictly between 0 and 1.
 _MAX_LOG_ODDS = 20
 
 # Beyond these places, weights only reflect the order in which a cluster added things up.
-_WEIGHT_PLACES = 7
+WEIGHT_PLACES = 7
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Fitted weights. As SQL they score inside generated code, also for made-up what-if states."""
+    """Fitted weights. They score inside generated code, also for states that never occurred."""
 
     intercept: float
     weights: tuple[float, ...]
 
-    def value(self, features: Sequence[str]) -> str:
+    def value(self, features: Sequence[Column]) -> Column:
         """The weighted sum of the features; a null feature counts as 0."""
-        terms = (
-            f"{number(weight)} * coalesce({feature}, 0)"
-            for weight, feature in zip(self.weights, features, strict=True)
-        )
-        return f"({' + '.join([number(self.intercept), *terms])})"
+        terms = zip(self.weights, map(_or_zero, features), strict=True)
+        return sum((weight * feature for weight, feature in terms), F.lit(self.intercept))
 
-    def probability(self, features: Sequence[str]) -> str:
+    def probability(self, features: Sequence[Column]) -> Column:
+        """The probability that has ``value`` as its log odds."""
         return logistic(self.value(features))
 
 
-def logistic(log_odds: str) -> str:
+def logistic(log_odds: Column) -> Column:
     """The probability with these log odds."""
-    return f"(1 / (1 + exp(-greatest(-{_MAX_LOG_ODDS}, least({_MAX_LOG_ODDS}, {log_odds})))))"
+    limited = F.greatest(F.lit(-_MAX_LOG_ODDS), F.least(F.lit(_MAX_LOG_ODDS), log_odds))
+    return 1 / (1 + F.exp(-limited))
 
 
-def as_cells(examples: DataFrame, inputs: Sequence[str], label: str) -> DataFrame:
+def as_cells(examples: DataFrame, inputs: Sequence[str], label: Column) -> DataFrame:
     """One row per combination of inputs, with its mean ``label`` and its examples as ``weight``."""
-    return examples.groupBy(*inputs).agg(*named(label=f"avg(double({label}))", weight="count(*)"))
+    return examples.groupBy(*inputs).agg(
+        F.avg(label.cast("double")).alias("label"), F.count("*").alias("weight")
+    )
 
 
-def fit(cells: DataFrame, features: Sequence[str], family: str, penalty: float = 1.0) -> LinearModel:
-    """Fit ``label`` by ``gaussian`` or ``binomial`` regression, with each row's ``weight``.
+def fit(
+    cells: DataFrame,
+    features: Sequence[Column],
+    family: Literal["gaussian", "binomial"],
+    penalty: float = 1.0,
+) -> LinearModel:
+    """Fit the ``label`` of rows that each have a ``weight``.
 
     A null feature counts as 0, so features should be centred on a typical value. The ridge
     ``penalty`` does not grow with the data: it tames a fit on few rows and fades on many.
     """
-    columns = {f"feature_{n}": f"double(coalesce({feature}, 0))" for n, feature in enumerate(features)}
     training, found = storage.checkpoint_with_totals(
-        cells.select(*named(label="double(label)", weight="double(weight)", **columns)),
-        weight="sum(weight)",
-        lowest="min(label)",
-        highest="max(label)",
+        cells.select(
+            F.col("label").cast("double"),
+            F.col("weight").cast("double"),
+            F.array(*map(_or_zero, features)).alias("features"),
+        ),
+        weight=F.sum("weight"),
+        lowest=F.min("label"),
+        highest=F.max("label"),
     )
+    no_weights = (0.0,) * len(features)
     if not found["weight"]:
-        return LinearModel(0.0, (0.0,) * len(features))
+        return LinearModel(0.0, no_weights)
     if family == "gaussian" and found["lowest"] == found["highest"]:
-        return LinearModel(found["lowest"], (0.0,) * len(features))
-    regression = GeneralizedLinearRegression(
+        return LinearModel(found["lowest"], no_weights)
+    model = GeneralizedLinearRegression(
         family=family, weightCol="weight", regParam=penalty / found["weight"], tol=1e-5
-    )
-    model = regression.fit(VectorAssembler(inputCols=list(columns), outputCol="features").transform(training))
-    return LinearModel(
-        round(model.intercept, _WEIGHT_PLACES),
-        tuple(model.coefficients.toArray().round(_WEIGHT_PLACES).tolist()),
-    )
+    ).fit(training.withColumn("features", array_to_vector(F.col("features"))))
+    weights = model.coefficients.toArray().round(WEIGHT_PLACES)
+    return LinearModel(round(model.intercept, WEIGHT_PLACES), tuple(weights.tolist()))
+
+
+def _or_zero(feature: Column) -> Column:
+    return F.zeroifnull(feature.cast("double"))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlake.functions import football
-from playlake.functions.expressions import named
 from playlake.models import HELD_OUT_SEASON
-from playlake.models.linear import as_cells, fit, logistic
-from playlake.models.win_probability import STATE
+from playlake.models.linear import WEIGHT_PLACES, as_cells, fit, logistic
+from playlake.models.win_probability import game_state
 from playlake.operators.copies import latest_plays
 from playlake.operators.skew import find_crowded, look_up
 from playlake.schemas import PLAY_KEY
@@ -17,19 +17,7 @@ from playlake.sources import storage
 # A team's tendency is pulled towards the league's as if by some forty ordinary plays.
 TENDENCY_PENALTY = 10
 
-_LATE = "exp(-minutes_left / 10)"
-_FEATURES = [
-    *(f"int(down = {down})" for down in (2, 3, 4)),
-    *(f"int(down = {down}) * ln(distance / 10)" for down in (1, 2, 3, 4)),
-    "(distance - 10) / 10",
-    "int(distance <= 2)",
-    "int(down >= 3 AND distance >= 5)",
-    "tanh(lead / 14)",
-    f"tanh(lead / 7) * {_LATE}",
-    _LATE,
-    "int(minutes_left % 30 < 2)",
-    "(yards_to_goal - 50) / 50",
-]
+_SITUATION = ("down", "distance", "yards_to_goal", "lead", "minutes_left")
 
 
 def pass_probabilities(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFrame:
@@ -38,29 +26,49 @@ def pass_probabilities(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataF
     A logistic regression gives the league's odds in the situation. The offense then shifts them
     by how much more it passed than those odds said; a team never seen before does not.
     """
-    situation = ["down", "distance", "yards_to_goal", "lead", "minutes_left"]
+    state, features = game_state(), _features()
+    is_call = football.has_regular_down() & F.isnotnull("distance") & football.is_rush_or_pass()
     calls = storage.checkpoint(
         latest_plays(
             plays,
             "season",
             "offense",
-            "play_type <> 'Rush' AS is_pass",
-            *(f"{STATE}.{name} AS {name}" for name in situation),
-            where=f"down BETWEEN 1 AND 4 AND distance IS NOT NULL AND {football.IS_RUSH_OR_PASS}",
+            (~football.has_type("Rush")).alias("is_pass"),
+            *(state[name].alias(name) for name in _SITUATION),
+            where=is_call,
         )
     )
-    earlier, current = calls.where(f"season < {season:d}"), calls.where(f"season = {season:d}")
-    league = fit(as_cells(earlier, situation, "is_pass"), _FEATURES, "binomial")
+    earlier = calls.where(F.col("season") < season)
+    league = fit(as_cells(earlier, _SITUATION, F.col("is_pass")), features, "binomial")
+
+    # One Newton step on the team's own log odds, starting from the league's.
+    chance = F.col("chance")
+    extra_passes = F.sum(F.col("is_pass").cast("int") - chance)
+    tendency = extra_passes / (F.sum(chance * (1 - chance)) + TENDENCY_PENALTY)
     tendencies = (
-        earlier.selectExpr("offense", "is_pass", f"{league.probability(_FEATURES)} AS chance")
+        earlier.withColumn("chance", league.probability(features))
         .groupBy("offense")
-        .agg(
-            *named(
-                tendency=f"sum(int(is_pass) - chance) / (sum(chance * (1 - chance)) + {TENDENCY_PENALTY})"
-            )
-        )
+        .agg(F.round(tendency, WEIGHT_PLACES).alias("tendency"))
     )
-    chance = logistic(f"{league.value(_FEATURES)} + coalesce(round(tendency, 7), 0)")
-    return look_up(
-        current, tendencies, ["offense"], find_crowded(current, ["offense"]), "left"
-    ).selectExpr(*PLAY_KEY, "is_pass", f"{chance} AS pass_probability")
+
+    current = calls.where(F.col("season") == season)
+    current = look_up(current, tendencies, ["offense"], find_crowded(current, ["offense"]), "left")
+    log_odds = league.value(features) + F.zeroifnull("tendency")
+    return current.select(*PLAY_KEY, "is_pass", logistic(log_odds).alias("pass_probability"))
+
+
+def _features() -> list[Column]:
+    down, distance, lead = F.col("down"), F.col("distance"), F.col("lead")
+    lateness = F.exp(-F.col("minutes_left") / 10)
+    return [
+        *(down == number for number in (2, 3, 4)),
+        *(F.when(down == number, F.log(distance / 10)) for number in (1, 2, 3, 4)),
+        (distance - 10) / 10,
+        distance <= 2,
+        (down >= 3) & (distance >= 5),
+        F.tanh(lead / 14),
+        F.tanh(lead / 7) * lateness,
+        lateness,
+        F.col("minutes_left") % 30 < 2,
+        (F.col("yards_to_goal") - 50) / 50,
+    ]

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named, one_of, text
-from playlake.functions.football import STANDARD_TYPES
+from playlake.functions.football import STANDARD_TYPES, has_type
 from playlake.models import HELD_OUT_SEASON
 from playlake.operators.copies import latest_plays
 from playlake.schemas import PLAY_KEY
@@ -16,36 +16,42 @@ from playlake.sources import storage
 WORD_BUCKETS = 2**14
 SMOOTHING = 1e-4
 
-# The distinct words of the whole text. Capitalized words are names, and are left out: they would
-# tie the model to the players it has seen.
-_WORDS = r"""sort_array(array_distinct(regexp_extract_all(
-    lower(regexp_replace(play_text, r'(?:\p{Lu}\p{Punct})?\p{Lu}\p{Ll}\p{L}*', ' ')), r'\p{L}+', 0)))"""
+_CAPITALIZED_WORD = r"(?:\p{Lu}\p{Punct})?\p{Lu}\p{Ll}\p{L}*"
 
 
 def predict_types(plays: DataFrame, learn_before: int = HELD_OUT_SEASON) -> DataFrame:
     """A standard ``predicted_type`` for every described play that the model did not learn from.
 
-    Naive Bayes learns from the earlier seasons' plays that have a standard type.
+    Naive Bayes learns from the earlier seasons' plays that have a standard type. Plays with the
+    same words are counted first and enter as one weighted row.
     """
-    is_known = f"season < {learn_before:d} AND {one_of('play_type', STANDARD_TYPES)}"
     described = storage.checkpoint(
         latest_plays(
-            plays, "season", "play_type", f"{_WORDS} AS words", where="play_text IS NOT NULL"
+            plays, "season", "play_type", _words().alias("words"), where=F.isnotnull("play_text")
         )
     )
+    is_standard = F.isnotnull("play_type") & has_type(*STANDARD_TYPES)
+    is_known = (F.col("season") < learn_before) & is_standard
     wordings, found = storage.checkpoint_with_totals(
-        described.where(is_known).groupBy("play_type", "words").agg(*named(weight="count(*)")),
-        types="sort_array(collect_set(play_type))",
+        described.where(is_known).groupBy("play_type", "words").count(),
+        types=F.sort_array(F.collect_set("play_type")),
     )
-    unknown = described.where(f"({is_known}) IS NOT TRUE")
-    kept = [*PLAY_KEY, "season", "play_type"]
+    unknown, shown = described.where(~is_known), [*PLAY_KEY, "season", "play_type"]
     if not found["types"]:
-        return unknown.selectExpr(*kept, f"{text(STANDARD_TYPES[0])} AS predicted_type")
+        return unknown.select(*shown, F.lit(STANDARD_TYPES[0]).alias("predicted_type"))
 
-    types = f"array({', '.join(map(text, found['types']))})"
+    types = F.lit(found["types"])
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
-    labelled = wordings.selectExpr("*", f"array_position({types}, play_type) - 1 AS label")
-    model = NaiveBayes(weightCol="weight", smoothing=SMOOTHING).fit(hashing.transform(labelled))
-    return model.transform(hashing.transform(unknown)).selectExpr(
-        *kept, f"{types}[int(prediction)] AS predicted_type"
-    )
+    labelled = wordings.withColumn("label", F.array_position(types, F.col("play_type")) - 1)
+    model = NaiveBayes(weightCol="count", smoothing=SMOOTHING).fit(hashing.transform(labelled))
+    predicted = model.transform(hashing.transform(unknown))
+    return predicted.select(*shown, types[F.col("prediction").cast("int")].alias("predicted_type"))
+
+
+def _words() -> Column:
+    """The distinct words of the whole text.
+
+    Capitalized words are names, and are left out: they would tie the model to players it has seen.
+    """
+    without_names = F.lower(F.regexp_replace("play_text", _CAPITALIZED_WORD, " "))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(without_names, F.lit(r"\p{L}+"), 0)))

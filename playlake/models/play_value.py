@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlake.functions import football
-from playlake.functions.expressions import clipped, named, one_of
+from playlake.functions.columns import aliased, clipped
+from playlake.functions.football import FIELD_GOAL_POINTS, TOUCHDOWN_POINTS
 from playlake.models import HELD_OUT_SEASON
 from playlake.models.linear import as_cells, fit
 from playlake.operators.copies import latest_plays, play_sequences
 from playlake.schemas import PLAY_KEY
 from playlake.sources import storage
 
-# From -1 at the goal that the offense attacks to 1 at its own.
-_FIELD = "((yards_to_goal - 50) / 50)"
+_SITUATION = ("down", "distance", "yards_to_goal")
 
 
 def expected_points(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFrame:
@@ -21,34 +22,43 @@ def expected_points(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFram
 
     The model is a logistic curve from 0 to a touchdown, fitted to the seasons before.
     """
-    to_go = f"ln({clipped('distance', 1, 30)} / 10)"
-    features = [_FIELD, f"pow({_FIELD}, 2)", f"pow({_FIELD}, 3)", "ln(yards_to_goal / 50)", to_go]
+    field, to_go = _field_position(), F.log(clipped("distance", 1, 30) / 10)
+    features = [field, field**2, field**3, F.log(F.col("yards_to_goal") / 50), to_go]
     for down in (2, 3, 4):
-        features += [f"int(down = {down}) * {term}" for term in ("1", _FIELD, to_go)]
+        features += [F.when(F.col("down") == down, term) for term in (1, field, to_go)]
 
-    touchdown, field_goal = football.TOUCHDOWN_POINTS, football.FIELD_GOAL_POINTS
-    drive_points = f"CASE WHEN touchdowns > 0 THEN {touchdown} WHEN scores > 0 THEN {field_goal} ELSE 0 END"
-    situation = ["down", "distance", "yards_to_goal"]
-    examples = storage.checkpoint(
+    examples = storage.checkpoint(_with_drive_points(plays))
+    earlier = examples.where(F.col("season") < season)
+    cells = as_cells(earlier, _SITUATION, F.col("drive_points") / TOUCHDOWN_POINTS)
+    points = TOUCHDOWN_POINTS * fit(cells, features, "binomial").probability(features)
+    return examples.where(F.col("season") == season).select(
+        *PLAY_KEY, *_SITUATION, "drive_points", points.alias("expected_points")
+    )
+
+
+def _with_drive_points(plays: DataFrame) -> DataFrame:
+    """The plays in a regular situation, each with the ``drive_points`` that its drive ended on."""
+    points = F.col("points")
+    drive_points = (
+        F.when(F.col("touchdowns") > 0, TOUCHDOWN_POINTS)
+        .when(F.col("scores") > 0, FIELD_GOAL_POINTS)
+        .otherwise(0)
+    )
+    return (
         play_sequences(
             plays,
             "drive_id",
             "season",
-            *situation,
-            f"{football.POINTS_FOR_DRIVE} AS points",
-            where="drive_id IS NOT NULL",
+            *_SITUATION,
+            football.drive_points().alias("points"),
+            where=F.isnotnull("drive_id"),
             within=["drive_id"],
             order=[],
         )
-        .totals(touchdowns=f"int(points = {touchdown})", scores="int(points > 0)")
+        .totals(touchdowns=(points == TOUCHDOWN_POINTS).cast("int"), scores=points)
         .rows()
-        .where("down BETWEEN 1 AND 4 AND distance IS NOT NULL AND yards_to_goal BETWEEN 1 AND 99")
-        .selectExpr(*PLAY_KEY, "season", *situation, f"{drive_points} AS drive_points")
-    )
-    cells = as_cells(examples.where(f"season < {season:d}"), situation, f"drive_points / {touchdown}")
-    share = fit(cells, features, "binomial").probability(features)
-    return examples.where(f"season = {season:d}").selectExpr(
-        *PLAY_KEY, *situation, "drive_points", f"{touchdown} * {share} AS expected_points"
+        .where(football.has_regular_down() & F.isnotnull("distance") & football.is_on_field())
+        .select(*PLAY_KEY, "season", *_SITUATION, drive_points.alias("drive_points"))
     )
 
 
@@ -58,33 +68,37 @@ def impute_ppa(plays: DataFrame, learn_before: int = HELD_OUT_SEASON) -> DataFra
     The source's ppa is the value of the situation after a play minus that before it. So the model
     has its own linear terms for each way in which a play can end.
     """
+    # The ways to end, each with its condition; the first that holds applies.
+    endings = {
+        "turnover": football.is_turnover(),
+        "score": F.coalesce("scoring", F.col("yards_gained") >= F.col("yards_to_goal")),
+        "unknown": F.isnull("yards_gained"),
+        "first_down": football.gains_distance(),
+        "downs": F.col("down") == 4,
+        "next_down": F.lit(True),
+    }
     inputs = {
         "down": clipped("down", 1, 4),
         "distance": clipped("distance", 1, 40),
         "yards_to_goal": clipped("yards_to_goal", 0, 100),
         "gain": clipped("yards_gained", -100, 100),
-        "ending": f"""CASE
-            WHEN {football.IS_TURNOVER} THEN 'turnover'
-            WHEN coalesce(scoring, yards_gained >= yards_to_goal) THEN 'score'
-            WHEN yards_gained IS NULL THEN 'unknown'
-            WHEN {football.GAINS_DISTANCE} THEN 'first_down'
-            WHEN down = 4 THEN 'downs'
-            ELSE 'next_down' END""",
+        "ending": F.coalesce(*(F.when(holds, ending) for ending, holds in endings.items())),
     }
-    terms = ["1", _FIELD, "gain / 10", "distance / 10", "(down - 2)", "int(down = 1)"]
-    endings = ["turnover", "score", "unknown", "first_down", "downs", "next_down"]
-    features = [f"if(ending = '{ending}', {term}, 0)" for ending in endings for term in terms]
-
-    examples = latest_plays(
-        plays,
-        "season",
-        "ppa",
-        *(f"{value} AS {name}" for name, value in inputs.items()),
-        where=f"{football.IS_SCRIMMAGE} AND {one_of('play_type', football.OFFENSIVE_TYPES)}",
+    down = F.col("down")
+    terms = [1, _field_position(), F.col("gain") / 10, F.col("distance") / 10, down - 2, down == 1]
+    features = [F.when(F.col("ending") == ending, term) for ending in endings for term in terms]
+
+    is_offensive = football.is_scrimmage() & football.has_type(*football.OFFENSIVE_TYPES)
+    examples = storage.checkpoint(
+        latest_plays(plays, "season", "ppa", *aliased(inputs), where=is_offensive)
     )
-    examples = storage.checkpoint(examples)
-    known = examples.where(f"season < {learn_before:d} AND ppa IS NOT NULL")
+    known = examples.where((F.col("season") < learn_before) & F.isnotnull("ppa"))
     model = fit(as_cells(known, list(inputs), clipped("ppa", -100, 100)), features, "gaussian")
-    return examples.select(
-        *PLAY_KEY, "season", "ppa", *named(predicted_ppa=model.value(features))
-    ).selectExpr("*", "coalesce(ppa, predicted_ppa) AS filled_ppa")
+    predicted = examples.withColumn("predicted_ppa", model.value(features))
+    filled = F.coalesce("ppa", "predicted_ppa")
+    return predicted.select(*PLAY_KEY, "season", "ppa", "predicted_ppa", filled.alias("filled_ppa"))
+
+
+def _field_position() -> Column:
+    """From -1 at the goal that the offense attacks to 1 at its own."""
+    return (F.col("yards_to_goal") - 50) / 50

@@ -2,59 +2,61 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named, number, present
-from playlake.functions.football import IS_BIG_PLAY
+from playlake.functions import football
+from playlake.functions.columns import present, share
 from playlake.operators.copies import latest_plays
 from playlake.operators.neighbours import nearest_neighbours
-from playlake.operators.skew import group_rows
+from playlake.operators.skew import partitions_for
 from playlake.sources import storage
 
 MIN_PLAYS = 50
 RESTARTS = 4
 
-# Each trait of an offense is the mean of this value over its rushes and passes in a season.
-TRAITS = {
-    "pass_share": "int(is_pass)",
-    "avg_yards": "yards_gained",
-    "big_play_share": f"int({IS_BIG_PLAY})",
-    "no_gain_share": "int(yards_gained <= 0)",
-}
-STANDARDIZED = [f"{trait}_z" for trait in TRAITS]
+TRAITS = ("pass_share", "avg_yards", "big_play_share", "no_gain_share")
+STANDARDIZED = tuple(f"{trait}_z" for trait in TRAITS)
 
 
 def offense_profiles(plays: DataFrame, min_plays: int = MIN_PLAYS) -> DataFrame:
-    """The traits of each team-season with enough plays, as they are and standardized (``_z``)."""
-    traits, spread = storage.checkpoint_with_totals(
+    """The ``TRAITS`` of each team-season with enough rushes and passes, also standardized."""
+    profiles = (
         latest_plays(
             plays,
-            "offense AS team",
+            F.col("offense").alias("team"),
             "season",
-            "play_type = 'Pass' AS is_pass",
+            football.has_type("Pass").alias("is_pass"),
             "yards_gained",
-            where=f"{present('offense', 'yards_gained')} AND play_type IN ('Rush', 'Pass')",
+            where=present("offense", "yards_gained") & football.has_type("Rush", "Pass"),
         )
         .groupBy("team", "season")
-        .agg(*named(plays="count(*)", **{trait: f"avg({value})" for trait, value in TRAITS.items()}))
-        .where(f"plays >= {min_plays:d}"),
-        **{
-            trait: f"if(min({trait}) < max({trait}), array(avg({trait}), stddev_pop({trait})), NULL)"
-            for trait in TRAITS
-        },
+        .agg(
+            F.count("*").alias("plays"),
+            share(F.col("is_pass")).alias("pass_share"),
+            F.avg("yards_gained").alias("avg_yards"),
+            share(football.is_big_play()).alias("big_play_share"),
+            share(F.col("yards_gained") <= 0).alias("no_gain_share"),
+        )
+        .where(F.col("plays") >= min_plays)
+    )
+
+    def mean_and_deviation(trait: str) -> Column:
+        return F.when(F.min(trait) < F.max(trait), F.array(F.avg(trait), F.stddev_pop(trait)))
+
+    profiles, spreads = storage.checkpoint_with_totals(
+        profiles, **{trait: mean_and_deviation(trait) for trait in TRAITS}
     )
 
-    def standardized(trait: str) -> str:
-        if spread[trait] is None:
-            return f"0D AS {trait}_z"
-        mean, deviation = map(number, spread[trait])
-        return f"({trait} - {mean}) / {deviation} AS {trait}_z"
+    def standardized(trait: str) -> Column:
+        if spreads[trait] is None:
+            return F.lit(0.0)
+        mean, deviation = spreads[trait]
+        return (F.col(trait) - mean) / deviation
 
-    return traits.selectExpr("*", *map(standardized, TRAITS))
+    return profiles.withColumns(dict(zip(STANDARDIZED, map(standardized, TRAITS), strict=True)))
 
 
 def similar_team_seasons(plays: DataFrame, count: int = 5) -> DataFrame:
@@ -64,20 +66,19 @@ def similar_team_seasons(plays: DataFrame, count: int = 5) -> DataFrame:
 
 def style_clusters(plays: DataFrame, styles: int = 4) -> DataFrame:
     """Each team-season's ``style``, by the best of a few k-means runs. Style 0 passes least."""
-    profiles = offense_profiles(plays)
-    shown = ["team", "season", "pass_share", "avg_yards"]
+    profiles, shown = offense_profiles(plays), ["team", "season", "pass_share", "avg_yards"]
     total = profiles.count()
     if not total:
-        return profiles.selectExpr(*shown, "0 AS style")
+        return profiles.select(*shown, F.lit(0).alias("style"))
     # K-means draws its seeds by position, so the same rows are always laid out the same way.
+    features = array_to_vector(F.array(*(F.round(trait, 6) for trait in STANDARDIZED)))
     points = storage.checkpoint(
-        VectorAssembler(inputCols=STANDARDIZED, outputCol="features")
-        .transform(profiles.selectExpr(*shown, *(f"round({z}, 6) AS {z}" for z in STANDARDIZED)))
-        .repartition(math.ceil(total / group_rows(plays.sparkSession)), "team", "season")
+        profiles.select(*shown, features.alias("features"))
+        .repartition(partitions_for(plays.sparkSession, total), "team", "season")
         .sortWithinPartitions("team", "season")
     )
     runs = (KMeans(k=styles, seed=seed, tol=0.01).fit(points) for seed in range(RESTARTS))
     best = min(runs, key=lambda model: round(model.summary.trainingCost / total, 6))
     centres = [tuple(centre) for centre in best.clusterCenters()]
-    numbers = ", ".join(str(sorted(centres).index(centre)) for centre in centres)
-    return best.transform(points).selectExpr(*shown, f"array({numbers})[prediction] AS style")
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(points).select(*shown, numbers[F.col("prediction")].alias("style"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named, number, present
-from playlake.functions.football import GAINS_DISTANCE
+from playlake.functions.columns import present, sums
+from playlake.functions.football import gains_distance
 from playlake.operators.copies import latest_plays
 from playlake.sources import storage
 
@@ -19,26 +20,30 @@ def over_expected(plays: DataFrame) -> DataFrame:
     The expectation is the league's logistic curve of maximum likelihood. It is null if there is no
     single such curve.
     """
+    is_attempt = (F.col("down") == 3) & F.col("distance").between(1, 99)
     by_distance = storage.checkpoint(
         latest_plays(
             plays,
-            "offense AS team",
+            F.col("offense").alias("team"),
             "season",
             "distance",
-            f"{GAINS_DISTANCE} AS converted",
-            where=f"down = 3 AND distance BETWEEN 1 AND 99 AND {present('offense', 'yards_gained')}",
+            gains_distance().alias("converted"),
+            where=is_attempt & present("offense", "yards_gained"),
         )
         .groupBy("team", "season", "distance")
-        .agg(*named(attempts="count(*)", conversions="count_if(converted)"))
+        .agg(F.count("*").alias("attempts"), F.count_if("converted").alias("conversions"))
     )
-    totals = named(attempts="sum(attempts)", conversions="sum(conversions)")
+    totals = sums("attempts", "conversions")
     # The likelihood depends on the plays only through these at most 99 rows.
     league = sorted(by_distance.groupBy("distance").agg(*totals).collect())
     curve = fit_curve(*np.array(league, dtype=float).reshape(-1, 3).T)
-    expected = "double(NULL)"
-    if curve is not None:
-        expected = f"sum(attempts / (1 + exp(-({number(curve[0])} + {number(curve[1])} * distance))))"
-    return by_distance.groupBy("team", "season").agg(*totals, *named(expected_conversions=expected))
+    if curve is None:
+        chance = F.lit(None).cast("double")
+    else:
+        intercept, slope = curve
+        chance = 1 / (1 + F.exp(-(intercept + slope * F.col("distance"))))
+    expected = F.sum(F.col("attempts") * chance).alias("expected_conversions")
+    return by_distance.groupBy("team", "season").agg(*totals, expected)
 
 
 def fit_curve(

@@ -2,70 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playlake.functions import football
-from playlake.functions.expressions import clipped, present
+from playlake.functions.columns import clipped
 from playlake.models import HELD_OUT_SEASON
 from playlake.models.linear import LinearModel, as_cells, fit
-from playlake.operators.copies import latest_plays
-from playlake.operators.games import GAME_KEY, game_results
-from playlake.operators.skew import find_crowded, look_up
-from playlake.schemas import PLAY_KEY
+from playlake.operators.copies import crowded_games, latest_plays
+from playlake.operators.games import game_results, home_margin
+from playlake.operators.skew import look_up
+from playlake.schemas import GAME_KEY, PLAY_KEY
 from playlake.sources import storage
 
-# Overtime counts as the last minutes; an unknown time as the middle of its period or of the game.
-_MINUTES_LEFT = f"""CASE
-    WHEN period > 4 THEN 2
-    WHEN period >= 1 THEN 15 * (4 - period) + coalesce({clipped("clock.minutes", 0, 15)}, 7)
-    ELSE 30 END"""
 
-# The state of the game from the offense's side, limited to a finite number of values.
-STATE = f"""struct(
-    int({clipped(football.OFFENSE_LEAD, -50, 50)}) AS lead,
-    {_MINUTES_LEFT} AS minutes_left,
-    {clipped("down", 1, 4)} AS down,
-    {clipped("distance", 1, 20)} AS distance,
-    {clipped("yards_to_goal", 1, 99)} AS yards_to_goal,
-    {clipped("offense_timeouts", 0, 3)} - {clipped("defense_timeouts", 0, 3)} AS timeout_edge,
-    offense = home AS at_home)"""
+def game_state() -> Column:
+    """The state of the game from the offense's side, limited to a finite number of values."""
+    period = F.col("period")
+    # Overtime counts as the last minutes, an unknown time as the middle of its period or game.
+    in_period = F.coalesce(clipped("clock.minutes", 0, 15), F.lit(7))
+    minutes_left = F.when(period > 4, 2).when(period >= 1, 15 * (4 - period) + in_period)
+    timeout_edge = clipped("offense_timeouts", 0, 3) - clipped("defense_timeouts", 0, 3)
+    return F.struct(
+        clipped(football.offense_lead(), -50, 50).cast("int").alias("lead"),
+        minutes_left.otherwise(30).alias("minutes_left"),
+        clipped("down", 1, 4).alias("down"),
+        clipped("distance", 1, 20).alias("distance"),
+        clipped("yards_to_goal", 1, 99).alias("yards_to_goal"),
+        timeout_edge.alias("timeout_edge"),
+        football.offense_is_home().alias("at_home"),
+    )
 
 
-def features(state: str) -> list[str]:
-    """The features of a column shaped like ``STATE``.
+def features(state: Column) -> list[Column]:
+    """The features of a ``game_state``.
 
     The points still to be scored spread like a random walk, so any advantage counts in proportion
     to one over the root of the time left.
     """
-    urgency = f"sqrt(60 / ({state}.minutes_left + 1))"
+    urgency = F.sqrt(60 / (state["minutes_left"] + 1))
+    touchdowns_ahead = state["lead"] / football.TOUCHDOWN_POINTS
     advantages = [
-        f"{state}.lead / 7",
-        "1",
-        f"(50 - {state}.yards_to_goal) / 50",
-        f"({state}.down - 1) / 3",
-        f"({state}.distance - 10) / 10",
-        f"{state}.timeout_edge / 3",
+        touchdowns_ahead,
+        F.lit(1),
+        (50 - state["yards_to_goal"]) / 50,
+        (state["down"] - 1) / 3,
+        (state["distance"] - 10) / 10,
+        state["timeout_edge"] / 3,
     ]
-    home_field = f"(2 * int({state}.at_home) - 1) / {urgency}"
-    return [f"{advantage} * {urgency}" for advantage in advantages] + [f"{state}.lead / 7", home_field]
+    home_field = (2 * state["at_home"].cast("int") - 1) / urgency
+    return [*(advantage * urgency for advantage in advantages), touchdowns_ahead, home_field]
 
 
 def decided_plays(plays: DataFrame) -> DataFrame:
     """The scrimmage plays of games that had a winner, with their ``state`` and ``offense_won``."""
     states = latest_plays(
         plays,
-        *GAME_KEY[1:],
-        f"{STATE} AS state",
-        where=f"""{football.IS_SCRIMMAGE} AND {present("offense_score", "defense_score")}
-            AND offense IN (home, away)""",
+        "season",
+        "week",
+        "home",
+        "away",
+        game_state().alias("state"),
+        where=football.is_scrimmage() & football.has_sided_score(),
+    )
+    winners = (
+        game_results(plays)
+        .where(F.isnotnull("winner"))
+        .select(*GAME_KEY, (home_margin() > 0).alias("home_won"))
+    )
+    offense_won = F.col("state.at_home") == F.col("home_won")
+    return look_up(states, winners, GAME_KEY, crowded_games(plays)).select(
+        *PLAY_KEY, "season", "state", offense_won.alias("offense_won")
     )
-    winners = game_results(plays).where("winner IS NOT NULL")
-    return look_up(
-        states,
-        winners.selectExpr(*GAME_KEY, "winner = home AS home_won"),
-        GAME_KEY,
-        find_crowded(plays.where("game_id IS NOT NULL"), ["game_id"]),
-    ).selectExpr(*PLAY_KEY, "season", "state", "state.at_home = home_won AS offense_won")
 
 
 def fit_win_model(decided: DataFrame) -> LinearModel:
@@ -74,13 +82,15 @@ def fit_win_model(decided: DataFrame) -> LinearModel:
     A game's plays all share one outcome and so tell less than their number suggests; hence the
     strong penalty.
     """
-    return fit(as_cells(decided, ["state"], "offense_won"), features("state"), "binomial", penalty=100)
+    cells = as_cells(decided, ["state"], F.col("offense_won"))
+    return fit(cells, features(F.col("state")), "binomial", penalty=100)
 
 
 def win_probabilities(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFrame:
     """For each play of a season: whether the offense won, and its chance as learned before."""
     decided = storage.checkpoint(decided_plays(plays))
-    chance = fit_win_model(decided.where(f"season < {season:d}")).probability(features("state"))
-    return decided.where(f"season = {season:d}").selectExpr(
-        *PLAY_KEY, "offense_won", f"{chance} AS win_probability"
+    model = fit_win_model(decided.where(F.col("season") < season))
+    chance = model.probability(features(F.col("state")))
+    return decided.where(F.col("season") == season).select(
+        *PLAY_KEY, "offense_won", chance.alias("win_probability")
     )

@@ -1 +1 @@
-"""DataFrame-to-DataFrame operators. They know neither paths nor where their input came from."""
+"""Transformations from DataFrames to DataFrames. They know no paths and store no tables."""

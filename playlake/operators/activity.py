@@ -2,84 +2,111 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named, time_slot
-from playlake.functions.football import IS_BIG_PLAY, IS_IDENTIFIED
+from playlake.functions import football
+from playlake.functions.columns import present, time_slot
+from playlake.operators.copies import crowded_games
+from playlake.operators.skew import Crowded, look_up
 from playlake.schemas import PLAY_KEY
 
 SLIDE_SECONDS = 15 * 60
 SLOTS_PER_WINDOW = 4
 SESSION_GAP_SECONDS = 15 * 60
 
-_IS_TIMED = f"{IS_IDENTIFIED} AND wallclock IS NOT NULL"
-
 
 def play_slots(plays: DataFrame) -> DataFrame:
-    """Each play once per quarter-hour ``slot`` in which a copy times it: did it score, was it big."""
+    """Each play once per quarter-hour ``slot`` that a copy puts it in: did it score, was it big."""
     return (
-        plays.where(_IS_TIMED)
-        .groupBy(*named(slot=time_slot("wallclock", SLIDE_SECONDS)), *PLAY_KEY)
-        .agg(*named(is_scoring="bool_or(scoring)", is_big=f"bool_or({IS_BIG_PLAY})"))
+        plays.where(present(*PLAY_KEY, "wallclock"))
+        .groupBy(time_slot("wallclock", SLIDE_SECONDS).alias("slot"), *PLAY_KEY)
+        .agg(
+            F.bool_or("scoring").alias("is_scoring"),
+            F.bool_or(football.is_big_play()).alias("is_big"),
+        )
     )
 
 
-def in_windows(slots: DataFrame) -> DataFrame:
-    """Each row once per window that covers its slot. A window is named by its ``first_slot``."""
-    return slots.selectExpr(
-        "*", f"explode(sequence(slot - {SLOTS_PER_WINDOW - 1}, slot)) AS first_slot"
-    )
+def windows_over(slots: DataFrame) -> DataFrame:
+    """Each row once per window that covers its ``slot``. A window is named by its ``first_slot``."""
+    slot = F.col("slot")
+    return slots.withColumn("first_slot", F.explode(F.sequence(slot - SLOTS_PER_WINDOW + 1, slot)))
+
+
+def slots_under(windows: DataFrame) -> DataFrame:
+    """Each ``slot`` of each of these windows."""
+    first = F.col("first_slot")
+    return windows.select(F.explode(F.sequence(first, first + SLOTS_PER_WINDOW - 1)).alias("slot"))
 
 
 def window_activity(slots: DataFrame) -> DataFrame:
-    """Distinct games, plays, scoring plays and big plays in hour-long windows, from ``play_slots``."""
-    return (
-        in_windows(slots)
+    """Distinct games, plays, scoring plays and big plays per window, from ``play_slots``.
+
+    ``slots`` is read twice. Plays are shuffled before they are repeated for their windows.
+    """
+    plays = (
+        windows_over(slots.repartition(*PLAY_KEY))
         .groupBy("first_slot", *PLAY_KEY)
-        .agg(*named(is_scoring="bool_or(is_scoring)", is_big="bool_or(is_big)"))
+        .agg(F.bool_or("is_scoring").alias("is_scoring"), F.bool_or("is_big").alias("is_big"))
         .groupBy("first_slot")
         .agg(
-            *named(
-                window_start=f"timestamp_seconds(first_slot * {SLIDE_SECONDS})",
-                window_end=f"timestamp_seconds((first_slot + {SLOTS_PER_WINDOW}) * {SLIDE_SECONDS})",
-                games="count(DISTINCT game_id)",
-                plays="count(*)",
-                scoring_plays="count_if(is_scoring)",
-                big_plays="count_if(is_big)",
-            )
+            F.count("*").alias("plays"),
+            F.count_if("is_scoring").alias("scoring_plays"),
+            F.count_if("is_big").alias("big_plays"),
         )
     )
+    games = (
+        windows_over(slots.select("slot", "game_id").distinct())
+        .groupBy("first_slot")
+        .agg(F.count_distinct("game_id").alias("games"))
+    )
+
+    def start_of(slot: Column) -> Column:
+        return F.timestamp_seconds(slot * SLIDE_SECONDS)
+
+    return games.select(
+        "first_slot",
+        start_of(F.col("first_slot")).alias("window_start"),
+        start_of(F.col("first_slot") + SLOTS_PER_WINDOW).alias("window_end"),
+        "games",
+    ).join(plays, "first_slot")
 
 
 def play_times(plays: DataFrame) -> DataFrame:
-    """Each time that some copy gives a play, once."""
-    return plays.where(_IS_TIMED).select(*PLAY_KEY, "wallclock").distinct()
+    """The key and time of each row that has both."""
+    return plays.where(present(*PLAY_KEY, "wallclock")).select(*PLAY_KEY, "wallclock")
 
 
 def game_sessions(times: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Each game's stretches of play without a pause longer than the gap, from ``play_times``.
+    """Each game's stretches of play without a pause longer than the gap, from ``play_times``."""
+    crowded = crowded_games(times)
+    if crowded is None:
+        sessions = times.groupBy("game_id", F.session_window("wallclock", f"{gap_seconds} seconds"))
+    else:
+        sessions = _number_sessions(times, gap_seconds, crowded).groupBy("game_id", "session_no")
+    return sessions.agg(
+        F.min("wallclock").alias("first_play_at"),
+        F.max("wallclock").alias("last_play_at"),
+        F.count_distinct("play_id").alias("plays"),
+    ).select("game_id", "first_play_at", "last_play_at", "plays")
+
+
+def _number_sessions(times: DataFrame, gap_seconds: int, crowded: Crowded) -> DataFrame:
+    """Add a ``session_no`` without bringing a game's rows together, as ``session_window`` would.
 
     Times within one slot of the gap's length always share a session, so only slots are put in
-    order: a game has some fifteen of them, however many rows it has. ``times`` is read twice.
+    order: a game has some fifteen of them, however many rows it has.
     """
-    slotted = times.selectExpr("*", f"{time_slot('wallclock', gap_seconds)} AS slot")
-    by_slot = "OVER (PARTITION BY game_id ORDER BY slot)"
-    pause = f"unix_micros(first_at) - lag(unix_micros(last_at)) {by_slot}"
-    sessions = (
-        slotted.groupBy("game_id", "slot")
-        .agg(*named(first_at="min(wallclock)", last_at="max(wallclock)"))
-        .selectExpr("*", f"{pause} > {gap_seconds * 1_000_000:d}L AS follows_pause")
-        .selectExpr("game_id", "slot", f"count_if(follows_pause) {by_slot} AS session_no")
-    )
-    return (
-        slotted.join(sessions, ["game_id", "slot"])
-        .groupBy("game_id", "session_no")
-        .agg(
-            *named(
-                first_play_at="min(wallclock)",
-                last_play_at="max(wallclock)",
-                plays="count(DISTINCT play_id)",
-            )
-        )
-        .drop("session_no")
+    game_slot = ["game_id", "slot"]
+    slotted = times.withColumn("slot", time_slot("wallclock", gap_seconds))
+    micros = F.unix_micros("wallclock")
+    by_slot = Window.partitionBy("game_id").orderBy("slot")
+    pause = F.col("first_micros") - F.lag("last_micros").over(by_slot)
+    numbers = (
+        slotted.groupBy(*game_slot)
+        .agg(F.min(micros).alias("first_micros"), F.max(micros).alias("last_micros"))
+        .withColumn("follows_pause", pause > gap_seconds * 1_000_000)
+        .select(*game_slot, F.count_if("follows_pause").over(by_slot).alias("session_no"))
     )
+    return look_up(slotted.distinct(), numbers, game_slot, crowded)

@@ -1,4 +1,4 @@
-"""Copies of a play.
+"""Choosing one copy of each play.
 
 A pull holds both sides' plays, so a game between two pulled teams arrives twice, and the source
 revises plays afterwards. ``(game_id, play_id)`` names a play; of its copies, the one with the
@@ -9,68 +9,76 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named, time_slot
-from playlake.functions.football import IS_IDENTIFIED
+from playlake.functions.football import is_identified
 from playlake.operators.sequences import Sequences
-from playlake.operators.skew import find_crowded
+from playlake.operators.skew import Crowded, colocate, find_crowded
 from playlake.schemas import PLAY_KEY, PROCESSED, SOURCE_COLUMNS
 
-MATCH_WITHIN_SECONDS = 14 * 24 * 3600
 
-_CONTENT = [column for column in SOURCE_COLUMNS if column not in PLAY_KEY]
+def crowded_games(plays: DataFrame) -> Crowded | None:
+    """The game ids with too many rows for one task, if there are any."""
+    return find_crowded(plays.where(F.isnotnull("game_id")), ["game_id"])
 
 
-def _fingerprint(seed: int) -> str:
-    """64 bits over a copy's content. The hash skips nulls, so where they stand is hashed too."""
-    values = [*_CONTENT, "clock.minutes", "clock.seconds"]
-    return f"xxhash64({seed}, {', '.join(f'isnull({value}), {value}' for value in values)})"
+def content_hash(seed: int = 0) -> Column:
+    """64 bits over a copy's source fields. The hash skips nulls, so their places are hashed too."""
+    fields = [*SOURCE_COLUMNS, "clock.minutes", "clock.seconds"]
+    return F.xxhash64(F.lit(seed), *fields, *map(F.isnull, fields))
 
 
-# Copies are compared by 128 bits of their content, which spares shuffling the content itself.
-_FINGERPRINT = (f"{_fingerprint(1)} AS print_a", f"{_fingerprint(2)} AS print_b")
-
-
-def latest_plays(plays: DataFrame, *columns: str, where: str = "true") -> DataFrame:
-    """The key and the select expressions ``columns`` of each play whose newest copy meets ``where``.
+def latest_plays(plays: DataFrame, *columns: Column | str, where: Column) -> DataFrame:
+    """The key and ``columns`` of each play whose newest copy meets the condition ``where``.
 
     An older copy never stands in for a newest one that fails the condition. Both the condition and
-    the columns are evaluated at the scan, and each task keeps one copy per play, so the shuffle
-    carries only what the caller needs, however often a play is repeated.
+    the columns are evaluated at the scan, so the shuffle carries only what the caller needs. Unless
+    a game is crowded, the result is partitioned by game and later steps within a game are free.
 
     The processed table has no record ids; there the copy is chosen by its content, repeatably.
     """
-    newness = "record_id" if "record_id" in plays.columns else _fingerprint(1)
-    wanted = f"if({where}, struct({', '.join(columns)}), NULL)"
-    return (
-        plays.where(IS_IDENTIFIED)
-        .selectExpr(*PLAY_KEY, f"{newness} AS newness", f"{wanted} AS copy")
-        .groupBy(*PLAY_KEY)
-        .agg(*named(copy="max_by(copy, newness)"))
-        .where("copy IS NOT NULL")
-        .selectExpr(*PLAY_KEY, "copy.*")
-    )
+    return _latest(plays, columns, where, crowded_games(plays))
 
 
 def play_sequences(
-    plays: DataFrame, *columns: str, where: str, within: Sequence[str], order: Sequence[str]
+    plays: DataFrame,
+    *columns: Column | str,
+    where: Column,
+    within: Sequence[str],
+    order: Sequence[str],
 ) -> Sequences:
     """``latest_plays``, grouped by game and the columns ``within`` and put in order."""
-    crowded = find_crowded(plays.where("game_id IS NOT NULL"), ["game_id"])
-    rows = latest_plays(plays, *columns, where=where)
+    crowded = crowded_games(plays)
+    rows = _latest(plays, columns, where, crowded)
     return Sequences.of(rows, ["game_id", *within], [*order, "play_id"], crowded)
 
 
+def _latest(
+    plays: DataFrame, columns: Sequence[Column | str], where: Column, crowded: Crowded | None
+) -> DataFrame:
+    newness = F.col("record_id") if "record_id" in plays.columns else content_hash()
+    copies = plays.where(is_identified()).select(
+        *PLAY_KEY, newness.alias("newness"), F.when(where, F.struct(*columns)).alias("copy")
+    )
+    return (
+        colocate(copies, ["game_id"], crowded)
+        .groupBy(*PLAY_KEY)
+        .agg(F.max_by("copy", "newness").alias("copy"))
+        .where(F.isnotnull("copy"))
+        .select(*PLAY_KEY, "copy.*")
+    )
+
+
 def deduplicate(plays: DataFrame) -> DataFrame:
-    """The newest copy of each play, whole, with the number of its ``copies``."""
-    carried = ", ".join(column for column in PROCESSED if column not in PLAY_KEY)
+    """The newest copy of each play with all its columns, and the number of its ``copies``."""
+    rest = F.struct(*(column for column in plays.columns if column not in PLAY_KEY))
     return (
-        plays.where(IS_IDENTIFIED)
+        plays.where(is_identified())
         .groupBy(*PLAY_KEY)
-        .agg(*named(copy=f"max_by(struct(record_id, {carried}), record_id)", copies="count(*)"))
-        .selectExpr(*PLAY_KEY, "copy.*", "copies")
-        .selectExpr("record_id", *PROCESSED, "copies")
+        .agg(F.max_by(rest, "record_id").alias("copy"), F.count("*").alias("copies"))
+        .select(*PLAY_KEY, "copy.*", "copies")
+        .select(*plays.columns, "copies")
     )
 
 
@@ -80,137 +88,13 @@ def latest_landed(converted: DataFrame) -> DataFrame:
     These have no record id yet: the later file wins, then the greater key, then the later element.
     All rows that lack an id end up as one row, so that the caller can count them.
     """
-    columns = ", ".join([*PROCESSED, "landed_at"])
-    newest = f"max_by(struct({columns}), struct(landed_at, object_key, element_no))"
+    play = [F.when(is_identified(), F.col(key)).alias(key) for key in PLAY_KEY]
+    newness = F.struct("landed_at", "object_key", "element_no")
     return (
-        converted.groupBy(*named(**{key: f"if({IS_IDENTIFIED}, {key}, NULL)" for key in PLAY_KEY}))
-        .agg(*named(copy=newest, copies="count(*)"))
-        .select("copy.*", "copies")
-    )
-
-
-def double_pull_audit(plays: DataFrame) -> DataFrame:
-    """Per game: how far copies inflate it, and how many plays some pull lacks or tells differently."""
-    by_pull = (
-        plays.where(IS_IDENTIFIED)
-        .selectExpr(*PLAY_KEY, "pulled_team", *_FINGERPRINT)
-        .groupBy(*PLAY_KEY)
+        converted.groupBy(*play)
         .agg(
-            *named(
-                copies="count(*)",
-                seen_in="count(DISTINCT pulled_team)",
-                differs="min(print_a) <> max(print_a) OR min(print_b) <> max(print_b)",
-            )
-        )
-        .groupBy("game_id", "seen_in")
-        .agg(*named(copies="sum(copies)", plays="count(*)", differing="count_if(differs)"))
-    )
-    pulls = plays.where(IS_IDENTIFIED).groupBy("game_id").agg(*named(pulls="count(DISTINCT pulled_team)"))
-    return (
-        by_pull.join(pulls, "game_id")
-        .groupBy("game_id", "pulls")
-        .agg(
-            *named(
-                row_count="sum(copies)",
-                distinct_plays="sum(plays)",
-                inflation="sum(copies) / sum(plays)",
-                partial_plays="sum(if(seen_in < pulls, plays, 0))",
-                conflicting_plays="sum(differing)",
-            )
-        )
-    )
-
-
-def revision_history(plays: DataFrame) -> DataFrame:
-    """Each version of each play, with the time span in which it was current and its ``copies``.
-
-    A version starts wherever a record differs from the one before it, also when it returns to
-    earlier values.
-    """
-    identified = plays.where(IS_IDENTIFIED)
-    records = identified.selectExpr(
-        *PLAY_KEY, "record_id", "yards_gained", "ppa", "landed_at", *_FINGERPRINT
-    )
-    crowded = find_crowded(plays.where("game_id IS NOT NULL"), ["game_id"])
-    if crowded is None:
-        # No play can be crowded either, so one shuffle by play serves every step below.
-        records = records.repartition(*PLAY_KEY)
-    content = "struct(print_a, print_b)"
-    starts, ends = f"NOT earlier <=> {content}", f"NOT later <=> {content}"
-    # Only the first and the last record of each version are needed to describe it.
-    last_record = f"if({ends}, record_no, next.record_no)"
-    next_version = f"if({ends}, next, after_next)"
-    return (
-        Sequences.of(records.distinct(), PLAY_KEY, ["record_id"], crowded)
-        .neighbours(content, earlier=-1, later=1)
-        .running(record_no="1", version_no=f"int({starts})")
-        .where(f"{starts} OR {ends}")
-        .neighbours("struct(record_no, landed_at)", next=1, after_next=2)
-        .rows()
-        .where(starts)
-        .selectExpr(
-            *PLAY_KEY,
-            "int(version_no) AS version_no",
-            "yards_gained",
-            "ppa",
-            "landed_at AS valid_from",
-            f"{next_version}.landed_at AS valid_to",
-            f"{last_record} - record_no + 1 AS copies",
-        )
-    )
-
-
-def side_copies(plays: DataFrame) -> DataFrame:
-    """The records from the home or away team's own pull, with what they say of their play."""
-    return plays.where(f"{IS_IDENTIFIED} AND (pulled_team = home OR pulled_team = away)").selectExpr(
-        *PLAY_KEY,
-        "record_id",
-        "landed_at",
-        "pulled_team <=> home AS from_home",
-        "pulled_team <=> away AS from_away",
-        "yards_gained",
-        "ppa",
-    )
-
-
-def disagreements(
-    home_copies: DataFrame, away_copies: DataFrame, within_seconds: int = MATCH_WITHIN_SECONDS
-) -> DataFrame:
-    """Pairs of a home and an away copy of a play that landed close together and differ.
-
-    Both inputs are distinct ``side_copies``. Copies that agree are never paired: a home copy first meets
-    the distinct readings that the away pulls gave around that time, and only a differing reading
-    is expanded to the records behind it.
-    """
-
-    def side(copies: DataFrame, name: str) -> DataFrame:
-        return copies.where(f"from_{name}").selectExpr(
-            *PLAY_KEY,
-            f"record_id AS {name}_record_id",
-            f"unix_micros(landed_at) AS {name}_micros",
-            f"{time_slot('landed_at', within_seconds)} AS {name}_slot",
-            f"struct(yards_gained, ppa) AS {name}_reading",
-        )
-
-    home, away = side(home_copies, "home"), side(away_copies, "away")
-    away_reading = [*PLAY_KEY, "away_slot", "away_reading"]
-    readings = (
-        away.select(*away_reading)
-        .distinct()
-        .selectExpr("*", "explode(sequence(away_slot - 1, away_slot + 1)) AS home_slot")
-    )
-    return (
-        home.join(readings, [*PLAY_KEY, "home_slot"])
-        .where("home_reading <> away_reading")
-        .join(away, away_reading)
-        .where(f"abs(home_micros - away_micros) <= {within_seconds * 1_000_000:d}L")
-        .selectExpr(
-            "home_record_id",
-            "away_record_id",
-            *PLAY_KEY,
-            "home_reading.yards_gained AS home_yards",
-            "away_reading.yards_gained AS away_yards",
-            "home_reading.ppa AS home_ppa",
-            "away_reading.ppa AS away_ppa",
+            F.max_by(F.struct(*PROCESSED, "landed_at"), newness).alias("copy"),
+            F.count("*").alias("copies"),
         )
+        .select("copy.*", "copies")
     )

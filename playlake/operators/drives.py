@@ -3,47 +3,60 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from playlake.frames import small_table
 from playlake.functions import football
-from playlake.functions.expressions import named, present
+from playlake.functions.columns import aliased, present, share
 from playlake.operators.copies import latest_plays, play_sequences
 from playlake.operators.order_stats import mark_middle, median
 from playlake.sources import storage
-from playlake.sources.lake import small_table
 
 RED_ZONE_YARDS = 20
 LONGEST_INTERVAL_SECONDS = 60
 LONGEST_SEQUENCE = 4
 
+SCORING_CHAIN = {
+    "down": "int",
+    "distance_band": "string",
+    "zone": "int",
+    "plays": "bigint",
+    "score_probability": "double",
+}
+
 
 def drive_summaries(plays: DataFrame) -> DataFrame:
     """One row per drive: who had the ball, where it started, how far it went and how it ended."""
+    start = F.struct(
+        "season",
+        F.col("offense").alias("team"),
+        F.col("period").alias("start_period"),
+        F.col("yards_to_goal").alias("start_yards_to_goal"),
+    )
     rows = latest_plays(
         plays,
         "drive_id",
         "play_number",
-        """struct(
-            season, offense AS team, period AS start_period, yards_to_goal AS start_yards_to_goal
-        ) AS start""",
         "play_type",
-        f"{football.YARDS_OR_ZERO} AS yards",
-        f"{football.GAINS_DISTANCE} AS is_first_down",
         "scoring",
-        where=f"drive_id IS NOT NULL AND {football.IS_SCRIMMAGE}",
+        start.alias("start"),
+        football.yards_or_zero().alias("yards"),
+        football.gains_distance().alias("is_first_down"),
+        where=F.isnotnull("drive_id") & football.is_scrimmage(),
     )
-    place = "struct(play_number, play_id)"
+    place = F.struct("play_number", "play_id")
     measures = {
-        "last_play_type": f"max_by(play_type, {place})",
-        "plays": "count(*)",
-        "yards": "sum(yards)",
-        "first_downs": "count_if(is_first_down)",
-        "scored": "count_if(scoring) > 0",
+        "last_play_type": F.max_by("play_type", place),
+        "plays": F.count("*"),
+        "yards": F.sum("yards"),
+        "first_downs": F.count_if("is_first_down"),
+        "scored": F.count_if("scoring") > 0,
     }
     return (
         rows.groupBy("game_id", "drive_id")
-        .agg(*named(start=f"min_by(start, {place})", **measures))
-        .selectExpr("game_id", "drive_id", "start.*", *measures)
+        .agg(F.min_by("start", place).alias("start"), *aliased(measures))
+        .select("game_id", "drive_id", "start.*", *measures)
     )
 
 
@@ -53,98 +66,100 @@ def red_zone_efficiency(plays: DataFrame) -> DataFrame:
         latest_plays(
             plays,
             "drive_id",
-            "offense AS team",
+            F.col("offense").alias("team"),
             "season",
-            f"yards_to_goal BETWEEN 1 AND {RED_ZONE_YARDS} AS in_red_zone",
-            f"{football.POINTS_FOR_DRIVE} AS points",
-            where=f"{present('drive_id', 'offense')} AND {football.IS_SCRIMMAGE}",
+            F.col("yards_to_goal").between(1, RED_ZONE_YARDS).alias("in_red_zone"),
+            football.drive_points().alias("points"),
+            where=present("drive_id", "offense") & football.is_scrimmage(),
         )
         .where("in_red_zone OR points > 0")
         .groupBy("game_id", "drive_id", "team", "season")
-        .agg(*named(is_trip="bool_or(in_red_zone)", points="max(points)"))
+        .agg(F.bool_or("in_red_zone").alias("is_trip"), F.max("points").alias("points"))
         .where("is_trip")
     )
-    touchdowns = f"count_if(points = {football.TOUCHDOWN_POINTS})"
+    is_touchdown = F.col("points") == football.TOUCHDOWN_POINTS
+    is_field_goal = F.col("points") == football.FIELD_GOAL_POINTS
     return trips.groupBy("team", "season").agg(
-        *named(
-            trips="count(*)",
-            touchdowns=touchdowns,
-            field_goals=f"count_if(points = {football.FIELD_GOAL_POINTS})",
-            touchdown_rate=f"{touchdowns} / count(*)",
-            score_rate="count_if(points > 0) / count(*)",
-        )
+        F.count("*").alias("trips"),
+        F.count_if(is_touchdown).alias("touchdowns"),
+        F.count_if(is_field_goal).alias("field_goals"),
+        share(is_touchdown).alias("touchdown_rate"),
+        share(is_touchdown | is_field_goal).alias("score_rate"),
     )
 
 
 def offensive_tempo(plays: DataFrame) -> DataFrame:
     """Per offense and season: the game-clock seconds between consecutive plays of its drives."""
-    seconds = "before.seconds_left - seconds_left"
+    drives = play_sequences(
+        plays,
+        "drive_id",
+        "season",
+        F.col("offense").alias("team"),
+        F.col("play_number").cast("bigint").alias("play_number"),
+        "period",
+        football.seconds_left_in_period().alias("seconds_left"),
+        where=present("drive_id", "play_number", "offense") & football.is_scrimmage(),
+        within=["drive_id", "season", "team"],
+        order=["play_number"],
+    )
     lengths = (
-        play_sequences(
-            plays,
-            "drive_id",
-            "season",
-            "offense AS team",
-            "play_number",
-            "period",
-            f"{football.SECONDS_LEFT_IN_PERIOD} AS seconds_left",
-            where=f"{present('drive_id', 'play_number', 'offense')} AND {football.IS_SCRIMMAGE}",
-            within=["drive_id", "season", "team"],
-            order=["play_number"],
-        )
-        .neighbours("struct(play_number, period, seconds_left)", before=-1)
+        drives.neighbours(F.struct("play_number", "period", "seconds_left"), before=-1)
         .rows()
-        .where("play_number = before.play_number + 1L AND period = before.period")
-        .where(f"{seconds} BETWEEN 1 AND {LONGEST_INTERVAL_SECONDS}")
-        .groupBy("team", "season", *named(seconds=seconds))
+        .where("play_number = before.play_number + 1 AND period = before.period")
+        .withColumn("seconds", F.col("before.seconds_left") - F.col("seconds_left"))
+        .where(F.col("seconds").between(1, LONGEST_INTERVAL_SECONDS))
+        .groupBy("team", "season", "seconds")
         .count()
     )
     return (
         mark_middle(lengths, ["team", "season"], "seconds", "count")
         .groupBy("team", "season")
         .agg(
-            *named(
-                intervals="sum(count)",
-                avg_seconds="sum(seconds * count) / sum(count)",
-                median_seconds=median("seconds"),
-            )
+            F.sum("count").alias("intervals"),
+            (F.sum(F.col("seconds") * F.col("count")) / F.sum("count")).alias("avg_seconds"),
+            median("seconds").alias("median_seconds"),
         )
     )
 
 
 def frequent_sequences(plays: DataFrame, min_percent: int = 1) -> DataFrame:
     """Runs of two to four play types found in at least ``min_percent`` percent of all drives."""
+    drives = play_sequences(
+        plays,
+        "drive_id",
+        "play_number",
+        "play_type",
+        "scoring",
+        where=present("drive_id", "play_number", "play_type") & football.is_scrimmage(),
+        within=["drive_id"],
+        order=["play_number"],
+    )
     following = {f"type_{offset}": offset for offset in range(1, LONGEST_SEQUENCE)}
-    ahead = f"array_compact(array(play_type, {', '.join(following)}))"
-    # The empty run stands for the drive itself: it counts all drives and carries their scoring.
-    runs = "transform(ahead, (_, index) -> slice(ahead, 1, if(index = 0, 0, index + 1)))"
-    drive = ["game_id", "drive_id"]
+    types = ["play_type", *following]
+    runs = [
+        F.when(F.isnotnull(last), F.array(*types[: offset + 1]))
+        for last, offset in following.items()
+    ]
+    # Every drive holds the empty run, so its row tells the number of all drives.
     in_drives = (
-        play_sequences(
-            plays,
-            "drive_id",
-            "play_number",
-            "play_type",
-            "scoring",
-            where=f"{present('drive_id', 'play_number', 'play_type')} AND {football.IS_SCRIMMAGE}",
-            within=["drive_id"],
-            order=["play_number"],
-        )
-        .neighbours("play_type", **following)
-        .totals(scores="int(scoring IS TRUE)")
+        drives.neighbours("play_type", **following)
+        .totals(scores=F.zeroifnull(F.col("scoring").cast("int")))
         .rows()
-        .selectExpr(*drive, "scores > 0 AS scored", f"{ahead} AS ahead")
-        .selectExpr(*drive, "scored", f"explode({runs}) AS play_types")
-        .groupBy(*drive, "scored", "play_types")
+        .withColumn("play_types", F.explode(F.array(F.array(), *runs)))
+        .where(F.isnotnull("play_types"))
+        .groupBy("game_id", "drive_id", "scores", "play_types")
         .count()
     )
     counted, found = storage.checkpoint_with_totals(
         in_drives.groupBy("play_types").agg(
-            *named(drives="count(*)", occurrences="sum(count)", scoring_share="avg(int(scored))")
+            F.count("*").alias("drives"),
+            F.sum("count").alias("occurrences"),
+            share(F.col("scores") > 0).alias("scoring_share"),
         ),
-        drives="coalesce(max(drives), 0)",
+        all_drives=F.zeroifnull(F.max("drives")),
     )
-    return counted.where(f"size(play_types) > 0 AND 100 * drives >= {min_percent * found['drives']}")
+    is_frequent = F.col("drives") * 100 >= min_percent * found["all_drives"]
+    return counted.where((F.size("play_types") > 0) & is_frequent)
 
 
 def scoring_chain(plays: DataFrame) -> DataFrame:
@@ -153,25 +168,29 @@ def scoring_chain(plays: DataFrame) -> DataFrame:
     Drives are read as an absorbing Markov chain. Spark counts the transitions; as there are at
     most 4 x 4 x 10 states, their equations are solved exactly in one small linear system.
     """
-    state = f"struct(down, {football.DISTANCE_BAND} AS distance_band, {football.FIELD_ZONE} AS zone)"
-    on_field = "down BETWEEN 1 AND 4 AND distance >= 1 AND yards_to_goal BETWEEN 1 AND 99"
+    state = F.struct("down", football.distance_band(), football.field_zone())
+    is_regular = football.has_regular_down() & (F.col("distance") >= 1) & football.is_on_field()
     transitions = (
         play_sequences(
             plays,
             "drive_id",
             "play_number",
-            f"{state} AS state",
             "scoring",
-            where=f"{present('drive_id', 'play_number')} AND {on_field}",
+            state.alias("state"),
+            where=present("drive_id", "play_number") & is_regular,
             within=["drive_id"],
             order=["play_number"],
         )
         .neighbours("state", next_state=1)
         .rows()
         .groupBy("state", "next_state")
-        .agg(*named(plays="count(*)", scores="count_if(scoring)"))
-        .collect()
+        .agg(F.count("*").alias("plays"), F.count_if("scoring").alias("scores"))
     )
+    return small_table(plays.sparkSession, _solve_chain(transitions.collect()), SCORING_CHAIN)
+
+
+def _solve_chain(transitions: list[Row]) -> list[tuple]:
+    """Each state's fields, followed by its number of plays and its chance of ending in a score."""
     states = sorted({tuple(row.state) for row in transitions})
     index = {state: position for position, state in enumerate(states)}
     visits, scores = np.zeros(len(states)), np.zeros(len(states))
@@ -183,8 +202,4 @@ def scoring_chain(plays: DataFrame) -> DataFrame:
         else:
             moves[index[row.state], index[row.next_state]] += row.plays
     chances = np.linalg.solve(np.diag(visits) - moves, scores).clip(0, 1)
-    return small_table(
-        plays.sparkSession,
-        [(*state, int(visits[i]), float(chances[i])) for state, i in index.items()],
-        "down int, distance_band string, zone int, plays bigint, score_probability double",
-    )
+    return [(*state, int(visits[at]), float(chances[at])) for state, at in index.items()]

@@ -5,25 +5,29 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playlake.functions import football
-from playlake.functions.expressions import named, one_of
 from playlake.functions.rounding import rounded_mean, rounded_ratio
 from playlake.operators.copies import latest_plays
-from playlake.schemas import TEAM_GAME_KEY
-
-_PLAY_FACTS = (
-    "season",
-    "week",
-    "offense AS team",
-    "defense AS opponent",
-    "home = offense AS is_home",
-    "yards_gained",
-    "ppa",
-    "scoring",
-    "down",
-    "distance",
-)
+from playlake.schemas import TEAM_GAME_KEY, TEAM_GAME_STATS
+
+# Each count of a team-game, with the tag of the plays that it counts.
+_COUNTS = {
+    "successes": "is_success",
+    "third_down_attempts": "is_third_down",
+    "third_down_conv": "is_third_down_conversion",
+    "big_plays": "is_big_play",
+    "scoring_plays": "scoring",
+}
+
+# Each rate of a team-game, with its numerator and denominator.
+_RATES = {
+    "yards_per_play": ("total_yards", "plays"),
+    "success_rate": ("successes", "plays"),
+    "third_down_pct": ("third_down_conv", "third_down_attempts"),
+    "big_play_pct": ("big_plays", "plays"),
+}
 
 
 def tag_scrimmage_plays(
@@ -39,21 +43,27 @@ def tag_scrimmage_plays(
     play stays null. ``deduplicate`` keeps only the newest copy of each play; ``exclude_types``
     leaves out play types such as kicks, which often carry a down too.
     """
-    kept = football.IS_SCRIMMAGE
+    kept = football.is_scrimmage()
     if exclude_types:
-        kept += f" AND ({one_of('play_type', exclude_types)}) IS NOT TRUE"
+        kept &= F.isnull("play_type") | ~football.has_type(*exclude_types)
+    sides = (
+        F.col("offense").alias("team"),
+        F.col("defense").alias("opponent"),
+        football.offense_is_home().alias("is_home"),
+    )
+    facts = ("season", "week", *sides, "yards_gained", "ppa", "scoring", "down", "distance")
     if deduplicate:
-        facts = latest_plays(plays, *_PLAY_FACTS, where=kept).drop("play_id")
+        rows = latest_plays(plays, *facts, where=kept).drop("play_id")
     else:
-        facts = plays.where(kept).selectExpr("game_id", *_PLAY_FACTS)
-    return facts.select(
-        "*",
-        *named(
-            is_success=football.IS_SUCCESS,
-            is_third_down="down = 3",
-            is_third_down_conversion=f"down = 3 AND {football.GAINS_DISTANCE}",
-            is_big_play=f"yards_gained >= {big_play_yards:d}",
-        ),
+        rows = plays.where(kept).select("game_id", *facts)
+    on_third_down = F.col("down") == 3
+    return rows.withColumns(
+        {
+            "is_success": football.is_success(),
+            "is_third_down": on_third_down,
+            "is_third_down_conversion": on_third_down & football.gains_distance(),
+            "is_big_play": football.is_big_play(big_play_yards),
+        }
     )
 
 
@@ -61,30 +71,19 @@ def summarize_team_games(tagged: DataFrame) -> DataFrame:
     """One row per game and offense from tagged plays, in a batch or on a stream.
 
     A count is null if its tag is null on every play. Plays with unknown yards stay in the
-    denominators.
+    denominators. Rates are fractions with three places; the mean ppa has four.
     """
-
-    def tally(tag: str) -> str:
-        return f"sum(int({tag}))"
-
-    def per_play(total: str) -> str:
-        return rounded_ratio(total, "count(*)", 3)
-
-    attempts, conversions = tally("is_third_down"), tally("is_third_down_conversion")
-    return tagged.groupBy(*TEAM_GAME_KEY).agg(
-        *named(
-            plays="count(*)",
-            total_yards="sum(yards_gained)",
-            yards_per_play=per_play("sum(yards_gained)"),
-            success_rate=per_play(tally("is_success")),
-            third_down_attempts=attempts,
-            third_down_conv=conversions,
-            third_down_pct=rounded_ratio(conversions, attempts, 3),
-            big_plays=tally("is_big_play"),
-            big_play_pct=per_play(tally("is_big_play")),
-            scoring_plays=tally("scoring"),
-            avg_ppa=rounded_mean("ppa", 4),
+    counts = [F.sum(F.col(tag).cast("int")).alias(name) for name, tag in _COUNTS.items()]
+    return (
+        tagged.groupBy(*TEAM_GAME_KEY)
+        .agg(
+            F.count("*").alias("plays"),
+            F.sum("yards_gained").alias("total_yards"),
+            *counts,
+            rounded_mean("ppa", 4).alias("avg_ppa"),
         )
+        .withColumns({name: rounded_ratio(*parts, places=3) for name, parts in _RATES.items()})
+        .select(*TEAM_GAME_STATS)
     )
 
 
@@ -109,4 +108,4 @@ def team_game_stats(
     stats = summarize_team_games(tagged)
     if teams is None:
         return stats
-    return stats.join(teams.select("team").distinct(), "team", "left_semi").selectExpr(*stats.columns)
+    return stats.join(teams.select("team").distinct(), "team").select(*TEAM_GAME_STATS)

@@ -1,219 +1,193 @@
-"""Games: results, standings, match-ups and the course of the score."""
+"""Games: results, match-ups and the course of the score."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from playlake.functions import football
-from playlake.functions.expressions import named, present
+from playlake.functions.columns import aliased, present
 from playlake.operators.copies import latest_plays, play_sequences
-from playlake.operators.order_stats import with_rank
-from playlake.operators.sequences import Sequences
-from playlake.operators.skew import find_crowded
-from playlake.sources import storage
+from playlake.schemas import GAME_KEY
 
-GAME_KEY = ("game_id", "season", "week", "home", "away")
 
-# Each metric is the mean of this value over an offense's scrimmage plays.
-MARGIN_METRICS = {
-    "yards_per_play": "yards_gained",
-    "big_play_pct": f"int({football.IS_BIG_PLAY})",
-    "third_down_pct": f"if(down = 3, int({football.GAINS_DISTANCE}), NULL)",
-    "avg_ppa": "ppa",
-}
-
-
-def game_results(plays: DataFrame, **measures: str) -> DataFrame:
+def game_results(plays: DataFrame, **measures: Column) -> DataFrame:
     """One row per game with its final score, its winner (null for a tie) and further aggregates.
 
     A side's points are the greatest score that any row gives it, so copies and scores that drop
     to 0 do no harm. A game is left out if a side has no score at all.
     """
 
-    def points(side: str) -> str:
-        as_offense = f"if(offense = {side}, offense_score, NULL)"
-        as_defense = f"if(defense = {side}, defense_score, NULL)"
-        return f"max(greatest({as_offense}, {as_defense}))"
+    def points(side: str) -> Column:
+        as_offense = F.when(F.col("offense") == F.col(side), F.col("offense_score"))
+        as_defense = F.when(F.col("defense") == F.col(side), F.col("defense_score"))
+        return F.max(F.greatest(as_offense, as_defense))
 
     home, away = points("home"), points("away")
     return (
-        plays.where(f"{present(*GAME_KEY)} AND home <> away")
+        plays.where(present(*GAME_KEY) & (F.col("home") != F.col("away")))
         .groupBy(*GAME_KEY)
         .agg(
-            *named(
-                home_points=home,
-                away_points=away,
-                winner=f"CASE WHEN {home} > {away} THEN home WHEN {home} < {away} THEN away END",
-                overtime="count_if(period > 4) > 0",
-                **measures,
-            )
+            home.alias("home_points"),
+            away.alias("away_points"),
+            F.when(home > away, F.col("home")).when(home < away, F.col("away")).alias("winner"),
+            (F.count_if(F.col("period") > 4) > 0).alias("overtime"),
+            *aliased(measures),
         )
         .where(present("home_points", "away_points"))
     )
 
 
-def home_edge(value: str) -> str:
-    """Aggregate over a game: the home offense's mean of a value minus the away offense's."""
-    return " - ".join(
-        f"avg(if({football.IS_SCRIMMAGE} AND offense = {side}, {value}, NULL))"
-        for side in ("home", "away")
-    )
+def game_sides(games: DataFrame) -> DataFrame:
+    """Each of the ``game_results`` twice, as seen by either ``team``.
 
+    Adds the team's ``opponent``, ``points_for`` and ``points_against``, and if it ``won`` or
+    ``lost``.
+    """
 
-def game_sides(games: DataFrame) -> DataFrame:
-    """Each game twice: as seen by either ``team``, with its ``opponent`` and the points of both."""
-    return games.selectExpr(
-        "*",
-        """stack(2, home, away, home_points, away_points, away, home, away_points, home_points)
-            AS (team, opponent, points_for, points_against)""",
-    )
+    def seen_by(side: str, other: str) -> Column:
+        points_for, points_against = F.col(f"{side}_points"), F.col(f"{other}_points")
+        return F.struct(
+            F.col(side).alias("team"),
+            F.col(other).alias("opponent"),
+            points_for.alias("points_for"),
+            points_against.alias("points_against"),
+            (points_for > points_against).alias("won"),
+            (points_for < points_against).alias("lost"),
+        )
 
+    return games.select("*", F.inline(F.array(seen_by("home", "away"), seen_by("away", "home"))))
 
-def conference_standings(games: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each conference team's season: record, points, longest winning streak and place.
 
-    Places go by conference wins, then fewest conference losses, then all wins.
-    """
+def home_margin() -> Column:
+    """The points by which the home side won one of the ``game_results``; negative if it lost."""
+    return F.col("home_points").cast("bigint") - F.col("away_points")
 
-    def conferences(side: str) -> DataFrame:
-        return teams.selectExpr(f"team AS {side}", f"conference AS {side}_conference")
-
-    placed = games.join(conferences("home"), "home", "left").join(conferences("away"), "away", "left")
-    sides = storage.checkpoint(
-        game_sides(placed)
-        .selectExpr(
-            *GAME_KEY,
-            "team",
-            "if(team = home, home_conference, away_conference) AS conference",
-            "home_conference <=> away_conference AS in_conference",
-            "points_for",
-            "points_against",
-            "points_for > points_against AS won",
-            "points_for < points_against AS lost",
-        )
-        .where("conference IS NOT NULL")
-    )
-    totals = {
-        "wins": "count_if(won)",
-        "losses": "count_if(lost)",
-        "ties": "count_if(NOT won AND NOT lost)",
-        "points_for": "sum(points_for)",
-        "points_against": "sum(points_against)",
-        "conference_wins": "count_if(won AND in_conference)",
-        "conference_losses": "count_if(lost AND in_conference)",
-    }
-    team_season = ["season", "team"]
-    order = ["week", "game_id", "home", "away"]
-    records = (
-        Sequences.of(sides, team_season, order, find_crowded(sides, team_season))
-        # The wins of one streak all follow the same number of games not won.
-        .running(streak="int(NOT won)")
-        .rows()
-        .groupBy(*team_season, "conference", "streak")
-        .agg(*named(**totals))
-        .groupBy(*team_season, "conference")
-        .agg(*named(**{name: f"sum({name})" for name in totals}, longest_win_streak="max(wins)"))
-    )
-    return with_rank(
-        storage.checkpoint(records),
-        "place",
-        ["season", "conference"],
-        {"conference_wins": "DESC", "conference_losses": "ASC", "wins": "DESC"},
-    )
+
+def home_edge(value: Column) -> Column:
+    """Aggregate over a game: a value's mean on the home side's scrimmage plays minus the away's."""
+
+    def mean(side: str) -> Column:
+        return F.avg(F.when(football.is_scrimmage() & (F.col("offense") == F.col(side)), value))
+
+    return mean("home") - mean("away")
 
 
 def matchup_edges(plays: DataFrame) -> DataFrame:
-    """Each offense in a game beside its opponent's, with the edges in yards per play and turnovers."""
+    """Each offense in a game beside its opponent's, with its edge in yards and in turnovers."""
     offenses = (
         latest_plays(
             plays,
-            "offense AS team",
-            "defense AS opponent",
-            f"{football.YARDS_OR_ZERO} AS yards",
-            f"{football.IS_TURNOVER} AS is_turnover",
-            where=f"{football.IS_SCRIMMAGE} AND offense <> defense",
+            F.col("offense").alias("team"),
+            F.col("defense").alias("opponent"),
+            football.yards_or_zero().alias("yards"),
+            football.is_turnover().alias("is_turnover"),
+            where=football.is_scrimmage() & (F.col("offense") != F.col("defense")),
         )
         .groupBy("game_id", "team", "opponent")
-        .agg(*named(plays="count(*)", yards="sum(yards)", turnovers="count_if(is_turnover)"))
+        .agg(
+            F.count("*").alias("plays"),
+            F.sum("yards").alias("yards"),
+            F.count_if("is_turnover").alias("turnovers"),
+        )
     )
     # A window holds the at most two directions of one pairing.
-    pair = "OVER (PARTITION BY game_id, least(team, opponent), greatest(team, opponent))"
-    opposite = [
-        f"if(count(*) {pair} = 2, sum({measure}) {pair} - {measure}, NULL) AS opp_{measure}"
+    teams = F.sort_array(F.array("team", "opponent"))
+    pairing = Window.partitionBy("game_id", teams).orderBy("team")
+    opposite = {
+        f"opp_{measure}": F.coalesce(F.lag(measure).over(pairing), F.lead(measure).over(pairing))
         for measure in ("plays", "yards", "turnovers")
-    ]
-    return offenses.selectExpr("*", *opposite).selectExpr(
-        "*",
-        "yards / plays - opp_yards / opp_plays AS ypp_edge",
-        "opp_turnovers - turnovers AS turnover_margin",
+    }
+    return offenses.withColumns(opposite).withColumns(
+        {
+            "ypp_edge": F.col("yards") / F.col("plays") - F.col("opp_yards") / F.col("opp_plays"),
+            "turnover_margin": F.col("opp_turnovers") - F.col("turnovers"),
+        }
     )
 
 
 def margin_correlations(plays: DataFrame) -> DataFrame:
     """Per season and metric: how closely a side's edge in it goes with its margin in points."""
-    edges = {metric: home_edge(value) for metric, value in MARGIN_METRICS.items()}
-    pairs = ", ".join(f"'{metric}', {metric}" for metric in edges)
+    # Each metric is the mean of this value over an offense's scrimmage plays.
+    metrics = {
+        "yards_per_play": F.col("yards_gained"),
+        "big_play_pct": football.is_big_play().cast("int"),
+        "third_down_pct": F.when(F.col("down") == 3, football.gains_distance().cast("int")),
+        "avg_ppa": F.col("ppa"),
+    }
+    edge = F.col("edge")
+    margin = F.when(edge.isNotNull(), F.col("margin"))
     # Edges that are equal on paper can differ in their last bits.
-    both_vary = "max(edge) - min(edge) > 1e-12 AND max(margin) > min(margin)"
-    pearson = "covar_pop(edge, margin) / (stddev_pop(edge) * stddev_pop(margin))"
+    both_vary = (F.max(edge) - F.min(edge) > 1e-12) & (F.max(margin) > F.min(margin))
+    pearson = F.try_divide(F.covar_pop(edge, margin), F.stddev_pop(edge) * F.stddev_pop(margin))
     return (
-        game_results(plays, **edges)
-        .selectExpr("*", f"stack({len(edges)}, {pairs}) AS (metric, edge)")
-        .selectExpr("*", "if(edge IS NULL, NULL, double(home_points) - away_points) AS margin")
+        game_results(plays, **{name: home_edge(value) for name, value in metrics.items()})
+        .withColumn("margin", home_margin())
+        .unpivot(["season", "margin"], list(metrics), "metric", "edge")
         .groupBy("season", "metric")
-        .agg(*named(games="count(edge)", correlation=f"if({both_vary}, {pearson}, NULL)"))
+        .agg(F.count(edge).alias("games"), F.when(both_vary, pearson).alias("correlation"))
     )
 
 
 def lead_changes(plays: DataFrame) -> DataFrame:
     """Per game: how often the lead changed hands, each side's largest lead and the comeback."""
-    home_lead = f"if(offense = home, 1, -1) * {football.OFFENSE_LEAD}"
-    last_lead = "max_by(home_lead, struct(drive_number, play_number, play_id))"
-    home_best, away_best = "greatest(max(home_lead), 0)", "greatest(max(-home_lead), 0)"
+    lead = football.offense_lead()
+    scores = play_sequences(
+        plays,
+        "drive_number",
+        "play_number",
+        F.when(football.offense_is_home(), lead).otherwise(-lead).alias("home_lead"),
+        (lead == 0).alias("is_tied"),
+        where=_is_on_scoreboard(),
+        # Tied scores form a sequence of their own, so a lead is compared with the lead before it.
+        within=["is_tied"],
+        order=["drive_number", "play_number"],
+    )
+    home_lead = F.col("home_lead")
+    last_lead = F.max_by(home_lead, F.struct("drive_number", "play_number", "play_id"))
+    home_best = F.greatest(F.max(home_lead), F.lit(0))
+    away_best = F.greatest(F.max(-home_lead), F.lit(0))
     return (
-        play_sequences(
-            plays,
-            "drive_number",
-            "play_number",
-            f"{home_lead} AS home_lead",
-            "offense_score = defense_score AS is_tied",
-            where=football.HAS_SCOREBOARD,
-            # Tied scores form a sequence of their own, so a lead is compared with the lead before it.
-            within=["is_tied"],
-            order=["drive_number", "play_number"],
-        )
-        .neighbours("home_lead > 0", home_led=-1)
+        scores.neighbours(home_lead > 0, home_led=-1)
         .rows()
         .groupBy("game_id")
         .agg(
-            *named(
-                lead_changes="count_if(home_led <> (home_lead > 0))",
-                largest_home_lead=home_best,
-                largest_away_lead=away_best,
-                last_home_lead=last_lead,
-                comeback=f"CASE sign({last_lead}) WHEN 1 THEN {away_best} WHEN -1 THEN {home_best} END",
-            )
+            F.count_if(F.col("home_led") != (home_lead > 0)).alias("lead_changes"),
+            home_best.alias("largest_home_lead"),
+            away_best.alias("largest_away_lead"),
+            last_lead.alias("last_home_lead"),
+            F.when(last_lead > 0, away_best).when(last_lead < 0, home_best).alias("comeback"),
         )
     )
 
 
 def scoreboard(plays: DataFrame) -> DataFrame:
     """Each game's state at its furthest known play, in a batch or on a stream."""
-    board = f"""struct(
-        home,
-        away,
-        if(offense = home, offense_score, defense_score) AS home_score,
-        if(offense = home, defense_score, offense_score) AS away_score,
-        offense AS possession,
-        drive_number,
-        play_number,
-        period,
-        {football.SECONDS_LEFT_IN_PERIOD} AS seconds_left,
-        season,
-        week)"""
+    at_home = football.offense_is_home()
+    offense_score, defense_score = F.col("offense_score"), F.col("defense_score")
+    board = F.struct(
+        "home",
+        "away",
+        F.when(at_home, offense_score).otherwise(defense_score).alias("home_score"),
+        F.when(at_home, defense_score).otherwise(offense_score).alias("away_score"),
+        F.col("offense").alias("possession"),
+        "drive_number",
+        "play_number",
+        "period",
+        football.seconds_left_in_period().alias("seconds_left"),
+        "season",
+        "week",
+        "record_id",
+    )
+    progress = F.struct("drive_number", "play_number", "record_id")
     return (
-        plays.where(f"game_id IS NOT NULL AND {football.HAS_SCOREBOARD}")
+        plays.where(F.isnotnull("game_id") & _is_on_scoreboard())
         .groupBy("game_id")
-        .agg(*named(board=f"max_by({board}, struct(drive_number, play_number, record_id))"))
+        .agg(F.max_by(board, progress).alias("board"))
         .select("game_id", "board.*")
     )
+
+
+def _is_on_scoreboard() -> Column:
+    """The play has a place in its game and a score for either side."""
+    return present("drive_number", "play_number") & football.has_sided_score()

@@ -4,36 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named, time_slot
+from playlake.functions.columns import time_slot
 from playlake.functions.json_text import json_array_size, on_one_line
 from playlake.functions.object_keys import pull_key
+from playlake.schemas import REQUEST_KEY
+from playlake.sources.source_api import BACKOFF_BASE, MAX_ATTEMPTS, RATE_LIMITED
 
 # The seasons and weeks that are requested for each tracked team.
 SEASONS = range(2021, 2026)
 WEEKS = range(1, 16)
 
-# A request is tried this often, pausing BACKOFF_BASE ** attempt seconds unless told otherwise.
-MAX_ATTEMPTS = 5
-BACKOFF_BASE = 2
-
 OUTCOMES = ("success", "skipped", "empty", "failed")
-REQUEST_KEY = ["team", "season", "week"]
 
-_IS_ALLOWED_TRY = f"attempt BETWEEN 1 AND {MAX_ATTEMPTS}"
+_HOUR_SECONDS = 3600
 
 
 def request_grid(
     teams: DataFrame, seasons: Iterable[int] = SEASONS, weeks: Iterable[int] = WEEKS
 ) -> DataFrame:
     """One request per tracked team, season and week, with the key that its file would have."""
+
+    def each_of(numbers: Iterable[int]) -> Column:
+        return F.explode(F.lit(sorted(set(numbers))).cast("array<int>"))
+
     return (
         teams.where("tracked")
-        .select("team", F.explode(F.lit(sorted(set(seasons))).cast("array<int>")).alias("season"))
-        .withColumn("week", F.explode(F.lit(sorted(set(weeks))).cast("array<int>")))
-        .withColumn("object_key", F.expr(pull_key()))
+        .withColumn("season", each_of(seasons))
+        .withColumn("week", each_of(weeks))
+        .select(*REQUEST_KEY, pull_key("team").alias("object_key"))
     )
 
 
@@ -50,81 +51,85 @@ def request_outcomes(
     A request with a landed file is ``skipped``. Otherwise its first decisive answer counts: a
     valid JSON array is a ``success``, or ``empty`` if it has no elements, as is a client error
     other than a rate limit. A request without a decisive answer has ``failed``.
-
-    Payloads are measured where they are read; only their lengths are shuffled.
     """
-    elements = f"""CASE
-        WHEN http_status = 200 THEN {json_array_size("payload")}
-        WHEN http_status BETWEEN 400 AND 499 AND http_status <> 429 THEN 0 END"""
-    first_decisive = (
-        responses.where(f"run_no = {run_no:d} AND {_IS_ALLOWED_TRY}")
-        .select(*REQUEST_KEY, "attempt", "response_id", *named(elements=elements))
-        .groupBy(*REQUEST_KEY)
-        .agg(*named(answer="min(if(elements >= 0, struct(attempt, response_id, elements), NULL))"))
+    is_landed = landed.select("object_key", F.lit(True).alias("is_landed"))
+    elements = F.col("answer.elements")
+    outcome = (
+        F.when(F.col("is_landed"), "skipped")
+        .when(elements > 0, "success")
+        .when(elements == 0, "empty")
+        .otherwise("failed")
     )
     return (
-        grid.join(landed.selectExpr("object_key", "true AS is_landed"), "object_key", "left")
-        .join(first_decisive, REQUEST_KEY, "left")
-        .withColumn("answer", F.expr("if(is_landed, NULL, answer)"))
+        grid.join(is_landed, "object_key", "left")
+        .join(_decisive_answers(responses, run_no), list(REQUEST_KEY), "left")
+        .withColumn("answer", F.when(F.isnull("is_landed"), F.col("answer")))
         .select(
             *REQUEST_KEY,
             "object_key",
-            *named(
-                outcome="""CASE
-                    WHEN is_landed THEN 'skipped'
-                    WHEN answer.elements > 0 THEN 'success'
-                    WHEN answer.elements = 0 THEN 'empty'
-                    ELSE 'failed' END""",
-                attempt="answer.attempt",
-                plays_landed="bigint(nullif(answer.elements, 0))",
-                response_id="answer.response_id",
-            ),
+            outcome.alias("outcome"),
+            "answer.attempt",
+            F.nullifzero(elements).cast("bigint").alias("plays_landed"),
+            "answer.response_id",
         )
     )
 
 
+def _decisive_answers(responses: DataFrame, run_no: int) -> DataFrame:
+    """Each request's first decisive ``answer``. Only the lengths of payloads are shuffled."""
+    status = F.col("http_status")
+    is_refusal = status.between(400, 499) & (status != RATE_LIMITED)
+    elements = F.when(status == 200, json_array_size(F.col("payload"))).when(is_refusal, 0)
+    answer = F.when(F.isnotnull("elements"), F.struct("attempt", "response_id", "elements"))
+    return (
+        _allowed_tries(responses)
+        .where(F.col("run_no") == run_no)
+        .withColumn("elements", elements)
+        .groupBy(*REQUEST_KEY)
+        .agg(F.min(answer).alias("answer"))
+    )
+
+
 def files_to_land(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
     """The ``object_key`` and one-line ``content`` of each successful request.
 
     An answer that was logged twice comes twice; landing writes it once.
     """
-    answer_key = ["response_id", *REQUEST_KEY]
-    successes = outcomes.where("outcome = 'success'").select(*answer_key, "object_key")
+    successes = outcomes.where("outcome = 'success'").select("response_id", "object_key")
     return (
         responses.where("http_status = 200")
-        .join(successes, answer_key)
-        .select("object_key", *named(content=on_one_line("payload")))
+        .join(successes, "response_id")
+        .select("object_key", on_one_line(F.col("payload")).alias("content"))
     )
 
 
 def request_health(responses: DataFrame) -> DataFrame:
     """Per run and UTC hour: answers, retries, failures by kind and the seconds spent waiting."""
-    backoff = f"bigint(pow({BACKOFF_BASE}, attempt))"
-    pause = f"""CASE
-        WHEN http_status = 429 THEN coalesce(retry_after, {backoff})
-        WHEN http_status >= 500 OR http_status IS NULL THEN {backoff}
-        ELSE 0 END"""
-    answers = (
-        responses.where(_IS_ALLOWED_TRY)
-        .selectExpr(
-            "response_id",
-            "run_no",
-            *REQUEST_KEY,
-            "attempt",
-            "http_status",
-            f"{pause} AS pause",
-            f"timestamp_seconds({time_slot('requested_at', 3600)} * 3600) AS hour_start",
-        )
-        .distinct()
+    status = F.col("http_status")
+    rate_limited, server_error, no_answer = status == RATE_LIMITED, status >= 500, status.isNull()
+    backoff = F.pow(F.lit(BACKOFF_BASE), "attempt").cast("bigint")
+    pause = (
+        F.when(rate_limited, F.coalesce("retry_after", backoff))
+        .when(server_error | no_answer, backoff)
+        .otherwise(0)
     )
-    return answers.groupBy("run_no", "hour_start").agg(
-        *named(
-            responses="count(*)",
-            requests="count(DISTINCT team, season, week)",
-            retries="count_if(attempt > 1)",
-            rate_limited="count_if(http_status = 429)",
-            server_errors="count_if(http_status >= 500)",
-            network_failures="count_if(http_status IS NULL)",
-            wait_seconds="sum(pause)",
+    hour_start = F.timestamp_seconds(time_slot("requested_at", _HOUR_SECONDS) * _HOUR_SECONDS)
+    return (
+        _allowed_tries(responses)
+        .drop("payload", "failure")
+        .distinct()
+        .groupBy("run_no", hour_start.alias("hour_start"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_distinct(*REQUEST_KEY).alias("requests"),
+            F.count_if(F.col("attempt") > 1).alias("retries"),
+            F.count_if(rate_limited).alias("rate_limited"),
+            F.count_if(server_error).alias("server_errors"),
+            F.count_if(no_answer).alias("network_failures"),
+            F.sum(pause).alias("wait_seconds"),
         )
     )
+
+
+def _allowed_tries(responses: DataFrame) -> DataFrame:
+    return responses.where(F.col("attempt").between(1, MAX_ATTEMPTS))

@@ -9,21 +9,22 @@ A point meets a few hundred others, however many there are. Step 1 only affects
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.expressions import clipped, named
-from playlake.operators.skew import group_rows
+from playlake.functions.columns import aliased, clipped
+from playlake.operators.skew import partitions_for
 from playlake.sources import storage
 
 # Distances that agree to this many places are ties.
 TIE_PLACES = 9
 
-_CURVE_REACH = 16
+# The curve covers this many standard deviations either way, and a point has this many companions
+# on either side beyond the number of neighbours sought.
 _CURVE_RANGE = 8
+_SPARE_COMPANIONS = 16
 
 
 def nearest_neighbours(
@@ -32,79 +33,86 @@ def nearest_neighbours(
     """For each point, the ``count`` nearest points of other owners, or all if there are fewer.
 
     A point is named by its ``owner`` and ``member`` columns, and its features should be
-    standardized. Rows have ``neighbor_no``, the neighbour's names with the prefix ``other_``, and the
-    Euclidean ``feature_distance``. Ties go to the smaller names. ``points`` is read several times.
+    standardized. Rows have ``neighbor_no``, the neighbour's names with the prefix ``other_``, and
+    the Euclidean ``feature_distance``. Ties go to the smaller names. ``points`` is read often.
     """
     names = [owner, member]
-    points = points.selectExpr(*names, *features)
-    squares = (f"({name} - other.{name}) * ({name} - other.{name})" for name in features)
-    distance = f"sqrt({' + '.join(squares)})"
+    points = points.select(*names, *features)
     searches, found = storage.checkpoint_with_totals(
-        _with_radius(points, features, owner, distance, count), levels="collect_set(level)"
+        _with_radius(points, features, owner, count), levels=F.collect_set("level")
     )
-
+    cells = {f"cell_{name}": F.floor(F.col(name) / _cell_size()) for name in features}
     # Of owners at the very same spot, only the first few can be anybody's neighbour.
-    at_spot = f"dense_rank() OVER (PARTITION BY {', '.join(features)} ORDER BY {owner}) AS place"
-    cells = [f"cell_{name}" for name in features]
+    place_at_spot = F.dense_rank().over(Window.partitionBy(*features).orderBy(owner))
     residents = (
-        points.selectExpr("*", at_spot)
-        .where(f"place <= {count + 1}")
+        points.withColumn("place", place_at_spot)
+        .where(F.col("place") <= count + 1)
         .withColumn("level", F.explode(F.lit(found["levels"]).cast("array<int>")))
-        .selectExpr(
-            "level",
-            *(f"floor({name} / pow(2, level)) AS cell_{name}" for name in features),
-            f"struct({', '.join([*names, *features])}) AS other",
-        )
+        .select("level", *aliased(cells), F.struct(*names, *features).alias("other"))
     )
-    closest_first = f"""OVER (PARTITION BY {owner}, {member}
-        ORDER BY round(feature_distance, {TIE_PLACES}), other_{owner}, other_{member})"""
-    others = [f"other_{name}" for name in names]
+    other, distance = F.col("other"), F.col("feature_distance")
+    other_names = {f"other_{name}": other[name] for name in names}
+    closest_first = Window.partitionBy(*names).orderBy(F.round(distance, TIE_PLACES), *other_names)
     return (
         _touched_cells(searches, features)
         .join(residents, ["level", *cells])
-        .where(f"other.{owner} <> {owner} AND {distance} <= radius")
-        .select(*names, *named(**{f"other_{name}": f"other.{name}" for name in names}, feature_distance=distance))
-        .selectExpr(*names, f"row_number() {closest_first} AS neighbor_no", *others, "feature_distance")
-        .where(f"neighbor_no <= {count}")
+        .withColumns({**other_names, "feature_distance": _distance(other, features)})
+        .where((other[owner] != F.col(owner)) & (distance <= F.col("radius")))
+        .withColumn("neighbor_no", F.row_number().over(closest_first))
+        .where(F.col("neighbor_no") <= count)
+        .select(*names, "neighbor_no", *other_names, distance)
     )
 
 
-def _with_radius(
-    points: DataFrame, features: Sequence[str], owner: str, distance: str, count: int
-) -> DataFrame:
-    """Add a ``radius`` with enough points of other owners in it, and the grid ``level`` that suits it."""
-    span = " + ".join(f"max({name}) - min({name})" for name in features)
-    total, diameter = points.selectExpr("count(*)", f"coalesce({span}, 0)").first()
-    companions = f"""collect_list(struct({owner}, {", ".join(features)})) OVER (
-        PARTITION BY stretch ORDER BY curve
-        ROWS BETWEEN {count + _CURVE_REACH} PRECEDING AND {count + _CURVE_REACH} FOLLOWING)"""
-    distances = f"""sort_array(transform(
-        filter(companions, other -> other.{owner} <> {owner}), other -> {distance}))"""
-    radius = f"coalesce(get({distances}, {count - 1}), {diameter}D) + 2e-{TIE_PLACES}"
+def _distance(other: Column, features: Sequence[str]) -> Column:
+    gaps = [F.col(name) - other[name] for name in features]
+    return F.sqrt(sum(gap * gap for gap in gaps))
+
+
+def _cell_size() -> Column:
+    return F.pow(F.lit(2), "level")
+
+
+def _with_radius(points: DataFrame, features: Sequence[str], owner: str, count: int) -> DataFrame:
+    """Add a ``radius`` with enough points of other owners in it, and the grid ``level`` for it."""
+    spans = sum(F.max(name) - F.min(name) for name in features)
+    total, diameter = points.agg(F.count("*"), F.zeroifnull(spans)).first()
+    reach = count + _SPARE_COMPANIONS
+    along_curve = Window.partitionBy("stretch").orderBy("curve").rowsBetween(-reach, reach)
+    strangers = F.filter("companions", lambda other: other[owner] != F.col(owner))
+    distances = F.sort_array(F.transform(strangers, lambda other: _distance(other, features)))
+    radius = F.coalesce(F.get(distances, count - 1), F.lit(diameter)) + 2 * 10**-TIE_PLACES
     return (
-        points.selectExpr("*", f"{_z_order(features)} AS curve")
-        .repartitionByRange(math.ceil(total / group_rows(points.sparkSession)) or 1, "curve", owner)
-        .selectExpr("*", "spark_partition_id() AS stretch")
-        .selectExpr("*", f"{companions} AS companions")
-        .selectExpr(*points.columns, f"{radius} AS radius")
-        .selectExpr("*", "int(ceil(log2(radius))) AS level")
+        points.withColumn("curve", _z_order(features))
+        .repartitionByRange(partitions_for(points.sparkSession, total), "curve", owner)
+        .withColumn("stretch", F.spark_partition_id())
+        .withColumn("companions", F.collect_list(F.struct(owner, *features)).over(along_curve))
+        .select(*points.columns, radius.alias("radius"))
+        .withColumn("level", F.ceil(F.log2("radius")).cast("int"))
     )
 
 
-def _z_order(features: Sequence[str]) -> str:
+def _z_order(features: Sequence[str]) -> Column:
     """A point's place on the curve: the interleaved bits of its features."""
-    dimensions, bits = len(features), 48 // len(features)
-    scaled = (f"({name} / {2 * _CURVE_RANGE} + 0.5) * {2**bits}" for name in features)
-    coordinates = ", ".join(f"bigint({clipped(value, 0, 2**bits - 1)})" for value in scaled)
-    spread = " + ".join(f"shiftleft(axis & {1 << bit}, {bit * (dimensions - 1)})" for bit in range(bits))
-    return f"aggregate(array({coordinates}), 0L, (code, axis) -> 2 * code + {spread})"
+    bits = 48 // len(features)
+
+    def coordinate(name: str) -> Column:
+        scaled = (F.col(name) / (2 * _CURVE_RANGE) + 0.5) * 2**bits
+        return clipped(scaled, 0, 2**bits - 1).cast("bigint")
+
+    def interleave(code: Column, axis: Column) -> Column:
+        gap = len(features) - 1
+        return code * 2 + sum(F.shiftleft(axis.bitwiseAND(1 << n), n * gap) for n in range(bits))
+
+    return F.aggregate(F.array(*map(coordinate, features)), F.lit(0).cast("bigint"), interleave)
 
 
 def _touched_cells(searches: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each search once for every cell of its level that its ball reaches into."""
-    size, gaps = "pow(2, level)", []
+    size, radius, gaps = _cell_size(), F.col("radius"), []
     for name in features:
-        first, last = f"floor(({name} - radius) / {size})", f"floor(({name} + radius) / {size})"
-        searches = searches.selectExpr("*", f"explode(sequence({first}, {last})) AS cell_{name}")
-        gaps.append(f"greatest(cell_{name} * {size} - {name}, {name} - (cell_{name} + 1) * {size}, 0)")
-    return searches.where(f"{' + '.join(f'pow({gap}, 2)' for gap in gaps)} <= radius * radius")
+        centre, cell = F.col(name), F.col(f"cell_{name}")
+        span = F.sequence(F.floor((centre - radius) / size), F.floor((centre + radius) / size))
+        searches = searches.withColumn(f"cell_{name}", F.explode(span))
+        gaps.append(F.greatest(cell * size - centre, centre - (cell + 1) * size, F.lit(0)))
+    return searches.where(sum(gap * gap for gap in gaps) <= radius * radius)

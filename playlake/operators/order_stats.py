@@ -5,35 +5,37 @@ Rows are first counted by value, so the only thing a task ever sorts is a group'
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
+def with_rank(rows: DataFrame, name: str, group: Sequence[str], merit: Column) -> DataFrame:
+    """Add each row's rank in its group, where the greatest non-null ``merit`` comes first.
 
-def with_rank(rows: DataFrame, name: str, group: Sequence[str], by: Mapping[str, str]) -> DataFrame:
-    """Add each row's rank in its group; equal rows share a rank and the next ones are skipped.
-
-    ``by`` maps non-null columns to ``ASC`` or ``DESC``. The rows are read twice.
+    Equal rows share a rank and the next ones are skipped. The rows are read twice.
     """
-    order = ", ".join(f"{column} {direction}" for column, direction in by.items())
-    ahead = f"sum(count) OVER (PARTITION BY {', '.join(group)} ORDER BY {order} {_EARLIER_ROWS})"
-    key = [*group, *by]
-    ranks = rows.groupBy(*key).count().selectExpr(*key, f"int(1 + coalesce({ahead}, 0)) AS {name}")
-    return rows.join(ranks, key).selectExpr(*rows.columns, name)
+    key = [*group, "_merit"]
+    better = (
+        Window.partitionBy(*group)
+        .orderBy(F.desc("_merit"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    rank = F.zeroifnull(F.sum("count").over(better)) + 1
+    rated = rows.withColumn("_merit", merit)
+    ranks = rated.groupBy(*key).count().select(*key, rank.cast("int").alias(name))
+    return rated.join(ranks, key).select(*rows.columns, name)
 
 
 def mark_middle(histogram: DataFrame, group: Sequence[str], value: str, count: str) -> DataFrame:
-    """Add ``is_middle`` to a histogram: true for the one or two values that make a group's median."""
-    partition = f"PARTITION BY {', '.join(group)}"
-    total = f"sum({count}) OVER ({partition})"
-    reached = f"sum({count}) OVER ({partition} ORDER BY {value} ROWS UNBOUNDED PRECEDING)"
-    return histogram.selectExpr(
-        "*", f"2 * ({reached} - {count}) <= {total} AND 2 * {reached} >= {total} AS is_middle"
-    )
+    """Add ``is_middle`` to a histogram: true for the one or two values that make the median."""
+    window = Window.partitionBy(*group)
+    half = F.sum(count).over(window) / 2
+    reached = F.sum(count).over(window.orderBy(value))
+    return histogram.withColumn("is_middle", half.between(reached - F.col(count), reached))
 
 
-def median(value: str) -> str:
+def median(value: str) -> Column:
     """Aggregate over a histogram from ``mark_middle``: the exact median."""
-    return f"avg(if(is_middle, {value}, NULL))"
+    return F.avg(F.when(F.col("is_middle"), F.col(value)))

@@ -2,135 +2,143 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from playlake.functions import football, play_text
-from playlake.functions.expressions import named
+from playlake.functions.columns import aliased
 from playlake.operators.copies import latest_plays
-from playlake.operators.order_stats import with_rank
-from playlake.sources import storage
-
-
-def _tally(role: str, *actions: str, amount: str = "1") -> str:
-    """Aggregate: an amount summed over a player's credits in one role on some kinds of play."""
-    kinds = ", ".join(f"'{action}'" for action in actions)
-    return f"sum(if(role = '{role}' AND action IN ({kinds}), {amount}, 0))"
-
+from playlake.schemas import PLAY_KEY, WEEK_KEY
 
 _THROWS = ("completion", "incompletion", "interception")
 
+# Each total of a box score: the player's role, the actions that count, and the column that is
+# added up (None counts the plays).
 BOX_SCORE = {
-    "pass_attempts": _tally("actor", *_THROWS),
-    "completions": _tally("actor", "completion"),
-    "passing_yards": _tally("actor", "completion", amount="yards"),
-    "passing_touchdowns": _tally("actor", "completion", amount="scored"),
-    "interceptions_thrown": _tally("actor", "interception"),
-    "sacks_taken": _tally("actor", "sack"),
-    "sack_yards_lost": _tally("actor", "sack", amount="-yards"),
-    "targets": _tally("target", *_THROWS),
-    "receptions": _tally("target", "completion"),
-    "receiving_yards": _tally("target", "completion", amount="yards"),
-    "receiving_touchdowns": _tally("target", "completion", amount="scored"),
-    "carries": _tally("actor", "rush"),
-    "rushing_yards": _tally("actor", "rush", amount="yards"),
-    "rushing_touchdowns": _tally("actor", "rush", amount="scored"),
-    "fumbles_lost": _tally("actor", "fumble"),
-    "field_goal_attempts": _tally("actor", "field_goal"),
-    "field_goals_made": _tally("actor", "field_goal", amount="scored"),
-    "longest_field_goal": "max(if(action = 'field_goal' AND scored = 1, yards, NULL))",
-    "extra_point_attempts": _tally("actor", "extra_point", "missed_extra_point"),
-    "extra_points_made": _tally("actor", "extra_point"),
-    "punts": _tally("actor", "punt"),
-    "punt_yards": _tally("actor", "punt", amount="yards"),
-    "kickoffs": _tally("actor", "kickoff"),
-    "kick_returns": _tally("returner", "kickoff"),
-    "kick_return_yards": _tally("returner", "kickoff", amount="yards"),
-    "punts_fielded": _tally("returner", "punt"),
-    "tackles": _tally("defender", "rush", "completion", "sack"),
-    "sacks": _tally("defender", "sack"),
-    "interceptions": _tally("defender", "interception"),
-    "fumbles_recovered": _tally("defender", "fumble"),
+    "pass_attempts": ("actor", _THROWS, None),
+    "completions": ("actor", ("completion",), None),
+    "passing_yards": ("actor", ("completion",), "yards"),
+    "passing_touchdowns": ("actor", ("completion",), "scores"),
+    "interceptions_thrown": ("actor", ("interception",), None),
+    "sacks_taken": ("actor", ("sack",), None),
+    "sack_yards": ("actor", ("sack",), "yards"),
+    "targets": ("target", _THROWS, None),
+    "receptions": ("target", ("completion",), None),
+    "receiving_yards": ("target", ("completion",), "yards"),
+    "receiving_touchdowns": ("target", ("completion",), "scores"),
+    "carries": ("actor", ("rush",), None),
+    "rushing_yards": ("actor", ("rush",), "yards"),
+    "rushing_touchdowns": ("actor", ("rush",), "scores"),
+    "fumbles_lost": ("actor", ("fumble",), None),
+    "field_goal_attempts": ("actor", ("field_goal",), None),
+    "field_goals_made": ("actor", ("field_goal",), "scores"),
+    "extra_point_attempts": ("actor", ("extra_point", "missed_extra_point"), None),
+    "extra_points_made": ("actor", ("extra_point",), None),
+    "punts": ("actor", ("punt",), None),
+    "punt_yards": ("actor", ("punt",), "yards"),
+    "kickoffs": ("actor", ("kickoff",), None),
+    "kick_returns": ("returner", ("kickoff",), None),
+    "kick_return_yards": ("returner", ("kickoff",), "yards"),
+    "punts_fielded": ("returner", ("punt",), None),
+    "tackles": ("defender", ("rush", "completion", "sack"), None),
+    "sacks": ("defender", ("sack",), None),
+    "interceptions": ("defender", ("interception",), None),
+    "fumbles_recovered": ("defender", ("fumble",), None),
 }
 
+_CARRY = " carries for "
+
 
 def player_credits(plays: DataFrame) -> DataFrame:
     """One row for each player that a description names, with their ``team`` and ``role``.
 
-    Rows also have the play's ``action``, its ``yards`` and whether it ``scored`` (1 or 0). Gains
-    come from ``yards_gained``, and from the text where that is null; kicks are measured by the
-    text. Where the text only says that a player moves the ball, the play type tells a run from a
-    pass, and such a pass has no receiver.
+    Rows also have the play's ``action``, its ``yards`` and its ``scores`` (1 or 0). Gains come
+    from ``yards_gained``, and from the text where that is null; kicks are measured by the text.
+    Where the text only says that a player moves the ball, the play type tells a run from a pass,
+    and such a pass has no receiver.
     """
-    action = """CASE
-        WHEN action = 'throw' AND contains(account, ', picked off') THEN 'interception'
-        WHEN action = 'throw' THEN 'incompletion'
-        WHEN action <> 'advance' THEN action
-        WHEN kind = 'rush' THEN 'rush'
-        WHEN kind = 'pass' THEN if(coalesce(yards_gained, stated) <> 0, 'completion', 'incompletion')
-        END"""
-    yards = "if(action IN ('punt', 'kickoff', 'field_goal'), stated, coalesce(yards_gained, stated))"
-    scored = r"coalesce(scoring, account RLIKE r', (touchdown|good)\b')"
-    roles = f"""stack(4,
-        'actor', {play_text.actor("account")}, offense,
-        'target', {play_text.target("account")}, offense,
-        'defender', {play_text.defender("account")}, defense,
-        'returner', {play_text.returner("account")}, defense) AS (role, player, team)"""
+    text, told = F.col("account"), F.col("told")
+    described = latest_plays(
+        plays,
+        *WEEK_KEY,
+        "offense",
+        "defense",
+        "yards_gained",
+        "scoring",
+        F.lower(F.trim("play_type")).alias("kind"),
+        play_text.account().alias("account"),
+        where=F.isnotnull("play_text"),
+    ).withColumn("told", play_text.action(text))
+    stated = play_text.stated_yards(text)
+    is_kick = told.isin("punt", "kickoff", "field_goal")
+    yards = F.zeroifnull(F.when(is_kick, stated).otherwise(F.coalesce("yards_gained", stated)))
+    action = (
+        F.when((told == "throw") & text.contains(", picked off"), "interception")
+        .when(told == "throw", "incompletion")
+        .when(told != "advance", told)
+        .when(F.col("kind") == "rush", "rush")
+        .when((F.col("kind") == "pass") & (F.col("yards") != 0), "completion")
+        .when(F.col("kind") == "pass", "incompletion")
+    )
+    scores = F.coalesce("scoring", text.rlike(r", (touchdown|good)\b")).cast("int")
+
+    def credit(role: str, player: Column, team: str) -> Column:
+        return F.struct(*aliased({"role": F.lit(role), "player": player, "team": F.col(team)}))
+
+    credited = F.array(
+        credit("actor", play_text.actor(text), "offense"),
+        credit("target", F.when(~is_kick, play_text.target(text)), "offense"),
+        credit("defender", F.when(~is_kick, play_text.defender(text)), "defense"),
+        credit("returner", F.when(is_kick, play_text.returner(text)), "defense"),
+    )
     return (
-        latest_plays(
-            plays,
-            "season",
-            "week",
-            "offense",
-            "defense",
-            "yards_gained",
-            "scoring",
-            "lower(trim(play_type)) AS kind",
-            f"{play_text.ACCOUNT} AS account",
-            where="play_text IS NOT NULL",
-        )
-        .select(
-            "*", *named(action=play_text.action("account"), stated=play_text.stated_yards("account"))
-        )
-        .selectExpr(
-            "* EXCEPT (action)",
-            f"{action} AS action",
-            f"bigint(coalesce({yards}, 0)) AS yards",
-            f"int({scored}) AS scored",
-        )
-        .selectExpr("game_id", "play_id", "season", "week", roles, "action", "yards", "scored")
-        .where("player IS NOT NULL")
+        described.withColumn("yards", yards)
+        .withColumns({"action": action, "scores": scores})
+        .select(*PLAY_KEY, *WEEK_KEY, F.inline(credited), "action", "yards", "scores")
+        .where(F.isnotnull("player"))
     )
 
 
 def box_scores(plays: DataFrame) -> DataFrame:
-    """Each player's passing, receiving, rushing, kicking, return and defensive line in each game."""
+    """Each player's passing, receiving, rushing, kicking, return and defensive line per game."""
+
+    def total(role: str, actions: tuple[str, ...], amount: str | None) -> Column:
+        counts = (F.col("role") == role) & F.col("action").isin(*actions)
+        return F.sum(F.when(counts, F.col(amount) if amount else 1).otherwise(0))
+
+    is_good_kick = (F.col("action") == "field_goal") & (F.col("scores") == 1)
     return (
         player_credits(plays)
-        .groupBy("game_id", "season", "week", "team", "player")
-        .agg(*named(**BOX_SCORE))
+        .groupBy("game_id", *WEEK_KEY, "team", "player")
+        .agg(
+            *(total(*rule).alias(name) for name, rule in BOX_SCORE.items()),
+            F.max(F.when(is_good_kick, F.col("yards"))).alias("longest_field_goal"),
+        )
     )
 
 
 def rushing_leaders(plays: DataFrame, top: int = 25) -> DataFrame:
     """Each season's rushers ranked ``top`` or better by yards; ties at the cut all stay."""
-    player = "trim(substring_index(play_text, ' carries for ', 1))"
-    carries = latest_plays(
-        plays,
-        "season",
-        "offense AS team",
-        f"{player} AS player",
-        f"{football.YARDS_OR_ZERO} AS yards",
-        "scoring",
-        where=f"""offense IS NOT NULL AND play_type = 'Rush'
-            AND contains(play_text, ' carries for ') AND {player} <> ''""",
-    )
-    rushers = carries.groupBy("season", "team", "player").agg(
-        *named(
-            carries="count(*)",
-            yards="sum(yards)",
-            touchdowns="count_if(scoring)",
-            games="count(DISTINCT game_id)",
+    player = F.trim(F.substring_index("play_text", _CARRY, 1))
+    is_carry = football.has_type("Rush") & F.col("play_text").contains(_CARRY)
+    rushers = (
+        latest_plays(
+            plays,
+            "season",
+            F.col("offense").alias("team"),
+            player.alias("player"),
+            football.yards_or_zero().alias("yards"),
+            "scoring",
+            where=F.isnotnull("offense") & is_carry & (player != ""),
+        )
+        .groupBy("season", "team", "player")
+        .agg(
+            F.count("*").alias("carries"),
+            F.sum("yards").alias("yards"),
+            F.count_if("scoring").alias("touchdowns"),
+            F.count_distinct("game_id").alias("games"),
         )
     )
-    ranked = with_rank(storage.checkpoint(rushers), "yards_rank", ["season"], {"yards": "DESC"})
-    return ranked.where(f"yards_rank <= {top:d}")
+    # Spark applies a limit on a rank before the shuffle, so the window only sees each task's best.
+    rank = F.rank().over(Window.partitionBy("season").orderBy(F.desc("yards")))
+    return rushers.withColumn("yards_rank", rank).where(F.col("yards_rank") <= top)

@@ -1,4 +1,4 @@
-"""Optional filters and short looks at a table."""
+"""Short looks at a table, each with the number of all its rows."""
 
 from __future__ import annotations
 
@@ -7,22 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.frames import matching
 from playlake.schemas import PROCESSED
 
 ROWS_SHOWN = 10
 
 
-def matching(rows: DataFrame, **wanted: object) -> DataFrame:
-    """The rows whose columns equal the given values. A value of None matches everything."""
-    for column, value in wanted.items():
-        if value is not None:
-            rows = rows.where(F.col(column) == value)
-    return rows
-
-
 def preview(rows: DataFrame, order: Sequence[str], shown: int = ROWS_SHOWN) -> DataFrame:
     """The first rows in this order, each with ``total_rows``, the number of all rows."""
-    total = rows.selectExpr("count(*)").scalar()
+    total = rows.agg(F.count("*")).scalar()
     return rows.orderBy(*order).limit(shown).withColumn("total_rows", total)
 
 
@@ -33,7 +26,7 @@ def preview_plays(
     as_played = ("season", "week", "game_id", "drive_number", "play_number", "play_id")
     order = ("record_id",) if "record_id" in plays.columns else as_played
     first = preview(matching(plays, season=season, week=week), order, shown)
-    return first.selectExpr(*PROCESSED, "total_rows")
+    return first.select(*PROCESSED, "total_rows")
 
 
 def preview_stats(

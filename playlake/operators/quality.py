@@ -1,181 +1,141 @@
-"""Data-quality checks of the landing area and of processed plays."""
+"""Data-quality checks of typed plays. Every row counts, copies included."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named, one_of, present, time_slot
-from playlake.functions.football import IS_IDENTIFIED, IS_SCRIMMAGE
-from playlake.operators.ingest import REQUEST_KEY, SEASONS, WEEKS, request_grid
-from playlake.operators.raw_plays import parse_plays
-from playlake.schemas import SOURCE_COLUMNS
+from playlake.functions import football
+from playlake.functions.columns import present, time_slot
+from playlake.operators.ingest import WEEKS
+from playlake.schemas import PLAY_KEY, SOURCE_COLUMNS, WEEK_KEY
 
 _DAY_SECONDS = 24 * 3600
-
-# Each rule of the data dictionary, with the condition that breaks it. Null breaks no range.
-DICTIONARY_RULES = {
-    "game_id_null": "game_id IS NULL",
-    "play_id_null": "play_id IS NULL",
-    "down_range": "down NOT BETWEEN 1 AND 4",
-    "yardline_range": "yardline NOT BETWEEN 0 AND 100",
-    "period_range": "period < 1",
-    "week_range": f"week NOT BETWEEN {WEEKS[0]} AND {WEEKS[-1]}",
-    "clock_range": "clock.minutes NOT BETWEEN 0 AND 15 OR clock.seconds NOT BETWEEN 0 AND 59",
-    "special_teams_down": (
-        f"down IS NOT NULL AND {one_of('play_type', ['Punt', 'Kickoff', 'Extra Point'])}"
-    ),
-    "ppa_outside_scrimmage": f"ppa IS NOT NULL AND NOT ({IS_SCRIMMAGE})",
-}
+_PAGE_BITS = 64
 
 
 def weekly_totals(processed: DataFrame) -> DataFrame:
     """Control totals per season and week. Select the ones wanted; the rest cost nothing."""
-    return processed.groupBy("season", "week").agg(
-        *named(
-            row_count="count(*)",
-            rows_without_id=f"count_if(NOT ({IS_IDENTIFIED}))",
-            games="count(DISTINCT game_id)",
-            total_yards="sum(yards_gained)",
-            last_wallclock="max(wallclock)",
-        )
+    return processed.groupBy(*WEEK_KEY).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(~football.is_identified()).alias("rows_without_id"),
+        F.count_distinct("game_id").alias("games"),
+        F.sum("yards_gained").alias("total_yards"),
+        F.max("wallclock").alias("last_wallclock"),
     )
 
 
 def load_profile(processed: DataFrame) -> DataFrame:
-    """One row on a processed table: its volume, coverage, rejects, duplicates and share of nulls."""
-    filled = " + ".join(f"count({column})" for column in SOURCE_COLUMNS)
-    cells = f"{len(SOURCE_COLUMNS)} * count(*)"
+    """One row on a processed table: its volume, coverage, rejects, duplicates and null rate."""
     team_games = (
-        processed.where(IS_SCRIMMAGE)
-        .selectExpr("game_id", "season", "week", "offense", "defense", "home = offense")
+        processed.where(football.is_scrimmage())
+        .select("game_id", *WEEK_KEY, "offense", "defense", football.offense_is_home())
         .distinct()
     )
-    distinct_plays = processed.selectExpr("count(DISTINCT game_id, play_id)").scalar()
-    return processed.agg(
-        *named(
-            total_plays="count(*)",
-            seasons="count(DISTINCT season)",
-            identified=f"count_if({IS_IDENTIFIED})",
-            null_rate=f"try_divide({cells} - ({filled}), {cells})",
-        )
-    ).select(
-        "total_plays",
-        team_games.selectExpr("count(*)").scalar().alias("stat_rows"),
+    distinct_plays = processed.agg(F.count_distinct(*PLAY_KEY)).scalar()
+    seasons = processed.groupBy("season").agg(
+        F.count("*").alias("plays"),
+        F.count_if(football.is_identified()).alias("identified"),
+        sum(map(F.count, SOURCE_COLUMNS)).alias("filled_cells"),
+    )
+    plays, identified = F.zeroifnull(F.sum("plays")), F.zeroifnull(F.sum("identified"))
+    cells = plays * len(SOURCE_COLUMNS)
+    return seasons.agg(
+        plays.alias("total_plays"),
+        team_games.agg(F.count("*")).scalar().alias("stat_rows"),
         F.lit(len(SOURCE_COLUMNS)).alias("schema_columns"),
-        "seasons",
-        F.expr("total_plays - identified AS rejected_records"),
-        (F.col("identified") - distinct_plays).alias("duplicate_records"),
-        "null_rate",
+        F.count("*").alias("seasons"),
+        (plays - identified).alias("rejected_records"),
+        (identified - distinct_plays).alias("duplicate_records"),
+        F.try_divide(cells - F.sum("filled_cells"), cells).alias("null_rate"),
     )
 
 
 def null_rates(plays: DataFrame) -> DataFrame:
     """Nulls per play type and source field, which tells nulls by design from missing data."""
-    pairs = ", ".join(f"'{column}', count_if({column} IS NULL)" for column in SOURCE_COLUMNS)
+    filled = F.map_from_arrays(F.lit(list(SOURCE_COLUMNS)), F.array(*map(F.count, SOURCE_COLUMNS)))
+    nulls = F.col("row_count") - F.col("filled_count")
     return (
         plays.groupBy("play_type")
-        .agg(*named(row_count="count(*)", nulls=f"map({pairs})"))
-        .selectExpr("play_type", "row_count", "explode(nulls) AS (column_name, null_count)")
-        .selectExpr(
-            "play_type", "column_name", "row_count", "null_count", "null_count / row_count AS null_rate"
+        .agg(F.count("*").alias("row_count"), filled.alias("filled"))
+        .select("*", F.explode("filled").alias("column_name", "filled_count"))
+        .select(
+            "play_type",
+            "column_name",
+            "row_count",
+            nulls.alias("null_count"),
+            (nulls / F.col("row_count")).alias("null_rate"),
         )
     )
 
 
-def rule_violations(plays: DataFrame) -> DataFrame:
-    """Per season and dictionary rule: how many rows break it, and the first that does."""
-    checks = ", ".join(
-        f"""struct(
-            '{rule}' AS rule,
-            count(*) AS rows_checked,
-            count_if({broken}) AS violations,
-            min(if({broken}, record_id, NULL)) AS first_record_id)"""
-        for rule, broken in DICTIONARY_RULES.items()
-    )
-    by_season = plays.groupBy("season").agg(*named(checks=f"array({checks})"))
-    return by_season.selectExpr("season", "inline(checks)")
+def play_rules() -> dict[str, Column]:
+    """Each rule of the data dictionary for plays, with the condition that breaks it."""
 
+    def outside(column: str, low: int, high: int) -> Column:
+        return ~F.col(column).between(low, high)
 
-def landing_completeness(
-    teams: DataFrame,
-    files: DataFrame,
-    calendar: DataFrame,
-    seasons: Iterable[int] = SEASONS,
-    weeks: Iterable[int] = WEEKS,
-) -> DataFrame:
-    """Per tracked team and season: its files, how many are usable or late, and the missing weeks.
+    is_kick = football.has_type("Punt", "Kickoff", "Extra Point")
+    return {
+        "game_id_null": F.isnull("game_id"),
+        "play_id_null": F.isnull("play_id"),
+        "down_range": ~football.has_regular_down(),
+        "yardline_range": outside("yardline", 0, 100),
+        "period_range": F.col("period") < 1,
+        "week_range": outside("week", WEEKS[0], WEEKS[-1]),
+        "clock_range": outside("clock.minutes", 0, 15) | outside("clock.seconds", 0, 59),
+        "special_teams_down": is_kick & F.isnotnull("down"),
+        "ppa_outside_scrimmage": F.isnotnull("ppa") & ~football.is_scrimmage(),
+    }
 
-    No file is normal in a week off. A week is provably missing only if the team has no usable file
-    although another tracked team's file of that week names it as home or away.
+
+def rule_violations(rows: DataFrame, rules: Mapping[str, Column], row_id: str) -> DataFrame:
+    """Per season and rule: how many rows break it, and the smallest ``row_id`` among them.
+
+    All rules are checked in one pass. A condition that is null breaks nothing.
     """
-    grid = request_grid(teams, seasons, weeks)
-    described = parse_plays(files, ["home", "away"]).selectExpr(
-        "object_key",
-        "landed_at",
-        "coalesce(array_size(elements), 0) AS plays",
-        "array_compact(array_union(elements.home, elements.away)) AS sides",
-    )
-    # Each request reports to its own team and to every other team that its file names.
-    reports = (
-        grid.join(described, "object_key", "left")
-        .join(calendar, ["season", "week"], "left")
-        .selectExpr(
-            "season",
-            "week",
-            "team AS owner",
-            "plays",
-            "landed_at >= ends_at AS is_late",
-            "explode(array_union(array(team), coalesce(sides, array()))) AS team",
+    checks = [
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.count("*").alias("rows_checked"),
+            F.count_if(is_broken).alias("violations"),
+            F.min(F.when(is_broken, F.col(row_id))).alias(f"first_{row_id}"),
         )
-    )
-    return (
-        reports.groupBy(*REQUEST_KEY)
-        .agg(
-            *named(
-                is_tracked="bool_or(owner = team)",
-                is_named="bool_or(owner <> team)",
-                plays="max(if(owner = team, plays, NULL))",
-                is_late="bool_or(owner = team AND is_late)",
-            )
-        )
-        .where("is_tracked")
-        .groupBy("team", "season")
-        .agg(
-            *named(
-                files="count(plays)",
-                usable_files="count_if(plays > 0)",
-                plays="coalesce(sum(plays), 0)",
-                late_files="count_if(is_late)",
-                missing_weeks="sort_array(collect_list(if(is_named AND nvl(plays, 0) = 0, week, NULL)))",
-            )
-        )
-    )
+        for rule, is_broken in rules.items()
+    ]
+    by_season = rows.groupBy("season").agg(F.array(*checks).alias("checks"))
+    return by_season.select("season", F.inline("checks"))
 
 
 def sequence_gaps(plays: DataFrame) -> DataFrame:
     """The runs of play numbers that are missing from each drive, below its greatest number.
 
-    Numbers are folded into 64-bit pages at the scan, so a drive is shuffled as a single row and
-    even an absurd one as a row per 64 distinct numbers.
+    Numbers are folded into bitmaps of 64 at the scan. So a drive is shuffled as a single row, and
+    even a drive id that is shared by millions of plays stays small enough for a window.
     """
-    drive = ["game_id", "drive_number"]
-    numbers = """transform(
-        filter(sequence(0, 63), bit -> bit_get(bits, bit) = 1), bit -> int(page * 64 + bit))"""
-    before_page = f"lag(array_max(numbers), 1, 0) OVER (PARTITION BY {', '.join(drive)} ORDER BY page)"
-    gaps = """transform(numbers, (number, index) -> struct(
-        coalesce(get(numbers, index - 1), before_page) + 1 AS first_missing,
-        number - 1 AS last_missing))"""
+    drive, number = ["game_id", "drive_number"], F.col("play_number")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number % _PAGE_BITS)
+    pages = (
+        plays.where(present(*drive) & (number >= 1))
+        .groupBy(*drive, (number - number % _PAGE_BITS).alias("page_start"))
+        .agg(F.bit_or(bit).alias("bits"))
+    )
+    offsets = F.filter(
+        F.sequence(F.lit(0), F.lit(_PAGE_BITS - 1)), lambda offset: F.bit_get("bits", offset) == 1
+    )
+    by_page = Window.partitionBy(*drive).orderBy("page_start")
+
+    def gap_before(seen: Column, index: Column) -> Column:
+        previous = F.coalesce(F.get("numbers", index - 1), "before_page")
+        return F.struct((previous + 1).alias("first_missing"), (seen - 1).alias("last_missing"))
+
     return (
-        plays.where(f"{present(*drive)} AND play_number >= 1")
-        .groupBy(*drive, *named(page="play_number div 64"))
-        .agg(*named(bits="bit_or(shiftleft(1L, play_number % 64))"))
-        .repartition(*drive)
-        .selectExpr("*", f"{numbers} AS numbers")
-        .selectExpr("*", f"{before_page} AS before_page")
-        .selectExpr(*drive, f"inline({gaps})")
+        pages.repartition(*drive)
+        .withColumn("numbers", F.transform(offsets, lambda offset: F.col("page_start") + offset))
+        .withColumn("before_page", F.lag(F.array_max("numbers"), default=0).over(by_page))
+        .select(*drive, F.inline(F.transform("numbers", gap_before)))
         .where("first_missing <= last_missing")
     )
 
@@ -185,28 +145,24 @@ def wallclock_outside_week(plays: DataFrame, calendar: DataFrame) -> DataFrame:
 
     The calendar is spread over its days, which turns the range lookup into an equi-join.
     """
-    first_day, last_day = time_slot("starts_at", _DAY_SECONDS), time_slot("ends_at", _DAY_SECONDS)
-    days = calendar.where("starts_at < ends_at").selectExpr(
-        "season AS actual_season",
-        "week AS actual_week",
-        "starts_at",
-        "ends_at",
-        f"explode(sequence({first_day}, {last_day})) AS day",
+    its_days = F.sequence(time_slot("starts_at", _DAY_SECONDS), time_slot("ends_at", _DAY_SECONDS))
+    days = (
+        calendar.where("starts_at < ends_at")
+        .withColumnsRenamed({"season": "actual_season", "week": "actual_week"})
+        .withColumn("calendar_day", F.explode(its_days))
     )
-    within = f"""day = {time_slot("wallclock", _DAY_SECONDS)}
-        AND starts_at <= wallclock AND wallclock < ends_at"""
+    falls_in = F.expr("day = calendar_day AND starts_at <= wallclock AND wallclock < ends_at")
     return (
-        plays.where("wallclock IS NOT NULL")
-        .join(days, F.expr(within), "left")
+        plays.where(F.isnotnull("wallclock"))
+        .withColumn("day", time_slot("wallclock", _DAY_SECONDS))
+        .join(days, falls_in, "left")
         .where("NOT (actual_season <=> season AND actual_week <=> week)")
-        .groupBy("season", "week", "actual_season", "actual_week")
+        .groupBy(*WEEK_KEY, "actual_season", "actual_week")
         .agg(
-            *named(
-                row_count="count(*)",
-                games="count(DISTINCT game_id)",
-                earliest="min(wallclock)",
-                latest="max(wallclock)",
-            )
+            F.count("*").alias("row_count"),
+            F.count_distinct("game_id").alias("games"),
+            F.min("wallclock").alias("earliest"),
+            F.max("wallclock").alias("latest"),
         )
     )
 
@@ -217,23 +173,24 @@ def team_name_mismatches(plays: DataFrame, teams: DataFrame) -> DataFrame:
     That is the team with the longest name that, ignoring case and outer spaces, equals the name
     or its first words. Each run of first words is looked up, so names are never compared in pairs.
     """
+    roles = ["offense", "defense", "home", "away"]
     unknown = (
-        plays.groupBy("game_id", "offense", "defense", "home", "away")
+        plays.groupBy("game_id", *roles)
         .count()
-        .selectExpr("game_id", "count", "explode(array(offense, defense, home, away)) AS name")
-        .where("name IS NOT NULL")
+        .select("game_id", "count", F.explode(F.array_compact(F.array(*roles))).alias("name"))
         .groupBy("name")
-        .agg(*named(mentions="sum(count)", games="count(DISTINCT game_id)"))
+        .agg(F.sum("count").alias("mentions"), F.count_distinct("game_id").alias("games"))
         # An anti join would be pushed below the aggregation, onto rows that are skewed by name.
-        .join(teams.select("team"), F.expr("name = team"), "left")
-        .where("team IS NULL")
+        .join(teams.select("team"), F.col("name") == F.col("team"), "left")
+        .where(F.isnull("team"))
         .drop("team")
     )
-    first_words = "transform(words, (word, index) -> array_join(slice(words, 1, index + 1), ' '))"
+    words = F.split(F.lower(F.trim("name")), " ")
+    first_words = F.transform(words, lambda _, last: F.array_join(F.slice(words, 1, last + 1), " "))
+    preference = F.struct(F.isnull("team"), -F.length("folded"), "team")
     return (
-        unknown.selectExpr("*", "split(lower(trim(name)), ' ') AS words")
-        .selectExpr("name", "mentions", "games", f"explode({first_words}) AS folded")
-        .join(teams.selectExpr("team", "lower(trim(team)) AS folded"), "folded", "left")
+        unknown.withColumn("folded", F.explode(first_words))
+        .join(teams.select("team", F.lower(F.trim("team")).alias("folded")), "folded", "left")
         .groupBy("name", "mentions", "games")
-        .agg(*named(suggested_team="min_by(team, struct(team IS NULL, -length(folded), team))"))
+        .agg(F.min_by("team", preference).alias("suggested_team"))
     )

@@ -1,132 +1,111 @@
 """The standard reports over team-game statistics.
 
 Their averages are plain means of the rounded per-game values: every game weighs the same,
-however many plays it had. All offenses count, the tracked teams' opponents included.
+however many plays it had. All offenses count, the tracked teams' opponents included. Ascending
+orders put nulls first and descending ones last.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named
+from playlake.frames import union_all
 from playlake.functions.rounding import rounded_mean
 from playlake.schemas import TEAM_GAME_STATS
 
-_YARDS_PER_PLAY = rounded_mean("yards_per_play", 2)
-_SUCCESS_RATE = rounded_mean("success_rate", 3)
-_THIRD_DOWN_RATE = rounded_mean("third_down_pct", 3)
-_BIG_PLAY_RATE = rounded_mean("big_play_pct", 3)
-_PPA = rounded_mean("avg_ppa", 4)
+# Each reported average: the per-game column behind it and its decimal places.
+_AVERAGES = {
+    "avg_ypp": ("yards_per_play", 2),
+    "avg_success_rate": ("success_rate", 3),
+    "avg_3rd_pct": ("third_down_pct", 3),
+    "avg_big_play_pct": ("big_play_pct", 3),
+    "avg_ppa": ("avg_ppa", 4),
+}
+_CORE_AVERAGES = ("avg_ypp", "avg_success_rate", "avg_3rd_pct", "avg_ppa")
 
+# The columns that name a row of some report; all others are measures.
 _LABELS = ("team", "opponent", "season", "week", "is_home")
 
 
-@dataclass(frozen=True)
-class Report:
-    """A report: how its rows are made, how they are ordered and, for a top list, how many stay.
-
-    ``order`` names columns, with a leading minus for descending. Call it with the statistics.
-    """
-
-    title: str
-    make_rows: Callable[[DataFrame], DataFrame]
-    order: tuple[str, ...]
-    top: int | None = None
-    tie_breakers_only: tuple[str, ...] = ()
+def _averages(*names: str) -> list[Column]:
+    return [rounded_mean(*_AVERAGES[name]).alias(name) for name in names]
 
-    def __call__(self, stats: DataFrame) -> DataFrame:
-        ordered = self.make_rows(stats).orderBy(*map(_sort_key, self.order))
-        kept = ordered if self.top is None else ordered.limit(self.top)
-        return kept.drop(*self.tie_breakers_only)
 
-    def unordered(self, stats: DataFrame) -> DataFrame:
-        """The same rows, sorted only if it takes that to choose them."""
-        return self.make_rows(stats) if self.top is None else self(stats)
+def _games() -> Column:
+    return F.count("*").alias("games")
 
 
-def _sort_key(name: str) -> Column:
-    return F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_first(name)
+def league_averages(stats: DataFrame) -> DataFrame:
+    """One row of means over all team-games, the quickest check that a load is plausible."""
+    return stats.agg(*_averages(*_AVERAGES))
 
 
-def _offense_averages(stats: DataFrame, *keys: str) -> DataFrame:
-    return stats.groupBy(*keys).agg(
-        *named(
-            avg_ypp=_YARDS_PER_PLAY,
-            avg_success_rate=_SUCCESS_RATE,
-            avg_3rd_pct=_THIRD_DOWN_RATE,
-            avg_ppa=_PPA,
-            games="count(*)",
-        )
+def team_season_offense(stats: DataFrame) -> DataFrame:
+    """Offense by team and season."""
+    return (
+        stats.groupBy("team", "season")
+        .agg(*_averages(*_CORE_AVERAGES), _games())
+        .orderBy("season", F.desc("avg_ypp"), "team")
     )
 
 
-def _season_averages(stats: DataFrame) -> DataFrame:
-    return stats.groupBy("season").agg(
-        *named(
-            league_avg_ypp=_YARDS_PER_PLAY,
-            league_success_rate=_SUCCESS_RATE,
-            league_3rd_pct=_THIRD_DOWN_RATE,
-            league_avg_ppa=_PPA,
-            total_plays="sum(plays)",
-        )
+def season_offense_trends(stats: DataFrame) -> DataFrame:
+    """The league's offense by season."""
+    names = ("league_avg_ypp", "league_success_rate", "league_3rd_pct", "league_avg_ppa")
+    return (
+        stats.groupBy("season")
+        .agg(*_averages(*_CORE_AVERAGES), F.sum("plays").alias("total_plays"))
+        .withColumnsRenamed(dict(zip(_CORE_AVERAGES, names, strict=True)))
+        .orderBy("season")
     )
 
 
-def _single_games(stats: DataFrame) -> DataFrame:
-    shown = ("team", "opponent", "season", "week", "yards_per_play", "total_yards", "plays", "avg_ppa")
-    return stats.selectExpr(*shown, "game_id", "is_home")
+def top_single_games(stats: DataFrame, top: int = 10) -> DataFrame:
+    """The best single games by yards per play."""
+    tie_breakers = ("season", "week", "team", "opponent", "game_id", "is_home")
+    measures = ("yards_per_play", "total_yards", "plays", "avg_ppa")
+    return (
+        stats.orderBy(F.desc("yards_per_play"), *tie_breakers)
+        .limit(top)
+        .select("team", "opponent", "season", "week", *measures)
+    )
 
 
-def _third_downs(stats: DataFrame) -> DataFrame:
+def third_down_by_team(stats: DataFrame) -> DataFrame:
+    """Third downs by team, over the games in which it faced any."""
     return (
-        stats.where("third_down_attempts > 0")
+        stats.where(F.col("third_down_attempts") > 0)
         .groupBy("team")
         .agg(
-            *named(
-                avg_3rd_pct=_THIRD_DOWN_RATE,
-                total_conversions="sum(third_down_conv)",
-                total_attempts="sum(third_down_attempts)",
-                games="count(*)",
-            )
+            *_averages("avg_3rd_pct"),
+            F.sum("third_down_conv").alias("total_conversions"),
+            F.sum("third_down_attempts").alias("total_attempts"),
+            _games(),
         )
+        .orderBy(F.desc("avg_3rd_pct"), "team")
     )
 
 
-def _big_plays(stats: DataFrame) -> DataFrame:
-    return stats.groupBy("team", "season").agg(
-        *named(avg_big_play_pct=_BIG_PLAY_RATE, total_big_plays="sum(big_plays)", games="count(*)")
+def home_away_splits(stats: DataFrame) -> DataFrame:
+    """Offense at home, away, and where that is unknown."""
+    splits = stats.groupBy("is_home").agg(*_averages(*_CORE_AVERAGES), _games())
+    return splits.orderBy(F.desc("is_home"))
+
+
+def big_play_leaders(stats: DataFrame, top: int = 20) -> DataFrame:
+    """The team-seasons with the highest rate of big plays."""
+    return (
+        stats.groupBy("team", "season")
+        .agg(*_averages("avg_big_play_pct"), F.sum("big_plays").alias("total_big_plays"), _games())
+        .orderBy(F.desc("avg_big_play_pct"), "season", "team")
+        .limit(top)
     )
 
 
-team_season_offense = Report(
-    "Offense by team and season",
-    lambda stats: _offense_averages(stats, "team", "season"),
-    order=("season", "-avg_ypp", "team"),
-)
-season_offense_trends = Report("League offense by season", _season_averages, order=("season",))
-top_single_games = Report(
-    "Best single games by yards per play",
-    _single_games,
-    order=("-yards_per_play", "season", "week", "team", "opponent", "game_id", "is_home"),
-    top=10,
-    tie_breakers_only=("game_id", "is_home"),
-)
-third_down_by_team = Report("Third downs by team", _third_downs, order=("-avg_3rd_pct", "team"))
-home_away_splits = Report(
-    "Offense at home and away",
-    lambda stats: _offense_averages(stats, "is_home"),
-    order=("-is_home",),
-)
-big_play_leaders = Report(
-    "Big-play leaders", _big_plays, order=("-avg_big_play_pct", "season", "team"), top=20
-)
-
-REPORTS = {
+REPORTS: dict[int, Callable[[DataFrame], DataFrame]] = {
     1: team_season_offense,
     2: season_offense_trends,
     3: top_single_games,
@@ -136,36 +115,17 @@ REPORTS = {
 }
 
 
-def league_averages(stats: DataFrame) -> DataFrame:
-    """One row of means over all team-games, the quickest check that a load is plausible."""
-    return stats.agg(
-        *named(
-            avg_ypp=_YARDS_PER_PLAY,
-            avg_success_rate=_SUCCESS_RATE,
-            avg_3rd_pct=_THIRD_DOWN_RATE,
-            avg_big_play_pct=_BIG_PLAY_RATE,
-            avg_ppa=_PPA,
-        )
-    )
-
-
-def all_reports(stats: DataFrame) -> DataFrame:
-    """The six reports in one long table: a row per report, report row and measure."""
-    return reduce(
-        DataFrame.union,
-        (_as_measures(number, report.unordered(stats)) for number, report in REPORTS.items()),
-    )
+def as_long_table(reports: Mapping[int, DataFrame]) -> DataFrame:
+    """Numbered reports in one table, with a row per report, report row and measure."""
+    return union_all(_as_measures(number, rows) for number, rows in reports.items())
 
 
 def _as_measures(number: int, rows: DataFrame) -> DataFrame:
     columns = rows.columns
     labels = [
-        label if label in columns else f"CAST(NULL AS {TEAM_GAME_STATS[label]}) AS {label}"
+        label if label in columns else F.lit(None).cast(TEAM_GAME_STATS[label]).alias(label)
         for label in _LABELS
     ]
-    pairs = [f"'{column}', double({column})" for column in columns if column not in _LABELS]
-    return rows.selectExpr(
-        f"{number} AS report",
-        *labels,
-        f"stack({len(pairs)}, {', '.join(pairs)}) AS (metric, metric_value)",
-    )
+    measures = [column for column in columns if column not in _LABELS]
+    labelled = rows.select(F.lit(number).alias("report"), *labels, *measures)
+    return labelled.unpivot(["report", *_LABELS], measures, "metric", "metric_value")

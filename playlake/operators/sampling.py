@@ -10,33 +10,45 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named, present
-from playlake.functions.football import IS_SCRIMMAGE
+from playlake.functions.columns import present
+from playlake.functions.football import is_scrimmage
 from playlake.operators.copies import latest_plays
 from playlake.operators.sequences import Sequences
 from playlake.operators.skew import find_crowded, look_up
+from playlake.schemas import ddl
 from playlake.sources import storage
 
 SEED = 2021
 RESAMPLES = 2000
 GAMES_PER_STRATUM = 500
 
+_DRAWS = {
+    "team": "string",
+    "season": "int",
+    "games": "bigint",
+    "observed": "double",
+    "bounds": "array<double>",
+    "resampled": "array<double>",
+}
+
 
 def sample_games(plays: DataFrame, one_in: int = 10, seed: int = SEED) -> DataFrame:
     """Exactly one in ``one_in`` of each season's games, rounded up, each with the same chance."""
     games = storage.checkpoint(
-        plays.where("game_id IS NOT NULL")
+        plays.where(F.isnotnull("game_id"))
         .groupBy("season", "game_id")
-        .agg(*named(row_count="count(*)", lot=f"xxhash64({seed:d}, season, game_id)"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("lot", F.xxhash64(F.lit(seed), "season", "game_id"))
     )
     return (
         Sequences.of(games, ["season"], ["lot", "game_id"], find_crowded(games, ["season"]))
-        .running(drawn="1")
-        .totals(season_games="1")
+        .running(drawn=F.lit(1))
+        .totals(season_games=F.lit(1))
         .rows()
-        .where(f"(drawn - 1) * {one_in:d} < season_games")
+        .where((F.col("drawn") - 1) * one_in < F.col("season_games"))
         .select("season", "game_id", "row_count", "season_games")
     )
 
@@ -54,70 +66,76 @@ def bootstrap_intervals(
     about that size, which are resampled in different tasks and added up. That narrows its interval
     by a negligible share of about ``1 / (2 * games_per_stratum)``.
     """
+    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
+    strata = _game_strata(plays, games_per_stratum, seed)
+    drawn = storage.checkpoint(_resample(strata, resamples, tails))
+    team_season = ["team", "season", "games"]
+    from_several_strata = (
+        drawn.select("*", F.posexplode("resampled").alias("resample", "mean"))
+        .groupBy(*team_season, "resample")
+        .agg(_exact_sum("observed"), _exact_sum("mean"))
+        .groupBy(*team_season, "observed")
+        .agg(F.percentile("mean", tails).alias("bounds"))
+    )
+    return (
+        drawn.where(F.isnotnull("bounds"))
+        .drop("resampled")
+        .unionByName(from_several_strata)
+        .select(
+            *team_season,
+            F.col("observed").alias("avg_ypp"),
+            F.col("bounds")[0].alias("ypp_low"),
+            F.col("bounds")[1].alias("ypp_high"),
+        )
+    )
+
+
+def _game_strata(plays: DataFrame, games_per_stratum: int, seed: int) -> DataFrame:
+    """Per stratum of a team-season: its games' ``values``, and a ``seed`` of its own."""
     team_season = ["team", "season"]
     games = storage.checkpoint(
         latest_plays(
             plays,
-            "offense AS team",
+            F.col("offense").alias("team"),
             "season",
             "yards_gained",
-            where=f"{IS_SCRIMMAGE} AND {present('offense', 'yards_gained')}",
+            where=is_scrimmage() & present("offense", "yards_gained"),
         )
         .groupBy(*team_season, "game_id")
-        .agg(*named(ypp="avg(yards_gained)"))
-    )
-    sizes = games.groupBy(*team_season).agg(*named(games="count(*)"))
-    stratum = f"pmod(xxhash64({seed:d}, game_id), ceil(games / {games_per_stratum:d}))"
-    strata = (
-        look_up(games, sizes, team_season, find_crowded(games, team_season))
-        .groupBy(*team_season, "games", *named(stratum=stratum))
-        .agg(*named(values="sort_array(collect_list(ypp))"))
-        .selectExpr("*", f"xxhash64({seed:d}, team, season, stratum) AS seed")
-    )
-    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-    drawn = storage.checkpoint(_resample(strata, resamples, tails))
-
-    several_strata = (
-        drawn.selectExpr(*team_season, "games", "share", "posexplode(shares) AS (resample, drawn)")
-        .groupBy(*team_season, "games", "resample")
-        .agg(*named(share=_exact_sum("share"), drawn=_exact_sum("drawn")))
-        .groupBy(*team_season, "games", "share")
-        .agg(*named(bounds=f"percentile(drawn, array({tails[0]}, {tails[1]}))"))
+        .agg(F.avg("yards_gained").alias("value"))
     )
+    sizes = games.groupBy(*team_season).agg(F.count("*").alias("games"))
+    stratum = F.pmod(F.xxhash64(F.lit(seed), "game_id"), F.ceil(F.col("games") / games_per_stratum))
     return (
-        drawn.where("bounds IS NOT NULL")
-        .drop("shares")
-        .unionByName(several_strata)
-        .selectExpr(
-            *team_season, "games", "share AS avg_ypp", "bounds[0] AS ypp_low", "bounds[1] AS ypp_high"
-        )
+        look_up(games, sizes, team_season, find_crowded(games, team_season))
+        .groupBy(*team_season, "games", stratum.alias("stratum"))
+        .agg(F.sort_array(F.collect_list("value")).alias("values"))
+        .withColumn("seed", F.xxhash64(F.lit(seed), *team_season, "stratum"))
     )
 
 
-def _exact_sum(column: str) -> str:
-    return f"double(sum(CAST({column} AS DECIMAL(28, 18))))"
+def _exact_sum(column: str) -> Column:
+    """A sum that does not depend on the order of its terms."""
+    return F.sum(F.col(column).cast("decimal(28, 18)")).cast("double").alias(column)
 
 
 def _resample(strata: DataFrame, resamples: int, tails: list[float]) -> DataFrame:
-    """Each stratum's ``share`` of its team-season's mean, as observed and in every resample.
+    """Each stratum's part of its team-season's mean, as ``observed`` and as ``resampled``.
 
-    A stratum that is a whole team-season returns the interval's ``bounds`` in place of ``shares``.
+    A stratum that is a whole team-season returns the interval's ``bounds`` in place of the latter.
     """
 
     def draw(values: np.ndarray, games: int, seed: int) -> tuple:
-        picks = np.random.default_rng(seed % 2**64).integers(len(values), size=(resamples, len(values)))
-        share, shares = values.sum() / games, values[picks].sum(axis=1) / games
+        picks = np.random.default_rng(seed % 2**64).choice(values, (resamples, len(values)))
+        observed, resampled = values.sum() / games, picks.sum(axis=1) / games
         if len(values) == games:
-            return share, np.quantile(shares, tails, method="inverted_cdf"), None
-        return share, None, shares
+            return observed, np.quantile(resampled, tails, method="inverted_cdf"), None
+        return observed, None, resampled
 
     def draw_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             draws = map(draw, batch["values"], batch["games"].tolist(), batch["seed"].tolist())
-            results = pd.DataFrame(draws, columns=["share", "bounds", "shares"], index=batch.index)
+            results = pd.DataFrame(draws, batch.index, ["observed", "bounds", "resampled"])
             yield batch[["team", "season", "games"]].join(results)
 
-    return strata.mapInPandas(
-        draw_batches,
-        "team string, season int, games bigint, share double, bounds array<double>, shares array<double>",
-    )
+    return strata.mapInPandas(draw_batches, ddl(_DRAWS))

@@ -8,16 +8,18 @@ and then mended at their borders. The results are the same either way.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named
+from playlake.functions.columns import aliased
 from playlake.operators.skew import Crowded
 from playlake.sources import storage
 
+_Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -53,76 +55,79 @@ class Sequences:
             return self.ordinary
         return self.ordinary.unionByName(self.split.drop("_block"))
 
-    def where(self, condition: str) -> Sequences:
+    def where(self, condition: Column | str) -> Sequences:
         """Keep some rows; those that remain become each other's neighbours."""
         return self._apply(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
 
-    def neighbours(self, value: str, **offsets: int) -> Sequences:
+    def neighbours(self, value: Column | str, **offsets: int) -> Sequences:
         """Add, under each name, ``value`` of the row so many places later (earlier if negative)."""
 
         def in_one_window(rows: DataFrame) -> DataFrame:
             window = self._window()
-            columns = {name: f"{_shift(value, by)} OVER ({window})" for name, by in offsets.items()}
-            return rows.select("*", *named(**columns))
+            return rows.withColumns(
+                {name: _shifted(value, by, window) for name, by in offsets.items()}
+            )
 
         def by_blocks(rows: DataFrame) -> DataFrame:
             # The few rows at both ends of all blocks meet in one further window, in which a
             # neighbour across a border is exactly as many places away as in the whole group.
+            inside = self._window("_block")
+            across = self._window(F.when(~F.col("_at_border"), F.col("_block")))
             reach = max(map(abs, offsets.values()))
-            inside, across = self._window("_block"), self._window("if(_at_border, -1, _block)")
-            boxed = f"named_struct('value', {value})"
-            near = {name: f"{_shift(boxed, by)} OVER ({inside})" for name, by in offsets.items()}
-            at_border = " OR ".join(
-                f"{_shift('_block', by)} OVER ({inside}) IS NULL" for by in (-reach, reach)
-            )
+            before, after = (_shifted("_block", by, inside) for by in (-reach, reach))
+            # The array tells a neighbour whose value is null from a missing neighbour.
+            boxed = F.array(value)
+            near = {name: _shifted(boxed, by, inside) for name, by in offsets.items()}
             mended = {
-                name: f"coalesce({name}, {_shift(boxed, by)} OVER ({across})).value"
+                name: F.coalesce(name, _shifted(boxed, by, across))[0]
                 for name, by in offsets.items()
             }
-            return rows.select("*", *named(**near, _at_border=at_border)).select(
-                *rows.columns, *named(**mended)
+            return (
+                rows.withColumns({**near, "_at_border": before.isNull() | after.isNull()})
+                .withColumns(mended)
+                .drop("_at_border")
             )
 
         return self._apply(in_one_window, by_blocks)
 
-    def running(self, **amounts: str) -> Sequences:
+    def running(self, **amounts: Column) -> Sequences:
         """Add, under each name, the sum of a non-null amount up to and including the row."""
-        return self._sums(amounts, "ROWS UNBOUNDED PRECEDING")
+        return self._sums(amounts, up_to=Window.currentRow)
 
-    def totals(self, **amounts: str) -> Sequences:
+    def totals(self, **amounts: Column) -> Sequences:
         """Add, under each name, the sum of a non-null amount over the row's whole group."""
-        return self._sums(amounts, "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+        return self._sums(amounts, up_to=Window.unboundedFollowing)
+
+    def _sums(self, amounts: Mapping[str, Column], up_to: int) -> Sequences:
+        sums = {name: F.sum(amount) for name, amount in amounts.items()}
 
-    def _sums(self, amounts: dict[str, str], frame: str) -> Sequences:
         def in_one_window(rows: DataFrame, *block: str) -> DataFrame:
-            window = f"{self._window(*block)} {frame}"
-            sums = {name: f"sum({amount}) OVER ({window})" for name, amount in amounts.items()}
-            return rows.select("*", *named(**sums))
+            window = self._window(*block).rowsBetween(Window.unboundedPreceding, up_to)
+            return rows.withColumns({name: total.over(window) for name, total in sums.items()})
 
         def by_blocks(rows: DataFrame) -> DataFrame:
             # The same frame over the blocks' own sums tells what the other blocks add.
             block = [*self.group, "_block"]
-            blocks = f"PARTITION BY {', '.join(self.group)} ORDER BY _block {frame}"
-            others = [f"sum({name}) OVER ({blocks}) - {name} AS _{name}" for name in amounts]
-            carried = (
-                rows.groupBy(*block)
-                .agg(*named(**{name: f"sum({amount})" for name, amount in amounts.items()}))
-                .selectExpr(*block, *others)
+            blocks = (
+                Window.partitionBy(*self.group)
+                .orderBy("_block")
+                .rowsBetween(Window.unboundedPreceding, up_to)
             )
+            others = {f"_{name}": F.sum(name).over(blocks) - F.col(name) for name in sums}
+            carried = rows.groupBy(*block).agg(*aliased(sums)).select(*block, *aliased(others))
             return (
                 in_one_window(rows, "_block")
                 .join(carried, block)
-                .selectExpr(*rows.columns, *(f"{name} + _{name} AS {name}" for name in amounts))
+                .withColumns({name: F.col(name) + F.col(f"_{name}") for name in sums})
+                .drop(*others)
             )
 
         return self._apply(in_one_window, by_blocks)
 
-    def _window(self, *block: str) -> str:
-        return f"PARTITION BY {', '.join(self.group + block)} ORDER BY {', '.join(self.order)}"
+    def _window(self, *block: Column | str) -> WindowSpec:
+        return Window.partitionBy(*self.group, *block).orderBy(*self.order)
 
-    def _apply(
-        self, ordinary: Callable[[DataFrame], DataFrame], split: Callable[[DataFrame], DataFrame]
-    ) -> Sequences:
+    def _apply(self, ordinary: _Step, split: _Step) -> Sequences:
         return replace(
             self,
             ordinary=ordinary(self.ordinary),
@@ -130,5 +135,5 @@ class Sequences:
         )
 
 
-def _shift(value: str, offset: int) -> str:
-    return f"lead({value}, {offset})" if offset > 0 else f"lag({value}, {-offset})"
+def _shifted(value: Column | str, offset: int, window: WindowSpec) -> Column:
+    return (F.lead(value, offset) if offset > 0 else F.lag(value, -offset)).over(window)

@@ -2,127 +2,124 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import football
-from playlake.functions.expressions import named, one_of
+from playlake.functions.columns import aliased, share, sums
 from playlake.operators.copies import latest_plays
 from playlake.operators.order_stats import mark_middle, median
 from playlake.sources import storage
 
-# What a team chose on fourth down; null for penalties, stoppages and unknown types.
-FOURTH_DOWN_CHOICE = f"""CASE
-    WHEN play_type = 'Punt' THEN 'punt'
-    WHEN play_type = 'Field Goal' THEN 'field_goal'
-    WHEN {one_of("play_type", football.OFFENSIVE_TYPES)} THEN 'go' END"""
-
-IS_FOURTH_DOWN_DECISION = f"""down = 4 AND offense IS NOT NULL AND distance >= 1
-    AND yards_to_goal BETWEEN 1 AND 99 AND {FOURTH_DOWN_CHOICE} IS NOT NULL"""
-
 
 def down_distance_efficiency(plays: DataFrame) -> DataFrame:
     """The league's yards, success and conversion rates by season, down and distance band."""
     situation = ["season", "down", "distance_band"]
+    is_regular = football.has_regular_down() & (F.col("distance") >= 1)
+    facts = ("season", "down", "distance", "yards_gained", "ppa")
     by_yards = (
-        latest_plays(
-            plays,
-            "season",
-            "down",
-            "distance",
-            "yards_gained",
-            "ppa",
-            where="down BETWEEN 1 AND 4 AND distance >= 1 AND yards_gained IS NOT NULL",
-        )
-        .withColumn("distance_band", F.expr(football.DISTANCE_BAND))
+        latest_plays(plays, *facts, where=is_regular & F.isnotnull("yards_gained"))
+        .withColumn("distance_band", football.distance_band())
         .groupBy(*situation, "yards_gained")
         .agg(
-            *named(
-                plays="count(*)",
-                successes=f"count_if({football.IS_SUCCESS})",
-                conversions=f"count_if({football.GAINS_DISTANCE})",
-                ppa="sum(ppa)",
-                with_ppa="count(ppa)",
-            )
+            F.count("*").alias("plays"),
+            F.count_if(football.is_success()).alias("successes"),
+            F.count_if(football.gains_distance()).alias("conversions"),
+            F.sum("ppa").alias("ppa"),
+            F.count("ppa").alias("with_ppa"),
         )
     )
+    all_plays = F.sum("plays")
     return (
         mark_middle(by_yards, situation, "yards_gained", "plays")
         .groupBy(*situation)
         .agg(
-            *named(
-                plays="sum(plays)",
-                avg_yards="sum(yards_gained * plays) / sum(plays)",
-                median_yards=median("yards_gained"),
-                success_rate="sum(successes) / sum(plays)",
-                conversion_rate="sum(conversions) / sum(plays)",
-                avg_ppa="try_divide(sum(ppa), sum(with_ppa))",
-            )
+            all_plays.alias("plays"),
+            (F.sum(F.col("yards_gained") * F.col("plays")) / all_plays).alias("avg_yards"),
+            median("yards_gained").alias("median_yards"),
+            (F.sum("successes") / all_plays).alias("success_rate"),
+            (F.sum("conversions") / all_plays).alias("conversion_rate"),
+            F.try_divide(F.sum("ppa"), F.sum("with_ppa")).alias("avg_ppa"),
         )
     )
 
 
+def fourth_down_choice() -> Column:
+    """``punt``, ``field_goal`` or ``go``; null for penalties, stoppages and unknown types."""
+    return (
+        F.when(football.has_type("Punt"), "punt")
+        .when(football.has_type("Field Goal"), "field_goal")
+        .when(football.has_type(*football.OFFENSIVE_TYPES), "go")
+    )
+
+
+def is_fourth_down_decision() -> Column:
+    """A known offense made a choice on a fourth down that lies within the rules."""
+    is_regular = (F.col("down") == 4) & (F.col("distance") >= 1) & football.is_on_field()
+    return is_regular & F.isnotnull("offense") & fourth_down_choice().isNotNull()
+
+
 def fourth_down_decisions(plays: DataFrame) -> DataFrame:
     """Each team's fourth-down choices, and the attempts the league would have made in its place."""
-    spot = ["to_go", "zone"]
+    spot, choice = ["to_go", "zone"], F.col("choice")
     counts = {
-        "fourth_downs": "count(*)",
-        "punts": "count_if(choice = 'punt')",
-        "field_goals": "count_if(choice = 'field_goal')",
-        "attempts": "count_if(choice = 'go')",
-        "conversions": "count_if(choice = 'go' AND converted)",
+        "fourth_downs": F.count("*"),
+        "punts": F.count_if(choice == "punt"),
+        "field_goals": F.count_if(choice == "field_goal"),
+        "attempts": F.count_if(choice == "go"),
+        "conversions": F.count_if((choice == "go") & F.col("converted")),
     }
     by_spot = storage.checkpoint(
         latest_plays(
             plays,
-            "offense AS team",
+            F.col("offense").alias("team"),
             "season",
-            "least(distance, 10) AS to_go",
-            f"{football.FIELD_ZONE} AS zone",
-            f"{FOURTH_DOWN_CHOICE} AS choice",
-            f"{football.GAINS_DISTANCE} AS converted",
-            where=IS_FOURTH_DOWN_DECISION,
+            F.least("distance", F.lit(10)).alias("to_go"),
+            football.field_zone().alias("zone"),
+            fourth_down_choice().alias("choice"),
+            football.gains_distance().alias("converted"),
+            where=is_fourth_down_decision(),
         )
         .groupBy("team", "season", *spot)
-        .agg(*named(**counts))
+        .agg(*aliased(counts))
     )
+    go_rate = F.sum("attempts") / F.sum("fourth_downs")
     # Ten distances in ten zones: at most 100 rows.
-    league = by_spot.groupBy(*spot).agg(*named(go_rate="sum(attempts) / sum(fourth_downs)"))
+    league = F.broadcast(by_spot.groupBy(*spot).agg(go_rate.alias("go_rate")))
+    expected = F.sum(F.col("fourth_downs") * F.col("go_rate"))
     return (
-        by_spot.join(F.broadcast(league), spot)
+        by_spot.join(league, spot)
         .groupBy("team", "season")
-        .agg(
-            *named(**{name: f"sum({name})" for name in counts}),
-            *named(expected_attempts="sum(fourth_downs * go_rate)"),
-        )
+        .agg(*sums(*counts), expected.alias("expected_attempts"))
     )
 
 
 def rush_pass_splits(plays: DataFrame) -> DataFrame:
-    """Each offense's rushing and passing when leading, tied and trailing. A sack counts as a pass."""
-    score_state = """CASE
-        WHEN offense_score > defense_score THEN 'leading'
-        WHEN offense_score = defense_score THEN 'tied'
-        WHEN offense_score < defense_score THEN 'trailing'
-        ELSE 'unknown' END"""
+    """Each offense's rushing and passing when leading, tied and trailing. A sack is a pass."""
+    lead = football.offense_lead()
+    score_state = (
+        F.when(lead > 0, "leading")
+        .when(lead == 0, "tied")
+        .when(lead < 0, "trailing")
+        .otherwise("unknown")
+    )
     calls = latest_plays(
         plays,
-        "offense AS team",
+        F.col("offense").alias("team"),
         "season",
-        f"{score_state} AS score_state",
-        "play_type <> 'Rush' AS is_pass",
+        score_state.alias("score_state"),
+        football.has_type("Rush").alias("is_rush"),
         "yards_gained",
         "ppa",
-        where=f"offense IS NOT NULL AND {football.IS_SCRIMMAGE} AND {football.IS_RUSH_OR_PASS}",
+        where=F.isnotnull("offense") & football.is_scrimmage() & football.is_rush_or_pass(),
     )
+    is_rush, yards, ppa = F.col("is_rush"), F.col("yards_gained"), F.col("ppa")
     return calls.groupBy("team", "season", "score_state").agg(
-        *named(
-            rushes="count_if(NOT is_pass)",
-            passes="count_if(is_pass)",
-            pass_rate="count_if(is_pass) / count(*)",
-            yards_per_rush="avg(if(is_pass, NULL, yards_gained))",
-            yards_per_pass="avg(if(is_pass, yards_gained, NULL))",
-            ppa_per_rush="avg(if(is_pass, NULL, ppa))",
-            ppa_per_pass="avg(if(is_pass, ppa, NULL))",
-        )
+        F.count_if(is_rush).alias("rushes"),
+        F.count_if(~is_rush).alias("passes"),
+        share(~is_rush).alias("pass_rate"),
+        F.avg(F.when(is_rush, yards)).alias("yards_per_rush"),
+        F.avg(F.when(~is_rush, yards)).alias("yards_per_pass"),
+        F.avg(F.when(is_rush, ppa)).alias("ppa_per_rush"),
+        F.avg(F.when(~is_rush, ppa)).alias("ppa_per_pass"),
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named, present
-from playlake.functions.football import IS_IDENTIFIED, IS_SCRIMMAGE
+from playlake.functions import football
+from playlake.functions.columns import aliased, present, rollup_level
+from playlake.schemas import PLAY_KEY, WEEK_KEY
 
 YARDS_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -19,28 +20,28 @@ SKETCH_BITS = 14
 
 def yards_quantiles(plays: DataFrame) -> DataFrame:
     """Approximate quantiles of the yards that each offense gained per play in each season."""
-    fractions = ", ".join(map(str, YARDS_QUANTILES.values()))
-    quantiles = f"percentile_approx(yards_gained, array({fractions}), {QUANTILE_ACCURACY})"
-    columns = [f"quantiles[{index}] AS {name}" for index, name in enumerate(YARDS_QUANTILES)]
+    fractions = list(YARDS_QUANTILES.values())
     return (
-        plays.where(f"{IS_SCRIMMAGE} AND {present('offense', 'yards_gained')}")
-        .groupBy(*named(team="offense"), "season")
-        .agg(*named(plays="count(*)", quantiles=quantiles))
-        .selectExpr("team", "season", "plays", *columns)
+        plays.where(football.is_scrimmage() & present("offense", "yards_gained"))
+        .groupBy(F.col("offense").alias("team"), "season")
+        .agg(
+            F.count("*").alias("plays"),
+            F.percentile_approx("yards_gained", fractions, QUANTILE_ACCURACY).alias("quantiles"),
+        )
+        .withColumns({name: F.col("quantiles")[at] for at, name in enumerate(YARDS_QUANTILES)})
+        .drop("quantiles")
     )
 
 
 def weekly_sketches(plays: DataFrame) -> DataFrame:
     """Per season and week: the row count and mergeable sketches of its plays and games."""
     return (
-        plays.where(IS_IDENTIFIED)
-        .groupBy("season", "week")
+        plays.where(football.is_identified())
+        .groupBy(*WEEK_KEY)
         .agg(
-            *named(
-                row_count="count(*)",
-                plays=f"hll_sketch_agg(concat(game_id, ':', play_id), {SKETCH_BITS})",
-                games=f"hll_sketch_agg(game_id, {SKETCH_BITS})",
-            )
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg(F.concat_ws(":", *PLAY_KEY), SKETCH_BITS).alias("plays"),
+            F.hll_sketch_agg("game_id", SKETCH_BITS).alias("games"),
         )
     )
 
@@ -48,15 +49,14 @@ def weekly_sketches(plays: DataFrame) -> DataFrame:
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
     """Estimated distinct plays and games per week, per season and overall, from sketches alone."""
     measures = {
-        "row_count": "sum(row_count)",
-        "distinct_plays": "hll_sketch_estimate(hll_union_agg(plays))",
-        "distinct_games": "hll_sketch_estimate(hll_union_agg(games))",
+        "row_count": F.sum("row_count"),
+        "distinct_plays": F.hll_sketch_estimate(F.hll_union_agg("plays")),
+        "distinct_games": F.hll_sketch_estimate(F.hll_union_agg("games")),
     }
-    level = "elt(bit_count(grouping_id()) + 1, 'week', 'season', 'all')"
     return (
-        sketches.rollup("season", "week")
-        .agg(*named(level=level, **measures))
-        .selectExpr("level", "season", "week", *measures)
+        sketches.rollup(*WEEK_KEY)
+        .agg(rollup_level("week", "season", "all").alias("level"), *aliased(measures))
+        .select("level", *WEEK_KEY, *measures)
     )
 
 
@@ -67,11 +67,10 @@ def frequent_situations(plays: DataFrame, min_share: float = 0.002) -> DataFrame
     exact. The total is summed from the same shuffle.
     """
     counts = (
-        plays.where(f"offense IS NOT NULL AND {IS_SCRIMMAGE}")
-        .groupBy(*named(team="offense"), "down", "distance")
-        .agg(*named(estimated_plays="count(*)"))
-    )
-    total = counts.selectExpr("sum(estimated_plays)").scalar()
-    return counts.withColumn("total_plays", total).where(
-        F.col("estimated_plays") > min_share * F.col("total_plays")
+        plays.where(F.isnotnull("offense") & football.is_scrimmage())
+        .groupBy(F.col("offense").alias("team"), "down", "distance")
+        .agg(F.count("*").alias("estimated_plays"))
     )
+    total = counts.agg(F.sum("estimated_plays")).scalar()
+    is_frequent = F.col("estimated_plays") > min_share * F.col("total_plays")
+    return counts.withColumn("total_plays", total).where(is_frequent)

@@ -1,21 +1,29 @@
-"""Finding keys with too many rows for one task, and joining on them."""
+"""Keys with too many rows for one task: finding them, and grouping and joining despite them.
+
+A placeholder game id or the one name that all guest sides share can hold a large share of a
+table. Aggregations cope by themselves, as every task reduces its own rows before the shuffle.
+Windows and joins do not, so they first ask ``find_crowded`` and split what it reports.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named
+from playlake.frames import join_null_safe
 from playlake.sources import storage
 
 GROUP_ROWS_SETTING = "spark.playlake.maxGroupRows"
-GROUP_ROWS = 500_000
+GROUP_ROWS = 100_000
+
+# Lookup tables of a key and a few numbers are broadcast up to this many rows.
+BROADCAST_ROWS = 100_000
 
 _MAX_BLOCKS = 100_000
-_BROADCAST_KEYS = 100_000
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -23,9 +31,20 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(GROUP_ROWS)))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The number of partitions that gives each about ``group_rows`` of so many rows."""
+    return max(1, min(math.ceil(rows / group_rows(spark)), _MAX_BLOCKS))
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a lookup table once, count it, and mark it for broadcast if it has few rows."""
+    table, found = storage.checkpoint_with_totals(table, size=F.count("*"))
+    return F.broadcast(table) if found["size"] <= BROADCAST_ROWS else table
+
+
 @dataclass(frozen=True)
 class Crowded:
-    """The crowded values of a ``key``, each with the ``_blocks`` it needs, and all their ``blocks``."""
+    """The crowded ``values`` of a key, each with the ``_blocks`` it needs, and all their blocks."""
 
     key: list[str]
     values: DataFrame
@@ -33,35 +52,48 @@ class Crowded:
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Add a ``_salt`` that deals the rows of each crowded value over its blocks, by content."""
-        salt = f"coalesce(pmod(xxhash64({', '.join(rows.columns)}), _blocks), 0) AS _salt"
-        return rows.join(self.values, self.key, "left").selectExpr(*rows.columns, salt)
+        salt = F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), "_blocks"))
+        return self._with_blocks(rows).select(*rows.columns, salt.alias("_salt"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of each crowded value for every ``_salt`` that ``scatter`` gives it."""
-        salts = "explode(sequence(0, coalesce(_blocks, 1) - 1)) AS _salt"
-        return rows.join(self.values, self.key, "left").selectExpr(*rows.columns, salts)
+        salts = F.sequence(F.lit(0), F.zeroifnull(F.col("_blocks") - 1))
+        return self._with_blocks(rows).select(*rows.columns, F.explode(salts).alias("_salt"))
+
+    def _with_blocks(self, rows: DataFrame) -> DataFrame:
+        return join_null_safe(rows, self.values, self.key, "left")
 
 
 def find_crowded(rows: DataFrame, key: Sequence[str], limit: int | None = None) -> Crowded | None:
     """Count rows by key and return the values above the limit, or None if there are none.
 
-    Only the key columns are read, so it pays to count a stored table rather than something
-    derived from it.
+    This runs a job. It reads only the key columns, so it pays to count a stored table rather than
+    something derived from it.
     """
     limit = limit or group_rows(rows.sparkSession)
-    blocks = rows.groupBy(*key).agg(*named(_blocks=f"least(ceil(count(*) / {limit:d}), {_MAX_BLOCKS})"))
-    values, found = storage.checkpoint_with_totals(
-        blocks.where("_blocks > 1"), values="count(*)", blocks="sum(_blocks)"
-    )
-    if not found["values"]:
+    blocks = F.least(F.ceil(F.count("*") / limit), F.lit(_MAX_BLOCKS))
+    values = rows.groupBy(*key).agg(blocks.alias("_blocks")).where("_blocks > 1")
+    if values.isEmpty():
         return None
-    if found["values"] <= _BROADCAST_KEYS:
-        values = F.broadcast(values)
-    return Crowded(list(key), values, min(found["blocks"], _MAX_BLOCKS))
+    values = broadcast_if_small(values)
+    return Crowded(list(key), values, min(values.agg(F.sum("_blocks")).first()[0], _MAX_BLOCKS))
+
+
+def colocate(rows: DataFrame, key: Sequence[str], crowded: Crowded | None) -> DataFrame:
+    """Partition rows by a key, so that one shuffle serves all later steps within its groups.
+
+    If the key is crowded the rows stay where they are, and each step shuffles by its own, finer
+    key after reducing what it can.
+    """
+    return rows.repartition(*key) if crowded is None else rows
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], crowded: Crowded | None, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    crowded: Crowded | None,
+    how: str = "inner",
 ) -> DataFrame:
     """Join rows to a table with one row per key, spreading each crowded key over many tasks.
 

@@ -2,156 +2,168 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from playlake.functions import football
-from playlake.functions.expressions import named
+from playlake.functions.columns import aliased, rollup_level, share
 from playlake.functions.rounding import rounded_ratio
 from playlake.operators.copies import latest_plays
 from playlake.operators.order_stats import with_rank
 from playlake.operators.sequences import Sequences
-from playlake.operators.skew import find_crowded
+from playlake.operators.skew import broadcast_if_small, find_crowded
+from playlake.schemas import WEEK_KEY
 from playlake.sources import storage
 
 FORM_GAMES = 5
 
-_YARDS = f"{football.YARDS_OR_ZERO} AS yards"
-
-
-def _offense_plays(plays: DataFrame, *columns: str) -> DataFrame:
-    """Scrimmage plays with their ``team``, ``season`` and ``yards``."""
-    known_offense = f"{football.IS_SCRIMMAGE} AND offense IS NOT NULL"
-    return latest_plays(plays, "offense AS team", "season", _YARDS, *columns, where=known_offense)
-
 
 def season_defense(plays: DataFrame) -> DataFrame:
     """What each defense allowed in a season, pooled over all its plays."""
+    on_third_down = F.col("down") == 3
+    conversions = F.count_if(on_third_down & football.gains_distance())
     faced = latest_plays(
         plays,
-        "defense AS team",
+        F.col("defense").alias("team"),
         "season",
         "down",
         "distance",
         "yards_gained",
         "ppa",
-        f"{football.IS_TURNOVER} AS is_turnover",
-        where=f"{football.IS_SCRIMMAGE} AND defense IS NOT NULL",
+        football.is_turnover().alias("is_turnover"),
+        where=football.is_scrimmage() & F.isnotnull("defense"),
     )
-    conversions = f"count_if(down = 3 AND {football.GAINS_DISTANCE})"
     return faced.groupBy("team", "season").agg(
-        *named(
-            games="count(DISTINCT game_id)",
-            plays="count(*)",
-            yards_per_play=f"avg({football.YARDS_OR_ZERO})",
-            success_rate=f"avg(int({football.IS_SUCCESS}))",
-            third_down_pct=f"try_divide({conversions}, count_if(down = 3))",
-            big_plays=f"count_if({football.IS_BIG_PLAY})",
-            takeaways="count_if(is_turnover)",
-            avg_ppa="avg(ppa)",
-        )
+        F.count_distinct("game_id").alias("games"),
+        F.count("*").alias("plays"),
+        F.avg(football.yards_or_zero()).alias("yards_per_play"),
+        share(football.is_success()).alias("success_rate"),
+        F.try_divide(conversions, F.count_if(on_third_down)).alias("third_down_pct"),
+        F.count_if(football.is_big_play()).alias("big_plays"),
+        F.count_if("is_turnover").alias("takeaways"),
+        F.avg("ppa").alias("avg_ppa"),
     )
 
 
 def conference_rollup(plays: DataFrame) -> DataFrame:
     """Offensive totals by team, with subtotals by conference and season and a grand total."""
     levels = ["season", "conference", "team"]
+    # The rollup repeats each row for every level, so it is given games rather than plays.
     by_game = (
         latest_plays(
             plays,
             "season",
-            "offense_conference AS conference",
-            "offense AS team",
-            _YARDS,
+            F.col("offense_conference").alias("conference"),
+            F.col("offense").alias("team"),
+            football.yards_or_zero().alias("yards"),
             "ppa",
-            where=football.IS_SCRIMMAGE,
+            where=football.is_scrimmage(),
         )
-        # The rollup repeats each row for every level, so it is given games rather than plays.
         .groupBy(*levels, "game_id")
-        .agg(*named(plays="count(*)", yards="sum(yards)", ppa="sum(ppa)", with_ppa="count(ppa)"))
+        .agg(*_plays_and_yards(), F.sum("ppa").alias("ppa"), F.count("ppa").alias("with_ppa"))
     )
     measures = {
-        "games": "count(DISTINCT game_id)",
-        "plays": "sum(plays)",
-        "total_yards": "sum(yards)",
-        "yards_per_play": "sum(yards) / sum(plays)",
-        "avg_ppa": "try_divide(sum(ppa), sum(with_ppa))",
+        "games": F.count_distinct("game_id"),
+        "plays": F.sum("plays"),
+        "total_yards": F.sum("yards"),
+        "yards_per_play": F.sum("yards") / F.sum("plays"),
+        "avg_ppa": F.try_divide(F.sum("ppa"), F.sum("with_ppa")),
     }
-    level = "elt(bit_count(grouping_id()) + 1, 'team', 'conference', 'season', 'all')"
     return (
         by_game.rollup(*levels)
-        .agg(*named(level=level, **measures))
-        .selectExpr("level", *levels, *measures)
+        .agg(rollup_level("team", "conference", "season", "all").alias("level"), *aliased(measures))
+        .select("level", *levels, *measures)
     )
 
 
 def rolling_form(plays: DataFrame) -> DataFrame:
     """Each offense's yards per play in each game, over its last five and over the season so far."""
-    team_season = ["team", "season"]
+    team_season, as_played = ["team", "season"], ["week", "game_id"]
     games = storage.checkpoint(
-        _offense_plays(plays, "week")
-        .groupBy(*team_season, "week", "game_id")
-        .agg(*named(plays="count(*)", yards="sum(yards)"))
+        _offense_plays(plays, "week").groupBy(*team_season, *as_played).agg(*_plays_and_yards())
     )
-    recent_yards = "yards_so_far - coalesce(before_form.yards_so_far, 0)"
-    recent_plays = "plays_so_far - coalesce(before_form.plays_so_far, 0)"
+
+    def recent(total: str) -> Column:
+        return F.col(total) - F.zeroifnull(f"before_form.{total}")
+
     return (
-        Sequences.of(games, team_season, ["week", "game_id"], find_crowded(games, team_season))
-        .running(game_no="1", yards_so_far="yards", plays_so_far="plays")
-        .neighbours("struct(yards_so_far, plays_so_far)", before_form=-FORM_GAMES)
+        Sequences.of(games, team_season, as_played, find_crowded(games, team_season))
+        .running(game_no=F.lit(1), yards_so_far=F.col("yards"), plays_so_far=F.col("plays"))
+        .neighbours(F.struct("yards_so_far", "plays_so_far"), before_form=-FORM_GAMES)
         .rows()
-        .selectExpr(
+        .select(
             *team_season,
-            "week",
-            "game_id",
-            "int(game_no) AS game_no",
+            *as_played,
+            F.col("game_no").cast("int"),
             "plays",
-            "yards / plays AS game_ypp",
-            f"({recent_yards}) / ({recent_plays}) AS last5_ypp",
-            "yards_so_far / plays_so_far AS season_ypp",
+            (F.col("yards") / F.col("plays")).alias("game_ypp"),
+            (recent("yards_so_far") / recent("plays_so_far")).alias("last5_ypp"),
+            (F.col("yards_so_far") / F.col("plays_so_far")).alias("season_ypp"),
         )
     )
 
 
 def year_over_year(plays: DataFrame) -> DataFrame:
-    """Each offense's season beside the one just before it; a season without plays breaks the chain."""
-    seasons = (
-        _offense_plays(plays, f"{football.IS_SUCCESS} AS is_success")
-        .groupBy("team", "season")
-        .agg(*named(plays="count(*)", yards_per_play="avg(yards)", success_rate="avg(int(is_success))"))
-    )
+    """Each offense's season beside the one just before it; null after a season without plays."""
+    by_season = Window.partitionBy("team").orderBy("season")
+    follows_on = F.lag("season").over(by_season) + 1 == F.col("season")
 
-    def change(measure: str) -> str:
-        by_season = "OVER (PARTITION BY team ORDER BY season)"
-        return f"if(lag(season) {by_season} + 1 = season, {measure} - lag({measure}) {by_season}, NULL)"
+    def change(measure: str) -> Column:
+        return F.when(follows_on, F.col(measure) - F.lag(measure).over(by_season))
 
-    return seasons.select(
-        "*", *named(ypp_change=change("yards_per_play"), success_change=change("success_rate"))
+    return (
+        _offense_plays(plays, football.is_success().alias("is_success"))
+        .groupBy("team", "season")
+        .agg(
+            F.count("*").alias("plays"),
+            F.avg("yards").alias("yards_per_play"),
+            share(F.col("is_success")).alias("success_rate"),
+        )
+        .withColumns(
+            {"ypp_change": change("yards_per_play"), "success_change": change("success_rate")}
+        )
     )
 
 
 def season_to_date_ranks(plays: DataFrame) -> DataFrame:
     """All offenses ranked by yards per play after each week, carried through their weeks off."""
     played = storage.checkpoint(
-        _offense_plays(plays, "week")
-        .groupBy("season", "week", "team")
-        .agg(*named(plays="count(*)", yards="sum(yards)"))
+        _offense_plays(plays, "week").groupBy(*WEEK_KEY, "team").agg(*_plays_and_yards())
     )
-    calendar = played.groupBy("season").agg(*named(weeks="collect_set(week)"))
-    by_week = "OVER (PARTITION BY season, team ORDER BY week)"
-    standing_weeks = "filter(weeks, week -> week >= since AND (week < until OR until IS NULL))"
+    calendar = played.groupBy("season").agg(F.collect_set("week").alias("weeks"))
+    by_week = Window.partitionBy("season", "team").orderBy("week")
+
+    def stands_in(week: Column) -> Column:
+        return (week >= F.col("since")) & (F.isnull("until") | (week < F.col("until")))
+
     to_date = (
-        played.selectExpr(
+        played.select(
             "season",
             "team",
-            "week AS since",
-            f"lead(week) {by_week} AS until",
-            f"sum(plays) {by_week} AS plays",
-            f"sum(yards) {by_week} AS yards",
-        )
-        .selectExpr("*", f"{rounded_ratio('yards', 'plays', 3)} AS yards_per_play")
-        .join(calendar, "season")
-        .selectExpr(
-            "season", f"explode({standing_weeks}) AS week", "team", "plays", "yards", "yards_per_play"
+            F.col("week").alias("since"),
+            F.lead("week").over(by_week).alias("until"),
+            F.sum("plays").over(by_week).alias("plays"),
+            F.sum("yards").over(by_week).alias("yards"),
         )
+        .withColumn("yards_per_play", rounded_ratio("yards", "plays", 3))
+        .join(broadcast_if_small(calendar), "season")
+        .withColumn("week", F.explode(F.filter("weeks", stands_in)))
+        .select(*WEEK_KEY, "team", "plays", "yards", "yards_per_play")
+    )
+    return with_rank(to_date, "ypp_rank", WEEK_KEY, F.col("yards_per_play"))
+
+
+def _offense_plays(plays: DataFrame, *columns: Column | str) -> DataFrame:
+    """Scrimmage plays with their ``team``, ``season`` and ``yards``."""
+    return latest_plays(
+        plays,
+        F.col("offense").alias("team"),
+        "season",
+        football.yards_or_zero().alias("yards"),
+        *columns,
+        where=football.is_scrimmage() & F.isnotnull("offense"),
     )
-    return with_rank(to_date, "ypp_rank", ["season", "week"], {"yards_per_play": "DESC"})
+
+
+def _plays_and_yards() -> list[Column]:
+    return [F.count("*").alias("plays"), F.sum("yards").alias("yards")]

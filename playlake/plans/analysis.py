@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.operators import drives, games, players, situations, teams
+from playlake.operators import drives, games, players, situations, standings, teams
 from playlake.sources.tables import read_plays, read_teams
 
 
@@ -15,7 +15,8 @@ def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conference_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conference's standings by season, with records, points and winning streaks."""
-    return games.conference_standings(game_results(spark, data_dir), read_teams(spark, data_dir))
+    results = game_results(spark, data_dir)
+    return standings.conference_standings(results, read_teams(spark, data_dir))
 
 
 def game_matchup_edges(spark: SparkSession, data_dir: str) -> DataFrame:

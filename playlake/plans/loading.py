@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.frames import small_table
 from playlake.jobs import convert, extracts, incremental
 from playlake.jobs.ingest import ingest
 from playlake.jobs.stages import AGGREGATE, CONVERT, run_stages
 from playlake.operators import ingest as requests
 from playlake.operators.quality import weekly_totals
-from playlake.sources.lake import Lake, small_table
+from playlake.sources.lake import Lake
 from playlake.sources.landing import land_files
 from playlake.sources.tables import (
     read_api_responses,
@@ -59,9 +60,8 @@ def ingest_rerun_tally(
             (run_no, outcome, count, run.plays_landed if outcome == "success" else 0)
             for outcome, count in run.tally.items()
         ]
-    return small_table(
-        spark, tallies, "run_no int, outcome string, requests bigint, plays_landed bigint"
-    )
+    columns = {"run_no": "int", "outcome": "string", "requests": "bigint", "plays_landed": "bigint"}
+    return small_table(spark, tallies, columns)
 
 
 def convert_raw_plays(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def convert_one_season(
     data_dir: str,
     storage: str | None = None,
     season: int = 2024,
-    first_load: datetime = datetime(2024, 10, 1, tzinfo=timezone.utc),
+    first_load: datetime = datetime(2024, 10, 1, tzinfo=UTC),
 ) -> DataFrame:
     """Catch one season up with the files landed since a first load; return the weekly totals."""
     lake, files = Lake.open(spark, storage), read_raw_files(spark, data_dir)
@@ -135,14 +135,14 @@ def merge_raw_files_into_plays(
     incremental.merge_raw_files(read_raw_files(spark, data_dir), lake)
     facts = ("season", "week", "offense", "down", "yards_gained", "ppa", "wallclock", "landed_at")
     merged = incremental.merged_plays(spark, lake).read()
-    return merged.selectExpr("game_id", "play_id", *facts, "merge_action")
+    return merged.select("game_id", "play_id", *facts, "merge_action")
 
 
 def refresh_stats_for_late_pulls(
     spark: SparkSession,
     data_dir: str,
     storage: str | None = None,
-    first_load: datetime = datetime(2025, 1, 1, tzinfo=timezone.utc),
+    first_load: datetime = datetime(2025, 1, 1, tzinfo=UTC),
 ) -> DataFrame:
     """Store the statistics of a first load, then refresh only the games that later pulls touch."""
     lake, plays = Lake.open(spark, storage), read_plays(spark, data_dir)

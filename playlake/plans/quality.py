@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.jobs.convert import convert_with_quarantine, store_converted
 from playlake.jobs.validate import validate
-from playlake.operators import copies, ingest, quality, raw_plays
+from playlake.operators import ingest, quality, raw_quality, revisions
 from playlake.sources.lake import Lake
 from playlake.sources.tables import (
     read_api_responses,
@@ -33,7 +33,7 @@ def quarantine_raw_records(
 
 def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and types that each season's raw files really have."""
-    return raw_plays.infer_schema(read_raw_files(spark, data_dir))
+    return raw_quality.infer_schema(read_raw_files(spark, data_dir))
 
 
 def column_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +43,15 @@ def column_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dictionary_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that break each rule of the data dictionary, by season."""
-    return quality.rule_violations(read_plays(spark, data_dir))
+    return quality.rule_violations(read_plays(spark, data_dir), quality.play_rules(), "record_id")
 
 
 def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable, late and provably missing files for each tracked team and season."""
-    return quality.landing_completeness(
-        read_teams(spark, data_dir), read_raw_files(spark, data_dir), read_season_weeks(spark, data_dir)
+    return raw_quality.landing_completeness(
+        read_teams(spark, data_dir),
+        read_raw_files(spark, data_dir),
+        read_season_weeks(spark, data_dir),
     )
 
 
@@ -60,12 +62,12 @@ def api_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far overlapping pulls inflate each game, and on how many plays they disagree."""
-    return copies.double_pull_audit(read_plays(spark, data_dir))
+    return revisions.double_pull_audit(read_plays(spark, data_dir))
 
 
 def play_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every play, with the time span in which it was current."""
-    return copies.revision_history(read_plays(spark, data_dir))
+    return revisions.revision_history(read_plays(spark, data_dir))
 
 
 def play_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

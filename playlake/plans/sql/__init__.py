@@ -2,7 +2,8 @@
 
 The statements read the input tables as views of the same names. They take the most direct way,
 whatever it costs, which makes them a definition to read and an independent check of the Spark
-code. Relations that several of them use are in ``shared``.
+code. Relations that several of them use are in ``shared``, and ``{name}`` in a file stands for
+the text of another.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ _SHARED = (
     "decisive_answers",
     "files_after_ingest",
     "landed_files",
+    "parsed_files",
     "play_files",
     "raw_elements",
     "converted_plays",
@@ -27,6 +29,15 @@ _SHARED = (
     "team_games",
 )
 
+# The queries that feed the conversion or the statistics from another shared relation than usual.
+_WHOLE_LOAD = {"landed_files": "files_after_ingest", "counted_plays": "converted_plays"}
+_INPUTS = {
+    "clean_team_game_stats": {"counted_plays": "league_plays"},
+    "refresh_stats_for_late_pulls": {"counted_plays": "latest_plays"},
+    "run_all_stages": _WHOLE_LOAD,
+    "end_to_end_after_restart": _WHOLE_LOAD,
+}
+
 
 def names() -> list[str]:
     """The queries that have a statement."""
@@ -35,19 +46,13 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A query's statement, made self-contained with the relations that it uses.
-
-    A comment ``-- counted_plays: latest_plays`` puts one shared relation in the place of another,
-    and ``{name}`` stands for the text of another file.
-    """
-    body = _read(name)
-    replaced = dict(re.findall(r"^-- (\w+): (\w+)$", body, re.MULTILINE))
+    """A query's statement, preceded by the shared relations that it uses."""
+    body, inputs = _read(name), _INPUTS.get(name, {})
     definitions: list[str] = []
     for relation in reversed(_SHARED):
         if re.search(rf"\b{relation}\b", " ".join([body, *definitions])):
-            stand_in = replaced.get(relation)
-            source = f"FROM {stand_in}" if stand_in else _read(f"shared/{relation}")
-            definitions.insert(0, f"{relation} AS MATERIALIZED (\n{source})")
+            text = f"FROM {inputs[relation]}" if relation in inputs else _read(f"shared/{relation}")
+            definitions.insert(0, f"{relation} AS MATERIALIZED (\n{text})")
     return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{body})" if definitions else body
 
 

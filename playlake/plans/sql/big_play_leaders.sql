@@ -1,5 +1,6 @@
 SELECT team, season,
-    round(sum(round(big_play_pct * 1e5)::BIGINT) // count(big_play_pct), -2) / 1e5 AS avg_big_play_pct,
+    round(sum(round(big_play_pct * 1e5)::BIGINT) // count(big_play_pct), -2) / 1e5
+        AS avg_big_play_pct,
     sum(big_plays)::BIGINT AS total_big_plays,
     count(*) AS games
 FROM team_games

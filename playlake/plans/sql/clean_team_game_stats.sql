@@ -1,2 +1 @@
--- counted_plays: league_plays
 SELECT * FROM team_games

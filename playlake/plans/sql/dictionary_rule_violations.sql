@@ -8,7 +8,8 @@ FROM (
         yardline < 0 OR yardline > 100 AS yardline_range,
         period < 1 AS period_range,
         week < 1 OR week > 15 AS week_range,
-        clock.minutes < 0 OR clock.minutes > 15 OR clock.seconds < 0 OR clock.seconds > 59 AS clock_range,
+        clock.minutes < 0 OR clock.minutes > 15 OR clock.seconds < 0
+            OR clock.seconds > 59 AS clock_range,
         play_type IN ('Punt', 'Kickoff', 'Extra Point') AND down IS NOT NULL AS special_teams_down,
         ppa IS NOT NULL AND (down IS NULL OR distance IS NULL) AS ppa_outside_scrimmage
     FROM plays)

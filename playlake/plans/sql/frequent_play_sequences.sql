@@ -8,7 +8,8 @@ WITH drives AS (
 SELECT types[place:place + size - 1] AS play_types,
     count(DISTINCT (game_id, drive_id)) AS drives,
     count(*) AS occurrences,
-    count(DISTINCT (game_id, drive_id)) FILTER (scored) / count(DISTINCT (game_id, drive_id)) AS scoring_share
+    count(DISTINCT (game_id, drive_id)) FILTER (scored) / count(DISTINCT (game_id, drive_id))
+        AS scoring_share
 FROM (SELECT *, generate_subscripts(types, 1) AS place FROM drives), range(2, 5) sizes(size)
 WHERE place + size - 1 <= len(types)
 GROUP BY play_types

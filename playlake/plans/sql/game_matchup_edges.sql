@@ -9,4 +9,5 @@ SELECT own.*, opp.plays AS opp_plays, opp.yards AS opp_yards, opp.turnovers AS o
     own.yards / own.plays - opp.yards / opp.plays AS ypp_edge,
     opp.turnovers - own.turnovers AS turnover_margin
 FROM offenses own
-LEFT JOIN offenses opp ON opp.game_id = own.game_id AND opp.team = own.opponent AND opp.opponent = own.team
+LEFT JOIN offenses opp
+    ON opp.game_id = own.game_id AND opp.team = own.opponent AND opp.opponent = own.team

@@ -1,4 +1,5 @@
 SELECT * EXCLUDE (overtime),
-    CASE WHEN home_points > away_points THEN home WHEN away_points > home_points THEN away END AS winner,
+    CASE WHEN home_points > away_points THEN home
+        WHEN away_points > home_points THEN away END AS winner,
     overtime
 FROM game_scores

@@ -14,6 +14,7 @@ SELECT season, member,
         'yardsToGoal', 'down', 'distance', 'yardsGained', 'scoring', 'playType', 'playText',
         'ppa', 'wallclock') AS declared
 FROM (
-    SELECT season, unnest(json_keys(play)) AS member, nullif(unnest(json_type(play, '$.*')), 'NULL') AS kind
+    SELECT season, unnest(json_keys(play)) AS member,
+        nullif(unnest(json_type(play, '$.*')), 'NULL') AS kind
     FROM raw_elements)
 GROUP BY season, member

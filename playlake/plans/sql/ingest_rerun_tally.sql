@@ -9,6 +9,7 @@ both_runs AS (
     FROM first_run LEFT JOIN (FROM decisive_answers WHERE run_no = 2) USING (team, season, week))
 SELECT run_no, outcome, count(both_runs.outcome) AS requests,
     coalesce(sum(plays_landed), 0)::BIGINT AS plays_landed
-FROM (FROM (VALUES (1), (2)) runs(run_no), (VALUES ('success'), ('skipped'), ('empty'), ('failed')) kinds(outcome))
+FROM (FROM (VALUES (1), (2)) runs(run_no),
+    (VALUES ('success'), ('skipped'), ('empty'), ('failed')) kinds(outcome))
 LEFT JOIN both_runs USING (run_no, outcome)
 GROUP BY ALL

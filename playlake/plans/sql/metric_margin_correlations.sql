@@ -15,7 +15,9 @@ edges AS (
     FROM metrics
     GROUP BY ALL)
 SELECT season, metric, count(edge) AS games,
-    if(max(edge) - min(edge) > 1e-12, nullif(corr(edge, home_points::DOUBLE - away_points), 'nan'), NULL) AS correlation
-FROM (FROM game_scores, unnest(['yards_per_play', 'big_play_pct', 'third_down_pct', 'avg_ppa']) names(metric))
+    if(max(edge) - min(edge) > 1e-12, nullif(corr(edge, home_points::DOUBLE - away_points), 'nan'),
+        NULL) AS correlation
+FROM (FROM game_scores,
+    unnest(['yards_per_play', 'big_play_pct', 'third_down_pct', 'avg_ppa']) names(metric))
 LEFT JOIN edges USING (game_id, season, week, home, away, metric)
 GROUP BY ALL

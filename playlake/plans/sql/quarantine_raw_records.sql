@@ -25,7 +25,8 @@ SELECT object_key, file_status, count(given) AS elements,
     count(*) FILTER (is_rejected) AS rejected
 FROM (
     SELECT object_key,
-        CASE WHEN elements IS NULL THEN 'unparsable' WHEN len(elements) = 0 THEN 'empty' ELSE 'parsed' END AS file_status
+        CASE WHEN elements IS NULL THEN 'unparsable' WHEN len(elements) = 0 THEN 'empty'
+            ELSE 'parsed' END AS file_status
     FROM play_files)
 LEFT JOIN graded USING (object_key)
 GROUP BY ALL

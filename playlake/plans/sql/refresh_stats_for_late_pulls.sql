@@ -1,4 +1,3 @@
--- counted_plays: latest_plays
 SELECT *, game_id IN (
     SELECT game_id FROM plays
     WHERE game_id IS NOT NULL AND play_id IS NOT NULL

@@ -3,6 +3,8 @@ SELECT scope, report, team, opponent, season, week, is_home, metric, metric_valu
 FROM (
     (WITH team_games AS (FROM stored) SELECT 'all' AS scope, * FROM ({shared/all_reports}))
     UNION ALL
-    (WITH team_games AS (FROM stored WHERE team = 'Touring Select') SELECT 'team', * FROM ({shared/all_reports}))
+    (WITH team_games AS (FROM stored WHERE team = 'Touring Select') SELECT 'team', *
+        FROM ({shared/all_reports}))
     UNION ALL
-    (WITH team_games AS (FROM stored WHERE season = 2024) SELECT 'season', * FROM ({shared/all_reports})))
+    (WITH team_games AS (FROM stored WHERE season = 2024) SELECT 'season', *
+        FROM ({shared/all_reports})))

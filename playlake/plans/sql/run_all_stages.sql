@@ -1,5 +1,3 @@
--- landed_files: files_after_ingest
--- counted_plays: converted_plays
 SELECT stage, 'OK' AS status, row_count, NULL::VARCHAR AS error
 FROM (
     SELECT '1-Ingest' AS stage, NULL::BIGINT AS row_count

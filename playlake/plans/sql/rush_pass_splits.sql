@@ -1,6 +1,7 @@
 SELECT offense AS team, season,
     CASE sign(offense_score::BIGINT - defense_score)
-        WHEN 1 THEN 'leading' WHEN 0 THEN 'tied' WHEN -1 THEN 'trailing' ELSE 'unknown' END AS score_state,
+        WHEN 1 THEN 'leading' WHEN 0 THEN 'tied' WHEN -1 THEN 'trailing'
+            ELSE 'unknown' END AS score_state,
     count(*) FILTER (play_type = 'Rush') AS rushes,
     count(*) FILTER (play_type <> 'Rush') AS passes,
     avg((play_type <> 'Rush')::INT) AS pass_rate,

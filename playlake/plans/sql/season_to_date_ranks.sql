@@ -1,4 +1,5 @@
-WITH used AS (FROM latest_plays WHERE down IS NOT NULL AND distance IS NOT NULL AND offense IS NOT NULL)
+WITH used AS (FROM latest_plays
+    WHERE down IS NOT NULL AND distance IS NOT NULL AND offense IS NOT NULL)
 SELECT *, round(yards * 10000 // plays, -1) / 10000 AS yards_per_play,
     rank() OVER (PARTITION BY season, week ORDER BY yards_per_play DESC)::INT AS ypp_rank
 FROM (

@@ -1,36 +1,50 @@
+-- The typed row of each raw element. An ill-typed member is null.
 SELECT
-    if(json_type(play, '$.gameId') LIKE '%INT', try_cast(play ->> '$.gameId' AS BIGINT), NULL) AS game_id,
-    if(json_type(play, '$.driveId') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY'), play ->> '$.driveId', NULL) AS drive_id,
-    if(json_type(play, '$.id') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY'), play ->> '$.id', NULL) AS play_id,
-    if(json_type(play, '$.driveNumber') LIKE '%INT', try_cast(play ->> '$.driveNumber' AS INT), NULL) AS drive_number,
-    if(json_type(play, '$.playNumber') LIKE '%INT', try_cast(play ->> '$.playNumber' AS INT), NULL) AS play_number,
-    if(json_type(play, '$.offense') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY'), play ->> '$.offense', NULL) AS offense,
-    if(json_type(play, '$.offenseConference') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY'), play ->> '$.offenseConference', NULL) AS offense_conference,
-    if(json_type(play, '$.offenseScore') LIKE '%INT', try_cast(play ->> '$.offenseScore' AS INT), NULL) AS offense_score,
-    if(json_type(play, '$.defense') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY'), play ->> '$.defense', NULL) AS defense,
-    if(json_type(play, '$.defenseConference') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY'), play ->> '$.defenseConference', NULL) AS defense_conference,
-    if(json_type(play, '$.defenseScore') LIKE '%INT', try_cast(play ->> '$.defenseScore' AS INT), NULL) AS defense_score,
-    if(json_type(play, '$.home') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY'), play ->> '$.home', NULL) AS home,
-    if(json_type(play, '$.away') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY'), play ->> '$.away', NULL) AS away,
-    if(json_type(play, '$.period') LIKE '%INT', try_cast(play ->> '$.period' AS INT), NULL) AS period,
-    if(json_type(play, '$.clock') = 'OBJECT', struct_pack(
-        minutes := if(json_type(play, '$.clock.minutes') LIKE '%INT', try_cast(play ->> '$.clock.minutes' AS INT), NULL),
-        seconds := if(json_type(play, '$.clock.seconds') LIKE '%INT', try_cast(play ->> '$.clock.seconds' AS INT), NULL)
-    ), NULL) AS clock,
-    if(json_type(play, '$.offenseTimeouts') LIKE '%INT', try_cast(play ->> '$.offenseTimeouts' AS INT), NULL) AS offense_timeouts,
-    if(json_type(play, '$.defenseTimeouts') LIKE '%INT', try_cast(play ->> '$.defenseTimeouts' AS INT), NULL) AS defense_timeouts,
-    if(json_type(play, '$.yardline') LIKE '%INT', try_cast(play ->> '$.yardline' AS INT), NULL) AS yardline,
-    if(json_type(play, '$.yardsToGoal') LIKE '%INT', try_cast(play ->> '$.yardsToGoal' AS INT), NULL) AS yards_to_goal,
-    if(json_type(play, '$.down') LIKE '%INT', try_cast(play ->> '$.down' AS INT), NULL) AS down,
-    if(json_type(play, '$.distance') LIKE '%INT', try_cast(play ->> '$.distance' AS INT), NULL) AS distance,
-    if(json_type(play, '$.yardsGained') LIKE '%INT', try_cast(play ->> '$.yardsGained' AS INT), NULL) AS yards_gained,
+    if(json_type(play, '$.gameId') LIKE '%INT', try_cast(play ->> '$.gameId' AS BIGINT), NULL)
+        AS game_id,
+    texts['driveId'] AS drive_id,
+    texts['id'] AS play_id,
+    integers['driveNumber'] AS drive_number,
+    integers['playNumber'] AS play_number,
+    texts['offense'] AS offense,
+    texts['offenseConference'] AS offense_conference,
+    integers['offenseScore'] AS offense_score,
+    texts['defense'] AS defense,
+    texts['defenseConference'] AS defense_conference,
+    integers['defenseScore'] AS defense_score,
+    texts['home'] AS home,
+    texts['away'] AS away,
+    integers['period'] AS period,
+    if(json_type(play, '$.clock') = 'OBJECT',
+        struct_pack(minutes := integers['clock.minutes'], seconds := integers['clock.seconds']),
+        NULL) AS clock,
+    integers['offenseTimeouts'] AS offense_timeouts,
+    integers['defenseTimeouts'] AS defense_timeouts,
+    integers['yardline'] AS yardline,
+    integers['yardsToGoal'] AS yards_to_goal,
+    integers['down'] AS down,
+    integers['distance'] AS distance,
+    integers['yardsGained'] AS yards_gained,
     if(json_type(play, '$.scoring') = 'BOOLEAN', (play ->> '$.scoring') = 'true', NULL) AS scoring,
-    if(json_type(play, '$.playType') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY'), play ->> '$.playType', NULL) AS play_type,
-    if(json_type(play, '$.playText') NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY'), play ->> '$.playText', NULL) AS play_text,
-    if(json_type(play, '$.ppa') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), try_cast(play ->> '$.ppa' AS DOUBLE), NULL) AS ppa,
+    texts['playType'] AS play_type,
+    texts['playText'] AS play_text,
+    if(json_type(play, '$.ppa') IN ('DOUBLE', 'BIGINT', 'UBIGINT'),
+        try_cast(play ->> '$.ppa' AS DOUBLE), NULL) AS ppa,
     CASE
-        WHEN regexp_matches(play ->> '$.wallclock', '^\d{4}-.*:.*[Z+-]') THEN try_cast(play ->> '$.wallclock' AS TIMESTAMPTZ)
-        WHEN regexp_matches(play ->> '$.wallclock', '^\d{4}-') THEN try_cast(play ->> '$.wallclock' AS TIMESTAMP) AT TIME ZONE 'UTC'
-    END AS wallclock,
+        WHEN regexp_matches(texts['wallclock'], '^\d{4}-.*:.*[Z+-]')
+            THEN try_cast(texts['wallclock'] AS TIMESTAMPTZ)
+        WHEN regexp_matches(texts['wallclock'], '^\d{4}-')
+            THEN try_cast(texts['wallclock'] AS TIMESTAMP) AT TIME ZONE 'UTC' END AS wallclock,
     season, week, object_key, landed_at, element_no, total_plays, play
-FROM raw_elements
+FROM (
+    SELECT *,
+        list_distinct(json_keys(play) || ['clock.minutes', 'clock.seconds']) AS members,
+        map(members, [
+            if(json_type(play, '$.' || member) LIKE '%INT',
+                try_cast(play ->> ('$.' || member) AS INT), NULL)
+            FOR member IN members]) AS integers,
+        map(members, [
+            if(json_type(play, '$.' || member) NOT IN ('BOOLEAN', 'OBJECT', 'ARRAY'),
+                play ->> ('$.' || member), NULL)
+            FOR member IN members]) AS texts
+    FROM raw_elements)

@@ -1 +1,2 @@
+-- The rows that the statistics count.
 SELECT * FROM plays

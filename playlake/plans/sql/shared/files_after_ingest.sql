@@ -1,3 +1,4 @@
+-- The landing area after the first ingest run.
 SELECT object_key, landed_at, content FROM raw_files
 UNION ALL
 SELECT object_key, requested_at, payload

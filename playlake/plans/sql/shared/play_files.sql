@@ -1,9 +1,6 @@
-SELECT object_key, landed_at, content,
+-- The files that hold plays, with their season and week.
+SELECT *,
     regexp_extract(object_key, 'year=(\d+)', 1)::INT AS season,
-    regexp_extract(object_key, 'week=(\d+)', 1)::INT AS week,
-    CASE
-        WHEN regexp_full_match(content, '\s*') THEN []
-        WHEN json_type(parsed) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(parsed, '$[*]'))
-            THEN json_extract(parsed, '$[*]') END AS elements
-FROM (SELECT *, try_cast(content AS JSON) AS parsed FROM landed_files)
+    regexp_extract(object_key, 'week=(\d+)', 1)::INT AS week
+FROM parsed_files
 WHERE regexp_full_match(object_key, 'raw/year=\d+/week=\d+/[^/]*\.json')

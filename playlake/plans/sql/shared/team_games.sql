@@ -1,3 +1,4 @@
+-- Offensive statistics per team and game, rounded on whole numbers.
 SELECT game_id, season, week, team, opponent, is_home, plays, total_yards,
     round(total_yards * 10000 // plays, -1) / 10000 AS yards_per_play,
     round(successes * 10000 // plays, -1) / 10000 AS success_rate,
@@ -12,7 +13,8 @@ FROM (
         count(*) AS plays,
         sum(yards_gained)::BIGINT AS total_yards,
         count(*) FILTER (yards_gained >= distance * CASE
-            WHEN down = 1 THEN 0.5 WHEN down = 2 THEN 0.7 WHEN down IN (3, 4) THEN 1 END) AS successes,
+            WHEN down = 1 THEN 0.5 WHEN down = 2 THEN 0.7 WHEN down IN (3, 4) THEN 1 END)
+                AS successes,
         count(*) FILTER (down = 3) AS third_down_attempts,
         sum((down = 3 AND yards_gained >= distance)::INT)::BIGINT AS third_down_conv,
         sum((yards_gained >= 20)::INT)::BIGINT AS big_plays,

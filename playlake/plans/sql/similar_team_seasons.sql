@@ -1,5 +1,6 @@
 WITH traits AS (
-    SELECT offense AS team, season, avg((play_type = 'Pass')::INT) AS passing, avg(yards_gained) AS gain,
+    SELECT offense AS team, season, avg((play_type = 'Pass')::INT) AS passing,
+        avg(yards_gained) AS gain,
         avg((yards_gained >= 20)::INT) AS big, avg((yards_gained <= 0)::INT) AS stuffed
     FROM latest_plays
     WHERE offense IS NOT NULL AND yards_gained IS NOT NULL AND play_type IN ('Rush', 'Pass')
@@ -13,11 +14,13 @@ standardized AS (
     WINDOW alike AS (PARTITION BY trait))
 SELECT team, season,
     row_number() OVER (
-        PARTITION BY team, season ORDER BY round(feature_distance, 9), other_team, other_season)::INT AS neighbor_no,
+        PARTITION BY team, season
+            ORDER BY round(feature_distance, 9), other_team, other_season)::INT AS neighbor_no,
     other_team, other_season, feature_distance
 FROM (
     SELECT own.team, own.season, other.team AS other_team, other.season AS other_season,
         sqrt(sum((own.z - other.z) ** 2)) AS feature_distance
-    FROM standardized own JOIN standardized other ON own.trait = other.trait AND own.team <> other.team
+    FROM standardized own JOIN standardized other
+        ON own.trait = other.trait AND own.team <> other.team
     GROUP BY ALL)
 QUALIFY neighbor_no <= 5

@@ -6,4 +6,5 @@ SELECT game_id, home, away,
 FROM plays
 WHERE game_id IS NOT NULL AND drive_number IS NOT NULL AND play_number IS NOT NULL
     AND offense_score IS NOT NULL AND defense_score IS NOT NULL AND offense IN (home, away)
-QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY drive_number DESC, play_number DESC, record_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY game_id
+    ORDER BY drive_number DESC, play_number DESC, record_id DESC) = 1

@@ -1,5 +1,6 @@
 SELECT team,
-    round(sum(round(third_down_pct * 1e5)::BIGINT) // count(third_down_pct), -2) / 1e5 AS avg_3rd_pct,
+    round(sum(round(third_down_pct * 1e5)::BIGINT) // count(third_down_pct), -2) / 1e5
+        AS avg_3rd_pct,
     sum(third_down_conv)::BIGINT AS total_conversions,
     sum(third_down_attempts)::BIGINT AS total_attempts,
     count(*) AS games

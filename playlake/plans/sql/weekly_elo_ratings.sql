@@ -1,6 +1,8 @@
-WITH RECURSIVE turns AS (SELECT *, dense_rank() OVER (ORDER BY season, week) AS turn FROM game_sides),
+WITH RECURSIVE turns AS (SELECT *, dense_rank() OVER (ORDER BY season, week) AS turn
+    FROM game_sides),
 ratings AS (
-    SELECT DISTINCT 0::BIGINT AS turn, team, NULL::DOUBLE AS rating_before, 1500::DOUBLE AS rating_after FROM turns
+    SELECT DISTINCT 0::BIGINT AS turn, team, NULL::DOUBLE AS rating_before,
+        1500::DOUBLE AS rating_after FROM turns
     UNION ALL
     SELECT own.turn + 1, own.team, own.rating_after, own.rating_after + 20 * coalesce(avg(
         CASE WHEN scored > allowed THEN 1 WHEN scored = allowed THEN 0.5 ELSE 0 END

@@ -1,5 +1,6 @@
 WITH RECURSIVE members AS (
-    SELECT season, team, count(*) FILTER (scored < allowed) AS losses, count(*) OVER (PARTITION BY season) AS size
+    SELECT season, team, count(*) FILTER (scored < allowed) AS losses,
+        count(*) OVER (PARTITION BY season) AS size
     FROM game_sides
     GROUP BY season, team),
 shares AS (

@@ -5,14 +5,14 @@ Called again with the same ``storage``, a query resumes its stream and reads onl
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.operators.quality import weekly_totals
 from playlake.sources.lake import Lake
-from playlake.sources.landing import land_files
+from playlake.sources.landing import land_files, stream_files
 from playlake.sources.tables import read_raw_files, stream_plays
 from playlake.streaming import activity, current, double_pulls
 from playlake.streaming.convert import start_conversion
@@ -22,14 +22,14 @@ def stream_convert_raw_files(
     spark: SparkSession,
     data_dir: str,
     storage: str | None = None,
-    restart_at: datetime = datetime(2024, 1, 1, tzinfo=timezone.utc),
+    restart_at: datetime = datetime(2024, 1, 1, tzinfo=UTC),
 ) -> DataFrame:
     """Convert the raw files as they land, across a restart, and return the weekly totals."""
     lake, files = Lake.open(spark, storage), read_raw_files(spark, data_dir)
     is_early = F.col("landed_at") < restart_at
     for arrivals in (files.where(is_early), files.where(~is_early)):
         land_files(arrivals, lake)
-        start_conversion(spark, lake).awaitTermination()
+        start_conversion(stream_files(spark, lake), lake).awaitTermination()
     totals = weekly_totals(lake.read_processed(spark))
     return totals.drop("games")
 
@@ -40,7 +40,7 @@ def stream_latest_plays(spark: SparkSession, data_dir: str, storage: str | None
     current.start_latest_plays(stream_plays(spark, data_dir), lake).awaitTermination()
     facts = ("season", "week", "offense", "play_type", "yards_gained", "ppa", "landed_at")
     latest = current.latest_plays_table(spark, lake).read()
-    return latest.selectExpr("game_id", "play_id", "record_id", *facts)
+    return latest.select("game_id", "play_id", "record_id", *facts)
 
 
 def stream_team_game_stats(
@@ -58,7 +58,7 @@ def stream_live_scoreboard(
     """Each game's furthest known state, although plays arrive repeated and out of order."""
     lake = Lake.open(spark, storage)
     current.start_scoreboard(stream_plays(spark, data_dir), lake).awaitTermination()
-    return current.scoreboard_table(spark, lake).read().drop("season", "week")
+    return current.scoreboard_table(spark, lake).read().drop("season", "week", "record_id")
 
 
 def stream_play_windows(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
@@ -81,4 +81,4 @@ def stream_match_double_pulls(
     """The plays on which the home and the away team's pulls disagree."""
     lake = Lake.open(spark, storage)
     double_pulls.start_matching(stream_plays(spark, data_dir), lake).awaitTermination()
-    return double_pulls.disagreements_log(spark, lake).read()
+    return double_pulls.disagreements_log(spark, lake).read().drop("batch")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named, number, present
-from playlake.functions.football import IS_SCRIMMAGE
+from playlake.functions.columns import present, sums
+from playlake.functions.football import is_scrimmage
 from playlake.operators.copies import latest_plays
-from playlake.operators.games import game_sides
+from playlake.operators.skew import broadcast_if_small
 from playlake.ratings.linear_system import solve
+from playlake.ratings.win_graph import season_meetings, team_node
 from playlake.sources import storage
 
 # Each effect is pulled towards 0 as if the team had this many further, exactly average plays.
@@ -21,44 +23,43 @@ def opponent_adjusted_yards(plays: DataFrame, penalty: float = RIDGE_PENALTY) ->
     This is ridge regression of a play's yards on an effect for its offense and one for its
     defense. Plays enter it only through their count and sum for each pairing.
     """
+    pairing = ["season", "offense", "defense"]
+    is_used = is_scrimmage() & present("offense", "defense", "yards_gained")
     pairings = storage.checkpoint(
-        latest_plays(
-            plays,
-            "season",
-            "offense",
-            "defense",
-            "yards_gained",
-            where=f"{IS_SCRIMMAGE} AND {present('offense', 'defense', 'yards_gained')}",
-        )
-        .groupBy("season", "offense", "defense")
-        .agg(*named(plays="count(*)", yards="sum(yards_gained)"))
-    )
-    offense = "struct(season, offense AS team, true AS on_offense)"
-    defense = "struct(season, defense AS team, false AS on_offense)"
-    couplings = pairings.selectExpr(
-        f"stack(2, {offense}, {defense}, {defense}, {offense}) AS (source, target)",
-        "plays AS weight",
-        "yards",
+        latest_plays(plays, *pairing, "yards_gained", where=is_used)
+        .groupBy(*pairing)
+        .agg(F.count("*").alias("plays"), F.sum("yards_gained").alias("yards"))
     )
-    season_means = pairings.groupBy("season").agg(*named(mean="sum(yards) / sum(plays)"))
+
+    def unit(side: str) -> Column:
+        return F.struct("season", F.col(side).alias("team"), F.lit(side).alias("side"))
+
+    def link(side: str, other: str) -> Column:
+        return F.struct(unit(side).alias("source"), unit(other).alias("target"))
+
+    both_ways = F.array(link("offense", "defense"), link("defense", "offense"))
+    links = pairings.select("season", F.inline(both_ways), "plays", "yards")
+    means = pairings.groupBy("season").agg((F.sum("yards") / F.sum("plays")).alias("mean"))
     units = (
-        couplings.groupBy(*named(node="source", season="source.season"))
-        .agg(*named(plays="sum(weight)", yards="sum(yards)"))
-        .join(season_means, "season")
-    )
-    equations = units.selectExpr(
-        "node", f"plays + {number(penalty)} AS diagonal", "yards - plays * mean AS right_side"
+        links.groupBy("season", F.col("source").alias("node"))
+        .agg(*sums("plays", "yards"))
+        .join(broadcast_if_small(means), "season")
+        .withColumn("diagonal", F.col("plays") + penalty)
+        .withColumn("right_side", F.col("yards") - F.col("plays") * F.col("mean"))
     )
+    effects = solve(units, links.selectExpr("source", "target", "plays AS weight"), penalty)
+
+    def on(side: str, column: str) -> Column:
+        return F.sum(F.when(F.col("node.side") == side, F.col(column)).otherwise(0))
+
     return (
-        units.join(solve(equations, couplings.drop("yards"), dominance=penalty), "node")
+        units.join(effects, "node")
         .groupBy("season", "node.team", "mean")
         .agg(
-            *named(
-                offense_plays="sum(if(node.on_offense, plays, 0))",
-                defense_plays="sum(if(node.on_offense, 0, plays))",
-                adj_offense_ypp="mean + sum(if(node.on_offense, value, 0))",
-                adj_defense_ypp="mean + sum(if(node.on_offense, 0, value))",
-            )
+            on("offense", "plays").alias("offense_plays"),
+            on("defense", "plays").alias("defense_plays"),
+            (F.col("mean") + on("offense", "value")).alias("adj_offense_ypp"),
+            (F.col("mean") + on("defense", "value")).alias("adj_defense_ypp"),
         )
         .drop("mean")
     )
@@ -70,29 +71,25 @@ def schedule_adjusted_ratings(games: DataFrame) -> DataFrame:
     These are the ratings of Colley (2002), which average 0.5: for every team,
     ``(2 + games) * rating - sum of opponents' ratings = 1 + (wins - losses) / 2``.
     """
-    meetings = storage.checkpoint(
-        game_sides(games)
-        .groupBy(*named(source="struct(season, team)", target="struct(season, opponent AS team)"))
-        .agg(
-            *named(
-                games="count(*)",
-                wins="count_if(points_for > points_against)",
-                losses="count_if(points_for < points_against)",
-            )
-        )
-    )
+    meetings = season_meetings(games)
     records = (
-        meetings.groupBy(*named(node="source"))
-        .agg(*named(games="sum(games)", wins="sum(wins)", losses="sum(losses)"))
-        .selectExpr("*", "2 + games AS diagonal", "1 + (wins - losses) / 2 AS right_side")
+        meetings.groupBy(team_node("team").alias("node"))
+        .agg(*sums("games", "wins", "losses"))
+        .withColumn("diagonal", 2 + F.col("games"))
+        .withColumn("right_side", 1 + (F.col("wins") - F.col("losses")) / 2)
+    )
+    couplings = meetings.select(
+        team_node("team").alias("source"),
+        team_node("opponent").alias("target"),
+        (-F.col("games")).alias("weight"),
     )
-    ratings = solve(records, meetings.selectExpr("source", "target", "-games AS weight"), dominance=2)
-    return records.join(ratings, "node").selectExpr(
+    # A team's own equation gives the sum of its opponents' ratings.
+    opponents_total = F.col("diagonal") * F.col("value") - F.col("right_side")
+    return records.join(solve(records, couplings, dominance=2), "node").select(
         "node.*",
         "games",
         "wins",
         "losses",
-        "value AS rating",
-        # A team's own equation gives the sum of its opponents' ratings.
-        "(diagonal * value - right_side) / games AS schedule_strength",
+        F.col("value").alias("rating"),
+        (opponents_total / F.col("games")).alias("schedule_strength"),
     )

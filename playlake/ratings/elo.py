@@ -1,17 +1,21 @@
-"""Elo ratings, carried from week to week across all seasons."""
+"""Elo ratings, carried from week to week across all seasons.
+
+Weeks are numbered in order as turns. A node of the graph is a team at a turn, and its edges are
+that week's meetings with its opponents.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named, number
+from playlake.frames import no_rows, small_table, union_all
 from playlake.operators.games import game_sides
 from playlake.ratings.graph import STEPS_PER_CHECKPOINT, Edges
-from playlake.schemas import ddl
+from playlake.schemas import WEEK_KEY, ddl
 from playlake.sources import storage
-from playlake.sources.lake import no_rows, small_table
 
 START_RATING = 1500.0
 K_FACTOR = 20.0
@@ -28,62 +32,80 @@ WEEKLY_RATINGS = {
     "rating_after": "double",
 }
 
-_NO_HISTORY = f"CAST(array() AS ARRAY<STRUCT<{ddl(WEEKLY_RATINGS)}>>) AS history"
-
 
 def weekly_elo(games: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
     """Each team's rating before and after each week in which it played.
 
     All games of a week are judged by the ratings from before it, and a rating moves by ``k_factor``
     times the mean of result minus expectation. So weeks follow one another, but within a week all
-    teams are rated in parallel.
+    teams are rated in parallel. Between two checkpoints a team carries its few latest weeks along
+    as its ``history``, so that no week has to be computed twice.
     """
-    meetings, found = storage.checkpoint_with_totals(
-        game_sides(games)
-        .groupBy("season", "week", *named(source="team", target="opponent"))
-        .agg(*named(games="count(*)", won="sum(1 + sign(bigint(points_for) - points_against)) / 2")),
-        calendar="collect_set(struct(season, week))",
-    )
-    weeks = [(*week, turn) for turn, week in enumerate(sorted(found["calendar"]))]
-    calendar = small_table(games.sparkSession, weeks, "season int, week int, turn int")
+    meetings, weeks = _weekly_meetings(games)
+    no_history = F.array().cast(f"ARRAY<STRUCT<{ddl(WEEKLY_RATINGS)}>>")
     histories = [no_rows(games.sparkSession, WEEKLY_RATINGS)]
-    with Edges(meetings.join(calendar, ["season", "week"]), sort_by=["turn"]) as edges:
-        start = ("source AS node", f"{number(START_RATING)} AS rating", "0 AS next_turn")
-        teams = edges.rows.selectExpr(*start).distinct()
-        for first in range(0, len(weeks), STEPS_PER_CHECKPOINT):
-            turns = range(first, min(first + STEPS_PER_CHECKPOINT, len(weeks)))
-            teams = edges.together(teams).selectExpr("node", "rating", "next_turn", _NO_HISTORY)
+    with Edges(meetings) as edges:
+        teams = edges.rows.select(
+            _node(F.lit(0), "source.team").alias("node"), F.lit(START_RATING).alias("rating")
+        ).distinct()
+        for turns in batched(range(weeks), STEPS_PER_CHECKPOINT):
+            teams = edges.compact(teams).withColumn("history", no_history)
+            # This adds nothing to the join on the node, but spares reading other weeks' edges.
+            is_near = F.col("turn").between(turns[0], turns[-1])
             for _ in turns:
-                teams = _play_week(teams, edges, turns, k_factor)
+                teams = _after_week(edges.leaving(teams, "left", where=is_near), k_factor)
             teams = storage.checkpoint(teams)
-            histories.append(teams.selectExpr("inline(history)"))
-    return reduce(DataFrame.union, histories)
+            histories.append(teams.select(F.inline("history")))
+    return union_all(histories)
 
 
-def _play_week(teams: DataFrame, edges: Edges, turns: range, k_factor: float) -> DataFrame:
-    """The teams after their next turn, with an entry added to the ``history`` of those that played.
+def _node(turn: Column, team: str) -> Column:
+    return F.struct(turn.alias("turn"), F.col(team).alias("team"))
 
-    The turn is a column and no join key. So all weeks run the same generated code, and the cached
-    edges stay where they are.
-    """
-    this_week = f"turn - next_turn = 0 AND turn >= {turns[0]} AND turn <= {turns[-1]}"
-    # A window holds the two sides of one pairing, or one idle team.
-    pairing = "OVER (PARTITION BY least(node, target), greatest(node, target))"
-    behind_by = f"sum(rating) {pairing} - 2 * rating"
-    surprise = f"won - games / (1 + pow(10, ({behind_by}) / {SCALE}))"
-    after = f"rating + coalesce({number(k_factor)} * sum(surprise) / sum(games), 0)"
-    entry = f"""struct(
-        node AS team, max(season) AS season, max(week) AS week, sum(games) AS games,
-        rating AS rating_before, {after} AS rating_after)"""
-    team = f"""struct(
-        node,
-        {after} AS rating,
-        next_turn + 1 AS next_turn,
-        if(count(games) = 0, history, concat(history, array({entry}))) AS history)"""
+
+def _weekly_meetings(games: DataFrame) -> tuple[DataFrame, int]:
+    """The edges, with their ``games`` and what the team ``earned`` in them; and how many turns."""
+    result = F.when(F.col("won"), 1.0).when(F.col("lost"), 0.0).otherwise(0.5)
+    meetings, found = storage.checkpoint_with_totals(
+        game_sides(games)
+        .groupBy(*WEEK_KEY, "team", "opponent")
+        .agg(F.count("*").alias("games"), F.sum(result).alias("earned")),
+        weeks=F.sort_array(F.collect_set(F.struct(*WEEK_KEY))),
+    )
+    turns = small_table(
+        games.sparkSession,
+        ((turn, *week) for turn, week in enumerate(found["weeks"])),
+        {"turn": "int", "season": "int", "week": "int"},
+    )
+    ends = {"source": _node(F.col("turn"), "team"), "target": _node(F.col("turn"), "opponent")}
+    edges = meetings.join(turns, list(WEEK_KEY)).withColumns(ends).drop("team", "opponent")
+    return edges, len(found["weeks"])
+
+
+def _after_week(meetings: DataFrame, k_factor: float) -> DataFrame:
+    """The teams at their next turn, from each team beside its meetings of this one, if any."""
+    rating, games = F.col("rating"), F.col("games")
+    # A window holds the two sides of one meeting, which is how each learns the other's rating.
+    meeting = Window.partitionBy(F.least("node", "target"), F.greatest("node", "target"))
+    opponent_rating = F.sum(rating).over(meeting) - rating
+    expected = games / (1 + F.pow(10.0, (opponent_rating - rating) / SCALE))
+    after = rating + F.zeroifnull(k_factor * F.col("surprise") / games)
+    entry = F.struct(
+        "node.team", *WEEK_KEY, games, rating.alias("rating_before"), after.alias("rating_after")
+    )
+    history = F.when(games.isNull(), F.col("history")).otherwise(F.array_append("history", entry))
     return (
-        edges.leaving(teams, "left", where=this_week)
-        .selectExpr("*", f"{surprise} AS surprise")
-        .groupBy("node", "rating", "next_turn", "history")
-        .agg(*named(team=team))
-        .select("team.*")
+        meetings.withColumn("surprise", F.col("earned") - expected)
+        .groupBy("node", "rating", "history")
+        .agg(
+            F.max("season").alias("season"),
+            F.max("week").alias("week"),
+            F.sum(games).alias("games"),
+            F.sum("surprise").alias("surprise"),
+        )
+        .select(
+            _node(F.col("node.turn") + 1, "node.team").alias("node"),
+            after.alias("rating"),
+            history.alias("history"),
+        )
     )

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named
-from playlake.operators.skew import find_crowded, group_rows
+from playlake.operators.skew import find_crowded, partitions_for
 from playlake.sources import storage
 from playlake.sources.lake import read_table, write_table
 
-BROADCAST_BYTES = 8 * 2**20
-PARTITION_BYTES = 256 * 2**20
+BROADCAST_BYTES = 16 * 2**20
 
 # A checkpoint costs a write, and a long chain of steps costs planning time.
 STEPS_PER_CHECKPOINT = 5
@@ -27,70 +23,77 @@ class Edges:
     Use it as a context manager, which frees the cache.
     """
 
-    def __init__(self, edges: DataFrame, sort_by: Sequence[str] = ()) -> None:
+    def __init__(self, edges: DataFrame) -> None:
         spark = edges.sparkSession
         # A checkpoint would inherit the size estimates of all joins before it; a table has its own.
         path = storage.work_folder(spark, "edges")
-        row_bytes = f"octet_length(to_json(struct({', '.join(edges.columns)})))"
-        size = write_table(edges, path, tallies={"bytes": f"coalesce(sum({row_bytes}), 0)"})
+        row_bytes = F.octet_length(F.to_json(F.struct(*edges.columns)))
+        size = write_table(edges, path, tallies={"bytes": F.zeroifnull(F.sum(row_bytes))})
         self.rows = read_table(spark, path, dict(edges.dtypes))
         self.count: int = size["rows"]
+        self._partitions = partitions_for(spark, self.count)
 
-        self._are_few = size["bytes"] <= BROADCAST_BYTES and self.count <= group_rows(spark)
-        self._hubs = None if self._are_few else find_crowded(self.rows, ["source"])
-        if self._are_few:
-            self._placed = F.broadcast(self.rows)
+        if self._partitions == 1 and size["bytes"] <= BROADCAST_BYTES:
+            self._hubs, self._placed = None, F.broadcast(self.rows)
         else:
+            self._hubs = find_crowded(self.rows, ["source"])
             dealt = self._hubs.scatter(self.rows) if self._hubs else self.rows
             key = ["source", "_salt"] if self._hubs else ["source"]
-            partitions = max(size["bytes"] // PARTITION_BYTES, spark.sparkContext.defaultParallelism)
-            self._placed = dealt.repartition(partitions, *key).sortWithinPartitions(*sort_by, *key)
-            self._placed.persist()
+            self._placed = dealt.repartition(self._partitions, *key).sortWithinPartitions(*key)
+            # Joins can only rely on the partitioning of a cache that has been filled.
+            self._placed.persist().count()
 
     def __enter__(self) -> Edges:
         return self
 
     def __exit__(self, *_error: object) -> None:
-        if not self._are_few:
+        if self._placed.is_cached:
             self._placed.unpersist()
 
-    def leaving(self, nodes: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
+    def leaving(
+        self, nodes: DataFrame, how: str = "inner", where: Column | None = None
+    ) -> DataFrame:
         """Each row of ``nodes`` beside every edge that leaves its ``node`` and meets ``where``."""
-        condition = f"node = source AND ({where})"
+        conditions = [F.col("node") == F.col("source"), *([] if where is None else [where])]
         if self._hubs:
             senders = self._hubs.replicate(nodes.withColumnRenamed("node", "source"))
             nodes = senders.withColumnsRenamed({"source": "node", "_salt": "_node_salt"})
-            condition += " AND _node_salt = _salt"
-        return nodes.join(self._placed, F.expr(condition), how)
+            conditions.append(F.col("_node_salt") == F.col("_salt"))
+        return nodes.join(self._placed, conditions, how)
 
-    def together(self, rows: DataFrame) -> DataFrame:
-        """Rows about this graph, in a single partition if the graph is small enough to broadcast.
+    def compact(self, rows: DataFrame) -> DataFrame:
+        """Rows about this graph, in no more partitions than its size calls for.
 
-        Adaptive execution would merge them too, but only after paying for each shuffle.
+        Adaptive execution would merge small partitions too, but only after paying for a shuffle.
         """
-        return rows.coalesce(1) if self._are_few else rows
+        return rows.coalesce(self._partitions)
 
 
-def spread_least_label(edges: Edges, labels: DataFrame, passed_on: str = "label") -> DataFrame:
-    """The least ``label`` that reaches each ``node`` from the given ones, along paths of any length.
+def spread_least_label(edges: Edges, labels: DataFrame, passed_on: Column) -> DataFrame:
+    """The least ``label`` that reaches each ``node`` from the given ones, by paths of any length.
 
     ``passed_on`` is what a node's label becomes when it crosses an edge. Only a node whose label
     has just changed passes it on, and the iteration ends when none has.
     """
-    kept = "struct(node, struct(label, false AS is_fresh) AS offer)"
-    sent = f"struct(target AS node, struct({passed_on} AS label, true AS is_fresh) AS offer)"
-    offers = f"inline(if(target IS NULL, array({kept}), array({kept}, {sent})))"
-    labels = labels.selectExpr("node", "label", "true AS is_fresh")
+
+    def offer(to: str, label: Column, is_fresh: bool) -> Column:
+        # Among equal labels the one that is not fresh is least, so it is not passed on again.
+        offered = F.struct(label.alias("label"), F.lit(is_fresh).alias("is_fresh"))
+        return F.struct(F.col(to).alias("node"), offered.alias("offer"))
+
+    kept, sent = offer("node", F.col("label"), False), offer("target", passed_on, True)
+    labels = labels.select("node", "label", F.lit(True).alias("is_fresh"))
     while True:
-        labels = edges.together(labels)
+        labels = edges.compact(labels)
         for _ in range(STEPS_PER_CHECKPOINT):
             labels = (
-                edges.leaving(labels, "left", where="is_fresh")
-                .selectExpr(offers)
+                edges.leaving(labels, "left", where=F.col("is_fresh"))
+                .select(F.inline(F.array(kept, sent)))
+                .where(F.isnotnull("node"))
                 .groupBy("node")
-                .agg(*named(offer="min(offer)"))
-                .selectExpr("node", "offer.*")
+                .agg(F.min("offer").alias("offer"))
+                .select("node", "offer.*")
             )
-        labels, found = storage.checkpoint_with_totals(labels, fresh="count_if(is_fresh)")
+        labels, found = storage.checkpoint_with_totals(labels, fresh=F.count_if("is_fresh"))
         if not found["fresh"]:
             return labels.drop("is_fresh")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playlake.functions.expressions import named, number
+from playlake.functions.columns import sums
 from playlake.ratings.graph import Edges
 from playlake.sources import storage
 
@@ -25,54 +26,50 @@ def solve(
     largest residual divided by that margin.
 
     The method is conjugate gradients with a diagonal preconditioner, in the arrangement of
-    Chronopoulos and Gear (1989) that takes all inner products at once: one job per iteration.
+    Chronopoulos and Gear (1989) that takes all inner products at once: one pass per iteration.
     """
-    state = equations.selectExpr(
+    state = equations.select(
         "node",
-        "double(diagonal) AS diagonal",
-        "0D AS value",
-        "double(right_side) AS residual",
-        "0D AS direction",
-        "0D AS direction_image",
-    )
+        F.col("diagonal").cast("double"),
+        F.col("right_side").cast("double").alias("residual"),
+    ).withColumns(dict.fromkeys(("value", "direction", "direction_image"), F.lit(0.0)))
+    correction = F.col("residual") / F.col("diagonal")
+    products = {
+        "size": F.sum(F.col("residual") * correction),
+        "curvature": F.sum(F.col("image") * correction),
+        "largest_residual": F.zeroifnull(F.max(F.abs("residual"))),
+    }
     step, last_size = 1.0, float("inf")
     with Edges(couplings) as edges:
         for _ in range(MAX_ITERATIONS):
-            state, sums = storage.checkpoint_with_totals(
-                _with_image(state, edges),
-                size="sum(residual * residual / diagonal)",
-                curvature="sum(image * residual / diagonal)",
-                largest="coalesce(max(abs(residual)), 0)",
-            )
-            if sums["largest"] <= tolerance * dominance:
+            state, found = storage.checkpoint_with_totals(_with_image(state, edges), **products)
+            if found["largest_residual"] <= tolerance * dominance:
                 return state.select("node", "value")
-            carry = sums["size"] / last_size
-            step = sums["size"] / (sums["curvature"] - carry * sums["size"] / step)
-            state, last_size = _advance(state, carry, step), sums["size"]
+            carry = found["size"] / last_size
+            step = found["size"] / (found["curvature"] - carry * found["size"] / step)
+            state, last_size = _advance(state, carry, step), found["size"]
     raise ArithmeticError(f"No solution within {tolerance} after {MAX_ITERATIONS} iterations.")
 
 
 def _with_image(state: DataFrame, edges: Edges) -> DataFrame:
     """Add ``image``, the matrix times the preconditioned residual."""
+    from_itself = state.withColumn("image", F.col("residual"))
     from_others = edges.leaving(state).selectExpr(
-        "target", *["0D"] * len(_VECTORS), "weight * residual / diagonal"
-    )
-    return (
-        edges.together(state.selectExpr("*", "residual AS image").union(from_others))
-        .groupBy("node")
-        .agg(*named(**{name: f"sum({name})" for name in (*_VECTORS, "image")}))
+        "target AS node", "weight * residual / diagonal AS image"
     )
+    terms = from_itself.unionByName(from_others, allowMissingColumns=True)
+    return edges.compact(terms).groupBy("node").agg(*sums(*_VECTORS, "image"))
 
 
 def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
     """Turn the search direction, keeping ``carry`` of the old one, and take a ``step`` along it."""
-    direction = f"(residual / diagonal + {number(carry)} * direction)"
-    direction_image = f"(image + {number(carry)} * direction_image)"
-    return state.selectExpr(
+    direction = F.col("residual") / F.col("diagonal") + carry * F.col("direction")
+    direction_image = F.col("image") + carry * F.col("direction_image")
+    return state.select(
         "node",
         "diagonal",
-        f"value + {number(step)} * {direction} AS value",
-        f"residual - {number(step)} * {direction_image} AS residual",
-        f"{direction} AS direction",
-        f"{direction_image} AS direction_image",
+        (F.col("residual") - step * direction_image).alias("residual"),
+        (F.col("value") + step * direction).alias("value"),
+        direction.alias("direction"),
+        direction_image.alias("direction_image"),
     )

@@ -2,87 +2,97 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from playlake.functions.expressions import named, number
+from playlake.frames import union_all
 from playlake.operators.games import game_sides
-from playlake.operators.skew import find_crowded, look_up
+from playlake.operators.skew import broadcast_if_small, find_crowded, look_up
 from playlake.ratings.graph import STEPS_PER_CHECKPOINT, Edges, spread_least_label
 from playlake.sources import storage
 
 DAMPING = 0.85
 PAGERANK_STEPS = 20
 
-_TEAM = "struct(season, team)"
-_OPPONENT = "struct(season, opponent AS team)"
-
 
-def _meetings(games: DataFrame) -> DataFrame:
-    """Per season, team and opponent: the team's ``wins`` and ``losses``."""
+def season_meetings(games: DataFrame) -> DataFrame:
+    """Per season, team and opponent: their ``games`` and the team's ``wins`` and ``losses``."""
     return storage.checkpoint(
         game_sides(games)
         .groupBy("season", "team", "opponent")
         .agg(
-            *named(
-                wins="count_if(points_for > points_against)",
-                losses="count_if(points_for < points_against)",
-            )
+            F.count("*").alias("games"),
+            F.count_if("won").alias("wins"),
+            F.count_if("lost").alias("losses"),
         )
     )
 
 
+def team_node(team: str) -> Column:
+    """The node for the team in a column. It includes the season, so seasons are separate graphs."""
+    return F.struct("season", F.col(team).alias("team"))
+
+
 def pagerank(games: DataFrame, damping: float = DAMPING, steps: int = PAGERANK_STEPS) -> DataFrame:
     """Each team's ``score`` after losers have passed credit to their winners for some steps.
 
     What no winner gets, namely the undamped share and all that an unbeaten team has, goes to a
     pool per season that all its teams share equally. A season's scores add up to 1.
     """
-    meetings = _meetings(games)
-    teams = meetings.groupBy("season", "team").agg(*named(all_losses="sum(losses)"))
-    pool = "struct(season, CAST(NULL AS STRING) AS team)"
-    to_winners = look_up(
-        meetings.where("losses > 0"), teams, ["season", "team"], find_crowded(meetings, ["team"])
-    ).selectExpr(
-        f"{_TEAM} AS source",
-        f"{_OPPONENT} AS target",
-        f"{number(damping)} * losses / all_losses AS weight",
-    )
-    to_pool = teams.selectExpr(_TEAM, pool, f"if(all_losses > 0, {number(1 - damping)}, 1)")
-    from_pool = teams.join(teams.groupBy("season").count(), "season").selectExpr(
-        f"stack(2, {pool}, {_TEAM}, 1 / count, {_TEAM}, {_TEAM}, 1D) AS (source, target, weight)"
-    )
-    scores = meetings.selectExpr(f"{pool} AS node", "1D AS score").distinct()
-    with Edges(to_winners.union(to_pool)) as passing, Edges(from_pool) as sharing:
-        scores = _pass_scores(passing.together(scores), sharing)
-        for step in range(1, steps + 1):
-            scores = _pass_scores(_pass_scores(scores, passing), sharing)
-            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-                scores = passing.together(storage.checkpoint(scores))
+    meetings, team_season = season_meetings(games), ["season", "team"]
+    teams = meetings.groupBy(*team_season).agg(F.sum("losses").alias("all_losses"))
+    sizes = broadcast_if_small(teams.groupBy("season").agg(F.count("*").alias("teams")))
+    team, pool = team_node("team"), F.struct("season", F.lit(None).cast("string").alias("team"))
+
+    def edges(rows: DataFrame, source: Column, target: Column, weight: Column) -> DataFrame:
+        return rows.select(source.alias("source"), target.alias("target"), weight.alias("weight"))
+
+    def passed(scores: DataFrame, along: Edges) -> DataFrame:
+        received = F.sum(F.col("score") * F.col("weight")).alias("score")
+        return along.leaving(scores).groupBy(F.col("target").alias("node")).agg(received)
+
+    losses = meetings.where("losses > 0")
+    losses = look_up(losses, teams, team_season, find_crowded(losses, team_season))
+    winners_share = damping * F.col("losses") / F.col("all_losses")
+    to_winners = edges(losses, team, team_node("opponent"), winners_share)
+    to_pool = edges(teams, team, pool, F.when(F.col("all_losses") > 0, 1 - damping).otherwise(1.0))
+    from_pool = edges(teams.join(sizes, "season"), pool, team, 1 / F.col("teams"))
+    kept = edges(teams, team, team, F.lit(1.0))
+
+    with Edges(to_winners.union(to_pool)) as giving, Edges(from_pool.union(kept)) as sharing:
+        pools = sizes.select(pool.alias("node"), F.lit(1.0).alias("score"))
+        scores = storage.checkpoint(passed(pools, sharing))
+        for done in range(0, steps, STEPS_PER_CHECKPOINT):
+            scores = giving.compact(scores)
+            for _ in range(min(STEPS_PER_CHECKPOINT, steps - done)):
+                scores = passed(passed(scores, giving), sharing)
+            scores = storage.checkpoint(scores)
     return scores.select("node.*", "score")
 
 
-def _pass_scores(scores: DataFrame, edges: Edges) -> DataFrame:
-    return edges.leaving(scores).groupBy(*named(node="target")).agg(*named(score="sum(score * weight)"))
-
-
 def win_distances(games: DataFrame) -> DataFrame:
     """The shortest chain of wins from each season's most-winning team to each of its teams.
 
-    ``hops`` is the chain's length, null if there is none. ``beaten_by`` is the team before the last.
-    Among equals, the smallest name is the leader or the team before.
+    ``hops`` is the chain's length, null if there is none. ``beaten_by`` is the team before the
+    last. Among equals, the smallest name is the leader or the team before.
     """
-    meetings = _meetings(games)
-    teams = meetings.groupBy("season", "team").agg(*named(wins="sum(wins)"))
-    leaders = teams.groupBy("season").agg(*named(leader="min_by(team, struct(-wins, team))"))
-    start = leaders.selectExpr(
-        "struct(season, leader AS team) AS node",
-        "struct(0 AS hops, CAST(NULL AS STRING) AS beaten_by) AS label",
+    meetings = season_meetings(games)
+    teams = meetings.groupBy("season", "team").agg(F.sum("wins").alias("wins"))
+    leader = F.min_by("team", F.struct(-F.col("wins"), "team"))
+    leaders = broadcast_if_small(teams.groupBy("season").agg(leader.alias("leader")))
+    wins = meetings.where("wins > 0").select(
+        team_node("team").alias("source"), team_node("opponent").alias("target")
+    )
+
+    def chain(hops: Column, beaten_by: Column) -> Column:
+        return F.struct(hops.alias("hops"), beaten_by.cast("string").alias("beaten_by"))
+
+    start = leaders.select(
+        team_node("leader").alias("node"), chain(F.lit(0), F.lit(None)).alias("label")
     )
-    wins = meetings.where("wins > 0").selectExpr(f"{_TEAM} AS source", f"{_OPPONENT} AS target")
     with Edges(wins) as edges:
-        chains = spread_least_label(edges, start, "struct(label.hops + 1 AS hops, node.team AS beaten_by)")
+        one_longer = chain(F.col("label.hops") + 1, F.col("node.team"))
+        chains = spread_least_label(edges, storage.checkpoint(start), one_longer)
     return (
         teams.join(leaders, "season")
         .join(chains.select("node.*", "label.*"), ["season", "team"], "left")
@@ -97,61 +107,77 @@ def parity_circles(games: DataFrame) -> DataFrame:
     every team the smallest name above it and below it. Where the two agree, that is its circle.
     Teams of one circle agree on both, so the next pass keeps only wins between teams that do.
     """
-    meetings = _meetings(games)
+    meetings = season_meetings(games)
     wins = meetings.where("wins > 0").selectExpr("season", "team AS winner", "opponent AS loser")
-    found = [meetings.selectExpr("season", "team", "team AS circle")]
+    candidates = [meetings.selectExpr("season", "team", "team AS circle")]
     while True:
         with Edges(_in_both_directions(wins)) as edges:
             if not edges.count:
                 break
             names = _smallest_names(edges)
-            found.append(names.where("above = below").selectExpr("season", "team", "above"))
-            wins = _undecided_wins(edges, names)
-    circles = storage.checkpoint(
-        reduce(DataFrame.union, found).groupBy("season", "team").agg(*named(circle="min(circle)"))
+            wins = storage.checkpoint(_undecided_wins(edges, names))
+        decided = names.where("above = below")
+        candidates.append(decided.selectExpr("season", "team", "above AS circle"))
+    members = storage.checkpoint(
+        union_all(candidates).groupBy("season", "team").agg(F.min("circle").alias("circle"))
     )
-    key = ["season", "circle"]
-    sizes = circles.groupBy(*key).agg(*named(circle_size="count(*)"))
-    sized = look_up(circles, sizes, key, find_crowded(circles, key))
+    circle = ["season", "circle"]
+    sizes = members.groupBy(*circle).agg(F.count("*").alias("circle_size"))
+    sized = look_up(members, sizes, circle, find_crowded(members, circle))
     return sized.select("season", "team", "circle", "circle_size")
 
 
+def _directed_node(team: str, downward: Column) -> Column:
+    return F.struct("season", F.col(team).alias("team"), downward.alias("downward"))
+
+
 def _in_both_directions(wins: DataFrame) -> DataFrame:
     """Two separate copies of the graph: ``downward`` from winner to loser, and the reverse."""
 
-    def node(team: str, downward: bool) -> str:
-        return f"struct(season, {team} AS team, {downward} AS downward)"
+    def edge(source: str, target: str, downward: bool) -> Column:
+        return F.struct(
+            _directed_node(source, F.lit(downward)).alias("source"),
+            _directed_node(target, F.lit(downward)).alias("target"),
+        )
 
-    ends = [node("winner", True), node("loser", True), node("loser", False), node("winner", False)]
-    return wins.selectExpr(f"stack(2, {', '.join(ends)}) AS (source, target)")
+    both = F.array(edge("winner", "loser", downward=True), edge("loser", "winner", downward=False))
+    return wins.select(F.inline(both))
 
 
 def _smallest_names(edges: Edges) -> DataFrame:
     """Per team, the smallest name that leads to it (``above``) and that it leads to (``below``)."""
-    nodes = edges.rows.selectExpr("explode(array(source, target)) AS node").distinct()
+    nodes = edges.rows.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    label, downward = F.col("label"), F.col("node.downward")
     return (
-        spread_least_label(edges, nodes.selectExpr("node", "node.team AS label"))
+        spread_least_label(edges, nodes.withColumn("label", F.col("node.team")), label)
         .groupBy("node.season", "node.team")
         .agg(
-            *named(
-                above="min(if(node.downward, label, NULL))",
-                below="min(if(node.downward, NULL, label))",
-            )
+            F.min(F.when(downward, label)).alias("above"),
+            F.min(F.when(~downward, label)).alias("below"),
         )
     )
 
 
 def _undecided_wins(edges: Edges, names: DataFrame) -> DataFrame:
-    """The wins between two teams that have no circle yet and might share one."""
+    """The wins between two teams that have no circle yet and might share one.
+
+    Both teams report their names for a win, and it stays if the two reports are the same.
+    """
+    downward, team, other = F.col("downward"), F.col("team"), F.col("target.team")
     undecided = (
         names.where("above <> below")
-        .selectExpr("*", "explode(array(true, false)) AS downward")
-        .selectExpr("*", "struct(season, team, downward) AS node")
+        .withColumn("downward", F.explode(F.lit([True, False])))
+        .withColumn("node", _directed_node("team", downward))
     )
-    ends = named(winner="if(downward, team, target.team)", loser="if(downward, target.team, team)")
     return (
         edges.leaving(undecided)
-        .groupBy("season", *ends, "above", "below")
+        .groupBy(
+            "season",
+            F.when(downward, team).otherwise(other).alias("winner"),
+            F.when(downward, other).otherwise(team).alias("loser"),
+            "above",
+            "below",
+        )
         .count()
         .where("count = 2")
         .select("season", "winner", "loser")

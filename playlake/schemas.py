@@ -49,6 +49,8 @@ SOURCE_COLUMNS = {field.column: field.type for field in SOURCE_FIELDS}
 
 PLAY_KEY = ("game_id", "play_id")
 WEEK_KEY = ("season", "week")
+REQUEST_KEY = ("team", "season", "week")
+GAME_KEY = ("game_id", "season", "week", "home", "away")
 TEAM_GAME_KEY = ("game_id", "season", "week", "team", "opponent", "is_home")
 
 PROCESSED = {**SOURCE_COLUMNS, "season": "int", "week": "int"}
@@ -96,6 +98,12 @@ TEAM_GAME_STATS = {
 }
 
 
+def source_fields(*columns: str) -> list[SourceField]:
+    """The source fields behind some columns."""
+    by_column = {field.column: field for field in SOURCE_FIELDS}
+    return [by_column[column] for column in columns]
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """The schema string for a mapping of column names to types."""
     return ", ".join(f"`{name}` {type_}" for name, type_ in columns.items())

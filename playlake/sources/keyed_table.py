@@ -1,53 +1,57 @@
-"""Replacing some rows of a partitioned Parquet table, safely against a stop at any point."""
+"""Upserts into a partitioned Parquet table that survive a stop at any point."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.frames import join_null_safe, no_rows, small_table
 from playlake.sources import storage
-from playlake.sources.lake import no_rows, read_table, small_table, write_table
+from playlake.sources.lake import read_table, write_table
 
-_RANGES = 64
+_MAX_RANGES = 32
 
 
 def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that match a row of ``keys`` in all its columns; null matches null.
 
-    The first key column must be a whole number. Up to 64 ranges that cover its values are pushed
+    The first key column must be a whole number. A few ranges that cover its values are pushed
     into the scan, so files sorted by it are mostly skipped. ``keys`` is read several times.
     """
-    return _match(stored.where(_covering_ranges(keys)), keys, "left_semi")
+    near = stored.where(_covering_ranges(keys))
+    return join_null_safe(near, keys.distinct(), keys.columns, "left_semi")
 
 
 class KeyedTable:
     """A Parquet table with whole-number partition columns, in which rows are replaced by key.
 
-    Only partitions that gain or lose a row are rewritten. Their new content goes to a journal
-    first and is then copied over them; opening the table completes a copy that was cut short.
-    There must be one writer at a time.
+    Only partitions that gain or lose a row are rewritten. Overwriting them directly would lose
+    rows if the job stopped in between, so their new content is staged first and then copied over
+    them. Opening the table completes a copy that was cut short. One writer at a time.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        columns: dict[str, str],
+        columns: Mapping[str, str],
         key: Sequence[str],
         partition_by: Sequence[str],
     ) -> None:
         self.spark, self.path, self.columns = spark, path, columns
         self.key, self.partition_by = list(key), list(partition_by)
-        self._journals = f"{path}/_journal"
+        self._staging = f"{path}/_staging"
         self._finish_interrupted()
 
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return storage.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written."""
-        if not storage.exists(self.spark, self.path):
+        if not self.exists():
             return no_rows(self.spark, self.columns)
         return read_table(self.spark, self.path, self.columns)
 
@@ -56,67 +60,75 @@ class KeyedTable:
         return self._write(rows, keep_other_partitions=False)
 
     def newer_than_stored(self, rows: DataFrame, version: str) -> DataFrame:
-        """Those of ``rows`` whose key is new (``is_new``) or whose ``version`` is strictly greater."""
-        if not storage.exists(self.spark, self.path):
-            return rows.selectExpr("*", "true AS is_new")
-        stored = self.read().where(_covering_ranges(rows.select(*self.key)))
+        """The ``rows`` whose key is new (``is_new``) or whose ``version`` is strictly greater."""
+        stored = (
+            self.read()
+            .where(_covering_ranges(rows.select(*self.key)))
+            .select(*self.key, F.col(version).alias("_stored"))
+        )
         return (
-            rows.join(stored.selectExpr(*self.key, f"{version} AS _stored"), self.key, "left")
-            .where(f"_stored IS NULL OR {version} > _stored")
-            .selectExpr(*rows.columns, "_stored IS NULL AS is_new")
+            rows.join(stored, self.key, "left")
+            .withColumn("is_new", F.isnull("_stored"))
+            .where(F.col("is_new") | (F.col(version) > F.col("_stored")))
+            .drop("_stored")
         )
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Remove the stored rows that have one of ``keys`` and add ``rows``. Safe to repeat.
 
-        ``keys`` defaults to those of ``rows``, which makes this an upsert. Both are read several
-        times, so they should be cached or stored.
+        ``keys`` defaults to those of ``rows``, which makes this an upsert.
         """
-        if not storage.exists(self.spark, self.path):
+        if not self.exists():
             self.overwrite(rows)
             return
-        keys = (rows if keys is None else keys).select(*self.key)
-        touched = self._touched_partitions(rows, keys)
-        if not touched:
-            return
-        wanted = ", ".join(f"'{'/'.join(map(str, values))}'" for values in touched)
-        in_touched = f"concat_ws('/', {', '.join(self.partition_by)}) IN ({wanted})"
-        kept = _match(self.read().where(in_touched), keys, "left_anti")
-        # A placeholder per partition lets the journal also tell of those that end up empty.
-        schema = ", ".join(f"{name} {self.columns[name]}" for name in self.partition_by)
-        placeholders = small_table(self.spark, touched, schema).selectExpr("*", "false AS _is_row")
-        content = kept.union(rows.selectExpr(*self.columns)).selectExpr("*", "true AS _is_row")
-
-        journal = storage.OwnFolder(self.spark, self._journals, "rewrite")
-        write_table(content.unionByName(placeholders, allowMissingColumns=True), f"{journal.path}/rows")
-        storage.touch(self.spark, f"{journal.path}/complete")
-        self._apply(journal.path)
-        journal.remove()
-
-    def _touched_partitions(self, rows: DataFrame, keys: DataFrame) -> list[tuple]:
+        with storage.cached(rows.select(*self.columns)) as added:
+            keys = (added if keys is None else keys).select(*self.key)
+            touched = self._touched_partitions(added, keys)
+            if not touched:
+                return
+            stage = storage.OwnFolder(self.spark, self._staging, "rewrite")
+            write_table(self._new_content(touched, added, keys), f"{stage.path}/rows")
+        storage.touch(self.spark, f"{stage.path}/complete")
+        self._apply(stage.path)
+        stage.remove()
+
+    def _touched_partitions(self, added: DataFrame, keys: DataFrame) -> list[Row]:
         key_tells_partition = set(self.partition_by) <= set(self.key)
-        losing = keys if key_tells_partition else rows_with_keys(self.read(), keys)
-        partitions = losing.select(*self.partition_by).union(rows.select(*self.partition_by))
-        return [tuple(row) for row in partitions.distinct().collect()]
+        removed = keys if key_tells_partition else rows_with_keys(self.read(), keys)
+        partitions = removed.select(*self.partition_by).union(added.select(*self.partition_by))
+        return partitions.distinct().collect()
+
+    def _new_content(self, touched: list[Row], added: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows of these partitions, plus a placeholder each that stands for an emptied one."""
+        names = ["/".join(map(str, partition)) for partition in touched]
+        stored = self.read().where(F.concat_ws("/", *self.partition_by).isin(names))
+        rows = join_null_safe(stored, keys.distinct(), self.key, "left_anti").unionByName(added)
+        placeholders = small_table(
+            self.spark, touched, {name: self.columns[name] for name in self.partition_by}
+        )
+        return rows.withColumn("_is_row", F.lit(True)).unionByName(
+            placeholders, allowMissingColumns=True
+        )
 
-    def _apply(self, journal: str) -> None:
-        content = read_table(self.spark, f"{journal}/rows", {**self.columns, "_is_row": "boolean"})
+    def _apply(self, stage: str) -> None:
+        content = read_table(self.spark, f"{stage}/rows", {**self.columns, "_is_row": "boolean"})
         self._write(content.where("_is_row"), keep_other_partitions=True)
-        emptied = content.groupBy(*self.partition_by).count().where("count = 1")
-        for partition in emptied.collect():
-            folder = "/".join(f"{name}={partition[name]}" for name in self.partition_by)
-            write_table(no_rows(self.spark, self.columns).drop(*self.partition_by), f"{self.path}/{folder}")
-        storage.touch(self.spark, f"{journal}/applied")
+        sizes = content.groupBy(*self.partition_by).agg(F.count("_is_row").alias("_rows"))
+        for emptied in sizes.where("_rows = 0").collect():
+            folder = "/".join(f"{name}={emptied[name]}" for name in self.partition_by)
+            nothing = no_rows(self.spark, self.columns).drop(*self.partition_by)
+            write_table(nothing, f"{self.path}/{folder}")
+        storage.touch(self.spark, f"{stage}/applied")
 
     def _finish_interrupted(self) -> None:
-        for marker in storage.matching_paths(self.spark, f"{self._journals}/*/complete"):
-            journal = marker.removesuffix("/complete")
-            if not storage.exists(self.spark, f"{journal}/applied"):
-                self._apply(journal)
+        for marker in storage.matching_paths(self.spark, f"{self._staging}/*/complete"):
+            stage = marker.removesuffix("/complete")
+            if not storage.exists(self.spark, f"{stage}/applied"):
+                self._apply(stage)
 
     def _write(self, rows: DataFrame, keep_other_partitions: bool) -> int:
         return write_table(
-            rows.selectExpr(*self.columns),
+            rows.select(*self.columns),
             self.path,
             self.partition_by,
             sort_by=self.key[:1],
@@ -124,22 +136,15 @@ class KeyedTable:
         )["rows"]
 
 
-def _match(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    names = keys.columns
-    wanted = keys.distinct().toDF(*(f"_key_{name}" for name in names))
-    same = (stored[name].eqNullSafe(wanted[f"_key_{name}"]) for name in names)
-    return stored.join(wanted, reduce(and_, same), how)
-
-
-def _covering_ranges(keys: DataFrame) -> str:
+def _covering_ranges(keys: DataFrame) -> Column:
     """A condition on the first column that all its values meet, and little else."""
-    column = keys.columns[0]
-    ends = (f"min({column})", f"max({column})")
-    low, high = keys.selectExpr(*ends).first()
-    conditions = [f"{column} IS NULL"]
+    column = F.col(keys.columns[0])
+    ends = (F.min(column), F.max(column))
+    condition = column.isNull()
+    low, high = keys.agg(*ends).first()
     if low is not None:
-        width = (high - low) // (_RANGES - 1) + 1
-        bins = keys.where(f"{column} IS NOT NULL").selectExpr(column, f"{column} div {width}L AS bin")
-        ranges = bins.groupBy("bin").agg(*map(F.expr, ends)).collect()
-        conditions += [f"{column} >= {first}L AND {column} <= {last}L" for _, first, last in ranges]
-    return " OR ".join(conditions)
+        width = (high - low) // _MAX_RANGES + 1
+        bins = keys.where(column.isNotNull()).groupBy(F.floor(column / width))
+        for _, first, last in bins.agg(*ends).collect():
+            condition |= column.between(first, last)
+    return condition

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from playlake import schemas
-from playlake.functions.expressions import named
+from playlake.functions.columns import aliased
 from playlake.sources import storage
 
 
@@ -32,14 +30,17 @@ class Lake:
         return cls(storage.work_folder(spark, "lake") if root is None else root)
 
     def path(self, relative: str) -> str:
+        """The full path of something in the lake."""
         return f"{self.root.rstrip('/')}/{relative}"
 
     @property
     def processed(self) -> str:
+        """The path of the processed table."""
         return self.path("processed")
 
     @property
     def stats(self) -> str:
+        """The path of the statistics table."""
         return self.path("stats/team_game_stats.parquet")
 
     def read_processed(self, spark: SparkSession) -> DataFrame:
@@ -51,21 +52,9 @@ class Lake:
         return read_table(spark, self.stats, schemas.TEAM_GAME_STATS)
 
 
-def read_table(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+def read_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A stored table with these columns in this order, also if it has no rows."""
-    return spark.read.schema(schemas.ddl(columns)).parquet(path).selectExpr(*columns)
-
-
-def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
-    """A few rows from Python, handed to Spark as Arrow so that reading them needs no Python task."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
-
-
-def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
-    """A table with these columns that the optimizer knows to be empty."""
-    return small_table(spark, [], schemas.ddl(columns))
+    return spark.read.schema(schemas.ddl(columns)).parquet(path).select(*columns)
 
 
 def write_table(
@@ -75,7 +64,7 @@ def write_table(
     *,
     sort_by: Sequence[str] = (),
     keep_other_partitions: bool = False,
-    tallies: dict[str, str] | None = None,
+    tallies: Mapping[str, Column] | None = None,
     drop: Sequence[str] = (),
 ) -> dict[str, Any]:
     """Replace a table, and return its number of ``rows`` and the given aggregate ``tallies``.
@@ -90,7 +79,7 @@ def write_table(
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     observation = Observation()
     (
-        rows.observe(observation, *named(rows="count(*)", **(tallies or {})))
+        rows.observe(observation, F.count("*").alias("rows"), *aliased(tallies or {}))
         .drop(*drop)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
@@ -99,13 +88,25 @@ def write_table(
     return observation.get
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a table and return its rows as read back."""
-    write_table(rows, path, partition_by)
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Replace an unpartitioned table and return its rows as read back."""
+    write_table(rows, path)
     return read_table(rows.sparkSession, path, dict(rows.dtypes))
 
 
+def work_table(rows: DataFrame, label: str) -> DataFrame:
+    """Keep rows as a table on shared storage until the application ends.
+
+    For many rows this beats a checkpoint, since later steps read only the columns they need.
+    """
+    return store(rows, storage.work_folder(rows.sparkSession, label))
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a table's data files. Their content is not read."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return files.selectExpr("coalesce(sum(length), 0)").first()[0]
+    files = (
+        spark.read.format("binaryFile")
+        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        .load(path)
+    )
+    return files.agg(F.sum("length")).first()[0] or 0

@@ -1,12 +1,16 @@
 """The landing area: one JSON file per pull, under the lake's ``raw`` folder.
 
-Spark's writers choose their own file names and its readers do not see empty files, so landing
-and listing are done by tasks through Arrow's file systems (local, S3, GCS, Azure, HDFS). Reading
-is left to Spark. Files are handed around as rows of ``object_key``, ``landed_at`` and ``content``.
+Files are handed around as rows of ``object_key``, ``landed_at`` and whole ``content``.
+
+Spark's writers choose their own file names and commit them one by one, so tasks write the files
+themselves, each under its key, through Arrow's file systems (local, S3, GCS, Azure, HDFS). Storage
+that only Spark reaches is written by Spark, and a file ``NAME`` then becomes the only part in a
+folder ``file=NAME``. Readers take both forms.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -14,117 +18,144 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playlake import schemas
-from playlake.functions.expressions import named
-from playlake.functions.object_keys import UNSAFE_IN_PATH, WEEK_FOLDER, key_of_path
+from playlake.frames import no_rows
+from playlake.functions.object_keys import WEEK_FOLDER, key_parts
 from playlake.sources import storage
-from playlake.sources.lake import Lake, no_rows
-from playlake.sources.tables import BYTES_PER_BATCH
+from playlake.sources.lake import Lake
+from playlake.sources.tables import file_stream_options
+
+log = logging.getLogger(__name__)
 
 _WEEK_FOLDERS = "raw/year=*/week=*"
-_WHOLE_JSON_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+_LANDED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "{*.json,part-*.txt}"}
+
+# What a key may hold but a path may not: characters that Hadoop rejects, empty path segments,
+# and a leading dot or underscore, which would hide the file from Spark or climb out of the
+# folder. They are percent-encoded on storage, as is the percent sign itself.
+_UNSAFE_IN_PATH = re.compile(r"[%:\\\x00-\x1f]|(?:^|(?<=/))[._/]|/\Z")
 
 
 def land_files(files: DataFrame, lake: Lake) -> int:
     """Write each ``content`` under its ``object_key`` and return the number of new files.
 
-    A file that is already there is never overwritten. A new one is written under a hidden name
-    and renamed when complete, so a lost task leaves nothing that looks landed and can be repeated.
+    A landed file is never overwritten, and a new one only appears once it is complete. So a lost
+    task leaves nothing that looks landed, and can be repeated. A file of no bytes does not count
+    as landed; empty content is therefore stored as a line break.
     """
-    filesystem, root = _arrow_location(files.sparkSession, lake.root)
-    unsafe = UNSAFE_IN_PATH
+    files = files.select("object_key", "content")
+    location = _arrow_location(storage.make_folder(files.sparkSession, lake.root))
+    if location is None:
+        return _land_with_spark(files, lake)
+    return _land_with_arrow(files, *location)
+
+
+def list_landed(
+    spark: SparkSession, lake: Lake, season: int | None = None, week: int | None = None
+) -> DataFrame:
+    """The ``object_key`` and ``path`` of the landed files, of one season or week if given."""
+    folders = _week_folders(spark, lake, season, week)
+    if not folders:
+        return no_rows(spark, {"object_key": "string", "path": "string"})
+    files = spark.read.format("binaryFile").options(**_LANDED_FILES).load(folders)
+    return files.select(_object_key(), "path")
+
+
+def find_file(spark: SparkSession, lake: Lake, key: str) -> str | None:
+    """The path by which Spark reads the file with this key, or None if it has not landed."""
+    folder = re.match(WEEK_FOLDER, key)
+    if folder is None:
+        return None
+    in_folder = list_landed(spark, lake, season=int(folder[1]), week=int(folder[2]))
+    found = in_folder.where(F.col("object_key") == key).first()
+    # Spark's readers take a path for a glob.
+    return None if found is None else re.sub(r"[][{}*?]", r"\\\g<0>", found.path)
+
 
+def read_files(
+    spark: SparkSession, lake: Lake, season: int | None = None, week: int | None = None
+) -> DataFrame:
+    """The landed files, of one season or week if given. Other folders are not even listed."""
+    folders = _week_folders(spark, lake, season, week)
+    return read_paths(spark, folders) if folders else no_rows(spark, schemas.RAW_FILES)
+
+
+def read_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The landed files at or below these paths."""
+    return _as_files(spark.read.options(**_LANDED_FILES).text(paths, wholetext=True))
+
+
+def stream_files(spark: SparkSession, lake: Lake, files_per_batch: int | None = None) -> DataFrame:
+    """The landed files and those still to come, as a stream."""
+    reader = spark.readStream.options(**_LANDED_FILES, **file_stream_options(files_per_batch))
+    return _as_files(reader.text(lake.path(_WEEK_FOLDERS), wholetext=True))
+
+
+def _land_with_arrow(files: DataFrame, filesystem: fs.FileSystem, root: str) -> int:
     def land(key: str, content: pa.Buffer) -> bool:
-        path = f"{root}/{unsafe.sub(lambda found: f'%{ord(found[0]):02X}', key)}"
-        if filesystem.get_file_info(path).type != fs.FileType.NotFound:
+        path = f"{root}/{_UNSAFE_IN_PATH.sub(lambda found: f'%{ord(found[0]):02X}', key)}"
+        if filesystem.get_file_info(path).size:
             return False
         folder = path.rpartition("/")[0]
         filesystem.create_dir(folder)
         unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
         with filesystem.open_output_stream(unfinished) as stream:
-            stream.write(content)
+            stream.write(content or b"\n")
         filesystem.move(unfinished, path)
         return True
 
     def land_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = zip(batch["object_key"], batch["content"])
+            pairs = zip(batch["object_key"], batch["content"], strict=True)
             landed = sum(land(key.as_py(), content.as_buffer()) for key, content in pairs)
             yield pa.record_batch({"landed": [landed]})
 
-    counts = files.select("object_key", "content").mapInArrow(land_batches, "landed bigint")
-    return counts.agg(F.sum("landed")).first()[0] or 0
-
-
-def list_landed(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The ``object_key`` and ``bytes`` of every finished file in a week's folder, blank ones too."""
-    folders = week_folders(spark, lake)
-    if not folders:
-        return no_rows(spark, {"object_key": "string", "bytes": "bigint"})
-    filesystem, root = _arrow_location(spark, lake.root)
-    listing = pa.schema({"uri": pa.string(), "bytes": pa.int64()})
-
-    def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in batch["id"].to_pylist():
-                selector = fs.FileSelector(f"{root}/{folders[index]}", recursive=True)
-                found = [
-                    {"uri": quote(file.path, safe="/="), "bytes": file.size}
-                    for file in filesystem.get_file_info(selector)
-                    if file.is_file and not file.base_name.startswith(".")
-                ]
-                yield pa.RecordBatch.from_pylist(found, listing)
-
-    return (
-        spark.range(len(folders))
-        .mapInArrow(list_batches, "uri string, bytes bigint")
-        .select(*named(object_key=key_of_path("uri")), "bytes")
+    return files.mapInArrow(land_batches, "landed bigint").agg(F.sum("landed")).first()[0] or 0
+
+
+def _land_with_spark(files: DataFrame, lake: Lake) -> int:
+    parts, landed = key_parts(), Observation()
+    (
+        files.join(list_landed(files.sparkSession, lake), "object_key", "left_anti")
+        .withColumns(parts)
+        .where(F.col("file").endswith(".json"))
+        .dropDuplicates(list(parts))
+        .observe(landed, F.count("*").alias("files"))
+        .drop("object_key")
+        # Only new folders are written. Unlike appending, this moves each into place as a whole.
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .text(lake.path("raw"))
     )
+    return landed.get["files"]
 
 
-def read_files(
-    spark: SparkSession, lake: Lake, season: int | None = None, week: int | None = None
-) -> DataFrame:
-    """The landed JSON files, of one season or week if given. Other folders are not even listed."""
-    folders = [lake.path(folder) for folder in week_folders(spark, lake, season, week)]
-    return read_paths(spark, folders) if folders else no_rows(spark, schemas.RAW_FILES)
-
-
-def read_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The JSON files at or below these paths of a landing area."""
-    return _as_files(spark.read.format("text").options(**_WHOLE_JSON_FILES).load(paths))
-
-
-def find_file(spark: SparkSession, lake: Lake, key: str) -> str | None:
-    """The path by which Spark reads the file with this key, or None if there is no such file."""
-    stored = UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found[0]):02X}", key)
-    if not storage.exists(spark, lake.path(stored)):
+def _arrow_location(folder: str) -> tuple[fs.FileSystem, str] | None:
+    """Arrow's file system and path for a folder that Spark made; None if Arrow cannot see it."""
+    scheme, _, rest = folder.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+    try:
+        filesystem, path = fs.FileSystem.from_uri(uri)
+        is_visible = filesystem.get_file_info(path).type == fs.FileType.Directory
+    except (pa.ArrowException, OSError, ValueError) as error:
+        log.info("Landing through Spark's writer, since Arrow cannot open %s: %s", folder, error)
         return None
-    return lake.path(re.sub(r"[][{}*?]", r"\\\g<0>", stored))
-
-
-def stream_files(
-    spark: SparkSession, lake: Lake, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """The landed JSON files as a stream. No file is passed over for its age."""
-    return _as_files(
-        spark.readStream.format("text")
-        .options(**_WHOLE_JSON_FILES, maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
-        .load(lake.path(_WEEK_FOLDERS))
-    )
+    return (filesystem, path) if is_visible else None
 
 
-def week_folders(
-    spark: SparkSession, lake: Lake, season: int | None = None, week: int | None = None
+def _week_folders(
+    spark: SparkSession, lake: Lake, season: int | None, week: int | None
 ) -> list[str]:
-    """The landing area's folders ``raw/year=Y/week=W``, of one season or week if given."""
     paths = storage.matching_paths(spark, lake.path(_WEEK_FOLDERS))
     folders = filter(None, (re.search(rf"{WEEK_FOLDER}\Z", path) for path in paths))
     return [
-        folder[0]
+        lake.path(folder[0])
         for folder in folders
         if season in (None, int(folder[1])) and week in (None, int(folder[2]))
     ]
@@ -132,17 +163,19 @@ def week_folders(
 
 def _as_files(texts: DataFrame) -> DataFrame:
     return texts.select(
-        *named(
-            object_key=key_of_path("_metadata.file_path"),
-            landed_at="_metadata.file_modification_time",
-            content="value",
-        )
+        _object_key(),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("content"),
     )
 
 
-def _arrow_location(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a path as Spark understands it."""
-    scheme, _, rest = storage.qualified(spark, path).partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+def _object_key() -> Column:
+    """The key of the file being read. Its URI is percent-encoded once more than its path is."""
+
+    def decoded(text: Column) -> Column:
+        return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    relative = F.regexp_extract("_metadata.file_path", rf"^.*/({WEEK_FOLDER}/.+)", 1)
+    path = decoded(F.regexp_replace(relative, r"/file=([^/]+)/part-[^/]+\.txt\z", "/$1"))
+    # A file put there by another tool may hold a percent sign that encodes nothing.
+    return F.coalesce(decoded(path), path).alias("object_key")

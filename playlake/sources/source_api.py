@@ -10,7 +10,7 @@ import json
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from http.client import HTTPException
 from typing import NamedTuple
 from urllib.error import HTTPError
@@ -19,13 +19,20 @@ from urllib.request import Request, urlopen
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playlake.operators.ingest import BACKOFF_BASE, MAX_ATTEMPTS, REQUEST_KEY
-from playlake.schemas import API_RESPONSES, ddl
+from playlake.schemas import API_RESPONSES, REQUEST_KEY, ddl
 
+# A request is tried this often, pausing BACKOFF_BASE ** attempt seconds unless told otherwise.
+MAX_ATTEMPTS = 5
+BACKOFF_BASE = 2
 TIMEOUT_SECONDS = 30
 
-_TRIES = {name: type_ for name, type_ in API_RESPONSES.items() if name not in ("response_id", "run_no")}
+RATE_LIMITED = 429
+
+_TRIES = {
+    name: type_ for name, type_ in API_RESPONSES.items() if name not in ("response_id", "run_no")
+}
 
 
 class Answer(NamedTuple):
@@ -39,7 +46,7 @@ class Answer(NamedTuple):
     def is_decisive(self) -> bool:
         """Whether trying again would be pointless."""
         if self.http_status != 200:
-            return self.http_status in range(400, 500) and self.http_status != 429
+            return self.http_status in range(400, 500) and self.http_status != RATE_LIMITED
         try:
             return isinstance(json.loads(self.payload or ""), list)
         except ValueError:
@@ -72,12 +79,13 @@ class SourceApi:
 
     def fetch(self, requests: DataFrame, run_no: int) -> DataFrame:
         """Every answer to these requests. Store the result: computing it again asks again."""
-        response_id = f"xxhash64({run_no:d}, {', '.join(REQUEST_KEY)}, attempt)"
         return (
             requests.select(*REQUEST_KEY)
             .repartition(self.connections, *REQUEST_KEY)
             .mapInPandas(self._fetch_batches, ddl(_TRIES))
-            .selectExpr(f"{response_id} AS response_id", f"{run_no:d} AS run_no", *_TRIES)
+            .withColumn("run_no", F.lit(run_no))
+            .withColumn("response_id", F.xxhash64("run_no", *REQUEST_KEY, "attempt"))
+            .select(*API_RESPONSES)
         )
 
     def tries(self, team: str, season: int, week: int) -> Iterator[dict]:
@@ -89,7 +97,7 @@ class SourceApi:
         wait = self.pause_seconds
         for attempt in range(1, MAX_ATTEMPTS + 1):
             self.sleep(wait)
-            asked = {"attempt": attempt, "requested_at": datetime.now(timezone.utc)}
+            asked = {"attempt": attempt, "requested_at": datetime.now(UTC)}
             answer = self.get(request)
             yield {"team": team, "season": season, "week": week, **asked, **answer._asdict()}
             if answer.is_decisive():

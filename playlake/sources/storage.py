@@ -9,36 +9,66 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from playlake.functions.expressions import named
+from playlake.functions.columns import aliased
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class OwnFolder:
+    """A new, uniquely named folder. It is the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._files, self._location = _locate(spark, self.path)
+        self._files.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and everything in it."""
+        self._files.delete(self._location, True)
+
+    def until_exit(self) -> str:
+        """Have the folder removed when the application ends, and return its path."""
+        self._files.deleteOnExit(self._location)
+        return self.path
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder on storage that every executor reaches."""
+    """This application's folder on storage that every executor reaches.
+
+    Only a local session may leave ``spark.checkpoint.dir`` unset; it gets a temporary folder.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="playlake-"))
+        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(spark))
     return context.getCheckpointDir()
 
 
+def _local_folder(spark: SparkSession) -> str:
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    return OwnFolder(spark, Path(tempfile.gettempdir()).as_uri(), "playlake").until_exit()
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new folder on shared storage that lasts until the application ends."""
+    return OwnFolder(spark, shared_folder(spark), label).until_exit()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them on shared storage, without their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def checkpoint_with_totals(rows: DataFrame, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and take aggregates over all of them in the same pass."""
     observation = Observation()
-    kept = checkpoint(rows.observe(observation, *named(**totals)))
+    kept = checkpoint(rows.observe(observation, *aliased(totals)))
     return kept, observation.get
 
 
@@ -52,36 +82,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-class OwnFolder:
-    """A new, uniquely named folder. It is the only kind of path that the library removes."""
-
-    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self._files, self._location = _locate(spark, self.path)
-        self._files.mkdirs(self._location)
-
-    def remove(self) -> None:
-        self._files.delete(self._location, True)
-
-    def remove_on_exit(self) -> None:
-        self._files.deleteOnExit(self._location)
-
-
-def work_folder(spark: SparkSession, label: str) -> str:
-    """A new folder on shared storage that lasts until the application ends."""
-    folder = OwnFolder(spark, shared_folder(spark), label)
-    folder.remove_on_exit()
-    return folder.path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at exactly this path."""
     files, location = _locate(spark, path)
     return files.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with the scheme of the file system that Spark would use."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder unless it exists, and return its absolute path with its scheme."""
     files, location = _locate(spark, path)
+    files.mkdirs(location)
     return files.makeQualified(location).toString()
 
 
@@ -98,6 +108,6 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """Hadoop's file system and path objects for a path."""
+    """Hadoop's file system and path objects for a path. PySpark has no public way to them."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake import schemas
 
-BYTES_PER_BATCH = 64 * 2**30
-
 
 def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every loaded pull, copies and rows without ids included."""
@@ -40,27 +40,37 @@ def read_season_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_plays(
-    spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The plays table as a stream of its present and future files, however old they are."""
+    """The plays table as a stream of its present and future files."""
     return (
         spark.readStream.schema(schemas.ddl(schemas.PLAYS))
-        .options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+        .options(**file_stream_options(files_per_batch))
         # A stream accepts a single file only when it is named by a glob.
         .parquet(f"{data_dir}/{{plays}}.parquet")
     )
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, columns: dict[str, str]) -> DataFrame:
+def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
+    """Options of a stream that passes over no file for its age.
+
+    Without ``files_per_batch`` a batch takes all files that have arrived, so a backlog is worked
+    off in one pass and the tables downstream are written once.
+    """
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
+    return {"maxFileAge": "36500d", **limit}
+
+
+def _read(spark: SparkSession, data_dir: str, name: str, columns: Mapping[str, str]) -> DataFrame:
     return spark.read.schema(schemas.ddl(columns)).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _on_every_core(rows: DataFrame) -> DataFrame:
+def _on_every_core(files: DataFrame) -> DataFrame:
     """Spread a scan that would leave most cores idle; a large table is left as it is.
 
     JSON text compresses some twenty times, so one small split hides a lot of parsing.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, "object_key")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if 2 * files.rdd.getNumPartitions() > cores:
+        return files
+    return files.repartition(cores, "object_key")

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.functions.expressions import time_slot
+from playlake.functions.columns import time_slot
 from playlake.operators import activity
 from playlake.schemas import PLAY_KEY
 from playlake.sources.keyed_table import KeyedTable
 from playlake.sources.lake import Lake
-from playlake.sources.storage import cached
-from playlake.streaming.runs import BatchLog, for_each_batch
+from playlake.streaming.runs import BatchLog, for_each_batch, start
 
-# Both tables are partitioned by spans of four weeks, so a game day rewrites just one partition.
-_SPAN_SECONDS = 28 * 24 * 3600
+# Both tables are partitioned by spans of thirteen weeks, so a game day rewrites one partition.
+_SPAN_SECONDS = 13 * 7 * 24 * 3600
 
 WINDOWS = {
     "first_slot": "bigint",
@@ -37,29 +36,32 @@ SESSIONS = {
 
 
 def windows_table(spark: SparkSession, lake: Lake) -> KeyedTable:
+    """The table that ``start_play_windows`` keeps."""
     return KeyedTable(spark, lake.path("live/windows"), WINDOWS, ["first_slot"], ["span"])
 
 
 def start_play_windows(plays: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep exact activity counts for hour-long windows, recounting those that a batch reaches."""
-    covered = f"explode(sequence(first_slot, first_slot + {activity.SLOTS_PER_WINDOW - 1})) AS slot"
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         spark, slots = batch.sparkSession, activity.play_slots(batch)
         seen = BatchLog(spark, lake.path("state/play_slots"), dict(slots.dtypes))
         new = seen.append(slots, batch_id)
-        reached = activity.in_windows(new.select("slot").distinct()).select("first_slot").distinct()
-        with cached(reached):
-            earlier = seen.lookup(reached.selectExpr(covered), before=batch_id)
-            counts = activity.window_activity(new.union(earlier)).join(reached, "first_slot", "left_semi")
-            with cached(_with_span(counts, "window_start")) as windows:
-                windows_table(spark, lake).replace(windows)
+        reached = activity.windows_over(new.select("slot").distinct())
+        earlier = seen.before(batch_id, keys=activity.slots_under(reached))
+        windows = (
+            activity.window_activity(new.union(earlier))
+            .join(reached, "first_slot", "left_semi")
+            .withColumn("span", time_slot("window_start", _SPAN_SECONDS))
+        )
+        windows_table(spark, lake).replace(windows)
 
     needed = plays.select(*PLAY_KEY, "wallclock", "scoring", "yards_gained")
-    return for_each_batch(needed, recount, lake, "play_windows", every)
+    return start(for_each_batch(needed, recount), lake, "play_windows", every)
 
 
 def sessions_table(spark: SparkSession, lake: Lake) -> KeyedTable:
+    """The table that ``start_game_sessions`` keeps."""
     return KeyedTable(spark, lake.path("live/sessions"), SESSIONS, ["game_id"], ["span"])
 
 
@@ -69,16 +71,14 @@ def start_game_sessions(plays: DataFrame, lake: Lake, every: str | None = None)
     All sessions of a batch's games are replaced, since a late row may extend one or join two.
     """
 
-    def resplit(batch: DataFrame, batch_id: int) -> None:
-        spark, times = batch.sparkSession, activity.play_times(batch)
+    def split_again(times: DataFrame, batch_id: int) -> None:
+        spark = times.sparkSession
         seen = BatchLog(spark, lake.path("state/play_times"), dict(times.dtypes))
         new = seen.append(times, batch_id)
-        earlier = seen.lookup(new.select("game_id"), before=batch_id)
-        with cached(_with_span(activity.game_sessions(new.union(earlier)), "first_play_at")) as sessions:
-            sessions_table(spark, lake).replace(sessions)
+        earlier = seen.before(batch_id, keys=new.select("game_id"))
+        sessions = activity.game_sessions(new.union(earlier))
+        span = time_slot("first_play_at", _SPAN_SECONDS)
+        sessions_table(spark, lake).replace(sessions.withColumn("span", span))
 
-    return for_each_batch(plays.select(*PLAY_KEY, "wallclock"), resplit, lake, "game_sessions", every)
-
-
-def _with_span(rows: DataFrame, timestamp: str) -> DataFrame:
-    return rows.selectExpr("*", f"{time_slot(timestamp, _SPAN_SECONDS)} AS span")
+    writer = for_each_batch(activity.play_times(plays), split_again)
+    return start(writer, lake, "game_sessions", every)

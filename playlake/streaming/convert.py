@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.operators.raw_plays import convert_files
 from playlake.schemas import PROCESSED, WEEK_KEY
-from playlake.sources import landing
 from playlake.sources.lake import Lake
-from playlake.sources.tables import BYTES_PER_BATCH
 from playlake.streaming.runs import start
 
 
-def start_conversion(
-    spark: SparkSession, lake: Lake, every: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
-) -> StreamingQuery:
-    """Append each landed play file to the processed table exactly once.
+def start_conversion(files: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
+    """Append each play file of a stream of landed files to the processed table exactly once.
 
     Spark's file sink records which files belong to the table. So this stream takes the place of
     the batch conversion, and the two must not write to the same lake.
     """
-    rows = convert_files(landing.stream_files(spark, lake, bytes_per_batch)).selectExpr(*PROCESSED)
     writer = (
-        rows.hint("rebalance", *WEEK_KEY)
+        convert_files(files)
+        .select(*PROCESSED)
+        .hint("rebalance", *WEEK_KEY)
         .writeStream.format("parquet")
         .partitionBy(*WEEK_KEY)
         .options(path=lake.processed, compression="snappy")

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.operators.copies import latest_plays
+from playlake.operators.copies import deduplicate
 from playlake.operators.game_stats import team_game_stats
 from playlake.operators.games import scoreboard
 from playlake.schemas import PLAY_KEY, PLAYS, TEAM_GAME_KEY, TEAM_GAME_STATS, WEEK_KEY
 from playlake.sources.keyed_table import KeyedTable
 from playlake.sources.lake import Lake
 from playlake.sources.storage import cached
-from playlake.streaming.runs import BatchLog, for_each_batch
+from playlake.streaming.runs import BatchLog, for_each_batch, start
 
 SCOREBOARD = {
     "game_id": "bigint",
@@ -27,56 +27,66 @@ SCOREBOARD = {
     "seconds_left": "bigint",
     "season": "int",
     "week": "int",
+    "record_id": "bigint",
 }
 
 
 def latest_plays_table(spark: SparkSession, lake: Lake) -> KeyedTable:
+    """The table that ``start_latest_plays`` keeps."""
     return KeyedTable(spark, lake.path("live/plays"), PLAYS, PLAY_KEY, WEEK_KEY)
 
 
 def start_latest_plays(plays: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the newest copy of each play; a copy with a smaller record id never replaces it."""
-    carried = [column for column in PLAYS if column not in PLAY_KEY]
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table = latest_plays_table(batch.sparkSession, lake)
-        with cached(latest_plays(batch, *carried)) as newest:
+        table, newest = latest_plays_table(batch.sparkSession, lake), deduplicate(batch)
+        if not table.exists():
+            table.overwrite(newest)
+            return
+        with cached(newest):
             table.replace(table.newer_than_stored(newest, "record_id"))
 
-    return for_each_batch(plays, upsert, lake, "latest_plays", every)
+    return start(for_each_batch(plays, upsert), lake, "latest_plays", every)
 
 
 def team_game_stats_table(spark: SparkSession, lake: Lake) -> KeyedTable:
-    return KeyedTable(spark, lake.path("live/team_game_stats"), TEAM_GAME_STATS, TEAM_GAME_KEY, WEEK_KEY)
+    """The table that ``start_team_game_stats`` keeps."""
+    path = lake.path("live/team_game_stats")
+    return KeyedTable(spark, path, TEAM_GAME_STATS, TEAM_GAME_KEY, ["season"])
 
 
 def start_team_game_stats(plays: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the team-game statistics equal to the batch result over all plays seen.
 
-    The state holds unrounded sums and each batch upserts totals, not increments.
+    The state holds unrounded sums, and each batch upserts totals rather than increments, so a
+    replayed batch is not counted twice.
     """
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        with cached(changed):
-            team_game_stats_table(changed.sparkSession, lake).replace(changed)
+        team_game_stats_table(changed.sparkSession, lake).replace(changed)
 
-    return for_each_batch(team_game_stats(plays), upsert, lake, "team_game_stats", every)
+    return start(for_each_batch(team_game_stats(plays), upsert), lake, "team_game_stats", every)
 
 
 def scoreboard_table(spark: SparkSession, lake: Lake) -> KeyedTable:
-    return KeyedTable(spark, lake.path("live/scoreboard"), SCOREBOARD, ["game_id"], WEEK_KEY)
+    """The table that ``start_scoreboard`` keeps."""
+    return KeyedTable(spark, lake.path("live/scoreboard"), SCOREBOARD, ["game_id"], ["season"])
 
 
 def scoreboard_updates(spark: SparkSession, lake: Lake) -> BatchLog:
+    """The feed of ``start_scoreboard``: for each batch, the games that it moved on."""
     return BatchLog(spark, lake.path("live/scoreboard_updates"), SCOREBOARD)
 
 
 def start_scoreboard(plays: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep each game's furthest known state, and publish the games of each batch as updates."""
+    """Keep each game's furthest known state, and publish the games that each batch changed."""
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        updates = scoreboard_updates(spark, lake).append(changed, batch_id)
-        scoreboard_table(spark, lake).replace(updates)
+    def publish(boards: DataFrame, batch_id: int) -> None:
+        spark = boards.sparkSession
+        feed = scoreboard_updates(spark, lake)
+        # Spark reports every game that got a row, also a late one that changed nothing.
+        changed = boards.join(feed.before(batch_id), ["game_id", "record_id"], "left_anti")
+        scoreboard_table(spark, lake).replace(feed.append(changed, batch_id))
 
-    return for_each_batch(scoreboard(plays), publish, lake, "scoreboard", every)
+    return start(for_each_batch(scoreboard(plays), publish), lake, "scoreboard", every)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.operators.copies import disagreements, side_copies
+from playlake.operators.revisions import disagreements, side_copies
 from playlake.schemas import PLAY_KEY
 from playlake.sources.lake import Lake
 from playlake.sources.storage import cached
-from playlake.streaming.runs import BatchLog, for_each_batch
+from playlake.streaming.runs import BatchLog, for_each_batch, start
 
 DISAGREEMENTS = {
     "home_record_id": "bigint",
@@ -24,6 +24,7 @@ DISAGREEMENTS = {
 
 
 def disagreements_log(spark: SparkSession, lake: Lake) -> BatchLog:
+    """The table that ``start_matching`` appends to."""
     return BatchLog(spark, lake.path("live/disagreements"), DISAGREEMENTS)
 
 
@@ -36,10 +37,9 @@ def start_matching(plays: DataFrame, lake: Lake, every: str | None = None) -> St
     def match(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = BatchLog(spark, lake.path("state/side_copies"), dict(batch.dtypes))
-        with cached(seen.lookup(batch.select(*PLAY_KEY), before=batch_id)) as earlier:
-            unseen = batch.distinct().join(earlier, "record_id", "left_anti")
-            new = seen.append(unseen, batch_id)
+        with cached(seen.before(batch_id, keys=batch.select(*PLAY_KEY))) as earlier:
+            new = seen.append(batch.distinct().join(earlier, "record_id", "left_anti"), batch_id)
             pairs = disagreements(new, new.union(earlier)).union(disagreements(earlier, new))
             disagreements_log(spark, lake).append(pairs, batch_id)
 
-    return for_each_batch(side_copies(plays), match, lake, "double_pulls", every)
+    return start(for_each_batch(side_copies(plays), match), lake, "double_pulls", every)

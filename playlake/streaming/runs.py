@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from playlake.frames import no_rows
 from playlake.sources import storage
 from playlake.sources.keyed_table import rows_with_keys
-from playlake.sources.lake import Lake, no_rows, read_table, write_table
+from playlake.sources.lake import Lake, read_table, write_table
 
 
 def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
@@ -22,37 +24,36 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) ->
     return writer.trigger(**trigger).start(checkpointLocation=lake.path(f"checkpoints/{name}"))
 
 
-def for_each_batch(
-    rows: DataFrame, apply: Callable[[DataFrame, int], None], lake: Lake, name: str, every: str | None
-) -> StreamingQuery:
-    """``start`` a stream that hands each batch's new or changed rows, and its number, to ``apply``.
+def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each batch's new or changed rows, and its number, to ``apply``.
 
     Spark cannot prune columns through ``apply``, so ``rows`` should hold only those it needs.
     """
-    return start(rows.writeStream.outputMode("update").foreachBatch(apply), lake, name, every)
+    return rows.writeStream.outputMode("update").foreachBatch(apply)
 
 
 class BatchLog:
     """An append-only table with one folder per batch, which a replay of that batch overwrites."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: dict[str, str]) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]) -> None:
         self.spark, self.path, self.columns = spark, path, columns
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, sorted by the first column for later lookups; return them read back."""
+        """Store a batch's rows, sorted by the first column for lookups; return them read back."""
         folder = f"{self.path}/batch={batch_id:d}"
         write_table(rows, folder, sort_by=list(self.columns)[:1])
         return read_table(self.spark, folder, self.columns)
 
     def read(self) -> DataFrame:
-        """The rows of all batches."""
+        """The rows of all batches, each with the number of its ``batch``."""
+        columns = {**self.columns, "batch": "bigint"}
         if not storage.exists(self.spark, self.path):
-            return no_rows(self.spark, self.columns)
-        return read_table(self.spark, self.path, self.columns)
+            return no_rows(self.spark, columns)
+        return read_table(self.spark, self.path, columns)
 
-    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows with these keys from the batches before a given one."""
-        if before == 0:
+    def before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of the batches before a given one; only those with these keys, if given."""
+        if batch_id == 0:
             return no_rows(self.spark, self.columns)
-        rows = read_table(self.spark, self.path, {**self.columns, "batch": "bigint"})
-        return rows_with_keys(rows.where(f"batch < {before:d}").drop("batch"), keys)
+        rows = self.read().where(F.col("batch") < batch_id).drop("batch")
+        return rows if keys is None else rows_with_keys(rows, keys)
