@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import os
+import textwrap
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -12,24 +14,40 @@ from pyspark.sql import SparkSession
 from playlake.functions.football import BIG_PLAY_YARDS, SPECIAL_TEAMS_TYPES
 from playlake.jobs import convert, pulls, stages
 from playlake.jobs.aggregate import open_stats, store_stats
-from playlake.jobs.validate import validate
+from playlake.jobs.validate import check_load, validate
 from playlake.operators import previews, reports
 from playlake.operators.game_stats import team_game_stats
+from playlake.operators.ingest import SEASONS
 from playlake.plans.catalog import QUERIES
 from playlake.session import get_session
 from playlake.sources import landing
 from playlake.sources.lake import Lake
 from playlake.sources.source_api import SourceApi
-from playlake.sources.tables import read_raw_files, read_teams
+from playlake.sources.tables import read_raw_files, read_teams, stream_plays
+from playlake.streaming import activity, current, double_pulls
+from playlake.streaming.convert import start_conversion
 
 TOKEN_VARIABLE = "PLAYLAKE_API_TOKEN"
 
+STREAMS = {
+    "conversion": start_conversion,
+    "latest-plays": current.start_latest_plays,
+    "team-game-stats": current.start_team_game_stats,
+    "scoreboard": current.start_scoreboard,
+    "play-windows": activity.start_play_windows,
+    "game-sessions": activity.start_game_sessions,
+    "double-pulls": double_pulls.start_matching,
+}
+
 Command = Callable[[SparkSession, Namespace], int | None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     args = _parser().parse_args(argv)
+    if args.command == "list":
+        print(_describe_queries())
+        return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", filename=args.log_file)
     logging.getLogger("playlake").setLevel(logging.INFO)
     spark = get_session(f"playlake {args.command}", dict(args.conf))
@@ -46,7 +64,9 @@ def _run(spark: SparkSession, args: Namespace, skip: Sequence[str] = ()) -> int:
     source = None
     if args.source_url:
         source = SourceApi(args.source_url, os.environ.get(TOKEN_VARIABLE), args.connections)
-    summary = stages.run_stages(spark, args.storage, args.tables, args.run_no, source, skip)
+    summary = stages.run_stages(
+        spark, args.storage, args.tables, args.run_no, source, skip, args.seasons
+    )
     summary.as_table(spark).show(truncate=100)
     return summary.exit_code
 
@@ -77,9 +97,20 @@ def _aggregate(spark: SparkSession, args: Namespace) -> None:
     reports.league_averages(stored).show()
 
 
-def _validate(spark: SparkSession, args: Namespace) -> None:
-    """Store and show the data-quality report of the processed table."""
-    validate(landing.read_files(spark, args.storage), args.storage).show(vertical=True)
+def _build_plays(spark: SparkSession, args: Namespace) -> None:
+    """Build the plays table from the landing area, as input for the named queries."""
+    files = landing.read_files(spark, args.storage)
+    convert.store_play_table(files, read_teams(spark, args.tables), args.storage)
+
+
+def _validate(spark: SparkSession, args: Namespace) -> int:
+    """Store and show the data-quality report and its checks; the exit code is 1 if any fails."""
+    files = landing.read_files(spark, args.storage)
+    report = validate(files, args.storage)
+    report.show(vertical=True)
+    checks = check_load(files, report, args.storage)
+    checks.orderBy("check").show(truncate=False)
+    return int(not checks.where("NOT passed").isEmpty())
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -97,7 +128,7 @@ def _show_raw(spark: SparkSession, args: Namespace) -> None:
     """Show the first plays of one landed pull."""
     first = pulls.preview_pull(spark, args.storage, args.season, args.week, args.team)
     if first is not None:
-        first.show(truncate=False)
+        first.show(truncate=False, vertical=True)
 
 
 def _show_schema(spark: SparkSession, args: Namespace) -> int:
@@ -125,13 +156,32 @@ def _show_stats(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over the input tables."""
-    result = QUERIES[args.name](spark, args.tables)
+    query = QUERIES[args.name]
+    keeps_tables = "storage" in inspect.signature(query).parameters
+    result = query(spark, args.tables, **({"storage": args.keep_in} if keeps_tables else {}))
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows, truncate=60)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Start or resume a stream that keeps a table of the lake current."""
+    if args.stream == "conversion":
+        arrivals = landing.stream_files(spark, args.storage, args.files_per_batch)
+    else:
+        arrivals = stream_plays(spark, args.plays_in or args.storage.tables, args.files_per_batch)
+    STREAMS[args.stream](arrivals, args.storage, args.every).awaitTermination()
+
+
+def _describe_queries() -> str:
+    """Every named query with its description."""
+    return "\n\n".join(
+        f"{name}\n{textwrap.indent(inspect.getdoc(query), '    ')}"
+        for name, query in QUERIES.items()
+    )
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -141,6 +191,7 @@ _ARGUMENTS = {
     "--storage": {"type": Lake, "required": True, "help": "the lake's folder or URL"},
     "--tables": {"required": True, "help": "the folder with the input tables"},
     "--run-no": {"type": int, "default": 1, "help": "the ingest run whose answers count"},
+    "--seasons": {"type": int, "nargs": "+", "default": SEASONS, "help": "the seasons to request"},
     "--source-url": {"help": f"ask this API, not the api_responses table; reads ${TOKEN_VARIABLE}"},
     "--connections": {"type": int, "default": 1, "help": "requests under way at a time"},
     "--season": {"type": int},
@@ -154,14 +205,19 @@ _ARGUMENTS = {
     "--tracked-in": {"metavar": "TABLES", "help": "keep the teams tracked in this folder's list"},
     "--big-play-yards": {"type": int, "default": BIG_PLAY_YARDS},
     "--sql": {"help": "a statement to run in place of the reports"},
-    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "see the command list"},
+    "--keep-in": {"metavar": "STORAGE", "help": "keep the tables that the query stores here"},
+    "stream": {"choices": STREAMS},
+    "--plays-in": {"metavar": "TABLES", "help": "where plays arrive, if not in the lake's tables"},
+    "--every": {"help": "an interval such as '1 minute'; without it, catch up and end"},
+    "--files-per-batch": {"type": int},
     "--output": {"help": "write the whole result as Parquet to this new folder"},
     "--rows": {"type": int, "default": 50, "help": "rows to show"},
     "--conf": {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"},
     "--log-file": {"help": "log to this file"},
 }
 
-_LOAD = ("--storage", "--tables", "--run-no", "--source-url", "--connections")
+_LOAD = ("--storage", "--tables", "--seasons", "--run-no", "--source-url", "--connections")
 _PULL = ("--storage", "season", "week", "team")
 _STATS_OPTIONS = ("--deduplicate", "--no-special-teams", "--tracked-in", "--big-play-yards")
 
@@ -171,19 +227,22 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "ingest": (_ingest, _LOAD),
     "convert": (_convert, ("--storage", "--season", "--rows")),
     "aggregate": (_aggregate, ("--storage", *_STATS_OPTIONS)),
+    "build-plays": (_build_plays, ("--storage", "--tables")),
     "validate": (_validate, ("--storage",)),
     "report": (_report, ("--storage", "--team", "--season", "--sql", "--rows")),
     "show-raw": (_show_raw, _PULL),
     "show-schema": (_show_schema, _PULL),
     "show-processed": (_show_processed, ("--storage", "--season", "--week")),
     "show-stats": (_show_stats, ("--storage", "--team", "--season")),
-    "query": (_query, ("name", "--tables", "--output", "--rows")),
+    "query": (_query, ("name", "--tables", "--keep-in", "--output", "--rows")),
+    "stream": (_stream, ("stream", "--storage", "--plays-in", "--every", "--files-per-batch")),
 }
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="playlake", description="Load and query football plays on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands.add_parser("list", help="Describe the named queries.")
     for name, (action, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)

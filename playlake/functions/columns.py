@@ -3,28 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from itertools import chain
-from operator import and_
-from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def aliased(columns: Mapping[str, Column]) -> list[Column]:
-    """Columns for ``select`` or ``agg``, each named by its key."""
-    return [column.alias(name) for name, column in columns.items()]
+def aliased(columns: Mapping[str, Column | str]) -> list[Column]:
+    """Columns or SQL expressions for ``select`` or ``agg``, each named by its key."""
+    return [
+        F.expr(f"{column} AS `{name}`") if isinstance(column, str) else column.alias(name)
+        for name, column in columns.items()
+    ]
 
 
 def sums(*names: str) -> list[Column]:
     """Aggregates that add up columns and keep their names."""
-    return [F.sum(name).alias(name) for name in names]
+    return aliased({name: f"sum({name})" for name in names})
 
 
 def present(*names: str) -> Column:
     """True where none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(and_, map(F.isnotnull, names))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))
 
 
 def share(condition: Column) -> Column:
@@ -32,15 +31,9 @@ def share(condition: Column) -> Column:
     return F.avg(condition.cast("int"))
 
 
-def clipped(value: Column | str, low: float, high: float) -> Column:
-    """A value limited to a range; null stays null."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def translated(key: Column, table: Mapping[Any, Any]) -> Column:
-    """The entry of a small table for a key; null if it has none."""
-    return F.create_map(*map(F.lit, chain.from_iterable(table.items())))[key]
+def clipped(value: str, low: float, high: float) -> Column:
+    """A column or SQL expression limited to a range; null stays null."""
+    return F.expr(f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))")
 
 
 def time_slot(timestamp: str, seconds: int) -> Column:

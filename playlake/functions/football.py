@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import present, translated
+from playlake.functions.columns import present
 
 BIG_PLAY_YARDS = 20
 
@@ -67,12 +67,12 @@ def is_rush_or_pass() -> Column:
 
 def has_regular_down() -> Column:
     """The down is one that the rules allow."""
-    return F.col("down").between(1, 4)
+    return F.expr("down >= 1 AND down <= 4")
 
 
 def is_on_field() -> Column:
     """The ball lies between the goal lines."""
-    return F.col("yards_to_goal").between(1, 99)
+    return F.expr("yards_to_goal >= 1 AND yards_to_goal <= 99")
 
 
 def is_success() -> Column:
@@ -80,13 +80,14 @@ def is_success() -> Column:
 
     Never null: a play with unknown yards or an impossible down is no success.
     """
-    needed = F.col("distance").cast("bigint") * translated(F.col("down"), SUCCESS_PERCENT)
-    return F.coalesce(F.col("yards_gained").cast("bigint") * 100 >= needed, F.lit(False))
+    percents = " ".join(f"WHEN {down} THEN {percent}" for down, percent in SUCCESS_PERCENT.items())
+    needed = f"bigint(distance) * CASE down {percents} END"
+    return F.expr(f"coalesce(bigint(yards_gained) * 100 >= {needed}, false)")
 
 
 def gains_distance() -> Column:
     """The play gained all the yards needed for a first down."""
-    return F.col("yards_gained") >= F.col("distance")
+    return F.expr("yards_gained >= distance")
 
 
 def is_big_play(yards: int = BIG_PLAY_YARDS) -> Column:
@@ -110,23 +111,22 @@ def drive_points() -> Column:
 
 def seconds_left_in_period() -> Column:
     """The game clock in seconds."""
-    return F.col("clock.minutes").cast("bigint") * 60 + F.col("clock.seconds")
+    return F.expr("bigint(clock.minutes) * 60 + clock.seconds")
 
 
 def offense_is_home() -> Column:
     """The team with the ball is named exactly as the home team is."""
-    return F.col("offense") == F.col("home")
+    return F.expr("offense = home")
 
 
 def offense_lead() -> Column:
     """The points by which the offense leads before the play; negative if it trails."""
-    return F.col("offense_score").cast("bigint") - F.col("defense_score")
+    return F.expr("bigint(offense_score) - defense_score")
 
 
 def has_sided_score() -> Column:
     """Both scores are known and can be told apart by home and away."""
-    is_a_side = offense_is_home() | (F.col("offense") == F.col("away"))
-    return present("offense_score", "defense_score") & is_a_side
+    return present("offense_score", "defense_score") & F.expr("offense IN (home, away)")
 
 
 def distance_band() -> Column:

@@ -42,11 +42,16 @@ def _parse_to_the_end(text: Column, schema: str) -> Column:
     return F.from_json(envelope, schema, STRICT_JSON)
 
 
+def may_be_non_text(parsed: Column) -> Column:
+    """A parsed string may have been a boolean, object or array: Spark gives those as JSON text."""
+    return parsed.isin("true", "false") | parsed.startswith("{") | parsed.startswith("[")
+
+
 def without_non_text(text: Column, members: Iterable[str]) -> Column:
     """JSON text in which these members are null wherever they held a boolean, object or array.
 
-    Spark would read such a value into a string column as its JSON text. It is moved to a member
-    named ``_`` instead, so that the column is null as for any other ill-typed value.
+    The value moves to a member named ``_``, so that the column is null as for any other ill-typed
+    value. This costs more than parsing does, so keep it for text where ``may_be_non_text``.
     """
     colon = rf':(?=\s*+[\[{{tf])(?<="(?:{"|".join(members)})"\s{{0,8}}:)'
     return F.regexp_replace(text, colon, ':null,"_":')

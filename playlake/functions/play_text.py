@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import translated
-
 # The phrase that follows the name of the player who starts a play, and what it makes the play.
 ACTIONS = {
     "carries for": "rush",
@@ -40,7 +38,8 @@ def actor(text: Column) -> Column:
 
 def action(text: Column) -> Column:
     """One of the values of ``ACTIONS``."""
-    return translated(_extract(text, _OPENING, group=2), ACTIONS)
+    actions = F.map_from_arrays(F.lit(list(ACTIONS)), F.lit(list(ACTIONS.values())))
+    return actions[_extract(text, _OPENING, group=2)]
 
 
 def target(text: Column) -> Column:

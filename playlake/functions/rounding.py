@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 
 
 def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
-    """The rounded quotient of two whole-number columns or SQL expressions; null when dividing by 0.
-
-    The quotient is cut off one digit after the last place, and that digit decides.
-    """
-    scale = 10 ** (places + 1)
-    truncated = f"(CAST({numerator} AS DECIMAL(28, 0)) * {scale}) div nullif({denominator}, 0)"
-    return F.expr(f"round({truncated}, -1) / {scale}D")
+    """The rounded quotient of two whole-number columns; null when dividing by 0."""
+    return F.expr(_rounded_quotient(numerator, denominator, places))
 
 
 def rounded_mean(column: str, places: int) -> Column:
@@ -30,5 +25,13 @@ def rounded_mean(column: str, places: int) -> Column:
     millionths = f"rint({column} * 1e6)"
     rest = f"rint(({column} * 1e6 - {millionths}) * 1e6)"
     total = f"try_cast(sum({millionths}) AS BIGINT) * 1000000BD + try_cast(sum({rest}) AS BIGINT)"
-    exact = rounded_ratio(total, f"count({column}) * 1000000000000BD", places)
-    return F.coalesce(exact, F.round(F.try_divide(F.sum(column), F.count(column)), places))
+    exact = _rounded_quotient(total, f"count({column}) * 1000000000000BD", places)
+    inexact = f"round(try_divide(sum({column}), count({column})), {places})"
+    return F.expr(f"coalesce({exact}, {inexact})")
+
+
+def _rounded_quotient(numerator: str, denominator: str, places: int) -> str:
+    """SQL that cuts a quotient off one digit after the last place and lets that digit decide."""
+    scale = 10 ** (places + 1)
+    truncated = f"(CAST({numerator} AS DECIMAL(28, 0)) * {scale}) div nullif({denominator}, 0)"
+    return f"round({truncated}, -1) / {scale}D"

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.operators.raw_plays import convert_files
+from playlake.operators.raw_plays import convert_files, number_records
 from playlake.operators.raw_quality import grade_records, tally_grades
 from playlake.schemas import PROCESSED, WEEK_KEY
 from playlake.sources import landing, storage
-from playlake.sources.lake import Lake, store, write_table
+from playlake.sources.lake import Lake, store, temporary_table, write_table
+from playlake.sources.tables import read_plays
 
 log = logging.getLogger(__name__)
 
@@ -56,16 +57,27 @@ def store_processed(plays: DataFrame, lake: Lake) -> int:
     return write_table(plays.select(*PROCESSED), lake.processed, WEEK_KEY)["rows"]
 
 
+def store_play_table(files: DataFrame, teams: DataFrame, lake: Lake) -> DataFrame:
+    """Build the ``plays`` table from raw files, and return it as read back.
+
+    It goes into the lake's ``tables`` folder with a copy of the team list, which makes that folder
+    an input for the analyses, ratings, models and streams.
+    """
+    # The list may have been read from the very folder that is about to be replaced.
+    teams = storage.checkpoint(teams)
+    write_table(teams, f"{lake.tables}/teams.parquet")
+    written = write_table(number_records(files, teams), f"{lake.tables}/plays.parquet")
+    log.info("Stored %d records in %s", written["rows"], lake.tables)
+    return read_plays(files.sparkSession, lake.tables)
+
+
 def convert_with_quarantine(files: DataFrame, lake: Lake) -> DataFrame:
     """Convert the usable records, set the others aside, and return the account of each file.
 
     Rejected records and unparsable files go to ``quarantine/records`` with their text and reason.
     The files are parsed once, into a table that serves all three outputs.
     """
-    spark = files.sparkSession
-    work = storage.OwnFolder(spark, storage.shared_folder(spark), "graded")
-    try:
-        graded = store(grade_records(files), work.path)
+    with temporary_table(grade_records(files), "graded") as graded:
         usable = store_processed(graded.where(F.col("grade").isin("clean", "damaged")), lake)
         unusable = graded.where(F.isnotnull("reason"))
         set_aside = write_table(
@@ -74,8 +86,6 @@ def convert_with_quarantine(files: DataFrame, lake: Lake) -> DataFrame:
         )
         log.info("Converted %d records and quarantined %d", usable, set_aside["rows"])
         return store(tally_grades(graded), lake.path("quarantine/files"))
-    finally:
-        work.remove()
 
 
 def verify(spark: SparkSession, lake: Lake) -> DataFrame:

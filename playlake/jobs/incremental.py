@@ -37,7 +37,8 @@ def store_deduplicated(plays: DataFrame, lake: Lake) -> DataFrame:
     """Store the newest copy of each play by season and week, and return the rows read back."""
     path = lake.path("deduplicated")
     newest = copies.deduplicate(plays.select("record_id", *PROCESSED))
-    written = write_table(newest, path, WEEK_KEY, tallies={"copies": F.zeroifnull(F.sum("copies"))})
+    tallies = {"copies": F.zeroifnull(F.sum("copies"))}
+    written = write_table(newest, path, WEEK_KEY, sort_by=["game_id"], tallies=tallies)
     log.info(
         "Kept %d plays; removed %d further copies and %d rows lacking an id",
         written["rows"],
@@ -65,14 +66,10 @@ def merge_raw_files(files: DataFrame, lake: Lake) -> Merge:
     A stored play gives way only to a copy that landed strictly later, so merging the same files
     again changes nothing, and a merge that stopped midway is simply repeated.
     """
-    table, is_new = merged_plays(files.sparkSession, lake), F.col("is_new")
-    action = F.when(is_new, "inserted").otherwise("updated")
+    table = merged_plays(files.sparkSession, lake)
     with cached(copies.latest_landed(convert_files(files))) as incoming:
         rejected = incoming.where(~is_identified()).agg(F.sum("copies")).first()[0] or 0
-        newer = table.newer_than_stored(incoming.where(is_identified()), "landed_at")
-        with cached(newer.withColumn("merge_action", action)) as changes:
-            inserted, updated = changes.agg(F.count_if(is_new), F.count_if(~is_new)).first()
-            table.replace(changes)
+        inserted, updated = table.merge(incoming.where(is_identified()), "landed_at")
     merge = Merge(inserted, updated, rejected)
     log.info("Merged raw files into %s: %s", table.path, merge)
     return merge

@@ -42,7 +42,7 @@ def ingest(lake: Lake, grid: DataFrame, responses: DataFrame, run_no: int = 1) -
     plays = tally.pop("plays")
     if tally["success"]:
         this_run = responses.where(F.col("run_no") == run_no)
-        landing.land_files(files_to_land(outcomes, this_run), lake)
+        landing.land_files(files_to_land(outcomes, this_run, tally["success"]), lake)
     log.info("Ingest run %d: %s; %d plays landed", run_no, tally, plays)
     return IngestRun(outcomes.drop("response_id"), tally, plays)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.functions.object_keys import key_for
 from playlake.operators.raw_plays import preview_files
+from playlake.schemas import SOURCE_COLUMNS
 from playlake.sources import landing
 from playlake.sources.lake import Lake
 
@@ -17,9 +18,11 @@ log = logging.getLogger(__name__)
 def preview_pull(
     spark: SparkSession, lake: Lake, season: int, week: int, team: str
 ) -> DataFrame | None:
-    """The pull's first three plays and its number of plays; None if it has not landed."""
+    """The pull's first three plays, whole, and its number of plays; None if it has not landed."""
     path = _find(spark, lake, key_for(season, week, team))
-    return None if path is None else preview_files(landing.read_paths(spark, [path]))
+    if path is None:
+        return None
+    return preview_files(landing.read_paths(spark, [path]), list(SOURCE_COLUMNS))
 
 
 def read_pull_untyped(

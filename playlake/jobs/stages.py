@@ -14,7 +14,7 @@ from playlake.jobs.aggregate import store_stats
 from playlake.jobs.convert import convert
 from playlake.jobs.ingest import fetch_pending, ingest
 from playlake.operators.game_stats import team_game_stats
-from playlake.operators.ingest import request_grid
+from playlake.operators.ingest import SEASONS, request_grid
 from playlake.operators.reports import league_averages
 from playlake.sources.lake import Lake
 from playlake.sources.source_api import SourceApi
@@ -68,6 +68,7 @@ def run_stages(
     run_no: int = 1,
     source: SourceApi | None = None,
     skip: Collection[str] = (),
+    seasons: Collection[int] = SEASONS,
 ) -> RunSummary:
     """Load a lake for the teams in ``data_dir``, from a live source or the answers logged there.
 
@@ -77,7 +78,7 @@ def run_stages(
     """
 
     def land() -> None:
-        grid = request_grid(read_teams(spark, data_dir))
+        grid = request_grid(read_teams(spark, data_dir), seasons)
         if source is None:
             responses = read_api_responses(spark, data_dir)
         else:

@@ -1,14 +1,19 @@
-"""The data-quality report of a load."""
+"""The data-quality report of a load, and the checks that it must pass."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions import json_text, object_keys
+from playlake.frames import small_table
+from playlake.functions import football, json_text, object_keys
 from playlake.operators.quality import load_profile
+from playlake.operators.raw_quality import count_records
+from playlake.schemas import PROCESSED
 from playlake.sources.lake import Lake, store, stored_bytes
 
+CHECKS = {"check": "string", "passed": "boolean", "found": "double", "expected": "double"}
+
 
 def validate(files: DataFrame, lake: Lake) -> DataFrame:
     """Store and return the one-row report on a processed table and the files it was made from.
@@ -39,3 +44,28 @@ def validate(files: DataFrame, lake: Lake) -> DataFrame:
         F.try_divide(F.lit(raw_bytes), F.lit(table_bytes)).alias("compression_ratio"),
     )
     return store(report, lake.path("reports/validation"))
+
+
+def check_load(files: DataFrame, report: DataFrame, lake: Lake) -> DataFrame:
+    """Store and return whether a load passes each check, given the ``report`` from ``validate``.
+
+    Raw files, processed table and statistics are counted apart and must agree, which exposes a
+    stale or half-written table. Compression must reach the expected value, all else equal it.
+    """
+    spark, profile = files.sparkSession, report.first()
+    stat_rows, plays = lake.read_stats(spark).agg(F.count("*"), F.sum("plays")).first()
+    scrimmage_plays = lake.read_processed(spark).where(football.is_scrimmage()).count()
+    declared = set(PROCESSED.items())
+    stored = set(spark.read.parquet(lake.processed).dtypes) if profile.total_plays else declared
+    must_equal = {
+        "records_converted": (profile.total_plays, count_records(files)),
+        "columns_off_schema": (len({name for name, _ in stored ^ declared}), 0),
+        "team_games_stored": (stat_rows, profile.stat_rows),
+        "plays_aggregated": (plays or 0, scrimmage_plays),
+        "rejected_records": (profile.rejected_records, 0),
+        "duplicate_records": (profile.duplicate_records, 0),
+    }
+    checks = [(name, found == due, found, due) for name, (found, due) in must_equal.items()]
+    ratio = profile.compression_ratio
+    checks.append(("compression_ratio", ratio is None or ratio >= 1, ratio, 1))
+    return store(small_table(spark, checks, CHECKS), lake.path("reports/checks"))

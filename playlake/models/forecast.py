@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlake.functions.columns import aliased, clipped
 from playlake.functions.football import is_success
 from playlake.models import HELD_OUT_SEASON
-from playlake.models.linear import fit
+from playlake.models.linear import fit_linear
 from playlake.operators.games import game_results, game_sides, home_edge, home_margin
 from playlake.operators.skew import find_crowded, look_up
 from playlake.schemas import GAME_KEY, WEEK_KEY
@@ -49,11 +49,9 @@ def forecast_margins(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFra
         .groupBy(*GAME_KEY, "margin")
         .agg(*(F.sum(F.col("sign") * F.col(kind)).alias(kind) for kind in _EVIDENCE))
     )
-    features = [F.col(kind) for kind in _EVIDENCE]
-    earlier = matchups.where(F.col("season") < season).withColumns(
-        {"label": F.col("margin"), "weight": F.lit(1)}
-    )
-    predicted = fit(earlier, features, "gaussian", penalty=2000).value(features)
+    earlier = matchups.where(F.col("season") < season)
+    examples = earlier.selectExpr(*_EVIDENCE, "margin AS label", "1 AS weight")
+    predicted = fit_linear(examples, list(_EVIDENCE), penalty=2000).value()
     return matchups.where(F.col("season") == season).select(
         *GAME_KEY, "margin", F.round(predicted, 6).alias("predicted_margin")
     )
@@ -62,7 +60,7 @@ def forecast_margins(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFra
 def _strength_before(sides: DataFrame, latest_season: int) -> DataFrame:
     """Each team's strength by every kind of evidence, before each week in which it played."""
     edges = {
-        kind: F.sum(F.col("sign") * clipped(F.col(kind) * worth, -LARGEST_EDGE, LARGEST_EDGE))
+        kind: F.sum(F.col("sign") * clipped(f"{kind} * {worth}", -LARGEST_EDGE, LARGEST_EDGE))
         for kind, worth in _EVIDENCE.items()
     }
     age = F.least(latest_season - F.col("season").cast("bigint"), F.lit(100))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions import football, play_text
 from playlake.models import win_probability
-from playlake.models.linear import as_cells, fit
+from playlake.models.linear import LinearModel, as_cells, fit_logistic, logistic
 from playlake.operators.copies import latest_plays
 from playlake.operators.situations import fourth_down_choice, is_fourth_down_decision
 from playlake.operators.skew import find_crowded, look_up
@@ -61,11 +61,6 @@ def _rate_options(plays: DataFrame) -> DataFrame:
     decisions, punt_yards = _decisions(plays)
     converts, hits = _conversion_chance(decisions), _field_goal_chance(decisions)
     winning = win_probability.fit_win_model(win_probability.decided_plays(plays))
-
-    def chance_of_winning(_outcome: Column, state: Column) -> Column:
-        with_the_ball = winning.probability(win_probability.features(state))
-        return F.when(state["ball_lost"], 1 - with_the_ball).otherwise(with_the_ball)
-
     after, choice = F.col("after"), F.col("choice")
     can_kick = (F.col("yards_to_goal") <= FIELD_GOAL_RANGE) | (choice == "field_goal")
     chances = {
@@ -78,7 +73,7 @@ def _rate_options(plays: DataFrame) -> DataFrame:
     chosen = F.coalesce(*(F.when(choice == option, F.col(f"wp_{option}")) for option in OPTIONS))
     situation = ("team", "distance", "yards_to_goal", "state.lead", "state.minutes_left")
     return (
-        decisions.withColumn("after", F.transform_values(_outcomes(punt_yards), chance_of_winning))
+        decisions.withColumn("after", _chances_after(_outcomes(punt_yards), winning))
         .withColumns(chances)
         .select(*PLAY_KEY, *WEEK_KEY, *situation, *chances, choice)
         .withColumns({"advice": advice, "wp_given_up": best - chosen})
@@ -108,45 +103,49 @@ def _decisions(plays: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _conversion_chance(decisions: DataFrame) -> Column:
-    features = [F.log(F.col("distance") / 3), (F.least("distance", F.lit(30)) - 3) / 10]
     attempts = decisions.where("choice = 'go' AND converted IS NOT NULL")
     cells = as_cells(attempts, ["distance"], F.col("converted"))
-    return fit(cells, features, "binomial").probability(features)
+    return fit_logistic(cells, ["ln(distance / 3)", "(least(distance, 30) - 3) / 10"]).probability()
 
 
 def _field_goal_chance(decisions: DataFrame) -> Column:
-    features = [(F.col("yards_to_goal") - 20) / 10]
     kicks = decisions.where("choice = 'field_goal' AND scoring IS NOT NULL")
     cells = as_cells(kicks, ["yards_to_goal"], F.col("scoring"))
-    return fit(cells, features, "binomial").probability(features)
-
-
-def _outcomes(punt_yards: int) -> Column:
-    """A map from each way in which a fourth down can end to the state of the game after it."""
-    to_goal, kickoff = F.col("yards_to_goal"), F.lit(AFTER_KICKOFF)
-    touchdown = _next_series(kickoff, ball_lost=True, points=football.TOUCHDOWN_POINTS)
-    new_series = _next_series(to_goal - F.col("distance"), ball_lost=False)
-    after_punt = F.when(to_goal > punt_yards, 100 - to_goal + punt_yards).otherwise(AFTER_TOUCHBACK)
-    outcomes = {
-        "first_down": F.when(F.col("distance") >= to_goal, touchdown).otherwise(new_series),
-        "stopped": _next_series(100 - to_goal, ball_lost=True),
-        "punted": _next_series(after_punt, ball_lost=True),
-        "kicked": _next_series(kickoff, ball_lost=True, points=football.FIELD_GOAL_POINTS),
-        "missed": _next_series(F.least(100 - to_goal, F.lit(AFTER_TOUCHBACK)), ball_lost=True),
+    return fit_logistic(cells, ["(yards_to_goal - 20) / 10"]).probability()
+
+
+def _outcomes(punt_yards: int) -> dict[str, str]:
+    """Each way in which a fourth down can end, with SQL for the state of the game after it."""
+    touchdown = _next_series(AFTER_KICKOFF, ball_lost=True, points=football.TOUCHDOWN_POINTS)
+    new_series = _next_series("yards_to_goal - distance", ball_lost=False)
+    on_the_spot = "100 - yards_to_goal"
+    punted = f"if(yards_to_goal > {punt_yards}, {on_the_spot} + {punt_yards}, {AFTER_TOUCHBACK})"
+    return {
+        "first_down": f"if(distance >= yards_to_goal, {touchdown}, {new_series})",
+        "stopped": _next_series(on_the_spot, ball_lost=True),
+        "punted": _next_series(punted, ball_lost=True),
+        "kicked": _next_series(AFTER_KICKOFF, ball_lost=True, points=football.FIELD_GOAL_POINTS),
+        "missed": _next_series(f"least({on_the_spot}, {AFTER_TOUCHBACK})", ball_lost=True),
     }
-    return F.map_from_arrays(F.lit(list(outcomes)), F.array(*outcomes.values()))
-
-
-def _next_series(yards_to_goal: Column, ball_lost: bool, points: int = 0) -> Column:
-    """A first down, as seen by the team that then has the ball."""
-    state, side = F.col("state"), -1 if ball_lost else 1
-    return F.struct(
-        (side * (state["lead"] + points)).alias("lead"),
-        state["minutes_left"].alias("minutes_left"),
-        F.lit(1).alias("down"),
-        F.least(F.lit(10), yards_to_goal).alias("distance"),
-        yards_to_goal.alias("yards_to_goal"),
-        (side * state["timeout_edge"]).alias("timeout_edge"),
-        (state["at_home"] != ball_lost).alias("at_home"),
-        F.lit(ball_lost).alias("ball_lost"),
-    )
+
+
+def _next_series(yards_to_goal: str | int, ball_lost: bool, points: int = 0) -> str:
+    """A first down as seen by the team that then has the ball; ``side`` is -1 for the other one."""
+    side = -1 if ball_lost else 1
+    return f"""struct(
+        {side} * (state.lead + {points}) AS lead,
+        state.minutes_left AS minutes_left,
+        1 AS down,
+        least(10, {yards_to_goal}) AS distance,
+        {yards_to_goal} AS yards_to_goal,
+        {side} * state.timeout_edge AS timeout_edge,
+        state.at_home <> {ball_lost} AS at_home,
+        {side} AS side)"""
+
+
+def _chances_after(outcomes: dict[str, str], winning: LinearModel) -> Column:
+    """A map from each outcome to the deciding team's chance of winning after it."""
+    states = ", ".join(f"'{outcome}', {state}" for outcome, state in outcomes.items())
+    score = f"(outcome, state) -> state.side * ({winning.formula})"
+    log_odds = F.expr(f"transform_values(map({states}), {score})")
+    return F.transform_values(log_odds, lambda _outcome, value: logistic(value))

@@ -1,11 +1,16 @@
-"""Linear and logistic regression on features given as columns, and scoring as a column again."""
+"""Linear and logistic regression on features that are written as SQL expressions.
+
+MLlib finds the weights. The fitted model is a SQL expression again, so scoring needs neither
+vectors nor a UDF, and a model can be read and logged.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Any
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -14,7 +19,7 @@ from pyspark.sql import functions as F
 from playlake.sources import storage
 
 # Keeps probabilities strictly between 0 and 1.
-_MAX_LOG_ODDS = 20
+_MAX_LOG_ODDS = 20.0
 
 # Beyond these places, weights only reflect the order in which a cluster added things up.
 WEIGHT_PLACES = 7
@@ -22,19 +27,24 @@ WEIGHT_PLACES = 7
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Fitted weights. They score inside generated code, also for states that never occurred."""
+    """An intercept and a weight for each feature. A null feature counts as 0."""
 
     intercept: float
-    weights: tuple[float, ...]
+    weights: Mapping[str, float]
+
+    @property
+    def formula(self) -> str:
+        """The weighted sum of the features, as SQL."""
+        terms = (f"{weight}D * {_or_zero(feature)}" for feature, weight in self.weights.items())
+        return " + ".join((f"{self.intercept}D", *terms))
 
-    def value(self, features: Sequence[Column]) -> Column:
-        """The weighted sum of the features; a null feature counts as 0."""
-        terms = zip(self.weights, map(_or_zero, features), strict=True)
-        return sum((weight * feature for weight, feature in terms), F.lit(self.intercept))
+    def value(self) -> Column:
+        """The weighted sum of the features."""
+        return F.expr(self.formula)
 
-    def probability(self, features: Sequence[Column]) -> Column:
+    def probability(self) -> Column:
         """The probability that has ``value`` as its log odds."""
-        return logistic(self.value(features))
+        return logistic(self.value())
 
 
 def logistic(log_odds: Column) -> Column:
@@ -50,38 +60,54 @@ def as_cells(examples: DataFrame, inputs: Sequence[str], label: Column) -> DataF
     )
 
 
-def fit(
-    cells: DataFrame,
-    features: Sequence[Column],
-    family: Literal["gaussian", "binomial"],
-    penalty: float = 1.0,
-) -> LinearModel:
-    """Fit the ``label`` of rows that each have a ``weight``.
+def fit_linear(cells: DataFrame, features: Sequence[str], penalty: float = 1.0) -> LinearModel:
+    """Least squares on the ``label`` of rows that each have a ``weight``.
 
-    A null feature counts as 0, so features should be centred on a typical value. The ridge
-    ``penalty`` does not grow with the data: it tames a fit on few rows and fades on many.
+    Since null counts as 0, features should be centred on a typical value. The ridge ``penalty``
+    does not grow with the data: it tames a fit on few rows and fades on many.
     """
-    training, found = storage.checkpoint_with_totals(
-        cells.select(
-            F.col("label").cast("double"),
-            F.col("weight").cast("double"),
-            F.array(*map(_or_zero, features)).alias("features"),
-        ),
+    training, found = _training_set(cells, features)
+    if found["lowest"] == found["highest"]:
+        return LinearModel(found["lowest"] or 0.0, {})
+    regression = GeneralizedLinearRegression(regParam=penalty / found["weight"])
+    return _fit(regression, training, features)
+
+
+def fit_logistic(cells: DataFrame, features: Sequence[str], penalty: float = 1.0) -> LinearModel:
+    """Like ``fit_linear``, for the log odds of a ``label`` that is a share between 0 and 1."""
+    outcomes = cells.selectExpr(
+        "* EXCEPT (label, weight)",
+        "stack(2, 1, weight * label, 0, weight * (1 - label)) AS (label, weight)",
+    )
+    training, found = _training_set(outcomes.where("weight > 0"), features)
+    if found["lowest"] == found["highest"]:
+        return LinearModel({0: -_MAX_LOG_ODDS, 1: _MAX_LOG_ODDS, None: 0.0}[found["lowest"]], {})
+    regression = LogisticRegression(regParam=penalty / found["weight"], standardization=False)
+    return _fit(regression, training, features)
+
+
+def _training_set(cells: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[str, Any]]:
+    """The rows to pass over repeatedly, with their total weight and the range of their labels."""
+    values = ", ".join(map(_or_zero, features))
+    return storage.checkpoint_with_totals(
+        cells.selectExpr("double(label)", "double(weight)", f"array({values}) AS features"),
         weight=F.sum("weight"),
         lowest=F.min("label"),
         highest=F.max("label"),
     )
-    no_weights = (0.0,) * len(features)
-    if not found["weight"]:
-        return LinearModel(0.0, no_weights)
-    if family == "gaussian" and found["lowest"] == found["highest"]:
-        return LinearModel(found["lowest"], no_weights)
-    model = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=penalty / found["weight"], tol=1e-5
-    ).fit(training.withColumn("features", array_to_vector(F.col("features"))))
-    weights = model.coefficients.toArray().round(WEIGHT_PLACES)
-    return LinearModel(round(model.intercept, WEIGHT_PLACES), tuple(weights.tolist()))
-
-
-def _or_zero(feature: Column) -> Column:
-    return F.zeroifnull(feature.cast("double"))
+
+
+def _fit(
+    regression: GeneralizedLinearRegression | LogisticRegression,
+    training: DataFrame,
+    features: Sequence[str],
+) -> LinearModel:
+    vectors = training.withColumn("features", array_to_vector(F.col("features")))
+    model = regression.setWeightCol("weight").fit(vectors)
+    weights = model.coefficients.toArray().round(WEIGHT_PLACES).tolist()
+    intercept = round(model.intercept, WEIGHT_PLACES)
+    return LinearModel(intercept, dict(zip(features, weights, strict=True)))
+
+
+def _or_zero(feature: str) -> str:
+    return f"coalesce(double({feature}), 0)"

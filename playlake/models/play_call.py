@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import football
 from playlake.models import HELD_OUT_SEASON
-from playlake.models.linear import WEIGHT_PLACES, as_cells, fit, logistic
+from playlake.models.linear import WEIGHT_PLACES, as_cells, fit_logistic, logistic
 from playlake.models.win_probability import game_state
 from playlake.operators.copies import latest_plays
 from playlake.operators.skew import find_crowded, look_up
 from playlake.schemas import PLAY_KEY
-from playlake.sources import storage
+from playlake.sources.lake import work_table
 
 # A team's tendency is pulled towards the league's as if by some forty ordinary plays.
 TENDENCY_PENALTY = 10
 
 _SITUATION = ("down", "distance", "yards_to_goal", "lead", "minutes_left")
 
+_LATENESS = "exp(-minutes_left / 10)"
+_FEATURES = (
+    *(f"down = {down}" for down in (2, 3, 4)),
+    *(f"if(down = {down}, ln(distance / 10), 0)" for down in (1, 2, 3, 4)),
+    "(distance - 10) / 10",
+    "distance <= 2",
+    "down >= 3 AND distance >= 5",
+    "tanh(lead / 14)",
+    f"tanh(lead / 7) * {_LATENESS}",
+    _LATENESS,
+    "minutes_left % 30 < 2",
+    "(yards_to_goal - 50) / 50",
+)
+
 
 def pass_probabilities(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFrame:
     """For each rush or pass of a season: the chance of a pass, as learned from the seasons before.
@@ -26,49 +40,31 @@ def pass_probabilities(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataF
     A logistic regression gives the league's odds in the situation. The offense then shifts them
     by how much more it passed than those odds said; a team never seen before does not.
     """
-    state, features = game_state(), _features()
+    state = game_state()
     is_call = football.has_regular_down() & F.isnotnull("distance") & football.is_rush_or_pass()
-    calls = storage.checkpoint(
-        latest_plays(
-            plays,
-            "season",
-            "offense",
-            (~football.has_type("Rush")).alias("is_pass"),
-            *(state[name].alias(name) for name in _SITUATION),
-            where=is_call,
-        )
+    calls = latest_plays(
+        plays,
+        "season",
+        "offense",
+        (~football.has_type("Rush")).alias("is_pass"),
+        *(state[name].alias(name) for name in _SITUATION),
+        where=is_call,
     )
+    calls = work_table(calls, "calls")
     earlier = calls.where(F.col("season") < season)
-    league = fit(as_cells(earlier, _SITUATION, F.col("is_pass")), features, "binomial")
+    league = fit_logistic(as_cells(earlier, _SITUATION, F.col("is_pass")), _FEATURES)
 
     # One Newton step on the team's own log odds, starting from the league's.
     chance = F.col("chance")
     extra_passes = F.sum(F.col("is_pass").cast("int") - chance)
     tendency = extra_passes / (F.sum(chance * (1 - chance)) + TENDENCY_PENALTY)
     tendencies = (
-        earlier.withColumn("chance", league.probability(features))
+        earlier.withColumn("chance", league.probability())
         .groupBy("offense")
         .agg(F.round(tendency, WEIGHT_PLACES).alias("tendency"))
     )
 
     current = calls.where(F.col("season") == season)
     current = look_up(current, tendencies, ["offense"], find_crowded(current, ["offense"]), "left")
-    log_odds = league.value(features) + F.zeroifnull("tendency")
+    log_odds = league.value() + F.zeroifnull("tendency")
     return current.select(*PLAY_KEY, "is_pass", logistic(log_odds).alias("pass_probability"))
-
-
-def _features() -> list[Column]:
-    down, distance, lead = F.col("down"), F.col("distance"), F.col("lead")
-    lateness = F.exp(-F.col("minutes_left") / 10)
-    return [
-        *(down == number for number in (2, 3, 4)),
-        *(F.when(down == number, F.log(distance / 10)) for number in (1, 2, 3, 4)),
-        (distance - 10) / 10,
-        distance <= 2,
-        (down >= 3) & (distance >= 5),
-        F.tanh(lead / 14),
-        F.tanh(lead / 7) * lateness,
-        lateness,
-        F.col("minutes_left") % 30 < 2,
-        (F.col("yards_to_goal") - 50) / 50,
-    ]

@@ -12,6 +12,7 @@ from playlake.models import HELD_OUT_SEASON
 from playlake.operators.copies import latest_plays
 from playlake.schemas import PLAY_KEY
 from playlake.sources import storage
+from playlake.sources.lake import work_table
 
 WORD_BUCKETS = 2**14
 SMOOTHING = 1e-4
@@ -25,11 +26,8 @@ def predict_types(plays: DataFrame, learn_before: int = HELD_OUT_SEASON) -> Data
     Naive Bayes learns from the earlier seasons' plays that have a standard type. Plays with the
     same words are counted first and enter as one weighted row.
     """
-    described = storage.checkpoint(
-        latest_plays(
-            plays, "season", "play_type", _words().alias("words"), where=F.isnotnull("play_text")
-        )
-    )
+    columns = ("season", "play_type", _words().alias("words"))
+    described = work_table(latest_plays(plays, *columns, where=F.isnotnull("play_text")), "words")
     is_standard = F.isnotnull("play_type") & has_type(*STANDARD_TYPES)
     is_known = (F.col("season") < learn_before) & is_standard
     wordings, found = storage.checkpoint_with_totals(

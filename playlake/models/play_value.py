@@ -2,35 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import football
 from playlake.functions.columns import aliased, clipped
 from playlake.functions.football import FIELD_GOAL_POINTS, TOUCHDOWN_POINTS
 from playlake.models import HELD_OUT_SEASON
-from playlake.models.linear import as_cells, fit
+from playlake.models.linear import as_cells, fit_linear, fit_logistic
 from playlake.operators.copies import latest_plays, play_sequences
 from playlake.schemas import PLAY_KEY
-from playlake.sources import storage
+from playlake.sources.lake import work_table
 
 _SITUATION = ("down", "distance", "yards_to_goal")
 
+# From -1 at the goal that the offense attacks to 1 at its own.
+_FIELD = "(yards_to_goal - 50) / 50"
+
+_TO_GO = "ln(greatest(1, least(distance, 30)) / 10)"
+_SITUATION_FEATURES = (
+    *(f"pow({_FIELD}, {power})" for power in (1, 2, 3)),
+    "ln(yards_to_goal / 50)",
+    _TO_GO,
+    *(f"if(down = {down}, {term}, 0)" for down in (2, 3, 4) for term in ("1", _FIELD, _TO_GO)),
+)
+
 
 def expected_points(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFrame:
     """For each play of a season: the points its drive got, and those to expect from its situation.
 
     The model is a logistic curve from 0 to a touchdown, fitted to the seasons before.
     """
-    field, to_go = _field_position(), F.log(clipped("distance", 1, 30) / 10)
-    features = [field, field**2, field**3, F.log(F.col("yards_to_goal") / 50), to_go]
-    for down in (2, 3, 4):
-        features += [F.when(F.col("down") == down, term) for term in (1, field, to_go)]
-
-    examples = storage.checkpoint(_with_drive_points(plays))
+    examples = work_table(_with_drive_points(plays), "drive-points")
     earlier = examples.where(F.col("season") < season)
     cells = as_cells(earlier, _SITUATION, F.col("drive_points") / TOUCHDOWN_POINTS)
-    points = TOUCHDOWN_POINTS * fit(cells, features, "binomial").probability(features)
+    points = TOUCHDOWN_POINTS * fit_logistic(cells, _SITUATION_FEATURES).probability()
     return examples.where(F.col("season") == season).select(
         *PLAY_KEY, *_SITUATION, "drive_points", points.alias("expected_points")
     )
@@ -84,21 +90,14 @@ def impute_ppa(plays: DataFrame, learn_before: int = HELD_OUT_SEASON) -> DataFra
         "gain": clipped("yards_gained", -100, 100),
         "ending": F.coalesce(*(F.when(holds, ending) for ending, holds in endings.items())),
     }
-    down = F.col("down")
-    terms = [1, _field_position(), F.col("gain") / 10, F.col("distance") / 10, down - 2, down == 1]
-    features = [F.when(F.col("ending") == ending, term) for ending in endings for term in terms]
+    terms = ("1", _FIELD, "gain / 10", "distance / 10", "down - 2", "int(down = 1)")
+    features = [f"if(ending = '{ending}', {term}, 0)" for ending in endings for term in terms]
 
     is_offensive = football.is_scrimmage() & football.has_type(*football.OFFENSIVE_TYPES)
-    examples = storage.checkpoint(
-        latest_plays(plays, "season", "ppa", *aliased(inputs), where=is_offensive)
-    )
+    examples = latest_plays(plays, "season", "ppa", *aliased(inputs), where=is_offensive)
+    examples = work_table(examples, "play-facts")
     known = examples.where((F.col("season") < learn_before) & F.isnotnull("ppa"))
-    model = fit(as_cells(known, list(inputs), clipped("ppa", -100, 100)), features, "gaussian")
-    predicted = examples.withColumn("predicted_ppa", model.value(features))
+    model = fit_linear(as_cells(known, list(inputs), clipped("ppa", -100, 100)), features)
+    predicted = examples.withColumn("predicted_ppa", model.value())
     filled = F.coalesce("ppa", "predicted_ppa")
     return predicted.select(*PLAY_KEY, "season", "ppa", "predicted_ppa", filled.alias("filled_ppa"))
-
-
-def _field_position() -> Column:
-    """From -1 at the goal that the offense attacks to 1 at its own."""
-    return (F.col("yards_to_goal") - 50) / 50

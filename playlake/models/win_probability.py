@@ -6,14 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import football
-from playlake.functions.columns import clipped
+from playlake.functions.columns import clipped, present
 from playlake.models import HELD_OUT_SEASON
-from playlake.models.linear import LinearModel, as_cells, fit
-from playlake.operators.copies import crowded_games, latest_plays
+from playlake.models.linear import LinearModel, as_cells, fit_logistic, logistic
+from playlake.operators.copies import crowded_games, latest_plays, play_sequences
 from playlake.operators.games import game_results, home_margin
 from playlake.operators.skew import look_up
 from playlake.schemas import GAME_KEY, PLAY_KEY
-from playlake.sources import storage
+from playlake.sources.lake import work_table
+
+# The points still to be scored spread like a random walk, so any advantage counts in proportion
+# to one over the root of the time left.
+_URGENCY = "sqrt(60 / (state.minutes_left + 1))"
+_TOUCHDOWNS_AHEAD = f"state.lead / {football.TOUCHDOWN_POINTS}"
+_ADVANTAGES = {
+    "score": _TOUCHDOWNS_AHEAD,
+    "possession": "1",
+    "field position": "(50 - state.yards_to_goal) / 50",
+    "down": "(state.down - 1) / 3",
+    "distance": "(state.distance - 10) / 10",
+    "timeouts": "state.timeout_edge / 3",
+}
+_FEATURES = (
+    *(f"{advantage} * {_URGENCY}" for advantage in _ADVANTAGES.values()),
+    _TOUCHDOWNS_AHEAD,
+    f"(2 * int(state.at_home) - 1) / {_URGENCY}",
+)
 
 
 def game_state() -> Column:
@@ -24,7 +42,7 @@ def game_state() -> Column:
     minutes_left = F.when(period > 4, 2).when(period >= 1, 15 * (4 - period) + in_period)
     timeout_edge = clipped("offense_timeouts", 0, 3) - clipped("defense_timeouts", 0, 3)
     return F.struct(
-        clipped(football.offense_lead(), -50, 50).cast("int").alias("lead"),
+        clipped("bigint(offense_score) - defense_score", -50, 50).cast("int").alias("lead"),
         minutes_left.otherwise(30).alias("minutes_left"),
         clipped("down", 1, 4).alias("down"),
         clipped("distance", 1, 20).alias("distance"),
@@ -34,26 +52,6 @@ def game_state() -> Column:
     )
 
 
-def features(state: Column) -> list[Column]:
-    """The features of a ``game_state``.
-
-    The points still to be scored spread like a random walk, so any advantage counts in proportion
-    to one over the root of the time left.
-    """
-    urgency = F.sqrt(60 / (state["minutes_left"] + 1))
-    touchdowns_ahead = state["lead"] / football.TOUCHDOWN_POINTS
-    advantages = [
-        touchdowns_ahead,
-        F.lit(1),
-        (50 - state["yards_to_goal"]) / 50,
-        (state["down"] - 1) / 3,
-        (state["distance"] - 10) / 10,
-        state["timeout_edge"] / 3,
-    ]
-    home_field = (2 * state["at_home"].cast("int") - 1) / urgency
-    return [*(advantage * urgency for advantage in advantages), touchdowns_ahead, home_field]
-
-
 def decided_plays(plays: DataFrame) -> DataFrame:
     """The scrimmage plays of games that had a winner, with their ``state`` and ``offense_won``."""
     states = latest_plays(
@@ -63,7 +61,7 @@ def decided_plays(plays: DataFrame) -> DataFrame:
         "home",
         "away",
         game_state().alias("state"),
-        where=football.is_scrimmage() & football.has_sided_score(),
+        where=_is_rated(),
     )
     winners = (
         game_results(plays)
@@ -77,20 +75,58 @@ def decided_plays(plays: DataFrame) -> DataFrame:
 
 
 def fit_win_model(decided: DataFrame) -> LinearModel:
-    """Logistic regression on ``decided_plays``.
+    """Logistic regression on ``decided_plays``. The model scores a column named ``state``.
 
     A game's plays all share one outcome and so tell less than their number suggests; hence the
     strong penalty.
     """
     cells = as_cells(decided, ["state"], F.col("offense_won"))
-    return fit(cells, features(F.col("state")), "binomial", penalty=100)
+    return fit_logistic(cells, _FEATURES, penalty=100)
 
 
 def win_probabilities(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFrame:
     """For each play of a season: whether the offense won, and its chance as learned before."""
-    decided = storage.checkpoint(decided_plays(plays))
+    decided = work_table(decided_plays(plays), "decided")
     model = fit_win_model(decided.where(F.col("season") < season))
-    chance = model.probability(features(F.col("state")))
     return decided.where(F.col("season") == season).select(
-        *PLAY_KEY, "offense_won", chance.alias("win_probability")
+        *PLAY_KEY, "offense_won", model.probability().alias("win_probability")
+    )
+
+
+def game_excitement(plays: DataFrame, model: LinearModel | None = None) -> DataFrame:
+    """Per game: how far the home side's chance of winning moved in all, and on which play most.
+
+    A play's swing is the change from the state before it to that before the next. The ``model``
+    defaults to one fitted to all these plays.
+    """
+    model = model or fit_win_model(decided_plays(plays))
+    home_chance = logistic(F.expr("if(state.at_home, 1, -1)") * model.value())
+    swing, is_last = F.abs(F.col("next_chance") - F.col("chance")), F.isnull("next_chance")
+    return (
+        play_sequences(
+            plays,
+            "drive_number",
+            "play_number",
+            game_state().alias("state"),
+            where=present("drive_number", "play_number") & _is_rated(),
+            within=[],
+            order=["drive_number", "play_number"],
+        )
+        .neighbours(home_chance, next_chance=1)
+        .rows()
+        .withColumn("chance", home_chance)
+        .groupBy("game_id")
+        .agg(
+            F.count("*").alias("plays"),
+            F.zeroifnull(F.sum(swing)).alias("excitement"),
+            F.min("chance").alias("lowest_home_chance"),
+            F.max("chance").alias("highest_home_chance"),
+            F.max(swing).alias("largest_swing"),
+            F.max(F.when(~is_last, F.struct(swing, "play_id")))["play_id"].alias("key_play_id"),
+        )
     )
+
+
+def _is_rated() -> Column:
+    """The play has the down, distance and score that the model needs."""
+    return football.is_scrimmage() & football.has_sided_score()

@@ -29,7 +29,7 @@ def play_slots(plays: DataFrame) -> DataFrame:
 
 
 def windows_over(slots: DataFrame) -> DataFrame:
-    """Each row once per window that covers its ``slot``. A window is named by its ``first_slot``."""
+    """Each row once per window that covers its ``slot``, with that window's ``first_slot``."""
     slot = F.col("slot")
     return slots.withColumn("first_slot", F.explode(F.sequence(slot - SLOTS_PER_WINDOW + 1, slot)))
 

@@ -20,13 +20,17 @@ from playlake.schemas import PLAY_KEY, PROCESSED, SOURCE_COLUMNS
 
 def crowded_games(plays: DataFrame) -> Crowded | None:
     """The game ids with too many rows for one task, if there are any."""
-    return find_crowded(plays.where(F.isnotnull("game_id")), ["game_id"])
+    return find_crowded(plays.where("game_id IS NOT NULL"), ["game_id"])
 
 
-def content_hash(seed: int = 0) -> Column:
-    """64 bits over a copy's source fields. The hash skips nulls, so their places are hashed too."""
-    fields = [*SOURCE_COLUMNS, "clock.minutes", "clock.seconds"]
-    return F.xxhash64(F.lit(seed), *fields, *map(F.isnull, fields))
+def content_hash() -> Column:
+    """64 bits that stand for a copy's source fields, which spares shuffling the fields themselves.
+
+    Only copies of one play are ever compared, so a revision goes unnoticed once in 2 ** 64. The
+    hash skips nulls, so their places are hashed too.
+    """
+    nulls = (f"{field} IS NULL" for field in (*SOURCE_COLUMNS, "clock.minutes", "clock.seconds"))
+    return F.expr(f"xxhash64({', '.join((*SOURCE_COLUMNS, *nulls))})")
 
 
 def latest_plays(plays: DataFrame, *columns: Column | str, where: Column) -> DataFrame:
@@ -64,8 +68,8 @@ def _latest(
     return (
         colocate(copies, ["game_id"], crowded)
         .groupBy(*PLAY_KEY)
-        .agg(F.max_by("copy", "newness").alias("copy"))
-        .where(F.isnotnull("copy"))
+        .agg(F.expr("max_by(copy, newness) AS copy"))
+        .where("copy IS NOT NULL")
         .select(*PLAY_KEY, "copy.*")
     )
 
@@ -74,7 +78,7 @@ def deduplicate(plays: DataFrame) -> DataFrame:
     """The newest copy of each play with all its columns, and the number of its ``copies``."""
     rest = F.struct(*(column for column in plays.columns if column not in PLAY_KEY))
     return (
-        plays.where(is_identified())
+        colocate(plays.where(is_identified()), ["game_id"], crowded_games(plays))
         .groupBy(*PLAY_KEY)
         .agg(F.max_by(rest, "record_id").alias("copy"), F.count("*").alias("copies"))
         .select(*PLAY_KEY, "copy.*", "copies")

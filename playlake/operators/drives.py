@@ -88,6 +88,37 @@ def red_zone_efficiency(plays: DataFrame) -> DataFrame:
     )
 
 
+def points_off_turnovers(plays: DataFrame) -> DataFrame:
+    """Per team and season: the drives that it won by a takeaway, and what it scored on them.
+
+    A turnover is filed under the defense's drive with the next number and a score under the
+    offense's own drive, so the two meet in an aggregation and no drives are joined.
+    """
+    drive, points = F.col("drive_number").cast("bigint"), football.drive_points()
+    is_takeaway = football.is_turnover()
+    drives = (
+        latest_plays(
+            plays,
+            "season",
+            F.when(is_takeaway, F.col("defense")).otherwise(F.col("offense")).alias("team"),
+            F.when(is_takeaway, drive + 1).otherwise(drive).alias("drive"),
+            is_takeaway.alias("is_takeaway"),
+            points.alias("points"),
+            where=present("drive_number", "offense", "defense") & (is_takeaway | (points > 0)),
+        )
+        .groupBy("game_id", "drive", "team", "season")
+        .agg(F.bool_or("is_takeaway").alias("is_takeaway"), F.max("points").alias("points"))
+        .where("is_takeaway")
+    )
+    return drives.groupBy("team", "season").agg(
+        F.count("*").alias("takeaways"),
+        F.count_if(F.col("points") == football.TOUCHDOWN_POINTS).alias("touchdowns"),
+        F.count_if(F.col("points") == football.FIELD_GOAL_POINTS).alias("field_goals"),
+        F.sum("points").alias("points"),
+        F.avg("points").alias("points_per_takeaway"),
+    )
+
+
 def offensive_tempo(plays: DataFrame) -> DataFrame:
     """Per offense and season: the game-clock seconds between consecutive plays of its drives."""
     drives = play_sequences(

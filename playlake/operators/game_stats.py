@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import football
+from playlake.functions.columns import aliased
 from playlake.functions.rounding import rounded_mean, rounded_ratio
 from playlake.operators.copies import latest_plays
 from playlake.schemas import TEAM_GAME_KEY, TEAM_GAME_STATS
@@ -46,11 +47,7 @@ def tag_scrimmage_plays(
     kept = football.is_scrimmage()
     if exclude_types:
         kept &= F.isnull("play_type") | ~football.has_type(*exclude_types)
-    sides = (
-        F.col("offense").alias("team"),
-        F.col("defense").alias("opponent"),
-        football.offense_is_home().alias("is_home"),
-    )
+    sides = aliased({"team": "offense", "opponent": "defense", "is_home": "offense = home"})
     facts = ("season", "week", *sides, "yards_gained", "ppa", "scoring", "down", "distance")
     if deduplicate:
         rows = latest_plays(plays, *facts, where=kept).drop("play_id")
@@ -73,15 +70,15 @@ def summarize_team_games(tagged: DataFrame) -> DataFrame:
     A count is null if its tag is null on every play. Plays with unknown yards stay in the
     denominators. Rates are fractions with three places; the mean ppa has four.
     """
-    counts = [F.sum(F.col(tag).cast("int")).alias(name) for name, tag in _COUNTS.items()]
+    totals = {
+        "plays": "count(*)",
+        "total_yards": "sum(yards_gained)",
+        **{name: f"sum(int({tag}))" for name, tag in _COUNTS.items()},
+        "avg_ppa": rounded_mean("ppa", 4),
+    }
     return (
         tagged.groupBy(*TEAM_GAME_KEY)
-        .agg(
-            F.count("*").alias("plays"),
-            F.sum("yards_gained").alias("total_yards"),
-            *counts,
-            rounded_mean("ppa", 4).alias("avg_ppa"),
-        )
+        .agg(*aliased(totals))
         .withColumns({name: rounded_ratio(*parts, places=3) for name, parts in _RATES.items()})
         .select(*TEAM_GAME_STATS)
     )

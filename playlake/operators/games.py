@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,34 +12,62 @@ from playlake.functions.columns import aliased, present
 from playlake.operators.copies import latest_plays, play_sequences
 from playlake.schemas import GAME_KEY
 
+QUARTERS = (1, 2, 3, 4)
+
 
-def game_results(plays: DataFrame, **measures: Column) -> DataFrame:
+def game_results(plays: DataFrame, **measures: Column | str) -> DataFrame:
     """One row per game with its final score, its winner (null for a tie) and further aggregates.
 
     A side's points are the greatest score that any row gives it, so copies and scores that drop
     to 0 do no harm. A game is left out if a side has no score at all.
     """
-
-    def points(side: str) -> Column:
-        as_offense = F.when(F.col("offense") == F.col(side), F.col("offense_score"))
-        as_defense = F.when(F.col("defense") == F.col(side), F.col("defense_score"))
-        return F.max(F.greatest(as_offense, as_defense))
-
-    home, away = points("home"), points("away")
+    home, away = _greatest_score("home"), _greatest_score("away")
+    result = {
+        "home_points": home,
+        "away_points": away,
+        "winner": f"CASE WHEN {home} > {away} THEN home WHEN {home} < {away} THEN away END",
+        "overtime": "count_if(period > 4) > 0",
+    }
     return (
-        plays.where(present(*GAME_KEY) & (F.col("home") != F.col("away")))
+        plays.where(present(*GAME_KEY))
+        .where("home <> away")
         .groupBy(*GAME_KEY)
-        .agg(
-            home.alias("home_points"),
-            away.alias("away_points"),
-            F.when(home > away, F.col("home")).when(home < away, F.col("away")).alias("winner"),
-            (F.count_if(F.col("period") > 4) > 0).alias("overtime"),
-            *aliased(measures),
-        )
+        .agg(*aliased({**result, **measures}))
         .where(present("home_points", "away_points"))
     )
 
 
+def _greatest_score(side: str) -> str:
+    """SQL aggregate over a game's rows: the greatest score of the ``home`` or ``away`` side."""
+    as_offense = f"if(offense = {side}, offense_score, NULL)"
+    as_defense = f"if(defense = {side}, defense_score, NULL)"
+    return f"max(greatest({as_offense}, {as_defense}))"
+
+
+def line_scores(plays: DataFrame) -> DataFrame:
+    """Each side's points in each quarter and in overtime, which add up to its final ``points``.
+
+    A side's score after a quarter is its greatest on the rows up to that quarter.
+    """
+    reached = {
+        f"{side}_after_{quarter}": f"{_greatest_score(side)} FILTER (WHERE period <= {quarter})"
+        for side in ("home", "away")
+        for quarter in QUARTERS
+    }
+
+    def line(side: str, other: str) -> Column:
+        final = f"bigint({side}_points)"
+        *earlier, regulation = (f"coalesce({side}_after_{quarter}, 0L)" for quarter in QUARTERS)
+        scores = ("0", *earlier, f"if(overtime, {regulation}, {final})", final)
+        periods = (*(f"quarter_{quarter}" for quarter in QUARTERS), "overtime_points")
+        scored = (f"{after} - {before}" for before, after in pairwise(scores))
+        who = {"team": side, "opponent": other, "is_home": F.lit(side == "home")}
+        return F.struct(*aliased(who | dict(zip(periods, scored, strict=True)) | {"points": final}))
+
+    lines = F.array(line("home", "away"), line("away", "home"))
+    return game_results(plays, **reached).select("game_id", "season", "week", F.inline(lines))
+
+
 def game_sides(games: DataFrame) -> DataFrame:
     """Each of the ``game_results`` twice, as seen by either ``team``.
 
@@ -46,15 +76,15 @@ def game_sides(games: DataFrame) -> DataFrame:
     """
 
     def seen_by(side: str, other: str) -> Column:
-        points_for, points_against = F.col(f"{side}_points"), F.col(f"{other}_points")
-        return F.struct(
-            F.col(side).alias("team"),
-            F.col(other).alias("opponent"),
-            points_for.alias("points_for"),
-            points_against.alias("points_against"),
-            (points_for > points_against).alias("won"),
-            (points_for < points_against).alias("lost"),
-        )
+        view = {
+            "team": side,
+            "opponent": other,
+            "points_for": f"{side}_points",
+            "points_against": f"{other}_points",
+            "won": f"{side}_points > {other}_points",
+            "lost": f"{side}_points < {other}_points",
+        }
+        return F.struct(*aliased(view))
 
     return games.select("*", F.inline(F.array(seen_by("home", "away"), seen_by("away", "home"))))
 

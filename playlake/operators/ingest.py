@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playlake.functions.columns import time_slot
 from playlake.functions.json_text import json_array_size, on_one_line
 from playlake.functions.object_keys import pull_key
+from playlake.operators.skew import small_side
 from playlake.schemas import REQUEST_KEY
 from playlake.sources.source_api import BACKOFF_BASE, MAX_ATTEMPTS, RATE_LIMITED
 
@@ -90,15 +91,15 @@ def _decisive_answers(responses: DataFrame, run_no: int) -> DataFrame:
     )
 
 
-def files_to_land(outcomes: DataFrame, responses: DataFrame) -> DataFrame:
-    """The ``object_key`` and one-line ``content`` of each successful request.
+def files_to_land(outcomes: DataFrame, responses: DataFrame, successes: int) -> DataFrame:
+    """The ``object_key`` and one-line ``content`` of each of so many successful requests.
 
     An answer that was logged twice comes twice; landing writes it once.
     """
-    successes = outcomes.where("outcome = 'success'").select("response_id", "object_key")
+    wanted = outcomes.where("outcome = 'success'").select("response_id", "object_key")
     return (
         responses.where("http_status = 200")
-        .join(successes, "response_id")
+        .join(small_side(wanted, successes), "response_id")
         .select("object_key", on_one_line(F.col("payload")).alias("content"))
     )
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import aliased, clipped
+from playlake.functions.columns import aliased
 from playlake.operators.skew import partitions_for
 from playlake.sources import storage
 
@@ -94,17 +94,13 @@ def _with_radius(points: DataFrame, features: Sequence[str], owner: str, count:
 
 def _z_order(features: Sequence[str]) -> Column:
     """A point's place on the curve: the interleaved bits of its features."""
-    bits = 48 // len(features)
-
-    def coordinate(name: str) -> Column:
-        scaled = (F.col(name) / (2 * _CURVE_RANGE) + 0.5) * 2**bits
-        return clipped(scaled, 0, 2**bits - 1).cast("bigint")
-
-    def interleave(code: Column, axis: Column) -> Column:
-        gap = len(features) - 1
-        return code * 2 + sum(F.shiftleft(axis.bitwiseAND(1 << n), n * gap) for n in range(bits))
-
-    return F.aggregate(F.array(*map(coordinate, features)), F.lit(0).cast("bigint"), interleave)
+    bits, gap = 48 // len(features), len(features) - 1
+    axes = ", ".join(
+        f"bigint(greatest(0, least(1, {name} / {2 * _CURVE_RANGE} + 0.5)) * {2**bits - 1})"
+        for name in features
+    )
+    spread_bits = " + ".join(f"shiftleft(axis & {1 << n}, {n * gap})" for n in range(bits))
+    return F.expr(f"aggregate(array({axes}), 0L, (code, axis) -> code * 2 + {spread_bits})")
 
 
 def _touched_cells(searches: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -46,6 +46,14 @@ BOX_SCORE = {
     "fumbles_recovered": ("defender", ("fumble",), None),
 }
 
+# What each total is worth, per attempt, in college football's passing efficiency.
+PASSER_WEIGHTS = {
+    "completions": 100,
+    "passing_yards": 8.4,
+    "passing_touchdowns": 330,
+    "interceptions_thrown": -200,
+}
+
 _CARRY = " carries for "
 
 
@@ -101,22 +109,36 @@ def player_credits(plays: DataFrame) -> DataFrame:
 
 def box_scores(plays: DataFrame) -> DataFrame:
     """Each player's passing, receiving, rushing, kicking, return and defensive line per game."""
+    line = _totals(*BOX_SCORE)
+    line["longest_field_goal"] = "max(if(action = 'field_goal' AND scores = 1, yards, NULL))"
+    return player_credits(plays).groupBy("game_id", *WEEK_KEY, "team", "player").agg(*aliased(line))
 
-    def total(role: str, actions: tuple[str, ...], amount: str | None) -> Column:
-        counts = (F.col("role") == role) & F.col("action").isin(*actions)
-        return F.sum(F.when(counts, F.col(amount) if amount else 1).otherwise(0))
 
-    is_good_kick = (F.col("action") == "field_goal") & (F.col("scores") == 1)
+def passer_ratings(plays: DataFrame) -> DataFrame:
+    """Each passer's season with its passing efficiency, on which about 130 is average."""
+    earned = " + ".join(f"{weight}D * {total}" for total, weight in PASSER_WEIGHTS.items())
     return (
         player_credits(plays)
-        .groupBy("game_id", *WEEK_KEY, "team", "player")
+        .where((F.col("role") == "actor") & F.col("action").isin(*_THROWS))
+        .groupBy("season", "team", "player")
         .agg(
-            *(total(*rule).alias(name) for name, rule in BOX_SCORE.items()),
-            F.max(F.when(is_good_kick, F.col("yards"))).alias("longest_field_goal"),
+            F.count_distinct("game_id").alias("games"),
+            *aliased(_totals("pass_attempts", *PASSER_WEIGHTS)),
         )
+        .withColumn("rating", F.expr(f"({earned}) / pass_attempts"))
     )
 
 
+def _totals(*names: str) -> dict[str, str]:
+    """SQL aggregates over ``player_credits`` for these totals of a box score."""
+
+    def total(role: str, actions: tuple[str, ...], amount: str | None) -> str:
+        counts = f"role = '{role}' AND action IN ({', '.join(map(repr, actions))})"
+        return f"sum(if({counts}, {amount or 1}, 0))"
+
+    return {name: total(*BOX_SCORE[name]) for name in names}
+
+
 def rushing_leaders(plays: DataFrame, top: int = 25) -> DataFrame:
     """Each season's rushers ranked ``top`` or better by yards; ties at the cut all stay."""
     player = F.trim(F.substring_index("play_text", _CARRY, 1))

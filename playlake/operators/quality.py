@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playlake.functions import football
 from playlake.functions.columns import present, time_slot
 from playlake.operators.ingest import WEEKS
+from playlake.operators.skew import find_crowded, look_up
 from playlake.schemas import PLAY_KEY, SOURCE_COLUMNS, WEEK_KEY
 
 _DAY_SECONDS = 24 * 3600
@@ -109,6 +110,23 @@ def rule_violations(rows: DataFrame, rules: Mapping[str, Column], row_id: str) -
     return by_season.select("season", F.inline("checks"))
 
 
+def stats_violations(stats: DataFrame) -> DataFrame:
+    """``rule_violations`` for team-game statistics, which are read several times.
+
+    A game should have two rows, one for either offense, and only rates may be null.
+    """
+    keys = ("game_id", "team", "opponent", "is_home")
+    totals = ("total_yards", "third_down_conv", "big_plays", "scoring_plays")
+    rules = {
+        **{f"{column}_null": F.isnull(column) for column in (*keys, *totals)},
+        "own_opponent": F.expr("team = opponent"),
+        "rows_per_game": F.expr("game_rows <> 2"),
+    }
+    sizes = stats.groupBy("game_id").agg(F.count("*").alias("game_rows"))
+    sized = look_up(stats, sizes, ["game_id"], find_crowded(stats, ["game_id"]), "left")
+    return rule_violations(sized, rules, "game_id")
+
+
 def sequence_gaps(plays: DataFrame) -> DataFrame:
     """The runs of play numbers that are missing from each drive, below its greatest number.
 

@@ -12,6 +12,15 @@ from playlake.operators import raw_plays
 from playlake.operators.ingest import SEASONS, WEEKS, request_grid
 from playlake.schemas import PROCESSED, REQUEST_KEY, SOURCE_FIELDS, WEEK_KEY, ddl, source_fields
 
+# Parsing a single member is the cheapest way to learn that all elements are objects.
+_ANY_OBJECT = "STRUCT<id STRING>"
+
+
+def count_records(files: DataFrame) -> int:
+    """The rows that converting these files must give: their elements, and one per broken file."""
+    parsed = raw_plays.parse_files(raw_plays.play_files(files), _ANY_OBJECT)
+    return parsed.agg(F.sum(F.coalesce(F.array_size("elements"), F.lit(1)))).first()[0] or 0
+
 
 def grade_records(files: DataFrame) -> DataFrame:
     """Every element of every play file with a ``grade``, and one row for each file without any.
@@ -20,14 +29,7 @@ def grade_records(files: DataFrame) -> DataFrame:
     be read as null, and else ``clean``. A file without elements is ``empty`` or ``unparsable``.
     What is rejected or unparsable has a ``reason`` and keeps its JSON text as ``record``.
     """
-    text, cleaned = F.col("text"), F.col("cleaned")
-    # Each element is parsed on its own, so that Spark's mark for a corrupt record is its alone.
-    element = F.from_json(
-        cleaned,
-        ddl({**raw_plays.member_types(), "_corrupt": "string"}),
-        {**json_text.STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"},
-    )
-    is_damaged = F.isnotnull("element._corrupt") | (cleaned != text)
+    text, is_damaged = F.col("text"), F.col("is_ill_typed")
     for checked_after_parsing in ("ppa", "wallclock"):
         given = F.isnotnull(f"element.{checked_after_parsing}")
         is_damaged |= given & F.isnull(checked_after_parsing)
@@ -46,9 +48,7 @@ def grade_records(files: DataFrame) -> DataFrame:
         .otherwise("clean")
     )
     return (
-        _element_texts(files)
-        .withColumn("cleaned", raw_plays.strictly_typed(text))
-        .withColumn("element", element)
+        _parse_one_by_one(_element_texts(files))
         .select("*", *raw_plays.typed_columns())
         .withColumn("reason", reason)
         .select(
@@ -65,8 +65,7 @@ def grade_records(files: DataFrame) -> DataFrame:
 def _element_texts(files: DataFrame) -> DataFrame:
     """The JSON ``text`` of each element. A file without any has a row too, maybe ``unparsed``."""
     content, is_parsable = F.col("content"), F.isnotnull("elements")
-    # Parsing a single member is the cheapest way to learn that all elements are objects.
-    checked = raw_plays.parse_files(raw_plays.play_files(files), "STRUCT<id STRING>").select(
+    checked = raw_plays.parse_files(raw_plays.play_files(files), _ANY_OBJECT).select(
         "object_key",
         *WEEK_KEY,
         F.when(~is_parsable, content).alias("unparsed"),
@@ -75,6 +74,23 @@ def _element_texts(files: DataFrame) -> DataFrame:
     return checked.select("*", F.posexplode_outer("texts").alias("position", "text")).drop("texts")
 
 
+def _parse_one_by_one(texts: DataFrame) -> DataFrame:
+    """Add the ``element`` in each ``text``, and whether one of its members ``is_ill_typed``.
+
+    Parsed on its own, an element does not share Spark's corrupt-record mark with its whole file.
+    """
+    schema = ddl({**raw_plays.member_types(), "_corrupt": "string"})
+    options = {**json_text.STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"}
+    text, lenient, strict = F.col("text"), F.col("_lenient"), F.col("_strict")
+    strict_text = F.when(raw_plays.has_doubtful_text(lenient), raw_plays.strictly_typed(text))
+    return (
+        texts.withColumn("_lenient", F.from_json(text, schema, options))
+        .withColumn("_strict", strict_text)
+        .withColumn("element", F.coalesce(F.from_json(strict, schema, options), lenient))
+        .withColumn("is_ill_typed", F.isnotnull("element._corrupt") | (strict != text))
+    )
+
+
 def tally_grades(graded: DataFrame) -> DataFrame:
     """Per file: whether it could be parsed, and how many of its elements got each grade."""
     grade = F.col("grade")

@@ -122,10 +122,11 @@ def as_long_table(reports: Mapping[int, DataFrame]) -> DataFrame:
 
 def _as_measures(number: int, rows: DataFrame) -> DataFrame:
     columns = rows.columns
-    labels = [
-        label if label in columns else F.lit(None).cast(TEAM_GAME_STATS[label]).alias(label)
+    labels = (
+        label if label in columns else f"CAST(NULL AS {TEAM_GAME_STATS[label]}) AS {label}"
         for label in _LABELS
-    ]
-    measures = [column for column in columns if column not in _LABELS]
-    labelled = rows.select(F.lit(number).alias("report"), *labels, *measures)
-    return labelled.unpivot(["report", *_LABELS], measures, "metric", "metric_value")
+    )
+    measures = ", ".join(f"'{name}', double({name})" for name in columns if name not in _LABELS)
+    return rows.selectExpr(
+        f"{number:d} AS report", *labels, f"explode(map({measures})) AS (metric, metric_value)"
+    )

@@ -2,36 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.columns import time_slot
 from playlake.functions.football import is_identified
 from playlake.operators.copies import content_hash, crowded_games
 from playlake.operators.sequences import Sequences
-from playlake.operators.skew import colocate
+from playlake.operators.skew import broadcast_if_small, colocate
 from playlake.schemas import PLAY_KEY
 
 MATCH_WITHIN_SECONDS = 14 * 24 * 3600
 
-
-def _fingerprint() -> Column:
-    """128 bits that stand for a copy's content, which spares shuffling the content itself."""
-    return F.struct(content_hash(1).alias("high"), content_hash(2).alias("low"))
+# The facts on which the two teams' pulls are compared.
+_READING = ("yards_gained", "ppa")
 
 
 def double_pull_audit(plays: DataFrame) -> DataFrame:
-    """Per game: how far copies inflate it, and the plays that some pull lacks or tells otherwise."""
+    """Per game: how far copies inflate it, and the plays that a pull lacks or tells otherwise."""
     identified = plays.where(is_identified())
-    copies = identified.select(*PLAY_KEY, "pulled_team", _fingerprint().alias("content"))
-    differs = [F.min(half) != F.max(half) for half in ("content.high", "content.low")]
+    copies = identified.select(*PLAY_KEY, "pulled_team", content_hash().alias("content"))
     by_coverage = (
         colocate(copies, ["game_id"], crowded_games(plays))
         .groupBy(*PLAY_KEY)
         .agg(
             F.count("*").alias("copies"),
             F.count_distinct("pulled_team").alias("seen_in"),
-            (differs[0] | differs[1]).alias("differs"),
+            (F.min("content") != F.max("content")).alias("differs"),
         )
         .groupBy("game_id", "seen_in")
         .agg(
@@ -63,7 +60,7 @@ def revision_history(plays: DataFrame) -> DataFrame:
     """
     crowded = crowded_games(plays)
     records = plays.where(is_identified()).select(
-        *PLAY_KEY, "record_id", "yards_gained", "ppa", "landed_at", _fingerprint().alias("content")
+        *PLAY_KEY, "record_id", "yards_gained", "ppa", "landed_at", content_hash().alias("content")
     )
     records = colocate(records, PLAY_KEY, crowded).distinct()
     starts = ~F.equal_null("content", "earlier")
@@ -101,13 +98,29 @@ def side_copies(plays: DataFrame) -> DataFrame:
             "landed_at",
             F.equal_null("pulled_team", "home").alias("from_home"),
             F.equal_null("pulled_team", "away").alias("from_away"),
-            "yards_gained",
-            "ppa",
+            *_READING,
         )
         .where("from_home OR from_away")
     )
 
 
+def contested(copies: DataFrame) -> DataFrame:
+    """The ``side_copies`` of those plays that both sides pulled and whose copies do not all agree.
+
+    These are a small share, and the only ones worth pairing. ``copies`` is read twice.
+    """
+    varies = " OR ".join(
+        f"min({fact}) <> max({fact}) OR count({fact}) NOT IN (0, count(*))" for fact in _READING
+    )
+    plays = (
+        copies.groupBy(*PLAY_KEY)
+        .agg(F.expr(f"bool_or(from_home) AND bool_or(from_away) AND ({varies}) AS is_contested"))
+        .where("is_contested")
+        .select(*PLAY_KEY)
+    )
+    return copies.join(broadcast_if_small(plays), list(PLAY_KEY), "left_semi")
+
+
 def disagreements(
     home_copies: DataFrame, away_copies: DataFrame, within_seconds: int = MATCH_WITHIN_SECONDS
 ) -> DataFrame:
@@ -124,7 +137,7 @@ def disagreements(
             F.col("record_id").alias(f"{name}_record_id"),
             F.unix_micros("landed_at").alias(f"{name}_micros"),
             time_slot("landed_at", within_seconds).alias(f"{name}_slot"),
-            F.struct("yards_gained", "ppa").alias(f"{name}_reading"),
+            F.struct(*_READING).alias(f"{name}_reading"),
         )
 
     home, away = side(home_copies, "home"), side(away_copies, "away")

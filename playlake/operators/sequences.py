@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.columns import aliased
 from playlake.operators.skew import Crowded
-from playlake.sources import storage
+from playlake.sources.lake import work_table
 
 _Step = Callable[[DataFrame], DataFrame]
 
@@ -40,14 +40,14 @@ class Sequences:
         """
         if crowded is None:
             return cls(tuple(group), tuple(order), rows, None)
-        # Range borders come from a sample. The checkpoint fixes them for all later steps.
-        split = storage.checkpoint(
+        split = (
             rows.join(crowded.values, crowded.key, "left_semi")
             .repartitionByRange(crowded.blocks, *group, *order)
             .withColumn("_block", F.spark_partition_id())
         )
         ordinary = rows.join(crowded.values, crowded.key, "left_anti")
-        return cls(tuple(group), tuple(order), ordinary, split)
+        # Range borders come from a sample. Storing the blocks fixes them for all later steps.
+        return cls(tuple(group), tuple(order), ordinary, work_table(split, "blocks"))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""

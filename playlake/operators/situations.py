@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions import football
-from playlake.functions.columns import aliased, share, sums
+from playlake.functions.columns import aliased, present, share, sums
 from playlake.operators.copies import latest_plays
 from playlake.operators.order_stats import mark_middle, median
 from playlake.sources import storage
 
+# In each quarter after the first, the game counts as decided once the lead is greater than this.
+GARBAGE_TIME_LEAD = {2: 38, 3: 28, 4: 22}
+
+# A field goal is this much longer than the way to the goal line: the hold plus the end zone.
+FIELD_GOAL_EXTRA_YARDS = 17
+
 
 def down_distance_efficiency(plays: DataFrame) -> DataFrame:
     """The league's yards, success and conversion rates by season, down and distance band."""
@@ -94,6 +100,66 @@ def fourth_down_decisions(plays: DataFrame) -> DataFrame:
     )
 
 
+def field_goal_accuracy(plays: DataFrame) -> DataFrame:
+    """Each team's field goals by season, beside those the league makes from the same zones."""
+    is_attempt = football.has_type("Field Goal") & football.is_on_field()
+    by_zone = storage.checkpoint(
+        latest_plays(
+            plays,
+            F.col("offense").alias("team"),
+            "season",
+            "scoring",
+            football.field_zone().alias("zone"),
+            (F.col("yards_to_goal") + FIELD_GOAL_EXTRA_YARDS).alias("length"),
+            where=is_attempt & present("offense", "scoring"),
+        )
+        .groupBy("team", "season", "zone")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if("scoring").alias("made"),
+            F.max(F.when(F.col("scoring"), F.col("length"))).alias("longest"),
+        )
+    )
+    # Ten zones: at most ten rows.
+    league = F.broadcast(by_zone.groupBy("zone").agg(F.expr("sum(made) / sum(attempts) AS rate")))
+    return (
+        by_zone.join(league, "zone")
+        .groupBy("team", "season")
+        .agg(
+            *sums("attempts", "made"),
+            F.expr("sum(attempts * rate) AS expected_made"),
+            F.max("longest").alias("longest"),
+        )
+    )
+
+
+def garbage_time_splits(plays: DataFrame) -> DataFrame:
+    """Each offense's season while its games were open, and after they were decided.
+
+    Reserves and clock-killing calls make the late plays of a rout say little about a team. A play
+    with an unknown period or score counts as open.
+    """
+    limits = " ".join(f"WHEN {period} THEN {lead}" for period, lead in GARBAGE_TIME_LEAD.items())
+    is_decided = F.abs(football.offense_lead()) > F.expr(f"CASE period {limits} END")
+    is_offensive = football.is_scrimmage() & football.has_type(*football.OFFENSIVE_TYPES)
+    phased = latest_plays(
+        plays,
+        F.col("offense").alias("team"),
+        "season",
+        F.when(is_decided, "decided").otherwise("open").alias("phase"),
+        football.yards_or_zero().alias("yards"),
+        football.is_success().alias("is_success"),
+        "ppa",
+        where=is_offensive & F.isnotnull("offense"),
+    )
+    return phased.groupBy("team", "season", "phase").agg(
+        F.count("*").alias("plays"),
+        F.avg("yards").alias("yards_per_play"),
+        share(F.col("is_success")).alias("success_rate"),
+        F.avg("ppa").alias("avg_ppa"),
+    )
+
+
 def rush_pass_splits(plays: DataFrame) -> DataFrame:
     """Each offense's rushing and passing when leading, tied and trailing. A sack is a pass."""
     lead = football.offense_lead()

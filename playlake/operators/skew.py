@@ -42,6 +42,14 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if found["size"] <= BROADCAST_ROWS else table
 
 
+def small_side(table: DataFrame, rows: int) -> DataFrame:
+    """A counted lookup table for a join with whole files: broadcast if it is small, else merged.
+
+    JSON compresses so well that Spark, left to its estimates, might broadcast the files instead.
+    """
+    return table.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
+
+
 @dataclass(frozen=True)
 class Crowded:
     """The crowded ``values`` of a key, each with the ``_blocks`` it needs, and all their blocks."""
@@ -71,8 +79,8 @@ def find_crowded(rows: DataFrame, key: Sequence[str], limit: int | None = None)
     something derived from it.
     """
     limit = limit or group_rows(rows.sparkSession)
-    blocks = F.least(F.ceil(F.count("*") / limit), F.lit(_MAX_BLOCKS))
-    values = rows.groupBy(*key).agg(blocks.alias("_blocks")).where("_blocks > 1")
+    blocks = F.expr(f"least(ceil(count(*) / {limit:d}), {_MAX_BLOCKS}) AS _blocks")
+    values = rows.groupBy(*key).agg(blocks).where("_blocks > 1")
     if values.isEmpty():
         return None
     values = broadcast_if_small(values)

@@ -12,6 +12,12 @@ from playlake.operators.sequences import Sequences
 from playlake.operators.skew import find_crowded
 from playlake.sources import storage
 
+# The exponent that is usual for football in the Pythagorean expectation.
+PYTHAGOREAN_EXPONENT = 2.37
+
+# A game is close if one touchdown with a two-point try would have tied it.
+CLOSE_MARGIN = 8
+
 
 def _record() -> dict[str, Column]:
     """Aggregates over ``game_sides``: wins, losses, ties and points."""
@@ -55,3 +61,39 @@ def conference_standings(games: DataFrame, teams: DataFrame) -> DataFrame:
     )
     merit = F.struct("conference_wins", -F.col("conference_losses"), "wins")
     return with_rank(storage.checkpoint(records), "place", ["season", "conference"], merit)
+
+
+def expected_wins(games: DataFrame, exponent: float = PYTHAGOREAN_EXPONENT) -> DataFrame:
+    """Each team's season beside the wins that its points for and against would usually bring.
+
+    ``luck`` is its wins, a tie counting half, minus those expected. Both are null if no game had
+    any points. Luck mostly comes from close games, so these are counted too.
+    """
+    is_close = F.abs(F.col("points_for").cast("bigint") - F.col("points_against")) <= CLOSE_MARGIN
+    scored, allowed = (
+        F.pow(F.greatest(total, F.lit(0)), exponent) for total in ("points_for", "points_against")
+    )
+    return (
+        game_sides(games)
+        .groupBy("season", "team")
+        .agg(
+            F.count("*").alias("games"),
+            *aliased(_record()),
+            F.count_if(is_close & F.col("won")).alias("close_wins"),
+            F.count_if(is_close & F.col("lost")).alias("close_losses"),
+        )
+        .withColumn("expected_wins", F.col("games") * F.try_divide(scored, scored + allowed))
+        .withColumn("luck", F.expr("wins + ties / 2 - expected_wins"))
+    )
+
+
+def head_to_head(games: DataFrame) -> DataFrame:
+    """Each team's record against each opponent over all seasons, and their last meeting."""
+    margin = F.col("points_for").cast("bigint") - F.col("points_against")
+    last = F.max(F.struct("season", "week", "game_id", "home", margin.alias("margin")))
+    last_meeting = {f"last_{name}": last[name] for name in ("season", "week", "margin")}
+    return (
+        game_sides(games)
+        .groupBy("team", "opponent")
+        .agg(F.count("*").alias("games"), *aliased(_record() | last_meeting))
+    )

@@ -9,101 +9,223 @@ from playlake.sources.tables import read_plays, read_teams
 
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's final score and winner."""
+    """Each game's final score and winner.
+
+    The source sends no results, so they are taken from the scores on the plays. Standings and
+    ratings build on them.
+    """
     return games.game_results(read_plays(spark, data_dir))
 
 
+def line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side's points by quarter in each game.
+
+    Shows slow starts and strong finishes. The periods add up to the points in ``game_results``.
+    """
+    return games.line_scores(read_plays(spark, data_dir))
+
+
 def conference_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conference's standings by season, with records, points and winning streaks."""
+    """Each conference's standings by season, with records, points and winning streaks.
+
+    Teams are placed by conference wins, then conference losses, then all wins. Conferences are
+    those of today's team list.
+    """
     results = game_results(spark, data_dir)
     return standings.conference_standings(results, read_teams(spark, data_dir))
 
 
+def pythagorean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's wins by season, beside those that its points would usually bring.
+
+    Points foretell the next season better than wins do, so a large ``luck`` marks a team that is
+    likely to fall back.
+    """
+    return standings.expected_wins(game_results(spark, data_dir))
+
+
+def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's record against each opponent over all seasons.
+
+    With their last meeting, for previews and tie-breaks. Each pairing appears from both sides.
+    """
+    return standings.head_to_head(game_results(spark, data_dir))
+
+
 def game_matchup_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offense in a game beside its opponent's."""
+    """Each offense in a game beside its opponent's.
+
+    The edges in yards per play and in turnovers tell how a game was won.
+    """
     return games.matchup_edges(read_plays(spark, data_dir))
 
 
 def metric_margin_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which offensive statistics go with winning, by season."""
+    """Which offensive statistics go with winning, by season.
+
+    Pearson's correlation, over games, between the home side's edge in a metric and its margin.
+    """
     return games.margin_correlations(read_plays(spark, data_dir))
 
 
 def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lead changes, largest leads and the comeback in each game."""
+    """Lead changes, largest leads and the comeback in each game.
+
+    ``comeback`` is the largest lead that the side behind at the end once had.
+    """
     return games.lead_changes(read_plays(spark, data_dir))
 
 
 def team_season_defense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each defense allowed in each season."""
+    """What each defense allowed in each season.
+
+    The counterpart of the offensive reports. Rates are pooled over all its plays.
+    """
     return teams.season_defense(read_plays(spark, data_dir))
 
 
 def conference_season_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offensive totals by team, with subtotals by conference and season."""
+    """Offensive totals by team, with subtotals by conference and season.
+
+    ``level`` tells subtotals from teams, and sets a league's own figures apart from its guests'.
+    """
     return teams.conference_rollup(read_plays(spark, data_dir))
 
 
 def team_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offense's form over its last five games and its season so far."""
+    """Each offense's form over its last five games and its season so far.
+
+    One row per team and game, in yards per play. Nothing carries over between seasons.
+    """
     return teams.rolling_form(read_plays(spark, data_dir))
 
 
 def team_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each offense changed from one season to the next."""
+    """How each offense changed from one season to the next.
+
+    The changes are null unless the team also played in the season just before.
+    """
     return teams.year_over_year(read_plays(spark, data_dir))
 
 
 def season_to_date_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All offenses ranked after each week by their season so far."""
+    """All offenses ranked after each week by their season so far.
+
+    The table as it stood at the time: teams stay in it through weeks off, and later weeks change no
+    row.
+    """
     return teams.season_to_date_ranks(read_plays(spark, data_dir))
 
 
 def drive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each drive: who had the ball, where it started, how far it went and how it ended."""
+    """Each drive: who had the ball, where it started, how far it went and how it ended.
+
+    Drives are the unit in which possessions, field position and finishing are judged.
+    """
     return drives.drive_summaries(read_plays(spark, data_dir))
 
 
 def red_zone_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each offense scores once it is within 20 yards of the goal."""
+    """How often each offense scores once it is within 20 yards of the goal.
+
+    A drive that gets there is one trip, however many plays it runs there.
+    """
     return drives.red_zone_efficiency(read_plays(spark, data_dir))
 
 
+def points_off_turnovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each team scored on the drives that followed its takeaways, by season.
+
+    Shows whether an offense makes use of the balls that its defense wins. A touchdown counts seven.
+    """
+    return drives.points_off_turnovers(read_plays(spark, data_dir))
+
+
 def offensive_tempo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many seconds of game clock each offense takes from play to play."""
+    """How many seconds of game clock each offense takes from play to play.
+
+    Tempo explains totals: a fast offense gains more yards without being any better per play.
+    """
     return drives.offensive_tempo(read_plays(spark, data_dir))
 
 
 def frequent_play_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Common runs of play types within drives, and how often such drives score."""
+    """Common runs of play types within drives, and how often such drives score.
+
+    A run is two to four plays long, and common if one drive in a hundred holds it.
+    """
     return drives.frequent_sequences(read_plays(spark, data_dir))
 
 
 def drive_scoring_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a drive ends in a score from each situation."""
+    """The chance that a drive ends in a score from each situation.
+
+    A situation is a down, a distance band and a tenth of the field. Following the observed moves
+    between them lets rare situations borrow from common ones.
+    """
     return drives.scoring_chain(read_plays(spark, data_dir))
 
 
 def down_distance_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The league's efficiency by down and distance."""
+    """The league's efficiency by down and distance.
+
+    The baseline against which any team's result in a situation is judged.
+    """
     return situations.down_distance_efficiency(read_plays(spark, data_dir))
 
 
 def fourth_down_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each team goes for it on fourth down, beside what the league would have done."""
+    """How often each team goes for it on fourth down, beside what the league would have done.
+
+    More ``attempts`` than ``expected_attempts`` mark a bold coach rather than easy distances.
+    """
     return situations.fourth_down_decisions(read_plays(spark, data_dir))
 
 
+def field_goal_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's field goals by season, beside what the league makes from the same zones.
+
+    A plain percentage punishes teams that try long kicks; ``made`` minus ``expected_made`` does
+    not.
+    """
+    return situations.field_goal_accuracy(read_plays(spark, data_dir))
+
+
+def garbage_time_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offense's efficiency while its games were open and after they were decided.
+
+    The ``open`` phase is the fairer measure, since teams ease off in a rout.
+    """
+    return situations.garbage_time_splits(read_plays(spark, data_dir))
+
+
 def rush_pass_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offense's rushing and passing when leading, tied and trailing."""
+    """Each offense's rushing and passing when leading, tied and trailing.
+
+    Trailing teams pass more, so a tendency only means something within one state of the score.
+    """
     return situations.rush_pass_splits(read_plays(spark, data_dir))
 
 
 def rushing_leaders_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's 25 leading rushers, named by the play descriptions."""
+    """Each season's 25 leading rushers, named by the play descriptions.
+
+    The source has no player fields. Rushers are ranked by yards, and ties at the cut all stay.
+    """
     return players.rushing_leaders(read_plays(spark, data_dir))
 
 
 def player_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's passing, receiving, rushing, kicking and defensive line in each game."""
+    """Each player's passing, receiving, rushing, kicking and defensive line in each game.
+
+    Players are named only in the play descriptions, so two of one name on one team are one row.
+    """
     return players.box_scores(read_plays(spark, data_dir))
+
+
+def passer_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passer's season and passing efficiency, named by the play descriptions.
+
+    There is no minimum; filter on ``pass_attempts`` before ranking.
+    """
+    return players.passer_ratings(read_plays(spark, data_dir))

@@ -11,28 +11,45 @@ from playlake.sources.tables import read_plays
 
 
 def approx_yards_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quantiles of yards per play for each offense and season."""
+    """Approximate quantiles of yards per play for each offense and season.
+
+    They tell a steady offense from one that lives on rare long gains, which a mean hides.
+    """
     return sketches.yards_quantiles(read_plays(spark, data_dir))
 
 
-def approx_distinct_plays(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Distinct plays and games by week, by season and overall, estimated from stored sketches."""
+def approx_distinct_plays(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
+    """Distinct plays and games by week, by season and overall, estimated from stored sketches.
+
+    Set against ``row_count``, they track duplication without shuffling the plays.
+    """
     weekly = extracts.store_weekly_sketches(read_plays(spark, data_dir), Lake.open(spark, storage))
     return sketches.distinct_estimates(weekly)
 
 
 def approx_frequent_situations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of offense, down and distance that dominate the data."""
+    """The combinations of offense, down and distance that dominate the data.
+
+    Those with more than two in a thousand of all rows. They are also the keys that skew a job.
+    """
     return sketches.frequent_situations(read_plays(spark, data_dir))
 
 
 def stratified_game_sample(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
-    """Store a repeatable tenth of each season's games with all their plays, and list the games."""
+    """Store a repeatable tenth of each season's games with all their plays, and list the games.
+
+    Whole games keep drives and scores intact, so any analysis can be tried on the sample first.
+    """
     return extracts.store_game_sample(read_plays(spark, data_dir), Lake.open(spark, storage))
 
 
 def bootstrap_ypp_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95 percent interval around each team-season's yards per play, from resampling its games."""
+    """A 95 percent interval around each team-season's yards per play, from resampling its games.
+
+    A season has few games. Where two teams' intervals overlap widely, their order is chance.
+    """
     return sampling.bootstrap_intervals(read_plays(spark, data_dir))

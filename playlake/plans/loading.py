@@ -33,7 +33,11 @@ def _restored_lake(spark: SparkSession, data_dir: str, storage: str | None) -> L
 
 
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that a backfill has to make: those without a landed file."""
+    """The requests that a backfill has to make: those without a landed file.
+
+    One row per tracked team, season and week still to be asked for. Any landed file counts, even a
+    blank or broken one; ``landing_completeness`` finds those.
+    """
     grid = requests.request_grid(read_teams(spark, data_dir))
     return requests.pending_requests(grid, read_raw_keys(spark, data_dir))
 
@@ -41,7 +45,11 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_raw_plays(
     spark: SparkSession, data_dir: str, storage: str | None = None, run_no: int = 1
 ) -> DataFrame:
-    """Land the pulls that are missing and say what became of each request."""
+    """Land the pulls that are missing and say what became of each request.
+
+    One row per tracked team, season and week. Its ``outcome`` is ``skipped`` if a file was there
+    already, ``success`` if one was written, ``empty`` if there was no game, or ``failed``.
+    """
     lake = _restored_lake(spark, data_dir, storage)
     grid = requests.request_grid(read_teams(spark, data_dir))
     return ingest(lake, grid, read_api_responses(spark, data_dir), run_no).outcomes
@@ -50,7 +58,11 @@ def ingest_raw_plays(
 def ingest_rerun_tally(
     spark: SparkSession, data_dir: str, storage: str | None = None, runs: Sequence[int] = (1, 2)
 ) -> DataFrame:
-    """Ingest several times into one landing area and tally each run's outcomes."""
+    """Ingest several times into one landing area and tally each run's outcomes.
+
+    A later run learns from the folder alone what is done, so the tally shows how much of one run's
+    failures the next one made good.
+    """
     lake = _restored_lake(spark, data_dir, storage)
     grid = requests.request_grid(read_teams(spark, data_dir))
     tallies = []
@@ -65,7 +77,11 @@ def ingest_rerun_tally(
 
 
 def convert_raw_plays(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Convert all landed play files and return the processed table."""
+    """Convert all landed play files and return the processed table.
+
+    Every element of every file becomes one typed row, copies included. An ill-typed value becomes
+    null, and a file that cannot be parsed leaves one row of nulls, so nothing vanishes unseen.
+    """
     lake = _restored_lake(spark, data_dir, storage)
     convert.convert(spark, lake)
     return lake.read_processed(spark)
@@ -78,7 +94,11 @@ def convert_one_season(
     season: int = 2024,
     first_load: datetime = datetime(2024, 10, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Catch one season up with the files landed since a first load; return the weekly totals."""
+    """Catch one season up with the files landed since a first load; return the weekly totals.
+
+    The table is first built from the files landed before ``first_load``. Then ``season`` alone is
+    read and replaced, which is how late pulls are taken in without converting everything again.
+    """
     lake, files = Lake.open(spark, storage), read_raw_files(spark, data_dir)
     is_early = F.col("landed_at") < first_load
     land_files(files.where(is_early), lake)
@@ -89,24 +109,46 @@ def convert_one_season(
     return totals.select("season", "week", "row_count", "games", "total_yards")
 
 
+def build_play_table(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
+    """Turn the raw files into a ``plays`` table, numbered in the order in which they landed.
+
+    The analyses need to know which copy of a play is the newest and whose pull it came from, and
+    the processed table keeps neither.
+    """
+    files, teams = read_raw_files(spark, data_dir), read_teams(spark, data_dir)
+    return convert.store_play_table(files, teams, Lake.open(spark, storage))
+
+
 def verify_processed_counts(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
-    """Store the plays as the processed table, check it and count its rows by season and week."""
+    """Store the plays as the processed table, check it and count its rows by season and week.
+
+    A week that is missing or far smaller than its neighbours shows an incomplete load. Fails if the
+    stored columns are not the declared ones.
+    """
     lake = Lake.open(spark, storage)
     convert.store_processed(read_plays(spark, data_dir), lake)
     return convert.verify(spark, lake)
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Ingest, convert and aggregate, and return how each stage ended."""
+    """Ingest, convert and aggregate, and return how each stage ended.
+
+    This is the scheduled load. A stage that fails is recorded with its error, and the later ones
+    still run on what is stored.
+    """
     return run_stages(spark, _restored_lake(spark, data_dir, storage), data_dir).as_table(spark)
 
 
 def end_to_end_after_restart(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
-    """A recovery drill: stop a run one season into its conversion, restart it, return the statistics."""
+    """Rehearse a recovery: stop a run midway, start it again and return the statistics.
+
+    The first run gets as far as converting one season. The result is that of an unbroken run, since
+    landed files are skipped and both tables are replaced.
+    """
     lake = _restored_lake(spark, data_dir, storage)
     run_stages(spark, lake, data_dir, skip={CONVERT, AGGREGATE}).raise_if_failed()
     convert.convert(spark, lake, requests.SEASONS[0])
@@ -117,19 +159,31 @@ def end_to_end_after_restart(
 def export_plays_as_raw_json(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
-    """Write the plays back as raw JSON files and return each pull's totals as read from them."""
+    """Write the plays back as raw JSON files and return each pull's totals as read from them.
+
+    This rebuilds a lost landing area or hands data to a system that takes the source's format. The
+    totals prove that the files hold what the table did.
+    """
     return extracts.export_raw_json(read_plays(spark, data_dir), Lake.open(spark, storage))
 
 
 def dedupe_plays(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Store and return the newest copy of each play, with its number of copies."""
+    """Store and return the newest copy of each play, with its number of copies.
+
+    A game between two tracked teams is in both their pulls, which doubles every count. Rows without
+    both ids cannot be matched and are left out.
+    """
     return incremental.store_deduplicated(read_plays(spark, data_dir), Lake.open(spark, storage))
 
 
 def merge_raw_files_into_plays(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
-    """Upsert the raw files into the de-duplicated plays and say what happened to each play."""
+    """Upsert the raw files into the de-duplicated plays and say what happened to each play.
+
+    A play is ``inserted`` if it is new, ``updated`` if its file landed later than the stored copy,
+    and else ``kept``. Only weeks that change are written again.
+    """
     lake = Lake.open(spark, storage)
     incremental.seed_merged_plays(read_plays(spark, data_dir), lake)
     incremental.merge_raw_files(read_raw_files(spark, data_dir), lake)
@@ -144,7 +198,11 @@ def refresh_stats_for_late_pulls(
     storage: str | None = None,
     first_load: datetime = datetime(2025, 1, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Store the statistics of a first load, then refresh only the games that later pulls touch."""
+    """Store the statistics of a first load, then refresh only the games that later pulls touch.
+
+    Each play counts once, by its newest copy. ``refreshed`` marks the games that had a row landing
+    at or after ``first_load``.
+    """
     lake, plays = Lake.open(spark, storage), read_plays(spark, data_dir)
     is_early = F.col("landed_at") < first_load
     incremental.seed_current_stats(plays.where(is_early), lake)

@@ -18,55 +18,99 @@ from playlake.sources.tables import read_plays
 
 
 def impute_missing_ppa(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted points added, learned from play facts and filled in where the source gave none."""
+    """Predicted points added, learned from play facts and filled in where the source gave none.
+
+    Some games have no ppa at all and would otherwise drop out of every average of it.
+    """
     return play_value.impute_ppa(read_plays(spark, data_dir))
 
 
 def expected_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points to expect from a drive at each play of the held-out season."""
+    """The points to expect from a drive at each play of the held-out season.
+
+    Learned from down, distance and field position in earlier seasons. It puts a value in points on
+    any gain or loss.
+    """
     return play_value.expected_points(read_plays(spark, data_dir))
 
 
 def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offense's chance of winning before each play of the held-out season."""
+    """The offense's chance of winning before each play of the held-out season.
+
+    Learned from score, clock, timeouts and situation in earlier seasons; ``offense_won`` is what
+    happened.
+    """
     return win_probability.win_probabilities(read_plays(spark, data_dir))
 
 
+def game_excitement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the chance of winning swung in each game, and the play that swung it most.
+
+    ``excitement`` adds up all swings, which ranks games for highlights better than the margin does.
+    """
+    return win_probability.game_excitement(read_plays(spark, data_dir))
+
+
 def play_call_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a pass before each play of the held-out season."""
+    """The chance of a pass before each play of the held-out season.
+
+    For scouting: it uses only what a defense knows before the snap.
+    """
     return play_call.pass_probabilities(read_plays(spark, data_dir))
 
 
 def play_type_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play types predicted from descriptions, for plays with a doubtful type or a later season."""
+    """Play types predicted from descriptions, for plays with a doubtful type or a later season.
+
+    A play typed ``RUSH`` or not at all is missed by every analysis by type until it is repaired.
+    """
     return play_type.predict_types(read_plays(spark, data_dir))
 
 
 def third_down_over_expected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's third-down conversions beside those expected from its distances."""
+    """Each team's third-down conversions beside those expected from its distances.
+
+    A low rate may only mean long third downs; the difference is what the team did with them.
+    """
     return third_down.over_expected(read_plays(spark, data_dir))
 
 
 def similar_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each team-season, the five most similar offenses of other teams."""
+    """For each team-season, the five most similar offenses of other teams.
+
+    By share of passes, mean gain, big plays and plays without gain. It names the games to study
+    before meeting an unfamiliar opponent.
+    """
     return styles.similar_team_seasons(read_plays(spark, data_dir))
 
 
 def team_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team-seasons grouped into four offensive styles."""
+    """Team-seasons grouped into four offensive styles.
+
+    By the same traits as ``similar_team_seasons``. Styles are numbered from the fewest passes up.
+    """
     return styles.style_clusters(read_plays(spark, data_dir))
 
 
 def game_margin_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's margin in the held-out season, forecast from earlier weeks alone."""
+    """Each game's margin in the held-out season, forecast from earlier weeks alone.
+
+    ``margin`` is what happened, for the home side, so the forecast can be judged as if made live.
+    """
     return forecast.forecast_margins(read_plays(spark, data_dir))
 
 
 def fourth_down_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best option on each fourth down, and the win probability that each team gave up."""
+    """The best option on each fourth down, and the win probability that each team gave up.
+
+    One row per decision, with the chance of winning after going for it, punting and kicking.
+    """
     return fourth_down.advise(read_plays(spark, data_dir))
 
 
 def fourth_down_cost_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each team was too cautious or too bold on fourth down, and what that cost it."""
+    """How often each team was too cautious or too bold on fourth down, and what that cost it.
+
+    The summary of ``fourth_down_advice`` by season; ``wp_given_up`` is in wins.
+    """
     return fourth_down.cost_by_team(read_plays(spark, data_dir))

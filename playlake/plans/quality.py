@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.jobs.aggregate import store_stats
 from playlake.jobs.convert import convert_with_quarantine, store_converted
-from playlake.jobs.validate import validate
+from playlake.jobs.validate import check_load, validate
 from playlake.operators import ingest, quality, raw_quality, revisions
+from playlake.operators.game_stats import team_game_stats
 from playlake.sources.lake import Lake
 from playlake.sources.tables import (
     read_api_responses,
@@ -18,36 +20,82 @@ from playlake.sources.tables import (
 
 
 def validation_report(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Convert the raw files and report volumes, rejects, duplicates, nulls and compression."""
+    """Convert the raw files and report volumes, rejects, duplicates, nulls and compression.
+
+    One row, also stored in the lake. A record is rejected if it lacks an id, and a duplicate if
+    another has the same ids.
+    """
     lake, files = Lake.open(spark, storage), read_raw_files(spark, data_dir)
     store_converted(files, lake)
     return validate(files, lake)
 
 
+def validation_checks(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
+    """Load the raw files and say, check by check, whether the stored tables can be trusted.
+
+    Each row has what was ``found`` and ``expected``. The layers must agree in their counts, and
+    there should be no rejects or duplicates.
+    """
+    lake, files = Lake.open(spark, storage), read_raw_files(spark, data_dir)
+    store_converted(files, lake)
+    store_stats(team_game_stats(lake.read_processed(spark)), lake)
+    return check_load(files, validate(files, lake), lake)
+
+
 def quarantine_raw_records(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
-    """Convert the usable records, quarantine the rest and account for them file by file."""
+    """Convert the usable records, quarantine the rest and account for them file by file.
+
+    An element is ``rejected`` if it cannot be identified and ``damaged`` if a value had to be read
+    as null. A bad element never marks its neighbours.
+    """
     return convert_with_quarantine(read_raw_files(spark, data_dir), Lake.open(spark, storage))
 
 
 def infer_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members and types that each season's raw files really have."""
+    """The members and types that each season's raw files really have.
+
+    An undeclared member or a changed type shows that the source has drifted from the schema.
+    """
     return raw_quality.infer_schema(read_raw_files(spark, data_dir))
 
 
 def column_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls by play type and field."""
+    """Nulls by play type and field.
+
+    A kickoff has no down by design, while a rush without one is missing data. An overall null rate
+    cannot tell the two apart.
+    """
     return quality.null_rates(read_plays(spark, data_dir))
 
 
 def dictionary_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that break each rule of the data dictionary, by season."""
+    """Rows that break each rule of the data dictionary, by season.
+
+    Every rule has a row, also without violations. ``first_record_id`` points to an example.
+    """
     return quality.rule_violations(read_plays(spark, data_dir), quality.play_rules(), "record_id")
 
 
+def stats_rule_violations(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
+    """Stored team-games that break each rule of the data dictionary, by season.
+
+    Missing ids, names and yards in plays surface here as null columns and as games without exactly
+    two rows. ``first_game_id`` points to an example.
+    """
+    lake = Lake.open(spark, storage)
+    store_stats(team_game_stats(read_plays(spark, data_dir)), lake)
+    return quality.stats_violations(lake.read_stats(spark))
+
+
 def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable, late and provably missing files for each tracked team and season."""
+    """Usable, late and provably missing files for each tracked team and season.
+
+    A week is provably missing if an opponent's file shows that the team played in it.
+    """
     return raw_quality.landing_completeness(
         read_teams(spark, data_dir),
         read_raw_files(spark, data_dir),
@@ -56,32 +104,52 @@ def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What rate limits, server errors and network failures cost each run, hour by hour."""
+    """What rate limits, server errors and network failures cost each run, hour by hour.
+
+    ``wait_seconds`` is the time spent backing off, which tells whether to slow the requests down.
+    """
     return ingest.request_health(read_api_responses(spark, data_dir))
 
 
 def double_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far overlapping pulls inflate each game, and on how many plays they disagree."""
+    """How far overlapping pulls inflate each game, and on how many plays they disagree.
+
+    ``inflation`` is rows per distinct play, and so the factor by which the game's counts are too
+    high unless plays are de-duplicated.
+    """
     return revisions.double_pull_audit(read_plays(spark, data_dir))
 
 
 def play_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every play, with the time span in which it was current."""
+    """Every version of every play, with the time span in which it was current.
+
+    The source corrects yards and adds ppa after a game. This explains why a figure differs from the
+    one reported earlier.
+    """
     return revisions.revision_history(read_plays(spark, data_dir))
 
 
 def play_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays that no pull delivered, as gaps in each drive's numbering."""
+    """Plays that no pull delivered, as gaps in each drive's numbering.
+
+    One row per run of missing numbers. Plays missing from the end of a drive leave no trace.
+    """
     return quality.sequence_gaps(read_plays(spark, data_dir))
 
 
 def wallclock_outside_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays whose time lies outside the week they are filed under."""
+    """Plays whose time lies outside the week they are filed under.
+
+    Grouped by the filed and the actual week, so a misfiled game stands out from a few wrong clocks.
+    """
     return quality.wallclock_outside_week(
         read_plays(spark, data_dir), read_season_weeks(spark, data_dir)
     )
 
 
 def team_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team names that the team list lacks, with the team probably meant."""
+    """Team names that the team list lacks, with the team probably meant.
+
+    Names compare exactly everywhere else, so each such spelling splits a team's statistics.
+    """
     return quality.team_name_mismatches(read_plays(spark, data_dir), read_teams(spark, data_dir))

@@ -10,30 +10,48 @@ from playlake.sources.tables import read_plays
 
 
 def opponent_adjusted_yards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's yards per play on offense and defense, adjusted for its opponents."""
+    """Each team's yards per play on offense and defense, adjusted for its opponents.
+
+    What it would gain and allow against an average team of that season.
+    """
     return adjusted.opponent_adjusted_yards(read_plays(spark, data_dir))
 
 
 def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings from wins and losses alone that credit a hard schedule."""
+    """Ratings from wins and losses alone that credit a hard schedule.
+
+    They average 0.5 in each season. Margins do not count, so running up a score earns nothing.
+    """
     return adjusted.schedule_adjusted_ratings(game_results(read_plays(spark, data_dir)))
 
 
 def weekly_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A running strength rating for every team, from week to week across all seasons."""
+    """A running strength rating for every team, from week to week across all seasons.
+
+    One row per team and week played. Teams start at 1500, and an upset moves a rating most.
+    """
     return elo.weekly_elo(game_results(read_plays(spark, data_dir)))
 
 
 def win_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's teams scored by the credit that losers pass to their winners."""
+    """Each season's teams scored by the credit that losers pass to their winners.
+
+    A win is worth more the better the loser's own wins are. A season's scores add up to 1.
+    """
     return win_graph.pagerank(game_results(read_plays(spark, data_dir)))
 
 
 def transitive_win_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shortest chain of wins from each season's most-winning team to every other."""
+    """The shortest chain of wins from each season's most-winning team to every other.
+
+    Compares teams that never met. ``hops`` is null where no chain exists.
+    """
     return win_graph.win_distances(game_results(read_plays(spark, data_dir)))
 
 
 def parity_circles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of teams that all beat each other through chains of wins."""
+    """The groups of teams that all beat each other through chains of wins.
+
+    Results alone cannot order the teams of one circle; that takes one of the ratings.
+    """
     return win_graph.parity_circles(game_results(read_plays(spark, data_dir)))

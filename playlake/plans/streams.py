@@ -24,7 +24,11 @@ def stream_convert_raw_files(
     storage: str | None = None,
     restart_at: datetime = datetime(2024, 1, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Convert the raw files as they land, across a restart, and return the weekly totals."""
+    """Convert the raw files as they land, across a restart, and return the weekly totals.
+
+    The stream stops after the files landed before ``restart_at`` and is resumed for the rest. Its
+    table equals that of the batch conversion.
+    """
     lake, files = Lake.open(spark, storage), read_raw_files(spark, data_dir)
     is_early = F.col("landed_at") < restart_at
     for arrivals in (files.where(is_early), files.where(~is_early)):
@@ -34,8 +38,13 @@ def stream_convert_raw_files(
     return totals.drop("games")
 
 
-def stream_latest_plays(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """One current row per play, kept while overlapping and revised pulls stream in."""
+def stream_latest_plays(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
+    """One current row per play, kept while overlapping and revised pulls stream in.
+
+    The copy with the greatest record id wins, in whatever order the copies arrive.
+    """
     lake = Lake.open(spark, storage)
     current.start_latest_plays(stream_plays(spark, data_dir), lake).awaitTermination()
     facts = ("season", "week", "offense", "play_type", "yards_gained", "ppa", "landed_at")
@@ -46,7 +55,10 @@ def stream_latest_plays(spark: SparkSession, data_dir: str, storage: str | None
 def stream_team_game_stats(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
-    """The team-game statistics, kept current as plays stream in."""
+    """The team-game statistics, kept current as plays stream in.
+
+    At any time the table equals ``team_game_stats`` over the plays seen so far.
+    """
     lake = Lake.open(spark, storage)
     current.start_team_game_stats(stream_plays(spark, data_dir), lake).awaitTermination()
     return current.team_game_stats_table(spark, lake).read()
@@ -55,21 +67,34 @@ def stream_team_game_stats(
 def stream_live_scoreboard(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
-    """Each game's furthest known state, although plays arrive repeated and out of order."""
+    """Each game's furthest known state, although plays arrive repeated and out of order.
+
+    After each batch, the games that moved on are also published as a feed.
+    """
     lake = Lake.open(spark, storage)
     current.start_scoreboard(stream_plays(spark, data_dir), lake).awaitTermination()
     return current.scoreboard_table(spark, lake).read().drop("season", "week", "record_id")
 
 
-def stream_play_windows(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Games, plays, scores and big plays in hour-long windows that start every quarter hour."""
+def stream_play_windows(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
+    """Games, plays, scores and big plays in hour-long windows that start every quarter hour.
+
+    Shows how busy a game day is. A row that is years late still corrects its windows.
+    """
     lake = Lake.open(spark, storage)
     activity.start_play_windows(stream_plays(spark, data_dir), lake).awaitTermination()
     return activity.windows_table(spark, lake).read().drop("first_slot", "span")
 
 
-def stream_game_sessions(spark: SparkSession, data_dir: str, storage: str | None = None) -> DataFrame:
-    """Each game's stretches of continuous play, which reveal breaks, delays and stray times."""
+def stream_game_sessions(
+    spark: SparkSession, data_dir: str, storage: str | None = None
+) -> DataFrame:
+    """Each game's stretches of continuous play, which reveal breaks, delays and stray times.
+
+    A pause of more than 15 minutes starts a new stretch, and a late row may join two.
+    """
     lake = Lake.open(spark, storage)
     activity.start_game_sessions(stream_plays(spark, data_dir), lake).awaitTermination()
     return activity.sessions_table(spark, lake).read().drop("span")
@@ -78,7 +103,11 @@ def stream_game_sessions(spark: SparkSession, data_dir: str, storage: str | None
 def stream_match_double_pulls(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
-    """The plays on which the home and the away team's pulls disagree."""
+    """The plays on which the home and the away team's pulls disagree.
+
+    One row per pair of copies that landed within 14 days of each other and differ in yards or ppa.
+    It is the earliest sign that the source has revised a game.
+    """
     lake = Lake.open(spark, storage)
     double_pulls.start_matching(stream_plays(spark, data_dir), lake).awaitTermination()
     return double_pulls.disagreements_log(spark, lake).read().drop("batch")

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.frames import no_rows, small_table, union_all
+from playlake.functions.columns import aliased, sums
 from playlake.operators.games import game_sides
 from playlake.ratings.graph import STEPS_PER_CHECKPOINT, Edges
 from playlake.schemas import WEEK_KEY, ddl
@@ -51,7 +52,7 @@ def weekly_elo(games: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
         for turns in batched(range(weeks), STEPS_PER_CHECKPOINT):
             teams = edges.compact(teams).withColumn("history", no_history)
             # This adds nothing to the join on the node, but spares reading other weeks' edges.
-            is_near = F.col("turn").between(turns[0], turns[-1])
+            is_near = f"turn >= {turns[0]} AND turn <= {turns[-1]}"
             for _ in turns:
                 teams = _after_week(edges.leaving(teams, "left", where=is_near), k_factor)
             teams = storage.checkpoint(teams)
@@ -84,28 +85,19 @@ def _weekly_meetings(games: DataFrame) -> tuple[DataFrame, int]:
 
 def _after_week(meetings: DataFrame, k_factor: float) -> DataFrame:
     """The teams at their next turn, from each team beside its meetings of this one, if any."""
-    rating, games = F.col("rating"), F.col("games")
     # A window holds the two sides of one meeting, which is how each learns the other's rating.
-    meeting = Window.partitionBy(F.least("node", "target"), F.greatest("node", "target"))
-    opponent_rating = F.sum(rating).over(meeting) - rating
-    expected = games / (1 + F.pow(10.0, (opponent_rating - rating) / SCALE))
-    after = rating + F.zeroifnull(k_factor * F.col("surprise") / games)
-    entry = F.struct(
-        "node.team", *WEEK_KEY, games, rating.alias("rating_before"), after.alias("rating_after")
-    )
-    history = F.when(games.isNull(), F.col("history")).otherwise(F.array_append("history", entry))
+    both_ratings = "sum(rating) OVER (PARTITION BY least(node, target), greatest(node, target))"
+    expected = f"games / (1 + pow(10, ({both_ratings} - 2 * rating) / {SCALE}))"
+    after = f"rating + coalesce({k_factor}D * surprise / games, 0)"
+    entry = f"(node.team, season, week, games, rating AS rating_before, {after} AS rating_after)"
+    week = aliased({"season": "max(season)", "week": "max(week)"})
     return (
-        meetings.withColumn("surprise", F.col("earned") - expected)
+        meetings.selectExpr("*", f"earned - {expected} AS surprise")
         .groupBy("node", "rating", "history")
-        .agg(
-            F.max("season").alias("season"),
-            F.max("week").alias("week"),
-            F.sum(games).alias("games"),
-            F.sum("surprise").alias("surprise"),
-        )
-        .select(
-            _node(F.col("node.turn") + 1, "node.team").alias("node"),
-            after.alias("rating"),
-            history.alias("history"),
+        .agg(*week, *sums("games", "surprise"))
+        .selectExpr(
+            "(node.turn + 1 AS turn, node.team) AS node",
+            f"{after} AS rating",
+            f"if(games IS NULL, history, array_append(history, {entry})) AS history",
         )
     )

@@ -50,16 +50,14 @@ class Edges:
         if self._placed.is_cached:
             self._placed.unpersist()
 
-    def leaving(
-        self, nodes: DataFrame, how: str = "inner", where: Column | None = None
-    ) -> DataFrame:
+    def leaving(self, nodes: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
         """Each row of ``nodes`` beside every edge that leaves its ``node`` and meets ``where``."""
-        conditions = [F.col("node") == F.col("source"), *([] if where is None else [where])]
+        condition = f"node = source AND ({where})"
         if self._hubs:
             senders = self._hubs.replicate(nodes.withColumnRenamed("node", "source"))
             nodes = senders.withColumnsRenamed({"source": "node", "_salt": "_node_salt"})
-            conditions.append(F.col("_node_salt") == F.col("_salt"))
-        return nodes.join(self._placed, conditions, how)
+            condition += " AND _node_salt = _salt"
+        return nodes.join(self._placed, F.expr(condition), how)
 
     def compact(self, rows: DataFrame) -> DataFrame:
         """Rows about this graph, in no more partitions than its size calls for.
@@ -82,16 +80,17 @@ def spread_least_label(edges: Edges, labels: DataFrame, passed_on: Column) -> Da
         return F.struct(F.col(to).alias("node"), offered.alias("offer"))
 
     kept, sent = offer("node", F.col("label"), False), offer("target", passed_on, True)
+    offers = F.inline(F.array(kept, sent))
     labels = labels.select("node", "label", F.lit(True).alias("is_fresh"))
     while True:
         labels = edges.compact(labels)
         for _ in range(STEPS_PER_CHECKPOINT):
             labels = (
-                edges.leaving(labels, "left", where=F.col("is_fresh"))
-                .select(F.inline(F.array(kept, sent)))
-                .where(F.isnotnull("node"))
+                edges.leaving(labels, "left", where="is_fresh")
+                .select(offers)
+                .where("node IS NOT NULL")
                 .groupBy("node")
-                .agg(F.min("offer").alias("offer"))
+                .agg(F.expr("min(offer) AS offer"))
                 .select("node", "offer.*")
             )
         labels, found = storage.checkpoint_with_totals(labels, fresh=F.count_if("is_fresh"))

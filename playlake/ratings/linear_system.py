@@ -63,13 +63,13 @@ def _with_image(state: DataFrame, edges: Edges) -> DataFrame:
 
 def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
     """Turn the search direction, keeping ``carry`` of the old one, and take a ``step`` along it."""
-    direction = F.col("residual") / F.col("diagonal") + carry * F.col("direction")
-    direction_image = F.col("image") + carry * F.col("direction_image")
-    return state.select(
+    direction = f"(residual / diagonal + {carry}D * direction)"
+    direction_image = f"(image + {carry}D * direction_image)"
+    return state.selectExpr(
         "node",
         "diagonal",
-        (F.col("residual") - step * direction_image).alias("residual"),
-        (F.col("value") + step * direction).alias("value"),
-        direction.alias("direction"),
-        direction_image.alias("direction_image"),
+        f"residual - {step}D * {direction_image} AS residual",
+        f"value + {step}D * {direction} AS value",
+        f"{direction} AS direction",
+        f"{direction_image} AS direction_image",
     )

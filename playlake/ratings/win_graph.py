@@ -48,8 +48,8 @@ def pagerank(games: DataFrame, damping: float = DAMPING, steps: int = PAGERANK_S
         return rows.select(source.alias("source"), target.alias("target"), weight.alias("weight"))
 
     def passed(scores: DataFrame, along: Edges) -> DataFrame:
-        received = F.sum(F.col("score") * F.col("weight")).alias("score")
-        return along.leaving(scores).groupBy(F.col("target").alias("node")).agg(received)
+        received = F.expr("sum(score * weight) AS score")
+        return along.leaving(scores).groupBy(F.expr("target AS node")).agg(received)
 
     losses = meetings.where("losses > 0")
     losses = look_up(losses, teams, team_season, find_crowded(losses, team_season))

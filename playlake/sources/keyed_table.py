@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.frames import join_null_safe, no_rows, small_table
@@ -14,36 +16,37 @@ from playlake.sources.lake import read_table, write_table
 _MAX_RANGES = 32
 
 
+class Merged(NamedTuple):
+    """How many rows a merge inserted and updated."""
+
+    inserted: int
+    updated: int
+
+
 def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that match a row of ``keys`` in all its columns; null matches null.
 
     The first key column must be a whole number. A few ranges that cover its values are pushed
     into the scan, so files sorted by it are mostly skipped. ``keys`` is read several times.
     """
-    near = stored.where(_covering_ranges(keys))
+    near = stored.where(_covering_ranges(keys, keys.columns[0]))
     return join_null_safe(near, keys.distinct(), keys.columns, "left_semi")
 
 
+@dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table with whole-number partition columns, in which rows are replaced by key.
 
     Only partitions that gain or lose a row are rewritten. Overwriting them directly would lose
     rows if the job stopped in between, so their new content is staged first and then copied over
-    them. Opening the table completes a copy that was cut short. One writer at a time.
+    them. The next change completes a copy that was cut short. One writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        columns: Mapping[str, str],
-        key: Sequence[str],
-        partition_by: Sequence[str],
-    ) -> None:
-        self.spark, self.path, self.columns = spark, path, columns
-        self.key, self.partition_by = list(key), list(partition_by)
-        self._staging = f"{path}/_staging"
-        self._finish_interrupted()
+    spark: SparkSession
+    path: str
+    columns: Mapping[str, str]
+    key: Sequence[str]
+    partition_by: Sequence[str]
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -59,20 +62,6 @@ class KeyedTable:
         """Replace the whole table and return its number of rows."""
         return self._write(rows, keep_other_partitions=False)
 
-    def newer_than_stored(self, rows: DataFrame, version: str) -> DataFrame:
-        """The ``rows`` whose key is new (``is_new``) or whose ``version`` is strictly greater."""
-        stored = (
-            self.read()
-            .where(_covering_ranges(rows.select(*self.key)))
-            .select(*self.key, F.col(version).alias("_stored"))
-        )
-        return (
-            rows.join(stored, self.key, "left")
-            .withColumn("is_new", F.isnull("_stored"))
-            .where(F.col("is_new") | (F.col(version) > F.col("_stored")))
-            .drop("_stored")
-        )
-
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Remove the stored rows that have one of ``keys`` and add ``rows``. Safe to repeat.
 
@@ -81,47 +70,79 @@ class KeyedTable:
         if not self.exists():
             self.overwrite(rows)
             return
+        self._finish_interrupted()
         with storage.cached(rows.select(*self.columns)) as added:
             keys = (added if keys is None else keys).select(*self.key)
-            touched = self._touched_partitions(added, keys)
-            if not touched:
-                return
-            stage = storage.OwnFolder(self.spark, self._staging, "rewrite")
-            write_table(self._new_content(touched, added, keys), f"{stage.path}/rows")
-        storage.touch(self.spark, f"{stage.path}/complete")
-        self._apply(stage.path)
-        stage.remove()
+            key_tells_partition = set(self.partition_by) <= set(self.key)
+            removed = keys if key_tells_partition else rows_with_keys(self.read(), keys)
+            touched = removed.select(*self.partition_by).union(added.select(*self.partition_by))
+            self._rewrite(touched.distinct().collect(), added, keys.distinct())
 
-    def _touched_partitions(self, added: DataFrame, keys: DataFrame) -> list[Row]:
-        key_tells_partition = set(self.partition_by) <= set(self.key)
-        removed = keys if key_tells_partition else rows_with_keys(self.read(), keys)
-        partitions = removed.select(*self.partition_by).union(added.select(*self.partition_by))
-        return partitions.distinct().collect()
-
-    def _new_content(self, touched: list[Row], added: DataFrame, keys: DataFrame) -> DataFrame:
-        """The rows of these partitions, plus a placeholder each that stands for an emptied one."""
-        names = ["/".join(map(str, partition)) for partition in touched]
-        stored = self.read().where(F.concat_ws("/", *self.partition_by).isin(names))
-        rows = join_null_safe(stored, keys.distinct(), self.key, "left_anti").unionByName(added)
+    def merge(self, rows: DataFrame, version: str) -> Merged:
+        """Insert the rows with a new key, and update where their ``version`` is strictly greater.
+
+        ``rows`` is read several times; its keys must be distinct and not null. If the table has a
+        column ``merge_action``, it is set to ``inserted`` or ``updated``. Safe to repeat.
+        """
+        if not self.exists():
+            return Merged(self.overwrite(rows.withColumn("merge_action", F.lit("inserted"))), 0)
+        self._finish_interrupted()
+        partition = F.struct(*self.partition_by)
+        with storage.cached(self._newer(rows, version)) as changes:
+            changed, updated, touched = changes.agg(
+                F.count("*"),
+                F.count("_stored_in"),
+                F.array_union(F.collect_set(partition), F.collect_set("_stored_in")),
+            ).first()
+            self._rewrite(touched, changes.select(*self.columns), changes.select(*self.key))
+        return Merged(changed - updated, updated)
+
+    def _newer(self, rows: DataFrame, version: str) -> DataFrame:
+        """The rows that change the table, each with the partition its key is ``_stored_in``."""
+        stored = (
+            self.read()
+            .where(_covering_ranges(rows, self.key[0]))
+            .select(*self.key, version, F.struct(*self.partition_by))
+            .toDF(*self.key, "_stored_version", "_stored_in")
+        )
+        return (
+            rows.join(stored, list(self.key), "left")
+            .where(f"_stored_in IS NULL OR {version} > _stored_version")
+            .withColumn("merge_action", F.expr("if(_stored_in IS NULL, 'inserted', 'updated')"))
+        )
+
+    def _rewrite(self, partitions: list[Row], added: DataFrame, removed_keys: DataFrame) -> None:
+        """Stage the new content of these partitions, then copy it over them."""
+        if not partitions:
+            return
+        names = ", ".join(f"'{'/'.join(map(str, partition))}'" for partition in partitions)
+        stored = self.read().where(f"concat_ws('/', {', '.join(self.partition_by)}) IN ({names})")
+        rows = join_null_safe(stored, removed_keys, self.key, "left_anti").unionByName(added)
+        # Each partition also gets a placeholder, which is all that is left of an emptied one.
         placeholders = small_table(
-            self.spark, touched, {name: self.columns[name] for name in self.partition_by}
+            self.spark, partitions, {name: self.columns[name] for name in self.partition_by}
         )
-        return rows.withColumn("_is_row", F.lit(True)).unionByName(
+        content = rows.withColumn("_is_row", F.lit(True)).unionByName(
             placeholders, allowMissingColumns=True
         )
+        stage = storage.OwnFolder(self.spark, f"{self.path}/_staging", "rewrite")
+        write_table(content, f"{stage.path}/rows")
+        storage.touch(self.spark, f"{stage.path}/complete")
+        self._apply(stage.path)
+        stage.remove()
 
     def _apply(self, stage: str) -> None:
         content = read_table(self.spark, f"{stage}/rows", {**self.columns, "_is_row": "boolean"})
         self._write(content.where("_is_row"), keep_other_partitions=True)
         sizes = content.groupBy(*self.partition_by).agg(F.count("_is_row").alias("_rows"))
         for emptied in sizes.where("_rows = 0").collect():
-            folder = "/".join(f"{name}={emptied[name]}" for name in self.partition_by)
+            folder = "/".join(f"{name}={emptied[name]:d}" for name in self.partition_by)
             nothing = no_rows(self.spark, self.columns).drop(*self.partition_by)
             write_table(nothing, f"{self.path}/{folder}")
         storage.touch(self.spark, f"{stage}/applied")
 
     def _finish_interrupted(self) -> None:
-        for marker in storage.matching_paths(self.spark, f"{self._staging}/*/complete"):
+        for marker in storage.matching_paths(self.spark, f"{self.path}/_staging/*/complete"):
             stage = marker.removesuffix("/complete")
             if not storage.exists(self.spark, f"{stage}/applied"):
                 self._apply(stage)
@@ -136,15 +157,14 @@ class KeyedTable:
         )["rows"]
 
 
-def _covering_ranges(keys: DataFrame) -> Column:
-    """A condition on the first column that all its values meet, and little else."""
-    column = F.col(keys.columns[0])
+def _covering_ranges(keys: DataFrame, column: str) -> str:
+    """A SQL condition that all values of a whole-number column meet, and little else."""
     ends = (F.min(column), F.max(column))
-    condition = column.isNull()
+    conditions = [f"{column} IS NULL"]
     low, high = keys.agg(*ends).first()
     if low is not None:
         width = (high - low) // _MAX_RANGES + 1
-        bins = keys.where(column.isNotNull()).groupBy(F.floor(column / width))
+        bins = keys.where(f"{column} IS NOT NULL").groupBy(F.expr(f"{column} div {width}"))
         for _, first, last in bins.agg(*ends).collect():
-            condition |= column.between(first, last)
-    return condition
+            conditions.append(f"({column} >= {first} AND {column} <= {last})")
+    return " OR ".join(conditions)

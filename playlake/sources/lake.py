@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -43,6 +44,11 @@ class Lake:
         """The path of the statistics table."""
         return self.path("stats/team_game_stats.parquet")
 
+    @property
+    def tables(self) -> str:
+        """The folder of the input tables that were built from this lake's own raw files."""
+        return self.path("tables")
+
     def read_processed(self, spark: SparkSession) -> DataFrame:
         """One typed row per raw record, partitioned by season and week."""
         return read_table(spark, self.processed, schemas.PROCESSED)
@@ -54,7 +60,8 @@ class Lake:
 
 def read_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A stored table with these columns in this order, also if it has no rows."""
-    return spark.read.schema(schemas.ddl(columns)).parquet(path).select(*columns)
+    rows = spark.read.schema(schemas.ddl(columns)).parquet(path)
+    return rows if rows.columns == list(columns) else rows.select(*columns)
 
 
 def write_table(
@@ -102,6 +109,17 @@ def work_table(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, storage.work_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``work_table``, for the length of one block."""
+    spark = rows.sparkSession
+    folder = storage.OwnFolder(spark, storage.shared_folder(spark), label)
+    try:
+        yield store(rows, folder.path)
+    finally:
+        folder.remove()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a table's data files. Their content is not read."""
     files = (

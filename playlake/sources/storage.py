@@ -44,7 +44,8 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(spark))
+        named = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        context.setCheckpointDir(named or _local_folder(spark))
     return context.getCheckpointDir()
 
 

@@ -10,7 +10,7 @@ from playlake.operators.game_stats import team_game_stats
 from playlake.operators.games import scoreboard
 from playlake.schemas import PLAY_KEY, PLAYS, TEAM_GAME_KEY, TEAM_GAME_STATS, WEEK_KEY
 from playlake.sources.keyed_table import KeyedTable
-from playlake.sources.lake import Lake
+from playlake.sources.lake import Lake, temporary_table
 from playlake.sources.storage import cached
 from playlake.streaming.runs import BatchLog, for_each_batch, start
 
@@ -45,7 +45,7 @@ def start_latest_plays(plays: DataFrame, lake: Lake, every: str | None = None) -
             table.overwrite(newest)
             return
         with cached(newest):
-            table.replace(table.newer_than_stored(newest, "record_id"))
+            table.merge(newest, "record_id")
 
     return start(for_each_batch(plays, upsert), lake, "latest_plays", every)
 
@@ -82,11 +82,13 @@ def scoreboard_updates(spark: SparkSession, lake: Lake) -> BatchLog:
 def start_scoreboard(plays: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep each game's furthest known state, and publish the games that each batch changed."""
 
-    def publish(boards: DataFrame, batch_id: int) -> None:
-        spark = boards.sparkSession
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark, position = batch.sparkSession, ["game_id", "record_id"]
         feed = scoreboard_updates(spark, lake)
         # Spark reports every game that got a row, also a late one that changed nothing.
-        changed = boards.join(feed.before(batch_id), ["game_id", "record_id"], "left_anti")
-        scoreboard_table(spark, lake).replace(feed.append(changed, batch_id))
+        with temporary_table(batch, "boards") as boards:
+            published = feed.before(batch_id, keys=boards.select(*position))
+            changed = feed.append(boards.join(published, position, "left_anti"), batch_id)
+        scoreboard_table(spark, lake).replace(changed)
 
     return start(for_each_batch(scoreboard(plays), publish), lake, "scoreboard", every)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.operators.revisions import disagreements, side_copies
+from playlake.operators.revisions import contested, disagreements, side_copies
 from playlake.schemas import PLAY_KEY
 from playlake.sources.lake import Lake
 from playlake.sources.storage import cached
@@ -37,9 +38,14 @@ def start_matching(plays: DataFrame, lake: Lake, every: str | None = None) -> St
     def match(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         seen = BatchLog(spark, lake.path("state/side_copies"), dict(batch.dtypes))
-        with cached(seen.before(batch_id, keys=batch.select(*PLAY_KEY))) as earlier:
-            new = seen.append(batch.distinct().join(earlier, "record_id", "left_anti"), batch_id)
-            pairs = disagreements(new, new.union(earlier)).union(disagreements(earlier, new))
+        arrived = seen.append(batch, batch_id)
+        earlier = seen.before(batch_id, keys=arrived.select(*PLAY_KEY))
+        copies = arrived.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
+        # A record that is delivered again counts once, and is not new.
+        is_new = F.bool_and("is_new").alias("is_new")
+        with cached(contested(copies).groupBy(*batch.columns).agg(is_new)) as records:
+            new, old = records.where("is_new"), records.where("NOT is_new")
+            pairs = disagreements(new, records).union(disagreements(old, new))
             disagreements_log(spark, lake).append(pairs, batch_id)
 
     return start(for_each_batch(side_copies(plays), match), lake, "double_pulls", every)
