@@ -33,7 +33,7 @@ def read_pull_untyped(
     Reading it proves that the session reaches the storage, and shows undeclared members.
     """
     path = _find(spark, lake, key_for(season, week, team))
-    return None if path is None else spark.read.json(path, multiLine=True)
+    return None if path is None else spark.read.json(path)
 
 
 def _find(spark: SparkSession, lake: Lake, key: str) -> str | None:

@@ -9,6 +9,7 @@ the text of another.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from importlib.resources import files
 
 # Each shared relation may use those before it.
@@ -46,8 +47,13 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """A query's statement, preceded by the shared relations that it uses."""
-    body, inputs = _read(name), _INPUTS.get(name, {})
+    """A query's statement, ready to run."""
+    return with_shared(_read(name), _INPUTS.get(name))
+
+
+def with_shared(body: str, inputs: Mapping[str, str] | None = None) -> str:
+    """A statement preceded by the shared relations that it uses, some replaced by ``inputs``."""
+    inputs = inputs or {}
     definitions: list[str] = []
     for relation in reversed(_SHARED):
         if re.search(rf"\b{relation}\b", " ".join([body, *definitions])):

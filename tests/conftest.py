@@ -7,6 +7,7 @@ from playlake.operators.skew import GROUP_ROWS_SETTING
 from playlake.session import get_session
 from playlake.sources.lake import Lake
 from tests import odd_tables
+from tests.helpers import write_tables
 
 REPOSITORY = Path(__file__).resolve().parents[1]
 
@@ -19,6 +20,10 @@ def session():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+            # Far from UTC and off the full hour: no result may depend on the zone.
+            "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.executorEnv.PYTHONPATH": str(REPOSITORY),
         },
     )
@@ -28,10 +33,8 @@ def session():
 
 @pytest.fixture
 def spark(session):
-    """The session, in a zone far from UTC and off the full hour: no result may depend on it."""
-    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    session.conf.unset(GROUP_ROWS_SETTING)
-    return session
+    """A session of the test's own, so that the settings and views it makes end with it."""
+    return session.newSession()
 
 
 @pytest.fixture
@@ -63,3 +66,8 @@ def medium_dir():
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

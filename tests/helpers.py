@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
-from datetime import datetime, timezone
+import json
+from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
 
@@ -10,6 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from playlake import schemas
+from playlake.functions.object_keys import key_for
+from playlake.plans import sql
 
 TABLES = {
     "plays": schemas.PLAYS,
@@ -33,7 +36,7 @@ _numbers = count(1)
 
 
 def utc(*parts):
-    return datetime(*parts, tzinfo=timezone.utc)
+    return datetime(*parts, tzinfo=UTC)
 
 
 def play(**changes):
@@ -85,8 +88,36 @@ def game(home, away, home_points, away_points, **changes):
 
 
 def raw_file(content, team="A", season=2024, week=1, landed_at=utc(2024, 9, 2)):
-    key = f"raw/year={season}/week={week}/{team}_plays.json"
-    return {"object_key": key, "landed_at": landed_at, "content": content}
+    """A landed file with this text, or with these elements as JSON."""
+    text = content if isinstance(content, str) else json.dumps(content)
+    return {"object_key": key_for(season, week, team), "landed_at": landed_at, "content": text}
+
+
+def element(**changes):
+    """A ``play`` as the source sends it."""
+    row = play(**changes)
+    return {field.member: row.get(field.column) for field in schemas.SOURCE_FIELDS}
+
+
+def response(payload, **changes):
+    """The first answer of run 1 to the request for team A in week 1 of 2024."""
+    return {
+        "response_id": next(_numbers),
+        "run_no": 1,
+        "season": 2024,
+        "week": 1,
+        "team": "A",
+        "attempt": 1,
+        "requested_at": utc(2024, 9, 2),
+        "http_status": 200,
+        "payload": json.dumps(payload) if isinstance(payload, list) else payload,
+        **changes,
+    }
+
+
+def tracked(*names):
+    """Rows of the team list."""
+    return [{"team": name, "conference": "East", "tracked": True} for name in names]
 
 
 def arrow_table(name, rows):
@@ -112,35 +143,58 @@ def duck(data_dir, statement):
         for name in TABLES:
             path = Path(data_dir) / f"{name}.parquet"
             if path.exists():
-                database.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+                files = path / "*.parquet" if path.is_dir() else path
+                database.sql(f"CREATE VIEW {name} AS FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 
+def ask(data_dir, statement):
+    """The rows of a SQL statement that may use the shared relations, such as ``latest_plays``."""
+    return tuples(duck(data_dir, sql.with_shared(statement)))
+
+
+def records(result):
+    """The rows of a DataFrame or Arrow table as dictionaries."""
+    return (result if isinstance(result, pa.Table) else result.toArrow()).to_pylist()
+
+
 def tuples(result):
     """The rows of a DataFrame or Arrow table as tuples, with times in UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return [tuple(map(_plain, row.values())) for row in table.to_pylist()]
+    return [tuple(map(_plain, row.values())) for row in records(result)]
+
+
+def data_files(folder, pattern="*.parquet"):
+    """The content of each matching file below a folder, by its relative path."""
+    files = (path for path in Path(folder).rglob(pattern) if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
 
 
 def assert_same_table(actual, expected, ordered=False):
     """Assert equal column names, types and rows. Doubles may differ in their last digits."""
     actual, expected = (t if isinstance(t, pa.Table) else t.toArrow() for t in (actual, expected))
-    assert [(f.name, f.type.id) for f in actual.schema] == [(f.name, f.type.id) for f in expected.schema]
+    assert _columns(actual) == _columns(expected)
     assert_same_rows(tuples(actual), tuples(expected), ordered)
 
 
 def assert_same_rows(actual, expected, ordered=False, tolerance=1e-9):
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
-    for ours, theirs in zip(actual, expected):
+    for ours, theirs in zip(actual, expected, strict=False):
         if ours != theirs:
-            close = (pytest.approx(v, rel=tolerance, abs=tolerance) if isinstance(v, float) else v for v in theirs)
-            assert tuple(ours) == tuple(close)
+            assert tuple(ours) == tuple(_about(value, tolerance) for value in theirs)
     assert len(actual) == len(expected)
 
 
+def _columns(table):
+    return [(field.name, field.type.id) for field in table.schema]
+
+
+def _about(value, tolerance):
+    return pytest.approx(value, rel=tolerance, abs=tolerance) if isinstance(value, float) else value
+
+
 def _plain(value):
-    return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
+    return value.astimezone(UTC) if isinstance(value, datetime) else value
 
 
 def _sort_key(row):

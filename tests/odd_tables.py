@@ -6,22 +6,29 @@ Everything here is made up for the tests, the corrupted JSON included.
 import json
 import random
 from datetime import timedelta
+from itertools import cycle, product
 
 from playlake.functions.football import STANDARD_TYPES
-from playlake.functions.object_keys import key_for
 from playlake.schemas import SOURCE_COLUMNS, SOURCE_FIELDS
-from tests.helpers import utc, write_tables
+from tests.helpers import raw_file, utc, write_tables
 
 TRACKED = ["Old Mill A&M", " Leading Space", "St. Ó'Neil [100%] +1: {x}*", "Up/Down", ".dot"]
 OTHERS = ["Touring Select", "Old Mill", "old mill", "Zürich 🏈", "￮ Wide"]
-MISSPELLED = ["OLD MILL A&M", "Old Mill A&M Univ.", "Old Mill  Annex", "ZÜRICH 🏈 ", "Old Miller", ""]
+MISSPELT = ["OLD MILL A&M", "Old Mill A&M Univ.", "Old Mill  Annex", "ZÜRICH 🏈 ", "Old Miller", ""]
 WEEKS = [(2021, 1), (2023, 2), (2024, 1), (2024, 2), (2024, 10), (2025, 1), (2025, 16)]
 
 INT_MAX = 2**31 - 1
 NUMBERS = [name for name, type_ in SOURCE_COLUMNS.items() if type_ == "int"]
 ILL_TYPED = ["7", 5.0, "n/a", "", True, {"down": 1}, [1], 12345678901, "NaN"]
-WALLCLOCKS = ["2024-09-01T12:00:00", "2024-09-01T12:00:00-05:30", "2024-02-30T12:00:00Z", "TBD", "12:30"]
-BROKEN_FILES = ["", " \n", "[]", " [ ] ", '[{"id": "1"', '{"id": "1"}', "[1]", "[{}, null]", "[{}] x", "null"]
+WALLCLOCKS = [
+    "2024-09-01T12:00:00",
+    "2024-09-01T12:00:00-05:30",
+    "2024-02-30T12:00:00Z",
+    "TBD",
+    "12:30",
+]
+EMPTY_FILES = ["", " \n", "[]", " [ ] "]
+BROKEN_FILES = ['[{"id": "1"', '{"id": "1"}', "[1]", "[{}, null]", "[{}] x", "null"]
 PAYLOADS = ["[]", "[1, 2]", '[{"id": "1"', '{"message": "no"}', "[{}] x", "", None]
 
 
@@ -34,18 +41,23 @@ def write(folder, seed=1):
         plays=_records(chance, [row for row in originals if row["game_id"] <= 50]),
         raw_files=_raw_files(chance, originals),
         api_responses=_responses(chance, originals),
-        teams=[
-            {"team": team, "conference": [None, "East", "East", "West"][n % 4], "tracked": team in TRACKED}
-            for n, team in enumerate(TRACKED + OTHERS)
-        ],
-        season_weeks=[
-            {"season": season, "week": week, "starts_at": _start(season, week), "ends_at": _start(season, week + 1)}
-            for season in range(2021, 2026)
-            for week in range(1, 16)
-        ],
+        teams=_teams(),
+        season_weeks=_calendar(),
     )
 
 
+def _teams():
+    conferences = cycle([None, "East", "East", "West"])
+    for team in TRACKED + OTHERS:
+        yield {"team": team, "conference": next(conferences), "tracked": team in TRACKED}
+
+
+def _calendar():
+    for season, week in product(range(2021, 2026), range(1, 16)):
+        span = {"starts_at": _start(season, week), "ends_at": _start(season, week + 1)}
+        yield {"season": season, "week": week, **span}
+
+
 def _start(season, week):
     return utc(season, 8, 27, 10) + timedelta(weeks=week - 1)
 
@@ -101,25 +113,29 @@ def _spoiled(chance, row):
     if chance.random() < 0.02:
         row[chance.choice(NUMBERS)] = chance.choice([INT_MAX, -INT_MAX - 1])
     if chance.random() < 0.03:
-        row[chance.choice(["offense", "defense", "home", "away"])] = chance.choice([*MISSPELLED, row["home"]])
+        name = chance.choice([*MISSPELT, row["home"]])
+        row[chance.choice(["offense", "defense", "home", "away"])] = name
     if chance.random() < 0.02:
         row["season"], row["week"] = chance.choice(WEEKS)
     if chance.random() < 0.05:
         row["yards_gained"] = 25
     if row["wallclock"] and chance.random() < 0.03:
-        row["wallclock"] += chance.choice([timedelta(microseconds=1), timedelta(minutes=20), timedelta(days=-22000)])
+        errors = [timedelta(microseconds=1), timedelta(minutes=20), timedelta(days=-22000)]
+        row["wallclock"] += chance.choice(errors)
     return row
 
 
+def _copy(chance, row):
+    spoiled = _spoiled(chance, row)
+    pulled_team = chance.choice([row["home"], row["away"]]).replace("old mill", "Old Mill")
+    delay = timedelta(days=chance.choice([0, 0, 14, 15, 29]))
+    landed_at = _start(row["season"], row["week"]) + delay
+    return {**spoiled, "pulled_team": pulled_team, "landed_at": landed_at}
+
+
 def _records(chance, originals):
     records = [
-        {
-            **_spoiled(chance, row),
-            "pulled_team": chance.choice([row["home"], row["away"]]).replace("old mill", "Old Mill"),
-            "landed_at": _start(row["season"], row["week"]) + timedelta(days=chance.choice([0, 0, 14, 15, 29])),
-        }
-        for row in originals
-        for _ in range(chance.choice([1, 1, 1, 2, 2, 5]))
+        _copy(chance, row) for row in originals for _ in range(chance.choice([1, 1, 1, 2, 2, 5]))
     ]
     for record in chance.sample(records, 20):
         record["landed_at"] = utc(2025, 1, 1)
@@ -133,25 +149,28 @@ def _json_plays(chance, originals, **layout):
     elements = []
     for row in chance.choices(originals[-400:], k=chance.choice([1, 2, 30, 60])):
         row = _spoiled(chance, row)
-        element = {field.member: row[field.column] for field in SOURCE_FIELDS if chance.random() > 0.01}
+        fields = [field for field in SOURCE_FIELDS if chance.random() > 0.01]
+        element = {field.member: row[field.column] for field in fields}
         if element.get("wallclock"):
-            element["wallclock"] = chance.choice([element["wallclock"].isoformat()] * 20 + WALLCLOCKS)
+            valid = element["wallclock"].isoformat()
+            element["wallclock"] = chance.choice([valid] * 20 + WALLCLOCKS)
         if chance.random() < 0.3:
             element[chance.choice(SOURCE_FIELDS).member] = chance.choice(ILL_TYPED)
         if chance.random() < 0.03:
             element["clock"] = {"minutes": chance.choice(ILL_TYPED), "seconds": 5}
         if chance.random() < 0.1:
-            element |= {"tags": ["a"], "airYards": chance.choice([4, 4.0, None]), "Down": 9, "unused": None}
+            element |= {"tags": ["a"], "airYards": chance.choice([4, 4.0, None])}
+            element |= {"Down": 9, "unused": None}
         elements.append(element)
     return json.dumps(elements, **layout)
 
 
 def _raw_files(chance, originals):
     pulls = chance.sample([(*week, team) for week in WEEKS for team in [*TRACKED, "Old Mill"]], 28)
-    contents = BROKEN_FILES + [_json_plays(chance, originals) for _ in pulls]
+    contents = EMPTY_FILES + BROKEN_FILES + [_json_plays(chance, originals) for _ in pulls]
     files = [
-        {"object_key": key_for(*pull), "landed_at": _start(pull[0], pull[1] + chance.choice([0, 1, 60])), "content": content}
-        for pull, content in zip(pulls, contents)
+        raw_file(content, team, season, week, _start(season, week + chance.choice([0, 1, 60])))
+        for (season, week, team), content in zip(pulls, contents, strict=False)
     ]
     strays = [
         "raw/year=2024/week=1/Old_Mill_A&M_plays.json.tmp",

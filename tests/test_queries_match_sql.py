@@ -1,7 +1,11 @@
-"""Every query that SQL can state returns exactly what its SQL does."""
+"""Every query that SQL can state returns exactly what its SQL does, and the others at least run."""
+
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
 
+from playlake.operators.skew import GROUP_ROWS_SETTING
 from playlake.plans import sql
 from playlake.plans.catalog import QUERIES
 from tests.helpers import assert_same_table, duck
@@ -24,6 +28,11 @@ CROWDED_ABOVE = {
     "lead_changes": 60,
     "offensive_tempo": 60,
     "frequent_play_sequences": 60,
+    "dedupe_plays": 60,
+    "double_pull_audit": 60,
+    "drive_summaries": 60,
+    "stream_game_sessions": 60,
+    "stats_rule_violations": 3,
     "conference_standings": 3,
     "team_rolling_form": 3,
     "similar_team_seasons": 6,
@@ -33,24 +42,77 @@ CROWDED_ABOVE = {
     "parity_circles": 3,
 }
 
+WITHOUT_SQL = sorted(set(QUERIES) - set(sql.names()))
+
+
+class Case(NamedTuple):
+    query: str
+    tables: str
+    crowded_above: int | None = None
+
+
+def cases(all_cases):
+    return pytest.mark.parametrize("case", list(all_cases), ids=lambda case: case.query)
+
+
+@pytest.fixture(scope="module")
+def folders(small_dir, odd_dir, empty_dir):
+    return {"sample": small_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def result_of(request, session, folders):
+    """A function that gives a case's result. Small queries leave cores idle, so they overlap."""
+
+    def run(case):
+        spark = session.newSession()
+        if case.crowded_above:
+            spark.conf.set(GROUP_ROWS_SETTING, str(case.crowded_above))
+        return QUERIES[case.query](spark, folders[case.tables]).toArrow()
+
+    tests = [test for test in request.session.items if test.path == request.path]
+    with ThreadPoolExecutor(5) as pool:
+        selected = (test.callspec.params["case"] for test in tests)
+        results = {case: pool.submit(run, case) for case in selected}
+        yield lambda case: results[case].result()
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def check(result_of, folders):
+    def compare(case):
+        expected = duck(folders[case.tables], sql.statement(case.query))
+        assert expected.num_rows > 0 or case.tables == "empty"
+        assert_same_table(result_of(case), expected, ordered=case.query in ORDERED)
+
+    return compare
+
+
+@cases(Case(name, "sample") for name in sql.names())
+def test_on_sample_tables(check, case):
+    check(case)
+
+
+@cases(Case(name, "odd") for name in sql.names())
+def test_on_odd_tables(check, case):
+    check(case)
+
 
-def check(spark, name, data_dir):
-    expected = duck(data_dir, sql.statement(name))
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, data_dir), expected, ordered=name in ORDERED)
+@cases(Case(name, "empty") for name in sql.names())
+def test_on_empty_tables(check, case):
+    check(case)
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+@cases(Case(name, "odd", limit) for name, limit in CROWDED_ABOVE.items())
+def test_with_crowded_keys(check, case):
+    check(case)
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_odd_tables(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@cases(Case(name, "odd") for name in WITHOUT_SQL)
+def test_others_give_rows_on_odd_tables(result_of, case):
+    assert result_of(case).num_rows > 0
 
 
-@pytest.mark.parametrize("name", CROWDED_ABOVE)
-def test_with_crowded_keys(spark, crowd, odd_dir, name):
-    crowd(CROWDED_ABOVE[name])
-    check(spark, name, odd_dir)
+@cases(Case(name, "empty") for name in WITHOUT_SQL)
+def test_others_run_on_empty_tables(result_of, case):
+    assert result_of(case).num_rows == 0 or case.query.startswith("validation")
