@@ -28,7 +28,7 @@ def export_raw_json(plays: DataFrame, lake: Lake) -> DataFrame:
 def store_game_sample(plays: DataFrame, lake: Lake, one_in: int = 10) -> DataFrame:
     """Store every row of a repeatable sample of each season's games; return the games chosen."""
     games = store(sampling.sample_games(plays, one_in), lake.path("sample/games"))
-    chosen = plays.join(games, ["season", "game_id"], "left_semi").select(*plays.columns)
+    chosen = sampling.rows_of_sample(plays, games)
     written = write_table(chosen, lake.path("sample/plays"), WEEK_KEY)
     log.info("Sampled %(rows)d rows", written)
     return games

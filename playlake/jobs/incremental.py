@@ -77,7 +77,7 @@ def merge_raw_files(files: DataFrame, lake: Lake) -> Merge:
 
 def current_stats(spark: SparkSession, lake: Lake) -> KeyedTable:
     """Team-game statistics over each play's newest copy, replaceable game by game."""
-    return KeyedTable(spark, lake.path("stats/current"), CURRENT_STATS, ["game_id"], ["season"])
+    return KeyedTable(spark, lake.path("stats/current"), CURRENT_STATS, ["game_id"], WEEK_KEY)
 
 
 def seed_current_stats(plays: DataFrame, lake: Lake) -> int:

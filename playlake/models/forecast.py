@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.columns import aliased, clipped
-from playlake.functions.football import is_success
+from playlake.functions.columns import clipped
+from playlake.functions.football import has_type
 from playlake.models import HELD_OUT_SEASON
 from playlake.models.linear import fit_linear
 from playlake.operators.games import game_results, game_sides, home_edge, home_margin
@@ -18,62 +18,68 @@ from playlake.sources import storage
 SEASON_DECAY = 0.2
 
 # A team's strength is pulled towards 0 as if it had this many further, even games.
-PRIOR_GAMES = 6
+PRIOR_GAMES = 3
 
 # A rout says no more about strength than a win by this many points.
 LARGEST_EDGE = 35
 
 # What a game says about the home side, and about how many points a unit of it is worth.
-_EVIDENCE = {"points_edge": 1, "yards_edge": 4, "success_edge": 80}
+_EVIDENCE = {"margin": 1, "ppa_edge": 65, "yards_edge": 10}
 
 
 def forecast_margins(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFrame:
     """Each game of a season with its ``margin`` for the home side and the ``predicted_margin``.
 
-    A team's strength before a week is its shrunken mean edge in points, yards per play and success
-    rate over all earlier weeks. How differences in strength become a margin, and what playing at
-    home is worth, is fitted on the seasons before.
+    A team's strength before a week is its shrunken mean edge over all earlier weeks. How a
+    difference in strength becomes a margin, and what playing at home is worth, is fitted on the
+    seasons before.
     """
-    games = game_results(
-        plays.where(F.col("season") <= season),
-        yards_edge=home_edge(F.col("yards_gained")),
-        success_edge=home_edge(is_success().cast("int")),
-    ).withColumns({"margin": home_margin(), "points_edge": home_margin()})
-    sign = F.when(F.col("team") == F.col("home"), 1).otherwise(-1)
-    sides = game_sides(storage.checkpoint(games)).withColumn("sign", sign)
-
+    games = storage.checkpoint(_game_edges(plays.where(F.col("season") <= season)))
+    sides = game_sides(games).withColumn("sign", F.expr("if(team = home, 1, -1)"))
     team_week = ["team", *WEEK_KEY]
-    strengths = _strength_before(sides, season)
     matchups = storage.checkpoint(
-        look_up(sides.drop(*_EVIDENCE), strengths, team_week, find_crowded(sides, team_week))
+        look_up(sides, _strength_before(sides, season), team_week, find_crowded(sides, team_week))
         .groupBy(*GAME_KEY, "margin")
-        .agg(*(F.sum(F.col("sign") * F.col(kind)).alias(kind) for kind in _EVIDENCE))
+        .agg(F.expr("sum(sign * strength) AS advantage"))
     )
     earlier = matchups.where(F.col("season") < season)
-    examples = earlier.selectExpr(*_EVIDENCE, "margin AS label", "1 AS weight")
-    predicted = fit_linear(examples, list(_EVIDENCE), penalty=2000).value()
+    examples = earlier.selectExpr("advantage", "margin AS label", "1 AS weight")
+    predicted = fit_linear(examples, ["advantage"], penalty=2000).value()
     return matchups.where(F.col("season") == season).select(
         *GAME_KEY, "margin", F.round(predicted, 6).alias("predicted_margin")
     )
 
 
-def _strength_before(sides: DataFrame, latest_season: int) -> DataFrame:
-    """Each team's strength by every kind of evidence, before each week in which it played."""
-    edges = {
-        kind: F.sum(F.col("sign") * clipped(f"{kind} * {worth}", -LARGEST_EDGE, LARGEST_EDGE))
+def _game_edges(plays: DataFrame) -> DataFrame:
+    """The ``game_results`` with the ``edge`` in points by which the home side played better.
+
+    A margin is largely luck, so it is averaged with what the sides did per play, where that is
+    known. Long gains are luck too, and count only up to a point.
+    """
+    steady_yards = F.when(has_type("Rush", "Pass"), clipped("yards_gained", -5, 15))
+    games = game_results(
+        plays, ppa_edge=home_edge(clipped("ppa", -10, 10)), yards_edge=home_edge(steady_yards)
+    )
+    in_points = [
+        clipped(f"{kind} * {worth}", -LARGEST_EDGE, LARGEST_EDGE)
         for kind, worth in _EVIDENCE.items()
-    }
+    ]
+    known = sum(points.isNotNull().cast("int") for points in in_points)
+    edge = sum(map(F.zeroifnull, in_points)) / known
+    return games.withColumn("margin", home_margin()).withColumn("edge", edge)
+
+
+def _strength_before(sides: DataFrame, latest_season: int) -> DataFrame:
+    """Each team's ``strength`` before each week in which it played."""
     age = F.least(latest_season - F.col("season").cast("bigint"), F.lit(100))
     weight = F.pow(1 - SEASON_DECAY, age)
     earlier = (
         Window.partitionBy("team").orderBy(*WEEK_KEY).rowsBetween(Window.unboundedPreceding, -1)
     )
     games = F.sum(weight * F.col("games")).over(earlier) + weight * PRIOR_GAMES
-    strengths = {
-        kind: F.zeroifnull(F.sum(weight * F.col(kind)).over(earlier) / games) for kind in _EVIDENCE
-    }
+    strength = F.zeroifnull(F.sum(weight * F.col("edges")).over(earlier) / games)
     return (
         sides.groupBy("team", *WEEK_KEY)
-        .agg(F.count("*").alias("games"), *aliased(edges))
-        .select("team", *WEEK_KEY, *aliased(strengths))
+        .agg(F.count("*").alias("games"), F.expr("sum(sign * edge) AS edges"))
+        .select("team", *WEEK_KEY, strength.alias("strength"))
     )

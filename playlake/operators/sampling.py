@@ -17,7 +17,7 @@ from playlake.functions.columns import present
 from playlake.functions.football import is_scrimmage
 from playlake.operators.copies import latest_plays
 from playlake.operators.sequences import Sequences
-from playlake.operators.skew import find_crowded, look_up
+from playlake.operators.skew import broadcast_if_small, find_crowded, look_up, partitions_for
 from playlake.schemas import ddl
 from playlake.sources import storage
 
@@ -41,7 +41,7 @@ def sample_games(plays: DataFrame, one_in: int = 10, seed: int = SEED) -> DataFr
         plays.where(F.isnotnull("game_id"))
         .groupBy("season", "game_id")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("lot", F.xxhash64(F.lit(seed), "season", "game_id"))
+        .withColumn("lot", _lot(seed))
     )
     return (
         Sequences.of(games, ["season"], ["lot", "game_id"], find_crowded(games, ["season"]))
@@ -53,6 +53,26 @@ def sample_games(plays: DataFrame, one_in: int = 10, seed: int = SEED) -> DataFr
     )
 
 
+def rows_of_sample(plays: DataFrame, games: DataFrame, seed: int = SEED) -> DataFrame:
+    """Every row of the ``games`` that ``sample_games`` drew from these plays with this seed.
+
+    They are each season's lowest lots, so a row is checked against its season's last lot at the
+    scan. A join with the games would shuffle all rows to keep a few.
+    """
+    drawn = F.struct(_lot(seed), "game_id")
+    last_lots = games.groupBy("season").agg(F.max(drawn).alias("last_drawn"))
+    return (
+        plays.where(F.isnotnull("game_id"))
+        .join(broadcast_if_small(last_lots), "season")
+        .where(drawn <= F.col("last_drawn"))
+        .select(*plays.columns)
+    )
+
+
+def _lot(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "season", "game_id")
+
+
 def bootstrap_intervals(
     plays: DataFrame,
     confidence: float = 0.95,
@@ -93,7 +113,7 @@ def bootstrap_intervals(
 def _game_strata(plays: DataFrame, games_per_stratum: int, seed: int) -> DataFrame:
     """Per stratum of a team-season: its games' ``values``, and a ``seed`` of its own."""
     team_season = ["team", "season"]
-    games = storage.checkpoint(
+    games, found = storage.checkpoint_with_totals(
         latest_plays(
             plays,
             F.col("offense").alias("team"),
@@ -102,13 +122,19 @@ def _game_strata(plays: DataFrame, games_per_stratum: int, seed: int) -> DataFra
             where=is_scrimmage() & present("offense", "yards_gained"),
         )
         .groupBy(*team_season, "game_id")
-        .agg(F.avg("yards_gained").alias("value"))
+        .agg(F.avg("yards_gained").alias("value")),
+        games=F.count("*"),
     )
     sizes = games.groupBy(*team_season).agg(F.count("*").alias("games"))
     stratum = F.pmod(F.xxhash64(F.lit(seed), "game_id"), F.ceil(F.col("games") / games_per_stratum))
+    # Adaptive execution would size the tasks by their few bytes, not by the resampling to come.
+    spark = plays.sparkSession
+    tasks = max(partitions_for(spark, found["games"]), spark.sparkContext.defaultParallelism)
     return (
         look_up(games, sizes, team_season, find_crowded(games, team_season))
-        .groupBy(*team_season, "games", stratum.alias("stratum"))
+        .withColumn("stratum", stratum)
+        .repartition(tasks, *team_season, "stratum")
+        .groupBy(*team_season, "games", "stratum")
         .agg(F.sort_array(F.collect_list("value")).alias("values"))
         .withColumn("seed", F.xxhash64(F.lit(seed), *team_season, "stratum"))
     )
@@ -124,12 +150,13 @@ def _resample(strata: DataFrame, resamples: int, tails: list[float]) -> DataFram
 
     A stratum that is a whole team-season returns the interval's ``bounds`` in place of the latter.
     """
+    ranks = np.quantile(np.arange(resamples), tails, method="inverted_cdf")
 
     def draw(values: np.ndarray, games: int, seed: int) -> tuple:
-        picks = np.random.default_rng(seed % 2**64).choice(values, (resamples, len(values)))
-        observed, resampled = values.sum() / games, picks.sum(axis=1) / games
+        picks = np.random.default_rng(seed % 2**64).choice(values, (len(values), resamples))
+        observed, resampled = values.sum() / games, picks.sum(axis=0) / games
         if len(values) == games:
-            return observed, np.quantile(resampled, tails, method="inverted_cdf"), None
+            return observed, np.sort(resampled)[ranks], None
         return observed, None, resampled
 
     def draw_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

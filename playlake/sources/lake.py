@@ -110,12 +110,15 @@ def work_table(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like ``work_table``, for the length of one block."""
-    spark = rows.sparkSession
+def temporary_table(
+    rows: DataFrame, label: str, reader: SparkSession | None = None
+) -> Iterator[DataFrame]:
+    """Like ``work_table``, for the length of one block. Another session may be its ``reader``."""
+    spark = reader or rows.sparkSession
     folder = storage.OwnFolder(spark, storage.shared_folder(spark), label)
     try:
-        yield store(rows, folder.path)
+        write_table(rows, folder.path)
+        yield read_table(spark, folder.path, dict(rows.dtypes))
     finally:
         folder.remove()
 

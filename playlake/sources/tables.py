@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake import schemas
 
+BATCH_BYTES = 2**40
+
 
 def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every loaded pull, copies and rows without ids included."""
@@ -54,10 +56,13 @@ def stream_plays(
 def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
     """Options of a stream that passes over no file for its age.
 
-    Without ``files_per_batch`` a batch takes all files that have arrived, so a backlog is worked
-    off in one pass and the tables downstream are written once.
+    Without ``files_per_batch`` a batch takes what has arrived, up to ``BATCH_BYTES``. A backlog is
+    then worked off in few batches, and a failure costs no more than one of them.
     """
-    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
+    if files_per_batch is None:
+        limit = {"maxBytesPerTrigger": str(BATCH_BYTES)}
+    else:
+        limit = {"maxFilesPerTrigger": str(files_per_batch)}
     return {"maxFileAge": "36500d", **limit}
 
 

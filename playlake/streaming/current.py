@@ -10,9 +10,9 @@ from playlake.operators.game_stats import team_game_stats
 from playlake.operators.games import scoreboard
 from playlake.schemas import PLAY_KEY, PLAYS, TEAM_GAME_KEY, TEAM_GAME_STATS, WEEK_KEY
 from playlake.sources.keyed_table import KeyedTable
-from playlake.sources.lake import Lake, temporary_table
+from playlake.sources.lake import Lake
 from playlake.sources.storage import cached
-from playlake.streaming.runs import BatchLog, for_each_batch, start
+from playlake.streaming.runs import BatchLog, for_each_batch, for_each_change, start
 
 SCOREBOARD = {
     "game_id": "bigint",
@@ -53,7 +53,7 @@ def start_latest_plays(plays: DataFrame, lake: Lake, every: str | None = None) -
 def team_game_stats_table(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The table that ``start_team_game_stats`` keeps."""
     path = lake.path("live/team_game_stats")
-    return KeyedTable(spark, path, TEAM_GAME_STATS, TEAM_GAME_KEY, ["season"])
+    return KeyedTable(spark, path, TEAM_GAME_STATS, TEAM_GAME_KEY, WEEK_KEY)
 
 
 def start_team_game_stats(plays: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -66,12 +66,12 @@ def start_team_game_stats(plays: DataFrame, lake: Lake, every: str | None = None
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         team_game_stats_table(changed.sparkSession, lake).replace(changed)
 
-    return start(for_each_batch(team_game_stats(plays), upsert), lake, "team_game_stats", every)
+    return start(for_each_change(team_game_stats(plays), upsert), lake, "team_game_stats", every)
 
 
 def scoreboard_table(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The table that ``start_scoreboard`` keeps."""
-    return KeyedTable(spark, lake.path("live/scoreboard"), SCOREBOARD, ["game_id"], ["season"])
+    return KeyedTable(spark, lake.path("live/scoreboard"), SCOREBOARD, ["game_id"], WEEK_KEY)
 
 
 def scoreboard_updates(spark: SparkSession, lake: Lake) -> BatchLog:
@@ -82,13 +82,12 @@ def scoreboard_updates(spark: SparkSession, lake: Lake) -> BatchLog:
 def start_scoreboard(plays: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep each game's furthest known state, and publish the games that each batch changed."""
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        spark, position = batch.sparkSession, ["game_id", "record_id"]
+    def publish(boards: DataFrame, batch_id: int) -> None:
+        spark, position = boards.sparkSession, ["game_id", "record_id"]
         feed = scoreboard_updates(spark, lake)
         # Spark reports every game that got a row, also a late one that changed nothing.
-        with temporary_table(batch, "boards") as boards:
-            published = feed.before(batch_id, keys=boards.select(*position))
-            changed = feed.append(boards.join(published, position, "left_anti"), batch_id)
+        published = feed.before(batch_id, keys=boards.select(*position))
+        changed = feed.append(boards.join(published, position, "left_anti"), batch_id)
         scoreboard_table(spark, lake).replace(changed)
 
-    return start(for_each_batch(scoreboard(plays), publish), lake, "scoreboard", every)
+    return start(for_each_change(scoreboard(plays), publish), lake, "scoreboard", every)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from playlake.frames import no_rows
 from playlake.sources import storage
 from playlake.sources.keyed_table import rows_with_keys
-from playlake.sources.lake import Lake, read_table, write_table
+from playlake.sources.lake import Lake, read_table, temporary_table, write_table
 
 
 def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
@@ -25,18 +26,34 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) ->
 
 
 def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands each batch's new or changed rows, and its number, to ``apply``.
+    """A writer that hands each batch's rows, and its number, to ``apply``.
 
     Spark cannot prune columns through ``apply``, so ``rows`` should hold only those it needs.
     """
     return rows.writeStream.outputMode("update").foreachBatch(apply)
 
 
+def for_each_change(totals: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """``for_each_batch`` for an aggregation, whose batches hold the groups that got new rows.
+
+    Spark runs such a stream without adaptive execution, which joins and writes rely on. So each
+    batch is computed once, stored, and handed over in the session that started the stream.
+    """
+
+    def hand_over(batch: DataFrame, batch_id: int) -> None:
+        with temporary_table(batch, "changes", reader=totals.sparkSession) as changed:
+            apply(changed, batch_id)
+
+    return for_each_batch(totals, hand_over)
+
+
+@dataclass(frozen=True)
 class BatchLog:
     """An append-only table with one folder per batch, which a replay of that batch overwrites."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]) -> None:
-        self.spark, self.path, self.columns = spark, path, columns
+    spark: SparkSession
+    path: str
+    columns: Mapping[str, str]
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows, sorted by the first column for lookups; return them read back."""

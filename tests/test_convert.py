@@ -78,8 +78,8 @@ def test_quarantine_keeps_the_good_neighbours(spark, lake):
     elements = [element(), element(down="2"), element(game_id="1"), element(play_id=None)]
     files = files_of(spark, raw_file(elements), raw_file("[{", "B"), raw_file("[]", "C"))
     account = convert.convert_with_quarantine(files, lake).orderBy("object_key").drop("object_key")
-    nothing = (0, 0, 0, 0)
-    assert tuples(account) == [("parsed", 4, 1, 1, 2), ("unparsable", *nothing), ("empty", *nothing)]
+    zeros = (0, 0, 0, 0)
+    assert tuples(account) == [("parsed", 4, 1, 1, 2), ("unparsable", *zeros), ("empty", *zeros)]
     assert {row.down for row in lake.read_processed(spark).collect()} == {1, None}
     quarantine = spark.read.parquet(lake.path("quarantine/records"))
     set_aside = dict(tuples(quarantine.select("reason", "record")))

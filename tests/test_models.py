@@ -61,7 +61,8 @@ def test_regressions_recover_known_weights(spark):
 def test_imputed_ppa_beats_the_mean(plays):
     rows = play_value.impute_ppa(plays).toPandas()
     known = rows.dropna(subset="ppa")
-    held_out, training = (known[(known.season == HELD_OUT_SEASON) == side] for side in (True, False))
+    is_held_out = known.season == HELD_OUT_SEASON
+    held_out, training = known[is_held_out], known[~is_held_out]
     baseline = mean_square(held_out.ppa - training.ppa.mean())
     assert mean_square(held_out.ppa - held_out.predicted_ppa) <= 0.6**2 * baseline
     assert np.isfinite(rows.predicted_ppa).all()
@@ -202,12 +203,16 @@ def test_styles_are_tight_and_repeatable(plays):
     assert_same_rows(tuples(styles.style_clusters(plays.repartition(5))), tuples(grouped))
 
 
-def test_forecasts_are_no_worse_than_the_usual_margin(plays, medium_dir):
-    earlier = f"FROM game_scores WHERE season < {HELD_OUT_SEASON}"
-    ((usual,),) = ask(medium_dir, f"SELECT avg(home_points - away_points) {earlier}")
-    rows = forecast.forecast_margins(plays).toPandas()
-    assert len(rows) >= 100
-    assert mean_square(rows.margin - rows.predicted_margin) <= mean_square(rows.margin - usual)
+def test_forecasts_beat_the_usual_margin_over_several_seasons(plays, medium_dir):
+    errors, baseline = [], []
+    for season in range(2022, HELD_OUT_SEASON + 1):
+        earlier = f"FROM game_scores WHERE season < {season}"
+        ((usual,),) = ask(medium_dir, f"SELECT avg(home_points - away_points) {earlier}")
+        rows = forecast.forecast_margins(plays, season).toPandas()
+        assert mean_square(rows.margin - rows.predicted_margin) <= mean_square(rows.margin - usual)
+        errors.extend(rows.margin - rows.predicted_margin)
+        baseline.extend(rows.margin - usual)
+    assert mean_square(errors) <= 0.95**2 * mean_square(baseline)
 
 
 def test_a_forecast_knows_nothing_of_its_own_week(odd_plays):
@@ -236,3 +241,14 @@ def test_fourth_down_advice_makes_football_sense(plays):
     assert usual_advice("distance == 1 and 35 <= yards_to_goal <= 50") == "go"
     assert usual_advice("distance >= 10 and yards_to_goal >= 70") == "punt"
     assert usual_advice("distance >= 10 and yards_to_goal <= 20") == "field_goal"
+
+
+def test_a_teams_cost_adds_up_its_decisions(odd_plays):
+    expected = []
+    for team_season, rows in fourth_down.advise(odd_plays).toPandas().groupby(["team", "season"]):
+        wrong = rows[rows.choice != rows.advice]
+        mistakes = (sum(wrong.advice == "go"), sum(wrong.choice == "go"))
+        followed = len(rows) - len(wrong)
+        expected.append((*team_season, len(rows), followed, *mistakes, wrong.wp_given_up.sum()))
+    found = tuples(fourth_down.cost_by_team(odd_plays).orderBy("team", "season"))
+    assert_same_rows(found, expected, ordered=True, tolerance=1e-6)

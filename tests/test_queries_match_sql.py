@@ -28,7 +28,6 @@ CROWDED_ABOVE = {
     "lead_changes": 60,
     "offensive_tempo": 60,
     "frequent_play_sequences": 60,
-    "dedupe_plays": 60,
     "double_pull_audit": 60,
     "drive_summaries": 60,
     "stream_game_sessions": 60,

@@ -3,7 +3,6 @@
 from itertools import pairwise
 
 import numpy as np
-import pytest
 
 from playlake.operators.games import game_results
 from playlake.plans import ratings

@@ -14,6 +14,7 @@ from playlake.streaming.convert import start_conversion
 from tests.helpers import (
     arrow_table,
     assert_same_table,
+    data_files,
     duck,
     element,
     frame,
@@ -82,6 +83,12 @@ def test_each_file_is_converted_once(spark, lake):
     assert sorted(tuples(counts)) == [(1, 2), (2, 1), (3, 1)]
 
 
+def test_a_small_week_is_one_file_however_the_state_is_partitioned(spark, lake, tmp_path, arrive):
+    arrive(arrow_table("plays", [play(game_id=number) for number in range(50)]))
+    current.start_team_game_stats(stream_plays(spark, str(tmp_path)), lake).awaitTermination()
+    assert len(data_files(current.team_game_stats_table(spark, lake).path)) == 1
+
+
 def test_the_scoreboard_publishes_only_games_that_moved_on(spark, lake, tmp_path, arrive):
     for first_game, second_game in ((5, 5), (2, 6)):
         rows = [play(game_id=1, play_number=first_game), play(game_id=2, play_number=second_game)]
