@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -37,6 +38,7 @@ _LANDED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "{*.json,part-*.
 # and a leading dot or underscore, which would hide the file from Spark or climb out of the
 # folder. They are percent-encoded on storage, as is the percent sign itself.
 _UNSAFE_IN_PATH = re.compile(r"[%:\\\x00-\x1f]|(?:^|(?<=/))[._/]|/\Z")
+_LONGEST_NAME = 255
 
 
 def land_files(files: DataFrame, lake: Lake) -> int:
@@ -95,9 +97,20 @@ def stream_files(spark: SparkSession, lake: Lake, files_per_batch: int | None =
 
 
 def _land_with_arrow(files: DataFrame, filesystem: fs.FileSystem, root: str) -> int:
+    # These functions are nested so that they travel with the job: executors need no install.
+    def paths_for(key: str) -> list[str]:
+        """Where the file of a key may lie, starting with where it is to be written."""
+        plain = _UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found[0]):02X}", key)
+        # On a mounted disk, a JVM without a UTF-8 locale silently overlooks names beyond ASCII.
+        in_ascii = quote(plain, safe=string.printable)
+        fits = max(map(len, in_ascii.split("/"))) <= _LONGEST_NAME
+        if isinstance(filesystem, fs.LocalFileSystem) and fits and in_ascii != plain:
+            return [f"{root}/{in_ascii}", f"{root}/{plain}"]
+        return [f"{root}/{plain}"]
+
     def land(key: str, content: pa.Buffer) -> bool:
-        path = f"{root}/{_UNSAFE_IN_PATH.sub(lambda found: f'%{ord(found[0]):02X}', key)}"
-        if filesystem.get_file_info(path).size:
+        path, *others = paths_for(key)
+        if any(found.size for found in filesystem.get_file_info([path, *others])):
             return False
         folder = path.rpartition("/")[0]
         filesystem.create_dir(folder)

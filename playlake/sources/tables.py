@@ -18,7 +18,7 @@ def read_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of the landing area: one row per object, with its whole content."""
-    return _on_every_core(_read(spark, data_dir, "raw_files", schemas.RAW_FILES))
+    return _on_every_core(_read(spark, data_dir, "raw_files", schemas.RAW_FILES), "object_key")
 
 
 def read_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def read_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's answer to each try of each request."""
-    return _read(spark, data_dir, "api_responses", schemas.API_RESPONSES)
+    responses = _read(spark, data_dir, "api_responses", schemas.API_RESPONSES)
+    return _on_every_core(responses, *schemas.REQUEST_KEY)
 
 
 def read_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +71,12 @@ def _read(spark: SparkSession, data_dir: str, name: str, columns: Mapping[str, s
     return spark.read.schema(schemas.ddl(columns)).parquet(f"{data_dir}/{name}.parquet")
 
 
-def _on_every_core(files: DataFrame) -> DataFrame:
+def _on_every_core(texts: DataFrame, *key: str) -> DataFrame:
     """Spread a scan that would leave most cores idle; a large table is left as it is.
 
     JSON text compresses some twenty times, so one small split hides a lot of parsing.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if 2 * files.rdd.getNumPartitions() > cores:
-        return files
-    return files.repartition(cores, "object_key")
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    if 2 * texts.rdd.getNumPartitions() > cores:
+        return texts
+    return texts.repartition(cores, *key)

@@ -51,6 +51,21 @@ def test_a_landed_file_is_never_overwritten(spark, lake, either_writer):
     assert sorted(map(json.loads, landed(spark, lake).values())) == [[1], [3]]
 
 
+def test_names_on_a_disk_can_be_read_in_any_locale(spark, lake):
+    land(spark, lake, raw_file("[1]", "Zürich 🏈"))
+    (name,) = data_files(lake.root, "*")
+    assert name.isascii()
+    assert landed(spark, lake) == {key_for(2024, 1, "Zürich 🏈"): "[1]"}
+
+
+def test_a_file_that_another_tool_named_is_not_landed_again(spark, lake):
+    theirs = Path(lake.path(key_for(2024, 1, "Zürich")))
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("[1]")
+    assert land(spark, lake, raw_file("[2]", "Zürich"), raw_file("[3]", "ü" * 100)) == 1
+    assert sorted(landed(spark, lake).values()) == ["[1]", "[3]"]
+
+
 def test_no_key_leads_out_of_the_lake(spark, lake, tmp_path):
     keys = ["../outside.json", "/outside.json", "raw/../../outside.json"]
     land(spark, lake, *({**raw_file("[]"), "object_key": key} for key in keys))
