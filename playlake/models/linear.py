@@ -8,9 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -66,44 +64,30 @@ def fit_linear(cells: DataFrame, features: Sequence[str], penalty: float = 1.0)
     Since null counts as 0, features should be centred on a typical value. The ridge ``penalty``
     does not grow with the data: it tames a fit on few rows and fades on many.
     """
-    training, found = _training_set(cells, features)
-    if found["lowest"] == found["highest"]:
-        return LinearModel(found["lowest"] or 0.0, {})
-    regression = GeneralizedLinearRegression(regParam=penalty / found["weight"])
-    return _fit(regression, training, features)
+    return _fit(cells, features, "gaussian", penalty)
 
 
 def fit_logistic(cells: DataFrame, features: Sequence[str], penalty: float = 1.0) -> LinearModel:
     """Like ``fit_linear``, for the log odds of a ``label`` that is a share between 0 and 1."""
-    outcomes = cells.selectExpr(
-        "* EXCEPT (label, weight)",
-        "stack(2, 1, weight * label, 0, weight * (1 - label)) AS (label, weight)",
-    )
-    training, found = _training_set(outcomes.where("weight > 0"), features)
-    if found["lowest"] == found["highest"]:
-        return LinearModel({0: -_MAX_LOG_ODDS, 1: _MAX_LOG_ODDS, None: 0.0}[found["lowest"]], {})
-    regression = LogisticRegression(regParam=penalty / found["weight"], standardization=False)
-    return _fit(regression, training, features)
+    return _fit(cells, features, "binomial", penalty)
 
 
-def _training_set(cells: DataFrame, features: Sequence[str]) -> tuple[DataFrame, dict[str, Any]]:
-    """The rows to pass over repeatedly, with their total weight and the range of their labels."""
+def _fit(cells: DataFrame, features: Sequence[str], family: str, penalty: float) -> LinearModel:
+    """Fit by reweighted least squares, which for so few features takes a handful of passes."""
     values = ", ".join(map(_or_zero, features))
-    return storage.checkpoint_with_totals(
+    training, found = storage.checkpoint_with_totals(
         cells.selectExpr("double(label)", "double(weight)", f"array({values}) AS features"),
         weight=F.sum("weight"),
         lowest=F.min("label"),
         highest=F.max("label"),
     )
-
-
-def _fit(
-    regression: GeneralizedLinearRegression | LogisticRegression,
-    training: DataFrame,
-    features: Sequence[str],
-) -> LinearModel:
-    vectors = training.withColumn("features", array_to_vector(F.col("features")))
-    model = regression.setWeightCol("weight").fit(vectors)
+    if not found["weight"]:
+        return LinearModel(0.0, {})
+    if family == "gaussian" and found["lowest"] == found["highest"]:
+        return LinearModel(found["lowest"], {})
+    model = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=penalty / found["weight"], tol=1e-5
+    ).fit(training.withColumn("features", array_to_vector(F.col("features"))))
     weights = model.coefficients.toArray().round(WEIGHT_PLACES).tolist()
     intercept = round(model.intercept, WEIGHT_PLACES)
     return LinearModel(intercept, dict(zip(features, weights, strict=True)))

@@ -11,7 +11,7 @@ from playlake.operators import ingest, quality, raw_quality, revisions
 from playlake.operators.game_stats import team_game_stats
 from playlake.sources.lake import Lake
 from playlake.sources.tables import (
-    read_api_responses,
+    read_api_log,
     read_plays,
     read_raw_files,
     read_season_weeks,
@@ -108,7 +108,7 @@ def api_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``wait_seconds`` is the time spent backing off, which tells whether to slow the requests down.
     """
-    return ingest.request_health(read_api_responses(spark, data_dir))
+    return ingest.request_health(read_api_log(spark, data_dir))
 
 
 def double_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,11 @@ def read_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_every_core(responses, *schemas.REQUEST_KEY)
 
 
+def read_api_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's answers without their payloads."""
+    return _read(spark, data_dir, "api_responses", schemas.API_RESPONSES).drop("payload")
+
+
 def read_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team list, with each team's conference and whether its plays are requested."""
     return _read(spark, data_dir, "teams", schemas.TEAMS)

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.operators.raw_plays import convert_files
 from playlake.schemas import PROCESSED, WEEK_KEY
 from playlake.sources.lake import Lake
+from playlake.sources.landing import stream_files
 from playlake.streaming.runs import start
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 16
+
 
 def start_conversion(files: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each play file of a stream of landed files to the processed table exactly once.
@@ -26,3 +33,26 @@ def start_conversion(files: DataFrame, lake: Lake, every: str | None = None) ->
         .options(path=lake.processed, compression="snappy")
     )
     return start(writer, lake, "conversion", every)
+
+
+def catch_up(spark: SparkSession, lake: Lake) -> None:
+    """Resume the conversion of a lake, work off the files that have landed since, and end."""
+    with _few_listing_tasks(spark):
+        start_conversion(stream_files(spark, lake), lake).awaitTermination()
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """For one block, have a batch's files looked up with about one task per core.
+
+    Spark's default is a task per file, and scheduling those takes longer than converting small
+    files does. A value that the session sets itself is left alone.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)

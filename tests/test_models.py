@@ -143,6 +143,12 @@ def test_pass_probability_beats_any_constant(plays):
     assert log_loss(rows.is_pass, rows.pass_probability) <= 0.97 * baseline
 
 
+def test_predictions_do_not_depend_on_the_partitioning(spark, plays):
+    first = tuples(play_call.pass_probabilities(plays))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_same_rows(tuples(play_call.pass_probabilities(plays)), first)
+
+
 def test_what_a_play_led_to_changes_no_pass_probability(odd_plays):
     other = changed(odd_plays, "true", play_text="", yards_gained=0, ppa=0.0)
     first, second = (tuples(play_call.pass_probabilities(rows)) for rows in (odd_plays, other))

@@ -50,6 +50,7 @@ def test_later_stages_run_after_a_failed_one(spark, lake, tmp_path):
 
 def test_a_restart_leaves_nothing_of_a_stopped_run(spark, lake, tables):
     landing.land_files(frame(spark, "raw_files", [raw_file(GAME)]), lake)
+    # The broken files are made up for this test, and stand for what a stopped run leaves.
     for folder in (f"{lake.processed}/season=2024/week=7", lake.stats):
         Path(folder).mkdir(parents=True)
         Path(folder, "cut-off.parquet").write_bytes(b"PAR1")

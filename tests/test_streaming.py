@@ -75,7 +75,7 @@ def test_each_file_is_converted_once(spark, lake):
         landing.land_files(frame(spark, "raw_files", files), lake)
         start_conversion(landing.stream_files(spark, lake, 1), lake).awaitTermination()
 
-    # The second file is cut off on purpose.
+    # The cut-off file is made up for this test.
     land_and_convert(raw_file([element(), element()]), raw_file("[{", week=2))
     forget_last_commit(lake)
     land_and_convert(raw_file([element()], week=3))
