@@ -26,6 +26,7 @@ from playlake.sources.source_api import SourceApi
 from playlake.sources.tables import read_raw_files, read_teams, stream_plays
 from playlake.streaming import activity, current, double_pulls
 from playlake.streaming.convert import start_conversion
+from playlake.streaming.runs import few_listing_tasks
 
 TOKEN_VARIABLE = "PLAYLAKE_API_TOKEN"
 
@@ -171,7 +172,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         arrivals = landing.stream_files(spark, args.storage, args.files_per_batch)
     else:
         arrivals = stream_plays(spark, args.plays_in or args.storage.tables, args.files_per_batch)
-    STREAMS[args.stream](arrivals, args.storage, args.every).awaitTermination()
+    with few_listing_tasks(spark):
+        STREAMS[args.stream](arrivals, args.storage, args.every).awaitTermination()
 
 
 def _describe_queries() -> str:

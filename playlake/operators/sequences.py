@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playlake.functions.columns import aliased
-from playlake.operators.skew import Crowded
+from playlake.operators.skew import Crowded, find_crowded
 from playlake.sources.lake import work_table
 
 _Step = Callable[[DataFrame], DataFrame]
@@ -36,8 +36,12 @@ class Sequences:
     ) -> Sequences:
         """Group rows by non-null columns and order each group, ascending.
 
-        ``crowded`` may have been found on any part of the group's columns.
+        ``crowded`` may have been found on a coarser key that is cheaper to count, such as the game
+        of a drive. If that has crowded values, the rows are stored and counted by the whole group.
         """
+        if crowded is not None and crowded.key != list(group):
+            rows = work_table(rows, "sequences")
+            crowded = find_crowded(rows, group)
         if crowded is None:
             return cls(tuple(group), tuple(order), rows, None)
         split = (

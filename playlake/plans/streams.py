@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from playlake.operators.quality import weekly_totals
 from playlake.sources.lake import Lake
-from playlake.sources.landing import land_files
+from playlake.sources.landing import land_files, stream_files
 from playlake.sources.tables import read_raw_files, stream_plays
 from playlake.streaming import activity, convert, current, double_pulls
+from playlake.streaming.runs import few_listing_tasks
 
 
 def stream_convert_raw_files(
@@ -32,7 +33,8 @@ def stream_convert_raw_files(
     is_early = F.col("landed_at") < restart_at
     for arrivals in (files.where(is_early), files.where(~is_early)):
         land_files(arrivals, lake)
-        convert.catch_up(spark, lake)
+        with few_listing_tasks(spark):
+            convert.start_conversion(stream_files(spark, lake), lake).awaitTermination()
     totals = weekly_totals(lake.read_processed(spark))
     return totals.drop("games")
 

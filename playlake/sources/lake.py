@@ -24,6 +24,8 @@ class Lake:
     def __post_init__(self) -> None:
         if not self.root or not self.root.strip():
             raise ValueError("A storage location is required.")
+        if set(self.root) & set("*?[]{}"):
+            raise ValueError(f"Spark would read the storage location {self.root} as a pattern.")
 
     @classmethod
     def open(cls, spark: SparkSession, root: str | None = None) -> Lake:

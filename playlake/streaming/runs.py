@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from playlake.sources import storage
 from playlake.sources.keyed_table import rows_with_keys
 from playlake.sources.lake import Lake, read_table, temporary_table, write_table
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_MIN_LISTING_TASKS = 16
+
 
 def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
     """Start or resume the stream of this name.
@@ -25,6 +29,23 @@ def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) ->
     return writer.trigger(**trigger).start(checkpointLocation=lake.path(f"checkpoints/{name}"))
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have streams that run within this block look up their files with about one task per core.
+
+    Spark's default is a task per file, and scheduling those takes longer than converting small
+    files does. A value that the session sets itself is left alone.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
+
 def for_each_batch(rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands each batch's rows, and its number, to ``apply``.
 

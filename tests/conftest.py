@@ -17,7 +17,8 @@ def session():
     spark = get_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            # Each task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",

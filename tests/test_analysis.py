@@ -73,7 +73,7 @@ def test_a_value_that_moves_to_the_next_field_is_a_revision(spark):
     ]
 
 
-@pytest.mark.parametrize("rows_per_task", [10_000, 60])
+@pytest.mark.parametrize("rows_per_task", [10_000, 60, 8])
 def test_scoring_chances_match_value_iteration(spark, odd_dir, crowd, rows_per_task):
     crowd(rows_per_task)
     steps = """

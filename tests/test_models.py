@@ -85,7 +85,7 @@ def test_expected_points_beat_any_constant(plays):
     assert rows.groupby(["down", "distance", "yards_to_goal"]).expected_points.nunique().max() == 1
 
 
-@pytest.mark.parametrize("rows_per_task", [10_000, 60])
+@pytest.mark.parametrize("rows_per_task", [10_000, 8])
 def test_drive_points_come_from_the_whole_drive(odd_plays, odd_dir, crowd, rows_per_task):
     crowd(rows_per_task)
     expected = f"""

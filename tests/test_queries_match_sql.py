@@ -24,10 +24,10 @@ ORDERED = {
 
 # The queries that take another way for crowded keys, and a limit that some of their keys exceed.
 CROWDED_ABOVE = {
-    "play_revision_history": 60,
-    "lead_changes": 60,
-    "offensive_tempo": 60,
-    "frequent_play_sequences": 60,
+    "play_revision_history": 4,
+    "lead_changes": 20,
+    "offensive_tempo": 8,
+    "frequent_play_sequences": 8,
     "double_pull_audit": 60,
     "drive_summaries": 60,
     "stream_game_sessions": 60,

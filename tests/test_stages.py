@@ -32,9 +32,10 @@ def tables(tmp_path):
     return write_tables(tmp_path, teams=tracked("A", "B"), api_responses=answers)
 
 
-def test_a_lake_needs_a_location():
+@pytest.mark.parametrize("root", ["", " ", "lakes/[new]"])
+def test_a_lake_needs_a_plain_location(root):
     with pytest.raises(ValueError, match="storage location"):
-        Lake(" ")
+        Lake(root)
 
 
 def test_later_stages_run_after_a_failed_one(spark, lake, tmp_path):

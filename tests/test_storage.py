@@ -1,11 +1,14 @@
-"""Where intermediate results go, and what gets removed."""
+"""Where intermediate results go, what gets removed, and what a lost task leaves behind."""
 
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from playlake.sources import storage
-from playlake.sources.lake import temporary_table
+from playlake.sources import landing, storage
+from playlake.sources.lake import temporary_table, write_table
+from tests.helpers import data_files, frame, raw_file
 
 
 def session_on(master, folder):
@@ -37,3 +40,30 @@ def test_a_temporary_table_is_shared_and_goes_even_after_an_error(spark):
         raise ZeroDivisionError
     assert not storage.exists(spark, path)
     assert storage.exists(spark, neighbour)
+
+
+def lost_once(rows):
+    """The same rows, from tasks whose first attempt dies after it has handed them all on."""
+
+    def hand_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    return rows.mapInArrow(hand_on, rows.schema)
+
+
+def test_a_repeated_task_is_not_counted_twice(spark, lake):
+    numbers, total = lost_once(spark.range(100, numPartitions=2)), F.sum("id")
+    written = write_table(numbers, lake.path("numbers"), tallies={"total": total})
+    assert written == {"rows": 100, "total": 4950}
+    assert spark.read.parquet(lake.path("numbers")).count() == 100
+    kept, found = storage.checkpoint_with_totals(numbers, total=total)
+    assert (kept.count(), found) == (100, {"total": 4950})
+
+
+def test_a_repeated_task_lands_each_file_once(spark, lake):
+    files = [raw_file([number], f"Team {number}") for number in range(20)]
+    landing.land_files(lost_once(frame(spark, "raw_files", files).coalesce(2)), lake)
+    expected = {file["object_key"]: file["content"].encode() for file in files}
+    assert data_files(lake.root, "*.json") == expected
