@@ -96,8 +96,7 @@ def _game(chance, game_id):
                 "yards_gained": pick([-8, -1, 0, 1, 2, 4, 5, 6, 7, 10, 19, 20]),
                 "scoring": chance.random() < 0.2,
                 "play_type": pick([*STANDARD_TYPES, "RUSH", "Rush "] + ["Rush", "Pass"] * 15),
-                "play_text": pick(["Al Ash", " Al Ash ", "Bo D'Ör Jr.", " ", "true", '{"a": 1}'])
-                + pick(["", " carries for 4 yards", ' carries for 1, "he" carries for\n\\ 🏈']),
+                "play_text": _description(chance, is_pass=number == 3),
                 "ppa": pick([0.0, -0.0, 0.0001, 0.00015, -0.00025, round(chance.gauss(0, 2), 12)]),
                 "wallclock": now,
                 "season": season,
@@ -105,6 +104,12 @@ def _game(chance, game_id):
             }
 
 
+def _description(chance, is_pass):
+    name = chance.choice(["Al Ash", " Al Ash ", "Bo D'Ör Jr.", " ", "true", '{"a": 1}'])
+    run = chance.choice(["", " carries for 4 yards", ' carries for 1, "he" carries for\n\\ 🏈'])
+    return name + (" throws to Cy Öz for 99999999999 yards" if is_pass else run)
+
+
 def _spoiled(chance, row):
     row = dict(row)
     for column in SOURCE_COLUMNS:
