@@ -93,7 +93,8 @@ def fit_classifier(
     vectors = [tf_idf(one, idf) for one in counts]
     held_back = np.zeros(len(labels), dtype=bool)
     for label in range(len(sizes)):
-        held_back[np.flatnonzero(labels == label)[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY]] = True
+        of_class = np.flatnonzero(labels == label)
+        held_back[of_class[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY]] = True
 
     taught = [(vectors[row], labels[row]) for row in np.flatnonzero(~held_back)]
     weights = follow_the_leader(taught, len(sizes), training)

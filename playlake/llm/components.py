@@ -35,8 +35,8 @@ class Forest:
 
     def links(self) -> pa.RecordBatch:
         """Each ``node`` with the least node of its tree as ``root``; roots have no row."""
-        below = self._roots != np.arange(len(self._roots))
-        return pa.record_batch({"node": self._nodes[below], "root": self._nodes[self._roots[below]]})
+        nodes, roots = self._nodes, self._nodes[self._roots]
+        return pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def near_duplicate_vectors(
     passes: int | None = None,
     block_vectors: int = BLOCK_VECTORS,
 ) -> DataFrame:
-    """Group the rows whose ``embedding`` has at least ``min_cosine`` with one of the same ``label``.
+    """Group the rows whose ``embedding`` has ``min_cosine`` or more with one of equal ``label``.
 
     Returns for each row its ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the least ``vec_id`` that links lead to) and ``kept`` (whether that is its own). Without
@@ -81,7 +81,8 @@ def near_duplicate_vectors(
         for numbers in batched(range(passes), PASSES_AT_ONCE)
     )
     members = store(points.join(connected_components(links), "node"), "grouped-vectors")
-    answers = points.join(_count_partners(members, min_cosine, block_vectors), "node", "left").select(
+    counted = _count_partners(members, min_cosine, block_vectors)
+    answers = points.join(counted, "node", "left").select(
         "content",
         (F.col("copies") - 1 + F.zeroifnull("partners")).alias("n_links"),
         F.coalesce("group_id", "first_id").alias("component_id"),
@@ -96,7 +97,7 @@ def near_duplicate_vectors(
     )
 
 
-def passes_needed(vectors: int, min_cosine: float, window: int, miss_rate: float = MISS_RATE) -> int:
+def passes_needed(vectors: int, min_cosine: float, window: int) -> int:
     """The passes after which a pair at the threshold has hardly ever failed to share a window.
 
     A pair surely shares one if it agrees on a prefix that leaves no more than half a window of the
@@ -104,7 +105,7 @@ def passes_needed(vectors: int, min_cosine: float, window: int, miss_rate: float
     """
     prefix_bits = math.log2(max(2 * vectors / window, 2))
     found = (1 - math.acos(min_cosine) / math.pi) ** prefix_bits
-    return 1 if found == 1 else math.ceil(math.log(miss_rate) / math.log1p(-found))
+    return 1 if found == 1 else math.ceil(math.log(MISS_RATE) / math.log1p(-found))
 
 
 def window_links(
@@ -217,7 +218,7 @@ def _count_partners(members: DataFrame, min_cosine: float, block_vectors: int) -
         F.ceil(F.count_if(~F.col("in_core")) / block_vectors).alias("rim_blocks"),
     )
     # A group's rim has the first blocks and its core the rest.
-    block = "if(in_core, rim_blocks + pmod(content.low, core_blocks), pmod(content.low, rim_blocks))"
+    block = "if(in_core, rim_blocks, 0) + pmod(content.low, if(in_core, core_blocks, rim_blocks))"
     met = "if(in_core, rim_blocks, rim_blocks + core_blocks)"
     laid_out = look_up(placed, store(layouts, "group-layouts"), "root")
     compared = (

@@ -26,8 +26,10 @@ SAMPLES = 64
 SAMPLE_BYTES = 4
 
 
-def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES, term_words: int = 1) -> DataFrame:
-    """Each row's ``doc_id`` and the binary ``fingerprint`` of its ``text``; see ``fingerprints``."""
+def fingerprint_documents(
+    docs: DataFrame, samples: int = SAMPLES, term_words: int = 1
+) -> DataFrame:
+    """Each row's ``doc_id`` and the ``fingerprint`` of its ``text``; see ``fingerprints``."""
     found = fingerprints("text", samples=samples, term_words=term_words)
     return docs.select("doc_id", found[0].alias("fingerprint"))
 

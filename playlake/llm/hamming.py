@@ -92,8 +92,9 @@ class SearchPlan:
                 yield _routed(part, cells, codes, np.full(len(codes), _RESIDENT))
                 for flips in range(limits.max(initial=-1) + 1):
                     going = limits >= flips
+                    homes, visitors, radii = cells[going], codes[going], limits[going] - flips
                     for mask in _flips(self.cell_bits, flips):
-                        yield _routed(part, cells[going] ^ mask, codes[going], limits[going] - flips)
+                        yield _routed(part, homes ^ mask, visitors, radii)
 
     def search(self, tile: pa.Table) -> pa.Table:
         """Probe a cell's residents for its visitors, verify the candidates and span the pairs."""
@@ -199,7 +200,8 @@ def _tiled(routed: DataFrame) -> DataFrame:
         return routed.withColumn("tile", F.lit(0))
     blocks = F.coalesce("_blocks", F.lit(1))
     own, other = F.pmod(F.xxhash64("code"), blocks), F.col("other")
-    tile = F.when(F.col("radius") == _RESIDENT, own * blocks + other).otherwise(other * blocks + own)
+    resides = F.col("radius") == _RESIDENT
+    tile = F.when(resides, own * blocks + other).otherwise(other * blocks + own)
     return (
         routed.join(crowded.values, ["part", "cell"], "left")
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))

@@ -33,14 +33,16 @@ from playlake.operators.skew import broadcast_if_small
 MAX_RATE = 4.0
 
 # A few rare words can decide a domain, so their weights must be able to grow large quickly.
-TRAINING = Training(sample_rows=12_000, rate=10.0, smoothing=0.02, l1=0.1)
+TRAINING = Training(sample_rows=12_000, rate=10.0, smoothing=0.02, l1=0.3)
 
-# The fit ends when every domain is within this share of the budget, or when it stops improving.
+# The fit ends when every domain is within this share of the budget, or when a step removes less
+# than this share of the loss.
 TOLERANCE = 1e-4
-MAX_STEPS = 100
+MIN_PROGRESS = 0.01
 
 # Each pass tries all these lengths for its step. The first is always safe.
 _STEP_LENGTHS = 2.0 ** np.arange(0, 10, 0.5)
+_ROUNDING = 1e-15
 
 _SIGNS = string.punctuation.encode()
 _SIGNS_TO_SPACES = bytes.maketrans(_SIGNS, b" " * len(_SIGNS))
@@ -50,19 +52,27 @@ _VARIETY_LEVELS = 8
 
 @dataclass(frozen=True)
 class Rates:
-    """The rates after some projected gradient steps, as a function of a document's posterior."""
+    """The rates after some projected gradient steps, as a function of a document's posterior.
+
+    A document's least rate is the one of ``floors`` that belongs to its likeliest domain.
+    """
 
     start: float
+    floors: np.ndarray
     max_rate: float
     steps: tuple[np.ndarray, ...] = ()
 
     def of(self, posteriors: np.ndarray) -> np.ndarray:
         """The rate for each row of posteriors."""
-        rates = np.full(len(posteriors), min(self.start, self.max_rate))
+        rates = np.full(len(posteriors), self.start)
         for step in self.steps:
-            rates = np.clip(rates - posteriors @ step, 0, self.max_rate)
+            rates = self.projected(rates - posteriors @ step, posteriors)
         return rates
 
+    def projected(self, rates: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
+        """The nearest permitted rates."""
+        return np.clip(rates, self.floors[posteriors.argmax(axis=1)], self.max_rate)
+
 
 def mixing_rates(
     docs: DataFrame,
@@ -71,6 +81,7 @@ def mixing_rates(
     *,
     budget: float | None = None,
     max_rate: float = MAX_RATE,
+    keep_scarce: bool = True,
     tokens: Column | None = None,
     training: Training = TRAINING,
 ) -> DataFrame:
@@ -81,6 +92,8 @@ def mixing_rates(
     row its ``doc_id``, ``n_tokens``, ``posterior`` by domain, ``rate``, the whole number of
     ``copies`` that a hash rounds the rate to, and the ``key`` that ``apply_mixture`` needs.
 
+    With ``keep_scarce``, a document whose likeliest domain has to grow has a rate of at least 1.
+
     A null text counts as empty, and a row without tokens gets rate 0. Repeated rows get the same
     rate. Labels that are null or name no target are ignored, and of several for one id the first
     by name counts. Without any, all domains are equally likely and all rates equal. Targets that
@@ -95,7 +108,7 @@ def mixing_rates(
         docs.select(document_key(), size.alias("n_tokens"), posterior.alias("posterior")),
         "posteriors",
     )
-    rates = fit_rates(scored, weights / weights.sum(), budget, max_rate)
+    rates = fit_rates(scored, weights / weights.sum(), budget, max_rate, keep_scarce)
     fitted = slice_function(lambda rows: rates.of(np.array(rows)), "double")("posterior")
     chance = F.shiftrightunsigned(F.xxhash64("key"), 11) / 2.0**53
     return scored.withColumn("rate", F.when(F.col("n_tokens") > 0, fitted).otherwise(0.0)).select(
@@ -120,7 +133,7 @@ def apply_mixture(docs: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def fit_rates(
-    scored: DataFrame, shares: np.ndarray, budget: float | None, max_rate: float
+    scored: DataFrame, shares: np.ndarray, budget: float | None, max_rate: float, keep_scarce: bool
 ) -> Rates:
     """Fit rates to rows of ``n_tokens`` and ``posterior``, starting from equal rates for all.
 
@@ -134,22 +147,25 @@ def fit_rates(
         return posteriors.T @ domain_tokens
 
     products = sum_over_batches(scored, gram, (domains, domains))
-    total = products.sum()
-    if not total:
-        return Rates(0.0, max_rate)
-    rates = Rates(1.0 if budget is None else budget / total, max_rate)
-    wanted = shares * rates.start * total
+    held = products.sum(axis=0)
+    if not held.any():
+        return Rates(0.0, np.zeros(domains), max_rate)
+    wanted = shares * (held.sum() if budget is None else budget)
+    start = min(wanted.sum() / held.sum(), max_rate)
+    rates = Rates(start, keep_scarce * (wanted >= held) * min(1.0, max_rate), max_rate)
     weighting = np.linalg.pinv(products, rcond=1e-9, hermitian=True)
-    error = min(rates.start, max_rate) * products.sum(axis=0) - wanted
 
-    while np.abs(error).max() > TOLERANCE * wanted.sum() and len(rates.steps) < MAX_STEPS:
+    # Equal rates may lie below some floors, so the first step is taken whatever its loss.
+    error, loss = start * held - wanted, np.inf
+    while np.abs(error).max() > TOLERANCE * wanted.sum():
         steps = np.outer(_STEP_LENGTHS, weighting @ error)
         errors = _totals_after(scored, rates, steps) - wanted
         losses = ((errors @ weighting) * errors).sum(axis=1)
         best = losses.argmin()
-        if error @ weighting @ error - losses[best] <= TOLERANCE**3 * total:
+        if losses[best] >= (1 - MIN_PROGRESS) * loss - _ROUNDING * held.sum():
             break
-        rates, error = replace(rates, steps=(*rates.steps, steps[best])), errors[best]
+        rates = replace(rates, steps=(*rates.steps, steps[best]))
+        error, loss = errors[best], losses[best]
     return rates
 
 
@@ -190,8 +206,8 @@ def _totals_after(scored: DataFrame, rates: Rates, steps: np.ndarray) -> np.ndar
 
     def totals(batch: pa.RecordBatch) -> np.ndarray:
         posteriors, domain_tokens = _unpacked(batch)
-        stepped = np.clip(rates.of(posteriors) - steps @ posteriors.T, 0, rates.max_rate)
-        return stepped @ domain_tokens
+        stepped = rates.of(posteriors) - steps @ posteriors.T
+        return rates.projected(stepped, posteriors) @ domain_tokens
 
     return sum_over_batches(scored, totals, steps.shape)
 

@@ -74,7 +74,8 @@ def pack_documents(
         sizes.where("size > 0")
         .selectExpr("*", f"explode(sequence(0L, size - 1, {longest}L)) AS token_start")
         .selectExpr("*", f"explode(sequence(0L, copies - 1, {bundle}L)) AS first_copy")
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "size", "token_start", "first_copy"), groups))
+        .withColumn("hash", F.xxhash64("doc_id", "size", "token_start", "first_copy"))
+        .withColumn("group", F.pmod("hash", groups))
     )
     pieces = bundles.repartition("group").selectExpr(
         "group",
@@ -100,7 +101,7 @@ def cheapest_packing(sizes: Sequence[int], costs: Mapping[int, float]) -> Packin
 
 
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float], shortest: int = 0) -> Packing:
-    """Best fit of the sizes in their order, opening no length below ``shortest``, then downsized."""
+    """Best fit of the sizes in order, opening no length below ``shortest``, then downsized."""
 
     def cheapest(needed: int, fill: float) -> int:
         roomy = (length for length in costs if length >= needed)

@@ -22,7 +22,7 @@ from playlake.sources import storage
 CONTEXT_TOKENS = 2048
 
 # Mostly clean text, with enough of the rest that a model learns to recognize it.
-DOMAIN_SHARES = {"clean": 0.94, "low_quality": 0.05, "toxic": 0.01}
+DOMAIN_SHARES = {"clean": 0.90, "low_quality": 0.06, "toxic": 0.04}
 
 # ``repeated_passages`` for DuckDB, comparing the words of all windows directly.
 REPEATED_PASSAGES_SQL = r"""

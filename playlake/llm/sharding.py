@@ -84,7 +84,7 @@ def write_shards(assigned: DataFrame, path: str) -> DataFrame:
 
 
 def build_directories(sizes: DataFrame, max_bytes: int) -> list[Directory]:
-    """Split the buckets of rows with a ``hash`` and ``n_bytes``; a hash is in just one directory."""
+    """Split the buckets of rows with a ``hash`` and ``n_bytes``; each hash is in one directory."""
     pending, left = store_and_tally(sizes, "unsharded", bytes=F.sum("n_bytes"))
     # Two levels beyond an even split leave hardly any bucket for a second pass.
     shallowest, depth = 0, ((left["bytes"] or 0) // max_bytes).bit_length() + 2

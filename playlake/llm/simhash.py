@@ -41,9 +41,7 @@ def simhash_groups(
     has a null ``component_id``. Equal fingerprints are searched once, however many rows have them.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
-    return grouped.select(
-        "key.doc_id", F.col("code").alias("fingerprint"), F.col("first.doc_id").alias("component_id")
-    )
+    return grouped.selectExpr("key.doc_id", "code AS fingerprint", "first.doc_id AS component_id")
 
 
 def drop_near_duplicates(

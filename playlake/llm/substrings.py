@@ -58,7 +58,7 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
         .groupBy("digest")
         .agg(F.collect_list(F.array("start", "stop")).alias("spans"))
     )
-    in_document = F.transform("spans", lambda span: F.transform(span, lambda at: at + F.col("start")))
+    in_document = F.expr("transform(spans, span -> array(start + span[0], start + span[1]))")
     removals = (
         look_up(places.drop("words"), store(spans, "repeated-spans"), "digest")
         .groupBy("key")

@@ -18,7 +18,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Each row's ``doc_id``, and the ``n_bytes``, ``n_tokens`` and ``prefix_table`` of its ``text``.
+    """Each row's ``doc_id``, and its ``text``'s ``n_bytes``, ``n_tokens`` and ``prefix_table``.
 
     The table holds the exact count of every prefix, as one signed byte of change per code point.
     Store it, and ``prefix_tokens`` and ``longest_prefix`` answer from it alone.
@@ -39,7 +39,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
 
 def prefix_tokens(prefix_table: Column | str, characters: Column) -> Column:
-    """The tokens in a text's first so many code points, or in all if it has fewer; null for null."""
+    """The tokens in a text's first so many code points, or all if it has fewer; null for null."""
 
     def look_up(table: bytes | None, length: int | None) -> int | None:
         if table is None or length is None:
