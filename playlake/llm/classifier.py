@@ -40,7 +40,11 @@ type Sparse = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Training:
-    """How a classifier is fitted. ``rate`` and ``smoothing`` are the method's alpha and beta."""
+    """How a classifier is fitted. ``rate`` and ``smoothing`` are the method's alpha and beta.
+
+    The sample takes about equally many texts of each class, so that a rare one is not drowned.
+    With ``true_priors``, the posteriors are shifted back to the classes' shares of all examples.
+    """
 
     sample_rows: int = 4000
     epochs: int = 3
@@ -48,6 +52,7 @@ class Training:
     smoothing: float = 0.05
     l1: float = 0.05
     l2: float = 0.001
+    true_priors: bool = False
 
 
 @dataclass(frozen=True)
@@ -78,8 +83,7 @@ def fit_classifier(
 ) -> Classifier | None:
     """Learn to tell a ``label`` from a ``text``. Rows that lack either are passed over.
 
-    The sample takes about equally many texts of each class, and the posteriors are shifted back to
-    the classes' true shares. Returns None if there is nothing to learn from.
+    Returns None if there is nothing to learn from.
     """
     examples = examples.select("text", F.col("label").cast("string")).dropna()
     sizes = dict(examples.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1))
@@ -106,7 +110,7 @@ def fit_classifier(
         slots=(np.cumsum(used) * used).astype(np.int32),
         weights=np.pad(weights[:FEATURES][used], ((1, 0), (0, 0))),
         bias=weights[FEATURES].copy(),
-        prior_shift=np.log(np.array(list(sizes.values())) / sampled),
+        prior_shift=training.true_priors * np.log(np.array(list(sizes.values())) / sampled),
     )
     logits = np.array([model.logits(vectors[row]) for row in np.flatnonzero(held_back)])
     return replace(model, temperature=fit_temperature(logits, labels[held_back]))

@@ -33,7 +33,7 @@ from playlake.operators.skew import broadcast_if_small
 MAX_RATE = 4.0
 
 # A few rare words can decide a domain, so their weights must be able to grow large quickly.
-TRAINING = Training(sample_rows=12_000, rate=10.0, smoothing=0.02, l1=0.3)
+TRAINING = Training(sample_rows=12_000, rate=10.0, smoothing=0.02, l1=0.3, true_priors=True)
 
 # The fit ends when every domain is within this share of the budget, or when a step removes less
 # than this share of the loss.
