@@ -7,12 +7,13 @@ import logging
 import os
 import textwrap
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from playlake.functions.football import BIG_PLAY_YARDS, SPECIAL_TEAMS_TYPES
-from playlake.jobs import convert, pulls, stages
+from playlake.jobs import compact, convert, pulls, stages
 from playlake.jobs.aggregate import open_stats, store_stats
 from playlake.jobs.validate import check_load, validate
 from playlake.operators import previews, reports
@@ -28,6 +29,8 @@ from playlake.streaming import activity, current, double_pulls
 from playlake.streaming.convert import start_conversion
 from playlake.streaming.runs import few_listing_tasks
 
+log = logging.getLogger(__name__)
+
 TOKEN_VARIABLE = "PLAYLAKE_API_TOKEN"
 
 STREAMS = {
@@ -49,10 +52,34 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "list":
         print(_describe_queries())
         return 0
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", filename=args.log_file)
-    logging.getLogger("playlake").setLevel(logging.INFO)
-    spark = get_session(f"playlake {args.command}", dict(args.conf))
-    return args.action(spark, args) or 0
+    with _logging(args.log_file):
+        try:
+            spark = get_session(f"playlake {args.command}", dict(args.conf))
+        except Exception:
+            log.exception("The Spark session could not start")
+            if args.action in (_run, _update, _ingest):
+                print(stages.run_without_session())
+            return 1
+        return args.action(spark, args) or 0
+
+
+@contextmanager
+def _logging(log_file: str | None) -> Iterator[None]:
+    """Log to the console, and at the same time to a file if one is named."""
+    library = logging.getLogger("playlake")
+    library.setLevel(logging.INFO)
+    handlers: list[logging.Handler] = [logging.StreamHandler()]
+    if log_file:
+        handlers.append(logging.FileHandler(log_file, encoding="utf-8"))
+    for handler in handlers:
+        handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(message)s"))
+        library.addHandler(handler)
+    try:
+        yield
+    finally:
+        for handler in handlers:
+            library.removeHandler(handler)
+            handler.close()
 
 
 def _restore(spark: SparkSession, args: Namespace) -> None:
@@ -62,16 +89,28 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace, skip: Sequence[str] = ()) -> int:
     """Ingest, convert and aggregate; the exit code is 1 if any stage failed."""
-    source = None
-    if args.source_url:
-        source = SourceApi(args.source_url, os.environ.get(TOKEN_VARIABLE), args.connections)
     summary = stages.run_stages(
-        spark, args.storage, args.tables, args.run_no, source, skip, args.seasons
+        spark, args.storage, args.tables, args.run_no, _source(args), skip, args.seasons
+    )
+    print(summary)
+    return summary.exit_code
+
+
+def _update(spark: SparkSession, args: Namespace) -> int:
+    """Like run, but convert and aggregate only what is new; give each run a new number."""
+    summary = stages.run_update(
+        spark, args.storage, args.tables, args.run_no, _source(args), args.seasons
     )
-    summary.as_table(spark).show(truncate=100)
+    print(summary)
     return summary.exit_code
 
 
+def _source(args: Namespace) -> SourceApi | None:
+    if not args.source_url:
+        return None
+    return SourceApi(args.source_url, os.environ.get(TOKEN_VARIABLE), args.connections)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> int:
     """Stage 1 alone: land the pulls that are missing."""
     return _run(spark, args, skip=(stages.CONVERT, stages.AGGREGATE))
@@ -98,8 +137,13 @@ def _aggregate(spark: SparkSession, args: Namespace) -> None:
     reports.league_averages(stored).show()
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the processed table, week by week."""
+    compact.compact(spark, args.storage, args.target_bytes).show(args.rows)
+
+
 def _build_plays(spark: SparkSession, args: Namespace) -> None:
-    """Build the plays table from the landing area, as input for the named queries."""
+    """Add newly landed files to the plays table, the input of the named queries."""
     files = landing.read_files(spark, args.storage)
     convert.store_play_table(files, read_teams(spark, args.tables), args.storage)
 
@@ -206,6 +250,7 @@ _ARGUMENTS = {
     "--no-special-teams": {"action": "store_true", "help": "leave out kicks that have a down"},
     "--tracked-in": {"metavar": "TABLES", "help": "keep the teams tracked in this folder's list"},
     "--big-play-yards": {"type": int, "default": BIG_PLAY_YARDS},
+    "--target-bytes": {"type": int, "default": compact.TARGET_BYTES, "help": "the size of a file"},
     "--sql": {"help": "a statement to run in place of the reports"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "see the command list"},
     "--keep-in": {"metavar": "STORAGE", "help": "keep the tables that the query stores here"},
@@ -216,7 +261,7 @@ _ARGUMENTS = {
     "--output": {"help": "write the whole result as Parquet to this new folder"},
     "--rows": {"type": int, "default": 50, "help": "rows to show"},
     "--conf": {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"},
-    "--log-file": {"help": "log to this file"},
+    "--log-file": {"help": "log to this file as well as to the console"},
 }
 
 _LOAD = ("--storage", "--tables", "--seasons", "--run-no", "--source-url", "--connections")
@@ -225,10 +270,12 @@ _STATS_OPTIONS = ("--deduplicate", "--no-special-teams", "--tracked-in", "--big-
 
 _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "run": (_run, _LOAD),
+    "update": (_update, _LOAD),
     "restore": (_restore, ("--storage", "--tables")),
     "ingest": (_ingest, _LOAD),
     "convert": (_convert, ("--storage", "--season", "--rows")),
     "aggregate": (_aggregate, ("--storage", *_STATS_OPTIONS)),
+    "compact": (_compact, ("--storage", "--target-bytes", "--rows")),
     "build-plays": (_build_plays, ("--storage", "--tables")),
     "validate": (_validate, ("--storage",)),
     "report": (_report, ("--storage", "--team", "--season", "--sql", "--rows")),

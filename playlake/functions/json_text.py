@@ -2,59 +2,84 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The parts of an ISO 8601 time.
+# A member name that no text can know in advance.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
+# The parts of an ISO 8601 time in its full, extended form.
 _DATE = r"(?:[0-9]{4}|[+-][0-9]{4,6})-[0-9]{2}-[0-9]{2}"
-_MINUTE = r"[T ][0-9]{2}:[0-9]{2}"
-_SECOND = r":[0-9]{2}(?:\.[0-9]+)?"
+_TIME = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
+# Rewrites that bring the other forms to that one: the basic form without separators, a decimal
+# comma, a missing time, minute or second, and a missing zone.
+_COMPLETIONS = (
+    (r"^(\d{4})(\d\d)(\d\d)(?=T|\z)", "$1-$2-$3"),
+    (r"(?<=T\d\d|T\d{4})(?=\d)", ":"),
+    (",", "."),
+    (rf"^{_DATE}\z", "$0T00"),
+    (r"[T ]\d\d(?=[Z+-]|\z)", "$0:00"),
+    (r"[T ]\d\d:\d\d(?=[Z+-]|\z)", "$0:00"),
+    (rf"{_TIME}\z", "$0Z"),
+)
+
+# A double in plain digits, however far its point lies from them.
+_PLAIN_DIGITS = "0.0" + "#" * 339
+
 
 def json_array(text: Column, element_type: str) -> Column:
     """The elements of a JSON array, or null unless the whole text is an array of such elements.
 
     An ill-typed member of an element becomes null and leaves the rest of the element intact.
     """
-    envelope = _parse_to_the_end(text, f"body ARRAY<{element_type}>, closed BOOLEAN")
+    envelope = _parse_to_the_end(text, f"body ARRAY<{element_type}>, {_END_MARK} BOOLEAN")
     # The lambda binds the parsed value, so that the text is parsed once for both its uses.
-    return F.transform(F.array(envelope), lambda once: F.when(once["closed"], once["body"]))[0]
+    return F.transform(F.array(envelope), lambda once: F.when(once[_END_MARK], once["body"]))[0]
 
 
 def json_array_size(text: Column) -> Column:
     """The length of a JSON array, found without building it; null for any other text."""
-    is_valid = _parse_to_the_end(text, "closed BOOLEAN")["closed"]
+    is_valid = _parse_to_the_end(text, f"{_END_MARK} BOOLEAN")[_END_MARK]
     return F.when(is_valid, F.json_array_length(text))
 
 
 def _parse_to_the_end(text: Column, schema: str) -> Column:
-    """Parse the text as the member ``body`` of an object that ends with the member ``closed``.
+    """Parse the text as the member ``body`` of an object whose only other member is the end mark.
 
     On its own, ``from_json`` ignores what follows the first value and takes a lone object for an
-    array of one. Inside the envelope neither passes, and ``closed`` is only reached by valid text.
+    array of one. Inside the envelope neither passes. Text that closes the envelope early never
+    reaches the mark, and text that continues it adds a third member.
     """
-    envelope = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-    return F.from_json(envelope, schema, STRICT_JSON)
+    envelope = F.concat(F.lit('{"body":'), text, F.lit(f',"{_END_MARK}":true}}'))
+    is_one_value = F.array_size(F.json_object_keys(envelope)) == 2
+    return F.when(is_one_value, F.from_json(envelope, schema, STRICT_JSON))
 
 
 def may_be_non_text(parsed: Column) -> Column:
-    """A parsed string may have been a boolean, object or array: Spark gives those as JSON text."""
-    return parsed.isin("true", "false") | parsed.startswith("{") | parsed.startswith("[")
+    """A parsed string may be Spark's rendering of a boolean, object, array or very long number."""
+    is_structure = parsed.startswith("{") | parsed.startswith("[")
+    return parsed.isin("true", "false") | is_structure | _is_scientific(parsed)
 
 
-def without_non_text(text: Column, members: Iterable[str]) -> Column:
-    """JSON text in which these members are null wherever they held a boolean, object or array.
+def text_or_digits(parsed: Column, value: Column) -> Column:
+    """A parsed string, checked against the same ``value`` parsed as a variant.
 
-    The value moves to a member named ``_``, so that the column is null as for any other ill-typed
-    value. This costs more than parsing does, so keep it for text where ``may_be_non_text``.
+    Text stays, a number becomes its plain digits, and anything else null.
     """
-    colon = rf':(?=\s*+[\[{{tf])(?<="(?:{"|".join(members)})"\s{{0,8}}:)'
-    return F.regexp_replace(text, colon, ':null,"_":')
+    is_text = F.schema_of_variant(value) == "STRING"
+    digits = F.call_function("format_number", parsed.try_cast("double"), F.lit(_PLAIN_DIGITS))
+    return F.when(is_text | ~may_be_non_text(parsed), parsed).when(_is_scientific(parsed), digits)
+
+
+def _is_scientific(parsed: Column) -> Column:
+    # The first test only spares most texts the second.
+    return parsed.substr(2, 2).contains(".") & parsed.rlike(r"^-?\d\.\d+E-?\d+\z")
 
 
 def on_one_line(text: Column) -> Column:
@@ -75,16 +100,9 @@ def is_empty_array(text: Column) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """The instant that ISO 8601 text names, in UTC if it has no zone, whatever the session's."""
-
-    def consists_of(*parts: str) -> Column:
-        return text.rlike(rf"^{''.join(parts)}\z")
-
-    completed = (
-        F.when(consists_of(_DATE, _MINUTE, _SECOND, _ZONE), text)
-        .when(consists_of(_DATE, _MINUTE, _SECOND), F.concat(text, F.lit("Z")))
-        .when(consists_of(_DATE, _MINUTE, _ZONE), F.regexp_replace(text, _MINUTE, "$0:00"))
-        .when(consists_of(_DATE, _MINUTE), F.concat(text, F.lit(":00Z")))
-        .when(consists_of(_DATE), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return completed.try_cast("timestamp_ltz")
+    """The instant that an ISO 8601 calendar date and time name, in UTC if they have no zone."""
+    full_form, completed = rf"^{_DATE}{_TIME}{_ZONE}\z", text
+    for pattern, replacement in _COMPLETIONS:
+        completed = F.regexp_replace(completed, pattern, replacement)
+    valid = F.when(text.rlike(full_form), text).otherwise(F.regexp_extract(completed, full_form, 0))
+    return valid.try_cast("timestamp_ltz")

@@ -41,15 +41,4 @@ def key_parts() -> dict[str, Column]:
 
 def name_in_key() -> Column:
     """The team that an ``object_key`` names, still with underscores for its spaces."""
-    return F.regexp_replace(whole_key(key_parts()["file"]), r"(_plays)?\.json\z", "")
-
-
-def part_key(key: Column, part: Column) -> Column:
-    """The key of a numbered part of a pull too large for one file; part 0 keeps the pull's key."""
-    numbered = F.regexp_replace(key, F.lit(r"\.json\z"), F.format_string(".part-%08d.json", part))
-    return F.when(part == 0, key).otherwise(numbered)
-
-
-def whole_key(key: Column) -> Column:
-    """The key of the pull that a part belongs to."""
-    return F.regexp_replace(key, r"\.part-[0-9]+\.json\z", ".json")
+    return F.regexp_replace(key_parts()["file"], r"(_plays)?\.json\z", "")

@@ -18,16 +18,17 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
 def rounded_mean(column: str, places: int) -> Column:
     """Aggregate: the rounded mean of a double column's non-null values, read to 12 decimals.
 
-    Each value is split into whole millionths and whole millionths of the rest. Such sums are
-    exact in any order, and as doubles they cost a fraction of what decimal sums do. A total too
-    large for a bigint is averaged in floating point.
+    Each value is split into its whole part, its millionths and the millionths of the rest. These
+    are summed as bigints, which is exact in any order for trillions of rows and costs a fraction of
+    what decimal sums do. Only a total beyond 10 ** 15, where doubles have no decimals
+    left, is averaged in floating point.
     """
-    millionths = f"rint({column} * 1e6)"
-    rest = f"rint(({column} * 1e6 - {millionths}) * 1e6)"
-    total = f"try_cast(sum({millionths}) AS BIGINT) * 1000000BD + try_cast(sum({rest}) AS BIGINT)"
+    fraction = f"({column} - rint({column})) * 1e6"
+    parts = (f"rint({column})", f"rint({fraction})", f"rint(({fraction} - rint({fraction})) * 1e6)")
+    whole, millionths, rest = (f"try_sum(floor({part}))" for part in parts)
+    total = f"({whole} * 1000000BD + {millionths}) * 1000000BD + {rest}"
     exact = _rounded_quotient(total, f"count({column}) * 1000000000000BD", places)
-    inexact = f"round(try_divide(sum({column}), count({column})), {places})"
-    return F.expr(f"coalesce({exact}, {inexact})")
+    return F.expr(f"if(abs(sum({column})) < 1e15, {exact}, sum({column}) / count({column}))")
 
 
 def _rounded_quotient(numerator: str, denominator: str, places: int) -> str:

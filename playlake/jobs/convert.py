@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.operators.raw_plays import convert_files, number_records
+from playlake.operators.raw_plays import ELEMENT_BITS, convert_files, number_files, number_records
 from playlake.operators.raw_quality import grade_records, tally_grades
+from playlake.operators.skew import small_side
 from playlake.schemas import PROCESSED, WEEK_KEY
 from playlake.sources import landing, storage
-from playlake.sources.lake import Lake, store, temporary_table, write_table
+from playlake.sources.lake import Lake, read_table, store, temporary_table, write_table
 from playlake.sources.tables import read_plays
 
 log = logging.getLogger(__name__)
 
+FILES_PER_PASS = 1_000_000
+
+LEDGER = {"object_key": "string", "file_no": "bigint"}
+
 SAMPLE_ROWS = 5
 SAMPLE_COLUMNS = (*WEEK_KEY, "game_id", "offense", "defense", "play_type", "yards_gained", "ppa")
 
@@ -33,42 +39,101 @@ def convert(spark: SparkSession, lake: Lake, season: int | None = None) -> Conve
     """Replace the processed table from the landing area.
 
     Given a season, only its files are read and only its rows are replaced. Nothing is dropped or
-    de-duplicated, and no bad file, record or time fails the job.
+    de-duplicated, and no bad file, record or time fails the job. Spark holds the list of the files
+    that it reads, so the weeks are worked off in passes of about ``FILES_PER_PASS``.
     """
-    return store_converted(landing.read_files(spark, lake, season), lake, season)
-
-
-def store_converted(files: DataFrame, lake: Lake, season: int | None = None) -> Conversion:
+    passes = [
+        store_converted(landing.read_paths(spark, folders), lake, season, keep_other_weeks=done > 0)
+        for done, folders in enumerate(_passes(spark, lake, season))
+    ]
+    return Conversion(*map(sum, zip(*map(astuple, passes), strict=True)))
+
+
+def _passes(spark: SparkSession, lake: Lake, season: int | None) -> Iterator[list[str]]:
+    """The week folders in one or more groups, none of which divides a week."""
+    weeks = landing.week_folders(spark, lake, season)
+    group: list[str] = []
+    files = 0
+    for folder in sorted(weeks, key=weeks.get):
+        if files >= FILES_PER_PASS and weeks[folder] != weeks[group[-1]]:
+            yield group
+            group, files = [], 0
+        group.append(folder)
+        files += storage.file_count(spark, folder)
+    yield group
+
+
+def store_converted(
+    files: DataFrame, lake: Lake, season: int | None = None, keep_other_weeks: bool = False
+) -> Conversion:
     """``convert`` for files that are already rows."""
+    refuse_streamed_table(files.sparkSession, lake)
     rows = convert_files(files).select(*PROCESSED, "is_unparsable")
     path, partition_by = lake.processed, WEEK_KEY
     if season is not None:
         # Overwriting the season's folder also clears a week that no longer has any rows.
         rows = rows.where(F.col("season") == season).drop("season")
         path, partition_by = f"{lake.processed}/season={season:d}", ("week",)
-    tallies = {"unparsable_files": F.count_if("is_unparsable")}
-    written = write_table(rows, path, partition_by, tallies=tallies, drop=["is_unparsable"])
+    written = write_table(
+        rows,
+        path,
+        partition_by,
+        keep_other_partitions=keep_other_weeks,
+        tallies={"unparsable_files": F.count_if("is_unparsable")},
+        drop=["is_unparsable"],
+    )
     log.info("Converted %(rows)d rows; %(unparsable_files)d files were unparsable", written)
     return Conversion(**written)
 
 
+def refuse_streamed_table(spark: SparkSession, lake: Lake) -> None:
+    """A stream keeps a list of its table's files, and replacing any would make it unreadable."""
+    if storage.exists(spark, f"{lake.processed}/_spark_metadata"):
+        raise ValueError(f"{lake.processed} is kept by the conversion stream; resume that instead.")
+
+
 def store_processed(plays: DataFrame, lake: Lake) -> int:
     """Replace the processed table with these plays and return their number."""
+    refuse_streamed_table(plays.sparkSession, lake)
     return write_table(plays.select(*PROCESSED), lake.processed, WEEK_KEY)["rows"]
 
 
 def store_play_table(files: DataFrame, teams: DataFrame, lake: Lake) -> DataFrame:
-    """Build the ``plays`` table from raw files, and return it as read back.
+    """Append the raw files that the ``plays`` table lacks, and return the table as read back.
 
-    It goes into the lake's ``tables`` folder with a copy of the team list, which makes that folder
-    an input for the analyses, ratings, models and streams.
+    It lies in the lake's ``tables`` folder with a copy of the team list, which makes that folder
+    an input for the analyses, ratings, models and streams. Stored rows and their files never
+    change, so a stream over the table sees each record once.
+
+    Files are numbered in a ledger before their rows are written. A run that stopped in between is
+    completed by the next, with the same record ids.
     """
+    spark, path = files.sparkSession, f"{lake.tables}/plays.parquet"
     # The list may have been read from the very folder that is about to be replaced.
     teams = storage.checkpoint(teams)
     write_table(teams, f"{lake.tables}/teams.parquet")
-    written = write_table(number_records(files, teams), f"{lake.tables}/plays.parquet")
-    log.info("Stored %d records in %s", written["rows"], lake.tables)
-    return read_plays(files.sparkSession, lake.tables)
+    storage.make_folder(spark, path)
+    file_no = F.shiftright("record_id", ELEMENT_BITS).alias("file_no")
+    loaded = read_plays(spark, lake.tables).select(file_no).distinct()
+    missing, found = storage.checkpoint_with_totals(
+        _ledger_with(files, lake).join(loaded, "file_no", "left_anti"), files=F.count("*")
+    )
+    if found["files"]:
+        new_files = files.join(small_side(missing, found["files"]), "object_key")
+        written = write_table(number_records(new_files, teams), path, append=True)
+        log.info("Added %d records to %s", written["rows"], lake.tables)
+    return read_plays(spark, lake.tables)
+
+
+def _ledger_with(files: DataFrame, lake: Lake) -> DataFrame:
+    """The number of every play file seen so far, after numbering the new ones among these."""
+    spark = files.sparkSession
+    path = storage.make_folder(spark, f"{lake.tables}/play_files.parquet")
+    ledger = read_table(spark, path, LEDGER)
+    last = ledger.agg(F.max("file_no")).first()[0] or 0
+    unseen = files.select("object_key", "landed_at").join(ledger, "object_key", "left_anti")
+    write_table(number_files(storage.checkpoint(unseen), last), path, append=True)
+    return read_table(spark, path, LEDGER)
 
 
 def convert_with_quarantine(files: DataFrame, lake: Lake) -> DataFrame:

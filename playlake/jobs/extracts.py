@@ -18,11 +18,15 @@ log = logging.getLogger(__name__)
 def export_raw_json(plays: DataFrame, lake: Lake) -> DataFrame:
     """Write plays into a landing area, and return each pull's control totals from the files.
 
-    Like any landing, it leaves files that are already there as they are.
+    Landed files are never overwritten, so they would pass for part of this export. A lake that
+    holds any is therefore refused with a FileExistsError.
     """
-    written = landing.land_files(raw_export.as_raw_files(plays), lake)
+    spark = plays.sparkSession
+    if landing.week_folders(spark, lake):
+        raise FileExistsError(f"{lake.root} holds raw files already; export to a new location.")
+    written = landing.land_pieces(raw_export.as_file_pieces(plays), lake)
     log.info("Exported %d files to %s", written, lake.root)
-    return raw_export.summarize_pulls(landing.read_files(plays.sparkSession, lake))
+    return raw_export.summarize_pulls(landing.read_pieces(spark, lake, raw_export.OBJECT_START))
 
 
 def store_game_sample(plays: DataFrame, lake: Lake, one_in: int = 10) -> DataFrame:

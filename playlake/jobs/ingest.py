@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.ingest import OUTCOMES, files_to_land, pending_requests, request_outcomes
+from playlake.operators.ingest import OUTCOMES, files_to_land, request_outcomes
 from playlake.sources import landing, storage
 from playlake.sources.lake import Lake, store
 from playlake.sources.source_api import SourceApi
@@ -32,10 +32,12 @@ def ingest(lake: Lake, grid: DataFrame, responses: DataFrame, run_no: int = 1) -
     failed, were empty or were never reached. Failed requests do not fail the job, but a file that
     cannot be written does, so that a success always has its file.
     """
-    landed = landing.list_landed(grid.sparkSession, lake)
-    # The outcomes are fixed before any file is written, as writing changes what counts as landed.
+    # What counts as landed is fixed before any file is written.
+    requests, found = storage.checkpoint_with_totals(
+        landing.mark_landed(grid, lake), pending=F.count_if(~F.col("is_landed"))
+    )
     outcomes, tally = storage.checkpoint_with_totals(
-        request_outcomes(grid, landed, responses, run_no),
+        request_outcomes(requests, responses, run_no, found["pending"]),
         **{outcome: F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES},
         plays=F.zeroifnull(F.sum("plays_landed")),
     )
@@ -49,5 +51,5 @@ def ingest(lake: Lake, grid: DataFrame, responses: DataFrame, run_no: int = 1) -
 
 def fetch_pending(lake: Lake, grid: DataFrame, source: SourceApi, run_no: int = 1) -> DataFrame:
     """Ask the source for the requests that have no file yet; store and return its answers."""
-    pending = pending_requests(grid, landing.list_landed(grid.sparkSession, lake))
+    pending = landing.mark_landed(grid, lake).where("NOT is_landed").select(*grid.columns)
     return store(source.fetch(pending, run_no), lake.path(f"api_responses/run-{run_no:d}"))

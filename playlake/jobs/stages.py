@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +14,14 @@ from playlake.frames import small_table
 from playlake.jobs.aggregate import store_stats
 from playlake.jobs.convert import convert
 from playlake.jobs.ingest import fetch_pending, ingest
+from playlake.jobs.update import Update
 from playlake.operators.game_stats import team_game_stats
 from playlake.operators.ingest import SEASONS, request_grid
 from playlake.operators.reports import league_averages
 from playlake.sources.lake import Lake
+from playlake.sources.landing import land_files
 from playlake.sources.source_api import SourceApi
-from playlake.sources.tables import read_api_responses, read_teams
+from playlake.sources.tables import read_api_responses, read_raw_files, read_teams
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +40,11 @@ class StageOutcome:
     row_count: int | None = None
     error: str | None = None
 
+    def __str__(self) -> str:
+        rows = "" if self.row_count is None else f", {self.row_count} rows"
+        error = "" if self.error is None else f": {self.error.splitlines()[0]}"
+        return f"{self.stage} {self.status} in {self.seconds:.1f} s{rows}{error}"
+
 
 @dataclass(frozen=True)
 class RunSummary:
@@ -44,6 +52,9 @@ class RunSummary:
 
     outcomes: tuple[StageOutcome, ...]
 
+    def __str__(self) -> str:
+        return "\n".join(map(str, self.outcomes))
+
     @property
     def exit_code(self) -> int:
         """1 if any stage failed, else 0."""
@@ -77,24 +88,65 @@ def run_stages(
     as an unbroken run: landed files are skipped, and the other two tables are replaced.
     """
 
-    def land() -> None:
-        grid = request_grid(read_teams(spark, data_dir), seasons)
-        if source is None:
-            responses = read_api_responses(spark, data_dir)
-        else:
-            responses = fetch_pending(lake, grid, source, run_no)
-        ingest(lake, grid, responses, run_no)
-
     def aggregate() -> int:
         rows = store_stats(team_game_stats(lake.read_processed(spark)), lake)
         log.info("League averages: %s", league_averages(lake.read_stats(spark)).first().asDict())
         return rows
 
+    land = partial(_land, spark, lake, data_dir, run_no, source, seasons)
     stages = {INGEST: land, CONVERT: lambda: convert(spark, lake).rows, AGGREGATE: aggregate}
+    return _run_each(stages | dict.fromkeys(skip))
+
+
+def run_update(
+    spark: SparkSession,
+    lake: Lake,
+    data_dir: str,
+    run_no: int,
+    source: SourceApi | None = None,
+    seasons: Collection[int] = SEASONS,
+) -> RunSummary:
+    """The same stages for new files only, into the lake's ``updates`` folder.
+
+    Run 0 asks no source but lands the archive of raw files, as the start for all later runs.
+    """
+
+    def land() -> None:
+        if run_no == 0:
+            land_files(read_raw_files(spark, data_dir), lake)
+        else:
+            _land(spark, lake, data_dir, run_no, source, seasons)
+
+    update = Update(spark, lake, run_no)
+    return _run_each({INGEST: land, CONVERT: update.convert, AGGREGATE: update.aggregate})
+
+
+def _land(
+    spark: SparkSession,
+    lake: Lake,
+    data_dir: str,
+    run_no: int,
+    source: SourceApi | None,
+    seasons: Collection[int],
+) -> None:
+    grid = request_grid(read_teams(spark, data_dir), seasons)
+    if source is None:
+        responses = read_api_responses(spark, data_dir)
+    else:
+        responses = fetch_pending(lake, grid, source, run_no)
+    ingest(lake, grid, responses, run_no)
+
+
+def run_without_session() -> RunSummary:
+    """The summary of a run whose Spark session could not start: every stage needs one."""
+    return _run_each(dict.fromkeys((INGEST, CONVERT, AGGREGATE)))
+
+
+def _run_each(stages: Mapping[str, Callable[[], int | None] | None]) -> RunSummary:
     outcomes = []
     for stage, work in stages.items():
-        outcomes.append(StageOutcome(stage, "SKIPPED") if stage in skip else _attempt(stage, work))
-        log.info("%(stage)s %(status)s in %(seconds).1f s, rows: %(row_count)s", vars(outcomes[-1]))
+        outcomes.append(StageOutcome(stage, "SKIPPED") if work is None else _attempt(stage, work))
+        log.info("%s", outcomes[-1])
     return RunSummary(tuple(outcomes))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlake.functions import football
 from playlake.functions.columns import present, time_slot
 from playlake.operators.copies import crowded_games
-from playlake.operators.skew import Crowded, look_up
+from playlake.operators.skew import look_up
 from playlake.schemas import PLAY_KEY
 
 SLIDE_SECONDS = 15 * 60
@@ -80,11 +80,7 @@ def play_times(plays: DataFrame) -> DataFrame:
 
 def game_sessions(times: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each game's stretches of play without a pause longer than the gap, from ``play_times``."""
-    crowded = crowded_games(times)
-    if crowded is None:
-        sessions = times.groupBy("game_id", F.session_window("wallclock", f"{gap_seconds} seconds"))
-    else:
-        sessions = _number_sessions(times, gap_seconds, crowded).groupBy("game_id", "session_no")
+    sessions = _number_sessions(times, gap_seconds).groupBy("game_id", "session_no")
     return sessions.agg(
         F.min("wallclock").alias("first_play_at"),
         F.max("wallclock").alias("last_play_at"),
@@ -92,7 +88,7 @@ def game_sessions(times: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
     ).select("game_id", "first_play_at", "last_play_at", "plays")
 
 
-def _number_sessions(times: DataFrame, gap_seconds: int, crowded: Crowded) -> DataFrame:
+def _number_sessions(times: DataFrame, gap_seconds: int) -> DataFrame:
     """Add a ``session_no`` without bringing a game's rows together, as ``session_window`` would.
 
     Times within one slot of the gap's length always share a session, so only slots are put in
@@ -109,4 +105,4 @@ def _number_sessions(times: DataFrame, gap_seconds: int, crowded: Crowded) -> Da
         .withColumn("follows_pause", pause > gap_seconds * 1_000_000)
         .select(*game_slot, F.count_if("follows_pause").over(by_slot).alias("session_no"))
     )
-    return look_up(slotted.distinct(), numbers, game_slot, crowded)
+    return look_up(slotted.distinct(), numbers, game_slot, crowded_games(times))

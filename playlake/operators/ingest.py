@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playlake.functions.columns import time_slot
 from playlake.functions.json_text import json_array_size, on_one_line
 from playlake.functions.object_keys import pull_key
-from playlake.operators.skew import small_side
+from playlake.operators.skew import BROADCAST_ROWS, small_side
 from playlake.schemas import REQUEST_KEY
 from playlake.sources.source_api import BACKOFF_BASE, MAX_ATTEMPTS, RATE_LIMITED
 
@@ -45,15 +45,19 @@ def pending_requests(grid: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def request_outcomes(
-    grid: DataFrame, landed: DataFrame, responses: DataFrame, run_no: int
+    requests: DataFrame, responses: DataFrame, run_no: int, pending: int
 ) -> DataFrame:
-    """What became of each request of the grid in one run.
+    """What became of each request in one run, given that so many have no file yet.
 
-    A request with a landed file is ``skipped``. Otherwise its first decisive answer counts: a
+    A request that ``is_landed`` is ``skipped``. Otherwise its first decisive answer counts: a
     valid JSON array is a ``success``, or ``empty`` if it has no elements, as is a client error
     other than a rate limit. A request without a decisive answer has ``failed``.
     """
-    is_landed = landed.select("object_key", F.lit(True).alias("is_landed"))
+    # Few open requests can pick out their answers at the scan. For a backfill's many, shuffling
+    # the payloads would cost more than also parsing those of landed requests.
+    if pending <= BROADCAST_ROWS:
+        still_open = F.broadcast(requests.where("NOT is_landed").select(*REQUEST_KEY))
+        responses = responses.join(still_open, list(REQUEST_KEY), "left_semi")
     elements = F.col("answer.elements")
     outcome = (
         F.when(F.col("is_landed"), "skipped")
@@ -62,9 +66,8 @@ def request_outcomes(
         .otherwise("failed")
     )
     return (
-        grid.join(is_landed, "object_key", "left")
-        .join(_decisive_answers(responses, run_no), list(REQUEST_KEY), "left")
-        .withColumn("answer", F.when(F.isnull("is_landed"), F.col("answer")))
+        requests.join(_decisive_answers(responses, run_no), list(REQUEST_KEY), "left")
+        .withColumn("answer", F.when(~F.col("is_landed"), F.col("answer")))
         .select(
             *REQUEST_KEY,
             "object_key",

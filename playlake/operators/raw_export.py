@@ -1,17 +1,20 @@
-"""From typed plays back to raw JSON files."""
+"""From typed plays back to raw JSON files.
+
+A file is never built as one value. It is written piece by piece and read back object by object,
+so a pull of any size is one file and still takes no more memory than its longest play.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions import object_keys
 from playlake.operators import raw_plays
-from playlake.operators.sequences import Sequences
-from playlake.operators.skew import find_crowded
-from playlake.schemas import SOURCE_FIELDS
+from playlake.schemas import SOURCE_FIELDS, ddl
 
-PLAYS_PER_FILE = 20_000
+# How every exported object begins. Quotes within a text are escaped, so no text contains it.
+OBJECT_START = f'{{"{SOURCE_FIELDS[0].member}":'
 
 _LOSSLESS_JSON = {
     "ignoreNullFields": "false",
@@ -20,38 +23,30 @@ _LOSSLESS_JSON = {
 }
 
 
-def as_raw_files(plays: DataFrame, plays_per_file: int = PLAYS_PER_FILE) -> DataFrame:
-    """The files that would land these plays: one JSON array per pull, in ``record_id`` order.
+def as_file_pieces(plays: DataFrame) -> DataFrame:
+    """For each play, a ``piece`` of text and its ``position`` in the file of its ``object_key``.
 
-    A pull with more than ``plays_per_file`` plays continues in numbered parts, so that no task
-    ever holds more than one file's worth of a pull.
+    Together, a file's pieces are one JSON array in ``record_id`` order.
     """
-    pull = ["season", "week", "pulled_team"]
-    keyed = plays.withColumn("pulled_team", object_keys.team_in_key("pulled_team"))
     members = F.struct(*(F.col(field.column).alias(field.member) for field in SOURCE_FIELDS))
-    objects = F.sort_array(F.collect_list(F.struct("position", "object")))["object"]
-    return (
-        Sequences.of(keyed, pull, ["record_id"], find_crowded(keyed, pull, plays_per_file))
-        .running(position=F.lit(1))
-        .rows()
-        .withColumn("object", F.to_json(members, _LOSSLESS_JSON))
-        .groupBy(*pull, F.floor((F.col("position") - 1) / plays_per_file).alias("part"))
-        .agg(F.array_join(objects, ",").alias("objects"))
-        .select(
-            object_keys.part_key(object_keys.pull_key("pulled_team"), F.col("part")),
-            F.concat(F.lit("["), "objects", F.lit("]")),
-        )
-        .toDF("object_key", "content")
+    in_file = Window.partitionBy("object_key").orderBy("record_id")
+    position, is_last = F.row_number().over(in_file), F.lead(F.lit(False), 1, True).over(in_file)
+    piece = F.concat(
+        F.when(position == 1, "[").otherwise(","), "object", F.when(is_last, "]").otherwise("")
     )
+    return plays.select(
+        object_keys.pull_key("pulled_team").alias("object_key"),
+        "record_id",
+        F.to_json(members, _LOSSLESS_JSON).alias("object"),
+    ).select("object_key", position.alias("position"), piece.alias("piece"))
 
 
-def summarize_pulls(files: DataFrame) -> DataFrame:
-    """Control totals per pull, to compare an export with the table it was made from."""
-    parsed = raw_plays.parse_plays(files).select(
-        object_keys.whole_key(F.col("object_key")).alias("object_key"), "elements"
-    )
+def summarize_pulls(pieces: DataFrame) -> DataFrame:
+    """Control totals per pull, from exported files that were cut at every ``OBJECT_START``."""
+    element = F.from_json(F.concat(F.lit(OBJECT_START), "piece"), ddl(raw_plays.member_types()))
     return (
-        raw_plays.each_element(parsed)
+        pieces.where(F.col("piece") != "[")
+        .withColumn("element", element)
         .select("object_key", *raw_plays.typed_columns())
         .groupBy("object_key")
         .agg(

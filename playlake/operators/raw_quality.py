@@ -81,13 +81,15 @@ def _parse_one_by_one(texts: DataFrame) -> DataFrame:
     """
     schema = ddl({**raw_plays.member_types(), "_corrupt": "string"})
     options = {**json_text.STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"}
-    text, lenient, strict = F.col("text"), F.col("_lenient"), F.col("_strict")
-    strict_text = F.when(raw_plays.has_doubtful_text(lenient), raw_plays.strictly_typed(text))
+    lenient, values = F.col("_lenient"), F.col("_values")
+    as_variants = F.from_json("text", raw_plays.text_variants())
+    strict = F.when(values.isNotNull(), raw_plays.strictly_typed(lenient, values))
+    lost_text = raw_plays.text_count(F.col("element")) < raw_plays.text_count(lenient)
     return (
-        texts.withColumn("_lenient", F.from_json(text, schema, options))
-        .withColumn("_strict", strict_text)
-        .withColumn("element", F.coalesce(F.from_json(strict, schema, options), lenient))
-        .withColumn("is_ill_typed", F.isnotnull("element._corrupt") | (strict != text))
+        texts.withColumn("_lenient", F.from_json("text", schema, options))
+        .withColumn("_values", F.when(raw_plays.has_doubtful_text(lenient), as_variants))
+        .withColumn("element", strict.otherwise(lenient.dropFields("_corrupt")))
+        .withColumn("is_ill_typed", lenient["_corrupt"].isNotNull() | lost_text)
     )
 
 

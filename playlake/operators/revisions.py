@@ -9,7 +9,7 @@ from playlake.functions.columns import time_slot
 from playlake.functions.football import is_identified
 from playlake.operators.copies import content_hash, crowded_games
 from playlake.operators.sequences import Sequences
-from playlake.operators.skew import broadcast_if_small, colocate
+from playlake.operators.skew import broadcast_if_small, colocate, find_crowded, join_many, look_up
 from playlake.schemas import PLAY_KEY
 
 MATCH_WITHIN_SECONDS = 14 * 24 * 3600
@@ -121,41 +121,40 @@ def contested(copies: DataFrame) -> DataFrame:
     return copies.join(broadcast_if_small(plays), list(PLAY_KEY), "left_semi")
 
 
-def disagreements(
-    home_copies: DataFrame, away_copies: DataFrame, within_seconds: int = MATCH_WITHIN_SECONDS
-) -> DataFrame:
+def disagreements(copies: DataFrame, within_seconds: int = MATCH_WITHIN_SECONDS) -> DataFrame:
     """Pairs of a home and an away copy of a play that landed close together and differ.
 
-    Both inputs are distinct ``side_copies``. Copies that agree are never paired: a home copy first
-    meets the distinct readings that the away pulls gave around that time, and only a reading that
-    differs is expanded to the records behind it.
+    The input is distinct ``side_copies``, and a pair needs one copy that ``is_new``. Copies that
+    agree are never paired: a home copy first meets the distinct readings that the away pulls gave
+    around that time, and only a reading that differs is expanded to the records behind it. The
+    copies of a crowded play are spread over many tasks on both sides.
     """
 
-    def side(copies: DataFrame, name: str) -> DataFrame:
+    def side(name: str) -> DataFrame:
         return copies.where(F.col(f"from_{name}")).select(
             *PLAY_KEY,
             F.col("record_id").alias(f"{name}_record_id"),
+            F.col("is_new").alias(f"{name}_is_new"),
             F.unix_micros("landed_at").alias(f"{name}_micros"),
             time_slot("landed_at", within_seconds).alias(f"{name}_slot"),
             F.struct(*_READING).alias(f"{name}_reading"),
         )
 
-    home, away = side(home_copies, "home"), side(away_copies, "away")
-    reading = [*PLAY_KEY, "away_slot", "away_reading"]
+    home, away, crowded = side("home"), side("away"), find_crowded(copies, PLAY_KEY)
+    reading = [*PLAY_KEY, "away_slot", "away_reading", "away_is_new"]
     nearby_slots = F.sequence(F.col("away_slot") - 1, F.col("away_slot") + 1)
     readings = away.select(*reading).distinct().withColumn("home_slot", F.explode(nearby_slots))
-    return (
-        home.join(readings, [*PLAY_KEY, "home_slot"])
-        .where("home_reading <> away_reading")
-        .join(away, reading)
-        .where(F.abs(F.col("home_micros") - F.col("away_micros")) <= within_seconds * 1_000_000)
-        .select(
-            "home_record_id",
-            "away_record_id",
-            *PLAY_KEY,
-            F.col("home_reading.yards_gained").alias("home_yards"),
-            F.col("away_reading.yards_gained").alias("away_yards"),
-            F.col("home_reading.ppa").alias("home_ppa"),
-            F.col("away_reading.ppa").alias("away_ppa"),
-        )
+    differing = look_up(home, readings, [*PLAY_KEY, "home_slot"], crowded).where(
+        "home_reading <> away_reading AND (home_is_new OR away_is_new)"
+    )
+    pairs = join_many(differing, away, reading) if crowded else differing.join(away, reading)
+    apart = F.abs(F.col("home_micros") - F.col("away_micros"))
+    return pairs.where(apart <= within_seconds * 1_000_000).select(
+        "home_record_id",
+        "away_record_id",
+        *PLAY_KEY,
+        F.col("home_reading.yards_gained").alias("home_yards"),
+        F.col("away_reading.yards_gained").alias("away_yards"),
+        F.col("home_reading.ppa").alias("home_ppa"),
+        F.col("away_reading.ppa").alias("away_ppa"),
     )

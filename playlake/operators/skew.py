@@ -110,3 +110,20 @@ def look_up(
     if crowded is None:
         return rows.join(table, list(key), how)
     return crowded.scatter(rows).join(crowded.replicate(table), [*key, "_salt"], how).drop("_salt")
+
+
+def join_many(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which either side may have many rows of a key; both are read twice.
+
+    Each side's crowded keys are cut into blocks, and every two blocks meet in a task of their own.
+    """
+    sides, salts = [left, right], []
+    for own, crowded in enumerate([find_crowded(side, key) for side in sides]):
+        if crowded is not None:
+            salts.append(f"_salt_{own}")
+            sides = [
+                (crowded.scatter if number == own else crowded.replicate)(side)
+                for number, side in enumerate(sides)
+            ]
+            sides = [side.withColumnRenamed("_salt", salts[-1]) for side in sides]
+    return sides[0].join(sides[1], [*key, *salts]).drop(*salts)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.frames import small_table
-from playlake.jobs import convert, extracts, incremental
+from playlake.jobs import convert, extracts, incremental, update
 from playlake.jobs.ingest import ingest
-from playlake.jobs.stages import AGGREGATE, CONVERT, run_stages
+from playlake.jobs.stages import AGGREGATE, CONVERT, run_stages, run_update
 from playlake.operators import ingest as requests
 from playlake.operators.quality import weekly_totals
 from playlake.sources.lake import Lake
@@ -113,7 +113,7 @@ def build_play_table(spark: SparkSession, data_dir: str, storage: str | None = N
     """Turn the raw files into a ``plays`` table, numbered in the order in which they landed.
 
     The analyses need to know which copy of a play is the newest and whose pull it came from, and
-    the processed table keeps neither.
+    the processed table keeps neither. On the same ``storage``, a later run adds only new files.
     """
     files, teams = read_raw_files(spark, data_dir), read_teams(spark, data_dir)
     return convert.store_play_table(files, teams, Lake.open(spark, storage))
@@ -156,6 +156,20 @@ def end_to_end_after_restart(
     return lake.read_stats(spark)
 
 
+def incremental_lake_update(
+    spark: SparkSession, data_dir: str, storage: str | None = None, runs: Sequence[int] = (0, 1, 2)
+) -> DataFrame:
+    """Load the archive, then update the lake by each ingest run, and return the runs' ledger.
+
+    This is the load for a running season: it converts only new files and recomputes only their
+    games. The ledger has a row per run and week that got a file, with that week's totals after it.
+    """
+    lake = Lake.open(spark, storage)
+    for run_no in runs:
+        run_update(spark, lake, data_dir, run_no).raise_if_failed()
+    return update.ledger(spark, lake)
+
+
 def export_plays_as_raw_json(
     spark: SparkSession, data_dir: str, storage: str | None = None
 ) -> DataFrame:
@@ -182,7 +196,7 @@ def merge_raw_files_into_plays(
     """Upsert the raw files into the de-duplicated plays and say what happened to each play.
 
     A play is ``inserted`` if it is new, ``updated`` if its file landed later than the stored copy,
-    and else ``kept``. Only weeks that change are written again.
+    and else ``kept``. Only the files that hold a changed play are written again.
     """
     lake = Lake.open(spark, storage)
     incremental.seed_merged_plays(read_plays(spark, data_dir), lake)

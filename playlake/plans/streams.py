@@ -74,7 +74,8 @@ def stream_live_scoreboard(
     """
     lake = Lake.open(spark, storage)
     current.start_scoreboard(stream_plays(spark, data_dir), lake).awaitTermination()
-    return current.scoreboard_table(spark, lake).read().drop("season", "week", "record_id")
+    boards = current.scoreboard_table(spark, lake).read()
+    return boards.drop("season", "week", "record_id", "bucket")
 
 
 def stream_play_windows(
@@ -98,7 +99,7 @@ def stream_game_sessions(
     """
     lake = Lake.open(spark, storage)
     activity.start_game_sessions(stream_plays(spark, data_dir), lake).awaitTermination()
-    return activity.sessions_table(spark, lake).read().drop("span")
+    return activity.sessions_table(spark, lake).read().drop("bucket")
 
 
 def stream_match_double_pulls(

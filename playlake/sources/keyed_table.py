@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.frames import join_null_safe, no_rows, small_table
+from playlake.frames import join_null_safe, no_rows
+from playlake.schemas import ddl
 from playlake.sources import storage
-from playlake.sources.lake import read_table, write_table
+from playlake.sources.lake import write_table
+
+# New rows join an existing chunk as long as it stays below this many.
+CHUNK_ROWS = 1_000_000
 
 _MAX_RANGES = 32
 
@@ -37,9 +42,13 @@ def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
 class KeyedTable:
     """A Parquet table with whole-number partition columns, in which rows are replaced by key.
 
-    Only partitions that gain or lose a row are rewritten. Overwriting them directly would lose
-    rows if the job stopped in between, so their new content is staged first and then copied over
-    them. The next change completes a copy that was cut short. One writer at a time.
+    A partition consists of chunks: folders that hold what one task wrote, a range of keys. A change
+    rewrites only the chunks that lose a row. Many new rows become new chunks, written once; a few
+    join an existing one, so that small batches leave no trail of small files.
+
+    Overwriting a chunk directly would lose rows if the job stopped in between. So everything is
+    staged in its final layout first; new chunks are then renamed into place and changed ones
+    copied. The next change completes one that was cut short. One writer at a time.
     """
 
     spark: SparkSession
@@ -54,29 +63,41 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table's rows; none if it was never written."""
+        return self._chunks_in(self.path).drop("chunk")
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """``rows_with_keys``. If the keys name their partitions, no other is listed or opened."""
         if not self.exists():
-            return no_rows(self.spark, self.columns)
-        return read_table(self.spark, self.path, self.columns)
+            return self.read()
+        self._finish_interrupted()
+        return rows_with_keys(self._near(keys), keys).drop("chunk")
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace the whole table and return its number of rows."""
-        return self._write(rows, keep_other_partitions=False)
+        return self._write(self._in_new_chunks(rows), self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking for their keys. ``rows`` is read several times."""
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        self._finish_interrupted()
+        self._rewrite(self._near(rows), [], rows, rows.limit(0))
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Remove the stored rows that have one of ``keys`` and add ``rows``. Safe to repeat.
 
         ``keys`` defaults to those of ``rows``, which makes this an upsert.
         """
-        if not self.exists():
-            self.overwrite(rows)
-            return
-        self._finish_interrupted()
         with storage.cached(rows.select(*self.columns)) as added:
+            if not self.exists():
+                self.overwrite(added)
+                return
+            self._finish_interrupted()
             keys = (added if keys is None else keys).select(*self.key)
-            key_tells_partition = set(self.partition_by) <= set(self.key)
-            removed = keys if key_tells_partition else rows_with_keys(self.read(), keys)
-            touched = removed.select(*self.partition_by).union(added.select(*self.partition_by))
-            self._rewrite(touched.distinct().collect(), added, keys.distinct())
+            stored = self._near(keys)
+            losing = rows_with_keys(stored, keys).select(self._folder("chunk")).distinct()
+            self._rewrite(stored, _texts(losing.collect()), added, keys.distinct())
 
     def merge(self, rows: DataFrame, version: str) -> Merged:
         """Insert the rows with a new key, and update where their ``version`` is strictly greater.
@@ -87,56 +108,81 @@ class KeyedTable:
         if not self.exists():
             return Merged(self.overwrite(rows.withColumn("merge_action", F.lit("inserted"))), 0)
         self._finish_interrupted()
-        partition = F.struct(*self.partition_by)
-        with storage.cached(self._newer(rows, version)) as changes:
-            changed, updated, touched = changes.agg(
-                F.count("*"),
-                F.count("_stored_in"),
-                F.array_union(F.collect_set(partition), F.collect_set("_stored_in")),
+        stored = self._near(rows.select(*self.key))
+        with storage.cached(self._newer(rows, stored, version)) as changes:
+            changed, updated, losing = changes.agg(
+                F.count("*"), F.count("_stored_in"), F.collect_set("_stored_in")
             ).first()
-            self._rewrite(touched, changes.select(*self.columns), changes.select(*self.key))
+            self._rewrite(stored, losing, changes, changes.where("_stored_in IS NOT NULL"))
         return Merged(changed - updated, updated)
 
-    def _newer(self, rows: DataFrame, version: str) -> DataFrame:
-        """The rows that change the table, each with the partition its key is ``_stored_in``."""
-        stored = (
-            self.read()
-            .where(_covering_ranges(rows, self.key[0]))
-            .select(*self.key, version, F.struct(*self.partition_by))
+    def _newer(self, rows: DataFrame, stored: DataFrame, version: str) -> DataFrame:
+        """The rows that change the table, each with the chunk that its key is ``_stored_in``."""
+        versions = (
+            stored.where(_covering_ranges(rows, self.key[0]))
+            .select(*self.key, version, self._folder("chunk"))
             .toDF(*self.key, "_stored_version", "_stored_in")
         )
         return (
-            rows.join(stored, list(self.key), "left")
+            rows.join(versions, list(self.key), "left")
             .where(f"_stored_in IS NULL OR {version} > _stored_version")
             .withColumn("merge_action", F.expr("if(_stored_in IS NULL, 'inserted', 'updated')"))
         )
 
-    def _rewrite(self, partitions: list[Row], added: DataFrame, removed_keys: DataFrame) -> None:
-        """Stage the new content of these partitions, then copy it over them."""
-        if not partitions:
+    def _rewrite(
+        self, stored: DataFrame, losing: list[str], added: DataFrame, removed: DataFrame
+    ) -> None:
+        """Take the removed keys out of the chunks that are ``losing`` them, and add rows."""
+        arriving = dict(added.groupBy(self._folder()).count().collect())
+        if not losing and not arriving:
             return
-        names = ", ".join(f"'{'/'.join(map(str, partition))}'" for partition in partitions)
-        stored = self.read().where(f"concat_ws('/', {', '.join(self.partition_by)}) IN ({names})")
-        rows = join_null_safe(stored, removed_keys, self.key, "left_anti").unionByName(added)
-        # Each partition also gets a placeholder, which is all that is left of an emptied one.
-        placeholders = small_table(
-            self.spark, partitions, {name: self.columns[name] for name in self.partition_by}
-        )
-        content = rows.withColumn("_is_row", F.lit(True)).unionByName(
-            placeholders, allowMissingColumns=True
-        )
+        hosts = self._hosts(stored, arriving, losing)
+        rewritten = {*losing, *hosts.values()}
+        kept = stored.where(self._folder("chunk").isin(*rewritten))
+        kept = join_null_safe(kept, removed.select(*self.key), self.key, "left_anti")
+
+        names = F.lit([folder.rpartition("=")[2] for folder in hosts.values()])
+        host = F.map_from_arrays(F.lit(list(hosts)), names).cast("map<string, string>")
+        added = added.select(*self.columns, host[self._folder()].alias("chunk"))
+        content = kept.unionByName(added.where("chunk IS NOT NULL"))
+        content = content.repartition(*self.partition_by, "chunk")
+        if len(hosts) < len(arriving):
+            content = content.unionByName(self._in_new_chunks(added.where("chunk IS NULL")))
+
         stage = storage.OwnFolder(self.spark, f"{self.path}/_staging", "rewrite")
-        write_table(content, f"{stage.path}/rows")
+        self._write(content, f"{stage.path}/rows")
+        for folder in rewritten - set(self._folders_below(f"{stage.path}/rows")):
+            storage.make_folder(self.spark, f"{stage.path}/emptied/{folder}")
         storage.touch(self.spark, f"{stage.path}/complete")
         self._apply(stage.path)
         stage.remove()
 
+    def _hosts(
+        self, stored: DataFrame, arriving: dict[str, int], losing: list[str]
+    ) -> dict[str, str]:
+        """For each partition, a chunk with room for its new rows, best one that changes anyway."""
+        sizes = (
+            stored.where(self._folder().isin(*arriving))
+            .groupBy(self._folder(), self._folder("chunk"))
+            .count()
+            .collect()
+        )
+        changing = set(losing)
+        best_last = sorted(sizes, key=lambda chunk: (chunk[1] in changing, -chunk[2]))
+        return {
+            partition: chunk
+            for partition, chunk, rows in best_last
+            if rows + arriving[partition] <= CHUNK_ROWS
+        }
+
     def _apply(self, stage: str) -> None:
-        content = read_table(self.spark, f"{stage}/rows", {**self.columns, "_is_row": "boolean"})
-        self._write(content.where("_is_row"), keep_other_partitions=True)
-        sizes = content.groupBy(*self.partition_by).agg(F.count("_is_row").alias("_rows"))
-        for emptied in sizes.where("_rows = 0").collect():
-            folder = "/".join(f"{name}={emptied[name]:d}" for name in self.partition_by)
+        staged = f"{stage}/rows"
+        for folder in self._folders_below(staged):
+            if not storage.exists(self.spark, f"{self.path}/{folder}"):
+                storage.publish(self.spark, f"{staged}/{folder}", f"{self.path}/{folder}")
+        if self._folders_below(staged):
+            self._write(self._chunks_in(staged), self.path, keep_other_chunks=True)
+        for folder in self._folders_below(f"{stage}/emptied"):
             nothing = no_rows(self.spark, self.columns).drop(*self.partition_by)
             write_table(nothing, f"{self.path}/{folder}")
         storage.touch(self.spark, f"{stage}/applied")
@@ -147,15 +193,50 @@ class KeyedTable:
             if not storage.exists(self.spark, f"{stage}/applied"):
                 self._apply(stage)
 
-    def _write(self, rows: DataFrame, keep_other_partitions: bool) -> int:
+    def _in_new_chunks(self, rows: DataFrame) -> DataFrame:
+        name = F.concat(F.lit(f"{uuid.uuid4().hex[:12]}-"), F.spark_partition_id().cast("string"))
+        order = dict.fromkeys([*self.partition_by, *self.key])
+        return rows.select(*self.columns).repartitionByRange(*order).withColumn("chunk", name)
+
+    def _write(self, rows: DataFrame, path: str, keep_other_chunks: bool = False) -> int:
         return write_table(
-            rows.select(*self.columns),
-            self.path,
-            self.partition_by,
+            rows,
+            path,
+            [*self.partition_by, "chunk"],
             sort_by=self.key[:1],
-            keep_other_partitions=keep_other_partitions,
+            keep_other_partitions=keep_other_chunks,
+            rebalance=False,
         )["rows"]
 
+    def _near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with their ``chunk``: of these rows' partitions, if they name them."""
+        if not set(self.partition_by) <= set(rows.columns):
+            return self._chunks_in(self.path)
+        return self._chunks_in(self.path, _texts(rows.select(self._folder()).distinct().collect()))
+
+    def _chunks_in(self, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
+        columns = {**self.columns, "chunk": "string"}
+        paths = [f"{root}/{folder}" for folder in folders]
+        paths = [path for path in paths if storage.exists(self.spark, path)]
+        if not paths:
+            return no_rows(self.spark, columns)
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", root)
+        return reader.parquet(*paths).select(*columns)
+
+    def _folder(self, *deeper: str) -> Column:
+        """The path, within the table, of a row's partition or of a folder in it."""
+        levels = (f"'{name}=' || {name}" for name in (*self.partition_by, *deeper))
+        return F.expr(" || '/' || ".join(levels))
+
+    def _folders_below(self, root: str) -> list[str]:
+        levels = [f"{name}=*" for name in (*self.partition_by, "chunk")]
+        found = storage.matching_paths(self.spark, "/".join([root, *levels]))
+        return ["/".join(path.split("/")[-len(levels) :]) for path in found]
+
+
+def _texts(rows: list[Row]) -> list[str]:
+    return [text for (text,) in rows]
+
 
 def _covering_ranges(keys: DataFrame, column: str) -> str:
     """A SQL condition that all values of a whole-number column meet, and little else."""

@@ -73,16 +73,18 @@ def write_table(
     *,
     sort_by: Sequence[str] = (),
     keep_other_partitions: bool = False,
+    append: bool = False,
+    rebalance: bool = True,
     tallies: Mapping[str, Column] | None = None,
     drop: Sequence[str] = (),
 ) -> dict[str, Any]:
-    """Replace a table, and return its number of ``rows`` and the given aggregate ``tallies``.
+    """Replace or append to a table; return the ``rows`` written and the aggregate ``tallies``.
 
     Rows are rebalanced by partition first, so that a large partition is written by many tasks
     and a small one does not end up in many files. The tallies are taken in the writing stage,
     where a repeated task is not counted twice; columns in ``drop`` serve them and are not stored.
     """
-    if partition_by:
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
@@ -90,7 +92,7 @@ def write_table(
     (
         rows.observe(observation, F.count("*").alias("rows"), *aliased(tallies or {}))
         .drop(*drop)
-        .write.mode("overwrite")
+        .write.mode("append" if append else "overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
         .parquet(path, partitionBy=list(partition_by) or None, compression="snappy")
     )

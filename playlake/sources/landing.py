@@ -3,9 +3,11 @@
 Files are handed around as rows of ``object_key``, ``landed_at`` and whole ``content``.
 
 Spark's writers choose their own file names and commit them one by one, so tasks write the files
-themselves, each under its key, through Arrow's file systems (local, S3, GCS, Azure, HDFS). Storage
-that only Spark reaches is written by Spark, and a file ``NAME`` then becomes the only part in a
-folder ``file=NAME``. Readers take both forms.
+themselves, each under its key, through Arrow's file systems (local, S3, GCS, Azure, HDFS).
+
+Storage that only Spark reaches can be written by Spark, but a file ``NAME`` then becomes the only
+part in a folder ``file=NAME``. Readers here take both forms; other tools may not, so that layout
+has to be allowed with ``spark.playlake.landInFolders``.
 """
 
 from __future__ import annotations
@@ -14,8 +16,10 @@ import logging
 import re
 import string
 import uuid
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -23,14 +27,26 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playlake import schemas
-from playlake.frames import no_rows
+from playlake.frames import no_rows, small_table
 from playlake.functions.object_keys import WEEK_FOLDER, key_parts
+from playlake.operators.skew import small_side
 from playlake.sources import storage
 from playlake.sources.lake import Lake
 from playlake.sources.tables import file_stream_options
 
 log = logging.getLogger(__name__)
 
+FOLDER_LAYOUT_SETTING = "spark.playlake.landInFolders"
+
+# Arrow's names for the settings of Hadoop's S3A connector.
+_S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
 _WEEK_FOLDERS = "raw/year=*/week=*"
 _LANDED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "{*.json,part-*.txt}"}
 
@@ -40,6 +56,8 @@ _LANDED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "{*.json,part-*.
 _UNSAFE_IN_PATH = re.compile(r"[%:\\\x00-\x1f]|(?:^|(?<=/))[._/]|/\Z")
 _LONGEST_NAME = 255
 
+_FILES_PER_TASK = 1000
+
 
 def land_files(files: DataFrame, lake: Lake) -> int:
     """Write each ``content`` under its ``object_key`` and return the number of new files.
@@ -48,22 +66,91 @@ def land_files(files: DataFrame, lake: Lake) -> int:
     task leaves nothing that looks landed, and can be repeated. A file of no bytes does not count
     as landed; empty content is therefore stored as a line break.
     """
-    files = files.select("object_key", "content")
-    location = _arrow_location(storage.make_folder(files.sparkSession, lake.root))
+    pieces = files.selectExpr("object_key", "1 AS position", "content AS piece")
+    location = _task_location(files.sparkSession, lake)
+    if location is None:
+        return _land_with_spark(pieces.dropDuplicates(["object_key"]), lake)
+    return _land_with_arrow(pieces, *location, pieces_per_file=1)
+
+
+def land_pieces(pieces: DataFrame, lake: Lake) -> int:
+    """``land_files`` for files that come as rows of a ``piece`` and its ``position`` from 1.
+
+    Each file's pieces must lie in one partition and in order, as a window leaves them.
+    """
+    location = _task_location(pieces.sparkSession, lake)
+    if location is None:
+        return _land_with_spark(pieces, lake)
+    return _land_with_arrow(pieces, *location)
+
+
+def mark_landed(requests: DataFrame, lake: Lake) -> DataFrame:
+    """Add whether each row's ``object_key`` ``is_landed``; rows also need ``season`` and ``week``.
+
+    Tasks ask the storage for exactly these keys, so the cost does not depend on what else has
+    landed. Where only Spark reaches the storage, it lists the folders of the rows' weeks.
+    """
+    spark = requests.sparkSession
+    location = _task_location(spark, lake)
+    if location is None:
+        folders = _folders_of(requests, lake)
+        landed = _list_folders(spark, folders).selectExpr("object_key", "true AS is_landed")
+        return requests.join(landed, "object_key", "left").fillna({"is_landed": False})
+
+    is_landed = _landed_test(*location)
+
+    def look_up(keys: pa.Array) -> pa.Array:
+        return pa.array(map(is_landed, keys.to_pylist()), pa.bool_())
+
+    spread = requests.repartition(spark.sparkContext.defaultParallelism, "object_key")
+    asked = F.arrow_udf(look_up, "boolean").asNondeterministic()
+    return spread.withColumn("is_landed", asked("object_key"))
+
+
+def landed_keys(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The ``object_key`` of every landed JSON file. Each week's folder is listed by a task."""
+    location = _task_location(spark, lake)
     if location is None:
-        return _land_with_spark(files, lake)
-    return _land_with_arrow(files, *location)
+        return list_landed(spark, lake).select("object_key")
+    filesystem, root = location
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+            files = filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}"))
+            keys = [f"{folder}/{unquote(file.base_name)}" for file in files if file.size]
+            yield pa.record_batch([pa.array(keys, pa.string())], ["object_key"])
+
+    folders = [(path.removeprefix(lake.path("")),) for path in week_folders(spark, lake)]
+    keys = small_table(spark, folders, {"folder": "string"})
+    return keys.mapInArrow(list_folders, "object_key string").where("object_key LIKE '%.json'")
+
+
+def fetch_files(wanted: DataFrame, count: int, lake: Lake) -> DataFrame:
+    """The ``content`` of so many landed files, given by ``object_key``, ``season`` and ``week``."""
+    spark, keys = wanted.sparkSession, wanted.select("object_key")
+    location = _task_location(spark, lake)
+    if location is None:
+        files = read_paths(spark, _folders_of(wanted, lake)).drop("landed_at")
+        return files.join(small_side(keys, count), "object_key", "left_semi")
+    filesystem, paths_for = location[0], _path_finder(*location)
+
+    def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+            file = next(found for found in filesystem.get_file_info(paths_for(key)) if found.size)
+            with filesystem.open_input_stream(file.path) as stream:
+                content = stream.read().decode(errors="replace")
+            yield pa.record_batch({"object_key": [key], "content": [content]})
+
+    tasks = max(count // _FILES_PER_TASK, spark.sparkContext.defaultParallelism)
+    spread = keys.repartition(tasks, "object_key")
+    return spread.mapInArrow(read_each, "object_key string, content string")
 
 
 def list_landed(
     spark: SparkSession, lake: Lake, season: int | None = None, week: int | None = None
 ) -> DataFrame:
     """The ``object_key`` and ``path`` of the landed files, of one season or week if given."""
-    folders = _week_folders(spark, lake, season, week)
-    if not folders:
-        return no_rows(spark, {"object_key": "string", "path": "string"})
-    files = spark.read.format("binaryFile").options(**_LANDED_FILES).load(folders)
-    return files.select(_object_key(), "path")
+    return _list_folders(spark, list(week_folders(spark, lake, season, week)))
 
 
 def find_file(spark: SparkSession, lake: Lake, key: str) -> str | None:
@@ -81,23 +168,59 @@ def read_files(
     spark: SparkSession, lake: Lake, season: int | None = None, week: int | None = None
 ) -> DataFrame:
     """The landed files, of one season or week if given. Other folders are not even listed."""
-    folders = _week_folders(spark, lake, season, week)
-    return read_paths(spark, folders) if folders else no_rows(spark, schemas.RAW_FILES)
+    return read_paths(spark, list(week_folders(spark, lake, season, week)))
 
 
 def read_paths(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The landed files at or below these paths."""
+    if not paths:
+        return no_rows(spark, schemas.RAW_FILES)
     return _as_files(spark.read.options(**_LANDED_FILES).text(paths, wholetext=True))
 
 
+def read_pieces(spark: SparkSession, lake: Lake, separator: str) -> DataFrame:
+    """Each ``piece`` between two separators, by ``object_key``. Tasks share a large file."""
+    folders = list(week_folders(spark, lake))
+    if not folders:
+        return no_rows(spark, {"object_key": "string", "piece": "string"})
+    texts = spark.read.options(**_LANDED_FILES).text(folders, lineSep=separator)
+    return texts.select(_object_key(), F.col("value").alias("piece"))
+
+
 def stream_files(spark: SparkSession, lake: Lake, files_per_batch: int | None = None) -> DataFrame:
     """The landed files and those still to come, as a stream."""
     reader = spark.readStream.options(**_LANDED_FILES, **file_stream_options(files_per_batch))
     return _as_files(reader.text(lake.path(_WEEK_FOLDERS), wholetext=True))
 
 
-def _land_with_arrow(files: DataFrame, filesystem: fs.FileSystem, root: str) -> int:
-    # These functions are nested so that they travel with the job: executors need no install.
+def week_folders(
+    spark: SparkSession, lake: Lake, season: int | None = None, week: int | None = None
+) -> dict[str, tuple[int, int]]:
+    """The landing area's folders, of one season or week if given, with their season and week."""
+    paths = storage.matching_paths(spark, lake.path(_WEEK_FOLDERS))
+    folders = filter(None, (re.search(rf"{WEEK_FOLDER}\Z", path) for path in paths))
+    return {
+        lake.path(folder[0]): (int(folder[1]), int(folder[2]))
+        for folder in folders
+        if season in (None, int(folder[1])) and week in (None, int(folder[2]))
+    }
+
+
+def _folders_of(rows: DataFrame, lake: Lake) -> list[str]:
+    weeks = set(map(tuple, rows.select(*schemas.WEEK_KEY).distinct().collect()))
+    return [path for path, week in week_folders(rows.sparkSession, lake).items() if week in weeks]
+
+
+def _list_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return no_rows(spark, {"object_key": "string", "path": "string"})
+    files = spark.read.format("binaryFile").options(**_LANDED_FILES).load(folders)
+    return files.select(_object_key(), "path")
+
+
+# The functions that run in tasks are nested, so that they travel with the job and executors need
+# no install.
+def _path_finder(filesystem: fs.FileSystem, root: str) -> Callable[[str], list[str]]:
     def paths_for(key: str) -> list[str]:
         """Where the file of a key may lie, starting with where it is to be written."""
         plain = _UNSAFE_IN_PATH.sub(lambda found: f"%{ord(found[0]):02X}", key)
@@ -108,70 +231,103 @@ def _land_with_arrow(files: DataFrame, filesystem: fs.FileSystem, root: str) ->
             return [f"{root}/{in_ascii}", f"{root}/{plain}"]
         return [f"{root}/{plain}"]
 
-    def land(key: str, content: pa.Buffer) -> bool:
-        path, *others = paths_for(key)
-        if any(found.size for found in filesystem.get_file_info([path, *others])):
+    return paths_for
+
+
+def _landed_test(filesystem: fs.FileSystem, root: str) -> Callable[[str], bool]:
+    paths_for = _path_finder(filesystem, root)
+    return lambda key: any(found.size for found in filesystem.get_file_info(paths_for(key)))
+
+
+def _land_with_arrow(
+    pieces: DataFrame, filesystem: fs.FileSystem, root: str, pieces_per_file: int | None = None
+) -> int:
+    paths_for, is_landed = _path_finder(filesystem, root), _landed_test(filesystem, root)
+
+    def land(key: str, texts: Iterable[pa.Scalar]) -> bool:
+        if is_landed(key):
             return False
+        path = paths_for(key)[0]
         folder = path.rpartition("/")[0]
         filesystem.create_dir(folder)
         unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
-        with filesystem.open_output_stream(unfinished) as stream:
-            stream.write(content or b"\n")
+        with filesystem.open_output_stream(unfinished, buffer_size=2**16) as stream:
+            for text in islice(texts, pieces_per_file):
+                stream.write(text.as_buffer() or b"\n")
         filesystem.move(unfinished, path)
         return True
 
     def land_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch["object_key"], batch["content"], strict=True)
-            landed = sum(land(key.as_py(), content.as_buffer()) for key, content in pairs)
-            yield pa.record_batch({"landed": [landed]})
+        rows = (
+            row
+            for batch in batches
+            for row in zip(batch["object_key"].to_pylist(), batch["piece"], strict=True)
+        )
+        files = groupby(rows, itemgetter(0))
+        landed = sum(land(key, map(itemgetter(1), its_rows)) for key, its_rows in files)
+        yield pa.record_batch({"landed": [landed]})
 
-    return files.mapInArrow(land_batches, "landed bigint").agg(F.sum("landed")).first()[0] or 0
+    counts = pieces.select("object_key", "piece").mapInArrow(land_batches, "landed bigint")
+    return counts.agg(F.sum("landed")).first()[0] or 0
 
 
-def _land_with_spark(files: DataFrame, lake: Lake) -> int:
+def _land_with_spark(pieces: DataFrame, lake: Lake) -> int:
     parts, landed = key_parts(), Observation()
     (
-        files.join(list_landed(files.sparkSession, lake), "object_key", "left_anti")
+        pieces.join(list_landed(pieces.sparkSession, lake), "object_key", "left_anti")
         .withColumns(parts)
         .where(F.col("file").endswith(".json"))
-        .dropDuplicates(list(parts))
-        .observe(landed, F.count("*").alias("files"))
-        .drop("object_key")
+        .repartition(*parts)
+        .observe(landed, F.count_if(F.col("position") == 1).alias("files"))
+        .sortWithinPartitions(*parts, "position")
+        .select(*parts, "piece")
         # Only new folders are written. Unlike appending, this moves each into place as a whole.
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
-        .text(lake.path("raw"))
+        .text(lake.path("raw"), lineSep=" ")
     )
     return landed.get["files"]
 
 
-def _arrow_location(folder: str) -> tuple[fs.FileSystem, str] | None:
+def _task_location(spark: SparkSession, lake: Lake) -> tuple[fs.FileSystem, str] | None:
+    """How tasks reach the lake; None if only Spark does and its layout is acceptable."""
+    location = _arrow_location(spark, storage.make_folder(spark, lake.root))
+    allowed = spark.conf.get(FOLDER_LAYOUT_SETTING, "false") == "true"
+    if location is None and not (allowed or storage.is_work_folder(spark, lake.root)):
+        raise OSError(
+            f"Arrow cannot reach {lake.root}, so files cannot be written under their keys. "
+            f"Set {FOLDER_LAYOUT_SETTING}=true to land each in a folder file=NAME instead."
+        )
+    return location
+
+
+def _arrow_location(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str] | None:
     """Arrow's file system and path for a folder that Spark made; None if Arrow cannot see it."""
     scheme, _, rest = folder.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
-    uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
     try:
-        filesystem, path = fs.FileSystem.from_uri(uri)
+        if scheme == "s3a":
+            path = rest.lstrip("/")
+            filesystem = fs.S3FileSystem(**s3_options(spark, path.partition("/")[0]))
+        else:
+            filesystem, path = fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
         is_visible = filesystem.get_file_info(path).type == fs.FileType.Directory
     except (pa.ArrowException, OSError, ValueError) as error:
-        log.info("Landing through Spark's writer, since Arrow cannot open %s: %s", folder, error)
+        log.warning("Arrow cannot open %s: %s", folder, error)
         return None
     return (filesystem, path) if is_visible else None
 
 
-def _week_folders(
-    spark: SparkSession, lake: Lake, season: int | None, week: int | None
-) -> list[str]:
-    paths = storage.matching_paths(spark, lake.path(_WEEK_FOLDERS))
-    folders = filter(None, (re.search(rf"{WEEK_FOLDER}\Z", path) for path in paths))
-    return [
-        lake.path(folder[0])
-        for folder in folders
-        if season in (None, int(folder[1])) and week in (None, int(folder[2]))
-    ]
+def s3_options(spark: SparkSession, bucket: str) -> dict[str, str]:
+    """The endpoint and credentials that Spark uses for a bucket, as options for Arrow."""
+    options = {}
+    for name, option in _S3_OPTIONS.items():
+        for prefix in ("fs.s3a", f"fs.s3a.bucket.{bucket}"):
+            if value := storage.hadoop_setting(spark, f"{prefix}.{name}"):
+                options[option] = value
+    return options
 
 
 def _as_files(texts: DataFrame) -> DataFrame:

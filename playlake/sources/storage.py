@@ -5,10 +5,12 @@ Whatever must outlive an executor goes to the folder named by ``spark.checkpoint
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 from typing import Any
 
@@ -16,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from playlake.functions.columns import aliased
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,11 +50,23 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         named = spark.conf.get(SHARED_FOLDER_SETTING, None)
         context.setCheckpointDir(named or _local_folder(spark))
-    return context.getCheckpointDir()
+    return _checked_as_shared(context.master, context.getCheckpointDir())
+
+
+@cache
+def _checked_as_shared(master: str, folder: str) -> str:
+    """The folder, after one warning if executors may each see a different one under its name."""
+    if not _is_local(master) and str(folder).startswith("file:"):
+        log.warning("%s must be mounted on every executor, or its files will be lost.", folder)
+    return folder
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def _local_folder(spark: SparkSession) -> str:
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark.sparkContext.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     return OwnFolder(spark, Path(tempfile.gettempdir()).as_uri(), "playlake").until_exit()
 
@@ -60,6 +76,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return OwnFolder(spark, shared_folder(spark), label).until_exit()
 
 
+def is_work_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies in this application's own folder, which no other tool reads."""
+    return path.startswith(f"{spark.sparkContext.getCheckpointDir()}/")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them on shared storage, without their lineage."""
     shared_folder(rows.sparkSession)
@@ -93,7 +114,26 @@ def make_folder(spark: SparkSession, path: str) -> str:
     """Make a folder unless it exists, and return its absolute path with its scheme."""
     files, location = _locate(spark, path)
     files.mkdirs(location)
-    return files.makeQualified(location).toString()
+    return _checked_as_shared(spark.sparkContext.master, files.makeQualified(location).toString())
+
+
+def publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a staged folder its final path, at which there must be nothing yet."""
+    files, location = _locate(spark, path)
+    files.mkdirs(location.getParent())
+    if files.exists(location) or not files.rename(_locate(spark, staged)[1], location):
+        raise OSError(f"Could not publish {staged} as {path}.")
+
+
+def file_count(spark: SparkSession, path: str) -> int:
+    """How many files lie below a folder. They are counted without being held in a list."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getFileCount()
+
+
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    """A setting of Spark's file systems, from the session or else from Hadoop's configuration."""
+    return spark.conf.get(name, None) or spark._jsc.hadoopConfiguration().get(name)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

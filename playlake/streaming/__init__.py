@@ -2,7 +2,8 @@
 
 Pulls land weeks or years after their game, so no stream has a watermark and no row is dropped
 for being late. State per game lives in Spark's state store. State per play would be as large as
-the data, so it lives in Parquet, and a batch reads back only the part that it touches.
+the data, so it lives in Parquet, partitioned by time or by game. A batch lists and reads only the
+partitions of its own keys, and small batches are merged into the files that are there.
 
 Every stream keeps its checkpoint in the lake and has a sink on which a replayed batch changes
 nothing. Starting it again on the same lake resumes it without losing or repeating input.

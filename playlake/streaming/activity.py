@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.functions.columns import time_slot
 from playlake.operators import activity
 from playlake.schemas import PLAY_KEY
 from playlake.sources.keyed_table import KeyedTable
 from playlake.sources.lake import Lake
-from playlake.streaming.runs import BatchLog, for_each_batch, start
+from playlake.sources.storage import cached
+from playlake.streaming.runs import for_each_batch, game_bucket, remember, start
 
-# Both tables are partitioned by spans of thirteen weeks, so a game day rewrites one partition.
-_SPAN_SECONDS = 13 * 7 * 24 * 3600
+# Windows and their state are partitioned by spans of four weeks, so a game day reads just one.
+_SPAN_SLOTS = 4 * 7 * 24 * 3600 // activity.SLIDE_SECONDS
 
 WINDOWS = {
     "first_slot": "bigint",
@@ -31,30 +32,26 @@ SESSIONS = {
     "first_play_at": "timestamp",
     "last_play_at": "timestamp",
     "plays": "bigint",
-    "span": "bigint",
+    "bucket": "bigint",
 }
 
 
 def windows_table(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The table that ``start_play_windows`` keeps."""
-    return KeyedTable(spark, lake.path("live/windows"), WINDOWS, ["first_slot"], ["span"])
+    return KeyedTable(spark, lake.path("live/windows"), WINDOWS, ["first_slot", "span"], ["span"])
 
 
 def start_play_windows(plays: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep exact activity counts for hour-long windows, recounting those that a batch reaches."""
 
-    def recount(batch: DataFrame, batch_id: int) -> None:
-        spark, slots = batch.sparkSession, activity.play_slots(batch)
-        seen = BatchLog(spark, lake.path("state/play_slots"), dict(slots.dtypes))
-        new = seen.append(slots, batch_id)
-        reached = activity.windows_over(new.select("slot").distinct())
-        earlier = seen.before(batch_id, keys=activity.slots_under(reached))
-        windows = (
-            activity.window_activity(new.union(earlier))
-            .join(reached, "first_slot", "left_semi")
-            .withColumn("span", time_slot("window_start", _SPAN_SECONDS))
-        )
-        windows_table(spark, lake).replace(windows)
+    def recount(batch: DataFrame, _batch_id: int) -> None:
+        with cached(activity.play_slots(batch).withColumn("span", _span("slot"))) as slots:
+            seen = remember(slots, lake.path("state/play_slots"), ["slot", *PLAY_KEY], "span")
+            reached = activity.windows_over(slots.select("slot").distinct())
+            covered = seen.look_up(activity.slots_under(reached).withColumn("span", _span("slot")))
+            windows = activity.window_activity(covered).join(reached, "first_slot", "left_semi")
+            table = windows_table(batch.sparkSession, lake)
+            table.replace(windows.withColumn("span", _span("first_slot")))
 
     needed = plays.select(*PLAY_KEY, "wallclock", "scoring", "yards_gained")
     return start(for_each_batch(needed, recount), lake, "play_windows", every)
@@ -62,7 +59,8 @@ def start_play_windows(plays: DataFrame, lake: Lake, every: str | None = None) -
 
 def sessions_table(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The table that ``start_game_sessions`` keeps."""
-    return KeyedTable(spark, lake.path("live/sessions"), SESSIONS, ["game_id"], ["span"])
+    path = lake.path("live/sessions")
+    return KeyedTable(spark, path, SESSIONS, ["game_id", "bucket"], ["bucket"])
 
 
 def start_game_sessions(plays: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -71,14 +69,15 @@ def start_game_sessions(plays: DataFrame, lake: Lake, every: str | None = None)
     All sessions of a batch's games are replaced, since a late row may extend one or join two.
     """
 
-    def split_again(times: DataFrame, batch_id: int) -> None:
-        spark = times.sparkSession
-        seen = BatchLog(spark, lake.path("state/play_times"), dict(times.dtypes))
-        new = seen.append(times, batch_id)
-        earlier = seen.before(batch_id, keys=new.select("game_id"))
-        sessions = activity.game_sessions(new.union(earlier))
-        span = time_slot("first_play_at", _SPAN_SECONDS)
-        sessions_table(spark, lake).replace(sessions.withColumn("span", span))
-
-    writer = for_each_batch(activity.play_times(plays), split_again)
-    return start(writer, lake, "game_sessions", every)
+    def split_again(times: DataFrame, _batch_id: int) -> None:
+        seen = remember(times, lake.path("state/play_times"), [*PLAY_KEY, "wallclock"], "bucket")
+        sessions = activity.game_sessions(seen.look_up(times.select("game_id", "bucket")))
+        table = sessions_table(times.sparkSession, lake)
+        table.replace(sessions.withColumn("bucket", game_bucket()))
+
+    arrivals = activity.play_times(plays).withColumn("bucket", game_bucket())
+    return start(for_each_batch(arrivals, split_again), lake, "game_sessions", every)
+
+
+def _span(slot: str) -> Column:
+    return F.floor(F.col(slot) / _SPAN_SLOTS)

@@ -12,7 +12,7 @@ from playlake.schemas import PLAY_KEY, PLAYS, TEAM_GAME_KEY, TEAM_GAME_STATS, WE
 from playlake.sources.keyed_table import KeyedTable
 from playlake.sources.lake import Lake
 from playlake.sources.storage import cached
-from playlake.streaming.runs import BatchLog, for_each_batch, for_each_change, start
+from playlake.streaming.runs import BatchLog, for_each_batch, for_each_change, game_bucket, start
 
 SCOREBOARD = {
     "game_id": "bigint",
@@ -71,7 +71,8 @@ def start_team_game_stats(plays: DataFrame, lake: Lake, every: str | None = None
 
 def scoreboard_table(spark: SparkSession, lake: Lake) -> KeyedTable:
     """The table that ``start_scoreboard`` keeps."""
-    return KeyedTable(spark, lake.path("live/scoreboard"), SCOREBOARD, ["game_id"], WEEK_KEY)
+    path, columns = lake.path("live/scoreboard"), {**SCOREBOARD, "bucket": "bigint"}
+    return KeyedTable(spark, path, columns, ["game_id", "bucket"], ["bucket"])
 
 
 def scoreboard_updates(spark: SparkSession, lake: Lake) -> BatchLog:
@@ -84,10 +85,10 @@ def start_scoreboard(plays: DataFrame, lake: Lake, every: str | None = None) ->
 
     def publish(boards: DataFrame, batch_id: int) -> None:
         spark, position = boards.sparkSession, ["game_id", "record_id"]
-        feed = scoreboard_updates(spark, lake)
+        feed, table = scoreboard_updates(spark, lake), scoreboard_table(spark, lake)
         # Spark reports every game that got a row, also a late one that changed nothing.
-        published = feed.before(batch_id, keys=boards.select(*position))
+        published = table.look_up(boards.select(*position, game_bucket().alias("bucket")))
         changed = feed.append(boards.join(published, position, "left_anti"), batch_id)
-        scoreboard_table(spark, lake).replace(changed)
+        table.replace(changed.withColumn("bucket", game_bucket()))
 
     return start(for_each_change(scoreboard(plays), publish), lake, "scoreboard", every)

@@ -10,7 +10,7 @@ from playlake.operators.revisions import contested, disagreements, side_copies
 from playlake.schemas import PLAY_KEY
 from playlake.sources.lake import Lake
 from playlake.sources.storage import cached
-from playlake.streaming.runs import BatchLog, for_each_batch, start
+from playlake.streaming.runs import BatchLog, for_each_batch, game_bucket, remember, start
 
 DISAGREEMENTS = {
     "home_record_id": "bigint",
@@ -36,16 +36,12 @@ def start_matching(plays: DataFrame, lake: Lake, every: str | None = None) -> St
     """
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = BatchLog(spark, lake.path("state/side_copies"), dict(batch.dtypes))
-        arrived = seen.append(batch, batch_id)
-        earlier = seen.before(batch_id, keys=arrived.select(*PLAY_KEY))
-        copies = arrived.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
+        arrived = batch.selectExpr("*", f"{batch_id}L AS batch").withColumn("bucket", game_bucket())
+        seen = remember(arrived, lake.path("state/side_copies"), [*PLAY_KEY, "record_id"], "bucket")
+        copies = seen.look_up(arrived.select(*PLAY_KEY, "bucket"))
         # A record that is delivered again counts once, and is not new.
-        is_new = F.bool_and("is_new").alias("is_new")
+        is_new = (F.min("batch") == batch_id).alias("is_new")
         with cached(contested(copies).groupBy(*batch.columns).agg(is_new)) as records:
-            new, old = records.where("is_new"), records.where("NOT is_new")
-            pairs = disagreements(new, records).union(disagreements(old, new))
-            disagreements_log(spark, lake).append(pairs, batch_id)
+            disagreements_log(batch.sparkSession, lake).append(disagreements(records), batch_id)
 
     return start(for_each_batch(side_copies(plays), match), lake, "double_pulls", every)

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playlake.frames import no_rows
 from playlake.sources import storage
-from playlake.sources.keyed_table import rows_with_keys
+from playlake.sources.keyed_table import KeyedTable
 from playlake.sources.lake import Lake, read_table, temporary_table, write_table
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_LISTING_TASKS = 16
 
+_GAMES_PER_BUCKET = 4096
+_BUCKETS = 4096
+
 
 def start(writer: DataStreamWriter, lake: Lake, name: str, every: str | None) -> StreamingQuery:
     """Start or resume the stream of this name.
@@ -68,18 +71,34 @@ def for_each_change(totals: DataFrame, apply: Callable[[DataFrame, int], None])
     return for_each_batch(totals, hand_over)
 
 
+def game_bucket() -> Column:
+    """The partition of a game's state. Games with nearby ids tend to arrive together."""
+    return F.expr(f"pmod(game_id div {_GAMES_PER_BUCKET}, {_BUCKETS})")
+
+
+def remember(rows: DataFrame, path: str, key: Sequence[str], partition: str) -> KeyedTable:
+    """Add a batch's rows to a stream's state, and return the state for looking up keys in it.
+
+    A replayed batch adds its rows again, so whatever is computed from them must ignore repeats.
+    """
+    state = KeyedTable(rows.sparkSession, path, dict(rows.dtypes), key, [partition])
+    state.append(rows)
+    return state
+
+
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table with one folder per batch, which a replay of that batch overwrites."""
+    """A stream's output, with one folder per batch. The stream itself reads only the newest."""
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, sorted by the first column for lookups; return them read back."""
+        """Store a batch's rows unless an earlier try of it did so; return what is stored."""
         folder = f"{self.path}/batch={batch_id:d}"
-        write_table(rows, folder, sort_by=list(self.columns)[:1])
+        if not storage.exists(self.spark, f"{folder}/_SUCCESS"):
+            write_table(rows, folder)
         return read_table(self.spark, folder, self.columns)
 
     def read(self) -> DataFrame:
@@ -88,10 +107,3 @@ class BatchLog:
         if not storage.exists(self.spark, self.path):
             return no_rows(self.spark, columns)
         return read_table(self.spark, self.path, columns)
-
-    def before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame:
-        """The rows of the batches before a given one; only those with these keys, if given."""
-        if batch_id == 0:
-            return no_rows(self.spark, self.columns)
-        rows = self.read().where(F.col("batch") < batch_id).drop("batch")
-        return rows if keys is None else rows_with_keys(rows, keys)

@@ -33,6 +33,18 @@ def test_a_failed_stage_fails_the_command(run, lake, tmp_path):
     assert "FAILED" in run("ingest", "--storage", lake.root, "--tables", tmp_path, exit_code=1)
 
 
+def test_a_run_without_a_session_is_summed_up_on_the_console_and_in_the_log(
+    lake, tmp_path, capsys, monkeypatch
+):
+    monkeypatch.setattr(cli, "get_session", lambda *_: 1 / 0)
+    log_file = tmp_path / "run.log"
+    words = ["run", "--storage", lake.root, "--tables", "tables", "--log-file", str(log_file)]
+    assert cli.main(words) == 1
+    printed = capsys.readouterr()
+    for text in (printed.out, printed.err, log_file.read_text()):
+        assert text.count("SKIPPED") == 3
+
+
 def test_from_answers_to_reports_and_queries(spark, run, lake, tmp_path):
     game = [element(offense="Old Mill", yards_gained=21), element(play_type="Punt")]
     tables = write_tables(

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake.jobs import convert
-from playlake.operators import raw_export
+from playlake.jobs.extracts import export_raw_json
 from playlake.operators.raw_plays import convert_files
 from playlake.schemas import PROCESSED, SOURCE_COLUMNS
 from playlake.sources import landing
-from playlake.sources.lake import write_table
+from playlake.sources.lake import Lake, write_table
 from playlake.sources.tables import read_plays
 from tests.helpers import data_files, element, frame, play, raw_file, records, tracked, tuples, utc
 
@@ -32,6 +32,9 @@ def test_an_ill_typed_member_is_null_and_spares_the_rest(spark):
         ("clock", "12:00", None),
         ("clock", {"minutes": "n/a", "seconds": 5}, {"minutes": None, "seconds": 5}),
         ("play_id", 401, "401"),
+        ("play_id", 12345678.5, "12345678.5"),
+        ("play_id", -0.00025, "-0.00025"),
+        ("play_id", "1.5E7", "1.5E7"),
         ("play_text", True, None),
         ("play_text", {"a": [1]}, None),
         ("play_text", "true", "true"),
@@ -44,6 +47,25 @@ def test_an_ill_typed_member_is_null_and_spares_the_rest(spark):
         assert (row[column], row["yards_gained"], row["offense"]) == (stored, 4, "A")
 
 
+def test_spacing_hides_no_wrong_type_and_nothing_may_follow_the_array(spark, lake):
+    spaced = '[{"gameId": 1, "id": 12345678.5, "offense"' + " " * 40 + ': true, "home": "true"}]'
+    files = files_of(spark, raw_file(spaced), raw_file('[{"gameId":1,"id":"a"}],"x":1', "B"))
+    converted = convert_files(files).select("play_id", "offense", "home", "is_unparsable")
+    assert tuples(converted) == [("12345678.5", None, "true", False), (None, None, None, True)]
+    account = convert.convert_with_quarantine(files, lake).orderBy("object_key").drop("object_key")
+    assert tuples(account) == [("parsed", 1, 0, 1, 0), ("unparsable", 0, 0, 0, 0)]
+
+
+def test_a_large_landing_area_is_converted_in_passes(spark, lake, monkeypatch):
+    monkeypatch.setattr(convert, "FILES_PER_PASS", 1)
+    convert.store_processed(frame(spark, "plays", [play(week=9)]), lake)
+    files = [raw_file([element()], week=week) for week in (1, 2)]
+    files.append({**raw_file("[{"), "object_key": "raw/year=2024/week=02/B_plays.json"})
+    landing.land_files(files_of(spark, *files), lake)
+    assert convert.convert(spark, lake) == convert.Conversion(rows=3, unparsable_files=1)
+    assert tuples(convert.verify(spark, lake)) == [(2024, 1, 1), (2024, 2, 2)]
+
+
 def test_conversion_counts_rows_and_broken_files(spark, lake):
     contents = [[element(), element()], '[{"id": "1"}, {"id"', "[1]", "[]", " "]
     files = [raw_file(content, f"Team {number}") for number, content in enumerate(contents)]
@@ -109,13 +131,35 @@ def test_records_are_numbered_as_they_landed(spark, lake):
     assert plays.select("record_id").distinct().count() == 6
 
 
-@pytest.mark.parametrize("plays_per_file", [raw_export.PLAYS_PER_FILE, 40])
-def test_export_and_conversion_lose_nothing(spark, lake, odd_dir, plays_per_file):
-    plays = read_plays(spark, odd_dir).where(~F.col("pulled_team").contains("/"))
-    landing.land_files(raw_export.as_raw_files(plays, plays_per_file), lake)
-    sizes = [len(json.loads(content)) for content in data_files(lake.root, "*.json").values()]
-    assert max(sizes) <= plays_per_file
+def test_record_ids_depend_on_neither_partitioning_nor_stops(spark, crowd, tmp_path, monkeypatch):
+    files = [raw_file([element(), element()], f"Team {number:02d}") for number in range(12)]
+    teams = frame(spark, "teams", [])
+    expected = convert.store_play_table(files_of(spark, *files), teams, Lake(f"{tmp_path}/once"))
+
+    crowd(3)
+    stepwise = Lake(f"{tmp_path}/stepwise")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(convert, "number_records", lambda *_: 1 / 0)
+        convert.store_play_table(files_of(spark, *files[:5]), teams, stepwise)
+    found = convert.store_play_table(files_of(spark, *files).repartition(5), teams, stepwise)
+    assert tuples(found.orderBy("record_id")) == tuples(expected.orderBy("record_id"))
+
 
+def test_a_pull_of_any_size_is_one_file_and_is_never_exported_over(spark, lake):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    one = frame(spark, "plays", [play(play_text='a text with {"gameId":1} in it')])
+    number = F.explode(F.sequence(F.lit(20_001), F.lit(1)).cast("array<bigint>"))
+    plays = one.withColumn("record_id", number).withColumn("game_id", F.col("record_id"))
+    assert tuples(export_raw_json(plays, lake).select("plays", "games")) == [(20_001, 20_001)]
+    (content,) = data_files(lake.root, "*").values()
+    assert [one["gameId"] for one in json.loads(content)] == list(range(1, 20_002))
+    with pytest.raises(FileExistsError):
+        export_raw_json(one, lake)
+
+
+def test_export_and_conversion_lose_nothing(spark, lake, odd_dir):
+    plays = read_plays(spark, odd_dir).where(~F.col("pulled_team").contains("/"))
+    export_raw_json(plays, lake)
     files = landing.read_files(spark, lake).withColumn("landed_at", F.lit(utc(2026, 1, 1)))
     again = convert.store_play_table(files, frame(spark, "teams", []), lake)
 

@@ -3,6 +3,7 @@
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from playlake.frames import small_table
@@ -39,6 +40,13 @@ def test_means_on_a_tie_round_the_same_in_any_order(spark):
         assert dict(tuples(means)) == {**expected, -1: None}
 
 
+def test_means_stay_exact_beyond_what_a_double_can_add(spark):
+    values = [4e12, 0.0015, -4e12] * 3
+    table = small_table(spark, [(value,) for value in values], {"value": "double"}).coalesce(1)
+    assert table.agg(rounded_mean("value", 3)).first()[0] == 0.001
+    assert table.agg(rounded_mean("abs(value) * 1e280", 3)).first()[0] == pytest.approx(8e292 / 3)
+
+
 def test_times_are_iso_8601_and_utc_without_a_zone(spark):
     expected = {
         "2024-09-01T12:00:00.000Z": utc(2024, 9, 1, 12),
@@ -49,6 +57,11 @@ def test_times_are_iso_8601_and_utc_without_a_zone(spark):
         "2024-09-01T12:00:00": utc(2024, 9, 1, 12),
         "2024-09-01 12:00": utc(2024, 9, 1, 12),
         "2024-09-01": utc(2024, 9, 1),
+        "20240901": utc(2024, 9, 1),
+        "20240901T120000Z": utc(2024, 9, 1, 12),
+        "20240901T1230-0100": utc(2024, 9, 1, 13, 30),
+        "2024-09-01T12": utc(2024, 9, 1, 12),
+        "2024-09-01T12:00:00,5Z": utc(2024, 9, 1, 12, 0, 0, 500000),
         **dict.fromkeys(["", "TBD", "now", "12:30", "2024", "2024-02-30T12:00:00Z", None]),
     }
     assert apply(spark, json_text.iso_timestamp, expected) == expected
@@ -57,6 +70,7 @@ def test_times_are_iso_8601_and_utc_without_a_zone(spark):
 def test_only_a_whole_valid_array_has_a_size(spark):
     # The broken JSON is made up for this test.
     broken = ["", "[1", "[1] x", "[1][2]", '{"a": 1}', "['a']", "[NaN]", "[1,]", "null", None]
+    broken += ['[1],"x":1', '[1],"body":[2]', '[1],"closed":true}', "[1]}"]
     expected = {"[]": 0, ' [1, {"a": [2, 3]}]\n': 2, '["]"]': 1, **dict.fromkeys(broken)}
     assert apply(spark, json_text.json_array_size, expected) == expected
 

@@ -4,7 +4,7 @@ import pytest
 
 from playlake.frames import small_table
 from playlake.jobs import incremental
-from playlake.sources import storage
+from playlake.sources import keyed_table, storage
 from playlake.sources.keyed_table import KeyedTable, rows_with_keys
 from tests.helpers import data_files, element, frame, play, raw_file, tuples, utc
 
@@ -39,9 +39,25 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(table, rows):
     assert data_files(table.path) == merged
 
 
+def test_an_update_rewrites_one_file_of_its_partition_and_an_insert_none(
+    spark, table, rows, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "CHUNK_ROWS", 20)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table.overwrite(rows(*((key, 1, 1) for key in range(80))))
+    before = data_files(table.path)
+    assert table.merge(rows((33, 2, 1)), "version") == (0, 1)
+    updated = data_files(table.path)
+    assert len(before) == len(updated) == 8 and len(before.items() & updated.items()) == 7
+
+    assert table.merge(rows(*((key, 1, 1) for key in range(80, 100))), "version") == (20, 0)
+    assert updated.items() < data_files(table.path).items()
+    assert sorted(tuples(table.read())) == [(key, 1 + (key == 33), 1) for key in range(100)]
+
+
 @pytest.mark.parametrize("marker", ["complete", "applied"])
 def test_a_merge_can_be_repeated_after_a_stop(table, rows, monkeypatch, marker):
-    touch, changes = storage.touch, rows((3, 2, 1), (5, 1, 1))
+    touch, changes = storage.touch, rows((3, 2, 1), (5, 1, 7))
 
     def stop_at_marker(spark, path):
         if path.endswith(marker):
@@ -59,8 +75,10 @@ def test_a_merge_can_be_repeated_after_a_stop(table, rows, monkeypatch, marker):
 def test_a_half_written_partition_is_restored(table, rows, monkeypatch):
     write, changes = KeyedTable._write, rows((1, 2, 1))
 
-    def write_one_row_and_stop(self, content, keep_other_partitions):
-        write(self, content.where("key = 1"), keep_other_partitions)
+    def write_one_row_and_stop(self, content, path, keep_other_chunks=False):
+        if path != table.path:
+            return write(self, content, path)
+        write(self, content.where("key = 1"), path, keep_other_chunks)
         raise Stopped
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):

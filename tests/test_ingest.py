@@ -7,23 +7,27 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from playlake.functions.object_keys import key_for
 from playlake.jobs import pulls
+from playlake.jobs.extracts import export_raw_json
 from playlake.jobs.ingest import fetch_pending, ingest
 from playlake.operators.ingest import request_grid
 from playlake.sources import landing
+from playlake.sources.lake import Lake
 from playlake.sources.source_api import Answer, SourceApi
-from tests.helpers import data_files, element, frame, raw_file, response, tracked, tuples
+from tests.helpers import data_files, element, frame, play, raw_file, response, tracked, tuples
 from tests.odd_tables import TRACKED
 
 ADDRESS = "https://plays.invalid/plays"
 
 
 @pytest.fixture(params=["arrow", "spark"])
-def either_writer(request, monkeypatch):
+def either_writer(request, spark, monkeypatch):
     if request.param == "spark":
-        monkeypatch.setattr(landing, "_arrow_location", lambda folder: None)
+        monkeypatch.setattr(landing, "_arrow_location", lambda spark, folder: None)
+        spark.conf.set(landing.FOLDER_LAYOUT_SETTING, "true")
 
 
 def land(spark, lake, *files):
@@ -51,6 +55,40 @@ def test_a_landed_file_is_never_overwritten(spark, lake, either_writer):
     assert sorted(map(json.loads, landed(spark, lake).values())) == [[1], [3]]
 
 
+def test_the_folder_layout_has_to_be_allowed(spark, lake, monkeypatch):
+    monkeypatch.setattr(landing, "_arrow_location", lambda spark, folder: None)
+    with pytest.raises(OSError, match=landing.FOLDER_LAYOUT_SETTING):
+        land(spark, lake, raw_file("[1]"))
+    assert land(spark, Lake.open(spark), raw_file("[1]")) == 1
+
+
+def test_tasks_reach_s3_with_the_settings_that_spark_uses(spark):
+    spark.conf.set("fs.s3a.endpoint", "https://store.invalid")
+    spark.conf.set("fs.s3a.access.key", "made-up-key")
+    spark.conf.set("fs.s3a.bucket.plays.access.key", "made-up-bucket-key")
+    expected = {"endpoint_override": "https://store.invalid", "access_key": "made-up-bucket-key"}
+    assert landing.s3_options(spark, "plays") == expected
+
+
+def test_an_export_is_one_array_per_pull_with_either_writer(spark, lake, either_writer):
+    rows = [play(pulled_team=team, yards_gained=yards) for yards in range(3) for team in "AB"]
+    totals = export_raw_json(frame(spark, "plays", rows[::-1]), lake)
+    assert tuples(totals.select("plays", "total_yards")) == [(3, 3)] * 2
+    files = [json.loads(content) for content in landed(spark, lake).values()]
+    assert [[one["yardsGained"] for one in file] for file in files] == [[0, 1, 2]] * 2
+
+
+def test_ingest_lists_no_folder_outside_its_grid(spark, lake, either_writer, monkeypatch):
+    land(spark, lake, raw_file("[1]"), raw_file("[1]", season=2023), raw_file("[1]", week=9))
+    listed, load = [], DataFrameReader.load
+    monkeypatch.setattr(
+        DataFrameReader, "load", lambda self, paths: listed.extend(paths) or load(self, paths)
+    )
+    run = ingest(lake, grid(spark, [1, 2]), frame(spark, "api_responses", []))
+    assert run.tally == {"success": 0, "skipped": 1, "empty": 0, "failed": 1}
+    assert set(listed) <= {lake.path("raw/year=2024/week=1")}
+
+
 def test_names_on_a_disk_can_be_read_in_any_locale(spark, lake):
     land(spark, lake, raw_file("[1]", "Zürich 🏈"))
     (name,) = data_files(lake.root, "*")
@@ -77,6 +115,7 @@ def test_the_first_decisive_answer_decides(spark, lake):
     answers = [
         response(None, week=1, http_status=429),
         response('[{"id": "1"', week=1, attempt=2),
+        response('[{"gameId":1,"id":"a"}],"x":1', week=1, attempt=2),
         response(two, week=1, attempt=3),
         response(one, week=1, attempt=4),
         response("no game", week=2, http_status=404),

@@ -31,6 +31,7 @@ CROWDED_ABOVE = {
     "double_pull_audit": 60,
     "drive_summaries": 60,
     "stream_game_sessions": 60,
+    "stream_match_double_pulls": 1,
     "stats_rule_violations": 3,
     "conference_standings": 3,
     "team_rolling_form": 3,

@@ -11,7 +11,7 @@ from playlake.frames import small_table
 from playlake.operators import revisions
 from playlake.operators.neighbours import TIE_PLACES, nearest_neighbours
 from playlake.operators.sequences import Sequences
-from playlake.operators.skew import find_crowded, look_up
+from playlake.operators.skew import find_crowded, join_many, look_up
 from tests.helpers import assert_same_rows, frame, play, tuples
 
 SIZES = {"hot": 400, "warm": 45, "cold": 7, "single": 1}
@@ -77,7 +77,19 @@ def test_copies_that_agree_are_never_paired(spark):
     many = many.withColumn("record_id", F.expr("record_id * 1000000 + number")).drop("number")
     revised = frame(spark, "plays", [play(pulled_team="B", play_id="p", yards_gained=None)])
     copies = revisions.side_copies(many.union(revised))
-    assert revisions.disagreements(copies, copies).count() == 100_000
+    assert revisions.disagreements(copies.withColumn("is_new", F.lit(True))).count() == 100_000
+
+
+def test_a_key_that_is_crowded_on_both_sides_meets_in_small_blocks(spark, crowd):
+    crowd(50)
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    left, right = (spark.range(303).selectExpr("id div 300 AS key", f"id AS {n}") for n in "ab")
+    joined = join_many(left, right, ["key"])
+    tasks = [rows for _, rows in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(tasks) == joined.distinct().count() == 300**2 + 3**2
+    assert max(tasks) < 5 * 50**2
 
 
 @pytest.mark.parametrize(("size", "rows_per_task"), [(4, 1000), (300, 1000), (300, 25)])

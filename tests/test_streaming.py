@@ -5,11 +5,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from playlake.frames import small_table
+from playlake.jobs import convert
+from playlake.operators.game_stats import team_game_stats
 from playlake.plans import sql
 from playlake.plans.catalog import QUERIES
 from playlake.sources import landing
 from playlake.sources.tables import stream_plays
-from playlake.streaming import activity, current
+from playlake.streaming import activity, current, runs
 from playlake.streaming.convert import start_conversion
 from tests.helpers import (
     arrow_table,
@@ -80,9 +83,35 @@ def test_each_file_is_converted_once(spark, lake):
     forget_last_commit(lake)
     land_and_convert(raw_file([element()], week=3))
     counts = lake.read_processed(spark).groupBy("week").count()
+    with pytest.raises(ValueError, match="conversion stream"):
+        convert.convert(spark, lake, season=2024)
     assert sorted(tuples(counts)) == [(1, 2), (2, 1), (3, 1)]
 
 
+def test_a_stream_over_a_growing_play_table_counts_each_record_once(spark, lake):
+    teams = frame(spark, "teams", [])
+    for week in (1, 2):
+        landing.land_files(frame(spark, "raw_files", [raw_file([element()] * 3, week=week)]), lake)
+        plays = convert.store_play_table(landing.read_files(spark, lake), teams, lake)
+        streamed = QUERIES["stream_team_game_stats"](spark, lake.tables, lake.root)
+        assert plays.count() == 3 * week
+        assert_same_table(streamed, team_game_stats(plays))
+
+
+def test_state_stays_compact_and_a_batch_opens_only_its_own_partitions(spark, lake):
+    def remember(game_id):
+        rows = small_table(spark, [(game_id,)], {"game_id": "bigint"})
+        rows = rows.withColumn("bucket", runs.game_bucket())
+        return runs.remember(rows, lake.root, ["game_id"], "bucket").look_up(rows)
+
+    for batch in range(20):
+        remember(batch % 2 * 10_000)
+    files = sorted(data_files(lake.root))
+    assert [name.partition("/")[0] for name in files] == ["bucket=0", "bucket=2"]
+    Path(lake.path(files[1])).write_text("made-up damage, which any reader would trip over")
+    assert remember(0).count() == 11
+
+
 def test_a_small_week_is_one_file_however_the_state_is_partitioned(spark, lake, tmp_path, arrive):
     arrive(arrow_table("plays", [play(game_id=number) for number in range(50)]))
     current.start_team_game_stats(stream_plays(spark, str(tmp_path)), lake).awaitTermination()
