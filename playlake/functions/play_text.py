@@ -22,13 +22,16 @@ ACTIONS = {
 
 _OPENING = rf"^(.+?) ({'|'.join(ACTIONS)})\b"
 
+# A remark may hold brackets of its own, and one that is never closed runs to the end.
+_REMARK = r" ?\(Note:(?:[^()]++|\([^()]*+\)?)*+\)?"
+
 # A name runs to the next clause, which starts in lower case or with a number; ", Jr." does not.
 _NAME = r"(.+?)(?:, [-a-z0-9]|\z)"
 
 
 def account() -> Column:
-    """The ``play_text`` without the officials' remark that may follow it and credits nobody."""
-    return F.trim(F.substring_index("play_text", "(Note:", 1))
+    """The whole ``play_text`` but for the officials' remarks, which credit nobody."""
+    return F.trim(F.regexp_replace("play_text", _REMARK, ""))
 
 
 def actor(text: Column) -> Column:

@@ -11,6 +11,7 @@ from playlake.models import HELD_OUT_SEASON
 from playlake.models.linear import fit_linear
 from playlake.operators.games import game_results, game_sides, home_edge, home_margin
 from playlake.operators.skew import find_crowded, look_up
+from playlake.ratings.linear_system import solve
 from playlake.schemas import GAME_KEY, WEEK_KEY
 from playlake.sources import storage
 
@@ -26,19 +27,26 @@ LARGEST_EDGE = 35
 # What a game says about the home side, and about how many points a unit of it is worth.
 _EVIDENCE = {"margin": 1, "ppa_edge": 65, "yards_edge": 10}
 
+# Points of strength that are not worth another iteration.
+_STRENGTH_TOLERANCE = 0.25
+
 
 def forecast_margins(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFrame:
     """Each game of a season with its ``margin`` for the home side and the ``predicted_margin``.
 
-    A team's strength before a week is its shrunken mean edge over all earlier weeks. How a
-    difference in strength becomes a margin, and what playing at home is worth, is fitted on the
-    seasons before.
+    A team starts a season with the strength that, together with its opponents', best explains all
+    earlier seasons. From week to week it then moves by how much better the team did than those
+    strengths foretold. How a difference in strength becomes a margin, and what playing at home is
+    worth, is fitted on the seasons before.
     """
-    games = storage.checkpoint(_game_edges(plays.where(F.col("season") <= season)))
+    games, found = storage.checkpoint_with_totals(
+        _game_edges(plays.where(F.col("season") <= season)), seasons=F.collect_set("season")
+    )
     sides = game_sides(games).withColumn("sign", F.expr("if(team = home, 1, -1)"))
+    strengths = _strength_before(sides, _opening_strengths(sides, found["seasons"]))
     team_week = ["team", *WEEK_KEY]
     matchups = storage.checkpoint(
-        look_up(sides, _strength_before(sides, season), team_week, find_crowded(sides, team_week))
+        look_up(sides, strengths, team_week, find_crowded(sides, team_week))
         .groupBy(*GAME_KEY, "margin")
         .agg(F.expr("sum(sign * strength) AS advantage"))
     )
@@ -69,17 +77,47 @@ def _game_edges(plays: DataFrame) -> DataFrame:
     return games.withColumn("margin", home_margin()).withColumn("edge", edge)
 
 
-def _strength_before(sides: DataFrame, latest_season: int) -> DataFrame:
+def _opening_strengths(sides: DataFrame, seasons: list[int]) -> DataFrame:
+    """Each team's ``opening`` strength for each season, and the ``weight`` of games behind it.
+
+    These are ridge regressions of the earlier seasons' edges on the two teams' strengths. They
+    share no unknowns, so all seasons' are solved as one system.
+    """
+    meetings = storage.checkpoint(
+        sides.groupBy("team", "opponent", F.col("season").alias("played_in"))
+        .agg(F.count("*").alias("games"), F.expr("sum(sign * edge) AS edges"))
+        .withColumn("season", F.explode(F.lit(seasons).cast("array<int>")))
+        .where("played_in < season")
+        .withColumn("fading", F.expr(f"pow({1 - SEASON_DECAY}, bigint(season) - played_in)"))
+        .groupBy(F.expr("(season, team) AS source"), F.expr("(season, opponent AS team) AS target"))
+        .agg(F.expr("sum(fading * games) AS games"), F.expr("sum(fading * edges) AS edges"))
+    )
+    equations = meetings.groupBy(F.col("source").alias("node")).agg(
+        (F.sum("games") + PRIOR_GAMES).alias("diagonal"), F.sum("edges").alias("right_side")
+    )
+    couplings = meetings.selectExpr("source", "target", "-games AS weight")
+    solved = solve(equations, couplings, dominance=PRIOR_GAMES, tolerance=_STRENGTH_TOLERANCE)
+    return equations.join(solved, "node").selectExpr(
+        "node.*", "value AS opening", "diagonal AS weight"
+    )
+
+
+def _strength_before(sides: DataFrame, openings: DataFrame) -> DataFrame:
     """Each team's ``strength`` before each week in which it played."""
-    age = F.least(latest_season - F.col("season").cast("bigint"), F.lit(100))
-    weight = F.pow(1 - SEASON_DECAY, age)
+    against = ["season", "opponent"]
+    opponents = openings.selectExpr("season", "team AS opponent", "opening")
     earlier = (
-        Window.partitionBy("team").orderBy(*WEEK_KEY).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("team", "season")
+        .orderBy("week")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    games = F.sum(weight * F.col("games")).over(earlier) + weight * PRIOR_GAMES
-    strength = F.zeroifnull(F.sum(weight * F.col("edges")).over(earlier) / games)
+    games, shown = (F.zeroifnull(F.sum(name).over(earlier)) for name in ("games", "shown"))
+    weight = F.coalesce("weight", F.lit(PRIOR_GAMES))
+    strength = (weight * F.zeroifnull("opening") + shown) / (weight + games)
     return (
-        sides.groupBy("team", *WEEK_KEY)
-        .agg(F.count("*").alias("games"), F.expr("sum(sign * edge) AS edges"))
+        look_up(sides, opponents, against, find_crowded(sides, against), "left")
+        .groupBy("team", *WEEK_KEY)
+        .agg(F.count("*").alias("games"), F.expr("sum(sign * edge + zeroifnull(opening)) AS shown"))
+        .join(openings, ["season", "team"], "left")
         .select("team", *WEEK_KEY, strength.alias("strength"))
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from playlake.functions import football, play_text
 from playlake.models import win_probability
 from playlake.models.linear import LinearModel, as_cells, fit_logistic, logistic
-from playlake.operators.copies import latest_plays
 from playlake.operators.situations import fourth_down_choice, is_fourth_down_decision
 from playlake.operators.skew import find_crowded, look_up
 from playlake.schemas import PLAY_KEY, WEEK_KEY
@@ -21,8 +20,10 @@ OPTIONS = ("go", "punt", "field_goal")
 AFTER_KICKOFF = 75
 AFTER_TOUCHBACK = 80
 
-# No field goal is advised from further out, however the fitted curve continues.
-FIELD_GOAL_RANGE = 45
+# Hardly anyone tries from far out, so the data cannot tell how far a kick carries. Half of all
+# kicks are taken to fall short from this many yards to the goal, and nearly all from a few more.
+KICKING_REACH = 46
+_REACH_SPREAD = 1.5
 
 # Used if no description gives a punt's length.
 USUAL_PUNT_YARDS = 40.0
@@ -58,15 +59,15 @@ def cost_by_team(plays: DataFrame) -> DataFrame:
 
 
 def _rate_options(plays: DataFrame) -> DataFrame:
-    decisions, punt_yards = _decisions(plays)
+    states = _states(plays)
+    decisions, punt_yards = _decisions(states)
     converts, hits = _conversion_chance(decisions), _field_goal_chance(decisions)
-    winning = win_probability.fit_win_model(win_probability.decided_plays(plays))
+    winning = win_probability.fit_win_model(states)
     after, choice = F.col("after"), F.col("choice")
-    can_kick = (F.col("yards_to_goal") <= FIELD_GOAL_RANGE) | (choice == "field_goal")
     chances = {
         "wp_go": converts * after["first_down"] + (1 - converts) * after["stopped"],
         "wp_punt": after["punted"],
-        "wp_field_goal": F.when(can_kick, hits * after["kicked"] + (1 - hits) * after["missed"]),
+        "wp_field_goal": hits * after["kicked"] + (1 - hits) * after["missed"],
     }
     best = F.greatest(*chances)
     advice = F.coalesce(*(F.when(F.col(f"wp_{option}") == best, option) for option in OPTIONS))
@@ -80,23 +81,26 @@ def _rate_options(plays: DataFrame) -> DataFrame:
     )
 
 
-def _decisions(plays: DataFrame) -> tuple[DataFrame, int]:
+def _states(plays: DataFrame) -> DataFrame:
+    """All ``game_states``, in which a fourth down also has its ``decision`` and how it went."""
+    decision = F.struct(
+        F.col("offense").alias("team"),
+        "distance",
+        "yards_to_goal",
+        "scoring",
+        fourth_down_choice().alias("choice"),
+        (football.gains_distance() & ~football.is_turnover()).alias("converted"),
+        F.when(football.has_type("Punt"), play_text.stated_yards(F.col("play_text"))).alias("punt"),
+    )
+    is_decision = is_fourth_down_decision() & football.offense_lead().isNotNull()
+    decision = F.when(is_decision, decision).alias("decision")
+    return win_probability.game_states(plays, decision, also=is_decision)[0]
+
+
+def _decisions(states: DataFrame) -> tuple[DataFrame, int]:
     """The fourth downs with their ``state``, ``choice`` and result, and the mean punt in yards."""
-    punt = F.when(football.has_type("Punt"), play_text.stated_yards(F.col("play_text")))
     decisions, found = storage.checkpoint_with_totals(
-        latest_plays(
-            plays,
-            *WEEK_KEY,
-            F.col("offense").alias("team"),
-            "distance",
-            "yards_to_goal",
-            "scoring",
-            win_probability.game_state().alias("state"),
-            fourth_down_choice().alias("choice"),
-            (football.gains_distance() & ~football.is_turnover()).alias("converted"),
-            punt.alias("punt"),
-            where=is_fourth_down_decision() & football.offense_lead().isNotNull(),
-        ),
+        states.where("decision IS NOT NULL").select(*PLAY_KEY, *WEEK_KEY, "state", "decision.*"),
         punt_yards=F.avg(F.when(F.col("punt").between(0, 100), F.col("punt"))),
     )
     return decisions, round(found["punt_yards"] or USUAL_PUNT_YARDS)
@@ -111,7 +115,8 @@ def _conversion_chance(decisions: DataFrame) -> Column:
 def _field_goal_chance(decisions: DataFrame) -> Column:
     kicks = decisions.where("choice = 'field_goal' AND scoring IS NOT NULL")
     cells = as_cells(kicks, ["yards_to_goal"], F.col("scoring"))
-    return fit_logistic(cells, ["(yards_to_goal - 20) / 10"]).probability()
+    long_enough = logistic((KICKING_REACH - F.col("yards_to_goal")) / _REACH_SPREAD)
+    return long_enough * fit_logistic(cells, ["(yards_to_goal - 20) / 10"]).probability()
 
 
 def _outcomes(punt_yards: int) -> dict[str, str]:

@@ -9,10 +9,11 @@ from playlake.functions import football
 from playlake.functions.columns import clipped, present
 from playlake.models import HELD_OUT_SEASON
 from playlake.models.linear import LinearModel, as_cells, fit_logistic, logistic
-from playlake.operators.copies import crowded_games, latest_plays, play_sequences
-from playlake.operators.games import game_results, home_margin
-from playlake.operators.skew import look_up
-from playlake.schemas import GAME_KEY, PLAY_KEY
+from playlake.operators.copies import crowded_games, newest_copies
+from playlake.operators.games import game_results
+from playlake.operators.sequences import Sequences
+from playlake.operators.skew import Crowded, look_up
+from playlake.schemas import GAME_KEY, PLAY_KEY, WEEK_KEY
 from playlake.sources.lake import work_table
 
 # The points still to be scored spread like a random walk, so any advantage counts in proportion
@@ -52,41 +53,49 @@ def game_state() -> Column:
     )
 
 
-def decided_plays(plays: DataFrame) -> DataFrame:
-    """The scrimmage plays of games that had a winner, with their ``state`` and ``offense_won``."""
-    states = latest_plays(
-        plays,
-        "season",
-        "week",
-        "home",
-        "away",
-        game_state().alias("state"),
-        where=_is_rated(),
-    )
-    winners = (
-        game_results(plays)
-        .where(F.isnotnull("winner"))
-        .select(*GAME_KEY, (home_margin() > 0).alias("home_won"))
+def game_states(
+    plays: DataFrame, *columns: Column | str, also: Column | None = None
+) -> tuple[DataFrame, Crowded | None]:
+    """Store the newest copy of each play that ``is_rated``, or that meets ``also``, just once.
+
+    Beside ``columns``, a row has its ``state``, whether the ``offense_won`` (null without a winner)
+    and the game's ``ending`` for the home side: 1, 0.5 or 0. The crowded games come along, so that
+    no later step has to count them again.
+    """
+    crowded = crowded_games(plays)
+    rating = (game_state().alias("state"), _is_rated().alias("is_rated"))
+    wanted = _is_rated() if also is None else _is_rated() | also
+    states = newest_copies(plays, [*WEEK_KEY, "home", "away", *rating, *columns], wanted, crowded)
+
+    # A row has the score before its play, so no row shows the points of a game's very last play.
+    sure_points = F.least(football.drive_points(), F.lit(football.TOUCHDOWN_POINTS - 1))
+    after_play = F.col("offense_score").cast("bigint") + sure_points
+    reached = {
+        f"{side}_reached": F.max(F.when(F.col("offense") == F.col(side), after_play))
+        for side in ("home", "away")
+    }
+    lead = F.greatest("home_points", "home_reached") - F.greatest("away_points", "away_reached")
+    results = game_results(plays, **reached).select(
+        *GAME_KEY, F.expr("winner = home AS home_won"), ((F.signum(lead) + 1) / 2).alias("ending")
     )
+    joined = look_up(states, results, GAME_KEY, crowded, "left").drop("home", "away")
     offense_won = F.col("state.at_home") == F.col("home_won")
-    return look_up(states, winners, GAME_KEY, crowded_games(plays)).select(
-        *PLAY_KEY, "season", "state", offense_won.alias("offense_won")
-    )
+    return work_table(joined.withColumn("offense_won", offense_won), "states"), crowded
 
 
-def fit_win_model(decided: DataFrame) -> LinearModel:
-    """Logistic regression on ``decided_plays``. The model scores a column named ``state``.
+def fit_win_model(states: DataFrame) -> LinearModel:
+    """Logistic regression on the ``game_states`` of decided games; it scores a column ``state``.
 
     A game's plays all share one outcome and so tell less than their number suggests; hence the
     strong penalty.
     """
-    cells = as_cells(decided, ["state"], F.col("offense_won"))
-    return fit_logistic(cells, _FEATURES, penalty=100)
+    decided = states.where("is_rated AND offense_won IS NOT NULL")
+    return fit_logistic(as_cells(decided, ["state"], F.col("offense_won")), _FEATURES, penalty=100)
 
 
 def win_probabilities(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFrame:
     """For each play of a season: whether the offense won, and its chance as learned before."""
-    decided = work_table(decided_plays(plays), "decided")
+    decided = game_states(plays)[0].where("offense_won IS NOT NULL")
     model = fit_win_model(decided.where(F.col("season") < season))
     return decided.where(F.col("season") == season).select(
         *PLAY_KEY, "offense_won", model.probability().alias("win_probability")
@@ -96,25 +105,20 @@ def win_probabilities(plays: DataFrame, season: int = HELD_OUT_SEASON) -> DataFr
 def game_excitement(plays: DataFrame, model: LinearModel | None = None) -> DataFrame:
     """Per game: how far the home side's chance of winning moved in all, and on which play most.
 
-    A play's swing is the change from the state before it to that before the next. The ``model``
-    defaults to one fitted to all these plays.
+    A play's swing is the change from the state before it to that before the next, and for the last
+    play to the game's result. The ``model`` defaults to one fitted to all these plays.
     """
-    model = model or fit_win_model(decided_plays(plays))
+    order = ["drive_number", "play_number"]
+    states, crowded = game_states(plays, *order)
+    model = model or fit_win_model(states)
     home_chance = logistic(F.expr("if(state.at_home, 1, -1)") * model.value())
-    swing, is_last = F.abs(F.col("next_chance") - F.col("chance")), F.isnull("next_chance")
+    chances = states.where(present(*order)).withColumn("chance", home_chance)
+    swing = F.abs(F.coalesce("next_chance", "ending") - F.col("chance"))
+    key_play = F.max(F.when(swing.isNotNull(), F.struct(swing, "play_id")))
     return (
-        play_sequences(
-            plays,
-            "drive_number",
-            "play_number",
-            game_state().alias("state"),
-            where=present("drive_number", "play_number") & _is_rated(),
-            within=[],
-            order=["drive_number", "play_number"],
-        )
-        .neighbours(home_chance, next_chance=1)
+        Sequences.of(chances, ["game_id"], [*order, "play_id"], crowded)
+        .neighbours("chance", next_chance=1)
         .rows()
-        .withColumn("chance", home_chance)
         .groupBy("game_id")
         .agg(
             F.count("*").alias("plays"),
@@ -122,7 +126,7 @@ def game_excitement(plays: DataFrame, model: LinearModel | None = None) -> DataF
             F.min("chance").alias("lowest_home_chance"),
             F.max("chance").alias("highest_home_chance"),
             F.max(swing).alias("largest_swing"),
-            F.max(F.when(~is_last, F.struct(swing, "play_id")))["play_id"].alias("key_play_id"),
+            key_play["play_id"].alias("key_play_id"),
         )
     )
 

@@ -42,7 +42,7 @@ def latest_plays(plays: DataFrame, *columns: Column | str, where: Column) -> Dat
 
     The processed table has no record ids; there the copy is chosen by its content, repeatably.
     """
-    return _latest(plays, columns, where, crowded_games(plays))
+    return newest_copies(plays, columns, where, crowded_games(plays))
 
 
 def play_sequences(
@@ -54,13 +54,14 @@ def play_sequences(
 ) -> Sequences:
     """``latest_plays``, grouped by game and the columns ``within`` and put in order."""
     crowded = crowded_games(plays)
-    rows = _latest(plays, columns, where, crowded)
+    rows = newest_copies(plays, columns, where, crowded)
     return Sequences.of(rows, ["game_id", *within], [*order, "play_id"], crowded)
 
 
-def _latest(
+def newest_copies(
     plays: DataFrame, columns: Sequence[Column | str], where: Column, crowded: Crowded | None
 ) -> DataFrame:
+    """``latest_plays`` for a caller that has counted the ``crowded_games`` itself."""
     newness = F.col("record_id") if "record_id" in plays.columns else content_hash()
     copies = plays.where(is_identified()).select(
         *PLAY_KEY, newness.alias("newness"), F.when(where, F.struct(*columns)).alias("copy")

@@ -92,10 +92,12 @@ def points_off_turnovers(plays: DataFrame) -> DataFrame:
     """Per team and season: the drives that it won by a takeaway, and what it scored on them.
 
     A turnover is filed under the defense's drive with the next number and a score under the
-    offense's own drive, so the two meet in an aggregation and no drives are joined.
+    offense's own drive, so the two meet in an aggregation and no drives are joined. A takeaway
+    earns nothing if that score falls in a later half or overtime, which starts with a new ball.
     """
     drive, points = F.col("drive_number").cast("bigint"), football.drive_points()
     is_takeaway = football.is_turnover()
+    after_a_break = "min(half) FILTER (WHERE points > 0) > max(half) FILTER (WHERE is_takeaway)"
     drives = (
         latest_plays(
             plays,
@@ -104,10 +106,14 @@ def points_off_turnovers(plays: DataFrame) -> DataFrame:
             F.when(is_takeaway, drive + 1).otherwise(drive).alias("drive"),
             is_takeaway.alias("is_takeaway"),
             points.alias("points"),
+            F.expr("if(period > 4, period, (period + 1) div 2) AS half"),
             where=present("drive_number", "offense", "defense") & (is_takeaway | (points > 0)),
         )
         .groupBy("game_id", "drive", "team", "season")
-        .agg(F.bool_or("is_takeaway").alias("is_takeaway"), F.max("points").alias("points"))
+        .agg(
+            F.bool_or("is_takeaway").alias("is_takeaway"),
+            F.expr(f"if({after_a_break}, 0, max(points)) AS points"),
+        )
         .where("is_takeaway")
     )
     return drives.groupBy("team", "season").agg(

@@ -39,18 +39,31 @@ def game_results(plays: DataFrame, **measures: Column | str) -> DataFrame:
 
 def _greatest_score(side: str) -> str:
     """SQL aggregate over a game's rows: the greatest score of the ``home`` or ``away`` side."""
+    return f"max({_score(side)})"
+
+
+def _score(side: str) -> str:
     as_offense = f"if(offense = {side}, offense_score, NULL)"
     as_defense = f"if(defense = {side}, defense_score, NULL)"
-    return f"max(greatest({as_offense}, {as_defense}))"
+    return f"greatest({as_offense}, {as_defense})"
 
 
 def line_scores(plays: DataFrame) -> DataFrame:
     """Each side's points in each quarter and in overtime, which add up to its final ``points``.
 
-    A side's score after a quarter is its greatest on the rows up to that quarter.
+    A row has the score before its play, so a quarter's last points may show only on the first row
+    of the next. A side's score after a quarter is its greatest up to and including that row.
     """
+
+    def after(side: str, quarter: int) -> str:
+        placed = f"isnotnull(drive_number) AND isnotnull(play_number) AND isnotnull({_score(side)})"
+        opening = f"min((drive_number, play_number, {_score(side)} AS score))"
+        return f"""greatest(
+            {_greatest_score(side)} FILTER (WHERE period <= {quarter}),
+            {opening} FILTER (WHERE period = {quarter + 1} AND {placed}).score)"""
+
     reached = {
-        f"{side}_after_{quarter}": f"{_greatest_score(side)} FILTER (WHERE period <= {quarter})"
+        f"{side}_after_{quarter}": after(side, quarter)
         for side in ("home", "away")
         for quarter in QUARTERS
     }

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions.columns import aliased
-from playlake.operators.skew import partitions_for
+from playlake.operators.skew import group_rows, join_many, partitions_for
 from playlake.sources import storage
 
 # Distances that agree to this many places are ties.
@@ -26,6 +26,8 @@ TIE_PLACES = 9
 _CURVE_RANGE = 8
 _SPARE_COMPANIONS = 16
 
+_SPOT_PARTS = 4096
+
 
 def nearest_neighbours(
     points: DataFrame, features: Sequence[str], owner: str, member: str, count: int
@@ -38,24 +40,15 @@ def nearest_neighbours(
     """
     names = [owner, member]
     points = points.select(*names, *features)
-    searches, found = storage.checkpoint_with_totals(
-        _with_radius(points, features, owner, count), levels=F.collect_set("level")
-    )
-    cells = {f"cell_{name}": F.floor(F.col(name) / _cell_size()) for name in features}
-    # Of owners at the very same spot, only the first few can be anybody's neighbour.
-    place_at_spot = F.dense_rank().over(Window.partitionBy(*features).orderBy(owner))
-    residents = (
-        points.withColumn("place", place_at_spot)
-        .where(F.col("place") <= count + 1)
-        .withColumn("level", F.explode(F.lit(found["levels"]).cast("array<int>")))
-        .select("level", *aliased(cells), F.struct(*names, *features).alias("other"))
+    searches = storage.checkpoint(
+        _touched_cells(_with_radius(points, features, owner, count), features)
     )
+    residents = storage.checkpoint(_first_at_each_spot(points, features, owner, count + 1))
     other, distance = F.col("other"), F.col("feature_distance")
     other_names = {f"other_{name}": other[name] for name in names}
     closest_first = Window.partitionBy(*names).orderBy(F.round(distance, TIE_PLACES), *other_names)
     return (
-        _touched_cells(searches, features)
-        .join(residents, ["level", *cells])
+        _meetings(searches, residents, features)
         .withColumns({**other_names, "feature_distance": _distance(other, features)})
         .where((other[owner] != F.col(owner)) & (distance <= F.col("radius")))
         .withColumn("neighbor_no", F.row_number().over(closest_first))
@@ -64,6 +57,44 @@ def nearest_neighbours(
     )
 
 
+def _first_at_each_spot(
+    points: DataFrame, features: Sequence[str], owner: str, owners: int
+) -> DataFrame:
+    """Of owners at the very same spot, only the first few can be anybody's neighbour.
+
+    They are first chosen within random parts of the owners, so no task sorts a whole spot.
+    """
+    for part in (F.pmod(F.xxhash64(owner), _SPOT_PARTS), F.lit(0)):
+        place = F.dense_rank().over(Window.partitionBy(*features, part).orderBy(owner))
+        points = points.withColumn("place", place).where(F.col("place") <= owners).drop("place")
+    return points
+
+
+def _meetings(searches: DataFrame, points: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each search beside every ``other`` point in its cell.
+
+    Coarse cells hold a large share of all points, but only a few outliers search them. As many of
+    the coarsest searches as may be broadcast go to the points, which stay where they are. For the
+    finer levels the points are shuffled, and cells that are crowded on either side are split.
+    """
+    wide, narrow, rows = [], [], 0
+    for level, its_rows in sorted(searches.groupBy("level").count().collect(), reverse=True):
+        rows += its_rows
+        (wide if rows <= group_rows(points.sparkSession) else narrow).append(level)
+    cells = {f"cell_{name}": F.floor(F.col(name) / _cell_size()) for name in features}
+    key = ["level", *cells]
+
+    def residents(levels: list[int]) -> DataFrame:
+        on_levels = points.withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
+        return on_levels.select("level", *aliased(cells), F.struct(*points.columns).alias("other"))
+
+    met = F.broadcast(searches.where(F.col("level").isin(wide))).join(residents(wide), key)
+    if not narrow:
+        return met
+    near = join_many(searches.where(F.col("level").isin(narrow)), residents(narrow), key)
+    return met.unionByName(near)
+
+
 def _distance(other: Column, features: Sequence[str]) -> Column:
     gaps = [F.col(name) - other[name] for name in features]
     return F.sqrt(sum(gap * gap for gap in gaps))

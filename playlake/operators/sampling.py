@@ -17,13 +17,15 @@ from playlake.functions.columns import present
 from playlake.functions.football import is_scrimmage
 from playlake.operators.copies import latest_plays
 from playlake.operators.sequences import Sequences
-from playlake.operators.skew import broadcast_if_small, find_crowded, look_up, partitions_for
+from playlake.operators.skew import broadcast_if_small, find_crowded, partitions_for
 from playlake.schemas import ddl
 from playlake.sources import storage
 
 SEED = 2021
 RESAMPLES = 2000
-GAMES_PER_STRATUM = 500
+
+# A task resamples at most this many games of one team-season at a time.
+GAMES_PER_BLOCK = 500
 
 _DRAWS = {
     "team": "string",
@@ -77,30 +79,32 @@ def bootstrap_intervals(
     plays: DataFrame,
     confidence: float = 0.95,
     resamples: int = RESAMPLES,
-    games_per_stratum: int = GAMES_PER_STRATUM,
+    games_per_block: int = GAMES_PER_BLOCK,
     seed: int = SEED,
 ) -> DataFrame:
     """Each team-season's mean of its games' yards per play, with a percentile bootstrap interval.
 
-    A team-season with more than ``games_per_stratum`` games is dealt at random into strata of
-    about that size, which are resampled in different tasks and added up. That narrows its interval
-    by a negligible share of about ``1 / (2 * games_per_stratum)``.
+    Every resample draws as many games as there are, with replacement, from all of them. The games
+    lie in blocks for different tasks, and one multinomial per resample says how many draws fall
+    into each block. So the size of the blocks does not affect the distribution.
     """
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
-    strata = _game_strata(plays, games_per_stratum, seed)
-    drawn = storage.checkpoint(_resample(strata, resamples, tails))
+    ranks = np.quantile(np.arange(resamples), tails, method="inverted_cdf").tolist()
+    blocks = _game_blocks(plays, games_per_block, seed)
+    drawn = storage.checkpoint(_resample(blocks, games_per_block, resamples, ranks))
+    means = F.sort_array(F.collect_list("mean"))
     team_season = ["team", "season", "games"]
-    from_several_strata = (
+    from_several_blocks = (
         drawn.select("*", F.posexplode("resampled").alias("resample", "mean"))
         .groupBy(*team_season, "resample")
         .agg(_exact_sum("observed"), _exact_sum("mean"))
         .groupBy(*team_season, "observed")
-        .agg(F.percentile("mean", tails).alias("bounds"))
+        .agg(F.array(*(means[rank] for rank in ranks)).alias("bounds"))
     )
     return (
         drawn.where(F.isnotnull("bounds"))
         .drop("resampled")
-        .unionByName(from_several_strata)
+        .unionByName(from_several_blocks)
         .select(
             *team_season,
             F.col("observed").alias("avg_ypp"),
@@ -110,8 +114,8 @@ def bootstrap_intervals(
     )
 
 
-def _game_strata(plays: DataFrame, games_per_stratum: int, seed: int) -> DataFrame:
-    """Per stratum of a team-season: its games' ``values``, and a ``seed`` of its own."""
+def _game_blocks(plays: DataFrame, games_per_block: int, seed: int) -> DataFrame:
+    """The ``values`` of each numbered ``block`` of a team-season's games, and that one's seed."""
     team_season = ["team", "season"]
     games, found = storage.checkpoint_with_totals(
         latest_plays(
@@ -125,18 +129,19 @@ def _game_strata(plays: DataFrame, games_per_stratum: int, seed: int) -> DataFra
         .agg(F.avg("yards_gained").alias("value")),
         games=F.count("*"),
     )
-    sizes = games.groupBy(*team_season).agg(F.count("*").alias("games"))
-    stratum = F.pmod(F.xxhash64(F.lit(seed), "game_id"), F.ceil(F.col("games") / games_per_stratum))
     # Adaptive execution would size the tasks by their few bytes, not by the resampling to come.
     spark = plays.sparkSession
     tasks = max(partitions_for(spark, found["games"]), spark.sparkContext.defaultParallelism)
     return (
-        look_up(games, sizes, team_season, find_crowded(games, team_season))
-        .withColumn("stratum", stratum)
-        .repartition(tasks, *team_season, "stratum")
-        .groupBy(*team_season, "games", "stratum")
+        Sequences.of(games, team_season, ["game_id"], find_crowded(games, team_season))
+        .running(place=F.lit(1))
+        .totals(games=F.lit(1))
+        .rows()
+        .withColumn("block", F.floor((F.col("place") - 1) / games_per_block))
+        .repartition(tasks, *team_season, "block")
+        .groupBy(*team_season, "games", "block")
         .agg(F.sort_array(F.collect_list("value")).alias("values"))
-        .withColumn("seed", F.xxhash64(F.lit(seed), *team_season, "stratum"))
+        .withColumn("seed", F.xxhash64(F.lit(seed), *team_season))
     )
 
 
@@ -145,24 +150,39 @@ def _exact_sum(column: str) -> Column:
     return F.sum(F.col(column).cast("decimal(28, 18)")).cast("double").alias(column)
 
 
-def _resample(strata: DataFrame, resamples: int, tails: list[float]) -> DataFrame:
-    """Each stratum's part of its team-season's mean, as ``observed`` and as ``resampled``.
+def _resample(blocks: DataFrame, block_size: int, resamples: int, ranks: list[int]) -> DataFrame:
+    """Each block's part of its team-season's mean, as ``observed`` and as ``resampled``.
 
-    A stratum that is a whole team-season returns the interval's ``bounds`` in place of the latter.
+    A block that is a whole team-season returns the interval's ``bounds`` in place of the latter.
     """
-    ranks = np.quantile(np.arange(resamples), tails, method="inverted_cdf")
 
-    def draw(values: np.ndarray, games: int, seed: int) -> tuple:
-        picks = np.random.default_rng(seed % 2**64).choice(values, (len(values), resamples))
-        observed, resampled = values.sum() / games, picks.sum(axis=0) / games
+    def draws_in(block: int, games: int, seed: int) -> np.ndarray:
+        """A block's draws in each resample, by halving the blocks in the same way in every task."""
+        draws, low, high = np.full(resamples, games), 0, -(-games // block_size)
+        while high - low > 1:
+            middle = (low + high) // 2
+            share = (middle - low) / (min(high, games / block_size) - low)
+            lower = np.random.default_rng([seed, low, high]).binomial(draws, share)
+            if block < middle:
+                draws, high = lower, middle
+            else:
+                draws, low = draws - lower, middle
+        return draws
+
+    def draw(values: np.ndarray, block: int, games: int, seed: int) -> tuple:
+        seed %= 2**64
+        resample = np.repeat(np.arange(resamples), draws_in(block, games, seed))
+        picks = np.random.default_rng([seed, block]).choice(values, len(resample))
+        observed, resampled = values.sum() / games, np.bincount(resample, picks, resamples) / games
         if len(values) == games:
             return observed, np.sort(resampled)[ranks], None
         return observed, None, resampled
 
     def draw_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            draws = map(draw, batch["values"], batch["games"].tolist(), batch["seed"].tolist())
+            numbers = (batch[name].tolist() for name in ("block", "games", "seed"))
+            draws = map(draw, batch["values"], *numbers)
             results = pd.DataFrame(draws, batch.index, ["observed", "bounds", "resampled"])
             yield batch[["team", "season", "games"]].join(results)
 
-    return strata.mapInPandas(draw_batches, ddl(_DRAWS))
+    return blocks.mapInPandas(draw_batches, ddl(_DRAWS))

@@ -9,7 +9,7 @@ from playlake.functions.columns import aliased, sums
 from playlake.operators.games import game_sides
 from playlake.operators.order_stats import with_rank
 from playlake.operators.sequences import Sequences
-from playlake.operators.skew import find_crowded
+from playlake.operators.skew import find_crowded, look_up
 from playlake.sources import storage
 
 # The exponent that is usual for football in the Pythagorean expectation.
@@ -36,10 +36,11 @@ def conference_standings(games: DataFrame, teams: DataFrame) -> DataFrame:
     Places go by conference wins, then fewest conference losses, then all wins.
     """
     conferences = teams.where(F.isnotnull("conference")).select("team", "conference")
+    opponents = conferences.toDF("opponent", "opponent_conference")
+    sides = storage.checkpoint(game_sides(games))
+    members = look_up(sides, conferences, ["team"], find_crowded(sides, ["team"]))
     sides = storage.checkpoint(
-        game_sides(games)
-        .join(conferences, "team")
-        .join(conferences.toDF("opponent", "opponent_conference"), "opponent", "left")
+        look_up(members, opponents, ["opponent"], find_crowded(sides, ["opponent"]), "left")
         .withColumn("in_conference", F.equal_null("conference", "opponent_conference"))
         .drop("opponent", "opponent_conference", "winner")
     )

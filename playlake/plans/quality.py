@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlake.jobs.aggregate import store_stats
 from playlake.jobs.convert import convert_with_quarantine, store_converted
 from playlake.jobs.validate import check_load, validate
-from playlake.operators import ingest, quality, raw_quality, revisions
+from playlake.operators import continuity, ingest, quality, raw_quality, revisions
 from playlake.operators.game_stats import team_game_stats
 from playlake.sources.lake import Lake
 from playlake.sources.tables import (
@@ -137,6 +137,14 @@ def play_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sequence_gaps(read_plays(spark, data_dir))
 
 
+def play_state_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays whose field position, down, distance or score does not follow from the play before.
+
+    This finds wrong values that lie within their ranges, and so pass every check of a single row.
+    """
+    return continuity.state_breaks(read_plays(spark, data_dir))
+
+
 def wallclock_outside_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays whose time lies outside the week they are filed under.
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.operators.games import game_results
-from playlake.ratings import adjusted, elo, win_graph
-from playlake.sources.tables import read_plays
+from playlake.ratings import adjusted, elo, titles, win_graph
+from playlake.sources.tables import read_plays, read_teams
 
 
 def opponent_adjusted_yards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,18 @@ def weekly_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return elo.weekly_elo(game_results(read_plays(spark, data_dir)))
 
 
+def conference_title_odds(
+    spark: SparkSession, data_dir: str, through_week: int = titles.LAST_STANDING_WEEK
+) -> DataFrame:
+    """Each team's expected wins and chance of its conference's title, as seen at midseason.
+
+    Results up to ``through_week`` stand, and the later games are played out by the Elo ratings of
+    that moment. A conference's chances add up to 1.
+    """
+    games = game_results(read_plays(spark, data_dir))
+    return titles.title_odds(games, read_teams(spark, data_dir), through_week)
+
+
 def win_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's teams scored by the credit that losers pass to their winners.
 

@@ -10,16 +10,31 @@ from playlake.sources.tables import read_plays
 from tests.helpers import ask, assert_same_rows, frame, game, play, tracked, tuples, utc
 
 
+def lines_of(spark, course):
+    """The line scores of a game given as each play's period and the two scores before it."""
+    rows = [
+        play(play_number=number, period=period, offense_score=a, defense_score=b)
+        for number, (period, a, b) in enumerate(course)
+    ]
+    return tuples(games.line_scores(frame(spark, "plays", rows)).drop("game_id", "season", "week"))
+
+
 def test_a_score_that_drops_does_not_change_the_line(spark):
-    course = [(1, 7, 0), (2, 7, 3), (3, 0, 0), (4, 10, 10), (5, 10, 16), (None, 3, 3)]
-    rows = [play(period=period, offense_score=a, defense_score=b) for period, a, b in course]
-    lines = games.line_scores(frame(spark, "plays", rows)).drop("game_id", "season", "week")
-    assert tuples(lines) == [
+    first_half = [(1, 7, 0), (2, 7, 0), (2, 7, 3)]
+    rest = [(3, 0, 0), (4, 7, 3), (4, 10, 10), (5, 10, 10), (5, 10, 16), (None, 3, 3)]
+    assert lines_of(spark, first_half + rest) == [
         ("A", "B", True, 7, 0, 0, 3, 0, 10),
         ("B", "A", False, 0, 3, 0, 7, 6, 16),
     ]
 
 
+def test_the_last_play_of_a_quarter_scores_in_that_quarter(spark):
+    assert lines_of(spark, [(1, 0, 0), (2, 3, 0), (2, 10, 0), (4, 10, 7), (5, 10, 10)]) == [
+        ("A", "B", True, 3, 7, 0, 0, 0, 10),
+        ("B", "A", False, 0, 0, 7, 3, 0, 10),
+    ]
+
+
 def test_a_tie_in_between_is_no_change_of_the_lead(spark):
     leads = [0, -7, -14, 0, -3, 0, 4, 1]
     rows = [
@@ -53,6 +68,16 @@ def test_only_the_drive_right_after_a_takeaway_counts(spark):
     assert found == [("B", 2024, 2, 0, 1, 3, 1.5)]
 
 
+@pytest.mark.parametrize(("period", "points"), [(1, 7), (2, 0), (3, 7), (4, 0)])
+def test_a_takeaway_earns_nothing_after_half_time_or_regulation(spark, period, points):
+    rows = [
+        play(period=period, play_type="Interception"),
+        play(period=period + 1, drive_number=2, offense="B", defense="A", scoring=True),
+    ]
+    found = drives.points_off_turnovers(frame(spark, "plays", rows))
+    assert tuples(found.select("team", "takeaways", "points")) == [("B", 1, points)]
+
+
 def test_gaps_may_span_any_range_of_numbers(spark):
     rows = [play(play_number=number) for number in (None, 0, 3, 3, 63, 64, 66, 2**31 - 1)]
     gaps = quality.sequence_gaps(frame(spark, "plays", rows)).drop("game_id", "drive_number")

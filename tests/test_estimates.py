@@ -112,8 +112,14 @@ def test_intervals_match_all_possible_resamples(spark):
 def test_a_season_of_very_many_games_is_resampled_in_parts(spark, crowd):
     crowd(500)
     gains = random.Random(4).choices(range(12), k=1500)
-    row = intervals(spark, {"Guests": gains}, games_per_stratum=100)["Guests"]
+    row = intervals(spark, {"Guests": gains}, games_per_block=100)["Guests"]
     error = np.std(gains) / math.sqrt(len(gains))
     assert row.avg_ypp == pytest.approx(np.mean(gains))
     widths = [(row.avg_ypp - row.ypp_low) / error, (row.ypp_high - row.avg_ypp) / error]
     assert widths == pytest.approx([1.96, 1.96], abs=0.2)
+
+
+def test_resamples_draw_from_all_blocks_alike(spark):
+    # Each block's games are all equal, so resampling every block by itself would show no spread.
+    row = intervals(spark, {"A": [0] * 40 + [10] * 60}, games_per_block=20)["A"]
+    assert (row.ypp_low, row.avg_ypp, row.ypp_high) == pytest.approx((5.0, 6, 6.9), abs=0.11)

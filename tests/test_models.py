@@ -1,5 +1,7 @@
 """Models: accuracy on a held-out season, what they must not look at, and odd rows."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from playlake.models import (
     win_probability,
 )
 from playlake.sources.tables import read_plays
-from tests.helpers import ask, assert_same_rows, frame, play, tuples
+from tests.helpers import ask, assert_same_rows, frame, game, play, tuples
 
 
 @pytest.fixture
@@ -122,7 +124,7 @@ def test_every_play_of_a_decided_game_gets_a_win_probability(odd_plays, odd_dir,
 @pytest.mark.parametrize("rows_per_task", [10_000, 2])
 def test_excitement_adds_up_the_swings(spark, crowd, rows_per_task):
     crowd(rows_per_task)
-    # Each point of lead triples the odds: the home side goes from 1/2 to 3/4, 1/10 and 1/4.
+    # Each point of lead triples the odds: the home side goes from 1/2 to 3/4, 1/10, 1/4 and 0.
     model = linear.LinearModel(0.0, {"state.lead": float(np.log(3))})
     rows = [
         play(play_number=1),
@@ -131,9 +133,13 @@ def test_excitement_adds_up_the_swings(spark, crowd, rows_per_task):
         play(play_number=4, offense_score=None),
         play(drive_number=2, offense_score=2, defense_score=3),
         play(game_id=2),
+        play(game_id=2, play_number=2, defense_score=1, scoring=True, play_id="at the gun"),
     ]
     found = win_probability.game_excitement(frame(spark, "plays", rows * 2), model)
-    expected = [(1, 4, 1.05, 0.1, 0.75, 0.65, "turning point"), (2, 1, 0.0, 0.5, 0.5, None, None)]
+    expected = [
+        (1, 4, 1.3, 0.1, 0.75, 0.65, "turning point"),
+        (2, 2, 1.0, 0.25, 0.5, 0.75, "at the gun"),
+    ]
     assert_same_rows(tuples(found), expected)
 
 
@@ -221,6 +227,21 @@ def test_forecasts_beat_the_usual_margin_over_several_seasons(plays, medium_dir)
     assert mean_square(errors) <= 0.95**2 * mean_square(baseline)
 
 
+def test_forecasts_beat_the_usual_margin_on_a_large_season_never_seen(spark):
+    # A made-up league whose teams mostly meet their equals, so that raw margins mislead.
+    chance = np.random.default_rng(1)
+    strengths, rows = np.sort(chance.normal(0, 12, 200)), []
+    for season, week in product(range(2022, HELD_OUT_SEASON + 1), range(1, 12)):
+        for pair in np.argsort(np.arange(200) + chance.normal(0, 40, 200)).reshape(-1, 2):
+            home, away = chance.permutation(pair)
+            margin = round(2 + strengths[home] - strengths[away] + chance.normal(0, 14))
+            rows.append(game(f"T{home}", f"T{away}", 100 + margin, 100, season=season, week=week))
+    usual = np.mean([row["offense_score"] - 100 for row in rows if row["season"] < HELD_OUT_SEASON])
+    found = forecast.forecast_margins(frame(spark, "plays", rows)).toPandas()
+    errors, baseline = found.margin - found.predicted_margin, found.margin - usual
+    assert len(found) == 1100 and mean_square(errors) <= 0.95**2 * mean_square(baseline)
+
+
 def test_a_forecast_knows_nothing_of_its_own_week(odd_plays):
     from_then_on = f"season = {HELD_OUT_SEASON} AND week >= 16 AND offense_score IS NOT NULL"
     other = changed(odd_plays, from_then_on, offense_score=70, yards_gained=30)
@@ -235,7 +256,8 @@ def test_a_forecast_knows_nothing_of_its_own_week(odd_plays):
 def test_fourth_down_advice_makes_football_sense(plays):
     rows = fourth_down.advise(plays).toPandas()
     options = rows[[f"wp_{option}" for option in fourth_down.OPTIONS]]
-    assert options.stack().between(0, 1).all()
+    assert options.notna().all(axis=None) and options.stack().between(0, 1).all()
+    assert "field_goal" not in set(rows.advice[(rows.yards_to_goal > 55) & (rows.lead.abs() < 15)])
     assert ("wp_" + rows.advice == options.idxmax(axis=1)).all()
     assert (rows.wp_given_up >= 0).all() and not rows.wp_given_up[rows.choice == rows.advice].any()
     totals = rows.groupby(["team", "season"]).wp_given_up.transform("sum")
@@ -249,6 +271,14 @@ def test_fourth_down_advice_makes_football_sense(plays):
     assert usual_advice("distance >= 10 and yards_to_goal <= 20") == "field_goal"
 
 
+def test_the_options_on_a_fourth_down_do_not_depend_on_the_choice_made(spark):
+    kinds = ("Rush", "Punt", "Field Goal")
+    rows = [play(down=4, yards_to_goal=60, play_type=kind) for kind in kinds]
+    advice = fourth_down.advise(frame(spark, "plays", rows))
+    (rated,) = set(tuples(advice.select("wp_go", "wp_punt", "wp_field_goal", "advice")))
+    assert None not in rated
+
+
 def test_a_teams_cost_adds_up_its_decisions(odd_plays):
     expected = []
     for team_season, rows in fourth_down.advise(odd_plays).toPandas().groupby(["team", "season"]):

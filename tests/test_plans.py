@@ -1,11 +1,12 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from playlake.jobs.convert import store_processed
-from playlake.operators import ingest, previews, raw_plays, skew
+from playlake.operators import copies, ingest, previews, raw_plays, skew
 from playlake.plans.catalog import QUERIES
 from playlake.sources.tables import read_api_responses, read_raw_files
 from tests.helpers import frame, play
@@ -85,3 +86,11 @@ def test_a_lookup_table_is_broadcast_only_if_it_was_counted_as_small(spark, plan
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     joined = spark.range(10**9).join(skew.broadcast_if_small(spark.range(rows)), "id")
     assert ("Broadcast" in plan_of(joined)) == (rows <= skew.BROADCAST_ROWS)
+
+
+@pytest.mark.parametrize("name", ["win_probability_model", "game_excitement", "fourth_down_advice"])
+def test_games_are_counted_and_copies_removed_only_once(spark, tiny_dir, monkeypatch, name):
+    for step in ("find_crowded", "colocate"):
+        monkeypatch.setattr(copies, step, Mock(wraps=getattr(copies, step)))
+    QUERIES[name](spark, tiny_dir)
+    assert copies.find_crowded.call_count == copies.colocate.call_count == 1

@@ -12,7 +12,7 @@ DEFENDER = "Ya Kelv II"
 # Each play's description, type, yards and whether it scored.
 GAME = [
     (f"{KICKER} kicks off, {DEFENDER} brings it back 30 yards", "Kickoff", 0, False),
-    (f"{RUSHER} carries for -2 yards, stopped by {DEFENDER}", "Rush", None, False),
+    (f"{RUSHER} carries for -2 yards (Note: by (us)), stopped by {DEFENDER}", "Rush", None, False),
     (f"{RUSHER} moves the ball 5 yards (Note: stopped by Nobody)", "RUSH", 5, True),
     (f"{RUSHER} loses the ball, taken by {DEFENDER}", "Fumble", 0, False),
     (f"{PASSER} throws to {RECEIVER} for 20 yards, touchdown", None, 20, None),

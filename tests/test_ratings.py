@@ -1,13 +1,16 @@
 """Iterative ratings against dense linear algebra and graphs whose answer is known."""
 
-from itertools import pairwise
+import math
+from itertools import pairwise, product
+from statistics import multimode
 
 import numpy as np
+import pytest
 
 from playlake.operators.games import game_results
 from playlake.plans import ratings
-from playlake.ratings import adjusted, elo, win_graph
-from tests.helpers import ask, assert_same_rows, frame, game, play, tuples, write_tables
+from playlake.ratings import adjusted, elo, titles, win_graph
+from tests.helpers import ask, assert_same_rows, frame, game, play, tracked, tuples, write_tables
 
 
 def results(spark, games):
@@ -93,3 +96,26 @@ def test_circles_linked_one_way_stay_apart(spark):
         for members in ("ABCDEFGH", "XYZ", "MN", "Q")
         for team in members
     }
+
+
+def test_title_odds_match_all_ways_a_season_can_end(spark):
+    standing = [game("A", "B", 7, 0), game("C", "D", 3, 3), game("Guests", "E", 0, 7)]
+    later = [("A", "C"), ("B", "C"), ("C", "B"), ("D", "A"), ("D", "Guests")]
+    rows = standing + [game(home, away, 50, 0, week=9) for home, away in later]
+    rating = dict.fromkeys("CD", 1500) | {"A": 1510, "B": 1490, "E": 1510, "Guests": 1490}
+
+    shares, wins = dict.fromkeys("ABCDE", 0.0), dict.fromkeys("ABCDE", 0.0)
+    for ending in product(*((pair, pair[::-1]) for pair in later)):
+        chance = math.prod(1 / (1 + 10 ** ((rating[b] - rating[a]) / 400)) for a, b in ending)
+        winners = [a for a, b in [("A", "B"), *ending] if "Guests" not in (a, b)]
+        leaders = multimode(winners)
+        for team in shares:
+            shares[team] += chance * (team in leaders) / len(leaders)
+            wins[team] += chance * ["A", "E", *(a for a, _ in ending)].count(team)
+
+    games, teams = results(spark, rows), frame(spark, "teams", tracked(*wins))
+    found = titles.title_odds(games, teams, teams_per_block=2).toPandas().set_index("team")
+    assert found.title_probability.to_dict() == pytest.approx(shares, abs=0.015)
+    assert found.title_probability.sum() == pytest.approx(1)
+    assert found.expected_wins.to_dict() == pytest.approx(wins)
+    assert found.games_left.to_dict() == {"A": 2, "B": 2, "C": 3, "D": 2, "E": 0}
