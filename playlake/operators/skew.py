@@ -112,10 +112,13 @@ def look_up(
     return crowded.scatter(rows).join(crowded.replicate(table), [*key, "_salt"], how).drop("_salt")
 
 
-def join_many(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join in which either side may have many rows of a key; both are read twice.
+def salt_both(
+    left: DataFrame, right: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Two sides that may each have many rows of a key, and a longer key to bring them together by.
 
-    Each side's crowded keys are cut into blocks, and every two blocks meet in a task of their own.
+    Each side's crowded keys are cut into blocks, and every two blocks meet under their own key.
+    Both sides are read once to count them.
     """
     sides, salts = [left, right], []
     for own, crowded in enumerate([find_crowded(side, key) for side in sides]):
@@ -126,4 +129,10 @@ def join_many(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFram
                 for number, side in enumerate(sides)
             ]
             sides = [side.withColumnRenamed("_salt", salts[-1]) for side in sides]
-    return sides[0].join(sides[1], [*key, *salts]).drop(*salts)
+    return *sides, [*key, *salts]
+
+
+def join_many(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join after ``salt_both``."""
+    left, right, salted_key = salt_both(left, right, key)
+    return left.join(right, salted_key).drop(*salted_key[len(key) :])
