@@ -14,17 +14,24 @@ from pyspark.sql.types import DataType
 
 # Python objects take several times the memory of Arrow's buffers, so few rows are unpacked at once.
 SLICE_ROWS = 256
+SLICE_BYTES = 8 * 2**20
 
 
-def slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows) -> Iterator[Rows]:
-    """A batch in pieces that are small enough to turn into Python objects."""
-    return (rows.slice(start, SLICE_ROWS) for start in range(0, len(rows), SLICE_ROWS))
+def unpacked(*columns: pa.Array) -> Iterator[list[list[Any]]]:
+    """Some columns as Python lists, a few rows at a time, and fewer where the rows are long."""
+    start = 0
+    while start < len(columns[0]):
+        rows = SLICE_ROWS
+        while rows > 1 and sum(one.slice(start, rows).nbytes for one in columns) > SLICE_BYTES:
+            rows //= 2
+        yield [column.slice(start, rows).to_pylist() for column in columns]
+        start += rows
 
 
 def values(column: pa.Array) -> Iterator[Any]:
     """The values of a column as Python objects."""
-    for piece in slices(column):
-        yield from piece.to_pylist()
+    for (some,) in unpacked(column):
+        yield from some
 
 
 def slice_function(compute: Callable[..., Sequence[Any]], returns: str) -> Callable[..., Column]:
@@ -34,8 +41,8 @@ def slice_function(compute: Callable[..., Sequence[Any]], returns: str) -> Calla
     def over_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
-            for pieces in zip(*map(slices, columns), strict=True):
-                yield pa.array(compute(*(piece.to_pylist() for piece in pieces)), arrow_type)
+            for lists in unpacked(*columns):
+                yield pa.array(compute(*lists), arrow_type)
 
     # The mark only keeps the optimizer from copying the call into filters on its result.
     return F.arrow_udf(over_batches, returns).asNondeterministic()

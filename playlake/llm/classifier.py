@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.batches import value_function, values
+from playlake.llm.tables import text_or_empty
 from playlake.llm.totals import sum_over_batches
 
 FEATURE_BITS = 18
@@ -85,7 +86,9 @@ def fit_classifier(
 
     Returns None if there is nothing to learn from.
     """
-    examples = examples.select("text", F.col("label").cast("string")).dropna()
+    examples = examples.dropna(subset=["text", "label"]).select(
+        text_or_empty().alias("text"), F.col("label").cast("string")
+    )
     sizes = dict(examples.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1))
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"A classifier tells at most {MAX_CLASSES} classes apart.")

@@ -20,7 +20,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playlake.llm.components import LINKS, Forest
 from playlake.llm.totals import sum_over_batches
@@ -35,16 +34,19 @@ _SEGMENT_BITS = 11
 _MIN_CELL_BITS = 8
 _PAIRS_AT_ONCE = 2**19
 _RESIDENT = -1
+_ROUTED = "part int, cell long, code long, radius int"
 
 
 def close_codes(codes: DataFrame, max_distance: int) -> DataFrame:
     """Links that connect all distinct values of ``code`` within ``max_distance`` bits.
 
-    Every close pair is verified, but a task returns only enough links to span what it found.
+    Every close pair is verified, but a task returns only enough links to span what it found. A
+    crowded cell is cut into tiles, each a block of its residents with a block of its visitors.
     """
     plan = plan_search(codes, max_distance)
-    routed = codes.mapInArrow(plan.route, "part int, cell long, code long, radius int")
-    tiles = _tiled(routed).groupBy("part", "cell", "tile")
+    sides = (codes.mapInArrow(route, _ROUTED) for route in (plan.house, plan.send))
+    residents, visitors, tile_key = skew.salt_both(*sides, ["part", "cell"])
+    tiles = residents.unionByName(visitors).groupBy(*tile_key)
     return tiles.applyInArrow(lambda tile: plan.search(tile), LINKS)
 
 
@@ -83,13 +85,18 @@ class SearchPlan:
                 shares[:, flips:] += before[:, : reach - flips] * nearby[segment, None]
         return total * shares.cumsum(axis=1)
 
-    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each code to its own cells, and to others with the ``radius`` left to probe."""
-        for batch in batches:
-            codes = _codes(batch)
+    def house(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each code as a resident of its cell in every partition."""
+        for codes in map(_codes, batches):
+            for part, bits in enumerate(self.partitions):
+                cells = _read_bits(codes, bits[: self.cell_bits])
+                yield _routed(part, cells, codes, np.full(len(codes), _RESIDENT))
+
+    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each code as a visitor of the cells in its reach, with the ``radius`` left to probe."""
+        for codes in map(_codes, batches):
             for part, limits in enumerate(self.thresholds(codes).T):
                 cells = _read_bits(codes, self.partitions[part][: self.cell_bits])
-                yield _routed(part, cells, codes, np.full(len(codes), _RESIDENT))
                 for flips in range(limits.max(initial=-1) + 1):
                     going = limits >= flips
                     homes, visitors, radii = cells[going], codes[going], limits[going] - flips
@@ -129,8 +136,8 @@ def plan_search(codes: DataFrame, max_distance: int) -> SearchPlan:
                 histograms[part, number] = np.bincount(segment, minlength=shape[-1])
         return histograms
 
-    # A cell holds a small share of what a task may get, as its visitors outnumber its residents.
-    cells = 64 * count // skew.group_rows(codes.sparkSession)
+    # The larger the cells, the fewer of them a code has to visit.
+    cells = 2 * count // skew.group_rows(codes.sparkSession)
     cell_bits = min(max(cells.bit_length(), _MIN_CELL_BITS), len(partitions[-1]))
     histograms = sum_over_batches(codes, count_values, shape)
     return SearchPlan(partitions, histograms, cell_bits, max_distance)
@@ -193,22 +200,6 @@ def _partition_count(codes: int, max_distance: int) -> int:
     return min((3, 2), key=cost)
 
 
-def _tiled(routed: DataFrame) -> DataFrame:
-    """Cut crowded cells into tiles, each a block of the residents with a block of the visitors."""
-    crowded = skew.find_crowded(routed, ["part", "cell"])
-    if crowded is None:
-        return routed.withColumn("tile", F.lit(0))
-    blocks = F.coalesce("_blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("code"), blocks), F.col("other")
-    resides = F.col("radius") == _RESIDENT
-    tile = F.when(resides, own * blocks + other).otherwise(other * blocks + own)
-    return (
-        routed.join(crowded.values, ["part", "cell"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(*routed.columns, tile.alias("tile"))
-    )
-
-
 def _matches(index: np.ndarray, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The positions of equal values in ``probes`` and a sorted index, a bounded number at once."""
     stops = np.searchsorted(index, probes, "right")

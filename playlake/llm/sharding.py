@@ -27,13 +27,21 @@ RECORD_BYTES = 8
 
 _HASH_BITS = 63
 _LEVELS_PER_PASS = 8
+_PAGE_SLOTS = 256
+
+# Added to the depth of a bucket that is too large but holds only one hash.
+_OVERFLOWS = 64
 
 
 class Directory(NamedTuple):
-    """The ``bucket`` (its depth and bytes) of each ``slot``, the first ``depth`` bits of a hash."""
+    """A byte for each slot, the first ``depth`` bits of a hash: its bucket's depth, and a flag.
+
+    A row is a ``page`` with the ``entries`` of 256 slots. The directory of 100 TB in the default
+    shards is then some 10 MB and is broadcast, so the texts are not shuffled to look it up.
+    """
 
     depth: int
-    slots: DataFrame
+    pages: DataFrame
     overflows: bool
 
 
@@ -56,22 +64,22 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
         (F.octet_length(text_or_empty()).cast("long") + RECORD_BYTES).alias("n_bytes"),
     )
     directories = build_directories(rows.select("hash", "n_bytes"), max_bytes)
-    placed = rows.withColumn("found", F.lit(None))
+    placed = rows.withColumn("entry", F.lit(None))
     for directory in directories:
         placed = (
-            placed.withColumn("slot", _prefix(directory.depth))
-            .join(directory.slots, "slot", "left")
-            .select(*rows.columns, F.coalesce("found", "bucket").alias("found"))
+            placed.withColumns(_page_and_place(_prefix(directory.depth)))
+            .join(directory.pages, "page", "left")
+            .selectExpr(*rows.columns, "coalesce(entry, entries[place]) AS entry")
         )
-    name = F.expr(f"'b' || left(lpad(bin(hash), {_HASH_BITS}, '0'), found.depth)")
-    placed = placed.withColumn("shard", name)
+    name = F.expr(f"'b' || left(lpad(bin(hash), {_HASH_BITS}, '0'), depth)")
+    placed = placed.withColumn("depth", F.col("entry") % _OVERFLOWS).withColumn("shard", name)
     if any(directory.overflows for directory in directories):
-        fits = F.col("found.bytes") <= max_bytes
+        fits = F.col("entry") < _OVERFLOWS
         placed = placed.where(fits).unionByName(_overflowed(placed.where(~fits), max_bytes))
 
     row = F.col("row")
-    for field, value in {"shard": "shard", "depth": "found.depth", "n_bytes": "n_bytes"}.items():
-        row = row.withField(field, F.col(value))
+    for field in ("shard", "depth", "n_bytes"):
+        row = row.withField(field, F.col(field))
     return placed.select(row.alias("row")).select("row.*")
 
 
@@ -92,15 +100,15 @@ def build_directories(sizes: DataFrame, max_bytes: int) -> list[Directory]:
     while True:
         slots, found = store_and_tally(
             _settled_slots(pending, shallowest, depth, max_bytes),
-            "directory",
+            "slots",
             settled=F.sum("documents"),
             overflows=F.bool_or(F.col("bucket.bytes") > max_bytes),
         )
-        slots = small_side(slots.select("slot", "bucket"), found["rows"])
-        directories.append(Directory(depth, slots, bool(found["overflows"])))
+        directories.append(Directory(depth, _pages(slots, max_bytes), bool(found["overflows"])))
         if (found["settled"] or 0) == left["rows"]:
             return directories
-        unsettled = pending.join(slots, _prefix(depth) == F.col("slot"), "left_anti")
+        settled = small_side(slots.select("slot"), found["rows"])
+        unsettled = pending.join(settled, _prefix(depth) == F.col("slot"), "left_anti")
         pending, left = store_and_tally(unsettled, "unsharded")
         shallowest, depth = depth + 1, min(depth + _LEVELS_PER_PASS, _HASH_BITS)
 
@@ -130,6 +138,23 @@ def _settled_slots(rows: DataFrame, shallowest: int, depth: int, max_bytes: int)
     )
 
 
+def _pages(slots: DataFrame, max_bytes: int) -> DataFrame:
+    entry = F.expr(f"tinyint(bucket.depth + if(bucket.bytes > {max_bytes}, {_OVERFLOWS}, 0))")
+    entries = f"transform(sequence(0, {_PAGE_SLOTS - 1}), place -> known[place]) AS entries"
+    pages, found = store_and_tally(
+        slots.withColumns(_page_and_place(F.col("slot")))
+        .groupBy("page")
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", entry))).alias("known"))
+        .selectExpr("page", entries),
+        "directory",
+    )
+    return small_side(pages, found["rows"])
+
+
+def _page_and_place(slot: Column) -> dict[str, Column]:
+    return {"page": slot - slot % _PAGE_SLOTS, "place": (slot % _PAGE_SLOTS).cast("int")}
+
+
 def _overflowed(rows: DataFrame, max_bytes: int) -> DataFrame:
     """Number the overflow shards within each task that read the rows, so none gathers them all."""
     rows = store(rows.withColumn("reader", F.spark_partition_id()), "overflow")

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.llm.batches import merged_spans, mix, slices, value_function, values
+from playlake.llm.batches import merged_spans, mix, unpacked, value_function, values
 from playlake.llm.steps import look_up, store
 from playlake.llm.tables import document_key, utf8
 
@@ -178,9 +178,10 @@ def _stretches(text: bytes, runs: list[list[int]], window_words: int) -> list[tu
 
 def _nodes(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
     """Each occurrence of a node, with one hash of the ``edges`` that enter and leave it there."""
-    for piece in (piece for batch in batches for piece in slices(batch)):
+    pieces = (piece for batch in batches for piece in unpacked(batch["stretch"], batch["words"]))
+    for numbers, stretches in pieces:
         nodes, edges = [], []
-        for stretch in piece["words"].to_pylist():
+        for stretch in stretches:
             words = _word_hashes(stretch.split())
             nodes.append(_run_hashes(words, window_words - 1))
             # Given the node, an edge is told by its one other word, and a missing edge by zero.
@@ -191,7 +192,7 @@ def _nodes(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator[pa.
             {
                 "node": np.concatenate(nodes).view(np.int64),
                 "edges": np.concatenate(edges).view(np.int64),
-                "stretch": np.repeat(piece["stretch"].to_numpy(), sizes),
+                "stretch": np.repeat(numbers, sizes),
                 "position": np.concatenate([np.arange(size, dtype=np.int32) for size in sizes]),
             }
         )

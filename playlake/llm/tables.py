@@ -37,8 +37,8 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def text_or_empty(column: str = "text") -> Column:
-    """A text, with null read as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text, with null read as empty and bytes that are not UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def utf8(column: str = "text") -> Column:
