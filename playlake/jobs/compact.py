@@ -2,15 +2,15 @@
 
 A week is in shape if at most one of its files is under a quarter of the target size and none is
 over twice that size. Other weeks are first copied to a staging folder, and only once their rows are
-counted there are they written back. The next compaction completes one that stopped in between.
-Nothing else may write to the table meanwhile.
+counted there are they written back. The next compaction makes good one that stopped in between,
+and leaves its copy for the lake's owner to remove. Nothing else may write while a compaction runs.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -39,7 +39,7 @@ def compact(spark: SparkSession, lake: Lake, target_bytes: int = TARGET_BYTES) -
     for marker in storage.matching_paths(spark, f"{lake.processed}/_staging/*/complete"):
         stage = marker.removesuffix("/complete")
         if not storage.exists(spark, f"{stage}/applied"):
-            _write_back(spark, stage, lake, target_bytes)
+            _restore_lost_rows(spark, stage, lake)
 
     untidy = week_files(spark, lake.processed, target_bytes).where("NOT in_shape").collect()
     if untidy:
@@ -87,6 +87,17 @@ def week_files(spark: SparkSession, path: str, target_bytes: int) -> DataFrame:
     )
 
 
+def _restore_lost_rows(spark: SparkSession, stage: str, lake: Lake) -> None:
+    """Mend the weeks that a stopped compaction left short. Rows loaded since then stay."""
+    copy, stored = read_table(spark, f"{stage}/rows", PROCESSED), lake.read_processed(spark)
+    present = _row_counts(stored)
+    short = [week for week, rows in _row_counts(copy).items() if present.get(week, 0) < rows]
+    if short:
+        lost = _of_weeks(copy, short).exceptAll(_of_weeks(stored, short))
+        write_table(lost, lake.processed, WEEK_KEY, append=True)
+    storage.touch(spark, f"{stage}/applied")
+
+
 def _write_back(spark: SparkSession, stage: str, lake: Lake, target_bytes: int) -> None:
     rows = read_table(spark, f"{stage}/rows", PROCESSED)
     files = _files_needed(week_files(spark, f"{stage}/rows", target_bytes).collect(), target_bytes)
@@ -124,9 +135,9 @@ def _files_needed(weeks: list[Row], target_bytes: int) -> dict[Week, int]:
     return {(week.season, week.week): math.ceil(week.bytes / target_bytes) for week in weeks}
 
 
-def _of_weeks(rows: DataFrame, weeks: Mapping[Week, int]) -> DataFrame:
+def _of_weeks(rows: DataFrame, weeks: Iterable[Week]) -> DataFrame:
     return rows.where(F.concat_ws("/", *WEEK_KEY).isin([f"{s}/{w}" for s, w in weeks]))
 
 
-def _row_counts(rows: DataFrame) -> set[Row]:
-    return set(rows.groupBy(*WEEK_KEY).count().collect())
+def _row_counts(rows: DataFrame) -> dict[Week, int]:
+    return {row[:2]: row["count"] for row in rows.groupBy(*WEEK_KEY).count().collect()}

@@ -21,6 +21,7 @@ _SHARED = (
     "request_grid",
     "decisive_answers",
     "files_after_ingest",
+    "files_by_run",
     "landed_files",
     "parsed_files",
     "play_files",
@@ -35,6 +36,7 @@ _WHOLE_LOAD = {"landed_files": "files_after_ingest", "counted_plays": "converted
 _INPUTS = {
     "clean_team_game_stats": {"counted_plays": "league_plays"},
     "refresh_stats_for_late_pulls": {"counted_plays": "latest_plays"},
+    "incremental_lake_update": {"landed_files": "files_by_run"},
     "run_all_stages": _WHOLE_LOAD,
     "end_to_end_after_restart": _WHOLE_LOAD,
 }

@@ -115,4 +115,6 @@ def test_compaction_can_be_repeated_after_a_stop(spark, lake, monkeypatch, marke
         compact.compact(spark, lake)
     if marker == "applied":
         write_table(plays.limit(1), lake.processed, WEEK_KEY, keep_other_partitions=True)
-    assert tuples(compact.compact(spark, lake).select("row_count", "files_after")) == [(4, 1)]
+    next_load = frame(spark, "plays", [play()]).select(*PROCESSED)
+    write_table(next_load, lake.processed, WEEK_KEY, append=True)
+    assert tuples(compact.compact(spark, lake).select("row_count", "files_after")) == [(5, 1)]
