@@ -18,14 +18,14 @@ def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
 def rounded_mean(column: str, places: int) -> Column:
     """Aggregate: the rounded mean of a double column's non-null values, read to 12 decimals.
 
-    Each value is split into its whole part, its millionths and the millionths of the rest. These
-    are summed as bigints, which is exact in any order for trillions of rows and costs a fraction of
-    what decimal sums do. Only a total beyond 10 ** 15, where doubles have no decimals
-    left, is averaged in floating point.
+    Each value is split into its whole part, its millionths and the millionths of the rest. Sums of
+    these whole numbers are exact in any order for trillions of rows, and cost a fraction of what
+    decimal sums do. Only a total beyond 10 ** 15, where doubles have no decimals left, is averaged
+    in floating point.
     """
     fraction = f"({column} - rint({column})) * 1e6"
-    parts = (f"rint({column})", f"rint({fraction})", f"rint(({fraction} - rint({fraction})) * 1e6)")
-    whole, millionths, rest = (f"try_sum(floor({part}))" for part in parts)
+    whole, millionths = f"floor(sum(rint({column})))", f"sum(floor({fraction}))"
+    rest = f"sum(floor(({fraction} - floor({fraction})) * 1e6 + 0.5D))"
     total = f"({whole} * 1000000BD + {millionths}) * 1000000BD + {rest}"
     exact = _rounded_quotient(total, f"count({column}) * 1000000000000BD", places)
     return F.expr(f"if(abs(sum({column})) < 1e15, {exact}, sum({column}) / count({column}))")

@@ -24,6 +24,7 @@ GROUP_ROWS = 100_000
 BROADCAST_ROWS = 100_000
 
 _MAX_BLOCKS = 100_000
+_FEW_VALUES = 10_000
 
 
 def group_rows(spark: SparkSession) -> int:
@@ -81,9 +82,14 @@ def find_crowded(rows: DataFrame, key: Sequence[str], limit: int | None = None)
     limit = limit or group_rows(rows.sparkSession)
     blocks = F.expr(f"least(ceil(count(*) / {limit:d}), {_MAX_BLOCKS}) AS _blocks")
     values = rows.groupBy(*key).agg(blocks).where("_blocks > 1")
-    if values.isEmpty():
+    # Crowded values are nearly always few, and then this one count also fetches them.
+    few = values.limit(_FEW_VALUES + 1).toArrow()
+    if len(few) == 0:
         return None
-    values = broadcast_if_small(values)
+    if len(few) <= _FEW_VALUES:
+        values = F.broadcast(rows.sparkSession.createDataFrame(few, values.schema))
+    else:
+        values = broadcast_if_small(values)
     return Crowded(list(key), values, min(values.agg(F.sum("_blocks")).first()[0], _MAX_BLOCKS))
 
 
