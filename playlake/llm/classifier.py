@@ -5,8 +5,8 @@ The weights are learned by follow-the-regularised-leader with L1 and L2 penaltie
 temperature then calibrates the posteriors on examples that training did not see (Guo et al., "On
 Calibration of Modern Neural Networks", 2017).
 
-Document frequencies and the shares of the classes are counted over all labelled texts. Only the
-weights and the temperature are fitted on a sample, of at most ``sample_rows`` distinct texts.
+Document frequencies and the shares of the classes are counted over all rows. Only the weights and
+the temperature are fitted on a sample, of at most ``sample_rows`` distinct texts.
 """
 
 from __future__ import annotations
@@ -41,11 +41,7 @@ type Sparse = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Training:
-    """How a classifier is fitted. ``rate`` and ``smoothing`` are the method's alpha and beta.
-
-    The sample takes about equally many texts of each class, so that a rare one is not drowned.
-    With ``true_priors``, the posteriors are shifted back to the classes' shares of all examples.
-    """
+    """How a classifier is fitted. ``rate`` and ``smoothing`` are the method's alpha and beta."""
 
     sample_rows: int = 4000
     epochs: int = 3
@@ -53,7 +49,6 @@ class Training:
     smoothing: float = 0.05
     l1: float = 0.05
     l2: float = 0.001
-    true_priors: bool = False
 
 
 @dataclass(frozen=True)
@@ -79,24 +74,51 @@ class Classifier:
         return softmax(logits / self.temperature + self.prior_shift)
 
 
-def fit_classifier(
-    examples: DataFrame, featurize: Featurizer, training: Training = Training()
-) -> Classifier | None:
-    """Learn to tell a ``label`` from a ``text``. Rows that lack either are passed over.
-
-    Returns None if there is nothing to learn from.
-    """
-    examples = examples.dropna(subset=["text", "label"]).select(
-        text_or_empty().alias("text"), F.col("label").cast("string")
-    )
-    sizes = dict(examples.groupBy("label").count().orderBy("label").take(MAX_CLASSES + 1))
+def class_sizes(labelled: DataFrame) -> dict[str, int]:
+    """The number of rows with each ``label``, in the order of the labels."""
+    counts = labelled.groupBy(F.col("label").cast("string").alias("name")).count()
+    sizes = dict(counts.orderBy("name").take(MAX_CLASSES + 1))
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"A classifier tells at most {MAX_CLASSES} classes apart.")
-    if not sizes:
-        return None
+    return sizes
+
+
+def balanced_sample(labelled: DataFrame, by: str, sizes: dict[str, int], rows: int) -> DataFrame:
+    """About so many rows, chosen by a column's hash, with as many of a rare class as of others."""
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
+    # A hash, scaled by the size of its class, is about the row's place in a shuffle of that class.
+    place = (F.xxhash64(by) / 2.0**64 + 0.5) * size[F.col("label").cast("string")]
+    return labelled.where(place <= _quota(list(sizes.values()), rows))
+
+
+def inverse_frequencies(docs: DataFrame, featurize: Featurizer) -> np.ndarray:
+    """Each feature's smoothed inverse document frequency over every ``text``."""
+
+    def count_texts(batch: pa.RecordBatch) -> np.ndarray:
+        frequencies = np.zeros(FEATURES)
+        for text in values(batch["text"]):
+            # An index that occurs several times is still raised only once.
+            frequencies[featurize(text)] += 1
+        return np.append(frequencies, len(batch))
+
+    texts = docs.select(text_or_empty().alias("text"))
+    counts = 1 + sum_over_batches(texts, count_texts, (FEATURES + 1,))
+    return (1 + np.log(counts[-1] / counts[:-1])).astype(np.float32)
 
-    idf = _inverse_frequencies(examples, featurize, sum(sizes.values()))
-    labels, counts = _sample(examples, featurize, sizes, training.sample_rows)
+
+def fit_classifier(
+    sample: DataFrame,
+    sizes: dict[str, int],
+    featurize: Featurizer,
+    idf: np.ndarray,
+    training: Training,
+    true_priors: bool = False,
+) -> Classifier:
+    """Learn to tell the ``label`` of a ``balanced_sample`` from its ``text``.
+
+    With ``true_priors``, the posteriors are shifted back to the classes' shares of the ``sizes``.
+    """
+    labels, counts = _collect(sample, featurize, list(sizes), training.sample_rows)
     vectors = [tf_idf(one, idf) for one in counts]
     held_back = np.zeros(len(labels), dtype=bool)
     for label in range(len(sizes)):
@@ -113,7 +135,7 @@ def fit_classifier(
         slots=(np.cumsum(used) * used).astype(np.int32),
         weights=np.pad(weights[:FEATURES][used], ((1, 0), (0, 0))),
         bias=weights[FEATURES].copy(),
-        prior_shift=training.true_priors * np.log(np.array(list(sizes.values())) / sampled),
+        prior_shift=true_priors * np.log(np.array(list(sizes.values())) / sampled),
     )
     logits = np.array([model.logits(vectors[row]) for row in np.flatnonzero(held_back)])
     return replace(model, temperature=fit_temperature(logits, labels[held_back]))
@@ -186,31 +208,17 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum()
 
 
-def _inverse_frequencies(examples: DataFrame, featurize: Featurizer, texts: int) -> np.ndarray:
-    def count_texts(batch: pa.RecordBatch) -> np.ndarray:
-        frequencies = np.zeros(FEATURES)
-        for text in values(batch["text"]):
-            frequencies[counted(featurize(text))[0]] += 1
-        return frequencies
-
-    frequencies = sum_over_batches(examples.select("text"), count_texts, (FEATURES,))
-    return (1 + np.log((1 + texts) / (1 + frequencies))).astype(np.float32)
-
-
-def _sample(
-    examples: DataFrame, featurize: Featurizer, sizes: dict[str, int], rows: int
+def _collect(
+    examples: DataFrame, featurize: Featurizer, classes: list[str], rows: int
 ) -> tuple[np.ndarray, list[Sparse]]:
-    """The class numbers and feature counts of at most so many texts, chosen by their hashes."""
-    label = F.array_position(F.lit(list(sizes)), F.col("label")) - 1
-    # A text's hash, scaled by the size of its class, is about its place in a shuffle of that class.
-    place = (F.xxhash64("text") / 2.0**64 + 0.5) * F.lit(list(sizes.values()))[label.cast("int")]
+    """The class numbers and feature counts of at most so many distinct examples."""
+    label = F.array_position(F.lit(classes), F.col("label").cast("string")) - 1
     count = value_function(lambda text: list(counted(featurize(text))), "array<array<int>>")
     sample = (
-        examples.select("text", label.alias("label"), place.alias("place"))
-        .where(F.col("place") <= _quota(list(sizes.values()), rows))
+        examples.select(text_or_empty().alias("text"), label.alias("label"))
         .distinct()
-        .select("label", "place", count("text").alias("counts"))
-        .orderBy("place", "label")
+        .select("label", F.xxhash64("label", "text").alias("place"), count("text").alias("counts"))
+        .orderBy("place")
         .limit(rows)
         .toArrow()
     )

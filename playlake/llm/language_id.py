@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.llm import classifier
 from playlake.llm.batches import value_function
-from playlake.llm.classifier import FEATURE_BITS, Classifier, Training, fit_classifier
+from playlake.llm.classifier import FEATURE_BITS, Classifier, Training
 from playlake.llm.tables import text_or_empty
 
 UNDETERMINED = "und"
@@ -32,8 +33,13 @@ def character_ngrams(text: str) -> np.ndarray:
 
 def learn_languages(docs: DataFrame, training: Training = Training()) -> Classifier | None:
     """Fit a model on the rows with a ``lang`` and a letter in their ``text``; None without any."""
-    examples = docs.select("text", F.col("lang").alias("label"))
-    return fit_classifier(examples.where(F.col("text").rlike(r"\p{L}")), character_ngrams, training)
+    examples = docs.selectExpr("text", "lang AS label").where(_has_letter() & F.isnotnull("label"))
+    sizes = classifier.class_sizes(examples)
+    if not sizes:
+        return None
+    sample = classifier.balanced_sample(examples, "text", sizes, training.sample_rows)
+    idf = classifier.inverse_frequencies(examples, character_ngrams)
+    return classifier.fit_classifier(sample, sizes, character_ngrams, idf, training)
 
 
 def identify_languages(docs: DataFrame, model: Classifier | None) -> DataFrame:
@@ -55,7 +61,7 @@ def keep_identified(
     without a letter go.
     """
     if model is None:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+        return docs.where(_has_letter())
     return (
         docs.select(F.struct("*").alias("row"), _guess(model).alias("guess"))
         .where((F.col("guess.lang_pred") != UNDETERMINED) & (F.col("guess.score") >= min_score))
@@ -64,6 +70,10 @@ def keep_identified(
     )
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _guess(model: Classifier | None) -> Column:
     if model is None:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))

@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.llm import classifier
 from playlake.llm.batches import slice_function, value_function
-from playlake.llm.classifier import FEATURES, Training, fit_classifier
+from playlake.llm.classifier import FEATURES, Training
 from playlake.llm.steps import store
 from playlake.llm.tables import document_key, keyed_rows, text_or_empty, word_count
 from playlake.llm.totals import sum_over_batches
@@ -33,7 +34,7 @@ from playlake.operators.skew import broadcast_if_small
 MAX_RATE = 4.0
 
 # A few rare words can decide a domain, so their weights must be able to grow large quickly.
-TRAINING = Training(sample_rows=12_000, rate=10.0, smoothing=0.02, l1=0.3, true_priors=True)
+TRAINING = Training(sample_rows=12_000, rate=10.0, smoothing=0.02, l1=0.3)
 
 # The fit ends when every domain is within this share of the budget, or when a step removes less
 # than this share of the loss.
@@ -185,15 +186,23 @@ def _posterior(
     docs: DataFrame, labelled: DataFrame, domains: Sequence[str], training: Training
 ) -> Column:
     """A column with the probability of each domain for a ``text``, learned from the labels."""
-    labels = (
-        labelled.where(F.col("domain").isin(*domains) & F.isnotnull("doc_id"))
+    labels = store(
+        labelled.where(F.col("domain").isin(*domains))
         .groupBy("doc_id")
         .agg(F.min("domain").alias("label"))
+        .join(docs.select("doc_id").distinct(), "doc_id"),
+        "labels",
     )
-    examples = docs.select("doc_id", "text").join(broadcast_if_small(labels), "doc_id")
-    model = fit_classifier(store(examples, "examples"), domain_features, training)
-    if model is None:
+    sizes = classifier.class_sizes(labels)
+    if not sizes:
         return F.lit([1 / len(domains)] * len(domains))
+    # The bounded sample is drawn among the ids and sent to the texts, so that these stay in place.
+    chosen = classifier.balanced_sample(labels, "doc_id", sizes, training.sample_rows)
+    sample = docs.select("doc_id", "text").dropna().join(broadcast_if_small(chosen), "doc_id")
+    idf = classifier.inverse_frequencies(docs, domain_features)
+    model = classifier.fit_classifier(
+        sample, sizes, domain_features, idf, training, true_priors=True
+    )
     in_order = np.array([[known == domain for domain in domains] for known in model.classes])
     predict = value_function(
         lambda text: model.posteriors(domain_features(text)) @ in_order, "array<double>"
