@@ -29,7 +29,10 @@ SAMPLE_BYTES = 4
 def fingerprint_documents(
     docs: DataFrame, samples: int = SAMPLES, term_words: int = 1
 ) -> DataFrame:
-    """Each row's ``doc_id`` and the ``fingerprint`` of its ``text``; see ``fingerprints``."""
+    """Each row's ``doc_id`` and the ``fingerprint`` of its ``text``; see ``fingerprints``.
+
+    Repeated rows and null ids keep their rows, other columns are ignored, and no rows give no rows.
+    """
     found = fingerprints("text", samples=samples, term_words=term_words)
     return docs.select("doc_id", found[0].alias("fingerprint"))
 
@@ -39,7 +42,8 @@ def fingerprints(*texts: str, samples: int = SAMPLES, term_words: int = 1) -> Co
 
     A term is a run of ``term_words`` words with A-Z lower-cased. Equal texts have equal
     fingerprints, wherever they occur. Null and wordless texts get all zeros, and so are wholly
-    like each other and unlike any other text. Memory grows with a text's distinct terms only.
+    like each other and unlike any other text. A text of any length counts whole, and tied terms are
+    told apart by their hashes.
     """
     compute = partial(_fingerprint_columns, samples=samples, term_words=term_words)
     return slice_function(compute, "array<binary>")(*map(utf8, texts))

@@ -47,6 +47,7 @@ def identify_languages(docs: DataFrame, model: Classifier | None) -> DataFrame:
 
     Only the ``text`` decides, and all of it. A null text, or one without a letter, is ``und`` with
     score 0, and so is every text if there is no model. Of tied languages the first by name wins.
+    Repeated rows and null ids keep their rows, other columns are ignored, and no rows give no rows.
     """
     guess = _guess(model)
     return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")

@@ -82,7 +82,7 @@ def mixing_rates(
     *,
     budget: float | None = None,
     max_rate: float = MAX_RATE,
-    keep_scarce: bool = True,
+    keep_scarce: bool = False,
     tokens: Column | None = None,
     training: Training = TRAINING,
 ) -> DataFrame:
@@ -94,11 +94,13 @@ def mixing_rates(
     ``copies`` that a hash rounds the rate to, and the ``key`` that ``apply_mixture`` needs.
 
     With ``keep_scarce``, a document whose likeliest domain has to grow has a rate of at least 1.
+    That spares it the classifier's doubt, but may put the targets out of reach.
 
     A null text counts as empty, and a row without tokens gets rate 0. Repeated rows get the same
     rate. Labels that are null or name no target are ignored, and of several for one id the first
     by name counts. Without any, all domains are equally likely and all rates equal. Targets that
-    no permitted rates can reach are approached as nearly as they can be.
+    no permitted rates can reach are approached as nearly as they can be. A text of any length is
+    classified whole, other columns are ignored, and no rows give no rows.
     """
     weights = np.array(list(targets.values()), dtype=float)
     if (weights < 0).any() or not weights.sum() > 0:
@@ -123,7 +125,10 @@ def mixing_rates(
 
 
 def apply_mixture(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each row of the documents, with all its columns, as many times as its ``copies`` say."""
+    """Each row of the documents, with all its columns, as many times as its ``copies`` say.
+
+    That holds for each of several repeated rows, and for rows with a null id.
+    """
     taken = rates.where("copies > 0").select("key", "copies").distinct()
     return (
         keyed_rows(docs)

@@ -56,6 +56,8 @@ def pack_documents(
 
     Rows without tokens (null or empty texts, null or negative sizes) have no piece. A null id is
     packed like any other. Ties are broken by id, so the result does not depend on partitioning.
+    A very long row is cut into pieces of the longest length, other columns are ignored, and no rows
+    give no rows.
     """
     if not costs or min(costs) < 1:
         raise ValueError("Packing needs at least one sequence length, and all must be positive.")

@@ -39,6 +39,8 @@ def simhash_groups(
     that links lead to. Only A-Z are lower-cased. Null and wordless texts have fingerprint 0 and
     link like any other. Rows without an id link too, but name no group; a group of only such rows
     has a null ``component_id``. Equal fingerprints are searched once, however many rows have them.
+    A tied bit is 0, a text of any length counts whole, other columns are ignored, and no rows give
+    no rows.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     return grouped.selectExpr("key.doc_id", "code AS fingerprint", "first.doc_id AS component_id")

@@ -39,7 +39,9 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
     Reads ``doc_id`` and ``text``. Returns for each row its ``doc_id``, ``n_words``, ``n_removed``,
     the ``removed`` spans as pairs of word positions (end excluded), and as ``text`` the other words
     joined by single spaces. All occurrences go, also within one document and in a repeated row.
-    A null text has no words, and a text shorter than a window loses none.
+    A null text has no words, and a text shorter than a window loses none. A text of any length is
+    searched whole, a null id is one like any other, other columns are ignored, and no rows give no
+    rows.
     """
     if window_words < 2:
         raise ValueError("A window needs at least two words.")
