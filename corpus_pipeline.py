@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 
 Each stage's result is written to shared storage and read back by the next, so a lost executor
-costs no more than its part of one stage.
+costs no more than its part of one stage. Every stage reads whole texts of any length and turns no
+rows into no rows. The first four hand on any further columns, whatever their names.
 """
 
 from __future__ import annotations
@@ -21,28 +22,39 @@ from playlake.session import get_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Label each document with its language, and drop those whose language cannot be told."""
+    """Label each document with its language, and drop those whose language cannot be told.
+
+    Null and empty texts go, as do all without a letter. A null ``lang`` is filled in.
+    """
     return language_id.keep_identified(docs, language_id.learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of close SimHash fingerprints."""
+    """Keep the document with the least id of each group of close SimHash fingerprints.
+
+    A null id ranks last, one of repeated rows stays, and null and empty texts are one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by markers. No document goes."""
+    """Replace credentials by markers. No row goes, and null or empty texts stay as they are."""
     return secret_scan.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until clean, poor and toxic text have their target shares."""
-    rates = mixing.mixing_rates(docs, labelled_domains(spark, sf_dir), DOMAIN_SHARES)
+    """Drop or repeat documents until clean, poor and toxic text have their target shares.
+
+    While clean text is short of its share, no document that looks clean is dropped. Null and empty
+    texts go, and repeated rows are treated alike.
+    """
+    domains = labelled_domains(spark, sf_dir)
+    rates = mixing.mixing_rates(docs, domains, DOMAIN_SHARES, keep_scarce=True)
     return mixing.apply_mixture(docs, rates)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every copy of every document in a training sequence."""
+    """Place every copy of every document in a sequence. Null and empty texts take no room."""
     return packing.pack_documents(docs)
 
 
