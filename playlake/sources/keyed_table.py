@@ -18,6 +18,7 @@ from playlake.sources.lake import write_table
 # New rows join an existing chunk as long as it stays below this many.
 CHUNK_ROWS = 1_000_000
 
+_MAX_LISTED = 10_000
 _MAX_RANGES = 32
 
 
@@ -31,10 +32,10 @@ class Merged(NamedTuple):
 def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows that match a row of ``keys`` in all its columns; null matches null.
 
-    The first key column must be a whole number. A few ranges that cover its values are pushed
-    into the scan, so files sorted by it are mostly skipped. ``keys`` is read several times.
+    The first key column must be a whole number. Its values are pushed into the scan, so files
+    sorted by it are mostly skipped. ``keys`` is read several times.
     """
-    near = stored.where(_covering_ranges(keys, keys.columns[0]))
+    near = stored.where(_covering(keys, keys.columns[0]))
     return join_null_safe(near, keys.distinct(), keys.columns, "left_semi")
 
 
@@ -119,7 +120,7 @@ class KeyedTable:
     def _newer(self, rows: DataFrame, stored: DataFrame, version: str) -> DataFrame:
         """The rows that change the table, each with the chunk that its key is ``_stored_in``."""
         versions = (
-            stored.where(_covering_ranges(rows, self.key[0]))
+            stored.where(_covering(rows, self.key[0]))
             .select(*self.key, version, self._folder("chunk"))
             .toDF(*self.key, "_stored_version", "_stored_in")
         )
@@ -238,14 +239,20 @@ def _texts(rows: list[Row]) -> list[str]:
     return [text for (text,) in rows]
 
 
-def _covering_ranges(keys: DataFrame, column: str) -> str:
-    """A SQL condition that all values of a whole-number column meet, and little else."""
-    ends = (F.min(column), F.max(column))
+def _covering(keys: DataFrame, column: str) -> str:
+    """A SQL condition that all values of a whole-number column meet, and little else.
+
+    It lists the values if they are few, however scattered, and else some ranges around them.
+    """
     conditions = [f"{column} IS NULL"]
-    low, high = keys.agg(*ends).first()
-    if low is not None:
-        width = (high - low) // _MAX_RANGES + 1
-        bins = keys.where(f"{column} IS NOT NULL").groupBy(F.expr(f"{column} div {width}"))
+    values = keys.select(column).where(f"{column} IS NOT NULL").distinct()
+    few = [str(value) for (value,) in values.take(_MAX_LISTED + 1)]
+    if len(few) > _MAX_LISTED:
+        ends = (F.min(column), F.max(column))
+        low, high = values.agg(*ends).first()
+        bins = values.groupBy(F.expr(f"{column} div {(high - low) // _MAX_RANGES + 1}"))
         for _, first, last in bins.agg(*ends).collect():
             conditions.append(f"({column} >= {first} AND {column} <= {last})")
+    elif few:
+        conditions.append(f"{column} IN ({', '.join(few)})")
     return " OR ".join(conditions)

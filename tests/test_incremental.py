@@ -88,7 +88,9 @@ def test_a_half_written_partition_is_restored(table, rows, monkeypatch):
     assert sorted(tuples(table.read())) == [(1, 2, 1), (2, 1, 1), (3, 1, 2), (4, 1, 3)]
 
 
-def test_keys_are_found_over_the_whole_range_of_numbers(rows):
+@pytest.mark.parametrize("listed", [2, 100])
+def test_keys_are_found_over_the_whole_range_of_numbers(rows, monkeypatch, listed):
+    monkeypatch.setattr(keyed_table, "_MAX_LISTED", listed)
     wanted = [None, -(2**63), -1, 5, 2**63 - 1]
     stored = rows(*((key, 1, 1) for key in [*wanted, 0, 6, 2**62]))
     found = rows_with_keys(stored, rows(*((key, 0, 0) for key in wanted * 2)).select("key"))

@@ -3,12 +3,11 @@
 from unittest.mock import Mock
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playlake.sources import landing, storage
 from playlake.sources.lake import temporary_table, write_table
-from tests.helpers import data_files, frame, raw_file
+from tests.helpers import data_files, frame, lost_once, raw_file
 
 
 def session_on(master, folder):
@@ -42,17 +41,6 @@ def test_a_temporary_table_is_shared_and_goes_even_after_an_error(spark):
     assert storage.exists(spark, neighbour)
 
 
-def lost_once(rows):
-    """The same rows, from tasks whose first attempt dies after it has handed them all on."""
-
-    def hand_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("made-up loss of an executor")
-
-    return rows.mapInArrow(hand_on, rows.schema)
-
-
 def test_a_repeated_task_is_not_counted_twice(spark, lake):
     numbers, total = lost_once(spark.range(100, numPartitions=2)), F.sum("id")
     written = write_table(numbers, lake.path("numbers"), tallies={"total": total})
