@@ -7,7 +7,7 @@ import pytest
 
 from playlake.frames import small_table
 from playlake.llm import queries, substrings
-from tests.helpers import assert_same_rows, assert_same_table, records, tuples
+from tests.helpers import assert_same_rows, assert_same_table, lost_once, records, tuples
 from tests.llm import corpus
 
 
@@ -56,6 +56,13 @@ def test_a_graph_full_of_branches_and_cycles_matches_brute_force(spark, window,
     assert_exact(spark, corpus.numbered(texts), window)
 
 
+def test_lost_tasks_change_nothing(spark):
+    rows = corpus.numbered(["a b c d", "x b c d", "p q r s"])
+    docs = lost_once(corpus.documents(spark, rows).select("doc_id", "text").coalesce(1))
+    found = substrings.remove_repeated_spans(docs, 3)
+    assert_same_rows(tuples(found.drop("removed")), by_brute_force(rows, 3))
+
+
 def test_paths_end_where_the_graph_branches(spark):
     texts = [b"a b c d e f", b"x b c d e y"]
     columns = {"stretch": "bigint", "digest": "binary", "copies": "bigint", "words": "binary"}
