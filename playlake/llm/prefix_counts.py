@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import unicodedata
-from array import array
-from collections.abc import Callable
 from itertools import batched
+from os.path import commonprefix
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -35,9 +35,19 @@ NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 
-# Remembered steps and chunks are forgotten beyond these numbers, which bounds a worker's memory.
-MAX_STEPS = 500_000
-MAX_CHUNKS = 100_000
+# Remembered steps are forgotten beyond this number, which bounds a worker's memory.
+MAX_STEPS = 600_000
+
+# So many characters are walked at once, all their words side by side while enough are left.
+BLOCK_CHARACTERS = 2**18
+_MIN_LANES = 16
+
+_CODE_BITS = 21
+_CACHE_BITS = 21
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+# No token, contraction or composed character reaches across a space or a line break.
+_CHUNK = re.compile(r"[^ \n]+")
 
 _LETTER, _DIGIT, _SIGN, _SPACE = range(4)
 
@@ -122,23 +132,13 @@ class _Context(NamedTuple):
     provisional: int = 0
 
 
-class _State(dict):
-    """A context, mapping each character to the next state and the change in the count."""
-
-    __slots__ = ("context", "work_out")
-
-    def __init__(self, context: _Context, work_out: Callable) -> None:
-        self.context, self.work_out = context, work_out
-
-    def __missing__(self, character: str) -> tuple[_State, int]:
-        self[character] = step = self.work_out(self.context, character)
-        return step
-
-
 class PrefixCounter:
     """Prefix counts of whole texts, under a tokenizer described in the ``tokenizers`` format.
 
     That library itself normalizes and classifies characters, so both agree on all of Unicode.
+
+    Contexts are numbered as they are met. A step's key is a context's number above a code point,
+    and its value the next context's number above one byte with the change in the count.
     """
 
     def __init__(self, description: str) -> None:
@@ -149,50 +149,100 @@ class PrefixCounter:
         self._lowered = normalizers.Lowercase().normalize_str
         self._words = pre_tokenizers.Split(Regex(WORD_PATTERN), "removed", True).pre_tokenize_str
         self._kinds: dict[str, int] = {}
-        self._start = _State(_Context(), self._work_out)
-        self._states, self._steps = {self._start.context: self._start}, 0
-        self._chunks: dict[str, bytes] = {}
-
-    def changes(self, text: str) -> bytes:
-        """For each code point, as a signed byte, how much the count changes when it is appended."""
-        if any(special in text for special in self._specials):
-            return self._irregular_changes(text)
-        # No token, contraction or composed character reaches across a space or a line break.
-        chunks, known = text.replace("\n", " ").split(" "), self._chunks.get
-        return b"\0".join([known(chunk) or self._chunk_changes(chunk) for chunk in chunks])
-
-    def _chunk_changes(self, chunk: str) -> bytes:
-        if not chunk.isascii() and self._composed(chunk) != chunk:
-            return self._irregular_changes(chunk)
-        state, changes = self._start, array("b")
-        for character in chunk:
-            state, change = state[character]
-            changes.append(change)
-        if len(self._chunks) >= MAX_CHUNKS:
-            self._chunks.clear()
-        self._chunks[chunk] = found = changes.tobytes()
-        return found
-
-    def _irregular_changes(self, text: str) -> bytes:
+        self._forget()
+
+    def tables(self, texts: list[str]) -> list[bytes]:
+        """For each text, a signed byte per code point: the change in the count that it brings."""
+        codes = np.frombuffer(" ".join(texts).encode("utf-32-le"), np.uint32)
+        changes, context = np.zeros(len(codes), dtype=np.uint8), _Context()
+        for start in range(0, len(codes), BLOCK_CHARACTERS):
+            block = slice(start, start + BLOCK_CHARACTERS)
+            changes[block], context = self._walk(codes[block], context)
+
+        tables, start = [], 0
+        for text in texts:
+            table = changes[start : start + len(text)]
+            for chunk in _CHUNK.finditer(text) if self._is_irregular(text) else ():
+                if self._is_irregular(chunk[0]):
+                    table[chunk.start() : chunk.end()] = self._irregular_changes(chunk[0])
+            tables.append(table.tobytes())
+            start += len(text) + 1
+        return tables
+
+    def _walk(self, codes: np.ndarray, context: _Context) -> tuple[np.ndarray, _Context]:
+        """The changes along a block of code points that follows a context, and its last context."""
+        if len(self._steps) > MAX_STEPS:
+            self._forget()
+        in_chunk = np.append((codes != ord(" ")) & (codes != ord("\n")), False)
+        # The spare last place is where the block's first character finds the step before it.
+        steps = np.zeros(len(in_chunk), dtype=np.int64)
+        steps[-1] = self._number(context) << 8
+        places = np.flatnonzero(in_chunk & ~np.roll(in_chunk, 1))
+        while len(places) >= _MIN_LANES:
+            steps[places] = self._look_up(steps[places - 1] >> 8 << _CODE_BITS | codes[places])
+            places = places[in_chunk[places + 1]] + 1
+        for place in places.tolist():
+            step, stop = int(steps[place - 1]), place + in_chunk[place:].argmin()
+            steps[place:stop] = [
+                step := self._step(step >> 8 << _CODE_BITS | code)
+                for code in codes[place:stop].tolist()
+            ]
+        return steps[:-1] & 0xFF, self._contexts[steps[-2] >> 8]
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        """Many steps at once, from an array that keeps the latest key of each hash."""
+        slots = ((keys.view(np.uint64) * _SPREAD) >> (64 - _CACHE_BITS)).view(np.int64)
+        cached, steps = self._cache.take(slots, axis=0).T
+        missed = np.flatnonzero(cached != keys)
+        steps[missed] = list(map(self._step, keys[missed].tolist()))
+        self._cache[slots[missed]] = np.column_stack([keys[missed], steps[missed]])
+        return steps
+
+    def _step(self, key: int) -> int:
+        step = self._steps.get(key)
+        if step is None:
+            number, code = divmod(key, 1 << _CODE_BITS)
+            context, change = self._after(self._contexts[number], chr(code))
+            step = self._steps[key] = self._number(context) << 8 | change & 0xFF
+        return step
+
+    def _number(self, context: _Context) -> int:
+        number = self._numbers.setdefault(context, len(self._contexts))
+        if number == len(self._contexts):
+            self._contexts.append(context)
+        return number
+
+    def _forget(self) -> None:
+        self._contexts, self._numbers = [_Context()], {_Context(): 0}
+        self._steps: dict[int, int] = {}
+        self._cache = np.full((2**_CACHE_BITS, 2), -1)
+
+    def _is_irregular(self, text: str) -> bool:
+        has_special = any(special in text for special in self._specials)
+        return has_special or not unicodedata.is_normalized("NFC", text)
+
+    def _irregular_changes(self, chunk: str) -> np.ndarray:
         """The changes where a character may alter what came before it.
 
         A mark may merge with or move among the characters of its cluster, which is therefore read
-        anew from its beginning. The last character of a special string turns it into one token.
+        anew from where it changed. The last character of a special string turns it into one token.
         """
-        state, counts, cluster = self._start, [0], ""
-        for character in text:
+        counts, cluster = [0], ""
+        trail = [(_Context(), 0)]
+        for stop, character in enumerate(chunk, start=1):
             if not self._continues(cluster, character):
-                cluster, settled = "", (state, counts[-1])
-            cluster += character
-            state, count = settled
-            for composed in self._composed(cluster):
-                state, change = state[composed]
-                count += change
+                cluster, trail = "", trail[-1:]
+            before, cluster = cluster, self._composed(cluster + character)
+            unchanged = len(commonprefix([before, cluster]))
+            del trail[unchanged + 1 :]
+            for part in cluster[unchanged:]:
+                context, change = self._after(trail[-1][0], part)
+                trail.append((context, trail[-1][1] + change))
             for special in self._specials:
-                if text.endswith(special, 0, len(counts)):
-                    state, count, cluster = self._start, counts[-len(special)] + 1, ""
-            counts.append(count)
-        return np.diff(counts).astype(np.int8).tobytes()
+                if chunk.endswith(special, 0, stop):
+                    cluster, trail = "", [(_Context(), counts[-len(special)] + 1)]
+            counts.append(trail[-1][1])
+        return np.diff(counts) & 0xFF
 
     def _continues(self, cluster: str, character: str) -> bool:
         if not cluster or character.isascii():
@@ -202,23 +252,12 @@ class PrefixCounter:
         apart = self._composed(cluster) + self._composed(character)
         return self._composed(cluster + character) != apart
 
-    def _work_out(self, context: _Context, character: str) -> tuple[_State, int]:
-        self._steps += 1
-        if self._steps > MAX_STEPS:
-            self.forget()
+    def _after(self, context: _Context, composed: str) -> tuple[_Context, int]:
         total = 0
-        for lowered in self._lowered(character):
-            context, change = self._advance(context, lowered)
+        for character in self._lowered(composed):
+            context, change = self._advance(context, character)
             total += change
-        if context not in self._states:
-            self._states[context] = _State(context, self._work_out)
-        return self._states[context], total
-
-    def forget(self) -> None:
-        """Drop the remembered steps. They refer to each other, so they would otherwise linger."""
-        for state in self._states.values():
-            state.clear()
-        self._states, self._steps = {self._start.context: self._start}, 0
+        return context, total
 
     def _advance(self, context: _Context, character: str) -> tuple[_Context, int]:
         """The context after one more normalized character, and the change in the count."""

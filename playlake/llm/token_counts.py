@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import os
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.batches import value_function
+from playlake.llm.batches import slice_function, value_function
 from playlake.llm.prefix_counts import PrefixCounter, checked_settings, counts_of
 from playlake.llm.tables import text_or_empty
 
@@ -25,12 +24,22 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
 
     The tokenizer defaults to ``TOKENIZER_FILE`` in the folder that ``TOKENIZER_DIR`` names. No
     tokens are added around a text, and a special string in it is one token. A null text counts as
-    empty, with no tokens and an empty table. Nothing is shuffled.
+    empty, with no tokens and an empty table. A text of any length is counted whole, repeated rows
+    and null ids keep their rows, other columns are ignored, and no rows give no rows.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    tabulate = value_function(
-        _Tabulator(path.read_text(encoding="utf-8")), "struct<n_tokens: long, prefix_table: binary>"
-    )
+    description = path.read_text(encoding="utf-8")
+    checked_settings(description)
+    # A worker keeps its copy of a broadcast between tasks, and with it the steps it has worked out.
+    shared = docs.sparkSession.sparkContext.broadcast({"description": description})
+
+    def counted(texts: list[str]) -> list[tuple[int, bytes]]:
+        if "counter" not in shared.value:
+            shared.value["counter"] = PrefixCounter(shared.value["description"])
+        tables = shared.value["counter"].tables(texts)
+        return [(int(np.frombuffer(table, np.int8).sum()), table) for table in tables]
+
+    tabulate = slice_function(counted, "struct<n_tokens: long, prefix_table: binary>")
     return docs.select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
@@ -61,19 +70,3 @@ def longest_prefix(prefix_table: Column | str, budget: Column) -> Column:
         return int(np.flatnonzero(counts_of(table) <= tokens)[-1])
 
     return value_function(search, "long")(prefix_table, budget)
-
-
-class _Tabulator:
-    """Travels to a task as the tokenizer's description, and builds its counter there."""
-
-    def __init__(self, description: str) -> None:
-        checked_settings(description)
-        self._description = description
-
-    @cached_property
-    def _counter(self) -> PrefixCounter:
-        return PrefixCounter(self._description)
-
-    def __call__(self, text: str) -> tuple[int, bytes]:
-        table = self._counter.changes(text)
-        return int(np.frombuffer(table, np.int8).sum()), table

@@ -36,7 +36,7 @@ def encoded(description):
 
 
 def every_prefix(counter, text):
-    return prefix_counts.counts_of(counter.changes(text)).tolist()
+    return prefix_counts.counts_of(counter.tables([text])[0]).tolist()
 
 
 @settings(max_examples=1500, deadline=None, derandomize=True, database=None)
@@ -45,11 +45,11 @@ def test_every_prefix_has_the_count_of_its_own_encoding(counter, encoded, text):
     assert every_prefix(counter, text) == [encoded(text[:stop]) for stop in range(len(text) + 1)]
 
 
-def test_forgetting_steps_changes_no_count(counter, description, monkeypatch):
+def test_small_blocks_and_forgetting_steps_change_no_count(counter, description, monkeypatch):
     text = corpus.prose(200, 1, "de") + " they'll" + "".join(corpus.words(200, 2))
     expected = every_prefix(counter, text)
     monkeypatch.setattr(prefix_counts, "MAX_STEPS", 7)
-    monkeypatch.setattr(prefix_counts, "MAX_CHUNKS", 3)
+    monkeypatch.setattr(prefix_counts, "BLOCK_CHARACTERS", 257)
     assert every_prefix(prefix_counts.PrefixCounter(description), text) == expected
 
 
