@@ -54,7 +54,7 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
     No bit separates repeated rows. If they exceed the limit they continue in overflow shards, whose
     names get a suffix. A single document over the limit has a shard to itself, the only kind of
-    shard that is too large.
+    shard that is too large. A null id is hashed like any other, and no rows give no shards.
     """
     if max_bytes < 1:
         raise ValueError("The byte limit must be positive.")
@@ -84,11 +84,18 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(assigned: DataFrame, path: str) -> DataFrame:
-    """Write one Parquet file per ``shard`` into a new folder, and return the rows as read back."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "doc_id").write.parquet(
-        path, mode="errorifexists", partitionBy="shard"
-    )
-    return assigned.sparkSession.read.schema(assigned.schema).parquet(path)
+    """Write one Parquet file per ``shard`` into a new folder, and return the rows as read back.
+
+    Each task gets an equal range of the hashes, and so equally many shards. Hashing their names
+    instead would leave some tasks idle and others with several; only overflow shards need that.
+    """
+    spark = assigned.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    leading_bits = "bigint(conv(rpad(substr(shard, 2), 31, '0'), 2, 10))"
+    task = f"if(contains(shard, '-'), hash(shard), int(shiftright({leading_bits} * {tasks}, 31)))"
+    dealt = assigned.repartitionById(tasks, F.expr(task)).sortWithinPartitions("shard", "doc_id")
+    dealt.write.parquet(path, mode="errorifexists", partitionBy="shard")
+    return spark.read.schema(assigned.schema).parquet(path)
 
 
 def build_directories(sizes: DataFrame, max_bytes: int) -> list[Directory]:
