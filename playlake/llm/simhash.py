@@ -59,7 +59,7 @@ def drop_near_duplicates(
         keyed_rows(docs)
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
-        .join(survivors.distinct(), "key", "left_semi")
+        .join(survivors.distinct(), "key")
         .select("row.*")
     )
 

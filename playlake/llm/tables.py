@@ -33,7 +33,9 @@ def content_key(*columns: str) -> Column:
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each document's ``key`` and its whole ``row`` as a struct, safe from clashes in a join."""
-    return docs.select(document_key(), F.struct("*").alias("row"))
+    keyed = docs.select(document_key(), F.struct("*").alias("row"))
+    # A stored key has nullable fields. If this one did not, a join would cast it and shuffle anew.
+    return keyed.withColumn("key", F.col("key").cast(keyed.schema["key"].dataType.toNullable()))
 
 
 def text_or_empty(column: str = "text") -> Column:

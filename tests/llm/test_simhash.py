@@ -9,6 +9,7 @@ import xxhash
 from playlake.frames import small_table
 from playlake.llm import hamming, queries, simhash
 from playlake.llm.components import connected_components
+from playlake.llm.tables import read_documents
 from tests.helpers import assert_same_rows, records, tuples
 from tests.llm import corpus
 
@@ -108,5 +109,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark, crowd):
     assert sorted(ids, key=repr) == sorted(expected, key=repr)
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, tiny_dir, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    simhash.drop_near_duplicates(read_documents(spark, tiny_dir)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("row#" in columns or "text#" in columns for columns in shuffled) == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert simhash.drop_near_duplicates(corpus.documents(spark, [])).isEmpty()
