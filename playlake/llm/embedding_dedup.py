@@ -34,7 +34,7 @@ MISS_RATE = 1e-4
 # Every pass shuffles the vectors once; this many passes share a shuffle and the disk it needs.
 PASSES_AT_ONCE = 3
 
-# Links within a large group are counted between blocks of about this many vectors.
+# Links within a large group are counted between blocks of up to about this many vectors.
 BLOCK_VECTORS = 2048
 
 _KEY_BITS = 63
@@ -56,8 +56,11 @@ def near_duplicate_vectors(
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a null
     or a value that is not finite; vectors of different lengths never link. A repeated row links
-    with its twin. A row without an id links too, but names no group and is not kept.
+    with its twin. A row without an id links too, but names no group and is not kept. Other columns
+    are ignored, and no rows give no rows.
     """
+    if not 0 < min_cosine <= 1 or window < 1:
+        raise ValueError("The cosine must be above 0 and at most 1, and the window positive.")
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.isnotnull("label") & finite & F.exists("embedding", lambda value: value != 0)
     rows = vectors.select(
@@ -210,12 +213,18 @@ def _count_partners(members: DataFrame, min_cosine: float, block_vectors: int) -
     each other, by the triangle inequality. Only the rim is compared, with itself and with the
     core, in tiles of two blocks.
     """
+
+    def blocks(is_member: Column) -> Column:
+        # Work grows with the square of a group, so even a middling one is worth several tasks.
+        size = F.count_if(is_member)
+        return F.ceil(F.greatest(size / block_vectors, F.least(F.sqrt(size) / 4, F.lit(8))))
+
     placed = store(_with_core(members, min_cosine), "cores")
     layouts = placed.groupBy("root").agg(
         F.min("first_id").alias("group_id"),
         F.sum(F.when(F.col("in_core"), F.col("copies"))).alias("core_rows"),
-        F.ceil(F.count_if("in_core") / block_vectors).alias("core_blocks"),
-        F.ceil(F.count_if(~F.col("in_core")) / block_vectors).alias("rim_blocks"),
+        blocks(F.col("in_core")).alias("core_blocks"),
+        blocks(~F.col("in_core")).alias("rim_blocks"),
     )
     # A group's rim has the first blocks and its core the rest.
     block = "if(in_core, rim_blocks, 0) + pmod(content.low, if(in_core, core_blocks, rim_blocks))"
