@@ -53,8 +53,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, found = store_and_tally(ordered, "links")
     while True:
         tasks = partitions_for(links.sparkSession, found["rows"])
-        shrunk = links.repartition(tasks, "node").mapInArrow(_shrink, LINKS)
-        stars, size = store_and_tally(shrunk, "stars")
+        # Every task that saw two stars touch reports the same link between their centres.
+        dealt = links.select("node", "root").distinct().repartition(tasks, "node")
+        stars, size = store_and_tally(dealt.mapInArrow(_shrink, LINKS), "stars")
         least = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next_root"))
         above, distinct = store_and_tally(least, "roots")
         skipped = look_up(stars, above, "root", "left").select(
