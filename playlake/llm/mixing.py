@@ -12,6 +12,7 @@ rates is rewritten between the passes, and a lost task simply replays the list.
 
 from __future__ import annotations
 
+import logging
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -30,6 +31,8 @@ from playlake.llm.tables import document_key, keyed_rows, text_or_empty, word_co
 from playlake.llm.totals import sum_over_batches
 from playlake.operators.skew import broadcast_if_small
 
+log = logging.getLogger(__name__)
+
 # Beyond about four epochs, repeating a text teaches a model little more.
 MAX_RATE = 4.0
 
@@ -37,9 +40,11 @@ MAX_RATE = 4.0
 TRAINING = Training(sample_rows=12_000, rate=10.0, smoothing=0.02, l1=0.3)
 
 # The fit ends when every domain is within this share of the budget, or when a step removes less
-# than this share of the loss.
+# than this share of the loss. Targets at the very edge of reach are approached ever more slowly,
+# so it also ends after so many steps.
 TOLERANCE = 1e-4
 MIN_PROGRESS = 0.01
+MAX_STEPS = 120
 
 # Each pass tries all these lengths for its step. The first is always safe.
 _STEP_LENGTHS = 2.0 ** np.arange(0, 10, 0.5)
@@ -163,7 +168,7 @@ def fit_rates(
 
     # Equal rates may lie below some floors, so the first step is taken whatever its loss.
     error, loss = start * held - wanted, np.inf
-    while np.abs(error).max() > TOLERANCE * wanted.sum():
+    while np.abs(error).max() > TOLERANCE * wanted.sum() and len(rates.steps) < MAX_STEPS:
         steps = np.outer(_STEP_LENGTHS, weighting @ error)
         errors = _totals_after(scored, rates, steps) - wanted
         losses = ((errors @ weighting) * errors).sum(axis=1)
@@ -172,6 +177,7 @@ def fit_rates(
             break
         rates = replace(rates, steps=(*rates.steps, steps[best]))
         error, loss = errors[best], losses[best]
+    log.info("After %d steps the domains are %s tokens off %s", len(rates.steps), error, wanted)
     return rates
 
 
