@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.steps import store_and_tally
-from playlake.llm.tables import word_count
+from playlake.llm.steps import look_up, store, store_and_tally
+from playlake.llm.tables import content_key, word_count
 
 # The cost of a sequence by its length, in tokens: a fixed overhead, its positions, and attention,
 # which costs as much as all else at six times the width of a model, taken here as 4,096.
@@ -92,6 +92,55 @@ def pack_documents(
     )
 
 
+def fill_sequences(
+    docs: DataFrame,
+    tokens: Column | str,
+    padding: int | str,
+    costs: Mapping[int, float] = COSTS,
+    group_pieces: int = GROUP_PIECES,
+) -> DataFrame:
+    """Pack each row's array of ``tokens`` and return the sequences themselves, ready to train on.
+
+    A sequence has its ``sequence_id``, its ``capacity``, that many ``tokens`` with ``padding`` at
+    the end, and its ``pieces`` in order. Their ``position``, ``doc_id``, ``token_start`` and
+    ``n_tokens`` tell a trainer where attention must stop.
+
+    Null tokens are left out, and a null or empty array takes no room. Repeated rows, rows that
+    share an id and rows without one are all packed. A very long row is cut before it is shuffled,
+    other columns are ignored, and no rows give no rows.
+    """
+    present = docs.select("doc_id", F.array_compact(tokens).alias("tokens"))
+    sized = present.withColumn("size", F.array_size("tokens"))
+    # Rows are packed under a name for their content, which tells apart those that share an id.
+    name = content_key("size", "doc_id", "tokens").cast("string")
+    rows = store(sized.withColumn("name", name), "tokens")
+    placed = pack_documents(
+        rows.selectExpr("name AS doc_id", "size"), costs, F.col("size"), group_pieces
+    )
+    piece, longest = content_key("name", "token_start").alias("piece"), max(costs)
+    places = placed.withColumnRenamed("doc_id", "name").withColumn("piece", piece)
+    contents = (
+        rows.where("size > 0")
+        .selectExpr("*", f"explode(sequence(0L, size - 1, {longest}L)) AS token_start")
+        .select(piece, "doc_id", F.expr(f"slice(tokens, token_start + 1, {longest}) AS tokens"))
+        .distinct()
+    )
+    part = F.struct("position", "doc_id", "token_start", "n_tokens", "tokens")
+    room = (F.col("capacity") - F.col("filled")).cast("int")
+    pad = F.lit(padding).cast(rows.schema["tokens"].dataType.elementType)
+    return (
+        look_up(store(places, "places"), contents, "piece")
+        .groupBy("sequence_id", "capacity")
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"), F.sum("n_tokens").alias("filled"))
+        .select(
+            "sequence_id",
+            "capacity",
+            F.concat(F.flatten("parts.tokens"), F.array_repeat(pad, room)).alias("tokens"),
+            F.transform("parts", lambda one: one.dropFields("tokens")).alias("pieces"),
+        )
+    )
+
+
 def cheapest_packing(sizes: Sequence[int], costs: Mapping[int, float]) -> Packing:
     """Pack descending sizes with each choice of the shortest length to open, and keep the best.
 

@@ -92,3 +92,33 @@ def test_given_sizes_pack_alike_under_any_partitioning(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert packing.pack_documents(corpus.documents(spark, [])).isEmpty()
+
+
+def test_filled_sequences_give_back_every_row(spark):
+    rows = [(number, list(range(number, 4 * number + 1))) for number in range(1, 30)]
+    rows += [(7, [5, 6, 7]), (7, [7, 6, 5]), (None, [9]), (None, [9]), (31, []), (32, None)]
+    rows += [(33, [1, None, 2]), *[(34, [3, 4])] * 40]
+    docs = spark.createDataFrame(rows, "doc_id long, ids array<int>").selectExpr(
+        "*", "'other' AS tokens", "0 AS size", "0 AS name", "0 AS piece"
+    )
+    found = []
+    for sequence in packing.fill_sequences(docs, "ids", 0, {8: 10, 32: 34}, 16).collect():
+        assert len(sequence.tokens) == sequence.capacity
+        end = 0
+        for piece in sequence.pieces:
+            assert piece.position == end
+            end += piece.n_tokens
+            found.append((piece.doc_id, piece.token_start, sequence.tokens[piece.position : end]))
+        assert not any(sequence.tokens[end:])
+        assert sequence.capacity == (8 if end <= 8 else 32)
+    present = [(doc_id, list(filter(None, ids or ()))) for doc_id, ids in rows]
+    expected = [
+        (doc_id, start, ids[start : start + 32])
+        for doc_id, ids in present
+        for start in range(0, len(ids), 32)
+    ]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_no_documents_fill_no_sequences(spark):
+    assert packing.fill_sequences(corpus.documents(spark, []), F.split("text", " "), "").isEmpty()
