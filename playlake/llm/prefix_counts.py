@@ -1,39 +1,19 @@
-"""The exact number of BPE tokens in every prefix of a text, by dynamic programming.
+"""The exact number of BPE tokens in every prefix of whole texts.
 
-A sequence of tokens is the encoding of its text exactly if each two neighbours are the encoding of
-theirs. So of the tokens that end at a position, just one fits the last token of the prefix before
-it, and the count there is that prefix's count plus one (van Antwerpen and Neubeck, "So Many
-Tokens, So Little Time", 2024). A prefix that stops within a word is encoded as a whole word, so
-the recurrence is solved twice at each byte: for a word that goes on, and for one that ends.
-
-All that the recurrence needs of the past is the few places where an unfinished token may have
-begun. These recur from word to word, so each step from them is worked out once and remembered.
+All that the recurrence of ``bpe`` needs of the past is the few places where an unfinished token may
+have begun. These recur from word to word, so each step from them is worked out once and remembered,
+and all words of a block take their steps side by side.
 """
 
 from __future__ import annotations
 
-import json
-import math
-import re
-import unicodedata
-from itertools import batched
-from os.path import commonprefix
-from typing import Any, NamedTuple
+from abc import ABC, abstractmethod
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
-from tokenizers import Regex, normalizers, pre_tokenizers
-
-WORD_END = "</w>"
 
-# How tokenizers of this family cut a text into words: contractions, runs of letters, single
-# digits, and runs of other signs. White space is dropped.
-CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-WORD_PATTERN = "|".join([*CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
-NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
+from playlake.llm.bpe import NEW_WORD, Places
 
 # Remembered steps are forgotten beyond this number, which bounds a worker's memory.
 MAX_STEPS = 600_000
@@ -46,148 +26,76 @@ _CODE_BITS = 21
 _CACHE_BITS = 21
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
-# No token, contraction or composed character reaches across a space or a line break.
-_CHUNK = re.compile(r"[^ \n]+")
-
-_LETTER, _DIGIT, _SIGN, _SPACE = range(4)
-
-# The places where a word's last token may have begun. Each is three values: the symbols since,
-# the token before, and the count there relative to the count of the word if it ended now.
-type _Places = tuple
-_NEW_WORD: _Places = ("", None, 0)
-
-
-class Vocabulary:
-    """The tokens that a list of merges can produce, and the recurrence over them."""
+LETTER, DIGIT, SIGN, SPACE = range(4)
 
-    def __init__(self, merges: list[list[str]]) -> None:
-        self._symbols = _byte_symbols()
-        self._ranks = {(left, right): rank for rank, (left, right) in enumerate(merges)}
-        self._origins: dict[str, tuple[int, str, str]] = {
-            symbol + end: (-1, "", "") for symbol in self._symbols for end in ("", WORD_END)
-        }
-        for (left, right), rank in self._ranks.items():
-            if left in self._origins and right in self._origins and self._fit(left, right, rank):
-                self._origins[left + right] = (rank, left, right)
-        # For each beginning of a token: itself if a longer token has it, and the tokens that it
-        # is within a word and at a word's end.
-        self._beginnings: dict[str, list[str | None]] = {}
-        for token in self._origins:
-            text = token.removesuffix(WORD_END)
-            for stop in range(1, len(text) + 1):
-                entry = self._beginnings.setdefault(text[:stop], [None, None, None])
-                if stop < len(text):
-                    entry[0] = entry[0] or text[:stop]
-            entry[1 if text == token else 2] = token
 
-    def extend(self, places: _Places, text: str) -> tuple[_Places, int]:
-        """A word's places after some more text, and the change in its count."""
-        change = 0
-        for byte in text.encode():
-            places, more = self._step(places, self._symbols[byte])
-            change += more
-        return places, change
+class Context(NamedTuple):
+    """The ``kind`` and ``places`` of a text's last word, and its ``pending`` last characters.
 
-    def _step(self, places: _Places, symbol: str) -> tuple[_Places, int]:
-        still_open: list[Any] = []
-        for since, before, count in batched(places, 3):
-            unfinished, inner, final = self._beginnings.get(since + symbol, (None, None, None))
-            if unfinished:
-                still_open += (unfinished, before, count)
-            if inner and (before is None or self._fit(before, inner)):
-                here = ("", inner, count + 1)
-            if final and (before is None or self._fit(before, final)):
-                change = count + 1
-        still_open += here
-        still_open[2::3] = [count - change for count in still_open[2::3]]
-        return tuple(still_open), change
-
-    def _fit(self, left: str, right: str, until: float = math.inf) -> bool:
-        """Whether no merge before a rank would join these neighbours, or parts of them.
-
-        Their merges are undone, latest first, which shows each pair that ever touched across the
-        border and for how long. Of two merges with one rank, the left is made first.
-        """
-        while (rank := self._ranks.get((left, right))) is None or rank >= until:
-            left_rank, _, left_end = self._origins[left]
-            right_rank, right_start, _ = self._origins[right]
-            if left_rank > right_rank:
-                left, until = left_end, left_rank
-            elif right_rank >= 0:
-                right, until = right_start, right_rank + 1
-            else:
-                return True
-        return False
-
-
-class _Context(NamedTuple):
-    """The ``kind`` and ``places`` of a text's last word, and any contraction that it has ``begun``.
-
-    What is begun counts as a sign and a letter, ``provisional`` tokens, until it is complete.
+    Those count as ``provisional`` tokens for now, but what follows may move them to another word.
     """
 
-    kind: int = _SPACE
-    places: _Places = _NEW_WORD
-    begun: str = ""
+    kind: int = SPACE
+    places: Places = NEW_WORD
+    pending: str = ""
     provisional: int = 0
 
 
-class PrefixCounter:
-    """Prefix counts of whole texts, under a tokenizer described in the ``tokenizers`` format.
-
-    That library itself normalizes and classifies characters, so both agree on all of Unicode.
+class PrefixCounter(ABC):
+    """Prefix counts of whole texts. A subclass knows how a family of tokenizers cuts words.
 
     Contexts are numbered as they are met. A step's key is a context's number above a code point,
     and its value the next context's number above one byte with the change in the count.
     """
 
-    def __init__(self, description: str) -> None:
-        settings = checked_settings(description)
-        self._vocabulary = Vocabulary(settings["model"]["merges"])
-        self._specials = [token["content"] for token in settings["added_tokens"]]
-        self._composed = normalizers.NFC().normalize_str
-        self._lowered = normalizers.Lowercase().normalize_str
-        self._words = pre_tokenizers.Split(Regex(WORD_PATTERN), "removed", True).pre_tokenize_str
-        self._kinds: dict[str, int] = {}
+    def __init__(self) -> None:
         self._forget()
 
     def tables(self, texts: list[str]) -> list[bytes]:
         """For each text, a signed byte per code point: the change in the count that it brings."""
-        codes = np.frombuffer(" ".join(texts).encode("utf-32-le"), np.uint32)
-        changes, context = np.zeros(len(codes), dtype=np.uint8), _Context()
+        return [changes.tobytes() for changes in self._changes(texts)]
+
+    @abstractmethod
+    def _lanes(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which code points can change the count, and which of them depend on the one before."""
+
+    @abstractmethod
+    def _after(self, context: Context, character: str) -> tuple[Context, int]:
+        """The context after one more character, and the change in the count."""
+
+    def _changes(self, texts: list[str]) -> list[np.ndarray]:
+        """The changes along each text, when no character alters those before it."""
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        bounds = np.cumsum([0, *map(len, texts)])
+        counts, follows = self._lanes(codes)
+        follows[bounds[bounds < len(codes)]] = False
+        changes, context = np.zeros(len(codes), dtype=np.int8), Context()
         for start in range(0, len(codes), BLOCK_CHARACTERS):
-            block = slice(start, start + BLOCK_CHARACTERS)
-            changes[block], context = self._walk(codes[block], context)
+            part = slice(start, start + BLOCK_CHARACTERS)
+            changes[part], context = self._walk(codes[part], counts[part], follows[part], context)
+        return [changes[start:stop] for start, stop in pairwise(bounds)]
 
-        tables, start = [], 0
-        for text in texts:
-            table = changes[start : start + len(text)]
-            for chunk in _CHUNK.finditer(text) if self._is_irregular(text) else ():
-                if self._is_irregular(chunk[0]):
-                    table[chunk.start() : chunk.end()] = self._irregular_changes(chunk[0])
-            tables.append(table.tobytes())
-            start += len(text) + 1
-        return tables
-
-    def _walk(self, codes: np.ndarray, context: _Context) -> tuple[np.ndarray, _Context]:
+    def _walk(
+        self, codes: np.ndarray, counts: np.ndarray, follows: np.ndarray, context: Context
+    ) -> tuple[np.ndarray, Context]:
         """The changes along a block of code points that follows a context, and its last context."""
         if len(self._steps) > MAX_STEPS:
             self._forget()
-        in_chunk = np.append((codes != ord(" ")) & (codes != ord("\n")), False)
-        # The spare last place is where the block's first character finds the step before it.
-        steps = np.zeros(len(in_chunk), dtype=np.int64)
-        steps[-1] = self._number(context) << 8
-        places = np.flatnonzero(in_chunk & ~np.roll(in_chunk, 1))
+        carried = self._number(context) << 8 if follows[0] else 0
+        follows = np.concatenate([[False], follows[1:], [False]])
+        places = np.flatnonzero(counts & ~follows[:-1])
+        steps, latest = np.zeros(len(codes), dtype=np.int64), np.where(places == 0, carried, 0)
         while len(places) >= _MIN_LANES:
-            steps[places] = self._look_up(steps[places - 1] >> 8 << _CODE_BITS | codes[places])
-            places = places[in_chunk[places + 1]] + 1
-        for place in places.tolist():
-            step, stop = int(steps[place - 1]), place + in_chunk[place:].argmin()
+            steps[places] = latest = self._look_up(latest >> 8 << _CODE_BITS | codes[places])
+            going_on = np.flatnonzero(follows[places + 1])
+            places, latest = places[going_on] + 1, latest[going_on]
+        for place, step in zip(places.tolist(), latest.tolist(), strict=True):
+            stop = place + 1 + follows[place + 1 :].argmin()
             steps[place:stop] = [
                 step := self._step(step >> 8 << _CODE_BITS | code)
                 for code in codes[place:stop].tolist()
             ]
-        return steps[:-1] & 0xFF, self._contexts[steps[-2] >> 8]
+        return steps.astype(np.int8), self._contexts[steps[-1] >> 8]
 
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
         """Many steps at once, from an array that keeps the latest key of each hash."""
@@ -206,110 +114,18 @@ class PrefixCounter:
             step = self._steps[key] = self._number(context) << 8 | change & 0xFF
         return step
 
-    def _number(self, context: _Context) -> int:
+    def _number(self, context: Context) -> int:
         number = self._numbers.setdefault(context, len(self._contexts))
         if number == len(self._contexts):
             self._contexts.append(context)
         return number
 
     def _forget(self) -> None:
-        self._contexts, self._numbers = [_Context()], {_Context(): 0}
+        self._contexts, self._numbers = [Context()], {Context(): 0}
         self._steps: dict[int, int] = {}
         self._cache = np.full((2**_CACHE_BITS, 2), -1)
 
-    def _is_irregular(self, text: str) -> bool:
-        has_special = any(special in text for special in self._specials)
-        return has_special or not unicodedata.is_normalized("NFC", text)
-
-    def _irregular_changes(self, chunk: str) -> np.ndarray:
-        """The changes where a character may alter what came before it.
-
-        A mark may merge with or move among the characters of its cluster, which is therefore read
-        anew from where it changed. The last character of a special string turns it into one token.
-        """
-        counts, cluster = [0], ""
-        trail = [(_Context(), 0)]
-        for stop, character in enumerate(chunk, start=1):
-            if not self._continues(cluster, character):
-                cluster, trail = "", trail[-1:]
-            before, cluster = cluster, self._composed(cluster + character)
-            unchanged = len(commonprefix([before, cluster]))
-            del trail[unchanged + 1 :]
-            for part in cluster[unchanged:]:
-                context, change = self._after(trail[-1][0], part)
-                trail.append((context, trail[-1][1] + change))
-            for special in self._specials:
-                if chunk.endswith(special, 0, stop):
-                    cluster, trail = "", [(_Context(), counts[-len(special)] + 1)]
-            counts.append(trail[-1][1])
-        return np.diff(counts) & 0xFF
-
-    def _continues(self, cluster: str, character: str) -> bool:
-        if not cluster or character.isascii():
-            return False
-        if unicodedata.combining(unicodedata.normalize("NFD", character)[0]):
-            return True
-        apart = self._composed(cluster) + self._composed(character)
-        return self._composed(cluster + character) != apart
-
-    def _after(self, context: _Context, composed: str) -> tuple[_Context, int]:
-        total = 0
-        for character in self._lowered(composed):
-            context, change = self._advance(context, character)
-            total += change
-        return context, total
-
-    def _advance(self, context: _Context, character: str) -> tuple[_Context, int]:
-        """The context after one more normalized character, and the change in the count."""
-        kind, begun = self._kind(character), context.begun + character
-        if begun in CONTRACTIONS:
-            return _Context(), self._vocabulary.extend(_NEW_WORD, begun)[1] - context.provisional
-        if kind == _SPACE:
-            return _Context(), 0
-        same_word = kind == context.kind != _DIGIT
-        places = context.places if same_word else _NEW_WORD
-        places, change = self._vocabulary.extend(places, character)
-        if character == "'" and not same_word:
-            return _Context(kind, places, character, change), change
-        if context.begun and any(whole.startswith(begun) for whole in CONTRACTIONS):
-            return _Context(kind, places, begun, context.provisional + change), change
-        return _Context(kind, places), change
-
-    def _kind(self, character: str) -> int:
-        if character not in self._kinds:
-            joins_letter, joins_sign = (len(self._words(start + character)) == 1 for start in "a!")
-            if joins_letter:
-                self._kinds[character] = _SPACE if joins_sign else _LETTER
-            else:
-                self._kinds[character] = _SIGN if joins_sign else _DIGIT
-        return self._kinds[character]
-
-
-def checked_settings(description: str) -> dict[str, Any]:
-    """A tokenizer's settings, if it is byte-level BPE with word ends that cuts words as above."""
-    settings = json.loads(description)
-    model, splitters = settings["model"], (settings["pre_tokenizer"] or {}).get("pretokenizers")
-    options = ("lstrip", "rstrip", "single_word", "normalized")
-    if not (
-        model.get("end_of_word_suffix") == WORD_END
-        and not any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix")))
-        and (settings["normalizer"] or {}).get("normalizers") == NORMALIZERS
-        and [splitter["type"] for splitter in splitters or ()] == ["Split", "ByteLevel"]
-        and splitters[0]["pattern"] == {"Regex": WORD_PATTERN}
-        and not (splitters[1]["use_regex"] or splitters[1]["add_prefix_space"])
-        and not any(token[option] for token in settings["added_tokens"] for option in options)
-    ):
-        raise ValueError("Prefix counts need a lower-casing, byte-level BPE with word ends.")
-    return settings
-
 
 def counts_of(changes: bytes) -> np.ndarray:
     """The count at every prefix, from the empty one to the whole text."""
     return np.cumulative_sum(np.frombuffer(changes, np.int8), dtype=np.int64, include_initial=True)
-
-
-def _byte_symbols() -> list[str]:
-    """The character that stands for each byte: itself if visible, else the next from U+0100."""
-    spare = map(chr, range(0x100, 0x200))
-    own = map(chr, range(0x100))
-    return [symbol if symbol.isprintable() and symbol != " " else next(spare) for symbol in own]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
@@ -10,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.batches import slice_function, value_function
-from playlake.llm.prefix_counts import PrefixCounter, checked_settings, counts_of
+from playlake.llm.prefix_counts import counts_of
 from playlake.llm.tables import text_or_empty
+from playlake.llm.tokenizer_families import family_of
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -22,20 +24,22 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     The table holds the exact count of every prefix, as one signed byte of change per code point.
     Store it, and ``prefix_tokens`` and ``longest_prefix`` answer from it alone.
 
-    The tokenizer defaults to ``TOKENIZER_FILE`` in the folder that ``TOKENIZER_DIR`` names. No
-    tokens are added around a text, and a special string in it is one token. A null text counts as
-    empty, with no tokens and an empty table. A text of any length is counted whole, repeated rows
-    and null ids keep their rows, other columns are ignored, and no rows give no rows.
+    The tokenizer is a byte-level BPE of one of the ``tokenizer_families``. It defaults to
+    ``TOKENIZER_FILE`` in the folder that ``TOKENIZER_DIR`` names.
+
+    No tokens are added around a text, and a special string in it is one token. A null text counts
+    as empty, with no tokens and an empty table. A text of any length is counted whole, repeated
+    rows and null ids keep their rows, other columns are ignored, and no rows give no rows.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     description = path.read_text(encoding="utf-8")
-    checked_settings(description)
+    family = family_of(json.loads(description))
     # A worker keeps its copy of a broadcast between tasks, and with it the steps it has worked out.
     shared = docs.sparkSession.sparkContext.broadcast({"description": description})
 
     def counted(texts: list[str]) -> list[tuple[int, bytes]]:
         if "counter" not in shared.value:
-            shared.value["counter"] = PrefixCounter(shared.value["description"])
+            shared.value["counter"] = family(json.loads(shared.value["description"]))
         tables = shared.value["counter"].tables(texts)
         return [(int(np.frombuffer(table, np.int8).sum()), table) for table in tables]
 

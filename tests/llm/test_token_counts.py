@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playlake.llm import prefix_counts, queries, token_counts
+from playlake.llm.tokenizer_families import family_of
 from tests.helpers import assert_same_rows, tuples
 from tests.llm import corpus
 
@@ -16,22 +18,32 @@ AWKWARD = [
     *"aeilrstvmd'.!<|>19 \n\t\x1c\x85  İΣßẞé字😀½Å",
     *"̸ཱི̣́̈́각",
     *("<|endoftext|>", "<|startoftext|>", "</w>", "'RE", "'ll", "the", "ing", "aaaaa"),
+    *("  ", "\n\n", "\r\n", " '", "'re", "2024", "\xa0", "\u180e", "\u3000", "...."),
 ]
 
+WORD_ENDS, LEADING_SPACES = token_counts.TOKENIZER_FILE, "byte_bpe_50k.json"
+both_families = pytest.mark.parametrize("path", [WORD_ENDS, LEADING_SPACES], indirect=True)
+awkward_texts = st.lists(st.sampled_from(AWKWARD), max_size=16).map("".join) | st.text(max_size=12)
+
 
 @pytest.fixture(scope="module")
-def description():
-    return Path(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE).read_text("utf-8")
+def path(request):
+    return Path(os.environ["TOKENIZER_DIR"], getattr(request, "param", WORD_ENDS))
+
+
+def new_counter(path):
+    description = json.loads(path.read_text("utf-8"))
+    return family_of(description)(description)
 
 
 @pytest.fixture(scope="module")
-def counter(description):
-    return prefix_counts.PrefixCounter(description)
+def counter(path):
+    return new_counter(path)
 
 
 @pytest.fixture(scope="module")
-def encoded(description):
-    tokenizer = Tokenizer.from_str(description)
+def encoded(path):
+    tokenizer = Tokenizer.from_file(str(path))
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
@@ -39,18 +51,27 @@ def every_prefix(counter, text):
     return prefix_counts.counts_of(counter.tables([text])[0]).tolist()
 
 
+@both_families
 @settings(max_examples=1500, deadline=None, derandomize=True, database=None)
-@given(text=st.lists(st.sampled_from(AWKWARD), max_size=16).map("".join) | st.text(max_size=12))
+@given(text=awkward_texts)
 def test_every_prefix_has_the_count_of_its_own_encoding(counter, encoded, text):
     assert every_prefix(counter, text) == [encoded(text[:stop]) for stop in range(len(text) + 1)]
 
 
-def test_small_blocks_and_forgetting_steps_change_no_count(counter, description, monkeypatch):
+@both_families
+@settings(max_examples=100, deadline=None, derandomize=True, database=None)
+@given(texts=st.lists(awkward_texts, min_size=20, max_size=40))
+def test_texts_counted_together_do_not_affect_each_other(counter, texts):
+    assert counter.tables(texts) == [counter.tables([text])[0] for text in texts]
+
+
+@both_families
+def test_small_blocks_and_forgetting_steps_change_no_count(counter, path, monkeypatch):
     text = corpus.prose(200, 1, "de") + " they'll" + "".join(corpus.words(200, 2))
     expected = every_prefix(counter, text)
     monkeypatch.setattr(prefix_counts, "MAX_STEPS", 7)
     monkeypatch.setattr(prefix_counts, "BLOCK_CHARACTERS", 257)
-    assert every_prefix(prefix_counts.PrefixCounter(description), text) == expected
+    assert every_prefix(new_counter(path), text) == expected
 
 
 def test_sample_and_odd_documents_match_the_library(spark, tiny_dir, tmp_path, encoded):
@@ -84,10 +105,19 @@ def test_truncation_and_budgets_are_answered_from_the_table(spark, encoded):
     assert_same_rows(tuples(answers), expected)
 
 
-def test_another_kind_of_tokenizer_is_refused(spark):
-    other = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
-    with pytest.raises(ValueError, match="word ends"):
-        token_counts.count_tokens(corpus.documents(spark, []), other)
+@pytest.mark.parametrize("path", [LEADING_SPACES], indirect=True)
+def test_a_tokenizer_with_leading_spaces_matches_the_library(spark, tiny_dir, path, encoded):
+    rows = corpus.stored(tiny_dir) + corpus.odd_documents()
+    found = token_counts.count_tokens(corpus.documents(spark, rows), str(path))
+    expected = [(row["doc_id"], encoded(row["text"])) for row in rows]
+    assert_same_rows(tuples(found.select("doc_id", "n_tokens")), expected)
+
+
+@both_families
+@pytest.mark.parametrize("change", [{"normalizer": {"type": "NFKC"}}, {"pre_tokenizer": None}])
+def test_another_kind_of_tokenizer_is_refused(path, change):
+    with pytest.raises(ValueError, match="byte-level BPE"):
+        family_of(json.loads(path.read_text("utf-8")) | change)
 
 
 def test_no_documents_give_no_rows(spark):
