@@ -17,6 +17,9 @@ _DATE = r"(?:[0-9]{4}|[+-][0-9]{4,6})-[0-9]{2}-[0-9]{2}"
 _TIME = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
+# A year with a day of that year, or with a week and a day of that week; and whatever follows.
+_COUNTED_DATE = r"(?s)^(\d{4})(-?)(?:(\d{3})|W(\d\d)\2([1-7]))((?:[T ].*)?)\z"
+
 # Rewrites that bring the other forms to that one: the basic form without separators, a decimal
 # comma, a missing time, minute or second, and a missing zone.
 _COMPLETIONS = (
@@ -100,9 +103,23 @@ def is_empty_array(text: Column) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """The instant that an ISO 8601 calendar date and time name, in UTC if they have no zone."""
-    full_form, completed = rf"^{_DATE}{_TIME}{_ZONE}\z", text
+    """The instant that an ISO 8601 date and time name, in UTC if they have no zone."""
+    full_form, completed = rf"^{_DATE}{_TIME}{_ZONE}\z", _with_calendar_date(text)
     for pattern, replacement in _COMPLETIONS:
         completed = F.regexp_replace(completed, pattern, replacement)
     valid = F.when(text.rlike(full_form), text).otherwise(F.regexp_extract(completed, full_form, 0))
     return valid.try_cast("timestamp_ltz")
+
+
+def _with_calendar_date(text: Column) -> Column:
+    """The text with a leading ordinal or week date written as year, month and day.
+
+    Week 1 is the one with 4 January, and a week belongs to the year of its Thursday.
+    """
+    year, day, week, weekday = (
+        F.regexp_extract(text, _COUNTED_DATE, group).try_cast("int") for group in (1, 3, 4, 5)
+    )
+    eve = F.make_date(year - 1, F.lit(12), F.lit(31))
+    day_or_thursday = F.coalesce(F.date_add(eve, day), F.next_day(eve, "Thu") + 7 * (week - 1))
+    date = F.when(F.year(day_or_thursday) == year, day_or_thursday + F.zeroifnull(weekday - 4))
+    return F.coalesce(F.concat(date.cast("string"), F.regexp_extract(text, _COUNTED_DATE, 6)), text)

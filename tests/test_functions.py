@@ -67,6 +67,20 @@ def test_times_are_iso_8601_and_utc_without_a_zone(spark):
     assert apply(spark, json_text.iso_timestamp, expected) == expected
 
 
+def test_ordinal_and_week_dates_name_their_day(spark):
+    noons = ["2024-245T12:00:00Z", "2024245T1200", "2024-W35-7T14:00+02:00", "2024W357T12"]
+    impossible = ["2023-366", "2024-000", "2024-W00-1", "2024-W53-1", "2024-W35-8", "2024-W357"]
+    expected = {
+        **dict.fromkeys(noons, utc(2024, 9, 1, 12)),
+        "2024-366": utc(2024, 12, 31),
+        "2025-W01-1": utc(2024, 12, 30),
+        "2020-W53-7": utc(2021, 1, 3),
+        "2026-W01-4": utc(2026, 1, 1),
+        **dict.fromkeys(impossible),
+    }
+    assert apply(spark, json_text.iso_timestamp, expected) == expected
+
+
 def test_only_a_whole_valid_array_has_a_size(spark):
     # The broken JSON is made up for this test.
     broken = ["", "[1", "[1] x", "[1][2]", '{"a": 1}', "['a']", "[NaN]", "[1,]", "null", None]
