@@ -40,22 +40,28 @@ def weekly_elo(games: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
     All games of a week are judged by the ratings from before it, and a rating moves by ``k_factor``
     times the mean of result minus expectation. So weeks follow one another, but within a week all
     teams are rated in parallel. Between two checkpoints a team carries its few latest weeks along
-    as its ``history``, so that no week has to be computed twice.
+    as its ``history``, so that no week has to be computed twice. Teams without a game in such a
+    stretch of weeks pass it by and are not shuffled.
     """
     meetings, weeks = _weekly_meetings(games)
     no_history = F.array().cast(f"ARRAY<STRUCT<{ddl(WEEKLY_RATINGS)}>>")
     histories = [no_rows(games.sparkSession, WEEKLY_RATINGS)]
     with Edges(meetings) as edges:
-        teams = edges.rows.select(
-            _node(F.lit(0), "source.team").alias("node"), F.lit(START_RATING).alias("rating")
-        ).distinct()
-        for turns in batched(range(weeks), STEPS_PER_CHECKPOINT):
+        teams = edges.rows.groupBy("source.team").agg(
+            F.expr(f"sort_array(collect_set(turn div {STEPS_PER_CHECKPOINT})) AS stretches"),
+            F.lit(START_RATING).alias("rating"),
+        )
+        for stretch, turns in enumerate(batched(range(weeks), STEPS_PER_CHECKPOINT)):
+            teams = teams.where(F.array_max("stretches") >= stretch)
             teams = edges.compact(teams).withColumn("history", no_history)
+            plays = F.array_contains("stretches", stretch)
+            playing = teams.where(plays).withColumn("node", _node(F.lit(turns[0]), "team"))
             # This adds nothing to the join on the node, but spares reading other weeks' edges.
             is_near = f"turn >= {turns[0]} AND turn <= {turns[-1]}"
             for _ in turns:
-                teams = _after_week(edges.leaving(teams, "left", where=is_near), k_factor)
-            teams = storage.checkpoint(teams)
+                playing = _after_week(edges.leaving(playing, "left", where=is_near), k_factor)
+            played = playing.select("node.team", "stretches", "rating", "history")
+            teams = storage.checkpoint(played.unionByName(teams.where(~plays)))
             histories.append(teams.select(F.inline("history")))
     return union_all(histories)
 
@@ -93,10 +99,11 @@ def _after_week(meetings: DataFrame, k_factor: float) -> DataFrame:
     week = aliased({"season": "max(season)", "week": "max(week)"})
     return (
         meetings.selectExpr("*", f"earned - {expected} AS surprise")
-        .groupBy("node", "rating", "history")
+        .groupBy("node", "stretches", "rating", "history")
         .agg(*week, *sums("games", "surprise"))
         .selectExpr(
             "(node.turn + 1 AS turn, node.team) AS node",
+            "stretches",
             f"{after} AS rating",
             f"if(games IS NULL, history, array_append(history, {entry})) AS history",
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,36 +40,63 @@ def pagerank(games: DataFrame, damping: float = DAMPING, steps: int = PAGERANK_S
 
     What no winner gets, namely the undamped share and all that an unbeaten team has, goes to a
     pool per season that all its teams share equally. A season's scores add up to 1.
+
+    Every step's pool spreads through the graph alike, so only one even share of credit is followed
+    along the edges. A score is the sum over its hops, each weighted by the pool of that many steps
+    ago. A step thus takes one join, and no season's teams ever meet at a single node.
     """
     meetings, team_season = season_meetings(games), ["season", "team"]
     teams = meetings.groupBy(*team_season).agg(F.sum("losses").alias("all_losses"))
-    sizes = broadcast_if_small(teams.groupBy("season").agg(F.count("*").alias("teams")))
-    team, pool = team_node("team"), F.struct("season", F.lit(None).cast("string").alias("team"))
-
-    def edges(rows: DataFrame, source: Column, target: Column, weight: Column) -> DataFrame:
-        return rows.select(source.alias("source"), target.alias("target"), weight.alias("weight"))
+    losses = meetings.where("losses > 0")
+    to_winners = look_up(losses, teams, team_season, find_crowded(losses, team_season)).select(
+        team_node("team").alias("source"),
+        team_node("opponent").alias("target"),
+        (damping * F.col("losses") / F.col("all_losses")).alias("weight"),
+    )
+    with Edges(to_winners) as edges:
+        spread = _spread_credit(edges, teams.select(team_node("team").alias("node")), steps)
+    return (
+        spread.join(broadcast_if_small(_pools(spread, steps)), "season")
+        .groupBy(*team_season)
+        .agg(F.expr("sum(credit * pools[hops]) AS score"))
+    )
 
-    def passed(scores: DataFrame, along: Edges) -> DataFrame:
-        received = F.expr("sum(score * weight) AS score")
-        return along.leaving(scores).groupBy(F.expr("target AS node")).agg(received)
 
-    losses = meetings.where("losses > 0")
-    losses = look_up(losses, teams, team_season, find_crowded(losses, team_season))
-    winners_share = damping * F.col("losses") / F.col("all_losses")
-    to_winners = edges(losses, team, team_node("opponent"), winners_share)
-    to_pool = edges(teams, team, pool, F.when(F.col("all_losses") > 0, 1 - damping).otherwise(1.0))
-    from_pool = edges(teams.join(sizes, "season"), pool, team, 1 / F.col("teams"))
-    kept = edges(teams, team, team, F.lit(1.0))
-
-    with Edges(to_winners.union(to_pool)) as giving, Edges(from_pool.union(kept)) as sharing:
-        pools = sizes.select(pool.alias("node"), F.lit(1.0).alias("score"))
-        scores = storage.checkpoint(passed(pools, sharing))
-        for done in range(0, steps, STEPS_PER_CHECKPOINT):
-            scores = giving.compact(scores)
-            for _ in range(min(STEPS_PER_CHECKPOINT, steps - done)):
-                scores = passed(passed(scores, giving), sharing)
-            scores = storage.checkpoint(scores)
-    return scores.select("node.*", "score")
+def _spread_credit(edges: Edges, nodes: DataFrame, steps: int) -> DataFrame:
+    """The ``credit`` that each team holds after each number of ``hops``, if all start with 1."""
+    held = "(node, hops, credit AS held, double(NULL) AS received)"
+    sent = "(target AS node, hops + 1 AS hops, double(NULL) AS held, credit * weight AS received)"
+    stretches = [nodes.selectExpr("node", "0 AS hops", "1D AS credit")]
+    for hops in batched(range(steps), STEPS_PER_CHECKPOINT):
+        credit = edges.compact(stretches[-1].where(F.col("hops") == hops[0]))
+        for hop in hops:
+            credit = (
+                edges.leaving(credit, "left", where=f"hops = {hop}")
+                .selectExpr(f"inline(array({held}, {sent}))")
+                .where("node IS NOT NULL")
+                .groupBy("node", "hops")
+                .agg(F.expr("coalesce(max(held), sum(received)) AS credit"))
+            )
+        stretches.append(storage.checkpoint(credit.where(F.col("hops") > hops[0])))
+    return union_all(stretches).select("node.*", "hops", "credit")
+
+
+def _pools(spread: DataFrame, steps: int) -> DataFrame:
+    """Per season, a team's share of each step's pool, from the last step back to the start.
+
+    A pool is what is missing from 1 once all earlier pools have made one more hop.
+    """
+    still_moving = "transform(pools, (pool, ago) -> pool * zeroifnull(totals[ago + 1]))"
+    pool = f"(1 - aggregate({still_moving}, 0D, (total, part) -> total + part)) / totals[0]"
+    step = f"(pools, _) -> array_prepend(pools, {pool})"
+    pools = f"aggregate(array_repeat(0, {steps:d}), array(1 / totals[0]), {step})"
+    return (
+        spread.groupBy("season", "hops")
+        .agg(F.sum("credit").alias("total"))
+        .groupBy("season")
+        .agg(F.map_from_entries(F.collect_list(F.struct("hops", "total"))).alias("totals"))
+        .selectExpr("season", f"{pools} AS pools")
+    )
 
 
 def win_distances(games: DataFrame) -> DataFrame:

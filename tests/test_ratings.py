@@ -80,6 +80,31 @@ def test_elo_judges_a_week_by_the_ratings_before_it(spark):
     assert_same_rows(tuples(rated), expected)
 
 
+def test_elo_keeps_a_rating_through_a_long_break(spark):
+    ties = [game("C", "D", 0, 0, week=week) for week in range(2, 12)]
+    games = [game("A", "B", 7, 0), *ties, game("A", "C", 0, 7, week=12)]
+    rated = elo.weekly_elo(results(spark, games)).where("team IN ('A', 'B')")
+    loss = 20 / (1 + 10 ** (-10 / 400))
+    first_week = [("A", 2024, 1, 1, 1500.0, 1510.0), ("B", 2024, 1, 1, 1500.0, 1490.0)]
+    assert_same_rows(tuples(rated), [*first_week, ("A", 2024, 12, 1, 1510.0, 1510 - loss)])
+
+
+@pytest.mark.parametrize("steps", [0, 7])
+def test_pagerank_equals_power_iteration_when_one_team_loses_to_all(spark, crowd, steps):
+    crowd(4)
+    teams = "ABCDEFG"
+    wins = [*pairwise("ABCA"), "AB", "GD", *((team, "G") for team in "ABCDEF")]
+    passes = np.zeros((len(teams), len(teams)))
+    for winner, loser in wins:
+        passes[teams.index(winner), teams.index(loser)] += 1
+    passes[:, ~passes.any(axis=0)] = 1
+    scores = np.full(len(teams), 1 / len(teams))
+    for _ in range(steps):
+        scores = 0.15 / len(teams) + 0.85 * passes / passes.sum(axis=0) @ scores
+    found = win_graph.pagerank(results(spark, [game(*win, 1, 0) for win in wins]), steps=steps)
+    assert_same_rows(tuples(found.drop("season")), list(zip(teams, scores.tolist(), strict=True)))
+
+
 def test_chains_of_wins_may_be_of_any_length(spark):
     teams = [f"Team {number:02d}" for number in range(18)]
     games = [game(winner, loser, 1, 0) for winner, loser in pairwise(teams)]
