@@ -11,6 +11,7 @@ therefore counted afterwards, exactly and within each group, without ever listin
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -24,9 +25,11 @@ from pyspark.sql import functions as F
 
 from playlake.frames import union_all
 from playlake.llm.components import LINKS, Forest, connected_components
-from playlake.llm.steps import look_up, store
+from playlake.llm.steps import look_up, store, store_and_tally
 from playlake.llm.tables import content_key
 
+log = logging.getLogger(__name__)
+
 MIN_COSINE = 0.98
 WINDOW = 256
 MISS_RATE = 1e-4
@@ -52,7 +55,7 @@ def near_duplicate_vectors(
 
     Returns for each row its ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the least ``vec_id`` that links lead to) and ``kept`` (whether that is its own). Without
-    ``passes`` there are enough to miss a pair right at the threshold once in ten thousand times.
+    ``passes`` they go on until about one link in ten thousand is estimated to be missing.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a null
     or a value that is not finite; vectors of different lengths never link. A repeated row links
@@ -75,15 +78,8 @@ def near_duplicate_vectors(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     )
     points = store(distinct.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    if passes is None:
-        largest = points.groupBy("space").count().agg(F.max("count")).first()[0]
-        passes = passes_needed(largest or 0, min_cosine, window)
-
-    links = union_all(
-        window_links(points, numbers, min_cosine, window)
-        for numbers in batched(range(passes), PASSES_AT_ONCE)
-    )
-    members = store(points.join(connected_components(links), "node"), "grouped-vectors")
+    groups = linked_groups(points, min_cosine, window, passes)
+    members = store(points.join(groups, "node"), "grouped-vectors")
     counted = _count_partners(members, min_cosine, block_vectors)
     answers = points.join(counted, "node", "left").select(
         "content",
@@ -100,11 +96,42 @@ def near_duplicate_vectors(
     )
 
 
+def linked_groups(
+    points: DataFrame, min_cosine: float, window: int, passes: int | None
+) -> DataFrame:
+    """The ``root`` of each linked ``node``, after so many passes or as many as the vectors need.
+
+    Vectors that crowd in a few directions push each other's partners out of the window, so no
+    formula gives the passes for them. They are doubled until the later half finds little that is
+    new. If the earlier half missed some share of the links, both miss about its square.
+    """
+
+    def united(numbers: range, *known: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        rounds = batched(numbers, PASSES_AT_ONCE)
+        found = [window_links(points, some, min_cosine, window) for some in rounds]
+        roots = connected_components(union_all([*known, *found]))
+        return store_and_tally(roots, "vector-roots", unions=F.expr("count_if(node <> root)"))
+
+    if passes is not None:
+        return united(range(passes))[0]
+    largest = points.groupBy("space").count().agg(F.max("count")).first()[0]
+    done = math.ceil(passes_needed(largest or 0, min_cosine, window) / 2)
+    groups, before = united(range(done))
+    while True:
+        groups, after = united(range(done, 2 * done), groups)
+        # Groups are the yardstick, so that the easy links of one huge group hide no misses.
+        new, n_groups = after["unions"] - before["unions"], after["rows"] - after["unions"]
+        done, before = 2 * done, after
+        log.info("%d passes found %d groups; their later half added %d links", done, n_groups, new)
+        if new <= math.sqrt(MISS_RATE) * n_groups:
+            return groups
+
+
 def passes_needed(vectors: int, min_cosine: float, window: int) -> int:
-    """The passes after which a pair at the threshold has hardly ever failed to share a window.
+    """The passes that hardly ever miss a pair at the threshold among evenly spread vectors.
 
-    A pair surely shares one if it agrees on a prefix that leaves no more than half a window of the
-    other vectors. Each bit agrees with a chance of one less the pair's angle over pi.
+    A pair surely shares a window if it agrees on a prefix that leaves no more than half a window of
+    the other vectors. Each bit agrees with a chance of one less the pair's angle over pi.
     """
     prefix_bits = math.log2(max(2 * vectors / window, 2))
     found = (1 - math.acos(min_cosine) / math.pi) ** prefix_bits

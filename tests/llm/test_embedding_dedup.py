@@ -54,6 +54,18 @@ def test_pairs_and_chains_at_the_threshold_match_all_pairs(spark, tmp_path):
     assert found["kept"].to_pylist().count(False) == 111
 
 
+def test_vectors_that_crowd_in_one_direction_get_the_passes_they_need(spark):
+    chance = np.random.default_rng(3)
+    vectors = [turned(np.ones(64), 0.95, chance) for _ in range(1000)]
+    vectors += [turned(vector, 0.9805, chance) for vector in vectors[:300]]
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
+    crowded, passes = frame(spark, rows), embedding_dedup.passes_needed(len(rows), 0.98, 16)
+    as_if_even = embedding_dedup.near_duplicate_vectors(crowded, window=16, passes=passes)
+    assert as_if_even.where("NOT kept").count() < 300
+    found = embedding_dedup.near_duplicate_vectors(crowded, window=16)
+    assert_same_table(found.toArrow(), by_sql(rows))
+
+
 def test_all_links_are_counted_in_a_group_larger_than_window_block_and_task(spark, crowd):
     crowd(150)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
