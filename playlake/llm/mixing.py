@@ -40,8 +40,7 @@ MAX_RATE = 4.0
 TRAINING = Training(sample_rows=12_000, rate=10.0, smoothing=0.02, l1=0.3)
 
 # The fit ends when every domain is within this share of the budget, or when a step removes less
-# than this share of the loss. Targets at the very edge of reach are approached ever more slowly,
-# so it also ends after so many steps.
+# than this share of the loss, and at the latest after so many steps.
 TOLERANCE = 1e-4
 MIN_PROGRESS = 0.01
 MAX_STEPS = 120
@@ -50,6 +49,11 @@ MAX_STEPS = 120
 _STEP_LENGTHS = 2.0 ** np.arange(0, 10, 0.5)
 _ROUNDING = 1e-15
 
+# It also tries bold steps, which expect only these shares of the documents on a bound to move.
+# They can swing single rates widely, so they may leave no more than this share of the loss.
+_MOVING_SHARES = 4.0 ** -np.arange(1, 11)
+_BOLD_LOSS = 0.5
+
 _SIGNS = string.punctuation.encode()
 _SIGNS_TO_SPACES = bytes.maketrans(_SIGNS, b" " * len(_SIGNS))
 _ALL_BUT_SIGNS = bytes(byte for byte in range(256) if byte not in _SIGNS)
@@ -79,6 +83,10 @@ class Rates:
         """The nearest permitted rates."""
         return np.clip(rates, self.floors[posteriors.argmax(axis=1)], self.max_rate)
 
+    def is_free(self, rates: np.ndarray, posteriors: np.ndarray) -> np.ndarray:
+        """Whether each rate can move both ways."""
+        return (self.floors[posteriors.argmax(axis=1)] < rates) & (rates < self.max_rate)
+
 
 def mixing_rates(
     docs: DataFrame,
@@ -149,7 +157,8 @@ def fit_rates(
     """Fit rates to rows of ``n_tokens`` and ``posterior``, starting from equal rates for all.
 
     Errors are weighted by the inverse Gram matrix of the posteriors. That makes a rare domain as
-    quick to fit as a common one, and the first step exact unless a rate reaches a bound.
+    quick to fit as a common one, and the first step exact unless a rate reaches a bound. Once many
+    have, such steps crawl, so the Gram matrix of the documents still free to move is tried too.
     """
     scored, domains = scored.select("n_tokens", "posterior"), len(shares)
 
@@ -164,15 +173,19 @@ def fit_rates(
     wanted = shares * (held.sum() if budget is None else budget)
     start = min(wanted.sum() / held.sum(), max_rate)
     rates = Rates(start, keep_scarce * (wanted >= held) * min(1.0, max_rate), max_rate)
-    weighting = np.linalg.pinv(products, rcond=1e-9, hermitian=True)
+    weighting = _inverse(products)
 
     # Equal rates may lie below some floors, so the first step is taken whatever its loss.
-    error, loss = start * held - wanted, np.inf
+    error, loss, free = start * held - wanted, np.inf, products
     while np.abs(error).max() > TOLERANCE * wanted.sum() and len(rates.steps) < MAX_STEPS:
-        steps = np.outer(_STEP_LENGTHS, weighting @ error)
-        errors = _totals_after(scored, rates, steps) - wanted
+        bold = _inverse(free + np.multiply.outer(_MOVING_SHARES, products - free)) @ error
+        steps = np.vstack([np.outer(_STEP_LENGTHS, weighting @ error), bold])
+        totals, free = _try_steps(scored, rates, steps)
+        errors = totals - wanted
         losses = ((errors @ weighting) * errors).sum(axis=1)
         best = losses.argmin()
+        if losses[best] > _BOLD_LOSS * loss:
+            best = losses[: len(_STEP_LENGTHS)].argmin()
         if losses[best] >= (1 - MIN_PROGRESS) * loss - _ROUNDING * held.sum():
             break
         rates = replace(rates, steps=(*rates.steps, steps[best]))
@@ -221,15 +234,22 @@ def _posterior(
     return predict(text_or_empty())
 
 
-def _totals_after(scored: DataFrame, rates: Rates, steps: np.ndarray) -> np.ndarray:
-    """Each domain's expected tokens after each of several possible next steps."""
+def _try_steps(scored: DataFrame, rates: Rates, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each domain's expected tokens after each possible step, and the Gram matrix of free rates."""
+    options, domains = steps.shape
 
-    def totals(batch: pa.RecordBatch) -> np.ndarray:
+    def measure(batch: pa.RecordBatch) -> np.ndarray:
         posteriors, domain_tokens = _unpacked(batch)
-        stepped = rates.of(posteriors) - steps @ posteriors.T
-        return rates.projected(stepped, posteriors) @ domain_tokens
+        now = rates.of(posteriors)
+        stepped = rates.projected(now - steps @ posteriors.T, posteriors)
+        return np.vstack([stepped, posteriors.T * rates.is_free(now, posteriors)]) @ domain_tokens
+
+    sums = sum_over_batches(scored, measure, (options + domains, domains))
+    return sums[:options], sums[options:]
+
 
-    return sum_over_batches(scored, totals, steps.shape)
+def _inverse(grams: np.ndarray) -> np.ndarray:
+    return np.linalg.pinv(grams, rcond=1e-9, hermitian=True)
 
 
 def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

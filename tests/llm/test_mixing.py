@@ -58,6 +58,16 @@ def test_the_sample_meets_its_targets_and_keeps_its_clean_documents(spark, mediu
     assert (found.set_index("doc_id")["copies"][clean] > 0).mean() > 0.995
 
 
+def test_targets_at_the_edge_of_reach_are_met_in_few_passes(spark, small_dir, caplog):
+    with caplog.at_level("INFO", mixing.__name__):
+        found = queries.domain_mixture(spark, small_dir).toPandas()
+    (fit,) = (record for record in caplog.records if record.name == mixing.__name__)
+    assert fit.args[0] <= 15
+    for domain, share in queries.DOMAIN_SHARES.items():
+        tokens = found["n_tokens"] * found[f"p_{domain}"] / found["n_tokens"].sum()
+        assert tokens @ found["rate"] == pytest.approx(share, abs=mixing.TOLERANCE)
+
+
 def test_unlabelled_and_odd_rows_are_classified_and_copied(spark):
     languages = ["en", "en", "en", "de"] * 40
     rows = corpus.numbered(corpus.prose(600, no, lang) for no, lang in enumerate(languages))
