@@ -163,8 +163,12 @@ def window_links(
         )
     )
     swept = store(swept, "window-links")
+    # Seams are as many as tasks. Hashing them would leave some tasks idle and others with several.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mended = (
         swept.where("seam IS NOT NULL")
+        .withColumn("seam", F.col("seam").cast("int"))
+        .repartitionById(tasks, "seam")
         .groupBy("seam", "space")
         .applyInArrow(lambda rows: _link_windows(rows, min_cosine, 2 * window), LINKS)
     )
