@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake.frames import small_table
-from playlake.operators import revisions
+from playlake.operators import copies, revisions, skew
 from playlake.operators.neighbours import TIE_PLACES, nearest_neighbours
 from playlake.operators.sequences import Sequences
 from playlake.operators.skew import find_crowded, join_many, look_up
@@ -70,6 +70,16 @@ def test_a_salted_lookup_matches_a_join(spark, rows, how):
     assert_same_rows(tuples(found), tuples(rows.join(table, "key", how)))
 
 
+def test_more_plays_make_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 50)
+    plays = frame(spark, "plays", [play(game_id=number // 2) for number in range(1000)])
+    drives = copies.play_sequences(
+        plays, "drive_id", where=F.lit(True), within=["drive_id"], order=[]
+    )
+    tasks = dict(tuples(drives.rows().groupBy(F.spark_partition_id()).count())).values()
+    assert sum(tasks) == 1000 and max(tasks) <= 100
+
+
 def test_copies_that_agree_are_never_paired(spark):
     # Pairing all of these would make ten billion rows.
     one_play = frame(spark, "plays", [play(pulled_team=team, play_id="p") for team in "AB"])
