@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions import football
-from playlake.functions.columns import present, time_slot
+from playlake.functions.columns import aliased, present, time_slot
 from playlake.operators.copies import crowded_games
-from playlake.operators.skew import look_up
+from playlake.operators.skew import look_up, spread
 from playlake.schemas import PLAY_KEY
 
 SLIDE_SECONDS = 15 * 60
@@ -43,19 +43,22 @@ def slots_under(windows: DataFrame) -> DataFrame:
 def window_activity(slots: DataFrame) -> DataFrame:
     """Distinct games, plays, scoring plays and big plays per window, from ``play_slots``.
 
-    ``slots`` is read twice. Plays are shuffled before they are repeated for their windows.
+    ``slots`` is read three times. A play counts in a window by its earliest slot there, so plays
+    are summed up by slot, and only those sums are repeated for their windows.
     """
-    plays = (
-        windows_over(slots.repartition(*PLAY_KEY))
-        .groupBy("first_slot", *PLAY_KEY)
-        .agg(F.bool_or("is_scoring").alias("is_scoring"), F.bool_or("is_big").alias("is_big"))
-        .groupBy("first_slot")
-        .agg(
-            F.count("*").alias("plays"),
-            F.count_if("is_scoring").alias("scoring_plays"),
-            F.count_if("is_big").alias("big_plays"),
-        )
+    reaches = {
+        "plays": _reach(F.lit(True)),
+        "scoring_plays": _reach(F.col("is_scoring")),
+        "big_plays": _reach(F.col("is_big")),
+    }
+    by_slot = (
+        spread(slots, PLAY_KEY, slots.count())
+        .select("slot", *aliased(reaches))
+        .groupBy("slot", *reaches)
+        .count()
     )
+    counts = {name: f"sum(if(slot - first_slot < {name}, count, 0))" for name in reaches}
+    plays = windows_over(by_slot).groupBy("first_slot").agg(*aliased(counts))
     games = (
         windows_over(slots.select("slot", "game_id").distinct())
         .groupBy("first_slot")
@@ -73,6 +76,14 @@ def window_activity(slots: DataFrame) -> DataFrame:
     ).join(plays, "first_slot")
 
 
+def _reach(counts: Column) -> Column:
+    """In how many of its windows, from the latest, a row is the first of its play that counts."""
+    in_play = Window.partitionBy(*PLAY_KEY).orderBy("slot")
+    earlier = in_play.rowsBetween(Window.unboundedPreceding, -1)
+    since = F.col("slot") - F.max(F.when(counts, F.col("slot"))).over(earlier)
+    return F.when(counts, F.least(since, F.lit(SLOTS_PER_WINDOW))).otherwise(0)
+
+
 def play_times(plays: DataFrame) -> DataFrame:
     """The key and time of each row that has both."""
     return plays.where(present(*PLAY_KEY, "wallclock")).select(*PLAY_KEY, "wallclock")

@@ -1,12 +1,14 @@
 """Streams give the batch result, whatever the order of arrival, restarts and replays."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from playlake.frames import small_table
 from playlake.jobs import convert
+from playlake.operators import activity as windows
 from playlake.operators.game_stats import team_game_stats
 from playlake.plans import sql
 from playlake.plans.catalog import QUERIES
@@ -73,6 +75,22 @@ def test_restarts_and_a_replayed_batch_change_nothing(spark, lake, odd_dir, tmp_
     assert_same_table(QUERIES[name](spark, str(tmp_path), lake.root), expected)
 
 
+def test_plays_count_once_per_window_without_being_repeated_for_each(spark, monkeypatch):
+    copies = [(0, None, True), (2, True, False), (2, False, True), (3, True, None), (8, True, True)]
+    columns = {"game_id": "bigint", "play_id": "string", "slot": "bigint"}
+    columns |= {"is_scoring": "boolean", "is_big": "boolean"}
+    slots = small_table(spark, [(1, str(no), *one) for no in range(100) for one in copies], columns)
+    monkeypatch.setattr(windows, "windows_over", Mock(wraps=windows.windows_over))
+    found = windows.window_activity(slots).drop("window_start", "window_end")
+
+    expected = []
+    for first in range(-3, 9):
+        if inside := [one[1:] for one in copies if first <= one[0] < first + 4]:
+            expected.append((first, 1, 100, *(100 * any(of) for of in zip(*inside, strict=True))))
+    assert sorted(tuples(found)) == expected
+    assert all(call.args[0].count() < 10 for call in windows.windows_over.call_args_list)
+
+
 def test_each_file_is_converted_once(spark, lake):
     def land_and_convert(*files):
         landing.land_files(frame(spark, "raw_files", files), lake)
