@@ -38,7 +38,9 @@ def store_deduplicated(plays: DataFrame, lake: Lake) -> DataFrame:
     path = lake.path("deduplicated")
     newest = copies.deduplicate(plays.select("record_id", *PROCESSED))
     tallies = {"copies": F.zeroifnull(F.sum("copies"))}
-    written = write_table(newest, path, WEEK_KEY, sort_by=["game_id"], tallies=tallies)
+    written = write_table(
+        newest, path, WEEK_KEY, sort_by=["game_id"], rebalance=False, tallies=tallies
+    )
     log.info(
         "Kept %d plays; removed %d further copies and %d rows lacking an id",
         written["rows"],

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from playlake.functions.football import is_identified
 from playlake.operators.sequences import Sequences
-from playlake.operators.skew import Crowded, colocate, find_crowded
-from playlake.schemas import PLAY_KEY, PROCESSED, SOURCE_COLUMNS
+from playlake.operators.skew import Crowded, colocate, find_crowded, group_rows, small_side, spread
+from playlake.schemas import PLAY_KEY, PROCESSED, SOURCE_COLUMNS, WEEK_KEY
 
 
 def crowded_games(plays: DataFrame) -> Crowded | None:
@@ -76,14 +76,35 @@ def newest_copies(
 
 
 def deduplicate(plays: DataFrame) -> DataFrame:
-    """The newest copy of each play with all its columns, and the number of its ``copies``."""
-    rest = F.struct(*(column for column in plays.columns if column not in PLAY_KEY))
+    """The newest copy of each play with all its columns, and the number of its ``copies``.
+
+    The games are counted, and then rows are shuffled once, into ranges of week and play that can
+    be stored as they are. Only games that are crowded or filed under several weeks are reduced by
+    play before that.
+    """
+    week = [column for column in WEEK_KEY if column in plays.columns]
+    rows = plays.where(is_identified()).withColumn("copies", F.lit(1).cast("bigint"))
+    is_odd = F.count("*") > group_rows(plays.sparkSession)
+    for column in week:
+        is_odd |= (F.min(column) != F.max(column)) | (F.count(column) < F.count("*"))
+    games = rows.groupBy("game_id").agg(F.count("*").alias("rows"), is_odd.alias("is_odd"))
+    count, odd_games = games.agg(F.zeroifnull(F.sum("rows")), F.count_if("is_odd")).first()
+    if odd_games:
+        odd = small_side(games.where("is_odd").select("game_id"), odd_games)
+        reduced = _newest(rows.join(odd, "game_id", "left_semi"), PLAY_KEY)
+        rows = rows.join(odd, "game_id", "left_anti").unionByName(reduced).select(*rows.columns)
+    key = [*week, *PLAY_KEY]
+    return _newest(spread(rows, key, count, in_order=True), key)
+
+
+def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``record_id`` of each key, with the sum of the key's ``copies``."""
+    rest = F.struct(*(column for column in rows.columns if column not in (*key, "copies")))
     return (
-        plays.where(is_identified())
-        .groupBy(*PLAY_KEY)
-        .agg(F.max_by(rest, "record_id").alias("copy"), F.count("*").alias("copies"))
-        .select(*PLAY_KEY, "copy.*", "copies")
-        .select(*plays.columns, "copies")
+        rows.groupBy(*key)
+        .agg(F.max_by(rest, "record_id").alias("copy"), F.sum("copies").alias("copies"))
+        .select(*key, "copy.*", "copies")
+        .select(*rows.columns)
     )
 
 

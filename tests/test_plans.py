@@ -4,12 +4,13 @@ import re
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from playlake.jobs.convert import store_processed
 from playlake.operators import copies, ingest, previews, raw_plays, skew
 from playlake.plans.catalog import QUERIES
 from playlake.sources.tables import read_api_responses, read_raw_files
-from tests.helpers import frame, play
+from tests.helpers import frame, play, tuples
 
 
 @pytest.fixture
@@ -63,6 +64,23 @@ def test_a_week_of_the_processed_table_is_read_by_partition(spark, lake, plan_of
     assert re.search(r"PartitionFilters: \[[^]]*season#\d+ = 2024[^]]*week#\d+ = 2", plan)
 
 
+def test_whole_copies_are_sorted_once_and_in_bounded_tasks(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 50)
+    newest = copies.deduplicate(frame(spark, "plays", [play() for _ in range(500)] * 2))
+    assert re.findall(r"\b(Sort|Exchange) ", plan_of(newest)) == ["Sort", "Exchange"]
+    tasks = dict(tuples(newest.groupBy(F.spark_partition_id()).sum("copies"))).values()
+    assert sum(tasks) == 1000 and max(tasks) <= 100
+
+
+def test_copies_meet_across_weeks_and_in_crowded_games(spark, crowd):
+    crowd(5)
+    weeks = {1: [3, 3, 2], 2: [1, None], 3: [1] * 9, 4: [1, 1]}
+    rows = [play(game_id=game, play_id="p", week=week) for game in weeks for week in weeks[game]]
+    newest = copies.deduplicate(frame(spark, "plays", rows)).select("record_id", "week", "copies")
+    last = {row["game_id"]: row["record_id"] for row in rows}
+    assert sorted(tuples(newest)) == [(last[game], of[-1], len(of)) for game, of in weeks.items()]
+
+
 def test_conversion_does_not_repeat_its_parse(spark, tiny_dir, plan_of):
     plan = plan_of(raw_plays.convert_files(read_raw_files(spark, tiny_dir)))
     # The second is the strict parse, which only doubtful files reach.
