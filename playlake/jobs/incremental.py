@@ -59,7 +59,7 @@ def seed_merged_plays(plays: DataFrame, lake: Lake) -> int:
     """Start ``merged_plays`` from the newest copy of each loaded play; return their number."""
     newest = copies.deduplicate(plays.select("record_id", *PROCESSED, "landed_at"))
     table = merged_plays(plays.sparkSession, lake)
-    return table.overwrite(newest.withColumn("merge_action", F.lit("kept")))
+    return table.overwrite(newest.withColumn("merge_action", F.lit("kept")), in_ranges=True)
 
 
 def merge_raw_files(files: DataFrame, lake: Lake) -> Merge:

@@ -116,11 +116,11 @@ def latest_landed(converted: DataFrame) -> DataFrame:
     """
     play = [F.when(is_identified(), F.col(key)).alias(key) for key in PLAY_KEY]
     newness = F.struct("landed_at", "object_key", "element_no")
+    rest = F.struct(*(column for column in PROCESSED if column not in PLAY_KEY), "landed_at")
+    # The ids are those that were grouped by, so a join on them needs no further shuffle.
     return (
         converted.groupBy(*play)
-        .agg(
-            F.max_by(F.struct(*PROCESSED, "landed_at"), newness).alias("copy"),
-            F.count("*").alias("copies"),
-        )
-        .select("copy.*", "copies")
+        .agg(F.max_by(rest, newness).alias("copy"), F.count("*").alias("copies"))
+        .select(*PLAY_KEY, "copy.*", "copies")
+        .select(*PROCESSED, "landed_at", "copies")
     )

@@ -42,7 +42,7 @@ def start_latest_plays(plays: DataFrame, lake: Lake, every: str | None = None) -
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         table, newest = latest_plays_table(batch.sparkSession, lake), deduplicate(batch)
         if not table.exists():
-            table.overwrite(newest)
+            table.overwrite(newest, in_ranges=True)
             return
         with cached(newest):
             table.merge(newest, "record_id")

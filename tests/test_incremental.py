@@ -1,5 +1,7 @@
 """Changing stored tables in place, also when a job stops halfway."""
 
+import re
+
 import pytest
 
 from playlake.frames import small_table
@@ -112,6 +114,25 @@ def test_raw_files_update_only_plays_that_landed_earlier(spark, lake):
         ]
 
 
+def test_seeding_and_merging_each_shuffle_stored_plays_once(spark, lake, monkeypatch, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100m")
+    write, shuffles = KeyedTable._write, []
+
+    def count_shuffles_and_write(self, content, *args, **options):
+        content.explain()
+        above_stored_plays = re.split("Scan ", capsys.readouterr().out)[0]
+        shuffles.append(above_stored_plays.count("Exchange "))
+        return write(self, content, *args, **options)
+
+    monkeypatch.setattr(KeyedTable, "_write", count_shuffles_and_write)
+    incremental.seed_merged_plays(frame(spark, "plays", [play(play_id="old"), play()]), lake)
+    late = raw_file([element(play_id="old")], landed_at=utc(2024, 9, 9))
+    assert incremental.merge_raw_files(frame(spark, "raw_files", [late]), lake).updated == 1
+    assert shuffles == [1, 1, 0]
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "100m"
+
+
 def test_a_refresh_replaces_whole_games_and_can_be_repeated(spark, lake):
     early = [play(game_id=game, play_id="p", season=2020 + game) for game in (1, 2, 3)]
     late = [
