@@ -4,6 +4,9 @@ A week is in shape if at most one of its files is under a quarter of the target
 over twice that size. Other weeks are first copied to a staging folder, and only once their rows are
 counted there are they written back. The next compaction makes good one that stopped in between,
 and leaves its copy for the lake's owner to remove. Nothing else may write while a compaction runs.
+
+Files are merged without a shuffle: a task reads about one target size of them, however large its
+week is. Only the rows of weeks that merging does not bring into shape are shuffled.
 """
 
 from __future__ import annotations
@@ -11,12 +14,12 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable, Mapping
-from itertools import accumulate
+from itertools import accumulate, batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.frames import small_table
+from playlake.frames import small_table, union_all
 from playlake.jobs.convert import refuse_streamed_table
 from playlake.schemas import PROCESSED, WEEK_KEY
 from playlake.sources import storage
@@ -29,6 +32,9 @@ TARGET_BYTES = 128 * 2**20
 # Merged files compress better than their parts, so a week's size may take a few tries to learn.
 _MAX_TRIES = 4
 
+# Each week is a scan of its own, so this bounds the size of a plan.
+_WEEKS_PER_WRITE = 100
+
 type Week = tuple[int, int]
 
 
@@ -44,9 +50,9 @@ def compact(spark: SparkSession, lake: Lake, target_bytes: int = TARGET_BYTES) -
     untidy = week_files(spark, lake.processed, target_bytes).where("NOT in_shape").collect()
     if untidy:
         copy = storage.OwnFolder(spark, f"{lake.processed}/_staging", "compaction")
-        files = _files_needed(untidy, target_bytes)
-        rows = _of_weeks(lake.read_processed(spark), files)
-        _write_weeks(rows, files, f"{copy.path}/rows")
+        weeks = [(week.season, week.week) for week in untidy]
+        rows = _of_weeks(lake.read_processed(spark), weeks)
+        _merge_files(spark, lake.processed, weeks, f"{copy.path}/rows", target_bytes)
         if _row_counts(rows) != _row_counts(read_table(spark, f"{copy.path}/rows", PROCESSED)):
             raise RuntimeError(f"The copy in {copy.path} lacks rows; the table was left as it is.")
         storage.touch(spark, f"{copy.path}/complete")
@@ -99,18 +105,49 @@ def _restore_lost_rows(spark: SparkSession, stage: str, lake: Lake) -> None:
 
 
 def _write_back(spark: SparkSession, stage: str, lake: Lake, target_bytes: int) -> None:
+    """Replace the staged weeks. Merging cannot cut a row group, so some may need a shuffle."""
     rows = read_table(spark, f"{stage}/rows", PROCESSED)
-    files = _files_needed(week_files(spark, f"{stage}/rows", target_bytes).collect(), target_bytes)
+    weeks = [week[:2] for week in week_files(spark, f"{stage}/rows", target_bytes).collect()]
+
+    def still_needed() -> dict[Week, int]:
+        untidy = week_files(spark, lake.processed, target_bytes).where("NOT in_shape")
+        return _files_needed(_of_weeks(untidy, weeks).collect(), target_bytes)
+
+    _merge_files(spark, f"{stage}/rows", weeks, lake.processed, target_bytes)
+    files = still_needed()
     for _ in range(_MAX_TRIES):
         if files:
             _write_weeks(_of_weeks(rows, files), files, lake.processed)
-            untidy = week_files(spark, lake.processed, target_bytes).where("NOT in_shape")
-            files = _files_needed(_of_weeks(untidy, files).collect(), target_bytes)
+            files = still_needed()
     if files:
         log.warning("%d weeks cannot be cut into files of %d bytes", len(files), target_bytes)
     storage.touch(spark, f"{stage}/applied")
 
 
+def _merge_files(
+    spark: SparkSession, source: str, weeks: Iterable[Week], path: str, target_bytes: int
+) -> None:
+    """Have each task read up to a target size of one week's files and write them as one file."""
+    table = read_table(_packing_session(spark, target_bytes), source, PROCESSED)
+    for batch in batched(weeks, _WEEKS_PER_WRITE):
+        rows = union_all(_of_weeks(table, [week]) for week in batch)
+        _write_file_per_task(rows, path)
+
+
+def _packing_session(spark: SparkSession, task_bytes: int) -> SparkSession:
+    """A copy of the session whose scans fill each task with up to so many bytes of files."""
+    packing = {
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | packing).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def _write_weeks(rows: DataFrame, files: Mapping[Week, int], path: str) -> None:
     """Deal each week's rows evenly to so many tasks of its own, each of which writes one file."""
     plan = zip(files.items(), accumulate(files.values(), initial=0), strict=False)
@@ -126,8 +163,12 @@ def _write_weeks(rows: DataFrame, files: Mapping[Week, int], path: str) -> None:
         .repartitionById(sum(files.values()), "task")
         .select(*PROCESSED)
     )
+    _write_file_per_task(dealt, path)
+
+
+def _write_file_per_task(rows: DataFrame, path: str) -> None:
     write_table(
-        dealt, path, WEEK_KEY, sort_by=["game_id"], keep_other_partitions=True, rebalance=False
+        rows, path, WEEK_KEY, sort_by=["game_id"], keep_other_partitions=True, rebalance=False
     )
 
 

@@ -1,6 +1,7 @@
 """Keeping a lake in shape during a season: incremental updates and compaction."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from playlake.jobs import compact, update
 from playlake.jobs.stages import run_update
@@ -118,3 +119,57 @@ def test_compaction_can_be_repeated_after_a_stop(spark, lake, monkeypatch, marke
     next_load = frame(spark, "plays", [play()]).select(*PROCESSED)
     write_table(next_load, lake.processed, WEEK_KEY, append=True)
     assert tuples(compact.compact(spark, lake).select("row_count", "files_after")) == [(5, 1)]
+
+
+def store_file_per_game(spark, lake, games, plays_each, weeks=1):
+    """Fill the processed table with games that are dealt to the weeks in turn; return its rows."""
+    numbers = spark.range(0, games * plays_each, numPartitions=games).selectExpr(
+        f"id DIV {plays_each} AS game_id",
+        f"int(id DIV {plays_each} % {weeks}) AS week",
+        "sha2(string(id), 256) AS play_id",
+    )
+    one = frame(spark, "plays", [play()]).drop(*numbers.columns)
+    plays = numbers.crossJoin(F.broadcast(one)).select(*PROCESSED)
+    write_table(plays, lake.processed, WEEK_KEY, rebalance=False)
+    return plays
+
+
+@pytest.mark.parametrize("games", [10, 30])
+def test_a_compacting_task_reads_only_a_target_size_of_files(spark, lake, monkeypatch, games):
+    target, read_by_task = 200_000, []
+
+    def measure_and_write(rows, *args, **options):
+        pieces = rows.selectExpr(
+            "spark_partition_id() task", "input_file_name() file", "input_file_block_length() bytes"
+        )
+        read_by_task.extend(tuples(pieces.distinct().groupBy("task").sum("bytes")))
+        return write_table(rows, *args, **options)
+
+    plays = store_file_per_game(spark, lake, games, 500)
+    monkeypatch.setattr(compact, "write_table", measure_and_write)
+    assert 1 < compact.compact(spark, lake, target).first().files_after <= games / 3
+    # Rows that come out of a shuffle belong to no file, and Spark gives their block a length of -1.
+    assert read_by_task and all(0 < size <= target for _, size in read_by_task)
+    stored = spark.read.parquet(lake.processed)
+    assert stored.select("game_id", "_metadata.file_path").distinct().count() == games
+    assert_same_table(lake.read_processed(spark), plays)
+
+
+def test_compaction_cuts_a_file_that_is_one_large_row_group(spark, lake):
+    target = 100_000
+    plays = store_file_per_game(spark, lake, 1, 10_000)
+    compact.compact(spark, lake, target)
+    sizes = [*map(len, data_files(lake.processed).values())]
+    assert len(sizes) > 2 and all(target / 4 <= size <= 2 * target for size in sizes)
+    assert_same_table(lake.read_processed(spark), plays)
+
+
+def test_compaction_takes_many_weeks_in_turns_and_changes_no_setting(spark, lake, monkeypatch):
+    monkeypatch.setattr(compact, "_WEEKS_PER_WRITE", 2)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    plays = store_file_per_game(spark, lake, 10, 3, weeks=5)
+    settings = spark.conf.getAll
+    found = compact.compact(spark, lake).select("row_count", "files_before", "files_after")
+    assert tuples(found) == [(6, 2, 1)] * 5
+    assert spark.conf.getAll == settings
+    assert_same_table(lake.read_processed(spark), plays)
